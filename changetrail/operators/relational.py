@@ -1,0 +1,61 @@
+"""Small additions to the DataFrame API that the other operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_COPIES_PER_BLOCK = 10_000
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join on equally named `keys` in which null matches null.
+
+    Use it too where one key may be hot. Adaptive execution splits a skewed partition only if both sides
+    come straight from a shuffle. A side just aggregated by the same keys would skip its shuffle in a plain
+    join, and so forbid the split; a null-safe join always shuffles it.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if also is not None:
+        conditions.append(also)
+    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters from recomputing costly `columns`.
+
+    The optimizer moves a filter below a projection by pasting in each column's whole expression for
+    every use, so one regular expression can end up running dozens of times per row. It moves no filter
+    below the generator that yields the column.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+
+
+def explode_cases(*cases: Column) -> Column:
+    """One row for each of the structs that is not null, with its fields as columns."""
+    return F.inline(F.concat(*[F.array_repeat(case, case.isNotNull().cast("int")) for case in cases]))
+
+
+def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row `times` times, numbered from 1 in column `number`. Many copies are made by many tasks."""
+    starts = F.sequence(F.lit(1), "_times", F.lit(_COPIES_PER_BLOCK))
+    blocks = rows.withColumn("_times", times).where("_times > 0").withColumn("_start", F.explode(starts))
+    numbers = F.sequence("_start", F.least("_times", F.col("_start") + _COPIES_PER_BLOCK - 1))
+    return blocks.repartition(*blocks.columns).withColumn(number, F.explode(numbers)).drop("_times", "_start")
+
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows of each key with their `rank`. Spark trims each partition before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """The aggregate that picks the non-null `value` with the greatest `count`, ties to the least value."""
+    return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))

@@ -1,0 +1,57 @@
+"""The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Make a new file that appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self.uri())
+
+    def new_temporary_folder(self, prefix: str) -> str:
+        """Make a uniquely named subfolder that is removed when the application ends."""
+        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder)
+        self._fs.deleteOnExit(folder)
+        return folder.toString()

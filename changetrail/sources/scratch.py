@@ -1,0 +1,57 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changetrail.errors import ChangeTrailError
+from changetrail.sources.filesystem import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ChangeTrailError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="changetrail-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    return Location(spark, shared_folder(spark)).new_temporary_folder("changetrail")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a Parquet table in a scratch folder.
+
+    This cuts the lineage, lets each reader prune columns, and shows the planner the true size: a join
+    broadcasts the table only if its files are under the broadcast threshold, and shuffles it otherwise.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a reliable checkpoint in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def cut_lineage(rows: DataFrame, step: int) -> DataFrame:
+    """Save the state of a loop after pass number `step`.
+
+    A checkpoint is the cheaper way, but it inherits the planner's size estimate, which every join in the
+    loop multiplies. An occasional written table sets the estimate back to the truth.
+    """
+    return materialize(rows) if step % 4 == 3 else checkpoint(rows)

@@ -1,0 +1,150 @@
+"""A job's output folder: named tables that are published together or not at all.
+
+Spark's overwrite mode deletes the old output before it writes the new one, so a run that stops in
+between leaves neither. Here each write goes to a fresh folder, `<root>/<table>/write=<id>`, and one
+small file in `<root>/_commits` then says which folders make up each table. Readers follow the newest
+commit and never see half a write. Nothing is deleted: `Store.obsolete_folders` names what a retention
+policy may remove. A store has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from changetrail.errors import MissingInputError
+from changetrail.functions.text import column_named
+from changetrail.sources.filesystem import Location
+
+# Standard CSV that keeps padding, quotes, backslashes and line breaks, all of which Spark's defaults alter.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# With a null token that never occurs, only a bare empty field reads as null and "" stays the empty text.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex}}
+
+MAX_APPENDS = 32
+
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_value(folder: str) -> str:
+    value = unquote(folder.rpartition("=")[2])
+    return "" if value == _EMPTY_PARTITION else value
+
+
+class Store:
+    """The tables under `root` as of the newest commit. Partition columns are text and never null."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._in_transaction = False
+        self._load()
+
+    def _load(self) -> None:
+        log = f"{self.root}/_commits"
+        commits = [name for name in Location(self.spark, log).names() if name.endswith(".json")]
+        newest = json.loads(Location(self.spark, f"{log}/{commits[-1]}").read_text()) if commits else {}
+        self.version: int = newest.get("version", 0)
+        self.notes: dict[str, Any] = newest.get("notes", {})
+        self._tables: dict[str, dict] = newest.get("tables", {})
+
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """Publish the writes and `notes` made inside the outermost block, or none of them if it raises."""
+        if self._in_transaction:
+            yield self
+            return
+        self._in_transaction = True
+        try:
+            yield self
+            self.version += 1
+            commit = json.dumps({"version": self.version, "notes": self.notes, "tables": self._tables})
+            Location(self.spark, f"{self.root}/_commits/{self.version:010d}.json").create_text(commit)
+        except BaseException:
+            self._load()
+            raise
+        finally:
+            self._in_transaction = False
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def folders(self, name: str) -> list[str]:
+        """Where the table's current files lie."""
+        if name not in self:
+            raise MissingInputError(f"No table {name!r} in {self.root}")
+        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced, dropped and unfinished writes. Ask only while no job is writing."""
+        live = {(name, folder.split("/")[0]) for name in self for folder in self._tables[name]["folders"]}
+        return [
+            f"{self.root}/{name}/{write}"
+            for name in Location(self.spark, self.root).names()
+            for write in Location(self.spark, f"{self.root}/{name}").names()
+            if write.startswith("write=") and (name, write) not in live
+        ]
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table, or only some of the partitions appended to it; the others are not even listed."""
+        folders = [f for f in self.folders(name) if partitions is None or _partition_value(f) in partitions]
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        reader = self.spark.read.format(table["format"]).schema(schema).options(**_READ_OPTIONS[table["format"]])
+        rows = reader.option("basePath", f"{self.root}/{name}").load(folders)
+        if column := table["partition_by"]:
+            rows = rows.withColumn(column, F.coalesce(column, F.lit("")))
+        return rows.select(*map(column_named, schema.names))
+
+    def is_fragmented(self, name: str) -> bool:
+        """Whether so many appends have piled up that rewriting the table pays off."""
+        return len(self.folders(name)) > MAX_APPENDS
+
+    def new_folder(self, name: str) -> str:
+        """A fresh folder that takes the place of `name`, for the caller to fill, for instance with a model."""
+        self._tables[name] = {"folders": [f"write={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"]}
+        return self.folders(name)[0]
+
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
+    ) -> None:
+        """Make `rows` the whole table. Sorted rows stay sorted across the files, in file name order."""
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+        writer.save(self.new_folder(name), partitionBy=partition_by)
+        self._tables[name].update(schema=rows.schema.jsonValue(), format=file_format, partition_by=partition_by)
+
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, replacing: Collection[str] = ()
+    ) -> None:
+        """Add rows to a Parquet table. The partitions in `replacing` lose their earlier rows."""
+        earlier = self._tables.get(name, {"folders": [], "schema": {"fields": []}})
+        self.replace(name, rows, partition_by)
+        table = self._tables[name]
+        if partition_by:
+            written = Location(self.spark, self.folders(name)[0]).names()
+            table["folders"] = [f"{table['folders'][0]}/{f}" for f in written if f.startswith(f"{partition_by}=")]
+        table["folders"] += [f for f in earlier["folders"] if _partition_value(f) not in replacing]
+        table["schema"]["fields"] += [f for f in earlier["schema"]["fields"] if f["name"] not in rows.columns]
+
+    def drop(self, name: str) -> None:
+        """Stop listing a table, if there is one."""
+        self._tables.pop(name, None)
