@@ -33,7 +33,7 @@ def export_pages(pages: DataFrame, store: Store) -> str:
         store.replace(f"{run}_changes", changes.sortWithinPartitions("bucket", "file_name", "row_seq"), "bucket")
         counts = read_run(store, run).groupBy("file_name").agg(F.count("*").alias("row_count"))
         store.replace(f"{run}_pages", only_pages(pages).select("file_name").join(counts, "file_name", "left").fillna(0))
-        page_count, row_count = store.read(f"{run}_pages").agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
+        page_count, row_count = list_pages(store, run).agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
         store.notes[run] = {"pages": page_count, "rows": row_count, "buckets": buckets}
     logger.info("Exported %s rows of %s pages as %s", row_count, page_count, run)
     return run
@@ -44,10 +44,15 @@ def read_run(store: Store, run: str) -> DataFrame:
     return store.read(f"{run}_changes").drop("bucket")
 
 
+def list_pages(store: Store, run: str) -> DataFrame:
+    """Every page of one run with its `row_count`."""
+    return store.read(f"{run}_pages")
+
+
 def read_page(store: Store, run: str, file_name: str) -> DataFrame:
     """One page's rows in one run. A page without edits has none; a page the run never saw is an error."""
     is_page = F.col("file_name") == file_name
-    if store.read(f"{run}_pages").where(is_page).isEmpty():
+    if list_pages(store, run).where(is_page).isEmpty():
         raise MissingInputError(f"{run} did not export {file_name}")
     in_bucket = F.col("bucket") == _bucket(F.lit(file_name), store.notes[run]["buckets"])
     return store.read(f"{run}_changes").where(in_bucket & is_page).drop("bucket")

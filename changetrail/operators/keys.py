@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changetrail.functions.text import clean_identifier, file_stem
 from changetrail.operators.relational import join_on
 from changetrail.schemas import QUOTE_COLUMNS
+from changetrail.sources.html_tables import only_pages
 
 # The classification of the quotes whose history is tracked.
 SALES = "Sales"
@@ -52,7 +53,7 @@ def enrich(changes: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def keyed_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
     """The pages named after a transaction in `lookup`."""
-    return pages.join(lookup, file_stem(F.col("file_name")) == F.col("transaction_id"), "semi")
+    return only_pages(pages).join(lookup, file_stem(F.col("file_name")) == F.col("transaction_id"), "semi")
 
 
 def skip_unkeyed_pages(pages: DataFrame, lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -52,16 +52,17 @@ def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
         return F.lag(boxed).over(window).eqNullSafe(boxed)
 
     # A slice's first row may only continue the run before it; its second row then ends that run.
-    is_edge = (F.row_number().over(inside) <= 2) | _is_last(inside)
+    place = F.row_number().over(inside)
+    marks = {"_first": place == 1, "_edge": (place <= 2) | _is_last(inside)}
     return (
         _sliced(rows, keys, order)
         .withColumn("_repeat", repeats(inside))
         .where("NOT _repeat")
-        .withColumns({until: F.lead(order[0]).over(inside), "_edge": is_edge})
-        .withColumn("_repeat", repeats(across))
+        .withColumns({until: F.lead(order[0]).over(inside), **marks})
+        .withColumn("_repeat", F.col("_first") & repeats(across))
         .where("NOT _repeat")
         .withColumn(until, F.coalesce(until, F.lead(order[0]).over(across)))
-        .drop("_slice", "_repeat", "_edge")
+        .drop("_slice", "_repeat", *marks)
     )
 
 
