@@ -12,6 +12,7 @@ from changetrail.operators.pages import (
     EXPORT_RULES,
     action_date_in_force,
     classify_tables,
+    is_grid,
     number_tables,
     page_order,
 )
@@ -69,7 +70,7 @@ def extraction_losses(pages: DataFrame) -> DataFrame:
     is_undated = (F.col("edit_count") > 0) & lenient_timestamp(F.col("action_date_raw")).isNull()
     return (
         classify_tables(pages.select("file_name", "content"))
-        .withColumns({"is_unread": F.col("is_grid") & ~is_read, "action_date_raw": action_date_in_force()})
+        .withColumns({"is_unread": is_grid() & ~is_read, "action_date_raw": action_date_in_force()})
         .groupBy("file_name")
         .agg(
             F.sum("dropped_bytes").alias("dropped_bytes"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from changetrail.functions.dates import month_of
 from changetrail.functions.parts import listed_parts
 from changetrail.functions.values import finite_or_null
-from changetrail.operators.changelog import align, counted_steps, part_runs
+from changetrail.operators.changelog import align, counted_steps, part_events, part_runs
 from changetrail.operators.ordered import with_previous
 from changetrail.operators.relational import explode_cases, join_on
 from changetrail.operators.snapshots import Snapshots
@@ -82,17 +82,25 @@ def presence_intervals(snapshots: Snapshots) -> DataFrame:
 
 def quantity_changes(snapshots: Snapshots) -> DataFrame:
     """Parts that stay on a quote but change in quantity or number of lines, which a set cannot show."""
-    part = [*snapshots.key, "part_number"]
-    amounts = (
+    part = ["part_number", *snapshots.key]
+    in_order = Window.partitionBy(part).orderBy("snapshot_no")
+    changed = (
         snapshots.distinct_lines("part_number", "quantity")
         .where("part_number IS NOT NULL")
         .groupBy(*part, "snapshot_no")
-        .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("lines"))
+        .agg(F.sum("quantity").alias("new_quantity"), F.count("*").alias("new_lines"))
+        .withColumns(
+            {
+                "old_no": F.lag("snapshot_no").over(in_order),
+                "old_quantity": F.lag("new_quantity").over(in_order),
+                "old_lines": F.lag("new_lines").over(in_order),
+            }
+        )
+        .where("old_no = snapshot_no - 1 AND (old_quantity IS DISTINCT FROM new_quantity OR old_lines != new_lines)")
+    )
+    return snapshots.with_pair(changed).select(
+        "ts1", "ts2", *snapshots.key, "part_number", "old_quantity", "new_quantity", "old_lines", "new_lines"
     )
-    kept = align(amounts, part).where("old IS NOT NULL AND new IS NOT NULL")
-    changed = kept.where("old.quantity IS DISTINCT FROM new.quantity OR old.lines != new.lines")
-    sides = [f"{side}.{name} AS {side}_{name}" for name in ("quantity", "lines") for side in ("old", "new")]
-    return snapshots.with_pair(changed).selectExpr("ts1", "ts2", *part, *sides)
 
 
 def field_changes(snapshots: Snapshots, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
@@ -146,18 +154,22 @@ def version_differences(snapshots: Snapshots) -> DataFrame:
 def stale_quotes(snapshots: Snapshots, min_idle_days: int = 28) -> DataFrame:
     """Open quotes in the newest snapshot whose parts and status have not changed for `min_idle_days`."""
     key = snapshots.key
-    quotes = snapshots.states("status", "owner").groupBy(key).agg(
-        F.max_by(F.struct("status", "owner"), "snapshot_no").alias("latest"),
-        F.min("snapshot_no").alias("first_no"),
-        F.max("snapshot_no").alias("last_no"),
+    steps = align(snapshots.states("status", "owner"), key)
+    steps = snapshots.describe(steps, "snapshot_no", has_status="has_status", had_status="previous.has_status")
+    status_changed = F.expr("has_status AND had_status AND old.status IS DISTINCT FROM new.status")
+    quotes = steps.groupBy(key).agg(
+        F.max_by(F.struct("new.status", "new.owner"), "new.snapshot_no").alias("latest"),
+        F.min("new.snapshot_no").alias("first_no"),
+        F.max("new.snapshot_no").alias("last_no"),
+        F.max(F.when(status_changed, F.col("snapshot_no"))).alias("status_no"),
     )
     quotes = snapshots.describe(quotes, "last_no", is_listed="is_newest", now="captured_at")
     status = F.col("latest.status")
     open_quotes = quotes.where(F.col("is_listed") & (status.isNull() | ~status.isin(*CLOSED_STATUSES)))
 
-    changed = counted_steps(snapshots).where("event_count > 0")
-    changes = changed.groupBy(key).agg(F.max("snapshot_no").alias("changed_no"))
-    idle = join_on(open_quotes, changes, key, "left").withColumn("since_no", F.greatest("first_no", "changed_no"))
+    part_changes = snapshots.with_pair(part_events(snapshots)).groupBy(key).agg(F.max("snapshot_no").alias("parts_no"))
+    since_no = F.greatest("first_no", "status_no", "parts_no")
+    idle = join_on(open_quotes, part_changes, key, "left").withColumn("since_no", since_no)
     return (
         snapshots.describe(idle, "since_no", unchanged_since="snapshot_id", since="captured_at")
         .select(*key, "latest.*", "unchanged_since", F.expr("datediff(date(now), date(since))").alias("idle_days"))

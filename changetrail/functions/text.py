@@ -8,10 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode White_Space characters and the separators U+001C to U+001F.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
+_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_PADDING = rf"\A{_WHITE_SPACE}+|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z"
 
 # What the portal shows in a cell that holds no value.
 PLACEHOLDERS = ("_-nothing-_", "- nothing -", "—", "–")
@@ -26,13 +24,17 @@ TRUNCATION_MARKER = "…[TRUNCATED]"
 
 
 def trim_white_space(text: Column) -> Column:
-    """Strip every kind of white space from both ends; Spark's `trim` strips only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Strip every kind of white space from both ends; Spark's `trim` strips only the plain space.
+
+    Nearly all texts start and end in visible ASCII, and skip the regular expression.
+    """
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def collapse_whitespace(text: Column) -> Column:
     """Trim the text and turn each inner run of white space into one space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{_WHITE_SPACE}+", " "))
 
 
 def unescape_markup(text: Column, escaped: Sequence[str] = ESCAPED_ENTITIES) -> Column:

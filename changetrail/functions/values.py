@@ -1,4 +1,4 @@
-"""Telling system noise, zeros, numbers and text apart in audit values."""
+"""Telling system noise, zeros, numbers and text apart in the values of cleaned audit cells."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changetrail.functions.text import trim_white_space
-
 # Words that the portal logs in place of a value when nobody entered one.
 NOISE_WORDS = ("-nothing-", "leaveValueUnchanged", "revertToDefault")
 
@@ -34,19 +32,19 @@ def is_zero(value: Column) -> Column:
 
     The pattern keeps out '0d' and '0x0p0', which a cast alone would accept.
     """
-    text = trim_white_space(value)
+    text = F.trim(value)
     return F.when(text.rlike(_ANY_DECIMAL), text.try_cast("double")).eqNullSafe(0.0)
 
 
 def value_number(value: Column) -> Column:
     """The number that a value spells plainly ('007', '-1.50'), else null. Negative zero becomes zero."""
-    text = trim_white_space(value)
+    text = F.trim(value)
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double") + 0.0)
 
 
 def value_text(value: Column, number: Column) -> Column:
     """The trimmed value where its `number` is null, so that exactly one of the two holds it."""
-    return F.when(number.isNull(), trim_white_space(value))
+    return F.when(number.isNull(), F.trim(value))
 
 
 def split_value(side: str) -> Column:

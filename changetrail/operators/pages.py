@@ -55,55 +55,61 @@ def _text_after(cells: Column, label: str) -> Column:
     return F.when(position > 0, F.get(cells, position.cast("int")))
 
 
+def _shows_both_labels(cells: Column) -> Column:
+    text = F.array_join(cells, " ", null_replacement="")
+    return text.contains(USER_LABEL) & text.contains(DATE_LABEL)
+
+
+def _grid_edits(rows: Column, escaped: Sequence[str]) -> Column:
+    """The non-empty rows below a grid's first, as structs of their first three cells."""
+    body = F.transform(F.slice(rows, 2, F.array_size(rows)), lambda row: clean_cell_array(row, escaped))
+    edits = F.transform(body, lambda row: F.struct(*[F.get(row, i).alias(name) for i, name in enumerate(CHANGE_CELLS)]))
+    return F.filter(edits, lambda edit: F.coalesce(*[edit[name] for name in CHANGE_CELLS]).isNotNull())
+
+
 def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES) -> DataFrame:
     """The rows of `decode_pages` with the meaning of each table.
 
     - `kind` is 'action' for a table with both labels anywhere in it, 'changes' for one whose first nested
       table has the grid headers, and 'other' for the rest.
     - `date_text`, `user_text` and `has_date_label` describe an action table.
-    - `edits` holds a changes table's non-empty rows below the header row, read by position.
-    - `is_grid` says that the table has the grid headers itself.
+    - `edits` holds a changes table's rows, read by position, and `edit_count` their number.
     """
-
-    def cleaned(texts: Column) -> Column:
-        return clean_cell_array(texts, rules.escaped_markup)
-
-    def as_edit(cells: Column) -> Column:
-        return F.struct(*[F.get(cells, position).alias(name) for position, name in enumerate(CHANGE_CELLS)])
-
-    text, kind, data_cells = F.col("text"), F.col("kind"), F.col("data_cells")
-    body_rows = F.transform(F.filter("nested_rows", lambda _, position: position > 0), cleaned)
-    filled_rows = F.filter(body_rows, lambda row: F.coalesce(F.get(row, 0), F.get(row, 1), F.get(row, 2)).isNotNull())
-    filled_data_cells = F.filter("cells", lambda cell, i: cell.isNotNull() & ~F.col("is_header")[i])
+    escaped = rules.escaped_markup
+    kind, labelled_cells, data_cells = F.col("kind"), F.col("labelled_cells"), F.col("data_cells")
+    # Cleaning cannot create the user label, so only the tables that show it need all their cells cleaned.
+    shows_user = F.array_join("cells", " ").contains(USER_LABEL)
+    filled_data_cells = F.filter(labelled_cells, lambda cell, i: cell.isNotNull() & (F.col("header_of")[i] == 0))
     return (
         decode_pages(pages)
-        .withColumn("cells", cleaned(F.col("cells")))
-        .withColumn("text", F.array_join("cells", " ", null_replacement=""))
+        .withColumn("labelled_cells", F.when(shows_user, clean_cell_array(F.col("cells"), escaped)))
         .withColumn(
             "kind",
-            F.when(text.contains(USER_LABEL) & text.contains(DATE_LABEL), ACTION)
-            .when(has_names(cleaned(F.col("nested_headers")), GRID_HEADERS), CHANGES)
+            F.when(_shows_both_labels(labelled_cells), ACTION)
+            .when(has_names(clean_cell_array(F.col("nested_headers"), escaped), GRID_HEADERS), CHANGES)
             .otherwise(OTHER),
         )
         .transform(compute_once, "kind")
         .withColumn("data_cells", F.when(kind == ACTION, filled_data_cells))
-        .select(
-            *pages.drop("content").columns,
-            "table_no",
-            "last_nested_no",
-            "row_count",
-            "dropped_bytes",
-            "kind",
-            _text_after(data_cells, DATE_LABEL).alias("date_text"),
-            F.nullif(_text_after(data_cells, USER_LABEL), F.lit(DATE_LABEL)).alias("user_text"),
-            F.array_contains(data_cells, DATE_LABEL).alias("has_date_label"),
-            F.when(kind == CHANGES, F.transform(filled_rows, as_edit)).alias("edits"),
-            has_names(cleaned(F.col("own_headers")), GRID_HEADERS).alias("is_grid"),
+        .withColumns(
+            {
+                "date_text": _text_after(data_cells, DATE_LABEL),
+                "user_text": F.nullif(_text_after(data_cells, USER_LABEL), F.lit(DATE_LABEL)),
+                "has_date_label": F.array_contains(data_cells, DATE_LABEL),
+                "edits": F.when(kind == CHANGES, _grid_edits(F.col("nested_rows"), escaped)),
+            }
         )
         .withColumn("edit_count", F.zeroifnull(F.array_size("edits")))
+        .drop("labelled_cells", "data_cells")
     )
 
 
+def is_grid() -> Column:
+    """Whether a decoded table has the grid headers itself, rather than in a nested table."""
+    own_headers = F.filter("cells", lambda _, i: F.col("header_of")[i] == F.col("table_no"))
+    return has_names(clean_cell_array(own_headers), GRID_HEADERS)
+
+
 def number_tables(tables: DataFrame) -> DataFrame:
     """The tables that contain a row, counted from 1 per page as `table_seq`."""
     return tables.where("row_count > 0").withColumn("table_seq", F.row_number().over(page_order()).cast("bigint"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BATCH = 1_000
 
 
 def decode_column(

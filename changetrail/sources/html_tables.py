@@ -7,8 +7,9 @@ Python only finds where elements begin and end. What the cells mean is decided i
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html import unescape
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,93 +17,111 @@ from pyspark.sql import functions as F
 from changetrail.sources.decoding import decode_column
 
 _TABLE_SCHEMA = (
-    "table_no bigint, last_nested_no bigint, row_count bigint, cells array<string>, "
-    "is_header array<boolean>, own_headers array<string>, nested_headers array<string>, "
-    "nested_rows array<array<string>>, dropped_bytes bigint"
+    "table_no bigint, last_nested_no bigint, row_count bigint, cells array<string>, header_of array<bigint>, "
+    "nested_headers array<string>, nested_rows array<array<string>>, dropped_bytes bigint"
 )
 
-_TABLE_TAGS = frozenset({"table", "tr", "td", "th"})
+_CELL_TAGS = ("td", "th")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+
+def _closed_element(tags: Sequence[str], content: str) -> str:
+    return "|".join(rf'<{tag}(?: [\w-]++="[^"<>]*+")*+>(?:{content})</{tag}>' for tag in tags)
+
+
+# Most rows are well formed and hold one text per cell. Such a row is read as one token instead of a dozen.
+_PLAIN_TEXT = _closed_element(("a", "b", "span"), "[^<]*+") + "|[^<]*+"
+_PLAIN_ROW = _closed_element(["tr"], rf"(?:{_closed_element(_CELL_TAGS, _PLAIN_TEXT)}|\s++)*+")
+_PLAIN_CELL = re.compile(r"<t([dh])[^>]*+>(?:<[a-z][^>]*+>)?([^<]*+)")
+_PLAIN_TAGS = re.compile(r"(?:<[^>]*+>)++")
+
 _ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)|/(?!>))*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-z][^\s/>]*+){_ATTRIBUTES}(/?>|\Z)
-      | !--(?:-?>|.*?(?:--!?>|\Z))
-      | (?:[!?]|/(?!\Z))[^>]*+>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+_TAG = rf"<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*+){_ATTRIBUTES}(?P<ending>/?>|\Z)"
+_SCRIPT = rf"(?i:<(?P<code>script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=code)(?=[\s/>])[^>]*+>?|\Z))"
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?!\Z))[^>]*+>?"
+_TOKEN = re.compile(rf"(?P<row>{_PLAIN_ROW})|{_SCRIPT}|{_TAG}|{_COMMENT}|(?P<text>.[^<]*+)", re.ASCII | re.DOTALL)
 
 
-class _Element:
-    """A table, row or cell. Its descendants are the elements listed after it, up to index `end`."""
-
-    __slots__ = ("tag", "index", "end", "first_text", "text")
-
-    def __init__(self, tag: str, index: int, first_text: int):
-        self.tag, self.index, self.first_text = tag, index, first_text
-
-
-def _table_elements(html: str) -> list[_Element]:
-    """Tables, rows and cells by start tag. Each ends with its own or an ancestor's end tag, or the page."""
-    elements, texts, open_tags, open_elements = [], [], [], []
-
-    def close(tag: str | None) -> None:
-        while open_tags:
-            if element := open_elements.pop():
-                element.end = len(elements)
-                if element.tag in ("td", "th"):
-                    element.text = "".join(texts[element.first_text :])
-            if open_tags.pop() == tag:
-                return
-
-    pieces = _MARKUP.split(html)
-    for tag, ending, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
-        if ending:
-            tag = tag.lower()
-            if tag[0] == "/":
-                if tag[1:] in open_tags:
-                    close(tag[1:])
-            elif tag not in _VOID_TAGS:
-                element = None
-                if tag in _TABLE_TAGS:
-                    elements.append(element := _Element(tag, len(elements), len(texts)))
-                open_tags.append(tag)
-                open_elements.append(element)
-                if ending == "/>":
-                    close(tag)
-        if text:
-            texts.append(unescape(text))
-    close(None)
-    return elements
+class _Outline:
+    """A page's tables, rows and cells, each listed by start tag, so that an element's descendants are a slice.
+
+    An element ends only with its own or an ancestor's end tag, or with the page.
+    """
+
+    def __init__(self, html: str):
+        self.cells: list[str] = []
+        self.header_of: list[int] = []
+        self.rows: list[list[str]] = []
+        self.tables: dict[int, tuple[slice, slice, int]] = {}
+        self._texts: list[str] = []
+        self._open_tags: list[str] = []
+        self._open_since: list[tuple[int, int, int]] = []
+        self._open_tables = [0]
+
+        for row, _, slash, name, ending, text in _TOKEN.findall(html):
+            if row:
+                self._add_plain_row(row)
+            elif text:
+                self._texts.append(unescape(text))
+            elif ending:
+                name = name.lower()
+                if not slash and name not in _VOID_TAGS:
+                    self._open(name)
+                if (slash or ending == "/>") and name in reversed(self._open_tags):
+                    while self._close_innermost() != name:
+                        pass
+        while self._open_tags:
+            self._close_innermost()
+
+    def _add_plain_row(self, row: str) -> None:
+        cells, texts = _PLAIN_CELL.findall(row), _PLAIN_TAGS.split(row)
+        if "&" in row:
+            cells, texts = [(kind, unescape(text)) for kind, text in cells], map(unescape, texts)
+        self._texts += texts
+        self.cells += [text for _, text in cells]
+        self.header_of += [self._open_tables[-1] if kind == "h" else 0 for kind, _ in cells]
+        self.rows.append([text for kind, text in cells if kind == "d"])
+
+    def _open(self, tag: str) -> None:
+        self._open_tags.append(tag)
+        self._open_since.append((len(self.cells), len(self.rows), len(self._texts)))
+        if tag in _CELL_TAGS:
+            self.cells.append("")
+            self.header_of.append(self._open_tables[-1] if tag == "th" else 0)
+        elif tag == "tr":
+            self.rows.append([])
+        elif tag == "table":
+            self._open_tables.append(self._last_table_no() + 1)
+
+    def _close_innermost(self) -> str:
+        tag = self._open_tags.pop()
+        cell, row, text = self._open_since.pop()
+        if tag in _CELL_TAGS:
+            self.cells[cell] = "".join(self._texts[text:])
+        elif tag == "tr":
+            self.rows[row] = [data for data, table in zip(self.cells[cell:], self.header_of[cell:]) if not table]
+        elif tag == "table":
+            contents = slice(cell, len(self.cells)), slice(row, len(self.rows)), self._last_table_no()
+            self.tables[self._open_tables.pop()] = contents
+        return tag
+
+    def _last_table_no(self) -> int:
+        return len(self.tables) + len(self._open_tables) - 1
 
 
 def _page_records(content: bytes) -> Iterator[tuple]:
     html = content.decode("utf-8", errors="ignore")
-    yield 0, 0, 0, [], [], [], [], [], len(content) - len(html.encode())
-
-    elements = _table_elements(html)
-
-    def inside(parent: _Element, *tags: str) -> list[_Element]:
-        return [element for element in elements[parent.index + 1 : parent.end] if element.tag in tags]
-
-    for number, table in enumerate((element for element in elements if element.tag == "table"), start=1):
-        cells, nested = inside(table, "td", "th"), inside(table, "table")
-        inner_headers = [inside(inner, "th") for inner in nested]
-        foreign = set().union(*inner_headers)
-        yield (
-            number,
-            number + len(nested),
-            len(inside(table, "tr")),
-            [cell.text for cell in cells],
-            [cell.tag == "th" for cell in cells],
-            [cell.text for cell in cells if cell.tag == "th" and cell not in foreign],
-            [cell.text for cell in inner_headers[0]] if nested else [],
-            [[cell.text for cell in inside(row, "td")] for row in inside(nested[0], "tr")] if nested else [],
-            0,
-        )
+    yield 0, 0, 0, [], [], [], [], len(content) - len(html.encode())
+
+    page = _Outline(html)
+    for number, (cells, rows, last_nested) in page.tables.items():
+        nested_headers, nested_rows = [], []
+        if last_nested > number:
+            inner_cells, inner_rows, _ = page.tables[number + 1]
+            nested_headers = list(compress(page.cells[inner_cells], page.header_of[inner_cells]))
+            nested_rows = page.rows[inner_rows]
+        row_count = rows.stop - rows.start
+        yield number, last_nested, row_count, page.cells[cells], page.header_of[cells], nested_headers, nested_rows, 0
 
 
 def only_pages(files: DataFrame) -> DataFrame:
@@ -115,8 +134,8 @@ def decode_pages(files: DataFrame) -> DataFrame:
     """One row per `<table>` in the `content` of every page among `files`, with the file's other columns.
 
     - `table_no` counts tables by start tag; those up to `last_nested_no` lie inside this one.
-    - `row_count`, `cells` and the matching `is_header` flags cover all descendants.
-    - `own_headers` are the `th` texts outside nested tables.
+    - `row_count` and `cells` cover all descendants.
+    - `header_of` has for each cell the `table_no` of the innermost table around a `th`, and 0 for a `td`.
     - `nested_headers` and `nested_rows` are the `th` texts and the `td` texts by row of the first nested table.
 
     Every page also gets a row with `table_no` 0, which keeps pages without tables in sight and gives the

@@ -14,9 +14,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool
 
 
 def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; a large scan is left unshuffled.
+    """Spread a scan whose splits would leave most cores idle; a large scan is left unshuffled.
 
     Pages and workbooks compress so well that a single split can hold minutes of decoding.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *columns) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -44,25 +44,27 @@ def _linked_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _stream_elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _stream_elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """The part's elements of one name, each with the prefix of its namespace, freed as they are passed."""
     with book.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
+            namespace, brace, local_name = element.tag.rpartition("}")
+            if local_name == name:
+                yield element, namespace + brace
                 element.clear()
 
 
-def _string_text(item: ElementTree.Element) -> str:
+def _string_text(item: ElementTree.Element, namespace: str) -> str:
     """A plain or rich text without its phonetic hints."""
-    text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    text = "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _cell_text(cell: ElementTree.Element, shared_strings: list[str]) -> str | None:
+def _cell_text(cell: ElementTree.Element, namespace: str, shared_strings: list[str]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_string_text, cell.iterfind("{*}is")))
-    stored = cell.findtext("{*}v")
+        return "".join([_string_text(item, namespace) for item in cell.findall(f"{namespace}is")])
+    stored = cell.findtext(f"{namespace}v")
     if stored and kind == "s":
         return shared_strings[int(stored)]
     if stored and kind == "n":
@@ -72,15 +74,22 @@ def _cell_text(cell: ElementTree.Element, shared_strings: list[str]) -> str | No
     return stored
 
 
-def _row_cells(row: ElementTree.Element, shared_strings: list[str]) -> list[str | None]:
+def _column_number(place: str) -> int:
+    """1 for the cell 'A7', 28 for 'AB7', and 0 for a cell that does not name its place."""
+    number = 0
+    for letter in place.rstrip("0123456789"):
+        number = number * 26 + int(letter, 36) - 9
+    if number > _MAX_COLUMNS:
+        raise ValueError(f"cell {place} lies outside the sheet")
+    return number
+
+
+def _row_cells(row: ElementTree.Element, namespace: str, shared_strings: list[str]) -> list[str | None]:
     """A row's texts by column position, up to its last non-empty cell."""
     texts, column = {}, 0
-    for cell in row.iterfind("{*}c"):
-        letters = cell.get("r", "").rstrip("0123456789")
-        column = sum((int(letter, 36) - 9) * 26**i for i, letter in enumerate(reversed(letters))) or column + 1
-        if column > _MAX_COLUMNS:
-            raise ValueError(f"column {letters} lies outside the sheet")
-        if text := _cell_text(cell, shared_strings):
+    for cell in row.findall(f"{namespace}c"):
+        column = _column_number(cell.get("r", "")) or column + 1
+        if text := _cell_text(cell, namespace, shared_strings):
             texts[column] = text
     return [texts.get(column) for column in range(1, max(texts, default=0) + 1)]
 
@@ -93,12 +102,12 @@ def _first_sheet(content: bytes) -> tuple[list, list[list]]:
         sheet = ElementTree.fromstring(book.read(main_part)).findall("{*}sheets/{*}sheet")[0]
         link_id = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
         items = _stream_elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        shared_strings = [_string_text(item) for item in items]
+        shared_strings = [_string_text(item, namespace) for item, namespace in items]
 
         rows, number = {}, 0
-        for row in _stream_elements(book, parts[link_id], "row"):
+        for row, namespace in _stream_elements(book, parts[link_id], "row"):
             number = int(row.get("r", number + 1))
-            if cells := _row_cells(row, shared_strings):
+            if cells := _row_cells(row, namespace, shared_strings):
                 rows[number] = cells
     return rows.pop(1, []), [rows[number] for number in sorted(rows)]
 
