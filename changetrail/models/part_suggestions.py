@@ -1,7 +1,8 @@
 """Which parts a quote is likely to need next.
 
-A part on the quote suggests the parts that have replaced it elsewhere and the parts that usually come
-with it. The most popular parts fill up a list that these rules leave short.
+A part on the quote suggests the parts that have replaced it elsewhere and its companions, the parts that
+other quotes list directly before or after it. Learning from neighbouring lines takes time linear in the
+size of a quote. The most popular parts fill up a list that these rules leave short.
 """
 
 from __future__ import annotations
@@ -10,37 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.analytics.part_usage import swap_counts
-from changetrail.operators.cooccurrence import frequent_pairs
-from changetrail.operators.ordered import with_position
+from changetrail.operators.ordered import with_position, with_previous
 from changetrail.operators.relational import join_on, repeat_rows, top_rows
 from changetrail.operators.snapshots import Snapshots
-from changetrail.sources.scratch import checkpoint
+from changetrail.sources.scratch import materialize
 
 # Added to a part's number of quotes, so that one lucky observation does not make a certain rule.
 SMOOTHING = 3
 # A companion that a quote lacks was often left out on purpose, so it counts less than a replacement.
-COMPANION_WEIGHT = 0.25
+COMPANION_WEIGHT = 0.1
 
 
-def learn_rules(
-    snapshots: Snapshots, ever_held: DataFrame, min_together: int = 2, min_confidence: float = 0.1
-) -> DataFrame:
-    """Rules from a `part_number` to a `suggestion`, with a decimal `weight` so that sums are exact."""
-    reach = ever_held.groupBy(F.col("part_number").alias("old_part")).count()
-    replacements = join_on(swap_counts(snapshots), reach, ["old_part"]).select(
-        "old_part", "new_part", F.col("swap_count") / (F.col("count") + SMOOTHING)
-    )
+def _ever_held(snapshots: Snapshots) -> DataFrame:
+    """Each part that a quote version ever had, the `line` that last listed it, and whether it `is_held` now."""
+    last_line = F.max(F.struct("snapshot_no", "row_seq")).alias("line")
+    parts = snapshots.part_lines().groupBy("part_number", *snapshots.key).agg(last_line)
+    parts = parts.withColumn("last_no", F.col("line.snapshot_no"))
+    return snapshots.describe(parts, "last_no", is_held="is_newest").drop("last_no")
+
+
+def learn_rules(snapshots: Snapshots, ever_held: DataFrame, min_confidence: float = 0.02) -> DataFrame:
+    """Rules from a `part_number` to a `suggestion`, with a decimal `weight` so that sums are exact.
 
-    both_ways = "stack(2, item_a, item_b, count_a, item_b, item_a, count_b) AS (part, other, count)"
-    confidence = F.col("together") / (F.col("count") + SMOOTHING)
+    A rule must hold on `min_confidence` of the part's quotes. That keeps freight, which stands next to
+    everything now and then, from suggesting everything.
+    """
+    replacements = swap_counts(snapshots).select("old_part", "new_part", "swap_count", F.lit(1.0))
     companions = (
-        frequent_pairs(ever_held.select(F.struct(*snapshots.key), "part_number"), min_together)
-        .selectExpr(both_ways, "together")
-        .where(confidence >= min_confidence)
-        .select("part", "other", confidence * COMPANION_WEIGHT)
+        with_previous(ever_held, snapshots.key, ["line"], F.col("part_number"), "neighbour")
+        .where("neighbour IS NOT NULL")
+        .selectExpr("stack(2, part_number, neighbour, neighbour, part_number) AS (part, companion)")
+        .groupBy("part", "companion")
+        .agg(F.count("*"), F.lit(COMPANION_WEIGHT))
     )
-    rules = replacements.union(companions).toDF("part_number", "suggestion", "weight")
-    return rules.withColumn("weight", F.col("weight").cast("decimal(16, 8)"))
+    evidence = replacements.union(companions).toDF("part_number", "suggestion", "observations", "importance")
+    reach = ever_held.groupBy("part_number").agg(F.count("*").alias("quotes"))
+    confidence = F.col("observations") / (F.col("quotes") + SMOOTHING)
+    weight = (confidence * F.col("importance")).cast("decimal(16, 8)").alias("weight")
+    rules = join_on(evidence, reach, ["part_number"]).where(confidence >= min_confidence)
+    return rules.select("part_number", "suggestion", weight)
 
 
 def _popular_candidates(ever_held: DataFrame, key: list[str], count: int) -> DataFrame:
@@ -55,16 +64,17 @@ def suggest(snapshots: Snapshots, cutoff: str, count: int = 10) -> DataFrame:
     """`count` ranked parts for each quote version in the last snapshot below `cutoff`, using none after it."""
     snapshots = snapshots.only(F.col("snapshot_id") < cutoff)
     key = snapshots.key
-    last_held = snapshots.part_lines().groupBy(*key, "part_number").agg(F.max("snapshot_no").alias("last_no"))
-    ever_held = checkpoint(snapshots.describe(last_held, "last_no", is_held="is_newest").drop("last_no"))
+    ever_held = materialize(_ever_held(snapshots))
     held = ever_held.where("is_held").select(*key, "part_number")
 
     ruled = join_on(held, learn_rules(snapshots, ever_held), ["part_number"]).drop("part_number")
-    candidates = (
+    owned = held.select(*key, F.col("part_number").alias("suggestion"), F.lit(True).alias("is_held"))
+    lacking = (
         ruled.unionByName(_popular_candidates(ever_held, key, count), allowMissingColumns=True)
+        .unionByName(owned, allowMissingColumns=True)
         .groupBy(*key, F.col("suggestion").alias("part_number"))
-        .agg(F.sum("weight").alias("score"), F.min("place").alias("place"))
+        .agg(F.sum("weight").alias("score"), F.min("place").alias("place"), F.max("is_held").alias("is_held"))
+        .where("is_held IS NULL")
     )
-    lacking = join_on(candidates, held, [*key, "part_number"], "anti")
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "part_number"]
     return top_rows(lacking, key, order, count).select(*key, "rank", "part_number")
