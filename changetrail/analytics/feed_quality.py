@@ -51,6 +51,22 @@ def frequent_changes(raw_changes: DataFrame, min_share: float = 0.002) -> DataFr
     return counts.where(F.col("row_count") / counts.select(F.sum("row_count")).scalar() >= min_share)
 
 
+def daily_counts(raw_changes: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """The rows per action day and field, noise included, and how many were received late. Also runs on a stream."""
+    is_late = F.col("received_at") - F.col("action_ts") > F.make_dt_interval(hours=F.lit(late_after_hours))
+    return (
+        cleaning.clean_feed(raw_changes)
+        .select(*ROW_KEY, "attribute", "received_at", lenient_timestamp(F.col("action_date_raw")).alias("action_ts"))
+        .dropDuplicates(list(ROW_KEY))
+        .groupBy(F.col("action_ts").cast("date").alias("day"), "attribute")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_late).alias("late_count"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+
+
 def cleaning_outcomes(raw_changes: DataFrame) -> DataFrame:
     """What becomes of every raw row: the untouched row as struct `raw`, an `outcome`, and its `copies`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changetrail.functions.dates import second_stamp
 from changetrail.jobs.reporting import report_problems
+from changetrail.operators.ordered import with_previous
 from changetrail.operators.relational import join_on
 from changetrail.sources.scratch import materialize
 from changetrail.sources.store import Store
@@ -82,14 +83,12 @@ def _archive_entries(store: Store) -> DataFrame:
 
 def download_log(store: Store) -> DataFrame:
     """Each site's archive entries, each with the one before it."""
-    by_name = Window.partitionBy("site").orderBy("archive_name")
-    return _archive_entries(store).select(
-        "site",
-        "archive_name",
-        "file_name",
-        "row_count",
-        F.lag("archive_name").over(by_name).alias("previous_name"),
-        F.lag("row_count", default=0).over(by_name).alias("previous_row_count"),
+    entries = _archive_entries(store).select("site", "archive_name", "file_name", "row_count")
+    linked = with_previous(entries, ["site"], ["archive_name"], F.struct("archive_name", "row_count"), "previous")
+    return linked.select(
+        *entries.columns,
+        F.col("previous.archive_name").alias("previous_name"),
+        F.zeroifnull("previous.row_count").alias("previous_row_count"),
     )
 
 

@@ -1,7 +1,8 @@
 """Queries that keep the result stored in `output` current, and can be run again and again.
 
 Those with a `landing` argument are streams. Given that folder, they take in the Parquet files that have
-arrived there since their last run. Without it they replay the data folder's table in order of arrival.
+arrived there since their last run. Without it they backfill from the data folder's table, in order of
+arrival, through the landing folder `<output>/_landing`.
 """
 
 from __future__ import annotations
@@ -12,21 +13,18 @@ from pyspark.sql import functions as F
 from changetrail.functions.dates import epoch_seconds
 from changetrail.jobs import archive, current_state, page_refresh
 from changetrail.plans.inputs import Inputs, open_store
-from changetrail.schemas import TABLE_SCHEMAS
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
 from changetrail.streaming import audit_feed, page_feed, snapshot_feed
-from changetrail.streaming.runner import BatchHandler, replay_table, watch_folder
+from changetrail.streaming.runner import Stream
 
 _ARRIVAL_TIMES = {"snapshot_files": "arrived_at", "raw_changes": "received_at", "archive_files": "created_at"}
 
 
-def _stream(inputs: Inputs, table: str, landing: str | None, store: Store, handle: BatchHandler) -> None:
+def _run(stream: Stream, landing: str | None, inputs: Inputs, table: str) -> None:
     if landing:
-        watch_folder(store, landing, TABLE_SCHEMAS[table], handle).awaitTermination()
+        stream.catch_up(landing)
     else:
         arrival = epoch_seconds(F.col(_ARRIVAL_TIMES[table])) if table in _ARRIVAL_TIMES else F.col("fetch_id")
-        replay_table(store, inputs.table(table), arrival, handle)
+        stream.backfill(inputs.table(table), arrival, f"{stream.store.root}/_landing")
 
 
 def archive_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,11 +46,7 @@ def incremental_changelog(
 ) -> DataFrame:
     """Keep the changelog current as exports arrive, including late and replayed ones."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-
-    def handle(exports: DataFrame) -> None:
-        snapshot_feed.update_changelog(exports, inputs.lines(), store)
-
-    _stream(inputs, "snapshot_files", landing, store, handle)
+    _run(snapshot_feed.changelog_stream(inputs.lines, store), landing, inputs, "snapshot_files")
     return store.read("changelog")
 
 
@@ -61,11 +55,7 @@ def merge_current_quotes(
 ) -> DataFrame:
     """Merge arriving exports into the last known state of every quote version, marking those gone."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-
-    def handle(exports: DataFrame) -> None:
-        current_state.merge_snapshots(exports, inputs.table("snapshot_lines"), store)
-
-    _stream(inputs, "snapshot_files", landing, store, handle)
+    _run(snapshot_feed.current_quotes_stream(inputs.lines, store), landing, inputs, "snapshot_files")
     return store.read("current_quotes")
 
 
@@ -75,7 +65,7 @@ def refresh_change_history(
     """Update a stored change history from refetched pages without parsing the others again."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     page_refresh.load_pages(inputs.pages(), store)
-    _stream(inputs, "page_refetches", landing, store, lambda batch: page_refresh.apply_refetches(batch, store))
+    _run(page_feed.refetch_stream(store), landing, inputs, "page_refetches")
     page_refresh.publish_history(inputs.lookup(), store)
     return store.read("history")
 
@@ -85,8 +75,7 @@ def stream_new_page_changes(
 ) -> DataFrame:
     """Publish each edit on a refetched page once, when it first shows up."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    saved = inputs.table("history_pages")
-    _stream(inputs, "page_refetches", landing, store, lambda batch: page_feed.append_new_edits(batch, saved, store))
+    _run(page_feed.new_edits_stream(inputs.table("history_pages"), store), landing, inputs, "page_refetches")
     return store.read("new_edits")
 
 
@@ -95,9 +84,8 @@ def stream_change_history(
 ) -> DataFrame:
     """Enrich, filter and de-duplicate audit rows as they arrive."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    lookup = materialize(inputs.lookup())
-    _stream(inputs, "raw_changes", landing, store, lambda batch: audit_feed.append_history(batch, lookup, store))
-    return audit_feed.read_history(store)
+    _run(audit_feed.history_stream(inputs.lookup(), store), landing, inputs, "raw_changes")
+    return store.read("history")
 
 
 def stream_current_values(
@@ -105,7 +93,7 @@ def stream_current_values(
 ) -> DataFrame:
     """Keep the latest value of every field of every transaction current from the audit feed."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _stream(inputs, "raw_changes", landing, store, lambda batch: audit_feed.upsert_current_values(batch, store))
+    _run(audit_feed.current_values_stream(store), landing, inputs, "raw_changes")
     return audit_feed.read_current_values(store)
 
 
@@ -114,7 +102,7 @@ def stream_daily_edit_counts(
 ) -> DataFrame:
     """Monitor the audit feed: rows per action day and field, and how many of them arrived late."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _stream(inputs, "raw_changes", landing, store, lambda rows: audit_feed.update_daily_counts(rows, store, late_hours))
+    _run(audit_feed.daily_counts_stream(store, late_hours), landing, inputs, "raw_changes")
     return store.read("daily_counts")
 
 
@@ -123,5 +111,5 @@ def stream_workbook_headers(
 ) -> DataFrame:
     """Watch arriving workbooks and report the columns that appear or disappear between exports."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _stream(inputs, "archive_files", landing, store, lambda files: snapshot_feed.update_workbook_manifest(files, store))
+    _run(snapshot_feed.workbook_stream(store), landing, inputs, "archive_files")
     return snapshot_feed.read_header_changes(store)

@@ -1,6 +1,6 @@
 """Keeping results current as files arrive.
 
-No result here may lose a row for being late, so there is no watermark that could ever expire stream
-state. The state is therefore the output `Store` itself. Each handler takes one batch and commits once,
-and is written so that seeing rows a second time changes nothing.
+No result here may lose a row for being late, so there is no watermark. What a stream must remember lies
+either in Spark's RocksDB state store, where the work of a batch is proportional to the batch, or in the
+tables that it has published. Each batch is published in one commit, and exactly once.
 """

@@ -1,32 +1,44 @@
-"""Handlers for batches of raw audit rows."""
+"""Streams over the raw audit feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.analytics.feed_quality import daily_counts
 from changetrail.analytics.field_history import EDIT_ORDER, FIELD, dated_edits
-from changetrail.functions.dates import lenient_timestamp
 from changetrail.operators import cleaning
-from changetrail.schemas import HISTORY_COLUMNS
+from changetrail.schemas import TABLE_SCHEMAS
+from changetrail.sources.scratch import materialize
 from changetrail.sources.store import Store
-from changetrail.streaming.ledger import append_unseen, month_label
+from changetrail.streaming.runner import Stream
 
+_FEED_SCHEMA = TABLE_SCHEMAS["raw_changes"]
 
-def append_history(batch: DataFrame, lookup: DataFrame, store: Store) -> None:
-    """Clean and enrich a batch, and append to `history` the edits that it does not hold yet.
-
-    Equal edits have equal times, so each is looked for only in its own month, however late it comes.
-    """
-    edits = cleaning.distinct_quote_edits(cleaning.meaningful_edits(cleaning.clean_feed(batch)), lookup)
-    edits = cleaning.with_action_time(edits).withColumn("month", month_label(F.col("action_ts")))
-    with store.transaction():
-        append_unseen(store, "history", edits, cleaning.HISTORY_IDENTITY, partition_by="month")
 
+def history_stream(lookup: DataFrame, store: Store) -> Stream:
+    """Run the batch cleaner on the feed and append each edit to `history` the first time that it arrives.
 
-def read_history(store: Store) -> DataFrame:
-    """The change history that `append_history` has built."""
-    return store.read("history").select(*HISTORY_COLUMNS)
+    The cleaner's `distinct` keeps the edits seen so far as stream state, so the history is never read back.
+    """
+    lookup = materialize(lookup)
+    return Stream(
+        store,
+        _FEED_SCHEMA,
+        prepare=lambda feed: cleaning.build_history(cleaning.clean_feed(feed), lookup),
+        publish=lambda new_edits: store.append("history", new_edits),
+    )
+
+
+def daily_counts_stream(store: Store, late_after_hours: int = 24) -> Stream:
+    """Keep the small table `daily_counts` current. A late row raises the counts of its own day, however old."""
+    return Stream(
+        store,
+        _FEED_SCHEMA,
+        prepare=lambda feed: daily_counts(feed, late_after_hours),
+        publish=lambda counts: store.replace("daily_counts", counts),
+        output_mode="complete",
+    )
 
 
 def _latest_per_field(values: DataFrame) -> DataFrame:
@@ -34,48 +46,25 @@ def _latest_per_field(values: DataFrame) -> DataFrame:
     return values.groupBy(*FIELD).agg(latest).select(*FIELD, "latest.*")
 
 
-def upsert_current_values(batch: DataFrame, store: Store) -> None:
-    """Upsert each field's latest value in a batch into `current_values`.
+def current_values_stream(store: Store) -> Stream:
+    """Upsert each field's latest value into `current_values`; read it with `read_current_values`.
 
     A batch touches few of the stored fields, so it writes only its own rows, and the latest edit of a
     field wins when the table is read. Now and then the table is rewritten without the losers.
     """
-    edits = dated_edits(cleaning.with_action_time(cleaning.meaningful_edits(cleaning.clean_feed(batch))))
-    values = edits.selectExpr(*FIELD, "new_num AS value_num", "new_text AS value_text", *EDIT_ORDER, "action_user")
-    with store.transaction():
+
+    def field_values(feed: DataFrame) -> DataFrame:
+        edits = dated_edits(cleaning.with_action_time(cleaning.meaningful_edits(cleaning.clean_feed(feed))))
+        return edits.selectExpr(*FIELD, "new_num AS value_num", "new_text AS value_text", *EDIT_ORDER, "action_user")
+
+    def upsert(values: DataFrame) -> None:
         store.append("current_values", _latest_per_field(values))
         if store.is_fragmented("current_values"):
             store.replace("current_values", read_current_values(store))
 
+    return Stream(store, _FEED_SCHEMA, prepare=field_values, publish=upsert)
+
 
 def read_current_values(store: Store) -> DataFrame:
     """One row per transaction and field, from its latest edit by action time."""
     return _latest_per_field(store.read("current_values"))
-
-
-def update_daily_counts(batch: DataFrame, store: Store, late_after_hours: int = 24) -> None:
-    """Add a batch to `daily_counts`, the rows per action day and field and how many of them came late.
-
-    `counted_rows` remembers which rows are in the counts. A redelivered row keeps the time of its first
-    receipt, so it is looked for only in that month.
-    """
-    rows = cleaning.clean_feed(batch).select(*cleaning.ROW_KEY, "attribute", "action_date_raw", "received_at")
-    rows = rows.distinct().withColumn("month", month_label(F.col("received_at")))
-    is_late = F.col("received_at") - F.col("action_ts") > F.make_dt_interval(hours=F.lit(late_after_hours))
-    with store.transaction():
-        unseen = append_unseen(store, "counted_rows", rows, cleaning.ROW_KEY, partition_by="month")
-        counts = unseen.withColumn("action_ts", lenient_timestamp(F.col("action_date_raw"))).select(
-            F.col("action_ts").cast("date").alias("day"),
-            "attribute",
-            F.lit(1).alias("row_count"),
-            F.when(is_late, 1).otherwise(0).alias("late_count"),
-            F.col("received_at").alias("last_received_at"),
-        )
-        if "daily_counts" in store:
-            counts = counts.unionByName(store.read("daily_counts"))
-        totals = counts.groupBy("day", "attribute").agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("late_count").alias("late_count"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
-        store.replace("daily_counts", totals)

@@ -4,33 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import checkpoint, materialize
+from changetrail.sources.scratch import materialize
 from changetrail.sources.store import Store
 
 
-def month_label(time: Column) -> Column:
-    """The partition 'yyyy-MM' of a time, or 'undated'."""
-    return F.coalesce(F.substring(time.cast("string"), 1, 7), F.lit("undated"))
+def append_unseen(store: Store, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append those of the distinct `rows` whose `keys` the table lacks.
 
-
-def append_unseen(
-    store: Store, name: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None
-) -> DataFrame:
-    """Append those of the distinct `rows` whose `keys` the table lacks, and return them.
-
-    Rows with equal keys must share their `partition_by` value, a calendar label. Only the partitions
-    that the batch touches are read. They are narrowed to the batch's keys first, so that a batch small
-    enough to broadcast shuffles none of the table.
+    The table is narrowed to the batch's keys first, so that a batch small enough to broadcast only scans
+    the table's key columns and shuffles none of them.
     """
     if name in store:
         rows = materialize(rows)
-        touched = [row[0] for row in rows.select(partition_by).distinct().collect()] if partition_by else None
-        seen = join_on(store.read(name, touched).select(*keys), rows.select(*keys), keys, "semi")
+        seen = join_on(store.read(name).select(*keys), rows.select(*keys), keys, "semi")
         rows = join_on(rows, seen, keys, "anti")
-    rows = checkpoint(rows.hint("rebalance", partition_by) if partition_by else rows)
-    store.append(name, rows, partition_by)
-    return rows
+    store.append(name, rows)

@@ -1,30 +1,34 @@
-"""A handler that publishes each edit on a refetched page once, when it first shows up."""
+"""Streams over refetched pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.jobs.page_refresh import apply_refetches
 from changetrail.operators.cleaning import CHANGE_CELLS
 from changetrail.operators.pages import parse_pages
+from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.html_tables import only_pages
 from changetrail.sources.scratch import materialize
 from changetrail.sources.store import Store
 from changetrail.streaming.ledger import append_unseen
+from changetrail.streaming.runner import Stream
 
 PAGE_EDIT = ("file_name", "action_date_raw", *CHANGE_CELLS)
 
 
-def append_new_edits(batch: DataFrame, saved_pages: DataFrame, store: Store) -> None:
-    """Append to `new_edits` what a batch of fetches shows and neither the saved page nor the feed has.
+def refetch_stream(store: Store) -> Stream:
+    """Apply arriving fetches to a store that `changetrail.jobs.page_refresh.load_pages` has filled."""
+    return Stream(store, TABLE_SCHEMAS["page_refetches"], lambda fetches: apply_refetches(fetches, store))
 
-    Of the saved pages, only those that the batch refetched are parsed. Batches must come in order of
-    `fetch_id`, since a published edit keeps its `first_fetch_id`.
-    """
-    fetches = only_pages(batch)
+
+def _edits_since_saved(fetches: DataFrame, saved_pages: DataFrame) -> DataFrame:
+    """The edits that the fetches show and the saved pages do not. Only the refetched of those are parsed."""
+    fetches = only_pages(fetches)
     saved = saved_pages.join(materialize(fetches.select("file_name").distinct()), "file_name", "semi")
     copies = fetches.dropDuplicates(["fetch_id"]).unionByName(saved, allowMissingColumns=True)
-    edits = (
+    return (
         parse_pages(copies, page=["file_name", "fetch_id", "saved_at"])
         .groupBy(*PAGE_EDIT)
         .agg(
@@ -32,6 +36,18 @@ def append_new_edits(batch: DataFrame, saved_pages: DataFrame, store: Store) ->
             F.min_by("saved_at", "fetch_id").alias("saved_at"),
             F.bool_or(F.col("fetch_id").isNull()).alias("on_saved_page"),
         )
+        .where("NOT on_saved_page")
+        .drop("on_saved_page")
     )
-    with store.transaction():
-        append_unseen(store, "new_edits", edits.where("NOT on_saved_page").drop("on_saved_page"), PAGE_EDIT)
+
+
+def new_edits_stream(saved_pages: DataFrame, store: Store) -> Stream:
+    """Append to `new_edits` what a fetch shows and neither the saved page nor an earlier fetch did.
+
+    Fetches must arrive in order of `fetch_id`, since a published edit keeps its `first_fetch_id`.
+    """
+
+    def publish(fetches: DataFrame) -> None:
+        append_unseen(store, "new_edits", _edits_since_saved(fetches, saved_pages), PAGE_EDIT)
+
+    return Stream(store, TABLE_SCHEMAS["page_refetches"], publish)

@@ -1,54 +1,84 @@
-"""Feeding a batch handler from a folder in which Parquet files arrive."""
+"""Running a stream from a folder in which Parquet files arrive to the tables of a store."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from changetrail.sources.scratch import scratch_folder
+from changetrail.session import temporary_settings
 from changetrail.sources.store import Store
 
-BatchHandler = Callable[[DataFrame], object]
+LAST_BATCH = "last_batch"
 
+# State that never expires has to live on disk, and a batch should upload only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def watch_folder(
-    store: Store,
-    folder: str,
-    schema: StructType | str,
-    handle: BatchHandler,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-    progress: str | None = None,
-) -> StreamingQuery:
-    """Start passing the files of `folder` to `handle`, oldest first.
 
-    The stream ends once it has caught up, or with `every`, such as '5 minutes', keeps looking. It saves
-    its position in the store's folder unless `progress` names another, and resumes from there. A batch
-    that was cut short is delivered again.
+@dataclass(frozen=True)
+class Stream:
+    """Rows of `schema` go through `prepare`, which may keep state, and then batch by batch to `publish`.
+
+    The stream saves its position and state in the store's folder and resumes from there, so a store
+    belongs to one stream and one landing folder. A backlog is worked off in batches of `max_batch_bytes`.
     """
-    reader = store.spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(folder).writeStream.foreachBatch(lambda batch, _: handle(batch))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", progress or f"{store.root}/_progress").start()
 
+    store: Store
+    schema: str
+    publish: Callable[[DataFrame], object]
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    output_mode: str = "append"
+    max_batch_bytes: int = 1 << 30
 
-def replay_table(store: Store, rows: DataFrame, arrival: Column, handle: BatchHandler, batches: int = 3) -> None:
-    """Stream a stored table, unchanged, through `handle` in about even batches by the number `arrival`.
+    def start(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Take in the new files of `landing`, oldest first. With `every`, such as '5 minutes', keep looking."""
+        spark = self.store.spark
+        # By default Spark passes over a new file whose modification time is a week behind the newest.
+        reader = spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="36500d")
+        writer = (
+            self.prepare(reader.schema(self.schema).parquet(landing))
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.store.root}/_progress")
+            .foreachBatch(self._publish_once)
+        )
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with temporary_settings(spark, _STATE_SETTINGS):
+            return writer.start()
 
-    This backfills a stream's output from what arrived before the stream existed. Each batch is delivered
-    as files, and the stream is resumed from its saved position to take it in.
-    """
-    work = scratch_folder(store.spark)
-    shares = [step / batches for step in range(1, batches + 1)]
-    (quantiles,) = rows.select(F.percentile_approx(arrival, shares)).first()
-    cuts = sorted(set((quantiles or [])[:-1]))
-    batch_no = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        rows.where(batch_no == number).write.mode("append").parquet(f"{work}/landing")
-        watch_folder(store, f"{work}/landing", rows.schema, handle, progress=f"{work}/progress").awaitTermination()
+    def catch_up(self, landing: str) -> None:
+        """Take in what has arrived and stop. The tables exist afterwards even if nothing ever has."""
+        self.start(landing).awaitTermination()
+        if not self.store.version:
+            with self.store.transaction():
+                self.publish(self.prepare(self.store.spark.createDataFrame([], self.schema)))
+
+    def backfill(self, rows: DataFrame, arrival: Column, landing: str, deliveries: int = 3) -> None:
+        """Take in a stored table of what arrived before the stream existed, in order of the number `arrival`.
+
+        The rows are copied to `landing` unchanged, in about even deliveries that each become visible in turn.
+        """
+        shares = [step / deliveries for step in range(1, deliveries + 1)]
+        (quantiles,) = rows.select(F.percentile_approx(arrival, shares)).first()
+        cuts = sorted(set((quantiles or [])[:-1]))
+        delivery_no = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+        for number in range(len(cuts) + 1):
+            rows.where(delivery_no == number).write.mode("append").parquet(landing)
+            self.catch_up(landing)
+
+    def _publish_once(self, batch: DataFrame, batch_no: int) -> None:
+        if batch_no == self.store.notes.get(LAST_BATCH):
+            # Published just before a stop. Spark still has to run the batch to bring its state up to date.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self.store.transaction():
+            self.publish(batch)
+            self.store.notes[LAST_BATCH] = batch_no

@@ -1,27 +1,36 @@
-"""Handlers for arriving exports and workbooks."""
+"""Streams over arriving exports and workbooks.
+
+That a quote is gone shows only against a complete snapshot. What arrives is therefore the row that marks
+an export as finished, and its lines are then fetched with `read_lines`, anew for every batch.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.jobs.archive import archive_exports
 from changetrail.jobs.comparison import invalid_exports
+from changetrail.jobs.current_state import merge_snapshots
 from changetrail.jobs.reporting import report_problems
 from changetrail.operators.changelog import build_changelog
+from changetrail.operators.ordered import with_previous
 from changetrail.operators.sheets import FILE_KEY, workbook_manifest
 from changetrail.operators.snapshots import Snapshots
+from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.store import Store
 from changetrail.sources.workbooks import decode_workbooks
 from changetrail.streaming.ledger import append_unseen
+from changetrail.streaming.runner import Stream
 
 
 def update_changelog(exports: DataFrame, lines: DataFrame, store: Store) -> None:
     """Archive a batch of finished exports and bring `changelog`, stored by `ts2`, up to date.
 
-    That a quote is gone shows only against a complete snapshot, so the unit of arrival is an export with
-    all of its `lines`. Only the pairs that a new snapshot is part of are compared, and only their folders
-    are read. A late snapshot thereby replaces the changes of its successor, even with none.
+    Only the pairs that a new snapshot is part of are compared, and only their folders are read. A late
+    snapshot thereby replaces the changes of its successor, even with none.
     """
     with store.transaction():
         new_ids = archive_exports(exports, lines, store)
@@ -38,25 +47,36 @@ def update_changelog(exports: DataFrame, lines: DataFrame, store: Store) -> None
         store.append("changelog", changes.hint("rebalance", "ts2"), partition_by="ts2", replacing=rewritten)
 
 
-def update_workbook_manifest(files: DataFrame, store: Store) -> None:
-    """Add a batch of workbooks, readable or not, to `manifest`."""
-    decoded = decode_workbooks(files.select(*FILE_KEY, "content"), with_rows=False)
-    with store.transaction():
-        append_unseen(store, "manifest", workbook_manifest(decoded).dropDuplicates(list(FILE_KEY)), FILE_KEY)
+def changelog_stream(read_lines: Callable[[], DataFrame], store: Store) -> Stream:
+    """Run `update_changelog` on every batch of finished exports."""
+    return Stream(store, TABLE_SCHEMAS["snapshot_files"], lambda batch: update_changelog(batch, read_lines(), store))
+
+
+def current_quotes_stream(read_lines: Callable[[], DataFrame], store: Store) -> Stream:
+    """Merge every batch of finished exports into `current_quotes`."""
+    return Stream(store, TABLE_SCHEMAS["snapshot_files"], lambda batch: merge_snapshots(batch, read_lines(), store))
+
+
+def workbook_stream(store: Store) -> Stream:
+    """Add each arriving workbook, readable or not, to `manifest`."""
+    return Stream(
+        store,
+        TABLE_SCHEMAS["archive_files"],
+        prepare=lambda files: workbook_manifest(decode_workbooks(files.select(*FILE_KEY, "content"), with_rows=False)),
+        publish=lambda entries: append_unseen(store, "manifest", entries.dropDuplicates(list(FILE_KEY)), FILE_KEY),
+    )
 
 
 def read_header_changes(store: Store) -> DataFrame:
     """The workbooks in `manifest` whose columns differ from those of the site's readable one before, by name."""
-    by_name = Window.partitionBy("site").orderBy("file_name")
-    previous_header = F.lag("header").over(by_name)
+    readable = store.read("manifest").where("is_readable").select(*FILE_KEY, "header")
     return (
-        store.read("manifest")
-        .where("is_readable")
+        with_previous(readable, ["site"], ["file_name"], F.struct("file_name", "header"), "previous")
         .select(
             *FILE_KEY,
-            F.lag("file_name").over(by_name).alias("previous_file"),
-            F.sort_array(F.array_except("header", previous_header)).alias("added_columns"),
-            F.sort_array(F.array_except(previous_header, "header")).alias("dropped_columns"),
+            F.col("previous.file_name").alias("previous_file"),
+            F.sort_array(F.array_except("header", "previous.header")).alias("added_columns"),
+            F.sort_array(F.array_except("previous.header", "header")).alias("dropped_columns"),
         )
         .where("array_size(added_columns) + array_size(dropped_columns) > 0")
     )
