@@ -70,7 +70,8 @@ def extraction_losses(pages: DataFrame) -> DataFrame:
     is_undated = (F.col("edit_count") > 0) & lenient_timestamp(F.col("action_date_raw")).isNull()
     return (
         classify_tables(pages.select("file_name", "content"))
-        .withColumns({"is_unread": is_grid() & ~is_read, "action_date_raw": action_date_in_force()})
+        .withColumn("is_grid", is_grid())
+        .withColumns({"is_unread": F.col("is_grid") & ~is_read, "action_date_raw": action_date_in_force()})
         .groupBy("file_name")
         .agg(
             F.sum("dropped_bytes").alias("dropped_bytes"),

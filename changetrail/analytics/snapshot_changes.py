@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from changetrail.functions.dates import month_of
 from changetrail.functions.parts import listed_parts
 from changetrail.functions.values import finite_or_null
-from changetrail.operators.changelog import align, counted_steps, part_events, part_runs
+from changetrail.operators.changelog import ADDED, REMOVED, align, as_changelog, counted_steps, part_events, part_runs
 from changetrail.operators.ordered import with_previous
 from changetrail.operators.relational import explode_cases, join_on
 from changetrail.operators.snapshots import Snapshots
@@ -80,27 +80,69 @@ def presence_intervals(snapshots: Snapshots) -> DataFrame:
     return runs.select(*snapshots.key, "part_number", "from_snapshot", "until_snapshot", length)
 
 
-def quantity_changes(snapshots: Snapshots) -> DataFrame:
-    """Parts that stay on a quote but change in quantity or number of lines, which a set cannot show."""
+def _compare_parts(snapshots: Snapshots, lines: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """The parts on both sides of a comparison, with each aggregate of their lines as `old_*` and `new_*`."""
     part = ["part_number", *snapshots.key]
     in_order = Window.partitionBy(part).orderBy("snapshot_no")
-    changed = (
-        snapshots.distinct_lines("part_number", "quantity")
-        .where("part_number IS NOT NULL")
+    compared = (
+        lines.where("part_number IS NOT NULL")
         .groupBy(*part, "snapshot_no")
-        .agg(F.sum("quantity").alias("new_quantity"), F.count("*").alias("new_lines"))
-        .withColumns(
-            {
-                "old_no": F.lag("snapshot_no").over(in_order),
-                "old_quantity": F.lag("new_quantity").over(in_order),
-                "old_lines": F.lag("new_lines").over(in_order),
-            }
+        .agg(*[measure.alias(f"new_{name}") for name, measure in measures.items()])
+        .withColumns({f"old_{name}": F.lag(f"new_{name}").over(in_order) for name in measures})
+        .withColumn("old_no", F.lag("snapshot_no").over(in_order))
+        .where("old_no = snapshot_no - 1")
+    )
+    sides = [f"{side}_{name}" for name in measures for side in ("old", "new")]
+    return snapshots.with_pair(compared).select("ts1", "ts2", *snapshots.key, "part_number", *sides)
+
+
+def quantity_changes(snapshots: Snapshots) -> DataFrame:
+    """Parts that stay on a quote but change in quantity or number of lines, which a set cannot show."""
+    lines = snapshots.distinct_lines("part_number", "quantity")
+    compared = _compare_parts(snapshots, lines, {"quantity": F.sum("quantity"), "lines": F.count("*")})
+    return compared.where("old_quantity IS DISTINCT FROM new_quantity OR old_lines != new_lines")
+
+
+def price_changes(snapshots: Snapshots) -> DataFrame:
+    """Parts that stay on a quote at another unit price, that of their first line with a finite one."""
+    priced = snapshots.lines.where(finite_or_null(F.col("unit_price")).isNotNull())
+    compared = _compare_parts(snapshots, priced, {"price": F.min_by("unit_price", "row_seq")})
+    change = F.expr("try_divide(new_price - old_price, abs(old_price))")
+    return compared.where("old_price != new_price").withColumn("change", change)
+
+
+def continuing_changes(snapshots: Snapshots) -> DataFrame:
+    """The changelog of each quote version against its own previous appearance, however long ago.
+
+    New quotes, quotes that have left the exports, and quotes that one export missed add no rows here.
+    """
+    key = snapshots.key
+    states = snapshots.states("status")
+    sightings = snapshots.describe(states, "snapshot_no", ts2="snapshot_id", has_status="has_status")
+    sighting = F.struct("snapshot_no", "ts2", "status", "has_status")
+    steps = checkpoint(
+        sightings.withColumn("old", F.lag(sighting).over(Window.partitionBy(key).orderBy("snapshot_no")))
+        .where("old IS NOT NULL")
+        .selectExpr(
+            "old.ts2 AS ts1",
+            "ts2",
+            *key,
+            "old.status AS old_status",
+            "status AS new_status",
+            "has_status AND old.has_status AND status IS DISTINCT FROM old.status AS status_changed",
+            "array_distinct(array(old.snapshot_no + 1, snapshot_no)) AS logged_in",
         )
-        .where("old_no = snapshot_no - 1 AND (old_quantity IS DISTINCT FROM new_quantity OR old_lines != new_lines)")
     )
-    return snapshots.with_pair(changed).select(
-        "ts1", "ts2", *snapshots.key, "part_number", "old_quantity", "new_quantity", "old_lines", "new_lines"
+    # A part that outlasts a gap is logged as removed at its start and as added at its end; the two cancel.
+    ends = steps.withColumn("snapshot_no", F.explode("logged_in"))
+    parts = (
+        join_on(part_events(snapshots), ends, [*key, "snapshot_no"])
+        .groupBy("ts1", "ts2", *key, "old_status", "new_status", "part_number")
+        .agg(F.sum(F.when(F.col("change_type") == ADDED, 1).otherwise(-1)).alias("balance"))
+        .where("balance != 0")
+        .withColumn("change_type", F.when(F.col("balance") > 0, ADDED).otherwise(REMOVED))
     )
+    return as_changelog(parts, steps, snapshots.series)
 
 
 def field_changes(snapshots: Snapshots, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from changetrail.analytics import feed_quality
+from changetrail.functions.values import NOISE_WORDS
 from changetrail.jobs.reporting import report_problems
 from changetrail.operators import sheets
 from changetrail.operators.cleaning import build_history, clean_feed, sort_history
@@ -16,19 +19,23 @@ from changetrail.sources.store import Store
 from changetrail.sources.workbooks import decode_workbooks
 
 
-def _page_history(pages: DataFrame, lookup: DataFrame, *per: str) -> DataFrame:
+def _page_history(pages: DataFrame, lookup: DataFrame, per: Sequence[str], noise_words: Sequence[str]) -> DataFrame:
     lookup = checkpoint(lookup)
     changes = parse_pages(skip_unkeyed_pages(pages, lookup))
-    return sort_history(build_history(changes, lookup, per), per)
+    return sort_history(build_history(changes, lookup, per, noise_words), per)
 
 
-def write_page_history(pages: DataFrame, lookup: DataFrame, store: Store) -> None:
+def write_page_history(
+    pages: DataFrame, lookup: DataFrame, store: Store, noise_words: Sequence[str] = NOISE_WORDS
+) -> None:
     """Parse, enrich and clean the pages into the CSV table `history`, in time order."""
     with store.transaction():
-        store.replace("history", _page_history(pages, lookup), file_format="csv")
+        store.replace("history", _page_history(pages, lookup, [], noise_words), file_format="csv")
 
 
-def write_site_histories(downloads: DataFrame, pages: DataFrame, store: Store) -> None:
+def write_site_histories(
+    downloads: DataFrame, pages: DataFrame, store: Store, noise_words: Sequence[str] = NOISE_WORDS
+) -> None:
     """Like `write_page_history` for every site, by its newest key workbook, with one folder per site.
 
     A site whose newest workbook is unusable gets no history and is listed in `unusable_sites`. An older
@@ -40,13 +47,21 @@ def write_site_histories(downloads: DataFrame, pages: DataFrame, store: Store) -
     lookup = build_lookup(sheets.key_rows(sheets.with_headers(decoded, required), "site"), per=["site"])
     with store.transaction():
         report_problems(store, "unusable_sites", sheets.unusable_workbooks(sheets.workbook_manifest(decoded, required)))
-        store.replace("history", _page_history(pages, lookup, "site"), partition_by="site", file_format="csv")
+        histories = _page_history(pages, lookup, ["site"], noise_words)
+        store.replace("history", histories, partition_by="site", file_format="csv")
 
 
-def write_feed_history(raw_changes: DataFrame, lookup: DataFrame, store: Store, file_format: str = "parquet") -> None:
+def write_feed_history(
+    raw_changes: DataFrame,
+    lookup: DataFrame,
+    store: Store,
+    noise_words: Sequence[str] = NOISE_WORDS,
+    file_format: str = "parquet",
+) -> None:
     """Clean and enrich already extracted audit rows into the table `history`, in time order."""
+    history = build_history(clean_feed(raw_changes), lookup, noise_words=noise_words)
     with store.transaction():
-        store.replace("history", sort_history(build_history(clean_feed(raw_changes), lookup)), file_format=file_format)
+        store.replace("history", sort_history(history), file_format=file_format)
 
 
 def write_quarantine(raw_changes: DataFrame, store: Store) -> None:

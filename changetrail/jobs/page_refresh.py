@@ -11,23 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators import cleaning
-from changetrail.operators.pages import parse_pages
+from changetrail.operators.keys import enrich
+from changetrail.operators.pages import COPY, newest_copies, parse_pages
 from changetrail.operators.relational import join_on
 from changetrail.sources.html_tables import only_pages
 from changetrail.sources.scratch import materialize
 from changetrail.sources.store import Store
 
-COPY = ("file_name", "saved_at", "fetch_id")
-
-
-def _newest_copies(copies: DataFrame) -> DataFrame:
-    """The copy of each page that was saved last. On a tie the later fetch wins; the first load has none."""
-    newest = F.max(F.struct("saved_at", "fetch_id")).alias("copy")
-    return copies.groupBy("file_name").agg(newest).select("file_name", "copy.*")
-
 
 def _current_edits(store: Store) -> DataFrame:
-    return join_on(store.read("edits"), _newest_copies(store.read("copies")), COPY, "semi")
+    return join_on(store.read("edits"), newest_copies(store.read("copies")), COPY, "semi")
 
 
 def _add_copies(pages: DataFrame, store: Store) -> None:
@@ -37,7 +30,7 @@ def _add_copies(pages: DataFrame, store: Store) -> None:
         store.append("copies", pages.select(*COPY))
         if store.is_fragmented("edits"):
             store.replace("edits", _current_edits(store))
-            store.replace("copies", _newest_copies(store.read("copies")))
+            store.replace("copies", newest_copies(store.read("copies")))
 
 
 def load_pages(pages: DataFrame, store: Store) -> None:
@@ -52,15 +45,15 @@ def apply_refetches(refetches: DataFrame, store: Store) -> None:
     The copies are compared by name and time alone; only the winners are parsed.
     """
     refetches = only_pages(refetches)
-    arrived = materialize(_newest_copies(refetches))
+    arrived = materialize(newest_copies(refetches))
     stored = store.read("copies").join(arrived, "file_name", "semi")
-    winners = materialize(join_on(_newest_copies(arrived.unionByName(stored)), stored, COPY, "anti"))
+    winners = materialize(join_on(newest_copies(arrived.unionByName(stored)), stored, COPY, "anti"))
     if not winners.isEmpty():
         _add_copies(refetches.join(winners, list(COPY), "semi").dropDuplicates(list(COPY)), store)
 
 
 def publish_history(lookup: DataFrame, store: Store, file_format: str = "parquet") -> None:
     """Write the table `history` from the stored edits of each page's newest copy, in time order."""
-    history = cleaning.as_history(cleaning.distinct_quote_edits(_current_edits(store), lookup))
+    history = cleaning.merge_equal_edits(enrich(_current_edits(store), lookup))
     with store.transaction():
         store.replace("history", cleaning.sort_history(history), file_format=file_format)

@@ -93,12 +93,18 @@ def status_steps(snapshots: Snapshots) -> DataFrame:
     )
 
 
+def as_changelog(part_changes: DataFrame, steps: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+    """The part changes, and the steps in which the status changed, together in the changelog's columns."""
+    label = F.lit(STATUS_CHANGED)
+    status_changes = steps.where("status_changed").withColumns({"change_type": label, "details": label})
+    return part_changes.unionByName(status_changes, allowMissingColumns=True).select(*series, *CHANGELOG_COLUMNS)
+
+
 def build_changelog(snapshots: Snapshots) -> DataFrame:
     """One row per part added, part removed and status changed, each with the quote's status on both sides."""
     steps = status_steps(snapshots)
-    parts = join_on(part_events(snapshots).where("snapshot_no > 1"), steps, [*snapshots.key, "snapshot_no"])
-    statuses = steps.where("status_changed").withColumns(dict.fromkeys(["change_type", "details"], F.lit(STATUS_CHANGED)))
-    return parts.unionByName(statuses, allowMissingColumns=True).select(*snapshots.series, *CHANGELOG_COLUMNS)
+    part_changes = join_on(part_events(snapshots).where("snapshot_no > 1"), steps, [*snapshots.key, "snapshot_no"])
+    return as_changelog(part_changes, steps, snapshots.series)
 
 
 def counted_steps(snapshots: Snapshots) -> DataFrame:

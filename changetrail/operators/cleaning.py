@@ -26,7 +26,6 @@ ROW_KEY = ("transaction_id", "row_seq")
 # Rows that agree in these columns are one edit. The date counts as a time if the portal's own forms
 # fit it, and as text otherwise, so two unreadable dates that differ stay two edits.
 EDIT_IDENTITY = ("attribute", "strict_ts", "unparsed_date", *VALUE_COLUMNS)
-HISTORY_IDENTITY = (*EDIT_IDENTITY, *QUOTE_COLUMNS)
 
 
 def clean_cells(rows: DataFrame, columns: Sequence[str] = FEED_CELLS) -> DataFrame:
@@ -103,21 +102,20 @@ def edit_log(raw_changes: DataFrame, noise_words: Sequence[str] = NOISE_WORDS) -
     )
 
 
-def distinct_quote_edits(edits: DataFrame, lookup: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The distinct `HISTORY_IDENTITY` rows. Equal edits merge even across transactions of one quote."""
-    return enrich(edits, lookup).select(*per, *HISTORY_IDENTITY).distinct()
+def merge_equal_edits(enriched_edits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The rows of the change history. Equal edits merge even across the transactions of one quote.
 
-
-def as_history(quote_edits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Distinct quote edits in the columns of the change history. Rows that differed only in date text repeat."""
-    return with_action_time(quote_edits).select(*per, *HISTORY_COLUMNS)
+    Edits whose date texts differ but fit only a fallback form stay apart, so output rows can repeat.
+    """
+    distinct = enriched_edits.select(*per, *EDIT_IDENTITY, *QUOTE_COLUMNS).distinct()
+    return with_action_time(distinct).select(*per, *HISTORY_COLUMNS)
 
 
 def build_history(
     changes: DataFrame, lookup: DataFrame, per: Sequence[str] = (), noise_words: Sequence[str] = NOISE_WORDS
 ) -> DataFrame:
     """The change history of parsed pages or the cleaned feed, separately for each `per` of the lookup."""
-    return as_history(distinct_quote_edits(meaningful_edits(changes, noise_words), lookup, per), per)
+    return merge_equal_edits(enrich(meaningful_edits(changes, noise_words), lookup), per)
 
 
 def sort_history(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -25,6 +25,11 @@ GRID_HEADERS = ("Attribute", "Original Value", "New Value")
 
 ACTION, CHANGES, OTHER = "action", "changes", "other"
 
+# What tells the copies of a page apart. The copy in the folder that was saved first has no `fetch_id`.
+COPY = ("file_name", "saved_at", "fetch_id")
+# What makes an edit the same one on every copy, wherever on the page it stands.
+PAGE_EDIT = ("file_name", "action_date_raw", *CHANGE_CELLS)
+
 
 @dataclass(frozen=True)
 class PageRules:
@@ -49,6 +54,12 @@ def page_order(page: Sequence[str] = ("file_name",)) -> WindowSpec:
     return Window.partitionBy(*page).orderBy("table_no")
 
 
+def newest_copies(copies: DataFrame) -> DataFrame:
+    """The `COPY` of each page that was saved last; on a tie the later fetch wins. No content is read."""
+    newest = F.max(F.struct("saved_at", "fetch_id")).alias("copy")
+    return copies.groupBy("file_name").agg(newest).select("file_name", "copy.*")
+
+
 def _text_after(cells: Column, label: str) -> Column:
     """The element after the first one equal to `label`."""
     position = F.array_position(cells, label)

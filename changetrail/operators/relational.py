@@ -26,6 +26,24 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def hot_values(rows: DataFrame, key: str, min_share: float = 0.002) -> list:
+    """At most 1/`min_share` values of `key`, among them every one that holds that share of the rows."""
+    (values,) = rows.freqItems([key], min_share).first()
+    return values
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
+    """An inner join that spreads the rows of the `hot` keys over all partitions by the column `spread_by`.
+
+    This is for streams that keep state, where there is no adaptive execution to split a hot partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(*hot), partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+
 def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters from recomputing costly `columns`.
 

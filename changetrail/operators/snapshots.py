@@ -84,9 +84,16 @@ class Snapshots:
         return [*self.series, *QUOTE_KEY]
 
     def only(self, condition: Column) -> Snapshots:
-        """The snapshots whose timeline row meets the condition, renumbered so that they are neighbours."""
+        """The snapshots whose timeline row meets the condition, renumbered so that they are neighbours.
+
+        A single archive's labels also go into the scan as a filter, so the other snapshots are not read.
+        """
         manifest = self.timeline.withColumn("is_valid", condition).drop("snapshot_no", "previous", "is_newest")
-        return self.from_manifest(self.lines.drop("snapshot_no"), manifest, self.series)
+        lines = self.lines.drop("snapshot_no")
+        if not self.series:
+            labels = [row.snapshot_id for row in manifest.where("is_valid").select("snapshot_id").collect()]
+            lines = lines.where(F.col("snapshot_id").isin(labels))
+        return self.from_manifest(lines, manifest, self.series)
 
     def pairs(self, *columns: Column) -> DataFrame:
         """Each snapshot `ts2` with its `snapshot_no` and its predecessor `ts1`, whose row is `previous`."""

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.analytics import date_recovery, feed_quality, noise_discovery
+from changetrail.functions.values import NOISE_WORDS
 from changetrail.jobs import history
 from changetrail.operators.cleaning import FEED_CELLS
 from changetrail.plans.inputs import Inputs, open_store
 
 
-def clean_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, noise_words: Sequence[str] = NOISE_WORDS
+) -> DataFrame:
     """Turn the feed into a change history: enriched, free of noise and duplicates, and in time order."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    history.write_feed_history(inputs.feed(), inputs.lookup(), store)
+    history.write_feed_history(inputs.feed(), inputs.lookup(), store, noise_words)
     return store.read("history")
 
 

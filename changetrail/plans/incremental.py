@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changetrail.functions.dates import epoch_seconds
 from changetrail.jobs import archive, current_state, page_refresh
+from changetrail.operators.relational import hot_values
 from changetrail.plans.inputs import Inputs, open_store
 from changetrail.streaming import audit_feed, page_feed, snapshot_feed
 from changetrail.streaming.runner import Stream
@@ -84,7 +85,9 @@ def stream_change_history(
 ) -> DataFrame:
     """Enrich, filter and de-duplicate audit rows as they arrive."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(audit_feed.history_stream(inputs.lookup(), store), landing, inputs, "raw_changes")
+    arrived = spark.read.schema("transaction_id string").parquet(landing) if landing else inputs.table("raw_changes")
+    stream = audit_feed.history_stream(inputs.lookup(), store, hot_values(arrived, "transaction_id"))
+    _run(stream, landing, inputs, "raw_changes")
     return store.read("history")
 
 

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from changetrail.analytics import page_quality
+from changetrail.analytics import page_quality, refetching
+from changetrail.functions.values import NOISE_WORDS
 from changetrail.jobs import history, page_export
 from changetrail.operators.pages import parse_pages
 from changetrail.plans.inputs import Inputs, open_store
 
 
-def change_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def change_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, noise_words: Sequence[str] = NOISE_WORDS
+) -> DataFrame:
     """Turn the saved pages and the newest key report into one clean, chronological history in CSV."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    history.write_page_history(inputs.pages(required=True), inputs.lookup(), store)
+    history.write_page_history(inputs.pages(required=True), inputs.lookup(), store, noise_words)
     return store.read("history")
 
 
-def change_history_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def change_history_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, noise_words: Sequence[str] = NOISE_WORDS
+) -> DataFrame:
     """Write each site's change history in CSV, keyed by the newest workbook that the site downloaded."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    history.write_site_histories(inputs.downloads(), inputs.pages(required=True), store)
+    history.write_site_histories(inputs.downloads(), inputs.pages(required=True), store, noise_words)
     return store.read("history")
 
 
@@ -54,3 +61,15 @@ def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages on which parsing silently loses bytes, grids or dates."""
     return page_quality.extraction_losses(Inputs(spark, data_dir).pages())
+
+
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the Sales transactions whose page is worth fetching now, so that not all have to be fetched."""
+    inputs = Inputs(spark, data_dir)
+    return refetching.fetch_list(inputs.lookup(), inputs.pages(), inputs.table("raw_changes"), inputs.snapshots())
+
+
+def lost_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the edits that an earlier copy of a page showed and the newest lacks, which a refresh would drop."""
+    inputs = Inputs(spark, data_dir)
+    return refetching.lost_edits(inputs.pages(), inputs.table("page_refetches"))

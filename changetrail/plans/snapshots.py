@@ -70,6 +70,16 @@ def quantity_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_changes.quantity_changes(Inputs(spark, data_dir).snapshots())
 
 
+def price_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log changes in unit price for the parts that stay on a quote."""
+    return snapshot_changes.price_changes(Inputs(spark, data_dir).snapshots())
+
+
+def continuing_quote_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log only the real changes to quotes, by comparing each with its own previous appearance."""
+    return snapshot_changes.continuing_changes(Inputs(spark, data_dir).snapshots())
+
+
 def field_changelog(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = snapshot_changes.TRACKED_FIELDS
 ) -> DataFrame:

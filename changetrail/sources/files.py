@@ -21,6 +21,10 @@ from changetrail.sources.html_tables import only_pages
 from changetrail.sources.tables import use_all_cores
 
 _TABLE_ENDING = ".parquet"
+_FOLDER_SCHEMA = "uri string, is_hidden boolean"
+_FILE_SCHEMA = "path string, modificationTime timestamp, content binary"
+_HIDDEN_PREFIXES = ("_", ".")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def _existing_uri(spark: SparkSession, path: str) -> str:
@@ -41,32 +45,35 @@ def _entries(uri: str) -> Iterator[tuple[str, fs.FileSystem, fs.FileInfo]]:
             yield f"{uri}/{entry.base_name}", file_system, entry
 
 
-def _subfolders(uri: str) -> Iterator[tuple]:
-    return ((path,) for path, _, entry in _entries(uri) if not entry.is_file)
+def _with_subfolders(uri: str) -> Iterator[tuple]:
+    """The folder and its subfolders, each with whether Spark takes it for hidden."""
+    yield uri, False
+    for path, _, entry in _entries(uri):
+        if not entry.is_file:
+            yield path, entry.base_name.startswith(_HIDDEN_PREFIXES)
 
 
-def _overlooked_files(uri: str) -> Iterator[tuple]:
-    """The files that Spark's file source passes over: empty ones and those named like hidden files."""
-    for path, file_system, entry in _entries(uri):
-        if entry.is_file and (entry.size == 0 or entry.base_name.startswith(("_", "."))):
+def _overlooked_files(folder: dict) -> Iterator[tuple]:
+    """The files that Spark's file source passes over: empty ones, and those that it takes for hidden."""
+    for path, file_system, entry in _entries(folder["uri"]):
+        if entry.is_file and (entry.size == 0 or folder["is_hidden"] or entry.base_name.startswith(_HIDDEN_PREFIXES)):
             with file_system.open_input_file(entry.path) as stream:
                 yield path, entry.mtime, stream.read()
 
 
-def _read_files(spark: SparkSession, uris: Sequence[str], in_subfolders: bool = False) -> DataFrame:
-    """The files at or directly in `uris`, or else those one folder deeper. `site` is a file's folder."""
-    folders = spark.createDataFrame([(uri,) for uri in uris], "folder string")
-    if in_subfolders:
-        folders = decode_column(folders, "folder", _subfolders, "folder string")
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "folder")
-    overlooked = decode_column(
-        folders, "folder", _overlooked_files, "path string, modificationTime timestamp, content binary"
-    )
+def _read_files(spark: SparkSession, uris: Sequence[str], with_subfolders: bool = False) -> DataFrame:
+    """The files at or directly in `uris`, and if asked those one folder deeper. `site` is a file's folder."""
+    folders = spark.createDataFrame([(uri, False) for uri in uris], _FOLDER_SCHEMA)
+    if with_subfolders:
+        folders = decode_column(folders.select("uri"), "uri", _with_subfolders, _FOLDER_SCHEMA)
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "uri")
+    overlooked = decode_column(folders.select(F.struct("*").alias("folder")), "folder", _overlooked_files, _FILE_SCHEMA)
 
-    depth = "/[^/]+/[^/]+" if in_subfolders else "(/[^/]+)?"
-    at_depth = F.col("path").rlike(rf"\A({'|'.join(map(re.escape, uris))}){depth}\z")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(uris))
-    files = scan.where(at_depth & (F.col("length") > 0)).drop("length").unionByName(overlooked)
+    roots, depth = "|".join(map(re.escape, uris)), 2 if with_subfolders else 1
+    in_reach = F.col("path").rlike(rf"\A({roots})(/[^/]+){{0,{depth}}}\z")
+    literal_uris = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in uris]
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_uris)
+    files = scan.where(in_reach & (F.col("length") > 0)).drop("length").unionByName(overlooked)
 
     steps = F.split("path", "/")
     return files.select(
@@ -95,11 +102,14 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_site_files(spark: SparkSession, location: str) -> DataFrame:
-    """`site`, `file_name`, `created_at` and `content` of the files at `<location>/<site>/<file_name>`."""
+    """`site`, `file_name`, `created_at` and `content` of the files at `<location>/<site>/<file_name>`.
+
+    The location may also be the folder of a single site.
+    """
     uri = _existing_uri(spark, location)
     if uri.endswith(_TABLE_ENDING):
         return use_all_cores(spark.read.schema(TABLE_SCHEMAS["archive_files"]).parquet(uri), "site", "file_name")
-    return _read_files(spark, [uri], in_subfolders=True)
+    return _read_files(spark, [uri], with_subfolders=True)
 
 
 def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.analytics.feed_quality import daily_counts
 from changetrail.analytics.field_history import EDIT_ORDER, FIELD, dated_edits
 from changetrail.operators import cleaning
+from changetrail.operators.relational import salted_join
 from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.scratch import materialize
 from changetrail.sources.store import Store
@@ -16,18 +19,19 @@ from changetrail.streaming.runner import Stream
 _FEED_SCHEMA = TABLE_SCHEMAS["raw_changes"]
 
 
-def history_stream(lookup: DataFrame, store: Store) -> Stream:
-    """Run the batch cleaner on the feed and append each edit to `history` the first time that it arrives.
+def history_stream(lookup: DataFrame, store: Store, busy_transactions: Sequence[str] = ()) -> Stream:
+    """Clean and enrich the feed, and append each edit to `history` the first time that it arrives.
 
-    The cleaner's `distinct` keeps the edits seen so far as stream state, so the history is never read back.
+    The edits seen so far are stream state, so the history is never read back. Where the lookup is too
+    large to broadcast, naming the `busy_transactions` keeps each from filling one task of the join.
     """
     lookup = materialize(lookup)
-    return Stream(
-        store,
-        _FEED_SCHEMA,
-        prepare=lambda feed: cleaning.build_history(cleaning.clean_feed(feed), lookup),
-        publish=lambda new_edits: store.append("history", new_edits),
-    )
+
+    def new_edits(feed: DataFrame) -> DataFrame:
+        edits = cleaning.meaningful_edits(cleaning.clean_feed(feed))
+        return cleaning.merge_equal_edits(salted_join(edits, lookup, "transaction_id", busy_transactions, "row_seq"))
+
+    return Stream(store, _FEED_SCHEMA, prepare=new_edits, publish=lambda edits: store.append("history", edits))
 
 
 def daily_counts_stream(store: Store, late_after_hours: int = 24) -> Stream:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.jobs.page_refresh import apply_refetches
-from changetrail.operators.cleaning import CHANGE_CELLS
-from changetrail.operators.pages import parse_pages
+from changetrail.operators.pages import COPY, PAGE_EDIT, parse_pages
 from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.html_tables import only_pages
 from changetrail.sources.scratch import materialize
@@ -15,8 +14,6 @@ from changetrail.sources.store import Store
 from changetrail.streaming.ledger import append_unseen
 from changetrail.streaming.runner import Stream
 
-PAGE_EDIT = ("file_name", "action_date_raw", *CHANGE_CELLS)
-
 
 def refetch_stream(store: Store) -> Stream:
     """Apply arriving fetches to a store that `changetrail.jobs.page_refresh.load_pages` has filled."""
@@ -29,7 +26,7 @@ def _edits_since_saved(fetches: DataFrame, saved_pages: DataFrame) -> DataFrame:
     saved = saved_pages.join(materialize(fetches.select("file_name").distinct()), "file_name", "semi")
     copies = fetches.dropDuplicates(["fetch_id"]).unionByName(saved, allowMissingColumns=True)
     return (
-        parse_pages(copies, page=["file_name", "fetch_id", "saved_at"])
+        parse_pages(copies, page=COPY)
         .groupBy(*PAGE_EDIT)
         .agg(
             F.min("fetch_id").alias("first_fetch_id"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
-from changetrail.session import build_session
+from changetrail.session import build_session, temporary_settings
+from changetrail.sources.filesystem import Location
 from changetrail.sources.store import Store
 from tests.support.builders import write_tables
 from tests.support.messy import messy_tables
@@ -17,6 +19,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # Test jobs are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with daylight saving, which must have no effect on any result.
@@ -40,21 +44,38 @@ def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
 
 
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "output"))
 
 
 @pytest.fixture
-def configure(spark):
-    """A function that changes session settings until the end of the test."""
-    earlier = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+def many_partitions(spark):
+    """Plan as for large data: nothing is broadcast and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A context manager in which a job dies at its first commit, just before or just after making it."""
+    create_text = Location.create_text
+
+    @contextmanager
+    def stopping(after=False):
+        def stop(location, text):
+            if after:
+                create_text(location, text)
+            raise OSError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "create_text", stop)
+            yield
+
+    return stopping

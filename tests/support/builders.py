@@ -70,6 +70,23 @@ def export(number: int, without: str | None = None, days_late: int = 0) -> tuple
     return f"s{number}", captured, captured + timedelta(days_late), [name for name in FULL_HEADER if name != without]
 
 
+def snapshot_lines(*listings: tuple[int, str | None, str, str | None]) -> list[tuple]:
+    """The `snapshot_lines` rows of (snapshot number, quote, one letter per part, status) listings."""
+    lines = [(number, quote, part, status) for number, quote, parts, status in listings for part in parts or [None]]
+    return [(f"s{number}", seq, quote, None, 1, part, status) for seq, (number, quote, part, status) in enumerate(lines)]
+
+
+def feed_row(row_seq: int, *edit: str | None, transaction: str = "1", date: str | None = "2024-01-05 09:03") -> tuple:
+    """The `raw_changes` row of an (attribute, original value, new value) edit."""
+    return transaction, row_seq, row_seq, "ann", date, *edit, NOON
+
+
+def key_tables(*transactions: str) -> dict[str, list[tuple]]:
+    """One key report in which every transaction belongs to the same quote."""
+    rows = [("report", seq, "Sales", transaction, "Q1", "ann", None, 1) for seq, transaction in enumerate(transactions)]
+    return {"key_reports": [("report", NOON)], "key_report_rows": rows}
+
+
 def html_row(cells: Sequence[str], tag: str = "td") -> str:
     return "<tr>" + "".join(f"<{tag}>{escape(cell)}</{tag}>" for cell in cells) + "</tr>"
 

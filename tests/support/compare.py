@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -23,13 +24,14 @@ _SPARK_TYPES = {
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each input table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in TABLE_SCHEMAS:
         if (path := Path(data_dir, f"{name}.parquet")).exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
+@cache
 def sql_result(data_dir: str, name: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of one of the library's SQL statements."""
     with connect(data_dir) as connection:

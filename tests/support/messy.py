@@ -100,6 +100,8 @@ def _lines(random: Random, labels: list[str], keys: list[tuple]) -> list[tuple]:
                     cells += [*odd_numbers, random.choice(ODD_VALUES)]
                 rows.append((label, *key, part, *cells))
     rows += [(label, "idle", None, 1, "A") for label in labels]
+    for copy, size in enumerate([4, 4, 7, 10, 13, 13, 14]):
+        rows += [(labels[-2], f"copy {copy}", None, random.choice(VERSIONS), part) for part in PARTS[:size]]
     random.shuffle(rows)
     return _with_copies(random, [(label, 3 * i - 50, *rest) for i, (label, *rest) in enumerate(rows)])
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
@@ -233,3 +233,35 @@ class PageResults:
             for row in page_rows(name, content):
                 first_shown.setdefault((name, row[3], *row[5:]), (fetch_id, saved_at))
         return [(*edit, *fetch) for edit, fetch in first_shown.items() if fetch]
+
+    def lost_page_edits(self) -> list[tuple]:
+        copies = sorted(self.saved + [fetch[1:] for fetch in self.fetches], key=lambda copy: copy[1])
+        last_shown, newest = {}, {}
+        for name, saved_at, content in copies:
+            edits = {(name, row[3], *row[5:]) for row in page_rows(name, content)}
+            last_shown |= dict.fromkeys(edits, saved_at)
+            newest[name] = (saved_at, edits)
+        return [(*edit, at, newest[edit[0]][0]) for edit, at in last_shown.items() if edit not in newest[edit[0]][1]]
+
+    def pages_to_refetch(self) -> list[tuple]:
+        fed = {row[0] for row in read_rows(self.data_dir, "raw_changes")}
+        with_actions = {name for name, _, _ in self._tables("action")}
+        captured = {row[0]: row[1] for row in read_rows(self.data_dir, "snapshot_files")}
+        seen = defaultdict(list)
+        for row in sorted(sql_rows(self.data_dir, "first_non_null"), key=lambda row: row[0]):
+            if row[4] is not None:
+                seen[row[1:4]].append((captured[row[0]], row[4] in ("Won", "Lost", "Expired", "Superseded")))
+
+        rows = []
+        for transaction in self.lookup.keys() - fed:
+            number, _, opportunity, version = quote = self.lookup[transaction]
+            copies = [(name, at) for name, at, _ in self.saved if name.rpartition(".")[0] == transaction]
+            saved_at = max((at for name, at in copies if name in with_actions), default=None)
+            if saved_at is None:
+                rows.append((transaction, *quote, "no_history" if copies else "never_saved", None))
+                continue
+            sightings = seen[number, opportunity, version]
+            was_closed = any(closed for at, closed in sightings if at <= saved_at)
+            if not (was_closed and sightings[-1][1] and all(closed for at, closed in sightings if at > saved_at)):
+                rows.append((transaction, *quote, "may_have_changed", saved_at))
+        return rows
