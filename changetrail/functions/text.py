@@ -81,6 +81,11 @@ def has_names(names: Column, required: Sequence[str]) -> Column:
     return F.array_size(missing_names(names, required)).eqNullSafe(0)
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it comes from a user's header, which may contain dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, which may come from a user's header and contain dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))

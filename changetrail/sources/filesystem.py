@@ -12,7 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -22,9 +22,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changetrail.errors import MissingInputError
-from changetrail.functions.text import column_named
+from changetrail.functions.text import quoted
 from changetrail.sources.filesystem import Location
 
 # Standard CSV that keeps padding, quotes, backslashes and line breaks, all of which Spark's defaults alter.
@@ -113,7 +113,7 @@ class Store:
         rows = reader.option("basePath", f"{self.root}/{name}").load(folders)
         if column := table["partition_by"]:
             rows = rows.withColumn(column, F.coalesce(column, F.lit("")))
-        return rows.select(*map(column_named, schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def is_fragmented(self, name: str) -> bool:
         """Whether so many appends have piled up that rewriting the table pays off."""

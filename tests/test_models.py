@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -17,6 +17,11 @@ from changetrail.session import temporary_settings
 from changetrail.sources.store import Store
 from tests.support.builders import export, read_rows, snapshot_lines, write_tables
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.parallel import side_by_side
+
+FORECASTS = ("quote_win_model", "days_to_close_model", "suggest_parts")
+# The messy tables are random, so they test which rows a model gives but not how good those are.
+FOLDERS = ("large_sample_dir", "sample_dir", "messy_dir")
 
 
 class Archive:
@@ -37,11 +42,21 @@ class Archive:
         return set().union(*(parts for label, (parts, _) in self.quotes[key].items() if label in labels))
 
 
-@pytest.fixture(scope="module", params=["messy_dir", "sample_dir", "large_sample_dir"])
-def tables(request):
-    """A data folder, its archive, and whether it holds patterns that a model could learn."""
-    data_dir = request.getfixturevalue(request.param)
-    return data_dir, Archive(data_dir), request.param != "messy_dir"
+@pytest.fixture(scope="module")
+def runs(spark, request, tmp_path_factory):
+    """Each model's rows and store on each data folder."""
+
+    def run(model: str, data_dir: str, output: str) -> tuple[list[tuple], Store]:
+        arguments = [output] if model.endswith("_model") else []
+        return rows_of(getattr(forecasts, model)(spark, data_dir, *arguments)), Store(spark, output)
+
+    cases = [*product(FORECASTS, [*FOLDERS, "past_dir"]), *product(["quote_effort_segments"], FOLDERS)]
+    arguments = {
+        (model, data): (model, request.getfixturevalue(data), str(tmp_path_factory.mktemp(model)))
+        for model, data in cases
+    }
+    with side_by_side(run, arguments) as result_of:
+        yield result_of
 
 
 @pytest.fixture(scope="module")
@@ -59,24 +74,26 @@ def undecided_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("undecided"), tables)
 
 
-def test_the_win_model_ranks_held_out_quotes(spark, tables, store):
-    data_dir, archive, has_patterns = tables
-    rows = rows_of(forecasts.quote_win_model(spark, data_dir, store.root))
+@pytest.mark.parametrize("data", FOLDERS)
+def test_the_win_model_ranks_held_out_quotes(data, runs, request):
+    archive = Archive(request.getfixturevalue(data))
+    rows, store = runs("quote_win_model", data)
     decisions = {key: archive.first_in(key, ("Won", "Lost")) for key in archive.quotes}
     held_out = [(*key, outcome) for key, (label, outcome) in decisions.items() if not label or label >= CUTOFF]
     assert_same_rows([row[:4] for row in rows], held_out)
     assert all(0 <= row[4] <= 1 for row in rows)
 
-    if has_patterns:
+    if data != "messy_dir":
         won, lost = (np.array([row[4] for row in rows if row[3] == outcome]) for outcome in ("Won", "Lost"))
         area = (np.sign(won[:, None] - lost).mean() + 1) / 2
         assert area >= (0.7 if len(won) + len(lost) >= 1_000 else 0.6)
-        assert Store(spark, store.root).notes["quality"]["area_under_roc"] == pytest.approx(area)
+        assert store.notes["quality"]["area_under_roc"] == pytest.approx(area)
 
 
-def test_the_closing_forecast_beats_a_constant(spark, tables, store):
-    data_dir, archive, has_patterns = tables
-    rows = rows_of(forecasts.days_to_close_model(spark, data_dir, store.root))
+@pytest.mark.parametrize("data", FOLDERS)
+def test_the_closing_forecast_beats_a_constant(data, runs, request):
+    archive = Archive(request.getfixturevalue(data))
+    rows, store = runs("days_to_close_model", data)
     closings = {key: archive.first_in(key, CLOSED_STATUSES)[0] for key in archive.quotes}
     still_open = [
         (*key, label and (archive.captured[label] - archive.captured[archive.now]).days)
@@ -86,20 +103,22 @@ def test_the_closing_forecast_beats_a_constant(spark, tables, store):
     assert_same_rows([row[:4] for row in rows], still_open)
     assert all(0 <= row[4] < float("inf") for row in rows)
 
-    if has_patterns:
+    if data != "messy_dir":
         actual, predicted = np.array([row[3:] for row in rows if row[3] is not None]).T
         error = np.abs(predicted - actual).mean()
         assert error <= (0.9 if len(actual) >= 1_000 else 1.05) * np.abs(np.median(actual) - actual).mean()
-        assert Store(spark, store.root).notes["quality"]["mean_absolute_error"] == pytest.approx(error)
+        assert store.notes["quality"]["mean_absolute_error"] == pytest.approx(error)
 
 
-def test_suggestions_hit_twice_as_often_as_the_most_popular_parts(spark, tables):
-    data_dir, archive, has_patterns = tables
+@pytest.mark.parametrize("data", FOLDERS)
+def test_suggestions_hit_twice_as_often_as_the_most_popular_parts(data, runs, request):
+    archive = Archive(request.getfixturevalue(data))
+    rows, _ = runs("suggest_parts", data)
     past = {label for label in archive.captured if label <= archive.now}
     held = {key: parts for key in archive.quotes if (parts := archive.parts(key, {archive.now}))}
     known = set().union(*(archive.parts(key, past) for key in archive.quotes))
     suggested = defaultdict(dict)
-    for *key, rank, part in rows_of(forecasts.suggest_parts(spark, data_dir)):
+    for *key, rank, part in rows:
         suggested[tuple(key)][part] = rank
 
     assert held.keys() >= suggested.keys()
@@ -107,7 +126,7 @@ def test_suggestions_hit_twice_as_often_as_the_most_popular_parts(spark, tables)
         assert known.issuperset(suggested[key]) and parts.isdisjoint(suggested[key])
         assert sorted(suggested[key].values()) == list(range(1, min(10, len(known) - len(parts)) + 1))
 
-    if has_patterns:
+    if data != "messy_dir":
         counts = Counter(part for parts in held.values() for part in parts)
         popular = sorted(counts, key=lambda part: (-counts[part], part))
         hits = baseline = 0
@@ -118,13 +137,14 @@ def test_suggestions_hit_twice_as_often_as_the_most_popular_parts(spark, tables)
         assert hits >= 2 * baseline > 0
 
 
-def test_effort_segments_are_tight_clusters(spark, tables):
-    data_dir, _, _ = tables
+@pytest.mark.parametrize("data", FOLDERS)
+def test_effort_segments_are_tight_clusters(data, runs, request):
+    data_dir = request.getfixturevalue(data)
     edits = defaultdict(list)
     for transaction, _, _, user, time, attribute, *_ in sql_rows(data_dir, "clean_edit_log"):
         edits[transaction].append((attribute, user, time and time.date()))
     efforts = [(id, len(log), *(len(set(column) - {None}) for column in zip(*log))) for id, log in edits.items()]
-    rows = rows_of(forecasts.quote_effort_segments(spark, data_dir))
+    rows, _ = runs("quote_effort_segments", data)
     assert_same_rows([row[:5] for row in rows], efforts)
 
     points, segments = np.log1p([row[1:5] for row in rows]), np.array([row[5] for row in rows])
@@ -137,30 +157,29 @@ def test_effort_segments_are_tight_clusters(spark, tables):
     assert list(centres.sum(axis=1)) == sorted(centres.sum(axis=1))
 
 
-def test_segments_do_not_depend_on_partitioning(spark, sample_dir):
-    usual = rows_of(forecasts.quote_effort_segments(spark, sample_dir))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        assert_same_rows(forecasts.quote_effort_segments(spark, sample_dir), usual)
+def test_segments_do_not_depend_on_partitioning(spark, sample_dir, runs):
+    session = spark.newSession()
+    with temporary_settings(session, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        rows = rows_of(forecasts.quote_effort_segments(session, sample_dir))
+    assert_same_rows(rows, runs("quote_effort_segments", "sample_dir")[0])
 
 
-def test_later_snapshots_change_no_forecast(spark, sample_dir, past_dir):
-    for query in (forecasts.days_to_close_model, forecasts.suggest_parts):
-        assert_same_rows(query(spark, past_dir).drop("actual_days"), query(spark, sample_dir).drop("actual_days"))
-    then, now = (rows_of(forecasts.quote_win_model(spark, folder).drop("outcome")) for folder in (past_dir, sample_dir))
-    assert then and set(then) < set(now)
+@pytest.mark.parametrize("model", FORECASTS)
+def test_later_snapshots_change_no_forecast(model, runs):
+    then, now = ({(*row[:3], row[4]) for row in runs(model, data)[0]} for data in ("past_dir", "sample_dir"))
+    assert then and (then < now if model == "quote_win_model" else then == now)
 
 
-def test_stored_models_score_like_fresh_ones(spark, sample_dir, tmp_path):
+def test_stored_models_score_like_fresh_ones(spark, sample_dir, runs):
     snapshots = Inputs(spark, sample_dir).snapshots()
-    fresh = forecasts.quote_win_model(spark, sample_dir, f"{tmp_path}/win")
-    model = win_probability.load_model(Store(spark, f"{tmp_path}/win"))
-    scored = win_probability.score(model, win_probability.describe_quotes(snapshots))
-    assert set(rows_of(fresh)) < set(rows_of(scored, *fresh.columns))
-
-    fresh = forecasts.days_to_close_model(spark, sample_dir, f"{tmp_path}/days")
-    model = Store(spark, f"{tmp_path}/days").read("model")
-    scored = days_to_close.score(model, days_to_close.open_sightings(snapshots, CUTOFF).where("is_current"))
-    assert_same_rows(scored.select(*fresh.columns), fresh)
+    fresh, store = runs("quote_win_model", "sample_dir")
+    scored = win_probability.score(win_probability.load_model(store), win_probability.describe_quotes(snapshots))
+    assert set(fresh) < set(rows_of(scored, *store.read("predictions").columns))
+
+    fresh, store = runs("days_to_close_model", "sample_dir")
+    open_quotes = days_to_close.open_sightings(snapshots, CUTOFF).where("is_current")
+    scored = days_to_close.score(store.read("model"), open_quotes)
+    assert_same_rows(scored.select(*store.read("predictions").columns), fresh)
 
 
 def test_models_without_anything_to_learn_from(spark, undecided_dir):

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
+from changetrail.errors import MissingInputError, NoValidSnapshotError
 from changetrail.plans import sql
 from changetrail.plans.catalog import named_queries
+from tests.support.builders import write_tables
 from tests.support.compare import assert_same_rows, rows_of, sql_result
-from tests.support.plain_files import FileResults
-from tests.support.plain_pages import PageResults
+from tests.support.expected import expected_rows, has_expected_rows
+from tests.support.parallel import side_by_side
 
 QUERIES = named_queries()
-PLAIN_VERSIONS = {name: source for source in (PageResults, FileResults) for name in QUERIES if hasattr(source, name)}
-EXACT = [name for name in QUERIES if name in sql.names() or name in PLAIN_VERSIONS]
+EXACT = [name for name in QUERIES if has_expected_rows(name)]
 
 # Their results are estimates or learnt, and have tests of their own.
 INEXACT = {
@@ -31,19 +30,39 @@ INEXACT = {
     "suggest_parts",
 }
 
+# They stop rather than replace a good output with an empty one.
+NEED_INPUT = {
+    "change_history": MissingInputError,
+    "change_history_from_files": MissingInputError,
+    "export_page_changes": MissingInputError,
+    "parse_change_history": MissingInputError,
+    "scan_html_pages": MissingInputError,
+    "write_per_source": MissingInputError,
+    "collapse_snapshots": NoValidSnapshotError,
+    "snapshot_changelog": NoValidSnapshotError,
+    "snapshot_changelog_from_files": NoValidSnapshotError,
+    "write_changelog": NoValidSnapshotError,
+    "write_collapsed": NoValidSnapshotError,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The columns and rows of the selected cases, computed side by side because each leaves most cores idle."""
+    """The columns and rows of the selected cases."""
 
     def run(name, data_dir):
         result = QUERIES[name](spark, data_dir)
         return result.dtypes, rows_of(result)
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {(c["name"], c["data"]): pool.submit(run, c["name"], request.getfixturevalue(c["data"])) for c in cases}
-    pool.shutdown(cancel_futures=True)
+    arguments = {(case["name"], case["data"]): (case["name"], request.getfixturevalue(case["data"])) for case in cases}
+    with side_by_side(run, arguments) as result_of:
+        yield result_of
 
 
 def test_no_query_is_left_unchecked():
@@ -54,11 +73,21 @@ def test_no_query_is_left_unchecked():
 @pytest.mark.parametrize("name", EXACT)
 def test_exact_result(name, data, results, request):
     data_dir = request.getfixturevalue(data)
-    columns, rows = results[name, data].result()
-    if name in PLAIN_VERSIONS:
-        expected = getattr(PLAIN_VERSIONS[name](data_dir), name)()
-    else:
-        expected_columns, expected = sql_result(data_dir, name)
-        assert columns == expected_columns
+    expected = expected_rows(data_dir, name)
     assert expected, "the tables do not exercise this query"
+
+    columns, rows = results(name, data)
     assert_same_rows(rows, expected)
+    if name in sql.names():
+        assert columns == sql_result(data_dir, name)[0]
+
+
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(name, data, results):
+    if name in NEED_INPUT:
+        with pytest.raises(NEED_INPUT[name]):
+            results(name, data)
+    else:
+        _, rows = results(name, data)
+        assert rows == ([(None, 0, 0)] if name == "extraction_summary" else [])

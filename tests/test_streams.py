@@ -41,7 +41,7 @@ def deliver(landing: Path, table: str, rows: list[tuple]) -> Path:
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, messy_dir, tmp_path_factory):
-    """Each stream's result after it died once just before a commit and once just after one."""
+    """Each stream's result after a run without input, a stop just after a commit, and one just before."""
     create_text, stops = Location.create_text, {}
 
     def commit_or_stop(location: Location, text: str) -> None:
@@ -57,11 +57,10 @@ def interrupted_runs(spark, messy_dir, tmp_path_factory):
         rows = read_rows(messy_dir, table)
         rows = sorted(rows) if table == "page_refetches" else rows[1::2] + rows[::2]
         half = len(rows) // 2
+        landing.mkdir()
+        query(spark, messy_dir, output, str(landing))
         for delivery, moment in [(rows[:half], "after"), (rows[half // 2 :], "before")]:
             deliver(landing, table, delivery)
-            if name == "refresh_change_history" and moment == "after":
-                (folder / "nothing").mkdir()
-                query(spark, messy_dir, output, f"{folder}/nothing")
             stops[output] = moment
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 query(spark, messy_dir, output, str(landing))
@@ -113,7 +112,3 @@ def test_a_running_stream_takes_old_files_and_keeps_newer_values(spark, store, t
     assert len(store.folders("current_values")) == 1
     assert_same_rows(store.read("current_values").select("attribute", "value_num"), [("Price", 3.0), ("Tax", 7.0)])
     assert spark.conf.getAll == settings
-
-
-def test_a_stream_to_which_nothing_has_arrived_has_empty_tables(spark, messy_dir, tmp_path):
-    assert incremental.stream_change_history(spark, messy_dir, landing=str(tmp_path)).isEmpty()
