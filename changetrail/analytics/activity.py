@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changetrail.functions.aggregates import most_frequent
 from changetrail.functions.dates import epoch_seconds, seconds_between, week_of
 from changetrail.operators.cooccurrence import frequent_pairs
-from changetrail.operators.relational import join_on, most_frequent, top_rows
+from changetrail.operators.joins import join_on
+from changetrail.operators.rows import top_rows
 from changetrail.schemas import QUOTE_KEY
-from changetrail.sources.scratch import checkpoint
+from changetrail.storage.scratch import materialize
 
 
 def weekly_by_owner(history: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = gap_minutes * 60
     slot = F.floor(epoch_seconds(F.col("action_ts")) / max(gap, 1)).alias("slot")
     span = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
-    work = checkpoint(
+    work = materialize(
         edits.where("action_ts IS NOT NULL AND action_user IS NOT NULL")
         .withColumns(dict.fromkeys(["session_start", "session_end"], F.col("action_ts")))
         .groupBy("action_user", slot, "transaction_id")
@@ -71,5 +73,5 @@ def sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def changed_together(edits: DataFrame, min_saves: int = 1) -> DataFrame:
     """The pairs of fields edited in the same save. A high `lift` points to a field that the portal derives."""
     saves = edits.where("attribute IS NOT NULL").select(F.struct("transaction_id", "action_seq"), "attribute")
-    pairs = frequent_pairs(saves.distinct(), min_saves)
+    pairs = frequent_pairs(saves, min_saves)
     return pairs.toDF("attribute_a", "attribute_b", "together", "saves_a", "saves_b", "lift")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from changetrail.analytics.feed_quality import distinct_cells
 from changetrail.functions.dates import lenient_timestamp, month_number
-from changetrail.operators.relational import compute_once, join_on
-from changetrail.sources.scratch import checkpoint
+from changetrail.operators.joins import join_on
+from changetrail.operators.rows import compute_once
+from changetrail.storage.scratch import checkpoint
 
 # The orders that are tried; the earlier one wins a tied vote.
 FIELD_ORDERS = ("MDY", "DMY", "YMD")

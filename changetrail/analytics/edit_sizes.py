@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.operators.joins import join_on
 from changetrail.operators.quantiles import exact_quantiles
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import checkpoint, materialize
+from changetrail.storage.scratch import materialize
 
 
 def relative_changes(edits: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def outliers(edits: DataFrame, min_score: float = 10.0) -> DataFrame:
 
     Medians are used because the slips that this looks for would inflate a mean and a standard deviation.
     """
-    changes = checkpoint(relative_changes(edits))
+    changes = materialize(relative_changes(edits))
     deviations = _with_median(changes, "change", "median").withColumn("deviation", F.expr("abs(change - median)"))
     scored = _with_median(deviations, "deviation", "spread").withColumn("score", F.try_divide("deviation", "spread"))
     return scored.where(F.col("score") > min_score).select(*changes.columns, "score")

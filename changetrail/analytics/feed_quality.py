@@ -9,8 +9,8 @@ from changetrail.functions.dates import lenient_timestamp, strict_timestamp
 from changetrail.functions.values import is_noise, is_zero, value_number, value_text
 from changetrail.operators import cleaning
 from changetrail.operators.cleaning import CHANGE_CELLS, RAW_VALUES, ROW_KEY
-from changetrail.operators.relational import explode_cases, repeat_rows
-from changetrail.sources.scratch import checkpoint
+from changetrail.operators.rows import explode_cases, repeat_rows
+from changetrail.storage.scratch import checkpoint
 
 KEPT = "kept"
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.functions.values import is_noise, split_value
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import materialize
+from changetrail.operators.joins import join_on
+from changetrail.storage.scratch import materialize
 
 # How programs spell "no value", reduced to lower-case letters and digits.
 NULL_SPELLINGS = ("", "na", "nan", "nil", "none", "nothing", "null", "undefined", "unset")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.functions.aggregates import most_frequent
 from changetrail.functions.dates import month_of
 from changetrail.operators.changelog import ADDED, REMOVED, align, part_events
 from changetrail.operators.cooccurrence import frequent_pairs
 from changetrail.operators.graphs import follow_chains
-from changetrail.operators.relational import join_on, most_frequent
+from changetrail.operators.joins import join_on
 from changetrail.operators.snapshots import Snapshots
-from changetrail.sources.scratch import checkpoint
+from changetrail.storage.scratch import checkpoint
 
 
 def quotes_per_part(snapshots: Snapshots) -> DataFrame:
@@ -88,15 +89,8 @@ def replacement_chains(snapshots: Snapshots) -> DataFrame:
     return chains.withColumn("in_loop", F.col("hops").isNull())
 
 
-def final_baskets(snapshots: Snapshots) -> DataFrame:
-    """One row per quote version and part that it has in `snapshot_no`, the last snapshot to hold the version."""
-    last = F.max("snapshot_no").alias("snapshot_no")
-    parts = checkpoint(snapshots.lines.groupBy(*snapshots.key, "part_number").agg(last))
-    quotes = parts.groupBy(snapshots.key).agg(last)
-    return join_on(parts.where("part_number IS NOT NULL"), quotes, [*snapshots.key, "snapshot_no"], "semi")
-
-
 def quoted_together(snapshots: Snapshots, min_baskets: int = 3) -> DataFrame:
-    """The pairs of parts that end up together on at least `min_baskets` quote versions, with their lift."""
-    pairs = frequent_pairs(final_baskets(snapshots).select(F.struct(*snapshots.key), "part_number"), min_baskets)
+    """The pairs of parts that at least `min_baskets` quote versions had when last seen, with their lift."""
+    lines = snapshots.last_lines(snapshots.key).where("part_number IS NOT NULL")
+    pairs = frequent_pairs(lines.select(F.struct(*snapshots.key), "part_number"), min_baskets)
     return pairs.toDF("part_a", "part_b", "together", "baskets_a", "baskets_b", "lift")

@@ -9,11 +9,11 @@ from changetrail.analytics.field_history import EDIT_ORDER
 from changetrail.analytics.status_flow import status_edits
 from changetrail.functions.dates import week_of
 from changetrail.operators.changelog import counted_steps
+from changetrail.operators.joins import join_on
 from changetrail.operators.keys import enrich
-from changetrail.operators.relational import join_on
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import QUOTE_KEY
-from changetrail.sources.scratch import checkpoint
+from changetrail.storage.scratch import materialize
 
 
 def _with_period(edits: DataFrame, periods: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def explain_changes(snapshots: Snapshots, edits: DataFrame, lookup: DataFrame) -
     periods = snapshots.timeline.select("snapshot_no", F.col("previous.captured_at").alias("start"), "captured_at")
     last_edit = F.max(F.struct("action_ts", "transaction_id", "row_seq", "action_user")).alias("last_edit")
     by_transaction = _with_period(edits, periods).groupBy("transaction_id", "snapshot_no")
-    activity = checkpoint(
+    activity = materialize(
         enrich(by_transaction.agg(F.count("*").alias("edits"), last_edit), lookup)
         .groupBy(step)
         .agg(F.sum("edits").alias("edits"), F.max("last_edit").alias("last_edit"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.functions.text import file_stem
+from changetrail.operators.joins import join_on
 from changetrail.operators.pages import ACTION, COPY, PAGE_EDIT, classify_tables, newest_copies, parse_pages
-from changetrail.operators.relational import join_on
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import CLOSED_STATUSES, QUOTE_COLUMNS, QUOTE_KEY
 from changetrail.sources.html_tables import only_pages
-from changetrail.sources.scratch import materialize
+from changetrail.storage.scratch import materialize
 
 
 def _closed_quotes(snapshots: Snapshots) -> DataFrame:

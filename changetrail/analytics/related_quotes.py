@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators.graphs import connected_components
-from changetrail.operators.relational import join_on
+from changetrail.operators.joins import join_on
 from changetrail.operators.similarity import nearest_sets
 from changetrail.operators.snapshots import Snapshots
-from changetrail.sources.scratch import checkpoint
+from changetrail.storage.scratch import checkpoint
 
 
 def look_alikes(snapshots: Snapshots, threshold: float = 0.7, tolerance: float = 0.1, min_parts: int = 5) -> DataFrame:
@@ -18,12 +18,8 @@ def look_alikes(snapshots: Snapshots, threshold: float = 0.7, tolerance: float =
     A quote's parts are those of its first snapshot, over all versions. The partner's Jaccard similarity
     is at least `threshold` and within `tolerance` of the best there is.
     """
-    first = F.min("snapshot_no").alias("snapshot_no")
-    lines = snapshots.lines.where("quote_number IS NOT NULL")
-    parts = checkpoint(lines.groupBy("quote_number", "part_number").agg(first))
-    starts = parts.groupBy("quote_number").agg(first)
-    members = join_on(parts.where("part_number IS NOT NULL"), starts, ["quote_number", "snapshot_no"], "semi")
-    partners = nearest_sets(members.drop("snapshot_no"), threshold, tolerance, min_parts)
+    members = snapshots.first_lines(["quote_number"]).select("quote_number", "part_number").dropna()
+    partners = nearest_sets(members, threshold, tolerance, min_parts)
     return partners.toDF("quote_number", "part_count", "similar_quote", "similarity")
 
 

@@ -11,12 +11,22 @@ from pyspark.sql.types import NumericType
 from changetrail.functions.dates import month_of
 from changetrail.functions.parts import listed_parts
 from changetrail.functions.values import finite_or_null
-from changetrail.operators.changelog import ADDED, REMOVED, align, as_changelog, counted_steps, part_events, part_runs
+from changetrail.operators.changelog import (
+    ADDED,
+    REMOVED,
+    align,
+    as_changelog,
+    counted_steps,
+    match_parts,
+    part_events,
+    part_runs,
+)
+from changetrail.operators.joins import join_on
 from changetrail.operators.ordered import with_previous
-from changetrail.operators.relational import explode_cases, join_on
+from changetrail.operators.rows import explode_cases
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import CLOSED_STATUSES, LINE_HEADERS, QUOTE_KEY
-from changetrail.sources.scratch import checkpoint, materialize
+from changetrail.storage.scratch import materialize
 
 TRACKED_FIELDS = ("owner", "customer", "discount_pct")
 
@@ -120,7 +130,7 @@ def continuing_changes(snapshots: Snapshots) -> DataFrame:
     states = snapshots.states("status")
     sightings = snapshots.describe(states, "snapshot_no", ts2="snapshot_id", has_status="has_status")
     sighting = F.struct("snapshot_no", "ts2", "status", "has_status")
-    steps = checkpoint(
+    steps = materialize(
         sightings.withColumn("old", F.lag(sighting).over(Window.partitionBy(key).orderBy("snapshot_no")))
         .where("old IS NOT NULL")
         .selectExpr(
@@ -165,26 +175,14 @@ def field_changes(snapshots: Snapshots, fields: Sequence[str] = TRACKED_FIELDS)
 def version_differences(snapshots: Snapshots) -> DataFrame:
     """The parts that each version of a quote adds to and drops from the version before, both as last seen."""
     quote = [*snapshots.series, "quote_number"]
-    version = [*quote, "version"]
     lines = snapshots.lines.where("quote_number IS NOT NULL AND version IS NOT NULL")
-    parts = checkpoint(lines.groupBy(*version, "part_number").agg(F.max("snapshot_no").alias("last_no")))
-    versions = parts.groupBy(version).agg(F.max("last_no").alias("last_no"))
-
-    # Each comparison asks for the parts of two versions; only the parts that differ are ever gathered.
-    sides = (
-        with_previous(versions, quote, ["version"], F.struct("version", "last_no"), "before")
-        .where("before IS NOT NULL")
-        .selectExpr(
-            *quote,
-            "struct(version, before.version AS previous_version) AS step",
-            "stack(2, true, version, last_no, false, before.version, before.last_no) AS (is_new, version, last_no)",
-        )
-    )
+    versions = lines.groupBy(*quote, "version").agg(F.max("snapshot_no").alias("last_no"))
+    seen = F.struct("version", "last_no")
+    steps = with_previous(versions, quote, ["version"], seen, "old").select(*quote, "old", seen.alias("new"))
+    sides = {"version": ("old.version", "new.version"), "snapshot_no": ("old.last_no", "new.last_no")}
     return (
-        join_on(parts, sides, [*version, "last_no"])
-        .groupBy(*quote, "step", "part_number")
-        .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
-        .groupBy(*quote, "step.version", "step.previous_version")
+        match_parts(lines, steps.where("old IS NOT NULL"), quote, **sides)
+        .groupBy(*quote, "new.version", F.col("old.version").alias("previous_version"))
         .agg(
             F.expr("sort_array(collect_list(part_number) FILTER (WHERE NOT in_old))").alias("added_parts"),
             F.expr("sort_array(collect_list(part_number) FILTER (WHERE NOT in_new))").alias("removed_parts"),

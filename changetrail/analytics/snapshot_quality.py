@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changetrail.functions.aggregates import distinct_rows, most_frequent, row_block
 from changetrail.functions.text import column_named
-from changetrail.operators.changelog import ADDED, align, part_events, part_presence
-from changetrail.operators.relational import join_on, most_frequent
+from changetrail.operators.changelog import align, match_parts
+from changetrail.operators.joins import join_on
 from changetrail.operators.snapshots import Snapshots, check_headers, without_nan
-from changetrail.sources.scratch import checkpoint
+from changetrail.storage.scratch import materialize
 
 QUOTE_FIELDS = ("status", "owner", "customer")
 
@@ -20,7 +21,8 @@ def manifest(lines: DataFrame, exports: DataFrame) -> DataFrame:
     """Every snapshot that is listed or has lines: whether it is usable, and which usable one precedes it."""
     previous = F.lag("snapshot_id").over(Window.partitionBy("is_valid").orderBy("snapshot_id"))
     listed = check_headers(exports).withColumn("previous_valid", F.when(F.col("is_valid"), previous))
-    counts = lines.groupBy("snapshot_id").agg(F.count_distinct("row_seq").alias("line_count"))
+    blocks = lines.groupBy("snapshot_id", row_block()).agg(distinct_rows().alias("lines"))
+    counts = blocks.groupBy("snapshot_id").agg(F.sum("lines").alias("line_count"))
     return (
         listed.join(counts, "snapshot_id", "full")
         .withColumn("is_listed", F.col("is_valid").isNotNull())
@@ -32,16 +34,19 @@ def manifest(lines: DataFrame, exports: DataFrame) -> DataFrame:
 def column_profile(lines: DataFrame) -> DataFrame:
     """Missing and distinct values per export and column, to spot a broken export before it is compared.
 
-    The exact counts shuffle only a flag per cell. The distinct counts are HyperLogLog estimates, which
-    repeated rows do not disturb, so the values themselves are never shuffled.
+    The distinct counts are HyperLogLog estimates, which repeated rows do not disturb, so the values
+    themselves are never shuffled.
     """
     lines = without_nan(lines)
     names = [name for name in lines.columns if name not in ("snapshot_id", "row_seq")]
     values = [column_named(name) for name in names]
 
-    flags = lines.select("snapshot_id", "row_seq", *[value.isNull().alias(name) for name, value in zip(names, values)])
-    counts = flags.distinct().groupBy("snapshot_id").agg(
-        F.count("*").alias("row_count"), F.array(*map(F.count_if, values)).alias("null_count")
+    nulls = [distinct_rows(value.isNull()).alias(name) for name, value in zip(names, values)]
+    counts = (
+        lines.groupBy("snapshot_id", row_block())
+        .agg(distinct_rows().alias("_rows"), *nulls)
+        .groupBy("snapshot_id")
+        .agg(F.sum("_rows").alias("row_count"), F.array(*map(F.sum, values)).alias("null_count"))
     )
     sketches = [F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value))) for value in values]
     estimates = F.array(*map(F.hll_sketch_estimate, sketches)).alias("distinct_count")
@@ -56,11 +61,16 @@ def column_profile(lines: DataFrame) -> DataFrame:
 def line_conflicts(snapshots: Snapshots, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
     """The `fields` on which a quote's lines disagree, so that collapsing to the first value hides others."""
     quote = ["snapshot_id", *snapshots.key]
-    variants = snapshots.lines.groupBy(*quote, *[F.col(name).cast("string").alias(name) for name in fields]).agg(
-        F.count_distinct("row_seq").alias("lines"), F.min("row_seq").alias("row_seq")
-    )
+    texts = [F.col(name).cast("string").alias(name) for name in fields]
+    blocks = snapshots.lines.groupBy(*quote, *texts, row_block())
+    variants = materialize(blocks.agg(distinct_rows().alias("lines"), F.min("row_seq").alias("row_seq")))
+
+    # Few quotes disagree on anything, so those are found before any values are counted.
+    disagrees = F.array_contains(F.array(*[F.min(name) != F.max(name) for name in fields]), True)
+    disputed = variants.groupBy(quote).agg(disagrees.alias("disagrees")).where("disagrees")
     values = (
-        variants.unpivot([*quote, "lines", "row_seq"], list(fields), "field", "value")
+        join_on(variants, disputed, quote, "semi")
+        .unpivot([*quote, "lines", "row_seq"], list(fields), "field", "value")
         .where("value IS NOT NULL")
         .groupBy(*quote, "field", "value")
         .agg(F.sum("lines").alias("lines"), F.min("row_seq").alias("row_seq"))
@@ -80,56 +90,46 @@ def line_conflicts(snapshots: Snapshots, fields: Sequence[str] = QUOTE_FIELDS) -
 def reappearances(snapshots: Snapshots) -> DataFrame:
     """Each time a quote version is missing from some snapshots and then returns, and if with the same parts."""
     key = snapshots.key
-    gaps = checkpoint(
+    last_no = F.lag("snapshot_no").over(Window.partitionBy(key).orderBy("snapshot_no"))
+    gaps = (
         snapshots.states()
-        .withColumn("last_no", F.lag("snapshot_no").over(Window.partitionBy(key).orderBy("snapshot_no")))
-        .withColumn("missed_snapshots", F.expr("bigint(snapshot_no - last_no - 1)"))
+        .select(*key, last_no.alias("last_no"), F.col("snapshot_no").alias("returned_no"))
+        .withColumn("missed_snapshots", F.expr("bigint(returned_no - last_no - 1)"))
         .where("missed_snapshots > 0")
     )
-    altered = (
-        join_on(part_presence(snapshots), gaps, key)
-        .where("array_contains(held_in, last_no) != array_contains(held_in, snapshot_no)")
-        .select(*key, "snapshot_no", F.lit(False).alias("same_parts"))
-        .distinct()
-    )
-    gaps = join_on(gaps, altered, [*key, "snapshot_no"], "left").fillna({"same_parts": True})
+    parts = match_parts(snapshots.lines, gaps, key, snapshot_no=("last_no", "returned_no"))
+    gaps = parts.groupBy(gaps.columns).agg(F.expr("every(part_number IS NULL OR in_old = in_new)").alias("same_parts"))
     gaps = snapshots.describe(gaps, "last_no", last_seen="snapshot_id")
-    gaps = snapshots.describe(gaps, "snapshot_no", returned_in="snapshot_id")
+    gaps = snapshots.describe(gaps, "returned_no", returned_in="snapshot_id")
     return gaps.select(*key, "last_seen", "returned_in", "missed_snapshots", "same_parts")
 
 
 def opportunity_moves(snapshots: Snapshots) -> DataFrame:
     """Quote versions that vanish under one opportunity and appear under another in the same comparison."""
-    move = [*snapshots.series, "snapshot_no", "quote_number", "version"]
+    quote = [*snapshots.series, "quote_number", "version"]
+    opportunities = ("old_opportunity", "new_opportunity")
     opportunity, vanished, appeared = F.col("opportunity_number"), F.col("new").isNull(), F.col("old").isNull()
-    moves = checkpoint(
+    moves = (
         align(snapshots.states().where("quote_number IS NOT NULL"), snapshots.key)
         .where(vanished | appeared)
-        .groupBy(move)
+        .groupBy(*quote, F.col("snapshot_no").alias("new_no"))
         .agg(
             ((F.count_if(vanished) == 1) & (F.count_if(appeared) == 1)).alias("is_move"),
             F.max(F.when(vanished, opportunity)).alias("old_opportunity"),
             F.max(F.when(appeared, opportunity)).alias("new_opportunity"),
         )
         .where("is_move")
+        .selectExpr(*quote, *opportunities, "new_no - 1 AS old_no", "new_no")
     )
-
-    # All parts of the old key are logged as removed, and all of the new key as added.
-    on_either_key = F.expr("opportunity_number <=> old_opportunity OR opportunity_number <=> new_opportunity")
-    is_added = F.col("change_type") == ADDED
-    part_counts = (
-        join_on(part_events(snapshots), moves, move, also=on_either_key)
-        .groupBy(*move, "part_number")
-        .agg(F.bool_or(~is_added).alias("in_old"), F.bool_or(is_added).alias("in_new"))
-        .groupBy(move)
+    counted = (
+        match_parts(snapshots.lines, moves, quote, snapshot_no=("old_no", "new_no"), opportunity_number=opportunities)
+        .groupBy(*quote, *opportunities, F.col("new_no").alias("snapshot_no"))
         .agg(
-            F.expr("count_if(in_old AND in_new)").alias("kept_parts"),
-            F.expr("count_if(NOT in_new)").alias("removed_parts"),
-            F.expr("count_if(NOT in_old)").alias("added_parts"),
+            F.expr("count(part_number) FILTER (WHERE in_old AND in_new)").alias("kept_parts"),
+            F.expr("count(part_number) FILTER (WHERE NOT in_new)").alias("removed_parts"),
+            F.expr("count(part_number) FILTER (WHERE NOT in_old)").alias("added_parts"),
         )
     )
-    counts = ["kept_parts", "removed_parts", "added_parts"]
-    moves = snapshots.with_pair(join_on(moves, part_counts, move, "left")).fillna(0, counts)
-    return moves.select(
-        *snapshots.series, "ts1", "ts2", "quote_number", "version", "old_opportunity", "new_opportunity", *counts
+    return snapshots.with_pair(counted).select(
+        "ts1", "ts2", *quote, *opportunities, "kept_parts", "removed_parts", "added_parts"
     )

@@ -13,7 +13,7 @@ from changetrail.operators.ordered import run_starts
 from changetrail.operators.quantiles import exact_quantiles
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import CLOSED_STATUSES, LOST, STATUS_ATTRIBUTE, WON
-from changetrail.sources.scratch import checkpoint
+from changetrail.storage.scratch import checkpoint
 
 
 def status_edits(edits: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from changetrail.plans.catalog import named_queries
 from changetrail.plans.inputs import Inputs
 from changetrail.session import build_session
 from changetrail.sources.files import read_named_files, read_pages, read_site_files
-from changetrail.sources.store import Store
+from changetrail.storage.store import Store
 
 SHOWN_ROWS = 20
 

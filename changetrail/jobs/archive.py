@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from changetrail.functions.dates import second_stamp
 from changetrail.jobs.reporting import report_problems
+from changetrail.operators.joins import join_on
 from changetrail.operators.ordered import with_previous
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
 from changetrail.sources.workbooks import WORKBOOK_ENDING, decode_workbooks, only_workbooks
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 
 DOWNLOAD_KEY = ("site", "file_name", "created_at")
 

@@ -9,9 +9,9 @@ from changetrail.jobs.reporting import LOGGED_PROBLEMS, logger, report_problems
 from changetrail.operators import sheets
 from changetrail.operators.changelog import build_changelog, sort_changelog
 from changetrail.operators.snapshots import Snapshots, check_headers, clean_lines
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
 from changetrail.sources.workbooks import decode_workbooks
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 
 
 def invalid_exports(exports: DataFrame) -> DataFrame:
@@ -28,15 +28,15 @@ def _write_collapsed(snapshots: Snapshots, skipped: DataFrame, store: Store, fil
 
 
 def _write_comparison(snapshots: Snapshots, skipped: DataFrame, store: Store, file_format: str) -> DataFrame:
-    changelog = sort_changelog(build_changelog(snapshots), snapshots.series)
     with store.transaction():
         _write_collapsed(snapshots, skipped, store, file_format)
-        store.replace("changelog", changelog, file_format=file_format)
-        written = store.read("changelog")
-        if written.isEmpty():
+        changelog = materialize(build_changelog(snapshots))
+        if changelog.isEmpty():
+            logger.info("The snapshots do not differ, so no changelog is written")
             store.drop("changelog")
-            logger.info("The snapshots do not differ, so no changelog is published")
-    return written
+            return changelog
+        store.replace("changelog", sort_changelog(changelog, snapshots.series), file_format=file_format)
+        return store.read("changelog")
 
 
 def write_collapsed(lines: DataFrame, exports: DataFrame, store: Store, file_format: str = "parquet") -> None:
@@ -56,7 +56,7 @@ def write_changelog(lines: DataFrame, exports: DataFrame, store: Store, file_for
 def write_site_changelogs(archive_files: DataFrame, store: Store, file_format: str = "parquet") -> DataFrame:
     """`write_changelog` for folders of workbooks. Each site is its own archive, ordered by file name."""
     decoded = materialize(decode_workbooks(archive_files.select(*sheets.FILE_KEY, "content")))
-    manifest = sheets.workbook_manifest(decoded)
+    manifest = materialize(sheets.workbook_manifest(decoded))
     lines = sheets.quote_lines(decoded).withColumnRenamed("file_name", "snapshot_id")
     lines = clean_lines(sheets.unite_columns(lines, manifest))
     snapshots = Snapshots.from_manifest(lines, manifest.withColumnRenamed("file_name", "snapshot_id"), ["site"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from changetrail.operators.keys import build_lookup
 from changetrail.operators.snapshots import Snapshots, check_headers
 from changetrail.schemas import QUOTE_COLUMNS, QUOTE_KEY
-from changetrail.sources.store import Store
+from changetrail.storage.store import Store
 
 STATE_COLUMNS = ("parts", "status", "owner")
 

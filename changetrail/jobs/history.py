@@ -14,13 +14,13 @@ from changetrail.operators.cleaning import build_history, clean_feed, sort_histo
 from changetrail.operators.keys import build_lookup, skip_unkeyed_pages
 from changetrail.operators.pages import parse_pages
 from changetrail.schemas import KEY_HEADERS
-from changetrail.sources.scratch import checkpoint, materialize
-from changetrail.sources.store import Store
 from changetrail.sources.workbooks import decode_workbooks
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 
 
 def _page_history(pages: DataFrame, lookup: DataFrame, per: Sequence[str], noise_words: Sequence[str]) -> DataFrame:
-    lookup = checkpoint(lookup)
+    lookup = materialize(lookup)
     changes = parse_pages(skip_unkeyed_pages(pages, lookup))
     return sort_history(build_history(changes, lookup, per, noise_words), per)
 
@@ -42,7 +42,7 @@ def write_site_histories(
     report never stands in, because it would silently lack the newest quotes.
     """
     newest = materialize(sheets.newest_workbooks(downloads))
-    decoded = checkpoint(decode_workbooks(downloads.join(newest, list(sheets.FILE_KEY), "semi")))
+    decoded = materialize(decode_workbooks(downloads.join(newest, list(sheets.FILE_KEY), "semi")))
     required = list(KEY_HEADERS.values())
     lookup = build_lookup(sheets.key_rows(sheets.with_headers(decoded, required), "site"), per=["site"])
     with store.transaction():
@@ -66,7 +66,7 @@ def write_feed_history(
 
 def write_quarantine(raw_changes: DataFrame, store: Store) -> None:
     """Keep the rows that cleaning removes in `quarantine`, and account for all rows in `funnel`."""
-    outcomes = checkpoint(feed_quality.cleaning_outcomes(raw_changes))
+    outcomes = materialize(feed_quality.cleaning_outcomes(raw_changes))
     with store.transaction():
         store.replace("quarantine", feed_quality.removed_rows(outcomes))
         store.replace("funnel", feed_quality.funnel_counts(outcomes))

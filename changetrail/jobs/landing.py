@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from changetrail.functions.dates import day_stamp
 from changetrail.jobs.reporting import report_problems
 from changetrail.operators import sheets
-from changetrail.operators.relational import join_on
+from changetrail.operators.joins import join_on
 from changetrail.operators.sheets import FILE_KEY
 from changetrail.schemas import KEY_HEADERS
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
 from changetrail.sources.workbooks import decode_workbooks
 from changetrail.sources.zipped_csv import decode_zipped_csv
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 
 
 def write_workbook_manifest(archive_files: DataFrame, store: Store) -> None:

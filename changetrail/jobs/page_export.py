@@ -9,7 +9,7 @@ from changetrail.errors import MissingInputError
 from changetrail.jobs.reporting import logger
 from changetrail.operators.pages import EXPORT_RULES, parse_pages
 from changetrail.sources.html_tables import only_pages
-from changetrail.sources.store import Store
+from changetrail.storage.store import Store
 
 
 def _bucket(file_name: Column, buckets: int) -> Column:

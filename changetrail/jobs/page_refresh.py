@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators import cleaning
+from changetrail.operators.joins import join_on
 from changetrail.operators.keys import enrich
 from changetrail.operators.pages import COPY, newest_copies, parse_pages
-from changetrail.operators.relational import join_on
 from changetrail.sources.html_tables import only_pages
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 
 
 def _current_edits(store: Store) -> DataFrame:

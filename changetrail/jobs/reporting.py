@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from changetrail.sources.store import Store
+from changetrail.storage.store import Store
 
 logger = logging.getLogger("changetrail")
 

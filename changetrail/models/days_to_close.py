@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetrail.functions.text import trim_white_space
-from changetrail.operators.relational import explode_cases, join_on
+from changetrail.operators.joins import join_on
+from changetrail.operators.rows import explode_cases
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import CLOSED_STATUSES
-from changetrail.sources.scratch import checkpoint
-from changetrail.sources.store import Store
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 
 
 def open_sightings(snapshots: Snapshots, cutoff: str) -> DataFrame:
@@ -85,7 +86,7 @@ def train_and_score(snapshots: Snapshots, cutoff: str, store: Store) -> None:
 
     Stores the tables `model` and `predictions`, and the note 'quality' on the quotes that closed later.
     """
-    sightings = checkpoint(open_sightings(snapshots, cutoff))
+    sightings = materialize(open_sightings(snapshots, cutoff))
     with store.transaction():
         store.replace("model", train(sightings))
         predictions = score(store.read("model"), sightings.where("is_current"))

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import checkpoint
+from changetrail.operators.joins import join_on
+from changetrail.storage.scratch import checkpoint
 
 COUNTS = ("edit_count", "attribute_count", "user_count", "day_count")
 # The seeded start of k-means depends on how the points are laid out, so the layout is fixed.

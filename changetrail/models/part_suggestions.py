@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.analytics.part_usage import swap_counts
+from changetrail.operators.joins import join_on
 from changetrail.operators.ordered import with_position, with_previous
-from changetrail.operators.relational import join_on, repeat_rows, top_rows
+from changetrail.operators.rows import repeat_rows, top_rows
 from changetrail.operators.snapshots import Snapshots
-from changetrail.sources.scratch import materialize
+from changetrail.storage.scratch import materialize
 
 # Added to a part's number of quotes, so that one lucky observation does not make a certain rule.
 SMOOTHING = 3
@@ -25,7 +26,7 @@ COMPANION_WEIGHT = 0.1
 def _ever_held(snapshots: Snapshots) -> DataFrame:
     """Each part that a quote version ever had, the `line` that last listed it, and whether it `is_held` now."""
     last_line = F.max(F.struct("snapshot_no", "row_seq")).alias("line")
-    parts = snapshots.part_lines().groupBy("part_number", *snapshots.key).agg(last_line)
+    parts = snapshots.part_lines().groupBy(*snapshots.key, "part_number").agg(last_line)
     parts = parts.withColumn("last_no", F.col("line.snapshot_no"))
     return snapshots.describe(parts, "last_no", is_held="is_newest").drop("last_no")
 

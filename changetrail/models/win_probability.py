@@ -9,14 +9,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.functions.aggregates import first_non_null
 from changetrail.functions.values import finite_or_null
-from changetrail.operators.snapshots import Snapshots, first_non_null
+from changetrail.operators.joins import join_on
+from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import LOST, WON
-from changetrail.sources.scratch import checkpoint
-from changetrail.sources.store import Store
+from changetrail.storage.scratch import checkpoint
+from changetrail.storage.store import Store
 
 FEATURES = ("discount", "no_discount", "parts", "value", "owner")
-HASH_BUCKETS = 1 << 12
+MIN_HASH_BITS, MAX_HASH_BITS = 12, 20
 # Sums over partitions differ in their last bits from run to run, so only the leading digits are kept.
 DECIMALS = 6
 
@@ -25,8 +27,8 @@ def _is_won() -> Column:
     return (F.col("outcome") == WON).cast("double")
 
 
-def _with_vector(quotes: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_BUCKETS).transform(quotes)
+def _with_vector(quotes: DataFrame, buckets: int) -> DataFrame:
+    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=buckets).transform(quotes)
 
 
 def describe_quotes(snapshots: Snapshots) -> DataFrame:
@@ -37,11 +39,12 @@ def describe_quotes(snapshots: Snapshots) -> DataFrame:
     """
     discount = F.when(F.col("discount_pct").between(0, 100), F.col("discount_pct")).alias("discount")
     value = finite_or_null(F.abs(F.col("quantity") * F.col("unit_price"))).alias("value")
-    appearances = (
-        snapshots.distinct_lines("snapshot_id", "status", "owner", "part_number", discount, value)
-        .groupBy(*snapshots.key, "snapshot_id")
+    features = (
+        snapshots.first_lines(snapshots.key)
+        .select(*snapshots.key, "row_seq", "owner", "part_number", discount, value)
+        .distinct()
+        .groupBy(snapshots.key)
         .agg(
-            first_non_null("status"),
             first_non_null("owner"),
             F.zeroifnull(F.avg("discount") / 5).alias("discount"),
             (F.count("discount") == 0).cast("double").alias("no_discount"),
@@ -49,22 +52,26 @@ def describe_quotes(snapshots: Snapshots) -> DataFrame:
             F.zeroifnull(finite_or_null(F.log1p(F.sum("value")))).alias("value"),
         )
     )
-    decided_in = F.when(F.col("status").isin(WON, LOST), F.col("snapshot_id"))
-    quotes = appearances.groupBy(snapshots.key).agg(
-        F.min_by(F.struct(*FEATURES), "snapshot_id").alias("first"),
-        F.min_by("status", decided_in).alias("outcome"),
-        F.min(decided_in).alias("decided_in"),
+    decided = snapshots.states("status").where(F.col("status").isin(WON, LOST))
+    decisions = (
+        snapshots.describe(decided, "snapshot_no", snapshot_id="snapshot_id")
+        .groupBy(snapshots.key)
+        .agg(F.min_by("status", "snapshot_id").alias("outcome"), F.min("snapshot_id").alias("decided_in"))
     )
-    return quotes.select(*snapshots.key, "outcome", "decided_in", "first.*")
+    return join_on(features, decisions, snapshots.key, "left")
 
 
 def train(quotes: DataFrame, prior_strength: float = 8.0) -> LogisticRegressionModel | None:
-    """Fit on decided quotes; None unless both outcomes occur. The penalty fades as the examples grow."""
-    total, outcomes = quotes.agg(F.count("*"), F.count_distinct("outcome")).first()
-    if outcomes < 2:
+    """Fit on decided quotes; None unless both outcomes occur.
+
+    The penalty fades as the examples grow, and the hash space grows with the owners so that few collide.
+    """
+    total, won, owners = quotes.agg(F.count("*"), F.sum(_is_won()), F.approx_count_distinct("owner")).first()
+    if not won or won == total:
         return None
+    bits = min(max((8 * owners).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
     learner = LogisticRegression(regParam=prior_strength / total, standardization=False)
-    return learner.fit(_with_vector(quotes.withColumn("label", _is_won())))
+    return learner.fit(_with_vector(quotes.withColumn("label", _is_won()), 1 << bits))
 
 
 def score(model: LogisticRegressionModel | None, quotes: DataFrame) -> DataFrame:
@@ -72,7 +79,8 @@ def score(model: LogisticRegressionModel | None, quotes: DataFrame) -> DataFrame
     if model is None:
         return quotes.withColumn("win_probability", F.lit(0.5))
     probability = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
-    return model.transform(_with_vector(quotes)).select(*quotes.columns, probability.alias("win_probability"))
+    scored = model.transform(_with_vector(quotes, model.numFeatures))
+    return scored.select(*quotes.columns, probability.alias("win_probability"))
 
 
 def held_out_quality(predictions: DataFrame) -> dict:

@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changetrail.operators.relational import join_on
+from changetrail.operators.joins import join_on
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import QUOTE_KEY
+from changetrail.storage.scratch import materialize
 
 # The kinds of event in the changelog.
 ADDED, REMOVED, STATUS_CHANGED = "Added", "Removed", "Status Changed"
@@ -29,7 +30,7 @@ CHANGELOG_COLUMNS = ("ts1", *CHANGELOG_ORDER, "details", "old_status", "new_stat
 def part_presence(snapshots: Snapshots) -> DataFrame:
     """Each part of each quote version with `held_in`, the sorted numbers of the snapshots that hold it."""
     held_in = F.sort_array(F.collect_set("snapshot_no")).alias("held_in")
-    return snapshots.part_lines().groupBy("part_number", *snapshots.key).agg(held_in)
+    return snapshots.part_lines().groupBy(*snapshots.key, "part_number").agg(held_in)
 
 
 def part_runs(snapshots: Snapshots) -> DataFrame:
@@ -121,6 +122,26 @@ def counted_steps(snapshots: Snapshots) -> DataFrame:
     )
 
 
+def match_parts(lines: DataFrame, comparisons: DataFrame, same: Sequence[str], **sides: tuple[str, str]) -> DataFrame:
+    """Each of the `comparisons` with each part on either of its sides, flagged `in_old` and `in_new`.
+
+    This serves comparisons other than those of neighbours. Both sides' lines match on the columns `same`.
+    Each of `sides` names a further column of the lines, and the columns that hold its old and new value.
+    Lines without a part give a null one, so no comparison drops out.
+    """
+    is_new = F.col("is_new")
+    wanted = (
+        materialize(comparisons)
+        .withColumn("is_new", F.explode(F.lit([False, True])))
+        .withColumns({name: F.when(is_new, F.col(new)).otherwise(F.col(old)) for name, (old, new) in sides.items()})
+    )
+    return (
+        join_on(lines.select(*same, *sides, "part_number"), wanted, [*same, *sides])
+        .groupBy(*comparisons.columns, "part_number")
+        .agg(F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new"))
+    )
+
+
 def sort_changelog(changelog: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """By newer snapshot, quote, kind of change and part, with nulls last."""
     return changelog.orderBy(*series, *map(F.asc_nulls_last, CHANGELOG_ORDER))

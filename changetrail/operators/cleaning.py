@@ -15,7 +15,7 @@ from changetrail.functions.dates import fallback_timestamp, strict_timestamp
 from changetrail.functions.text import collapse_whitespace, nullify_placeholders, shorten, unescape_markup
 from changetrail.functions.values import NOISE_WORDS, contains_word, is_noise, is_zero, value_number, value_text
 from changetrail.operators.keys import enrich
-from changetrail.operators.relational import compute_once
+from changetrail.operators.rows import compute_once
 from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS, VALUE_COLUMNS
 
 RAW_VALUES = ("original_value", "new_value")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.operators.relational import join_on, top_rows
-from changetrail.sources.scratch import checkpoint
+from changetrail.operators.joins import join_on
+from changetrail.operators.rows import top_rows
+from changetrail.storage.scratch import checkpoint, materialize
 
 BLOCK_SIZE = 128
 
@@ -37,7 +38,7 @@ def _count_with_lookups(members: DataFrame, min_together: int, block_size: int)
     and are settled by looking the other item up in them.
     """
     oversized = members.where(F.col("basket.size") > block_size)
-    set_aside = checkpoint(top_rows(oversized, ["item"], [F.desc("basket")], min_together - 1))
+    set_aside = materialize(top_rows(oversized, ["item"], [F.desc("basket")], min_together - 1))
     pairs = _count_in_blocks(members.join(set_aside, ["basket", "item"], "anti"), block_size)
 
     lists = set_aside.groupBy("item").agg(F.collect_list("basket"))
@@ -59,22 +60,24 @@ def _count_with_lookups(members: DataFrame, min_together: int, block_size: int)
 
 
 def frequent_pairs(members: DataFrame, min_together: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs of items that share at least `min_together` baskets, given distinct (basket, item) rows.
+    """The pairs of items that share at least `min_together` baskets, given (basket, item) rows.
 
     Returns `item_a` below `item_b`, `together`, the baskets holding each as `count_a` and `count_b`, and
     `lift`. Items too rare to be in such a pair are dropped before anything is paired.
     """
-    members = checkpoint(members.toDF("basket", "item"))
-    baskets = members.select(F.count_distinct("basket")).scalar()
-    counts = members.groupBy("item").count().where(F.col("count") >= min_together)
-    sized = join_on(members, members.groupBy("basket").agg(F.count("*").alias("size")), ["basket"])
-    sized = sized.select(F.struct("size", "basket").alias("basket"), "item")
+    members = materialize(members.toDF("basket", "item").distinct())
+    sizes = checkpoint(members.groupBy("basket").agg(F.count("*").alias("size")))
+    counts = materialize(members.groupBy("item").count().where(F.col("count") >= min_together))
+
+    # Only the size of an oversized basket matters, and those are few.
+    sized = join_on(members, materialize(sizes.where(F.col("size") > block_size)), ["basket"], "left")
+    sized = sized.fillna({"size": block_size}).select(F.struct("size", "basket").alias("basket"), "item")
     if min_together > 1:
-        pairs = _count_with_lookups(checkpoint(join_on(sized, counts, ["item"], "semi")), min_together, block_size)
+        pairs = _count_with_lookups(join_on(sized, counts, ["item"], "semi"), min_together, block_size)
     else:
         pairs = _count_in_blocks(sized, block_size)
 
     for side in "ab":
         pairs = join_on(pairs, counts.toDF(f"item_{side}", f"count_{side}"), [f"item_{side}"])
     expected = F.col("count_a").cast("double") * F.col("count_b")
-    return pairs.withColumn("lift", F.col("together").cast("double") * baskets / expected)
+    return pairs.withColumn("lift", F.col("together").cast("double") * sizes.select(F.count("*")).scalar() / expected)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import checkpoint, cut_lineage
+from changetrail.operators.joins import join_on
+from changetrail.storage.scratch import checkpoint, cut_lineage
 
 
 def _relabel(edges: DataFrame, labels: DataFrame, end: str) -> DataFrame:

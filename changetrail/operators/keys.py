@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.functions.text import clean_identifier, file_stem
-from changetrail.operators.relational import join_on
+from changetrail.operators.joins import join_on
 from changetrail.schemas import QUOTE_COLUMNS
 from changetrail.sources.html_tables import only_pages
 

@@ -10,14 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import checkpoint, cut_lineage
+from changetrail.operators.joins import join_on
+from changetrail.storage.scratch import checkpoint, cut_lineage
 
-MAX_DENSE_MOVES = 1_000
+MAX_DENSE_STATES = 500
 _NEGLIGIBLE = 1e-14
+_CHANCE_SCHEMA = pa.schema({"state": pa.string(), "target": pa.string(), "chance": pa.float64()})
 
 
 def _solve_densely(moves: pa.Table, targets: Sequence[str]) -> pa.Table:
+    """Solve for the states that can reach each target; including a closed loop would make the system singular."""
     sources, destinations, weights = (column.to_pylist() for column in moves.columns)
     states = sorted({*sources, *destinations})
     index = {state: i for i, state in enumerate(states)}
@@ -35,7 +37,7 @@ def _solve_densely(moves: pa.Table, targets: Sequence[str]) -> pa.Table:
         system = np.diag(matrix[live].sum(axis=1)) - matrix[np.ix_(live, live)]
         solution = np.linalg.solve(system, direct[live])
         chances += [{"state": states[i], "target": target, "chance": p} for i, p in zip(live, solution)]
-    return pa.Table.from_pylist(chances, pa.schema({"state": pa.string(), "target": pa.string(), "chance": pa.float64()}))
+    return pa.Table.from_pylist(chances, _CHANCE_SCHEMA)
 
 
 def _sum_paths(moves: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -57,14 +59,15 @@ def _sum_paths(moves: DataFrame, targets: Sequence[str]) -> DataFrame:
         )
 
 
-def reach_probabilities(moves: DataFrame, targets: Sequence[str], max_dense_moves: int = MAX_DENSE_MOVES) -> DataFrame:
+def reach_probabilities(
+    moves: DataFrame, targets: Sequence[str], max_dense_states: int = MAX_DENSE_STATES
+) -> DataFrame:
     """`state`, `target` and `chance` for each other state from which one of `targets` can be reached.
 
     `moves` has one row of (state, next state, weight) per kind of move. A target ends the walk. A chain
-    with few kinds of move is solved as one linear system; a larger one is summed path by path in Spark.
+    with few states is solved as one linear system; a larger one is summed path by path in Spark.
     """
     moves = moves.toDF("state", "via", "weight").where("state != via").where(~F.col("state").isin(*targets))
-    sample = moves.limit(max_dense_moves + 1).toArrow()
-    if sample.num_rows > max_dense_moves:
+    if moves.select(F.explode(F.array("state", "via"))).distinct().count() > max_dense_states:
         return _sum_paths(moves, targets)
-    return moves.sparkSession.createDataFrame(_solve_densely(sample, targets))
+    return moves.sparkSession.createDataFrame(_solve_densely(moves.toArrow(), targets))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from changetrail.functions.dates import strict_timestamp
 from changetrail.functions.text import ESCAPED_BRACKETS, ESCAPED_ENTITIES, clean_cell_array, file_stem, has_names
 from changetrail.operators.cleaning import CHANGE_CELLS, shorten_values
-from changetrail.operators.relational import compute_once
+from changetrail.operators.rows import compute_once
 from changetrail.sources.html_tables import decode_pages
 
 # The labels of an action table and the headers of a change grid, as the portal prints them.

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import materialize
+from changetrail.operators.joins import join_on
+from changetrail.storage.scratch import materialize
 
 
 def exact_quantiles(

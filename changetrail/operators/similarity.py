@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.operators.joins import join_on
 from changetrail.operators.ordered import with_position
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import checkpoint
+from changetrail.storage.scratch import materialize
 
 _ROUNDING = 1e-9
 
@@ -32,7 +32,7 @@ def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
 
 def _index_by_rare_items(members: DataFrame, threshold: float) -> DataFrame:
     """The rarest shared items of each set. `rest` counts the set's items from this one on, rarest first."""
-    counted = checkpoint(join_on(members, members.groupBy("item").count(), ["item"]))
+    counted = materialize(join_on(members, members.groupBy("item").count(), ["item"]))
     return (
         with_position(counted, ["id"], ["count", "item"], "position")
         .where("count > 1")
@@ -54,8 +54,9 @@ def _better_candidates(index: DataFrame, found: DataFrame, threshold: float, tol
     partners = index.toDF("item", "partner", "partner_size", "partner_rest")
     class_key = ["item", "partner_size", "partner_rest"]
     in_reach = F.expr("least(rest, partner_rest) >= goal * (size + partner_size - least(rest, partner_rest))")
-    classes = join_on(seekers.where("rest >= goal * size"), partners.select(class_key).distinct(), ["item"], also=in_reach)
-    return join_on(classes, partners, class_key)
+    classes = partners.select(class_key).distinct()
+    reachable = join_on(seekers.where("rest >= goal * size"), classes, ["item"], also=in_reach)
+    return join_on(reachable, partners, class_key)
 
 
 def _similar_pairs(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -79,16 +80,16 @@ def _best_partners(pairs: DataFrame) -> DataFrame:
 
 
 def nearest_sets(members: DataFrame, threshold: float, tolerance: float, min_size: int = 1) -> DataFrame:
-    """`id`, `size`, `partner` and exact `similarity`, given distinct (set id, item) rows.
+    """`id`, `size`, `partner` and exact `similarity`, given (set id, item) rows.
 
     Every set with a partner at or above `threshold` gets one, at most `tolerance` below its best.
     """
-    members = checkpoint(members.toDF("id", "item"))
-    sets = checkpoint(_group_equal_sets(members, min_size))
+    members = materialize(members.toDF("id", "item").distinct())
+    sets = materialize(_group_equal_sets(members, min_size))
     twins = sets.where("first != last").selectExpr("id", "if(id = first, last, first) AS partner", "1D AS similarity")
 
-    members = checkpoint(join_on(members, sets.where("id = first").select("id", "size"), ["id"]))
-    index = checkpoint(_index_by_rare_items(members, threshold))
-    found = checkpoint(_best_partners(twins.union(_similar_pairs(_typical_candidates(index), members, threshold))))
+    members = materialize(join_on(members, sets.where("id = first").select("id", "size"), ["id"]))
+    index = materialize(_index_by_rare_items(members, threshold))
+    found = materialize(_best_partners(twins.union(_similar_pairs(_typical_candidates(index), members, threshold))))
     better = _similar_pairs(_better_candidates(index, found, threshold, tolerance), members, threshold)
     return _best_partners(found.union(better)).join(sets, "id").select("id", "size", "partner", "similarity")

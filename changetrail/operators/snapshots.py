@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changetrail.functions.aggregates import first_non_null
 from changetrail.functions.parts import clean_part_number, format_part_set
 from changetrail.functions.text import column_named, has_names, missing_names
 from changetrail.functions.values import nan_to_null
+from changetrail.operators.joins import join_on
 from changetrail.schemas import LINE_HEADERS, QUOTE_KEY, REQUIRED_LINE_HEADERS
+from changetrail.storage.scratch import materialize
 
 # The columns that `Snapshots` adds to those of the lines.
 DERIVED_COLUMNS = ("snapshot_no", "parts", "parts_text")
@@ -40,12 +43,6 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return without_nan(lines).withColumn("part_number", clean_part_number(F.col("part_number")))
 
 
-def first_non_null(name: str) -> Column:
-    """The aggregate that picks a column's non-null value with the least `row_seq`."""
-    value = column_named(name)
-    return F.min_by(value, F.when(value.isNotNull(), F.col("row_seq"))).alias(name)
-
-
 @dataclass(frozen=True)
 class Snapshots:
     """The valid snapshots of an archive, numbered from 1 in `snapshot_id` order as `snapshot_no`.
@@ -118,6 +115,18 @@ class Snapshots:
         """The lines that name a part."""
         return self.lines.where(F.col("part_number").isNotNull())
 
+    def first_lines(self, key: Sequence[str]) -> DataFrame:
+        """The lines that each value of `key` has in the first snapshot to hold it."""
+        return self._lines_in(F.min("snapshot_no"), key)
+
+    def last_lines(self, key: Sequence[str]) -> DataFrame:
+        """The lines that each value of `key` has in the last snapshot to hold it."""
+        return self._lines_in(F.max("snapshot_no"), key)
+
+    def _lines_in(self, number: Column, key: Sequence[str]) -> DataFrame:
+        chosen = materialize(self.lines.groupBy(*key).agg(number.alias("snapshot_no")))
+        return join_on(self.lines, chosen, [*key, "snapshot_no"], "semi")
+
     def states(self, *fields: str) -> DataFrame:
         """One row per quote version and snapshot holding it, with the first non-null value of each field."""
         if not fields:

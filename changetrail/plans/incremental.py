@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changetrail.functions.dates import epoch_seconds
 from changetrail.jobs import archive, current_state, page_refresh
-from changetrail.operators.relational import hot_values
+from changetrail.operators.joins import hot_values
 from changetrail.plans.inputs import Inputs, open_store
 from changetrail.streaming import audit_feed, page_feed, snapshot_feed
 from changetrail.streaming.runner import Stream

@@ -10,9 +10,9 @@ from changetrail.operators import cleaning
 from changetrail.operators.keys import newest_lookup
 from changetrail.operators.snapshots import Snapshots
 from changetrail.sources.files import read_pages, read_site_files
-from changetrail.sources.scratch import scratch_folder
-from changetrail.sources.store import Store
 from changetrail.sources.tables import read_table, use_all_cores
+from changetrail.storage.scratch import scratch_folder
+from changetrail.storage.store import Store
 
 
 @dataclass(frozen=True)

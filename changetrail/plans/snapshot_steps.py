@@ -11,8 +11,8 @@ from changetrail.operators import changelog, sheets
 from changetrail.operators.snapshots import without_nan
 from changetrail.plans.inputs import Inputs, open_store
 from changetrail.schemas import LINE_HEADERS, QUOTE_KEY
-from changetrail.sources.scratch import materialize
 from changetrail.sources.workbooks import decode_workbooks
+from changetrail.storage.scratch import materialize
 
 _LINE_KEY = ("snapshot_id", "row_seq")
 _STEP = ("ts1", "ts2", *QUOTE_KEY)

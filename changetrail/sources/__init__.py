@@ -1 +1 @@
-"""Reading tables, folders, pages, workbooks and zip files, and storing results."""
+"""Reading tables, folders, pages, workbooks and zip files."""

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from changetrail.errors import MissingInputError
 from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.decoding import decode_column
-from changetrail.sources.filesystem import Location
 from changetrail.sources.html_tables import only_pages
 from changetrail.sources.tables import use_all_cores
+from changetrail.storage.filesystem import Location
 
 _TABLE_ENDING = ".parquet"
 _FOLDER_SCHEMA = "uri string, is_hidden boolean"

@@ -32,6 +32,7 @@ _RECORD_SCHEMA = "row_seq bigint, header array<string>, cells array<string>, row
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _MAX_COLUMNS = 16_384
 _MAX_EXPONENT = 308
+_MAX_WHOLE_PART_BYTES = 1 << 20
 
 
 def _linked_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -44,13 +45,20 @@ def _linked_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _stream_elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """The part's elements of one name, each with the prefix of its namespace, freed as they are passed."""
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
+def _stream_elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """The part's elements of one name. Those of a large part are freed as they are passed."""
     with book.open(part) as stream:
+        if book.getinfo(part).file_size <= _MAX_WHOLE_PART_BYTES:
+            root = ElementTree.parse(stream).getroot()
+            yield from root.iter(_namespace(root) + name)
+            return
         for _, element in ElementTree.iterparse(stream):
-            namespace, brace, local_name = element.tag.rpartition("}")
-            if local_name == name:
-                yield element, namespace + brace
+            if element.tag.rpartition("}")[2] == name:
+                yield element
                 element.clear()
 
 
@@ -84,9 +92,9 @@ def _column_number(place: str) -> int:
     return number
 
 
-def _row_cells(row: ElementTree.Element, namespace: str, shared_strings: list[str]) -> list[str | None]:
+def _row_cells(row: ElementTree.Element, shared_strings: list[str]) -> list[str | None]:
     """A row's texts by column position, up to its last non-empty cell."""
-    texts, column = {}, 0
+    namespace, texts, column = _namespace(row), {}, 0
     for cell in row.findall(f"{namespace}c"):
         column = _column_number(cell.get("r", "")) or column + 1
         if text := _cell_text(cell, namespace, shared_strings):
@@ -102,12 +110,12 @@ def _first_sheet(content: bytes) -> tuple[list, list[list]]:
         sheet = ElementTree.fromstring(book.read(main_part)).findall("{*}sheets/{*}sheet")[0]
         link_id = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
         items = _stream_elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        shared_strings = [_string_text(item, namespace) for item, namespace in items]
+        shared_strings = [_string_text(item, _namespace(item)) for item in items]
 
         rows, number = {}, 0
-        for row, namespace in _stream_elements(book, parts[link_id], "row"):
+        for row in _stream_elements(book, parts[link_id], "row"):
             number = int(row.get("r", number + 1))
-            if cells := _row_cells(row, namespace, shared_strings):
+            if cells := _row_cells(row, shared_strings):
                 rows[number] = cells
     return rows.pop(1, []), [rows[number] for number in sorted(rows)]
 

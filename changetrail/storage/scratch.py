@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.errors import ChangeTrailError
-from changetrail.sources.filesystem import Location
+from changetrail.storage.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a reliable checkpoint in the shared folder."""
+    """Compute rows once, as a reliable checkpoint in the shared folder. For few rows this is the quicker way."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

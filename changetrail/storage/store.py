@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from changetrail.errors import MissingInputError
 from changetrail.functions.text import quoted
-from changetrail.sources.filesystem import Location
+from changetrail.storage.filesystem import Location
 
 # Standard CSV that keeps padding, quotes, backslashes and line breaks, all of which Spark's defaults alter.
 _CSV = {

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from changetrail.analytics.feed_quality import daily_counts
 from changetrail.analytics.field_history import EDIT_ORDER, FIELD, dated_edits
 from changetrail.operators import cleaning
-from changetrail.operators.relational import salted_join
+from changetrail.operators.joins import salted_join
 from changetrail.schemas import TABLE_SCHEMAS
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 from changetrail.streaming.runner import Stream
 
 _FEED_SCHEMA = TABLE_SCHEMAS["raw_changes"]

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from changetrail.operators.relational import join_on
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
+from changetrail.operators.joins import join_on
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 
 
 def append_unseen(store: Store, name: str, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -9,8 +9,8 @@ from changetrail.jobs.page_refresh import apply_refetches
 from changetrail.operators.pages import COPY, PAGE_EDIT, parse_pages
 from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.html_tables import only_pages
-from changetrail.sources.scratch import materialize
-from changetrail.sources.store import Store
+from changetrail.storage.scratch import materialize
+from changetrail.storage.store import Store
 from changetrail.streaming.ledger import append_unseen
 from changetrail.streaming.runner import Stream
 

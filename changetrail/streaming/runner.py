@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changetrail.session import temporary_settings
-from changetrail.sources.store import Store
+from changetrail.storage.store import Store
 
 LAST_BATCH = "last_batch"
 
@@ -29,7 +29,7 @@ class Stream:
     """Rows of `schema` go through `prepare`, which may keep state, and then batch by batch to `publish`.
 
     The stream saves its position and state in the store's folder and resumes from there, so a store
-    belongs to one stream and one landing folder. A backlog is worked off in batches of `max_batch_bytes`.
+    belongs to one stream and one landing folder.
     """
 
     store: Store
@@ -37,15 +37,16 @@ class Stream:
     publish: Callable[[DataFrame], object]
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     output_mode: str = "append"
-    max_batch_bytes: int = 1 << 30
 
-    def start(self, landing: str, every: str | None = None) -> StreamingQuery:
+    def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Take in the new files of `landing`, oldest first. With `every`, such as '5 minutes', keep looking."""
         spark = self.store.spark
         # By default Spark passes over a new file whose modification time is a week behind the newest.
-        reader = spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="36500d")
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
-            self.prepare(reader.schema(self.schema).parquet(landing))
+            self.prepare(reader.parquet(landing))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_progress")
             .foreachBatch(self._publish_once)
@@ -65,6 +66,7 @@ class Stream:
         """Take in a stored table of what arrived before the stream existed, in order of the number `arrival`.
 
         The rows are copied to `landing` unchanged, in about even deliveries that each become visible in turn.
+        A table whose files are already in that order needs no copy: its folder can be the landing folder.
         """
         shares = [step / deliveries for step in range(1, deliveries + 1)]
         (quantiles,) = rows.select(F.percentile_approx(arrival, shares)).first()

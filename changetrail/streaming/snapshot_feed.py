@@ -20,8 +20,8 @@ from changetrail.operators.ordered import with_previous
 from changetrail.operators.sheets import FILE_KEY, workbook_manifest
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import TABLE_SCHEMAS
-from changetrail.sources.store import Store
 from changetrail.sources.workbooks import decode_workbooks
+from changetrail.storage.store import Store
 from changetrail.streaming.ledger import append_unseen
 from changetrail.streaming.runner import Stream
 

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 import pytest
 
 from changetrail.session import build_session, temporary_settings
-from changetrail.sources.filesystem import Location
-from changetrail.sources.store import Store
+from changetrail.storage.filesystem import Location
+from changetrail.storage.store import Store
 from tests.support.builders import write_tables
 from tests.support.messy import messy_tables
 

@@ -72,8 +72,11 @@ def export(number: int, without: str | None = None, days_late: int = 0) -> tuple
 
 def snapshot_lines(*listings: tuple[int, str | None, str, str | None]) -> list[tuple]:
     """The `snapshot_lines` rows of (snapshot number, quote, one letter per part, status) listings."""
-    lines = [(number, quote, part, status) for number, quote, parts, status in listings for part in parts or [None]]
-    return [(f"s{number}", seq, quote, None, 1, part, status) for seq, (number, quote, part, status) in enumerate(lines)]
+    lines = []
+    for number, quote, parts, status in listings:
+        for part in parts or [None]:
+            lines.append((f"s{number}", len(lines), quote, None, 1, part, status))
+    return lines
 
 
 def feed_row(row_seq: int, *edit: str | None, transaction: str = "1", date: str | None = "2024-01-05 09:03") -> tuple:
@@ -117,20 +120,25 @@ def zipped(members: Mapping[str, str | bytes]) -> bytes:
 
 
 def _links(*links: tuple[str, str]) -> str:
-    entries = [f'<Relationship Id="r{i}" Type="{_LINK_SPACE}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(links)]
+    entries = [
+        f'<Relationship Id="r{number}" Type="{_LINK_SPACE}/{kind}" Target="{target}"/>'
+        for number, (kind, target) in enumerate(links)
+    ]
     return f"<Relationships>{''.join(entries)}</Relationships>"
 
 
 def raw_workbook(rows_xml: str, shared_xml: str = "") -> bytes:
     """A workbook around the given XML. Its first sheet is stored second, after one that must be ignored."""
     decoy = '<row r="1"><c t="inlineStr"><is><t>wrong sheet</t></is></c></row>'
-    sheets = '<sheet name="Report" r:id="r1"/><sheet name="Filters" r:id="r0"/>'
+    sheets = '<sheets><sheet name="Report" r:id="r1"/><sheet name="Filters" r:id="r0"/></sheets>'
     return zipped(
         {
             "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
-            "xl/workbook.xml": f'<workbook xmlns="{_SHEET_SPACE}" xmlns:r="{_LINK_SPACE}"><sheets>{sheets}</sheets></workbook>',
+            "xl/workbook.xml": f'<workbook xmlns="{_SHEET_SPACE}" xmlns:r="{_LINK_SPACE}">{sheets}</workbook>',
             "xl/_rels/workbook.xml.rels": _links(
-                ("worksheet", "worksheets/a.xml"), ("worksheet", "/xl/worksheets/b.xml"), ("sharedStrings", "sharedStrings.xml")
+                ("worksheet", "worksheets/a.xml"),
+                ("worksheet", "/xl/worksheets/b.xml"),
+                ("sharedStrings", "sharedStrings.xml"),
             ),
             "xl/worksheets/a.xml": f'<worksheet xmlns="{_SHEET_SPACE}"><sheetData>{decoy}</sheetData></worksheet>',
             "xl/worksheets/b.xml": f'<worksheet xmlns="{_SHEET_SPACE}"><sheetData>{rows_xml}</sheetData></worksheet>',

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from changetrail.plans import sql
 from tests.support.compare import sql_rows
 from tests.support.plain_files import FileResults
@@ -10,6 +12,11 @@ from tests.support.plain_pages import PageResults
 _PLAIN_VERSIONS = (PageResults, FileResults)
 
 
+@cache
+def _loaded(results: type, data_dir: str) -> object:
+    return results(data_dir)
+
+
 def has_expected_rows(name: str) -> bool:
     return name in sql.names() or any(hasattr(results, name) for results in _PLAIN_VERSIONS)
 
@@ -17,5 +24,5 @@ def has_expected_rows(name: str) -> bool:
 def expected_rows(data_dir: str, name: str) -> list[tuple]:
     for results in _PLAIN_VERSIONS:
         if hasattr(results, name):
-            return getattr(results(data_dir), name)()
+            return getattr(_loaded(results, data_dir), name)()
     return sql_rows(data_dir, name)

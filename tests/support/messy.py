@@ -19,6 +19,7 @@ OPPORTUNITIES = ["O1", "O2", "O3", "O4", "O5", "O6", "O7", "O8", "O9", "Q1", "",
 VERSIONS = [1, 1, 2, 3, 10, -1, None]
 PARTS = ["A", "B", "C", "D", "E", "F", "G", "a", "9", "10", "X, Y", "NaN", "\uffee", "📦"]
 NO_PARTS = [None, "", "\u00a0", "nan", " nan\n"]
+SET_TEXTS = ["{A, B}", "{B,A, ,A}", "\u00a0{C\t}\n", "{}", "{", "A, B", "{A, {B}}", "{nan}", "{📦,\uffee}", " ", None]
 STATUSES = ["Draft", "Draft", "draft", "Approved", "Sent", "Sent", "Sent ", "Won", "Lost", "Expired", "", None]
 OWNERS = ["ann", "bo", "Ann", "", ' "a", b\\\r\n', None]
 IDS = ["1", "2", "3", "4", "5", "6", "7", "007", "8", "9", "10", "a.b"]
@@ -34,7 +35,8 @@ ODD_VALUES = [
 DATE_FORMS = [
     *["%Y-%m-%d %H:%M:%S"] * 6,
     *("%Y-%-m-%-d %-H:%-M", "%m/%d/%Y %H:%M:%S", "%-m/%-d/%Y %H:%M", "%m/%d/%Y %I:%M %p", "%m/%d/%Y %-I:%M:%S %P"),
-    *("%Y-%m-%dT%H:%M:%S", "%Y-%m-%d", "%m/%d/%Y", "%b %-d, %Y", " %Y-%m-%d\u00a0 %H:%M\n", "%d.%m.%Y", "%m/%d/%y %H:%M"),
+    *("%Y-%m-%dT%H:%M:%S", "%Y-%m-%d", "%m/%d/%Y", "%b %-d, %Y", " %Y-%m-%d\u00a0 %H:%M\n"),
+    *("%d.%m.%Y", "%m/%d/%y %H:%M"),
 ]
 ODD_DATES = [
     *("2024-02-30 10:00", "2024-03-01 24:00", "2024-03-01 10:00:60", "0000-01-01 00:00", "3/1/2024 0:30 AM"),
@@ -79,7 +81,8 @@ def _exports(random: Random) -> list[tuple]:
 def _lines(random: Random, labels: list[str], keys: list[tuple]) -> list[tuple]:
     rows = []
     for key in keys:
-        parts, status, owner = set(random.sample(PARTS, random.choice([0, 1, 3, 9, 11]))), "Draft", random.choice(OWNERS)
+        parts = set(random.sample(PARTS, random.choice([0, 1, 3, 9, 11])))
+        status, owner = "Draft", random.choice(OWNERS)
         for label in labels[random.randrange(7) :]:
             event = random.random()
             if event < 0.25 and parts:
@@ -106,6 +109,11 @@ def _lines(random: Random, labels: list[str], keys: list[tuple]) -> list[tuple]:
     return _with_copies(random, [(label, 3 * i - 50, *rest) for i, (label, *rest) in enumerate(rows)])
 
 
+def _part_list(random: Random, keys: list[tuple]) -> tuple:
+    month = random.choice(["m1", "m10", "m2", ""])
+    return month, *random.choice(keys), random.choice(SET_TEXTS), random.choice(STATUSES)
+
+
 def _key_row(random: Random, keys: list[tuple]) -> tuple:
     quote, opportunity, version = random.choice(keys)
     classification = random.choice(["Sales"] * 6 + ["sales", "Sales ", "Service", None])
@@ -115,7 +123,7 @@ def _key_row(random: Random, keys: list[tuple]) -> tuple:
 
 def _feed(random: Random) -> list[tuple]:
     rows = []
-    for transaction in [*IDS, *IDS[:3] * 3, " 1", "", "orphan"]:
+    for transaction in [*IDS[:8], *IDS[:3] * 4, " 1", "", "orphan"]:
         for save in range(random.randint(1, 25)):
             moment, user = _moment(random), random.choice(USERS)
             edits = [_edit(random) for _ in range(random.randint(1, 4))]
@@ -215,16 +223,12 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     labels = [row[0] for week, row in enumerate(exports) if week != 3] + ["unlisted"]
     reports = [("b", START), ("r (9)", START + timedelta(1)), ("r (10)", START + timedelta(1)), ("a", START)]
     report_names = ["b", "r (9)", "r (10)", "unlisted"]
-    set_texts = ["{A, B}", "{B,A, ,A}", "\u00a0{C\t}\n", "{}", "{", "A, B", "{A, {B}}", "{nan}", "{📦,\uffee}", " ", None]
     history_pages, page_refetches = _pages(random)
     archive_files, download_files = _site_files(random, keys[:4])
     return {
         "snapshot_files": exports,
         "snapshot_lines": _lines(random, labels, keys),
-        "part_lists": [
-            (-i, random.choice(["m1", "m10", "m2", ""]), *random.choice(keys[:8]), *map(random.choice, (set_texts, STATUSES)))
-            for i in range(50)
-        ],
+        "part_lists": [(-number, *_part_list(random, keys[:8])) for number in range(50)],
         "key_reports": reports,
         "key_report_rows": _with_copies(
             random, [(name, i - 5, *_key_row(random, keys[:8])) for name in report_names for i in range(45)]

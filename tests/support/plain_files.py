@@ -32,12 +32,14 @@ def _read_sheet(content: bytes) -> list[list]:
         return minidom.parseString(book.read(part)).getElementsByTagName(tag) if part in book.namelist() else []
 
     first = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-    (link,) = [link for link in elements("xl/_rels/workbook.xml.rels", "Relationship") if link.getAttribute("Id") == first]
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    (link,) = [link for link in links if link.getAttribute("Id") == first]
     shared = [_joined(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     rows = defaultdict(list, {1: []})
     for cell in elements("xl/" + link.getAttribute("Target").removeprefix("/xl/"), "c"):
         stored, place = _joined(cell, "v"), cell.getAttribute("r")
-        text = shared[int(stored)] if cell.getAttribute("t") == "s" else re.sub(r"\.0+$", "", stored) or _joined(cell, "t")
+        is_shared = cell.getAttribute("t") == "s"
+        text = shared[int(stored)] if is_shared else re.sub(r"\.0+$", "", stored) or _joined(cell, "t")
         if text:
             row = rows[int(place[1:])]
             row += [None] * (ord(place[0]) - ord("A") - len(row)) + [text]
@@ -112,12 +114,12 @@ class FileResults:
         self.latest = {sheet.site: sheet for sheet in self.reports}
 
     def validate_workbooks(self) -> list[tuple]:
-        return [
-            (s.site, s.name, False, None, None, False, False, None)
-            if s.header is None
-            else (s.site, s.name, True, s.names(), s.missing(REQUIRED), s in self.valid, "Status" in s.header, len(s.rows))
-            for s in self.archived
-        ]
+        def findings(s: Sheet) -> tuple:
+            if s.header is None:
+                return False, None, None, False, False, None
+            return True, s.names(), s.missing(REQUIRED), s in self.valid, "Status" in s.header, len(s.rows)
+
+        return [(sheet.site, sheet.name, *findings(sheet)) for sheet in self.archived]
 
     def scan_snapshot_archive(self) -> list[tuple]:
         def others(record: dict) -> list[str]:
@@ -142,9 +144,12 @@ class FileResults:
         return rows
 
     def stream_workbook_headers(self) -> list[tuple]:
-        pairs = _neighbours(sheet for sheet in self.archived if sheet.header is not None)
-        sets = [(newer, older, set(newer.names()), set(older.names())) for older, newer in pairs]
-        return [(s.site, s.name, old.name, sorted(has - had), sorted(had - has)) for s, old, has, had in sets if has != had]
+        rows = []
+        for older, newer in _neighbours(sheet for sheet in self.archived if sheet.header is not None):
+            had, has = set(older.names()), set(newer.names())
+            if has != had:
+                rows.append((newer.site, newer.name, older.name, sorted(has - had), sorted(had - has)))
+        return rows
 
     def scan_xlsx_reports(self) -> list[tuple]:
         return [(s.site, s.name, seq, s.header, row) for s in self.reports for seq, row in enumerate(s.rows, start=1)]

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
+from functools import cache, cached_property
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
@@ -39,6 +39,7 @@ class _TreeBuilder(HTMLParser):
             SubElement(self.path[-1], "#text").text = data
 
 
+@cache
 def document(content: bytes) -> Element:
     builder = _TreeBuilder()
     builder.feed(content.decode(errors="ignore"))
@@ -127,7 +128,8 @@ def history_of(changes: Iterable[tuple], lookup: dict[str, tuple]) -> list[tuple
         is_noise = all(has("^$|-nothing-|leaveValueUnchanged|revertToDefault", value) for value in (old, new))
         is_default = has("nothing", old) and has(r"^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$", new) and not float(new)
         if transaction in lookup and not is_noise and not is_default:
-            edits.add((read_time(date, STRICT_FORMS) or date, attribute, *split(old), *split(new), *lookup[transaction]))
+            when = read_time(date, STRICT_FORMS) or date
+            edits.add((when, attribute, *split(old), *split(new), *lookup[transaction]))
     return [(date if isinstance(date, datetime) else read_time(date, OTHER_FORMS), *rest) for date, *rest in edits]
 
 
@@ -149,9 +151,12 @@ class PageResults:
         self.pages = {name: content for name, _, content in self.saved}
         self.lookup = {row[0]: row[1:] for row in sql_rows(data_dir, "quote_key_lookup")}
 
+    @cached_property
+    def _all_tables(self) -> list[tuple[str, Table, str | None]]:
+        return [(name, *dated) for name, content in self.pages.items() for dated in dated_tables(content)]
+
     def _tables(self, *kinds: str) -> list[tuple[str, Table, str | None]]:
-        tables = [(name, *dated) for name, content in self.pages.items() for dated in dated_tables(content)]
-        return [entry for entry in tables if not kinds or entry[1].kind in kinds]
+        return [entry for entry in self._all_tables if not kinds or entry[1].kind in kinds]
 
     def scan_html_pages(self) -> list[tuple]:
         return [

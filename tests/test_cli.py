@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from changetrail.cli import main
+from changetrail.plans.catalog import named_queries
 from changetrail.schemas import KEY_HEADERS
-from changetrail.sources.store import Store
+from changetrail.storage.store import Store
 from tests.support.builders import FULL_HEADER, feed_row, key_tables, page, workbook, write_files, write_tables, zipped
 from tests.support.compare import assert_same_rows
 
@@ -62,3 +65,8 @@ def test_a_missing_input_ends_with_a_message_and_no_output(spark, tmp_path, caps
     assert main(["export-pages", "--pages", f"{tmp_path}/missing", "--output", f"{tmp_path}/output"]) == 1
     assert "No such file or folder" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(named_queries())

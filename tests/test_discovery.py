@@ -10,7 +10,7 @@ from changetrail.analytics.noise_discovery import propose_noise_rules
 from changetrail.operators.cleaning import edit_log
 from changetrail.plans import feed
 from tests.support.builders import NOON, frame
-from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, sql_rows
 
 FREE_FORMS = {
     "%d.%m.%Y %H:%M": "DMY",
@@ -46,7 +46,8 @@ def test_what_is_no_date_stays_unread(spark):
     unreadable = ["pending", "Q1 2024", "30.02.2024 10:00", "05.01.2024 25:00", "2024-13-01 10:00", "1.2.3"]
     dates = [(text, NOON) for text in [*unreadable, "05.01.2024 10:00", "2024-01-05 10:00", "—", None]]
     rows = recover_dates(dated_feed(spark, dates * 2)).select("action_date_raw", "action_ts", "row_count")
-    assert_same_rows(rows, [("05.01.2024 10:00", datetime(2024, 1, 5, 10), 2), *((text, None, 2) for text in unreadable)])
+    recovered = ("05.01.2024 10:00", datetime(2024, 1, 5, 10), 2)
+    assert_same_rows(rows, [recovered, *((text, None, 2) for text in unreadable)])
 
 
 def test_recovery_accounts_for_every_unread_text(spark, data_dir):
@@ -55,7 +56,7 @@ def test_recovery_accounts_for_every_unread_text(spark, data_dir):
 
 
 def test_planted_noise_is_proposed_and_ordinary_edits_are_not(spark):
-    random, edits = Random(4), []
+    random, rows = Random(4), []
     for transaction in map(str, range(30)):
         fields = [f"Option {number}" for number in random.sample(range(12), 5)]
         ordinary = [
@@ -70,8 +71,8 @@ def test_planted_noise_is_proposed_and_ordinary_edits_are_not(spark):
             ("ann", 9, "Synced", "false", "true"),
             ("nightly", 2, "Total", transaction, transaction),
         ]
-        edits += [(transaction, *edit) for edit in ordinary + planted]
-    rows = [(id, seq, seq, user, f"2024-01-05 {hour}:00", *edit, NOON) for seq, (id, user, hour, *edit) in enumerate(edits)]
+        for seq, (user, hour, *edit) in enumerate(ordinary + planted):
+            rows.append((transaction, seq, seq, user, f"2024-01-05 {hour}:00", *edit, NOON))
 
     proposals = propose_noise_rules(edit_log(frame(spark, "raw_changes", rows)))
     assert_same_rows(

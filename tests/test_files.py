@@ -29,8 +29,8 @@ def test_no_pages_is_an_error(spark, tmp_path):
 
 
 def test_each_folder_is_a_site(spark, tmp_path):
-    files = {"north/a.xlsx": b"a", "north/empty.xlsx": b"", "007/a.xlsx": b"b", "_x/a.xlsx": b"c", "007/old/b.xlsx": b"x"}
-    folder = write_files(tmp_path, files)
+    files = {"north/a.xlsx": b"a", "north/empty.xlsx": b"", "007/a.xlsx": b"b", "_x/a.xlsx": b"c"}
+    folder = write_files(tmp_path, files | {"007/too deep/b.xlsx": b"x"})
     north = [("north", "a.xlsx", b"a"), ("north", "empty.xlsx", b"")]
     others = [("007", "a.xlsx", b"b"), ("_x", "a.xlsx", b"c")]
 
@@ -48,8 +48,8 @@ def test_a_file_was_created_when_it_was_last_written(spark, tmp_path):
 
 
 def test_named_files_must_all_exist(spark, tmp_path):
-    folder = write_files(tmp_path, {"north/a.zip": b"a", "north/b.zip": b"b", "north/empty.zip": b"", "north/_c.zip": b"c"})
-    named = read_named_files(spark, [f"{folder}/north/{name}" for name in ("a.zip", "empty.zip", "_c.zip")])
+    folder = write_files(tmp_path, {"a.zip": b"a", "b.zip": b"b", "empty.zip": b"", "_c.zip": b"c"})
+    named = read_named_files(spark, [f"{folder}/{name}" for name in ("a.zip", "empty.zip", "_c.zip")])
     assert_same_rows(named.select("file_name", "content"), [("a.zip", b"a"), ("empty.zip", b""), ("_c.zip", b"c")])
     with pytest.raises(MissingInputError, match="gone.zip"):
-        read_named_files(spark, [f"{folder}/north/a.zip", f"{folder}/north/gone.zip"])
+        read_named_files(spark, [f"{folder}/a.zip", f"{folder}/gone.zip"])

@@ -81,7 +81,7 @@ def test_only_plain_decimals_are_numbers(spark):
 
 def test_strict_dates(spark):
     spellings = ["2024-01-05 09:03:07", "2024-1-5 9:3:7", "01/05/2024 09:03:07"]
-    unread = ["01/05/2024 3:04 PM", "1/5/24 9:03", "2024-02-30 10:00", "2024-01-05 24:00", "2024-01-05", "pending", None]
+    unread = ["01/05/2024 3:04 PM", "1/5/24 9:03", "2024-02-30 10:00", "2024-01-05 24:00", "2024-01-05", "x", None]
     cases = dict.fromkeys(spellings, datetime(2024, 1, 5, 9, 3, 7)) | {"1/5/2024 9:03": datetime(2024, 1, 5, 9, 3)}
     assert_maps(spark, dates.strict_timestamp, cases | dict.fromkeys(unread))
     assert_maps(spark, lambda c: dates.strict_timestamp(c, slashed_needs_seconds=True), {"1/5/2024 9:03": None})

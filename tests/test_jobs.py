@@ -17,8 +17,8 @@ from changetrail.errors import MissingInputError, NoValidSnapshotError
 from changetrail.jobs import archive, comparison, current_state, history, landing, page_export, page_refresh
 from changetrail.operators.keys import build_lookup
 from changetrail.schemas import HISTORY_COLUMNS, KEY_HEADERS
-from changetrail.sources import store as store_module
-from changetrail.sources.store import Store
+from changetrail.storage import store as store_module
+from changetrail.storage.store import Store
 from tests.support.builders import FULL_HEADER, NOON, export, feed_row, frame, key_tables, page, workbook, zipped
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.worked_archive import CHANGELOG, EXPORTS, LINES
@@ -78,7 +78,7 @@ class TestHistory:
         pages = frame(spark, "history_pages", [("1.htm", NOON, page(["Price", "1", "2"]))])
         history.write_site_histories(frame(spark, "download_files", downloads), pages, store)
 
-        reasons = {site: reason.split(":")[0] for site, reason in rows_of(store.read("unusable_sites"), "site", "reason")}
+        reasons = {row.site: row.reason.split(":")[0] for row in store.read("unusable_sites").collect()}
         assert reasons == {"cut": "unreadable", "short": "missing columns"}
         assert rows_of(store.read("history"), "site") == [("good",)]
         assert [record["attribute"] for record in csv_records(f"{store.folders('history')[0]}/site=good")] == ["Price"]

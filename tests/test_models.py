@@ -14,7 +14,7 @@ from changetrail.plans.forecasts import DEFAULT_CUTOFF as CUTOFF
 from changetrail.plans.inputs import Inputs
 from changetrail.schemas import CLOSED_STATUSES
 from changetrail.session import temporary_settings
-from changetrail.sources.store import Store
+from changetrail.storage.store import Store
 from tests.support.builders import export, read_rows, snapshot_lines, write_tables
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.parallel import side_by_side

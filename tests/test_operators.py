@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changetrail.operators import ordered, relational
+from changetrail.operators import joins, ordered
 from changetrail.operators.cooccurrence import frequent_pairs
 from changetrail.operators.graphs import connected_components, follow_chains
 from changetrail.operators.markov import reach_probabilities
 from changetrail.operators.quantiles import exact_quantiles
+from changetrail.operators.rows import repeat_rows
 from changetrail.operators.similarity import nearest_sets
+from changetrail.session import temporary_settings
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -69,22 +71,35 @@ def test_a_window_over_one_key_is_shared_by_several_tasks(spark, many_partitions
     assert largest_share(ordered.with_previous(rows, ["key"], ["place"], F.col("place"), "previous")) < 0.6
 
 
+def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark, many_partitions):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 10 = 0, string(id), NULL) AS key", "hash(id) AS id")
+    joined = joins.join_on(rows, rows.groupBy("key").count(), ["key"])
+    small_scale = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with temporary_settings(spark, small_scale):
+        assert Counter(row[-1] for row in rows_of(joined)) == {1: 4_000, 36_000: 36_000}
+        assert largest_share(joined) < 0.3
+
+
 def test_a_salted_join_finds_and_spreads_the_hot_key(spark, many_partitions):
     rows = spark.range(3_000).selectExpr("if(id % 10 = 0, string(id), 'hot') AS key", "id")
     lookup = frame(spark, "key string, name string", [("hot", "a"), ("10", "b"), ("unused", "c")])
-    hot = relational.hot_values(rows, "key", min_share=0.1)
-    joined = relational.salted_join(rows, lookup, "key", hot, spread_by="id")
+    hot = joins.hot_values(rows, "key", min_share=0.1)
+    joined = joins.salted_join(rows, lookup, "key", hot, spread_by="id")
 
     assert "hot" in hot and len(hot) <= 10
     assert_same_rows(joined, rows.join(lookup, "key"))
-    assert_same_rows(relational.salted_join(rows, lookup, "key", [], spread_by="id"), joined)
+    assert_same_rows(joins.salted_join(rows, lookup, "key", [], spread_by="id"), joined)
     assert largest_share(joined) < 0.6
 
 
 def test_repeat_rows_beyond_one_block(spark):
     rows = frame(spark, "times bigint", [(0,), (2,), (25_001,)])
     expected = [(times, copy) for times in (2, 25_001) for copy in range(1, times + 1)]
-    assert_same_rows(relational.repeat_rows(rows, F.col("times"), "copy"), expected)
+    assert_same_rows(repeat_rows(rows, F.col("times"), "copy"), expected)
 
 
 def test_exact_quantiles_stay_exact_with_a_coarse_sketch(spark, many_partitions):
@@ -130,15 +145,15 @@ def test_chains_end_or_loop(spark):
     assert_same_rows(follow_chains(frame(spark, "node bigint, successor bigint", chain + loops)), expected)
 
 
-@pytest.mark.parametrize("max_dense_moves", [100, 0])
-def test_reach_probabilities_by_both_methods(spark, max_dense_moves):
+@pytest.mark.parametrize("max_dense_states", [100, 0])
+def test_reach_probabilities_by_both_methods(spark, max_dense_states):
     moves = [("a", "a", 50), ("a", "b", 1), ("a", "won", 99), ("b", "a", 1), ("b", "lost", 49), ("b", "trap", 50)]
     moves += [("trap", "pit", 1), ("pit", "trap", 1), ("won", "lost", 1)]
     moves = frame(spark, "state string, via string, weight bigint", moves)
     rounds = 1 / (1 - 0.01 * 0.01)
     expected = [("a", "won", 0.99), ("a", "lost", 0.0049), ("b", "won", 0.0099), ("b", "lost", 0.49)]
     assert_same_rows(
-        reach_probabilities(moves, ["won", "lost"], max_dense_moves),
+        reach_probabilities(moves, ["won", "lost"], max_dense_states),
         [(state, target, chance * rounds) for state, target, chance in expected],
     )
 

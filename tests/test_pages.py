@@ -86,10 +86,10 @@ def test_random_tag_soup_decodes_like_a_document_tree(spark):
     random = Random(7)
     soups = {str(number): "".join(random.choices(pieces, k=25)) for number in range(500)}
 
-    expected = [
-        (f"{name}.htm", number, len(below(table, "tr")), ["".join(cell.itertext()) for cell in below(table, "td", "th")])
-        for name, html in soups.items()
-        for number, table in enumerate(below(document(html.encode()), "table"), start=1)
-    ]
+    expected = []
+    for name, html in soups.items():
+        for number, table in enumerate(below(document(html.encode()), "table"), start=1):
+            texts = ["".join(cell.itertext()) for cell in below(table, "td", "th")]
+            expected.append((f"{name}.htm", number, len(below(table, "tr")), texts))
     tables = decode_pages(pages_of(spark, soups)).where("table_no > 0")
     assert_same_rows(tables.select("file_name", "table_no", "row_count", "cells"), expected)

@@ -36,7 +36,8 @@ def test_pages_are_decoded_once_and_strays_never(plan_of):
 
 
 def test_the_changelog_reads_only_the_columns_that_it_compares(plan_of):
-    read = {name for line in re.findall("ReadSchema: .*", plan_of("sort_changelog")) for name in re.findall(r"(\w+):\w", line)}
+    schemas = re.findall("ReadSchema: (.*)", plan_of("sort_changelog"))
+    read = {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
     assert read.isdisjoint({"owner", "customer", "quantity", "unit_price", "discount_pct", "line_note"})
     assert "part_number" in read
 

@@ -49,6 +49,13 @@ def test_sparse_cells_land_under_their_headers(spark):
     assert rows_of(rows, "row_seq", "owner", "quote_number") == [(1, "7", None)]
 
 
+def test_a_large_sheet_is_read_to_its_end(spark):
+    parts = [f"P{number}" for number in range(20_000)]
+    book = workbook(REQUIRED, *[["Q1", None, 1, part] for part in parts])
+    lines = sheets.quote_lines(decode_workbooks(files_of(spark, {"a.xlsx": book})))
+    assert_same_rows(lines.select("row_seq", "part_number"), enumerate(parts, start=1))
+
+
 def test_a_sheet_that_breaks_off_gives_no_rows_at_all(spark):
     book = raw_workbook('<row r="1"><c><v>1</v></c></row><row r="2"><c><v>2</v></c></row><row r="3"><c>')
     decoded = decode_workbooks(files_of(spark, {"a.xlsx": book}))

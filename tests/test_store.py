@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from changetrail.errors import ChangeTrailError, MissingInputError
-from changetrail.sources import scratch
-from changetrail.sources.store import Store
+from changetrail.storage import scratch
+from changetrail.storage.store import Store
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
 

@@ -12,8 +12,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changetrail.plans import incremental
-from changetrail.sources import store as store_module
-from changetrail.sources.filesystem import Location
+from changetrail.storage import store as store_module
+from changetrail.storage.filesystem import Location
 from changetrail.streaming import audit_feed, snapshot_feed
 from tests.support.builders import arrow_table, export, feed_row, frame, read_rows, snapshot_lines
 from tests.support.compare import assert_same_rows, rows_of
@@ -77,8 +77,10 @@ def test_stops_and_redeliveries_lose_and_double_nothing(name, interrupted_runs,
 
 
 def test_a_late_snapshot_rewrites_only_its_own_and_its_successors_changes(spark, store):
+    lines = frame(spark, "snapshot_lines", LINES)
+
     def arrive(*exports):
-        snapshot_feed.update_changelog(frame(spark, "snapshot_files", exports), frame(spark, "snapshot_lines", LINES), store)
+        snapshot_feed.update_changelog(frame(spark, "snapshot_files", exports), lines, store)
         return set(store.folders("changelog"))
 
     before, after = arrive(EXPORTS[0], *EXPORTS[2:]), arrive(EXPORTS[1])
@@ -89,7 +91,8 @@ def test_a_late_snapshot_rewrites_only_its_own_and_its_successors_changes(spark,
 
 
 def test_a_late_snapshot_can_leave_its_successor_without_changes(spark, store):
-    lines = frame(spark, "snapshot_lines", snapshot_lines((1, "Q1", "A", None), (2, "Q1", "AB", None), (3, "Q1", "AB", None)))
+    listings = [(1, "Q1", "A", None), (2, "Q1", "AB", None), (3, "Q1", "AB", None)]
+    lines = frame(spark, "snapshot_lines", snapshot_lines(*listings))
     for exports in ([export(1), export(3)], [export(2)]):
         snapshot_feed.update_changelog(frame(spark, "snapshot_files", exports), lines, store)
     assert rows_of(store.read("changelog"), "ts1", "ts2", "part_number") == [("s1", "s2", "B")]
@@ -102,7 +105,8 @@ def test_a_running_stream_takes_old_files_and_keeps_newer_values(spark, store, t
     query = audit_feed.current_values_stream(store).start(str(landing), every="100 milliseconds")
     try:
         query.processAllAvailable()
-        late = deliver(tmp_path / "elsewhere", "raw_changes", [feed_row(2, "Price", "1", "2"), feed_row(3, "Tax", "1", "7")])
+        older_edits = [feed_row(2, "Price", "1", "2"), feed_row(3, "Tax", "1", "7")]
+        late = deliver(tmp_path / "elsewhere", "raw_changes", older_edits)
         os.utime(late, (0, time.time() - 90 * 86_400))
         late.rename(landing / "late.parquet")
         query.processAllAvailable()
