@@ -43,8 +43,7 @@ def _site_histories(store: Store, pages: str, downloads: str) -> None:
 
 def _parse_pages(store: Store, pages: str) -> None:
     """Write the edits of saved pages as one table, noise included."""
-    with store.transaction():
-        store.replace("changes", parse_pages(read_pages(store.spark, pages)))
+    store.replace("changes", parse_pages(read_pages(store.spark, pages)))
 
 
 def _export_pages(store: Store, pages: str) -> None:
@@ -139,8 +138,7 @@ def _run_query(spark: SparkSession, output: str | None, query: Callable[..., Dat
     elif "output" in inspect.signature(query).parameters:
         query(spark, output=output, **arguments)
     else:
-        with Store(spark, output).transaction() as store:
-            store.replace(query.__name__, query(spark, **arguments))
+        Store(spark, output).replace(query.__name__, query(spark, **arguments))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

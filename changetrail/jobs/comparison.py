@@ -56,8 +56,9 @@ def write_changelog(lines: DataFrame, exports: DataFrame, store: Store, file_for
 def write_site_changelogs(archive_files: DataFrame, store: Store, file_format: str = "parquet") -> DataFrame:
     """`write_changelog` for folders of workbooks. Each site is its own archive, ordered by file name."""
     decoded = materialize(decode_workbooks(archive_files.select(*sheets.FILE_KEY, "content")))
-    manifest = materialize(sheets.workbook_manifest(decoded))
+    manifest = sheets.workbook_manifest(decoded)
     lines = sheets.quote_lines(decoded).withColumnRenamed("file_name", "snapshot_id")
     lines = clean_lines(sheets.unite_columns(lines, manifest))
-    snapshots = Snapshots.from_manifest(lines, manifest.withColumnRenamed("file_name", "snapshot_id"), ["site"])
+    workbooks = manifest.selectExpr("site", "file_name AS snapshot_id", "is_valid", "has_status")
+    snapshots = Snapshots.from_manifest(lines, workbooks, series=["site"])
     return _write_comparison(snapshots, sheets.unusable_workbooks(manifest), store, file_format)

@@ -107,6 +107,6 @@ def train_and_score(snapshots: Snapshots, cutoff: str, store: Store) -> None:
     with store.transaction():
         store.drop("model")
         if model is not None:
-            model.save(store.new_folder("model"))
+            store.save("model", model.save)
         store.replace("predictions", score(model, quotes.where(~is_example)).drop("decided_in", *FEATURES))
         store.notes["quality"] = held_out_quality(store.read("predictions"))

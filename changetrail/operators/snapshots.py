@@ -13,6 +13,7 @@ from changetrail.functions.parts import clean_part_number, format_part_set
 from changetrail.functions.text import column_named, has_names, missing_names
 from changetrail.functions.values import nan_to_null
 from changetrail.operators.joins import join_on
+from changetrail.operators.ordered import with_position
 from changetrail.schemas import LINE_HEADERS, QUOTE_KEY, REQUIRED_LINE_HEADERS
 from changetrail.storage.scratch import materialize
 
@@ -43,6 +44,27 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return without_nan(lines).withColumn("part_number", clean_part_number(F.col("part_number")))
 
 
+def _timeline(manifest: DataFrame) -> DataFrame:
+    """The valid snapshots of one archive with their `snapshot_no`, the `previous` one's row and `is_newest`."""
+    order = Window.partitionBy("is_valid").orderBy("snapshot_id")
+    return manifest.where("is_valid").withColumns(
+        {
+            "snapshot_no": F.row_number().over(order),
+            "previous": F.lag(F.struct(*manifest.columns)).over(order),
+            "is_newest": F.lead("snapshot_id").over(order).isNull(),
+        }
+    )
+
+
+def _timelines(manifest: DataFrame, series: Sequence[str]) -> DataFrame:
+    """`_timeline` for many archives, of which one may hold a large share of all files."""
+    numbered = materialize(with_position(manifest.where("is_valid"), series, ["snapshot_id"], "snapshot_no"))
+    place, number, row = [*series, "snapshot_no"], F.col("snapshot_no"), F.struct(*manifest.columns)
+    previous = numbered.select(*series, (number + 1).alias("snapshot_no"), row.alias("previous"))
+    newest = numbered.groupBy(*series).agg(F.max(number).alias("snapshot_no"), F.lit(True).alias("is_newest"))
+    return materialize(numbered.join(previous, place, "left").join(newest, place, "left").fillna({"is_newest": False}))
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """The valid snapshots of an archive, numbered from 1 in `snapshot_id` order as `snapshot_no`.
@@ -59,14 +81,7 @@ class Snapshots:
     @classmethod
     def from_manifest(cls, lines: DataFrame, manifest: DataFrame, series: Sequence[str] = ()) -> Snapshots:
         """Arrange clean lines by a manifest with `snapshot_id`, `is_valid` and `has_status`."""
-        order = Window.partitionBy(*series, "is_valid").orderBy("snapshot_id")
-        timeline = manifest.where("is_valid").withColumns(
-            {
-                "snapshot_no": F.row_number().over(order),
-                "previous": F.lag(F.struct(*manifest.columns)).over(order),
-                "is_newest": F.lead("snapshot_id").over(order).isNull(),
-            }
-        )
+        timeline = _timelines(manifest, series) if series else _timeline(manifest)
         numbers = timeline.select(*series, "snapshot_id", "snapshot_no")
         return cls(timeline, lines.join(numbers, [*series, "snapshot_id"]), tuple(series))
 

@@ -61,20 +61,26 @@ def _overlooked_files(folder: dict) -> Iterator[tuple]:
                 yield path, entry.mtime, stream.read()
 
 
-def _read_files(spark: SparkSession, uris: Sequence[str], with_subfolders: bool = False) -> DataFrame:
-    """The files at or directly in `uris`, and if asked those one folder deeper. `site` is a file's folder."""
+def _scan_overlooked(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> DataFrame:
+    """The files that `_scan` misses, found on the executors. A failed download is often an empty file."""
     folders = spark.createDataFrame([(uri, False) for uri in uris], _FOLDER_SCHEMA)
     if with_subfolders:
         folders = decode_column(folders.select("uri"), "uri", _with_subfolders, _FOLDER_SCHEMA)
         folders = folders.repartition(spark.sparkContext.defaultParallelism, "uri")
-    overlooked = decode_column(folders.select(F.struct("*").alias("folder")), "folder", _overlooked_files, _FILE_SCHEMA)
+    return decode_column(folders.select(F.struct("*").alias("folder")), "folder", _overlooked_files, _FILE_SCHEMA)
+
 
-    roots, depth = "|".join(map(re.escape, uris)), 2 if with_subfolders else 1
-    in_reach = F.col("path").rlike(rf"\A({roots})(/[^/]+){{0,{depth}}}\z")
+def _scan(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> DataFrame:
+    depths = range(3 if with_subfolders else 2)
+    ancestors = F.array(*[F.regexp_replace("path", rf"(/[^/]+){{{depth}}}\z", "") for depth in depths])
     literal_uris = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in uris]
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_uris)
-    files = scan.where(in_reach & (F.col("length") > 0)).drop("length").unionByName(overlooked)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_uris)
+    return files.where(F.arrays_overlap(ancestors, F.lit(list(uris))) & (F.col("length") > 0)).drop("length")
 
+
+def _read_files(spark: SparkSession, uris: Sequence[str], with_subfolders: bool = False) -> DataFrame:
+    """The files at or directly in `uris`, and if asked those one folder deeper. `site` is a file's folder."""
+    files = _scan(spark, uris, with_subfolders).unionByName(_scan_overlooked(spark, uris, with_subfolders))
     steps = F.split("path", "/")
     return files.select(
         F.element_at(steps, -2).alias("site"),

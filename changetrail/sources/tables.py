@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from changetrail.errors import MissingInputError
 from changetrail.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool = False) -> DataFrame:
     """The table `<data_dir>/<name>.parquet` with its declared columns, or with all that it has."""
     reader = spark.read if all_columns else spark.read.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInputError(f"No table {name}.parquet in {data_dir}") from error
+        raise
 
 
 def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:

@@ -11,7 +11,6 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -46,9 +45,15 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder in `parent`, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/changetrail-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -47,8 +48,21 @@ def _partition_value(folder: str) -> str:
     return "" if value == _EMPTY_PARTITION else value
 
 
+@dataclass
+class _Table:
+    """A table's entry in a commit. Its `folders` are relative to `<root>/<table>`."""
+
+    folders: list[str]
+    fields: list[dict] = field(default_factory=list)
+    file_format: str = "parquet"
+    partition_by: str | None = None
+
+
 class Store:
-    """The tables under `root` as of the newest commit. Partition columns are text and never null."""
+    """The tables under `root` as of the newest commit. Partition columns are text and never null.
+
+    Each change is a commit of its own, unless it is made inside a `transaction`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,32 +70,6 @@ class Store:
         self._in_transaction = False
         self._load()
 
-    def _load(self) -> None:
-        log = f"{self.root}/_commits"
-        commits = [name for name in Location(self.spark, log).names() if name.endswith(".json")]
-        newest = json.loads(Location(self.spark, f"{log}/{commits[-1]}").read_text()) if commits else {}
-        self.version: int = newest.get("version", 0)
-        self.notes: dict[str, Any] = newest.get("notes", {})
-        self._tables: dict[str, dict] = newest.get("tables", {})
-
-    @contextmanager
-    def transaction(self) -> Iterator[Store]:
-        """Publish the writes and `notes` made inside the outermost block, or none of them if it raises."""
-        if self._in_transaction:
-            yield self
-            return
-        self._in_transaction = True
-        try:
-            yield self
-            self.version += 1
-            commit = json.dumps({"version": self.version, "notes": self.notes, "tables": self._tables})
-            Location(self.spark, f"{self.root}/_commits/{self.version:010d}.json").create_text(commit)
-        except BaseException:
-            self._load()
-            raise
-        finally:
-            self._in_transaction = False
-
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -92,59 +80,105 @@ class Store:
         """Where the table's current files lie."""
         if name not in self:
             raise MissingInputError(f"No table {name!r} in {self.root}")
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders of replaced, dropped and unfinished writes. Ask only while no job is writing."""
-        live = {(name, folder.split("/")[0]) for name in self for folder in self._tables[name]["folders"]}
-        return [
-            f"{self.root}/{name}/{write}"
-            for name in Location(self.spark, self.root).names()
-            for write in Location(self.spark, f"{self.root}/{name}").names()
-            if write.startswith("write=") and (name, write) not in live
-        ]
+        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].folders]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of the partitions appended to it; the others are not even listed."""
-        folders = [f for f in self.folders(name) if partitions is None or _partition_value(f) in partitions]
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.format(table["format"]).schema(schema).options(**_READ_OPTIONS[table["format"]])
+        folders, table = self.folders(name), self._tables[name]
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_value(folder) in partitions]
+        schema = StructType.fromJson({"fields": table.fields})
+        reader = self.spark.read.format(table.file_format).schema(schema).options(**_READ_OPTIONS[table.file_format])
         rows = reader.option("basePath", f"{self.root}/{name}").load(folders)
-        if column := table["partition_by"]:
-            rows = rows.withColumn(column, F.coalesce(column, F.lit("")))
+        if table.partition_by:
+            rows = rows.withColumn(table.partition_by, F.coalesce(table.partition_by, F.lit("")))
         return rows.selectExpr(*map(quoted, schema.names))
 
     def is_fragmented(self, name: str) -> bool:
         """Whether so many appends have piled up that rewriting the table pays off."""
         return len(self.folders(name)) > MAX_APPENDS
 
-    def new_folder(self, name: str) -> str:
-        """A fresh folder that takes the place of `name`, for the caller to fill, for instance with a model."""
-        self._tables[name] = {"folders": [f"write={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"]}
-        return self.folders(name)[0]
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced, dropped and unfinished writes. Ask only while no job is writing."""
+        live = {(name, folder.split("/")[0]) for name, table in self._tables.items() for folder in table.folders}
+        return [
+            f"{self.root}/{name}/{write}"
+            for name in self._list("")
+            for write in self._list(name)
+            if write.startswith("write=") and (name, write) not in live
+        ]
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish the changes and `notes` made inside the outermost block, or none of them if it raises."""
+        if self._in_transaction:
+            yield
+            return
+        self._in_transaction = True
+        try:
+            yield
+            self._commit()
+        except BaseException:
+            self._load()
+            raise
+        finally:
+            self._in_transaction = False
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
     ) -> None:
         """Make `rows` the whole table. Sorted rows stay sorted across the files, in file name order."""
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-        writer.save(self.new_folder(name), partitionBy=partition_by)
-        self._tables[name].update(schema=rows.schema.jsonValue(), format=file_format, partition_by=partition_by)
+        with self.transaction():
+            self._tables[name] = self._write(name, rows, partition_by, file_format)
 
     def append(
         self, name: str, rows: DataFrame, partition_by: str | None = None, replacing: Collection[str] = ()
     ) -> None:
-        """Add rows to a Parquet table. The partitions in `replacing` lose their earlier rows."""
-        earlier = self._tables.get(name, {"folders": [], "schema": {"fields": []}})
-        self.replace(name, rows, partition_by)
-        table = self._tables[name]
+        """Add rows, and any new columns, to a Parquet table. The partitions in `replacing` lose their earlier rows."""
+        table = self._write(name, rows, partition_by, "parquet")
         if partition_by:
-            written = Location(self.spark, self.folders(name)[0]).names()
-            table["folders"] = [f"{table['folders'][0]}/{f}" for f in written if f.startswith(f"{partition_by}=")]
-        table["folders"] += [f for f in earlier["folders"] if _partition_value(f) not in replacing]
-        table["schema"]["fields"] += [f for f in earlier["schema"]["fields"] if f["name"] not in rows.columns]
+            (write,) = table.folders
+            partitions = [entry for entry in self._list(f"{name}/{write}") if entry.startswith(f"{partition_by}=")]
+            table.folders = [f"{write}/{partition}" for partition in partitions]
+        if earlier := self._tables.get(name):
+            table.folders += [folder for folder in earlier.folders if _partition_value(folder) not in replacing]
+            table.fields += [column for column in earlier.fields if column["name"] not in rows.columns]
+        with self.transaction():
+            self._tables[name] = table
+
+    def save(self, name: str, write_to: Callable[[str], object]) -> None:
+        """Let `write_to` fill a fresh folder that takes the place of `name`, for instance with a model."""
+        folder = self._fresh_folder()
+        write_to(f"{self.root}/{name}/{folder}")
+        with self.transaction():
+            self._tables[name] = _Table([folder])
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if there is one."""
-        self._tables.pop(name, None)
+        with self.transaction():
+            self._tables.pop(name, None)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str) -> _Table:
+        folder = self._fresh_folder()
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+        writer.save(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
+        return _Table([folder], rows.schema.jsonValue()["fields"], file_format, partition_by)
+
+    def _fresh_folder(self) -> str:
+        return f"write={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _list(self, folder: str) -> list[str]:
+        return Location(self.spark, f"{self.root}/{folder}").names()
+
+    def _load(self) -> None:
+        commits = [name for name in self._list("_commits") if name.endswith(".json")]
+        newest = json.loads(Location(self.spark, f"{self.root}/_commits/{commits[-1]}").read_text()) if commits else {}
+        self.version: int = newest.get("version", 0)
+        self.notes: dict[str, Any] = newest.get("notes", {})
+        self._tables = {name: _Table(**entry) for name, entry in newest.get("tables", {}).items()}
+
+    def _commit(self) -> None:
+        self.version += 1
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        commit = json.dumps({"version": self.version, "notes": self.notes, "tables": tables}, indent=1)
+        Location(self.spark, f"{self.root}/_commits/{self.version:010d}.json").create_text(commit)

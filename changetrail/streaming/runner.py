@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changetrail.session import temporary_settings
+from changetrail.storage.scratch import scratch_scope
 from changetrail.storage.store import Store
 
 LAST_BATCH = "last_batch"
@@ -59,8 +60,7 @@ class Stream:
         """Take in what has arrived and stop. The tables exist afterwards even if nothing ever has."""
         self.start(landing).awaitTermination()
         if not self.store.version:
-            with self.store.transaction():
-                self.publish(self.prepare(self.store.spark.createDataFrame([], self.schema)))
+            self.publish(self.prepare(self.store.spark.createDataFrame([], self.schema)))
 
     def backfill(self, rows: DataFrame, arrival: Column, landing: str, deliveries: int = 3) -> None:
         """Take in a stored table of what arrived before the stream existed, in order of the number `arrival`.
@@ -81,6 +81,6 @@ class Stream:
             # Published just before a stop. Spark still has to run the batch to bring its state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.transaction():
+        with scratch_scope(), self.store.transaction():
             self.publish(batch)
             self.store.notes[LAST_BATCH] = batch_no

@@ -61,9 +61,10 @@ def test_a_query_without_output_shows_its_rows(spark, folder, capsys):
     assert "|ann  |1   |Q1 " in capsys.readouterr().out
 
 
-def test_a_missing_input_ends_with_a_message_and_no_output(spark, tmp_path, capsys):
-    assert main(["export-pages", "--pages", f"{tmp_path}/missing", "--output", f"{tmp_path}/output"]) == 1
-    assert "No such file or folder" in capsys.readouterr().err
+@pytest.mark.parametrize("command", ["export-pages --pages", "run snapshot_changelog --data-dir"])
+def test_a_missing_input_ends_with_a_message_and_no_output(spark, tmp_path, capsys, command):
+    assert main([*command.split(), f"{tmp_path}/missing", "--output", f"{tmp_path}/output"]) == 1
+    assert re.search("changetrail: No .*/missing", capsys.readouterr().err)
     assert not list(tmp_path.iterdir())
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -19,8 +21,7 @@ def texts(spark, *values):
 
 
 def test_tables_appear_together_or_not_at_all(spark, store, stop_at_commit):
-    with store.transaction():
-        store.replace("first", texts(spark, "old"))
+    store.replace("first", texts(spark, "old"))
 
     with stop_at_commit(), store.transaction():
         store.replace("first", texts(spark, "new"))
@@ -34,11 +35,9 @@ def test_tables_appear_together_or_not_at_all(spark, store, stop_at_commit):
 
 
 def test_a_replaced_table_stays_readable_for_those_who_opened_it(spark, store):
-    with store.transaction():
-        store.replace("table", texts(spark, "old"))
+    store.replace("table", texts(spark, "old"))
     opened, folders = store.read("table"), store.folders("table")
-    with store.transaction():
-        store.replace("table", opened.union(texts(spark, "new")))
+    store.replace("table", opened.union(texts(spark, "new")))
 
     assert rows_of(opened) == [("old",)]
     assert_same_rows(store.read("table"), [("old",), ("new",)])
@@ -77,8 +76,7 @@ def test_a_later_append_may_bring_new_columns(spark, store):
 def test_csv_keeps_every_value(spark, store):
     awkward = [None, "", " padded ", 'say "hi"', "a,b", "C:\\new\\", "two\nlines", "two\r\nlines", "#1", "null", "📦"]
     rows = [(value, 12345678.9e-12, datetime(2024, 3, 10, 2, 30)) for value in awkward] + [(None, None, None)]
-    with store.transaction():
-        store.replace("table", frame(spark, "text string, number double, time timestamp_ntz", rows), file_format="csv")
+    store.replace("table", frame(spark, "text string, number double, time timestamp_ntz", rows), file_format="csv")
     assert_same_rows(store.read("table"), rows)
 
 
@@ -105,6 +103,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.shared_folder(cluster_session({}))
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    files = scratch.materialize(texts(spark, "a")).inputFiles()
-    assert files and all(scratch.shared_folder(spark) in path for path in files)
+def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    def local_path(uri):
+        return Path(urlparse(uri).path)
+
+    lasting = scratch.materialize(texts(spark, "a"))
+    with scratch.scratch_scope():
+        file = local_path(scratch.materialize(lasting).inputFiles()[0])
+        assert file.exists() and file.is_relative_to(local_path(scratch.shared_folder(spark)))
+    assert not file.exists()
+    assert rows_of(lasting) == [("a",)]
