@@ -87,7 +87,8 @@ def cleaning_outcomes(raw_changes: DataFrame) -> DataFrame:
     )
     first = F.expr("struct(first_outcome AS outcome, 1L AS copies)")
     further = F.expr("if(deliveries > 1, struct('redelivered' AS outcome, deliveries - 1 AS copies), NULL)")
-    judged = cleaned.join(survivors, list(ROW_KEY), "left").withColumn("first_outcome", outcome)
+    # The survivors are nearly as many as the rows, however small the planner takes their few columns to be.
+    judged = cleaned.join(survivors.hint("merge"), list(ROW_KEY), "left").withColumn("first_outcome", outcome)
     return judged.select("raw", "attribute", explode_cases(first, further))
 
 

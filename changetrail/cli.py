@@ -18,6 +18,7 @@ from changetrail.plans.catalog import named_queries
 from changetrail.plans.inputs import Inputs
 from changetrail.session import build_session
 from changetrail.sources.files import read_named_files, read_pages, read_site_files
+from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage.store import Store
 
 SHOWN_ROWS = 20
@@ -28,6 +29,7 @@ _LOCATIONS = {
     "downloads": "a folder with one download folder per site, or a .parquet table of the files",
     "workbooks": "a folder with one archive folder per site, or a .parquet table of the files",
     "zip_files": "zip files, or download folders that hold some",
+    "archived": "the output folder of archive-downloads",
 }
 
 
@@ -53,7 +55,8 @@ def _export_pages(store: Store, pages: str) -> None:
 
 def _compare_workbooks(store: Store, workbooks: str) -> None:
     """Write the collapsed snapshots and the changelog of each site's archive as CSV."""
-    comparison.write_site_changelogs(read_site_files(store.spark, workbooks), store, file_format="csv")
+    decoded = decode_workbooks(read_site_files(store.spark, workbooks))
+    comparison.write_site_changelogs(decoded, store, file_format="csv")
 
 
 def _check_workbooks(store: Store, workbooks: str) -> None:
@@ -81,6 +84,12 @@ def _archive_downloads(store: Store, downloads: str) -> None:
     archive.archive_downloads(read_site_files(store.spark, downloads), store)
 
 
+def _compare_archived(store: Store, archived: str) -> None:
+    """Write the collapsed snapshots and the changelog of the archived downloads as CSV."""
+    decoded = archive.read_archived_workbooks(Store(store.spark, archived))
+    comparison.write_site_changelogs(decoded, store, file_format="csv")
+
+
 _JOBS: dict[str, Callable[..., None]] = {
     "history": _history,
     "site-histories": _site_histories,
@@ -92,6 +101,7 @@ _JOBS: dict[str, Callable[..., None]] = {
     "land-key-reports": _land_key_reports,
     "land-zip-files": _land_zip_files,
     "archive-downloads": _archive_downloads,
+    "compare-archived": _compare_archived,
 }
 
 

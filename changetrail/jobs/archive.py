@@ -92,8 +92,19 @@ def download_log(store: Store) -> DataFrame:
     )
 
 
+def read_archived_workbooks(store: Store) -> DataFrame:
+    """All archive entries in the shape that `decode_workbooks` gives, with the archive name as `file_name`."""
+    entries = _archive_entries(store)
+    rows = join_on(store.read("rows"), entries.select(*DOWNLOAD_KEY, "header"), DOWNLOAD_KEY)
+    return (
+        entries.withColumn("row_seq", F.lit(0))
+        .unionByName(rows, allowMissingColumns=True)
+        .select("site", F.col("archive_name").alias("file_name"), "row_seq", "header", "cells", "row_count")
+        .withColumn("error", F.lit(None).cast("string"))
+    )
+
+
 def read_download(store: Store, site: str, archive_name: str | None) -> DataFrame:
     """`row_seq`, `header` and `cells` of one archived workbook; empty for the first entry's missing predecessor."""
-    is_wanted = (F.col("site") == site) & (F.col("archive_name") == archive_name)
-    entry = _archive_entries(store).where(is_wanted).select(*DOWNLOAD_KEY, "header")
-    return join_on(store.read("rows").where(is_wanted), entry, DOWNLOAD_KEY).select("row_seq", "header", "cells")
+    is_wanted = (F.col("site") == site) & (F.col("file_name") == archive_name)
+    return read_archived_workbooks(store).where(is_wanted).where("row_seq > 0").select("row_seq", "header", "cells")

@@ -9,7 +9,6 @@ from changetrail.jobs.reporting import LOGGED_PROBLEMS, logger, report_problems
 from changetrail.operators import sheets
 from changetrail.operators.changelog import build_changelog, sort_changelog
 from changetrail.operators.snapshots import Snapshots, check_headers, clean_lines
-from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
@@ -53,9 +52,9 @@ def write_changelog(lines: DataFrame, exports: DataFrame, store: Store, file_for
     return _write_comparison(Snapshots.from_exports(lines, exports), invalid_exports(exports), store, file_format)
 
 
-def write_site_changelogs(archive_files: DataFrame, store: Store, file_format: str = "parquet") -> DataFrame:
-    """`write_changelog` for folders of workbooks. Each site is its own archive, ordered by file name."""
-    decoded = materialize(decode_workbooks(archive_files.select(*sheets.FILE_KEY, "content")))
+def write_site_changelogs(decoded_workbooks: DataFrame, store: Store, file_format: str = "parquet") -> DataFrame:
+    """`write_changelog` for decoded workbooks. Each site is its own archive, ordered by file name."""
+    decoded = materialize(decoded_workbooks)
     manifest = sheets.workbook_manifest(decoded)
     lines = sheets.quote_lines(decoded).withColumnRenamed("file_name", "snapshot_id")
     lines = clean_lines(sheets.unite_columns(lines, manifest))

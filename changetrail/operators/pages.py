@@ -82,7 +82,7 @@ def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES) -> DataF
     """The rows of `decode_pages` with the meaning of each table.
 
     - `kind` is 'action' for a table with both labels anywhere in it, 'changes' for one whose first nested
-      table has the grid headers, and 'other' for the rest.
+      table has the grid headers, and 'other' for the rest and for any table without rows.
     - `date_text`, `user_text` and `has_date_label` describe an action table.
     - `edits` holds a changes table's rows, read by position, and `edit_count` their number.
     """
@@ -96,7 +96,8 @@ def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES) -> DataF
         .withColumn("labelled_cells", F.when(shows_user, clean_cell_array(F.col("cells"), escaped)))
         .withColumn(
             "kind",
-            F.when(_shows_both_labels(labelled_cells), ACTION)
+            F.when(F.col("row_count") == 0, OTHER)
+            .when(_shows_both_labels(labelled_cells), ACTION)
             .when(has_names(clean_cell_array(F.col("nested_headers"), escaped), GRID_HEADERS), CHANGES)
             .otherwise(OTHER),
         )

@@ -7,25 +7,22 @@ arrival, through the landing folder `<output>/_landing`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changetrail.functions.dates import epoch_seconds
 from changetrail.jobs import archive, current_state, page_refresh
 from changetrail.operators.joins import hot_values
 from changetrail.plans.inputs import Inputs, open_store
 from changetrail.streaming import audit_feed, page_feed, snapshot_feed
 from changetrail.streaming.runner import Stream
 
-_ARRIVAL_TIMES = {"snapshot_files": "arrived_at", "raw_changes": "received_at", "archive_files": "created_at"}
-
 
-def _run(stream: Stream, landing: str | None, inputs: Inputs, table: str) -> None:
+def _run(stream: Stream, landing: str | None, read_stored: Callable[[], DataFrame], arrival: str) -> None:
     if landing:
         stream.catch_up(landing)
     else:
-        arrival = epoch_seconds(F.col(_ARRIVAL_TIMES[table])) if table in _ARRIVAL_TIMES else F.col("fetch_id")
-        stream.backfill(inputs.table(table), arrival, f"{stream.store.root}/_landing")
+        stream.backfill(read_stored(), arrival, f"{stream.store.root}/_landing")
 
 
 def archive_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +44,7 @@ def incremental_changelog(
 ) -> DataFrame:
     """Keep the changelog current as exports arrive, including late and replayed ones."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(snapshot_feed.changelog_stream(inputs.lines, store), landing, inputs, "snapshot_files")
+    _run(snapshot_feed.changelog_stream(inputs.lines, store), landing, inputs.exports, "arrived_at")
     return store.read("changelog")
 
 
@@ -56,7 +53,7 @@ def merge_current_quotes(
 ) -> DataFrame:
     """Merge arriving exports into the last known state of every quote version, marking those gone."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(snapshot_feed.current_quotes_stream(inputs.lines, store), landing, inputs, "snapshot_files")
+    _run(snapshot_feed.current_quotes_stream(inputs.lines, store), landing, inputs.exports, "arrived_at")
     return store.read("current_quotes")
 
 
@@ -66,7 +63,7 @@ def refresh_change_history(
     """Update a stored change history from refetched pages without parsing the others again."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     page_refresh.load_pages(inputs.pages(), store)
-    _run(page_feed.refetch_stream(store), landing, inputs, "page_refetches")
+    _run(page_feed.refetch_stream(store), landing, inputs.refetches, "fetch_id")
     page_refresh.publish_history(inputs.lookup(), store)
     return store.read("history")
 
@@ -76,7 +73,7 @@ def stream_new_page_changes(
 ) -> DataFrame:
     """Publish each edit on a refetched page once, when it first shows up."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(page_feed.new_edits_stream(inputs.table("history_pages"), store), landing, inputs, "page_refetches")
+    _run(page_feed.new_edits_stream(inputs.table("history_pages"), store), landing, inputs.refetches, "fetch_id")
     return store.read("new_edits")
 
 
@@ -87,7 +84,7 @@ def stream_change_history(
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     arrived = spark.read.schema("transaction_id string").parquet(landing) if landing else inputs.table("raw_changes")
     stream = audit_feed.history_stream(inputs.lookup(), store, hot_values(arrived, "transaction_id"))
-    _run(stream, landing, inputs, "raw_changes")
+    _run(stream, landing, inputs.feed, "received_at")
     return store.read("history")
 
 
@@ -96,7 +93,7 @@ def stream_current_values(
 ) -> DataFrame:
     """Keep the latest value of every field of every transaction current from the audit feed."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(audit_feed.current_values_stream(store), landing, inputs, "raw_changes")
+    _run(audit_feed.current_values_stream(store), landing, inputs.feed, "received_at")
     return audit_feed.read_current_values(store)
 
 
@@ -105,7 +102,7 @@ def stream_daily_edit_counts(
 ) -> DataFrame:
     """Monitor the audit feed: rows per action day and field, and how many of them arrived late."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(audit_feed.daily_counts_stream(store, late_hours), landing, inputs, "raw_changes")
+    _run(audit_feed.daily_counts_stream(store, late_hours), landing, inputs.feed, "received_at")
     return store.read("daily_counts")
 
 
@@ -114,5 +111,5 @@ def stream_workbook_headers(
 ) -> DataFrame:
     """Watch arriving workbooks and report the columns that appear or disappear between exports."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(snapshot_feed.workbook_stream(store), landing, inputs, "archive_files")
+    _run(snapshot_feed.workbook_stream(store), landing, inputs.archive_files, "created_at")
     return snapshot_feed.read_header_changes(store)

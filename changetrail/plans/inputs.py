@@ -29,7 +29,10 @@ class Inputs:
         """The saved history pages. If they are `required`, finding none is an error."""
         if required:
             return read_pages(self.spark, f"{self.data_dir}/history_pages.parquet")
-        return use_all_cores(self.table("history_pages"), "file_name")
+        return use_all_cores(self.table("history_pages"))
+
+    def refetches(self) -> DataFrame:
+        return use_all_cores(self.table("page_refetches"))
 
     def archive_files(self) -> DataFrame:
         return read_site_files(self.spark, f"{self.data_dir}/archive_files.parquet")
@@ -41,7 +44,7 @@ class Inputs:
         return newest_lookup(self.table("key_report_rows"), self.table("key_reports"))
 
     def feed(self) -> DataFrame:
-        return use_all_cores(self.table("raw_changes"), *cleaning.ROW_KEY)
+        return use_all_cores(self.table("raw_changes"))
 
     def edits(self) -> DataFrame:
         return cleaning.edit_log(self.feed())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.jobs import archive, comparison, landing
 from changetrail.plans.inputs import Inputs, open_store
+from changetrail.sources.workbooks import decode_workbooks
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,4 +46,5 @@ def archive_downloads(spark: SparkSession, data_dir: str, output: str | None = N
 
 def snapshot_changelog_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate, collapse and compare the workbooks in every site's archive."""
-    return comparison.write_site_changelogs(Inputs(spark, data_dir).archive_files(), open_store(spark, output))
+    workbooks = decode_workbooks(Inputs(spark, data_dir).archive_files())
+    return comparison.write_site_changelogs(workbooks, open_store(spark, output))

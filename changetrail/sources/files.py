@@ -104,7 +104,7 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     pages = only_pages(files)
     if pages.isEmpty():
         raise MissingInputError(f"No .htm or .html page in {location}")
-    return use_all_cores(pages, "file_name") if is_table else pages
+    return use_all_cores(pages) if is_table else pages
 
 
 def read_site_files(spark: SparkSession, location: str) -> DataFrame:
@@ -114,7 +114,7 @@ def read_site_files(spark: SparkSession, location: str) -> DataFrame:
     """
     uri = _existing_uri(spark, location)
     if uri.endswith(_TABLE_ENDING):
-        return use_all_cores(spark.read.schema(TABLE_SCHEMAS["archive_files"]).parquet(uri), "site", "file_name")
+        return use_all_cores(spark.read.schema(TABLE_SCHEMAS["archive_files"]).parquet(uri))
     return _read_files(spark, [uri], with_subfolders=True)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changetrail.errors import MissingInputError
 from changetrail.schemas import TABLE_SCHEMAS
@@ -20,10 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool
         raise
 
 
-def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; a large scan is left unshuffled.
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a Parquet scan that would leave cores idle; a large scan is left unshuffled.
 
-    Pages and workbooks compress so well that a single split can hold minutes of decoding.
+    Pages and workbooks compress so well that a single row group can hold minutes of decoding.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores <= splits <= 2 * cores:
+        # Splits are cut by bytes, so with few row groups some are empty. Counting them reads only footers.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, "_metadata.row_index") if splits < cores else scan

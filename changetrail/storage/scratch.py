@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.errors import ChangeTrailError
+from changetrail.session import is_local
 from changetrail.storage.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ChangeTrailError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").uri()
     if not context.getCheckpointDir():

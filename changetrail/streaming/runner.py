@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampNTZType
 
-from changetrail.session import temporary_settings
+from changetrail.functions.dates import epoch_seconds
+from changetrail.session import is_local, temporary_settings
 from changetrail.storage.scratch import scratch_scope
 from changetrail.storage.store import Store
 
@@ -25,6 +27,23 @@ _STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged, so on one machine there is one per core rather than Spark's 200."""
+    if is_local(spark):
+        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS
+
+
+def _split_in_order(rows: DataFrame, column: str, pieces: int) -> list[DataFrame]:
+    """The rows in at most `pieces` about even ranges of a number or time that is never null."""
+    is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
+    value = epoch_seconds(F.col(column)) if is_time else F.col(column)
+    (quantiles,) = rows.select(F.percentile_approx(value, [step / pieces for step in range(1, pieces + 1)])).first()
+    cuts = sorted(set((quantiles or [])[:-1]))
+    piece_no = sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(piece_no == number) for number in range(len(cuts) + 1)]
+
+
 @dataclass(frozen=True)
 class Stream:
     """Rows of `schema` go through `prepare`, which may keep state, and then batch by batch to `publish`.
@@ -53,7 +72,7 @@ class Stream:
             .foreachBatch(self._publish_once)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with temporary_settings(spark, _STATE_SETTINGS):
+        with temporary_settings(spark, _stream_settings(spark)):
             return writer.start()
 
     def catch_up(self, landing: str) -> None:
@@ -62,18 +81,14 @@ class Stream:
         if not self.store.version:
             self.publish(self.prepare(self.store.spark.createDataFrame([], self.schema)))
 
-    def backfill(self, rows: DataFrame, arrival: Column, landing: str, deliveries: int = 3) -> None:
-        """Take in a stored table of what arrived before the stream existed, in order of the number `arrival`.
+    def backfill(self, rows: DataFrame, arrival: str, landing: str, deliveries: int = 3) -> None:
+        """Take in a stored table of what arrived before the stream existed, in order of the column `arrival`.
 
         The rows are copied to `landing` unchanged, in about even deliveries that each become visible in turn.
         A table whose files are already in that order needs no copy: its folder can be the landing folder.
         """
-        shares = [step / deliveries for step in range(1, deliveries + 1)]
-        (quantiles,) = rows.select(F.percentile_approx(arrival, shares)).first()
-        cuts = sorted(set((quantiles or [])[:-1]))
-        delivery_no = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        for number in range(len(cuts) + 1):
-            rows.where(delivery_no == number).write.mode("append").parquet(landing)
+        for delivery in _split_in_order(rows, arrival, deliveries):
+            delivery.write.mode("append").parquet(landing)
             self.catch_up(landing)
 
     def _publish_once(self, batch: DataFrame, batch_no: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from pathlib import Path
 
@@ -56,6 +57,18 @@ def test_command(spark, folder, tmp_path, capsys, arguments, table, column, valu
     assert_same_rows(store.read(table).select(column), [(value,) for value in values])
 
 
+def test_a_download_that_is_overwritten_week_by_week_becomes_a_changelog(spark, tmp_path):
+    for week, part in enumerate("AB"):
+        content = workbook(FULL_HEADER[:4], ["Q1", "O1", 1, part])
+        downloads = write_files(tmp_path / "downloads", {"parts.xlsx": content})
+        os.utime(f"{downloads}/parts.xlsx", (0, 1_700_000_000 + week * 604_800))
+        assert main(["archive-downloads", "--downloads", downloads, "--output", f"{tmp_path}/archive"]) == 0
+
+    assert main(["compare-archived", "--archived", f"{tmp_path}/archive", "--output", f"{tmp_path}/out"]) == 0
+    changelog = Store(spark, f"{tmp_path}/out").read("changelog")
+    assert_same_rows(changelog.select("change_type", "part_number"), [("Added", "B"), ("Removed", "A")])
+
+
 def test_a_query_without_output_shows_its_rows(spark, folder, capsys):
     assert main(["run", "most_edited_quotes", "--data-dir", f"{folder}/tables", "--per-owner", "1"]) == 0
     assert "|ann  |1   |Q1 " in capsys.readouterr().out

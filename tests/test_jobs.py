@@ -17,6 +17,7 @@ from changetrail.errors import MissingInputError, NoValidSnapshotError
 from changetrail.jobs import archive, comparison, current_state, history, landing, page_export, page_refresh
 from changetrail.operators.keys import build_lookup
 from changetrail.schemas import HISTORY_COLUMNS, KEY_HEADERS
+from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage import store as store_module
 from changetrail.storage.store import Store
 from tests.support.builders import FULL_HEADER, NOON, export, feed_row, frame, key_tables, page, workbook, zipped
@@ -137,8 +138,9 @@ class TestComparison:
         for job in (comparison.write_collapsed, comparison.write_changelog):
             with pytest.raises(NoValidSnapshotError, match="Quote Number"):
                 job(lines, invalid, store)
+        unreadable = decode_workbooks(frame(spark, "archive_files", [("north", "a.xlsx", NOON, b"")]))
         with pytest.raises(NoValidSnapshotError, match="unreadable"):
-            comparison.write_site_changelogs(frame(spark, "archive_files", [("north", "a.xlsx", NOON, b"")]), store)
+            comparison.write_site_changelogs(unreadable, store)
         assert not Path(store.root).exists()
 
 

@@ -150,11 +150,11 @@ def test_reach_probabilities_by_both_methods(spark, max_dense_states):
     moves = [("a", "a", 50), ("a", "b", 1), ("a", "won", 99), ("b", "a", 1), ("b", "lost", 49), ("b", "trap", 50)]
     moves += [("trap", "pit", 1), ("pit", "trap", 1), ("won", "lost", 1)]
     moves = frame(spark, "state string, via string, weight bigint", moves)
-    rounds = 1 / (1 - 0.01 * 0.01)
+    with_detours = 1 / (1 - 0.01 * 0.01)
     expected = [("a", "won", 0.99), ("a", "lost", 0.0049), ("b", "won", 0.0099), ("b", "lost", 0.49)]
     assert_same_rows(
         reach_probabilities(moves, ["won", "lost"], max_dense_states),
-        [(state, target, chance * rounds) for state, target, chance in expected],
+        [(state, target, chance * with_detours) for state, target, chance in expected],
     )
 
 

@@ -32,6 +32,7 @@ SHAPES = {
     "short and long rows": (ACTION + wrapped(grid(["Note"], [*EDIT, "more"])), [(DATE, "Note", None, None), DATED]),
     "row of placeholders": (ACTION + wrapped(grid(["—", "- nothing -", " "], EDIT)), [DATED]),
     "blank date cell": (action_table("").replace("</tr>", "<td>Action:</td></tr>") + CHANGES, [("Action:", *EDIT)]),
+    "action without row": (ACTION.replace("<tr>", "") + CHANGES, [(None, *EDIT)]),
     "action without date": (ACTION + DATELESS_ACTION + CHANGES, [DATED]),
     "value that quotes both labels": (ACTION + wrapped(grid(EDIT, ["Note", "User:", "Action Date:"])), []),
     "no changes recorded": (ACTION + wrapped(wrapped("No changes recorded for this action")), []),

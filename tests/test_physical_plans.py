@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from changetrail.plans.catalog import named_queries
+from changetrail.session import temporary_settings
+from changetrail.sources.tables import use_all_cores
 
 
 @pytest.fixture
@@ -57,3 +61,12 @@ def test_filters_do_not_repeat_the_cleaning_of_a_cell(plan_of):
 
 def test_a_ranking_is_trimmed_before_its_shuffle(plan_of):
     assert count_nodes(plan_of("most_edited_quotes"), "WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize(("row_groups", "is_spread"), [(1, True), (400, False)])
+def test_a_file_is_shuffled_only_if_its_row_groups_leave_cores_idle(spark, tmp_path, row_groups, is_spread):
+    numbers = pa.table({"number": range(400_000)})
+    pq.write_table(numbers, tmp_path / "a.parquet", row_group_size=len(numbers) // row_groups)
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        scan = spark.read.parquet(str(tmp_path))
+        assert (use_all_cores(scan) is not scan) == is_spread
