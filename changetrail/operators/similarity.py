@@ -1,95 +1,164 @@
-"""A near-best Jaccard partner for each set, without comparing all pairs of a crowd of look-alikes.
+"""A near-best Jaccard partner for each set, without comparing all pairs of a crowd. No partner is missed.
 
 1. Equal sets are recognised by a fingerprint and pair up among themselves; one of them goes on.
-2. Each set is filed under its rarest items only. Two sets that are similar enough must share one of
-   those (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
-3. Under each item, every set is compared with one typical set. In a crowd this finds a good partner in
-   linear time.
-4. Sets that could still do clearly better search exactly for such a partner. Whole classes of sets are
-   ruled out by size and item position before any pair is formed (Xiao, Wang, Lin and Yu, 2008).
+2. Each set goes into the buckets of its rarest items only. Two sets that are similar enough must share
+   one of those (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
+3. In each bucket, every set is compared with two typical sets. In a crowd of near copies this finds a good
+   partner in linear time.
+4. A bucket in which many sets could still do clearly better is split by their next shared item, and step 3
+   is repeated, for as long as that saves work.
+5. Those sets then search their buckets. Whole classes are ruled out by size and item position before a pair
+   is formed (Xiao, Wang, Lin and Yu, 2008), and most pairs by a bitmap (Sandes, Teodoro and Melo, 2020).
+
+An entry of a bucket has the bucket's `signature`, the set's `id`, `size` and `bitmap`, the `position` of the
+signature's last item in the set, and its `reach`: the most items that it can share with a set whose rarest
+shared items are that signature.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators.joins import join_on
 from changetrail.operators.ordered import with_position
 from changetrail.storage.scratch import materialize
 
-_ROUNDING = 1e-9
-
+CROWD_SIZE = 500
 
-def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """Each set's `size`, and the `first` and `last` id among the sets equal to it."""
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)]
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), F.array(*hashes).alias("fingerprint"))
-    sets = sets.where(F.col("size") >= min_size)
+_BITMAP_WORDS = 2
+_MIN_SAVING = 0.1
+_ROUNDING = 1e-9
+_AS_PARTNER = ("id AS partner", "size AS partner_size", "bitmap AS partner_bitmap")
+
+
+def _describe_sets(members: DataFrame, min_size: int) -> DataFrame:
+    """Each set's `size` and `bitmap`, and the `first` and `last` id among the sets equal to it."""
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
+    word, bit = F.pmod(F.xxhash64("item"), _BITMAP_WORDS), F.expr("shiftleft(1L, hash(item) & 63)")
+    bitmap = F.array(*[F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_BITMAP_WORDS)])
+    sets = (
+        members.groupBy("id")
+        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"), bitmap.alias("bitmap"))
+        .where(F.col("size") >= min_size)
+    )
     groups = sets.groupBy("size", "fingerprint").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     return join_on(sets, groups, ["size", "fingerprint"]).drop("fingerprint")
 
 
-def _index_by_rare_items(members: DataFrame, threshold: float) -> DataFrame:
-    """The rarest shared items of each set. `rest` counts the set's items from this one on, rarest first."""
+def _rank_items(members: DataFrame) -> DataFrame:
+    """The items that several sets have, each with its `position` in its set, rarest first."""
     counted = materialize(join_on(members, members.groupBy("item").count(), ["item"]))
-    return (
-        with_position(counted, ["id"], ["count", "item"], "position")
-        .where("count > 1")
-        .selectExpr("item", "id", "size", "size - position + 1 AS rest")
-        .where(F.col("rest") >= F.col("size") * (threshold - _ROUNDING))
-    )
+    return with_position(counted, ["id"], ["count", "item"], "position").where("count > 1").drop("count")
+
 
+def _bitmaps_allow(similarity: Column | float) -> Column:
+    """False only for a pair below that similarity: sets differ in at least as many items as their bitmaps in bits."""
+    differing = sum(F.expr(f"bit_count(bitmap[{i}] ^ partner_bitmap[{i}])") for i in range(_BITMAP_WORDS))
+    return differing * (1 + similarity) <= F.expr("size + partner_size") * (1 - similarity)
 
-def _typical_candidates(index: DataFrame) -> DataFrame:
-    typical = F.max_by(F.struct("id", "size"), F.struct(F.col("rest") / F.col("size"), -F.col("size"), "id"))
-    typicals = index.groupBy("item").agg(typical["id"].alias("partner"), typical["size"].alias("partner_size"))
-    return join_on(index, typicals, ["item"])
 
+def _typical_candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """Each entry with the bucket's set that has the fewest rarer items, and with its smallest set.
+
+    The smallest is as good a partner as any set that shares just the signature and would be lost in a split.
+    """
+    partner = F.struct(*map(F.expr, _AS_PARTNER))
+    plainest = F.min_by(partner, F.expr("struct(-reach / size, size, id)"))
+    smallest = F.min_by(partner, F.struct("size", "id"))
+    typicals = entries.groupBy("signature").agg(F.inline(F.array_distinct(F.array(plainest, smallest))))
+    return join_on(entries, typicals, ["signature"], also=_bitmaps_allow(threshold - _ROUNDING))
 
-def _better_candidates(index: DataFrame, found: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Every pair that could reach `threshold`, or beat a set's partner in `found` by `tolerance`."""
+
+def _with_goal(entries: DataFrame, found: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Add the similarity that a set must not miss as `goal`, and whether the entry `seeks` it in its bucket."""
     goal = F.coalesce(F.col("similarity") + tolerance, F.lit(threshold)) - _ROUNDING
-    seekers = join_on(index, found.select("id", "similarity"), ["id"], "left").withColumn("goal", goal)
-    partners = index.toDF("item", "partner", "partner_size", "partner_rest")
-    class_key = ["item", "partner_size", "partner_rest"]
-    in_reach = F.expr("least(rest, partner_rest) >= goal * (size + partner_size - least(rest, partner_rest))")
-    classes = partners.select(class_key).distinct()
-    reachable = join_on(seekers.where("rest >= goal * size"), classes, ["item"], also=in_reach)
-    return join_on(reachable, partners, class_key)
-
-
-def _similar_pairs(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """The candidates whose exact similarity reaches `threshold`, each in both directions."""
-    pair = ["id", "size", "partner", "partner_size"]
-    sizes_fit = F.least("size", "partner_size") / F.greatest("size", "partner_size") >= threshold
-    pairs = candidates.where("id != partner").where(sizes_fit).select(pair).distinct()
-    items = members.select("id", "item")
-    shared = join_on(join_on(pairs, items, ["id"]), items.toDF("partner", "item"), ["partner", "item"], "semi")
     return (
-        shared.groupBy(pair)
+        join_on(entries, found.select("id", "similarity"), ["id"], "left")
+        .withColumns({"goal": goal, "seeks": F.col("reach") >= goal * F.col("size")})
+        .drop("similarity")
+    )
+
+
+def _split_crowds(
+    entries: DataFrame, ranked: DataFrame, threshold: float, crowd_size: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The entries that stay in their buckets, and those of the finer buckets that replace the others, if any."""
+    pairs = F.expr("count(*) * double(count_if(seeks))").alias("pairs")
+    buckets = entries.groupBy("signature").agg(pairs, F.count_if("seeks").alias("seekers"))
+    crowds = materialize(buckets.where(F.col("seekers") > crowd_size))
+    if crowds.isEmpty():
+        return entries, None
+
+    spare_items = F.floor(F.col("reach") - F.col("size") * (threshold - _ROUNDING))
+    advanced = (
+        join_on(entries, crowds, ["signature"], "semi")
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), spare_items)))
+        .withColumns({"position": F.expr("position + skipped + 1"), "reach": F.expr("reach - skipped")})
+        .withColumn("seeks", F.expr("reach >= goal * size"))
+    )
+    finer = materialize(join_on(advanced, ranked.select("id", "position", "item"), ["id", "position"]))
+
+    finer_buckets = finer.groupBy("signature", "item").agg(pairs)
+    remaining = finer_buckets.groupBy("signature").agg(F.sum("pairs").alias("remaining"))
+    saves_work = F.zeroifnull("remaining") <= F.col("pairs") * (1 - _MIN_SAVING)
+    split = materialize(crowds.join(remaining, "signature", "left").where(saves_work))
+    finer = join_on(finer, split, ["signature"], "semi").withColumn("signature", F.xxhash64("signature", "item"))
+    return join_on(entries, split, ["signature"], "anti"), finer.select(entries.columns)
+
+
+def _remaining_candidates(entries: DataFrame) -> DataFrame:
+    """Every pair in a bucket that could reach the `goal` of its first set."""
+    partners = entries.selectExpr("signature", *_AS_PARTNER, "reach AS partner_reach")
+    class_key = ["signature", "partner_size", "partner_reach"]
+    shared = F.least("reach", "partner_reach")
+    in_reach = shared >= F.col("goal") * (F.expr("size + partner_size") - shared)
+    classes = join_on(entries.where("seeks"), partners.select(class_key).distinct(), ["signature"], also=in_reach)
+    return join_on(classes, partners, class_key, also=_bitmaps_allow(F.col("goal")))
+
+
+def _improve(found: DataFrame, candidates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
+    """Each set's best partner among those `found` and the candidates whose exact similarity reaches `threshold`."""
+    pair, items = ["id", "size", "partner", "partner_size"], ranked.select("id", "item")
+    pairs = candidates.where("id != partner").select(pair).distinct()
+    sizes_fit = F.least("size", "partner_size") / F.greatest("size", "partner_size") >= threshold
+    own_items = join_on(pairs.where(sizes_fit), items, ["id"])
+    similar = (
+        join_on(own_items, items.toDF("partner", "item"), ["partner", "item"], "semi")
+        .groupBy(pair)
         .agg(F.expr("count(*) / (size + partner_size - count(*))").alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .selectExpr("stack(2, id, partner, partner, id) AS (id, partner)", "similarity")
     )
+    best = F.min_by("partner", F.struct(-F.col("similarity"), "partner"))
+    return found.union(similar).groupBy("id").agg(best.alias("partner"), F.max("similarity").alias("similarity"))
 
 
-def _best_partners(pairs: DataFrame) -> DataFrame:
-    partner = F.min_by("partner", F.struct(-F.col("similarity"), "partner"))
-    return pairs.groupBy("id").agg(partner.alias("partner"), F.max("similarity").alias("similarity"))
-
-
-def nearest_sets(members: DataFrame, threshold: float, tolerance: float, min_size: int = 1) -> DataFrame:
+def nearest_sets(
+    members: DataFrame, threshold: float, tolerance: float, min_size: int = 1, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """`id`, `size`, `partner` and exact `similarity`, given (set id, item) rows.
 
     Every set with a partner at or above `threshold` gets one, at most `tolerance` below its best.
     """
     members = materialize(members.toDF("id", "item").distinct())
-    sets = materialize(_group_equal_sets(members, min_size))
-    twins = sets.where("first != last").selectExpr("id", "if(id = first, last, first) AS partner", "1D AS similarity")
-
-    members = materialize(join_on(members, sets.where("id = first").select("id", "size"), ["id"]))
-    index = materialize(_index_by_rare_items(members, threshold))
-    found = materialize(_best_partners(twins.union(_similar_pairs(_typical_candidates(index), members, threshold))))
-    better = _similar_pairs(_better_candidates(index, found, threshold, tolerance), members, threshold)
-    return _best_partners(found.union(better)).join(sets, "id").select("id", "size", "partner", "similarity")
+    sets = materialize(_describe_sets(members, min_size))
+    found = sets.where("first != last").selectExpr("id", "if(id = first, last, first) AS partner", "1D AS similarity")
+
+    different_sets = sets.where("id = first").select("id", "size", "bitmap")
+    ranked = materialize(_rank_items(join_on(members, different_sets, ["id"])))
+    entries = ranked.selectExpr(
+        "xxhash64(item) AS signature", "id", "size", "bitmap", "position", "size - position + 1 AS reach"
+    ).where(F.col("reach") >= F.col("size") * (threshold - _ROUNDING))
+
+    settled = []
+    while entries is not None:
+        found = materialize(_improve(found, _typical_candidates(entries, threshold), ranked, threshold))
+        kept, entries = _split_crowds(_with_goal(entries, found, threshold, tolerance), ranked, threshold, crowd_size)
+        settled.append(kept)
+
+    candidates = _remaining_candidates(_with_goal(reduce(DataFrame.union, settled), found, threshold, tolerance))
+    partners = _improve(found, candidates, ranked, threshold)
+    return partners.join(sets, "id").select("id", "size", "partner", "similarity")

@@ -158,18 +158,28 @@ def test_reach_probabilities_by_both_methods(spark, max_dense_states):
     )
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.1])
-def test_every_set_with_a_close_partner_gets_a_near_best_one(spark, tolerance):
-    random = Random(5)
+def near_copies(random: Random) -> list[set[int]]:
     templates = [random.sample(range(60), size) for size in (5, 7, 10, 10, 20, 30)]
-    sets = [set(random.choice(templates)) ^ set(random.sample(range(70), random.randrange(6))) for _ in range(150)]
+    return [set(random.choice(templates)) ^ set(random.sample(range(70), random.randrange(6))) for _ in range(150)]
+
+
+def small_catalogue(random: Random) -> list[set[int]]:
+    return [set(random.sample(range(22), random.randint(2, 10))) for _ in range(600)]
+
+
+@pytest.mark.parametrize(
+    ("make_sets", "tolerance", "crowd_size"),
+    [(near_copies, 0.0, 500), (near_copies, 0.1, 500), (near_copies, 0.1, 8), (small_catalogue, 0.1, 4)],
+)
+def test_every_set_with_a_close_partner_gets_a_near_best_one(spark, make_sets, tolerance, crowd_size):
+    sets = make_sets(Random(5))
 
     def similarity(a: int, b: int) -> float:
         return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
     best = {a: max(similarity(a, b) for b in range(len(sets)) if b != a) for a in range(len(sets))}
     members = frame(spark, "id bigint, item bigint", [(a, item) for a, items in enumerate(sets) for item in items])
-    found = rows_of(nearest_sets(members, threshold=0.7, tolerance=tolerance))
+    found = rows_of(nearest_sets(members, threshold=0.7, tolerance=tolerance, crowd_size=crowd_size))
 
     assert sorted(row[0] for row in found) == [a for a in best if best[a] >= 0.7]
     for a, size, partner, value in found:
