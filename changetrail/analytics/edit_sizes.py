@@ -22,7 +22,7 @@ def relative_changes(edits: DataFrame) -> DataFrame:
     )
 
 
-def size_quantiles(edits: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def size_quantiles(edits: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per field, the 5th, 50th and 95th percentile of the changes, with a rank error of 1/`accuracy`."""
     quantiles = F.percentile_approx("change", [0.05, 0.5, 0.95], accuracy)
     named = [quantiles[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])]

@@ -34,7 +34,11 @@ def part_presence(snapshots: Snapshots) -> DataFrame:
 
 
 def part_runs(snapshots: Snapshots) -> DataFrame:
-    """Each unbroken stay of a part on a quote version, from snapshot `from_no` up to but not in `until_no`."""
+    """Each unbroken stay of a part on a quote version, from snapshot `from_no` up to but not in `until_no`.
+
+    Held in [1, 2, 5], the following numbers are [2, 3, 6]. Stays start at the numbers only in the first
+    list, 1 and 5, and end at those only in the second, 3 and 6.
+    """
     following = F.transform("held_in", lambda number: number + 1)
     runs = F.arrays_zip(F.array_except("held_in", "following"), F.array_except("following", "held_in"))
     presence = part_presence(snapshots).withColumn("following", following)

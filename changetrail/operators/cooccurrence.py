@@ -33,9 +33,10 @@ def _count_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
 def _count_with_lookups(members: DataFrame, min_together: int, block_size: int) -> DataFrame:
     """Count pairs without ever expanding the `min_together` - 1 largest oversized baskets of an item.
 
-    Those baskets alone cannot make a pair frequent, so each frequent pair turns up in a smaller one. The
-    shared baskets it was not counted in are all on the list of the item whose list reaches further down,
-    and are settled by looking the other item up in them.
+    Those baskets alone cannot make a pair frequent, so each frequent pair still turns up in a smaller one,
+    with a count that may be too low. A shared basket was missed if either item set it aside. As both items
+    rank baskets alike, every such basket was set aside by the item whose smallest set-aside basket is the
+    smaller, so looking up the other item in that item's few baskets completes the count.
     """
     oversized = members.where(F.col("basket.size") > block_size)
     set_aside = materialize(top_rows(oversized, ["item"], [F.desc("basket")], min_together - 1))

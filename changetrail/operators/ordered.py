@@ -4,6 +4,10 @@ An ordinary window sends all rows of a key to one task. Here Spark's range parti
 sorted rows into even slices, so a hot key spans many of them. Each function works inside the slices and
 then lets only the few rows at their edges meet, to carry what is needed across the cuts.
 
+    rows of one key:  a b c d | e f g h | i j k
+    inside a slice:   each row sees its neighbours, except across a cut
+    across slices:    a     d   e     h   i   k     so e finds d, and i finds h
+
 Results do not depend on where the cuts fall, and a retried task routes its rows by the same bounds.
 `order` must be unique within a key.
 """
@@ -92,7 +96,14 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return parts.withColumn(name, F.coalesce("_local", "_earlier")).drop("_local", "_earlier")
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column, name: str
+) -> DataFrame:
+    """Add as `name` the sum of the never-null `value` over the key's rows up to and including each."""
+    parts = _accumulate(rows, keys, order, value, F.sum)
+    return parts.withColumn(name, F.col("_local") + F.zeroifnull("_earlier")).drop("_local", "_earlier")
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Add as `name` each row's position in its key, from 1, like `row_number`."""
-    parts = _accumulate(rows, keys, order, F.lit(1), F.sum)
-    return parts.withColumn(name, F.col("_local") + F.zeroifnull("_earlier")).drop("_local", "_earlier")
+    return with_running_total(rows, keys, order, F.lit(1), name)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators.joins import join_on
+from changetrail.operators.ordered import with_running_total
 from changetrail.storage.scratch import materialize
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], accuracy: int = 100_000
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], accuracy: int = 1_000
 ) -> DataFrame:
     """Per key and for each named percent, the least `value` with that share of the values at or below it.
 
@@ -24,21 +25,20 @@ def exact_quantiles(
     rows = rows.where(F.col(value).isNotNull()).select(*keys, value)
     margin = 3 / accuracy
     shares = [min(1.0, max(0.0, p / 100 + shift)) for p in percents.values() for shift in (-margin, margin)]
-    sketches = rows.groupBy(*keys).agg(F.percentile_approx(value, shares, accuracy).alias("bounds"))
+    sketches = rows.groupBy(*keys).agg(
+        F.percentile_approx(value, shares, accuracy).alias("bounds"), F.count("*").alias("total")
+    )
 
     bounds = F.col("bounds")
     clamped = [F.greatest(bounds[2 * i], F.least(value, bounds[2 * i + 1])) for i in range(len(percents))]
     histogram = (
         join_on(rows, materialize(sketches), keys)
-        .select(*keys, F.posexplode(F.array(*clamped)).alias("bracket", "point"))
-        .groupBy(*keys, "bracket", "point")
+        .select(*keys, "total", F.posexplode(F.array(*clamped)).alias("bracket", "point"))
+        .groupBy(*keys, "total", "bracket", "point")
         .count()
     )
 
-    bracket = Window.partitionBy(*keys, "bracket")
-    cumulative = histogram.withColumns(
-        {"so_far": F.sum("count").over(bracket.orderBy("point")), "total": F.sum("count").over(bracket)}
-    )
+    cumulative = with_running_total(histogram, [*keys, "bracket"], ["point"], F.col("count"), "so_far")
     return cumulative.groupBy(*keys).agg(
         *[
             F.min(F.when(F.expr(f"bracket = {i} AND so_far * 100 >= total * {percent}"), F.col("point"))).alias(name)

@@ -53,7 +53,8 @@ def merge_current_quotes(
 ) -> DataFrame:
     """Merge arriving exports into the last known state of every quote version, marking those gone."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(snapshot_feed.current_quotes_stream(inputs.lines, store), landing, inputs.exports, "arrived_at")
+    stream = snapshot_feed.current_quotes_stream(lambda: inputs.table("snapshot_lines"), store)
+    _run(stream, landing, inputs.exports, "arrived_at")
     return store.read("current_quotes")
 
 

@@ -11,8 +11,8 @@ from changetrail.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool = False) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet` with its declared columns, or with all that it has."""
-    reader = spark.read if all_columns else spark.read.schema(TABLE_SCHEMAS[name])
+    """The table `<data_dir>/<name>.parquet` with its declared columns, or with all that any of its files has."""
+    reader = spark.read.option("mergeSchema", True) if all_columns else spark.read.schema(TABLE_SCHEMAS[name])
     try:
         return reader.parquet(f"{data_dir}/{name}.parquet")
     except AnalysisException as error:

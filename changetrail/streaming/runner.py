@@ -38,7 +38,8 @@ def _split_in_order(rows: DataFrame, column: str, pieces: int) -> list[DataFrame
     """The rows in at most `pieces` about even ranges of a number or time that is never null."""
     is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
     value = epoch_seconds(F.col(column)) if is_time else F.col(column)
-    (quantiles,) = rows.select(F.percentile_approx(value, [step / pieces for step in range(1, pieces + 1)])).first()
+    shares = [step / pieces for step in range(1, pieces + 1)]
+    (quantiles,) = rows.select(F.percentile_approx(value, shares, accuracy=100)).first()
     cuts = sorted(set((quantiles or [])[:-1]))
     piece_no = sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
     return [rows.where(piece_no == number) for number in range(len(cuts) + 1)]

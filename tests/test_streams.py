@@ -102,7 +102,7 @@ def test_a_running_stream_takes_old_files_and_keeps_newer_values(spark, store, t
     monkeypatch.setattr(store_module, "MAX_APPENDS", 1)
     landing, settings = tmp_path / "landing", spark.conf.getAll
     deliver(landing, "raw_changes", [feed_row(1, "Price", "2", "3", date="2024-02-01 09:00")])
-    query = audit_feed.current_values_stream(store).start(str(landing), every="100 milliseconds")
+    query = audit_feed.current_values_stream(store).start(str(landing), every="100 milliseconds", files_per_batch=1)
     try:
         query.processAllAvailable()
         older_edits = [feed_row(2, "Price", "1", "2"), feed_row(3, "Tax", "1", "7")]
