@@ -45,9 +45,9 @@ def actions(pages: DataFrame) -> DataFrame:
             F.col("action.user_text").alias("action_user"),
             F.col("action.date_text").alias("action_date_raw"),
         )
-        .agg(F.sum("edit_count").alias("edits"))
-        .withColumns({"action_ts": lenient_timestamp(F.col("action_date_raw")), "change_count": F.col("edits")})
-        .drop("edits")
+        .agg(F.sum("edit_count").alias("change_count"))
+        .withColumn("action_ts", lenient_timestamp(F.col("action_date_raw")))
+        .select("file_name", "table_seq", "action_user", "action_date_raw", "action_ts", "change_count")
     )
 
 

@@ -24,7 +24,7 @@ def quotes_per_part(snapshots: Snapshots) -> DataFrame:
     # The hash skips nulls, so it is told where they are.
     quote = F.xxhash64(*snapshots.key, *[F.col(name).isNull() for name in snapshots.key])
     return (
-        snapshots.describe(snapshots.part_lines(), "snapshot_no", captured_at="captured_at")
+        snapshots.annotate(snapshots.part_lines(), "snapshot_no", captured_at="captured_at")
         .groupBy("part_number", month_of(F.col("captured_at")).alias("month"))
         .agg(F.hll_sketch_agg(quote).alias("sketch"))
         .withColumn("month", F.explode(F.array("month", F.lit(None))))

@@ -47,7 +47,7 @@ def status_disagreements(snapshots: Snapshots, edits: DataFrame, lookup: DataFra
     )
 
     states = snapshots.states("status")
-    states = snapshots.describe(states, "snapshot_no", snapshot_id="snapshot_id", captured_at="captured_at")
+    states = snapshots.annotate(states, "snapshot_no", snapshot_id="snapshot_id", captured_at="captured_at")
     so_far = Window.partitionBy("transaction_id").orderBy("captured_at")
     return (
         join_on(lookup, states, QUOTE_KEY)

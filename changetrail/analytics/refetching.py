@@ -19,7 +19,7 @@ def _closed_quotes(snapshots: Snapshots) -> DataFrame:
     states = snapshots.states("status").where("status IS NOT NULL")
     is_closed = F.col("status").isin(*CLOSED_STATUSES)
     return (
-        snapshots.describe(states, "snapshot_no", captured_at="captured_at")
+        snapshots.annotate(states, "snapshot_no", captured_at="captured_at")
         .groupBy(*QUOTE_KEY)
         .agg(
             F.max_by(is_closed, "snapshot_no").alias("is_closed"),

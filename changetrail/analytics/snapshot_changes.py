@@ -84,8 +84,8 @@ def value_bridge(snapshots: Snapshots) -> DataFrame:
 
 def presence_intervals(snapshots: Snapshots) -> DataFrame:
     """The archive compressed into the intervals during which each part was on each quote version."""
-    runs = snapshots.describe(part_runs(snapshots), "from_no", from_snapshot="snapshot_id")
-    runs = snapshots.describe(runs, "until_no", until_snapshot="snapshot_id")
+    runs = snapshots.annotate(part_runs(snapshots), "from_no", from_snapshot="snapshot_id")
+    runs = snapshots.annotate(runs, "until_no", until_snapshot="snapshot_id")
     length = F.expr("bigint(until_no - from_no)").alias("snapshot_count")
     return runs.select(*snapshots.key, "part_number", "from_snapshot", "until_snapshot", length)
 
@@ -128,7 +128,7 @@ def continuing_changes(snapshots: Snapshots) -> DataFrame:
     """
     key = snapshots.key
     states = snapshots.states("status")
-    sightings = snapshots.describe(states, "snapshot_no", ts2="snapshot_id", has_status="has_status")
+    sightings = snapshots.annotate(states, "snapshot_no", ts2="snapshot_id", has_status="has_status")
     sighting = F.struct("snapshot_no", "ts2", "status", "has_status")
     steps = materialize(
         sightings.withColumn("old", F.lag(sighting).over(Window.partitionBy(key).orderBy("snapshot_no")))
@@ -195,7 +195,7 @@ def stale_quotes(snapshots: Snapshots, min_idle_days: int = 28) -> DataFrame:
     """Open quotes in the newest snapshot whose parts and status have not changed for `min_idle_days`."""
     key = snapshots.key
     steps = align(snapshots.states("status", "owner"), key)
-    steps = snapshots.describe(steps, "snapshot_no", has_status="has_status", had_status="previous.has_status")
+    steps = snapshots.annotate(steps, "snapshot_no", has_status="has_status", had_status="previous.has_status")
     status_changed = F.expr("has_status AND had_status AND old.status IS DISTINCT FROM new.status")
     quotes = steps.groupBy(key).agg(
         F.max_by(F.struct("new.status", "new.owner"), "new.snapshot_no").alias("latest"),
@@ -203,7 +203,7 @@ def stale_quotes(snapshots: Snapshots, min_idle_days: int = 28) -> DataFrame:
         F.max("new.snapshot_no").alias("last_no"),
         F.max(F.when(status_changed, F.col("snapshot_no"))).alias("status_no"),
     )
-    quotes = snapshots.describe(quotes, "last_no", is_listed="is_newest", now="captured_at")
+    quotes = snapshots.annotate(quotes, "last_no", is_listed="is_newest", now="captured_at")
     status = F.col("latest.status")
     open_quotes = quotes.where(F.col("is_listed") & (status.isNull() | ~status.isin(*CLOSED_STATUSES)))
 
@@ -211,7 +211,7 @@ def stale_quotes(snapshots: Snapshots, min_idle_days: int = 28) -> DataFrame:
     since_no = F.greatest("first_no", "status_no", "parts_no")
     idle = join_on(open_quotes, part_changes, key, "left").withColumn("since_no", since_no)
     return (
-        snapshots.describe(idle, "since_no", unchanged_since="snapshot_id", since="captured_at")
+        snapshots.annotate(idle, "since_no", unchanged_since="snapshot_id", since="captured_at")
         .select(*key, "latest.*", "unchanged_since", F.expr("datediff(date(now), date(since))").alias("idle_days"))
         .where(F.col("idle_days") >= min_idle_days)
     )

@@ -99,8 +99,8 @@ def reappearances(snapshots: Snapshots) -> DataFrame:
     )
     parts = match_parts(snapshots.lines, gaps, key, snapshot_no=("last_no", "returned_no"))
     gaps = parts.groupBy(gaps.columns).agg(F.expr("every(part_number IS NULL OR in_old = in_new)").alias("same_parts"))
-    gaps = snapshots.describe(gaps, "last_no", last_seen="snapshot_id")
-    gaps = snapshots.describe(gaps, "returned_no", returned_in="snapshot_id")
+    gaps = snapshots.annotate(gaps, "last_no", last_seen="snapshot_id")
+    gaps = snapshots.annotate(gaps, "returned_no", returned_in="snapshot_id")
     return gaps.select(*key, "last_seen", "returned_in", "missed_snapshots", "same_parts")
 
 

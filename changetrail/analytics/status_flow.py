@@ -74,8 +74,8 @@ def snapshot_intervals(snapshots: Snapshots) -> DataFrame:
         .groupBy(*snapshots.key, "status", "run")
         .agg(F.min("snapshot_no").alias("from_no"), (F.max("snapshot_no") + 1).alias("until_no"))
     )
-    runs = snapshots.describe(runs, "from_no", from_snapshot="snapshot_id", valid_from="captured_at")
-    runs = snapshots.describe(runs, "until_no", until_snapshot="snapshot_id", valid_to="captured_at")
+    runs = snapshots.annotate(runs, "from_no", from_snapshot="snapshot_id", valid_from="captured_at")
+    runs = snapshots.annotate(runs, "until_no", until_snapshot="snapshot_id", valid_to="captured_at")
     length = F.expr("bigint(until_no - from_no)").alias("snapshot_count")
     return runs.select(*snapshots.key, "status", "from_snapshot", "until_snapshot", "valid_from", "valid_to", length)
 

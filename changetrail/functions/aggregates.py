@@ -14,6 +14,11 @@ def first_non_null(name: str) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), F.col("row_seq"))).alias(name)
 
 
+def part_set() -> Column:
+    """The aggregate that gathers the distinct part numbers in code point order; empty if there are none."""
+    return F.sort_array(F.collect_set("part_number"))
+
+
 def row_block() -> Column:
     """The block of 64 positions that a row's `row_seq` falls in. Group by it to use `distinct_rows`."""
     return F.shiftright("row_seq", 6).alias("row_block")

@@ -9,14 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.functions.aggregates import first_non_null, part_set
+from changetrail.operators.joins import join_on
 from changetrail.operators.keys import build_lookup
-from changetrail.operators.snapshots import Snapshots, check_headers
+from changetrail.operators.snapshots import check_headers, clean_lines
 from changetrail.schemas import QUOTE_COLUMNS, QUOTE_KEY
+from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
 STATE_COLUMNS = ("parts", "status", "owner")
 
 
+def _last_sightings(lines: DataFrame) -> DataFrame:
+    """Where each quote version was seen, and its state. Its parts are gathered only in the last snapshot."""
+    seen = materialize(
+        lines.select(*QUOTE_KEY, "snapshot_id")
+        .distinct()
+        .groupBy(*QUOTE_KEY)
+        .agg(
+            F.min("snapshot_id").alias("first_seen"),
+            F.max("snapshot_id").alias("last_seen"),
+            F.count("*").alias("snapshot_count"),
+        )
+    )
+    return (
+        join_on(clean_lines(lines).withColumnRenamed("snapshot_id", "last_seen"), seen, [*QUOTE_KEY, "last_seen"])
+        .groupBy(seen.columns)
+        .agg(part_set().alias("parts"), first_non_null("status"), first_non_null("owner"))
+    )
+
+
 def merge_snapshots(exports: DataFrame, lines: DataFrame, store: Store) -> None:
     """Merge the valid exports not merged before into `current_quotes`, one row per quote version ever seen.
 
@@ -29,11 +51,7 @@ def merge_snapshots(exports: DataFrame, lines: DataFrame, store: Store) -> None:
     if not new_ids and "current_quotes" in store:
         return
 
-    new_lines = lines.where(F.col("snapshot_id").isin(new_ids))
-    snapshots = Snapshots.from_exports(new_lines, exports.dropDuplicates(["snapshot_id"]))
-    sightings = snapshots.collapse().selectExpr(
-        *QUOTE_KEY, *STATE_COLUMNS, "snapshot_id AS first_seen", "snapshot_id AS last_seen", "1L AS snapshot_count"
-    )
+    sightings = _last_sightings(lines.where(F.col("snapshot_id").isin(new_ids)))
     if "current_quotes" in store:
         sightings = sightings.unionByName(store.read("current_quotes").drop("is_listed"))
     quotes = sightings.groupBy(*QUOTE_KEY).agg(
@@ -59,7 +77,8 @@ def _merge_report(report_rows: DataFrame, name: str, known: DataFrame | None) ->
     )
     if known is None:
         return listed
-    quote = F.struct(*QUOTE_COLUMNS)
+    # A transaction has at most two rows here, the stored one and the report's.
+    rows_differ = F.min(F.struct(*QUOTE_COLUMNS)) != F.max(F.struct(*QUOTE_COLUMNS))
     return (
         listed.unionByName(known.withColumn("is_current", F.lit(False)))
         .groupBy("transaction_id")
@@ -67,7 +86,7 @@ def _merge_report(report_rows: DataFrame, name: str, known: DataFrame | None) ->
             *[F.max_by(column, "is_current").alias(column) for column in QUOTE_COLUMNS],
             F.min_by("first_report", "is_current").alias("first_report"),
             F.max_by("last_report", "is_current").alias("last_report"),
-            (F.sum("change_count") + (F.min(quote) != F.max(quote)).cast("int")).alias("change_count"),
+            (F.sum("change_count") + rows_differ.cast("int")).alias("change_count"),
             F.max("is_current").alias("is_current"),
         )
     )

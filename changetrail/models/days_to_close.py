@@ -28,7 +28,7 @@ def open_sightings(snapshots: Snapshots, cutoff: str) -> DataFrame:
     snapshot before it. Only `actual_days` looks beyond the cutoff; it is there to measure the error.
     """
     is_past = F.col("snapshot_id") < cutoff
-    states = snapshots.describe(snapshots.states("status"), "snapshot_no", snapshot_id="snapshot_id", at="captured_at")
+    states = snapshots.annotate(snapshots.states("status"), "snapshot_no", snapshot_id="snapshot_id", at="captured_at")
     quote = Window.partitionBy(snapshots.key)
     sighting = F.struct("snapshot_id", "at")
     states = states.withColumns(

@@ -28,7 +28,7 @@ def _ever_held(snapshots: Snapshots) -> DataFrame:
     last_line = F.max(F.struct("snapshot_no", "row_seq")).alias("line")
     parts = snapshots.part_lines().groupBy(*snapshots.key, "part_number").agg(last_line)
     parts = parts.withColumn("last_no", F.col("line.snapshot_no"))
-    return snapshots.describe(parts, "last_no", is_held="is_newest").drop("last_no")
+    return snapshots.annotate(parts, "last_no", is_held="is_newest").drop("last_no")
 
 
 def learn_rules(snapshots: Snapshots, ever_held: DataFrame, min_confidence: float = 0.02) -> DataFrame:

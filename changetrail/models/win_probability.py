@@ -54,7 +54,7 @@ def describe_quotes(snapshots: Snapshots) -> DataFrame:
     )
     decided = snapshots.states("status").where(F.col("status").isin(WON, LOST))
     decisions = (
-        snapshots.describe(decided, "snapshot_no", snapshot_id="snapshot_id")
+        snapshots.annotate(decided, "snapshot_no", snapshot_id="snapshot_id")
         .groupBy(snapshots.key)
         .agg(F.min_by("status", "snapshot_id").alias("outcome"), F.min("snapshot_id").alias("decided_in"))
     )

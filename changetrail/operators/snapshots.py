@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changetrail.functions.aggregates import first_non_null
+from changetrail.functions.aggregates import first_non_null, part_set
 from changetrail.functions.parts import clean_part_number, format_part_set
 from changetrail.functions.text import column_named, has_names, missing_names
 from changetrail.functions.values import nan_to_null
@@ -116,7 +116,7 @@ class Snapshots:
         """The rows whose `snapshot_no` ends a pair, with that pair's `ts1`, `ts2` and `columns`."""
         return rows.join(self.pairs(*columns), [*self.series, "snapshot_no"])
 
-    def describe(self, rows: DataFrame, number: str, **names: str) -> DataFrame:
+    def annotate(self, rows: DataFrame, number: str, **names: str) -> DataFrame:
         """Add timeline columns of the snapshot numbered by column `number`, as `new_name="column"`."""
         details = [F.col(column).alias(name) for name, column in names.items()]
         timeline = self.timeline.select(*self.series, F.col("snapshot_no").alias(number), *details)
@@ -151,11 +151,10 @@ class Snapshots:
     def collapse(self) -> DataFrame:
         """Like `states` for all columns of the lines, known or not, plus the quote's set of parts.
 
-        This is the one result that needs a quote's parts in a single row. Comparisons do not use it.
+        This needs all parts of a quote in a single row, so comparisons do not use it.
         """
         group = [*self.series, "snapshot_id", *QUOTE_KEY]
         fields = [name for name in self.lines.columns if name not in (*group, "snapshot_no", "row_seq", "part_number")]
-        parts = F.sort_array(F.collect_set("part_number"))
         return self.lines.groupBy(*group).agg(
-            parts.alias("parts"), format_part_set(parts).alias("parts_text"), *map(first_non_null, fields)
+            part_set().alias("parts"), format_part_set(part_set()).alias("parts_text"), *map(first_non_null, fields)
         )

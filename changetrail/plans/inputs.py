@@ -23,6 +23,7 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str, all_columns: bool = False) -> DataFrame:
+        """One input table as it is stored."""
         return read_table(self.spark, self.data_dir, name, all_columns)
 
     def pages(self, required: bool = False) -> DataFrame:
@@ -32,24 +33,31 @@ class Inputs:
         return use_all_cores(self.table("history_pages"))
 
     def refetches(self) -> DataFrame:
+        """The pages that were fetched after those were saved."""
         return use_all_cores(self.table("page_refetches"))
 
     def archive_files(self) -> DataFrame:
+        """The files of every site's archive folder."""
         return read_site_files(self.spark, f"{self.data_dir}/archive_files.parquet")
 
     def downloads(self) -> DataFrame:
+        """The files of every site's download folder."""
         return read_site_files(self.spark, f"{self.data_dir}/download_files.parquet")
 
     def lookup(self) -> DataFrame:
+        """The quote of each Sales transaction, by the newest key report."""
         return newest_lookup(self.table("key_report_rows"), self.table("key_reports"))
 
     def feed(self) -> DataFrame:
+        """The uncleaned audit rows."""
         return use_all_cores(self.table("raw_changes"))
 
     def edits(self) -> DataFrame:
+        """The feed's distinct edits per transaction."""
         return cleaning.edit_log(self.feed())
 
     def feed_history(self) -> DataFrame:
+        """The feed's change history, unsorted."""
         return cleaning.build_history(cleaning.clean_feed(self.feed()), self.lookup())
 
     def lines(self) -> DataFrame:
@@ -57,9 +65,11 @@ class Inputs:
         return self.table("snapshot_lines", all_columns=True)
 
     def exports(self) -> DataFrame:
+        """The finished exports with their headers."""
         return self.table("snapshot_files")
 
     def snapshots(self) -> Snapshots:
+        """The valid snapshots in order, with their clean lines."""
         return Snapshots.from_exports(self.table("snapshot_lines"), self.exports())
 
 

@@ -67,7 +67,7 @@ def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take for each quote version and snapshot the first non-null value of every descriptive column."""
     snapshots = Inputs(spark, data_dir).snapshots()
     fields = [name for name in LINE_HEADERS if name not in (*QUOTE_KEY, "part_number")]
-    states = snapshots.describe(snapshots.states(*fields), "snapshot_no", snapshot_id="snapshot_id")
+    states = snapshots.annotate(snapshots.states(*fields), "snapshot_no", snapshot_id="snapshot_id")
     return states.select("snapshot_id", *QUOTE_KEY, *fields)
 
 
