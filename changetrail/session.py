@@ -19,6 +19,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages and workbooks are small files. The default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # Let every batch of a stream reuse the code that was generated and compiled for the one before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Checkpoints are only needed while the job that made them runs.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.

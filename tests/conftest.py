@@ -21,7 +21,6 @@ def spark():
         "spark.driver.memory": "3g",
         # Test jobs are too short for the optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with daylight saving, which must have no effect on any result.
