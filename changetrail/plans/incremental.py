@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changetrail.jobs import archive, current_state, page_refresh
 from changetrail.operators.joins import hot_values
 from changetrail.plans.inputs import Inputs, open_store
+from changetrail.storage.filesystem import existing_uri
 from changetrail.streaming import audit_feed, page_feed, snapshot_feed
 from changetrail.streaming.runner import Stream
 
@@ -83,7 +84,10 @@ def stream_change_history(
 ) -> DataFrame:
     """Enrich, filter and de-duplicate audit rows as they arrive."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    arrived = spark.read.schema("transaction_id string").parquet(landing) if landing else inputs.table("raw_changes")
+    if landing:
+        arrived = spark.read.schema("transaction_id string").parquet(existing_uri(spark, landing))
+    else:
+        arrived = inputs.table("raw_changes")
     stream = audit_feed.history_stream(inputs.lookup(), store, hot_values(arrived, "transaction_id"))
     _run(stream, landing, inputs.feed, "received_at")
     return store.read("history")

@@ -1,6 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for.
 
-The library gives the same results on any session; these settings only affect speed.
+The library works on any session. Apart from the zone in which file times are read, these only affect speed.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.decoding import decode_column
 from changetrail.sources.html_tables import only_pages
 from changetrail.sources.tables import use_all_cores
-from changetrail.storage.filesystem import Location
+from changetrail.storage.filesystem import existing_uri
 
 _TABLE_ENDING = ".parquet"
 _FOLDER_SCHEMA = "uri string, is_hidden boolean"
@@ -27,13 +27,6 @@ _HIDDEN_PREFIXES = ("_", ".")
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
-def _existing_uri(spark: SparkSession, path: str) -> str:
-    location = Location(spark, path)
-    if not location.exists():
-        raise MissingInputError(f"No such file or folder: {path}")
-    return location.uri()
-
-
 def _entries(uri: str) -> Iterator[tuple[str, fs.FileSystem, fs.FileInfo]]:
     """What a folder holds, or the file itself, each with its URI."""
     file_system, path = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
@@ -95,7 +88,7 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
 
     Finding no page is an error, or a failed download would replace a good history with an empty one.
     """
-    uri = _existing_uri(spark, location)
+    uri = existing_uri(spark, location)
     is_table = uri.endswith(_TABLE_ENDING)
     if is_table:
         files = spark.read.schema(TABLE_SCHEMAS["history_pages"]).parquet(uri)
@@ -112,7 +105,7 @@ def read_site_files(spark: SparkSession, location: str) -> DataFrame:
 
     The location may also be the folder of a single site.
     """
-    uri = _existing_uri(spark, location)
+    uri = existing_uri(spark, location)
     if uri.endswith(_TABLE_ENDING):
         return use_all_cores(spark.read.schema(TABLE_SCHEMAS["archive_files"]).parquet(uri))
     return _read_files(spark, [uri], with_subfolders=True)
@@ -120,4 +113,4 @@ def read_site_files(spark: SparkSession, location: str) -> DataFrame:
 
 def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Like `read_site_files`, for single files or single sites' folders, all of which must exist."""
-    return _read_files(spark, [_existing_uri(spark, path) for path in paths])
+    return _read_files(spark, [existing_uri(spark, path) for path in paths])

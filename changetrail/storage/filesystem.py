@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from changetrail.errors import MissingInputError
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -57,3 +59,11 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def existing_uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of an input path, which must exist."""
+    location = Location(spark, path)
+    if not location.exists():
+        raise MissingInputError(f"No such file or folder: {path}")
+    return location.uri()

@@ -12,6 +12,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from changetrail.functions.dates import epoch_seconds
 from changetrail.session import is_local, temporary_settings
+from changetrail.storage.filesystem import existing_uri
 from changetrail.storage.scratch import scratch_scope
 from changetrail.storage.store import Store
 
@@ -67,7 +68,7 @@ class Stream:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
-            self.prepare(reader.parquet(landing))
+            self.prepare(reader.parquet(existing_uri(spark, landing)))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_progress")
             .foreachBatch(self._publish_once)

@@ -74,7 +74,10 @@ def test_a_query_without_output_shows_its_rows(spark, folder, capsys):
     assert "|ann  |1   |Q1 " in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["export-pages --pages", "run snapshot_changelog --data-dir"])
+@pytest.mark.parametrize(
+    "command",
+    ["export-pages --pages", "run snapshot_changelog --data-dir", "run stream_current_values --data-dir . --landing"],
+)
 def test_a_missing_input_ends_with_a_message_and_no_output(spark, tmp_path, capsys, command):
     assert main([*command.split(), f"{tmp_path}/missing", "--output", f"{tmp_path}/output"]) == 1
     assert re.search("changetrail: No .*/missing", capsys.readouterr().err)

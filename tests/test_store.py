@@ -75,6 +75,7 @@ def test_a_later_append_may_bring_new_columns(spark, store):
 
 def test_csv_keeps_every_value(spark, store):
     awkward = [None, "", " padded ", 'say "hi"', "a,b", "C:\\new\\", "two\nlines", "two\r\nlines", "#1", "null", "📦"]
+    awkward += ["\0", "a\0b", "\r", "a\rb", "\n", "\ufeffa", '"', '""', '\\"', " ", "a\x85b", "x" * 100_000]
     rows = [(value, 12345678.9e-12, datetime(2024, 3, 10, 2, 30)) for value in awkward] + [(None, None, None)]
     store.replace("table", frame(spark, "text string, number double, time timestamp_ntz", rows), file_format="csv")
     assert_same_rows(store.read("table"), rows)

@@ -15,7 +15,16 @@ from changetrail.plans import incremental
 from changetrail.storage import store as store_module
 from changetrail.storage.filesystem import Location
 from changetrail.streaming import audit_feed, snapshot_feed
-from tests.support.builders import arrow_table, export, feed_row, frame, read_rows, snapshot_lines
+from tests.support.builders import (
+    arrow_table,
+    export,
+    feed_row,
+    frame,
+    key_tables,
+    read_rows,
+    snapshot_lines,
+    write_tables,
+)
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import expected_rows
 from tests.support.worked_archive import CHANGELOG, EXPORTS, LINES
@@ -116,3 +125,15 @@ def test_a_running_stream_takes_old_files_and_keeps_newer_values(spark, store, t
     assert len(store.folders("current_values")) == 1
     assert_same_rows(store.read("current_values").select("attribute", "value_num"), [("Price", 3.0), ("Tax", 7.0)])
     assert spark.conf.getAll == settings
+
+
+def test_a_backfill_can_be_repeated_and_then_continued(spark, tmp_path):
+    first, second = feed_row(1, "Price", "1", "2"), feed_row(2, "Tax", "1", "7")
+    data_dir = write_tables(tmp_path / "tables", {**key_tables("1"), "raw_changes": [first]})
+    output = tmp_path / "output"
+    for _ in range(2):
+        assert rows_of(incremental.stream_change_history(spark, data_dir, str(output)), "attribute") == [("Price",)]
+
+    deliver(output / "_landing", "raw_changes", [first, second])
+    history = incremental.stream_change_history(spark, data_dir, str(output), f"{output}/_landing")
+    assert_same_rows(history.select("attribute"), [("Price",), ("Tax",)])
