@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +13,32 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 _RECORDS_PER_BATCH = 1_000
+_CHARACTERS_PER_BATCH = 8 << 20
+
+
+def _text_length(values: Iterable) -> int:
+    """The length of all strings and bytes in a record, however deeply they are nested."""
+    total = 0
+    for value in values:
+        if isinstance(value, (str, bytes)):
+            total += len(value)
+        elif isinstance(value, (list, tuple)):
+            total += _text_length(value)
+        elif isinstance(value, dict):
+            total += _text_length(value.items())
+    return total
+
+
+def _in_batches(records: Iterable[tuple]) -> Iterator[list[tuple]]:
+    batch, length = [], 0
+    for record in records:
+        batch.append(record)
+        length += _text_length(record)
+        if len(batch) == _RECORDS_PER_BATCH or length >= _CHARACTERS_PER_BATCH:
+            yield batch
+            batch, length = [], 0
+    if batch:
+        yield batch
 
 
 def decode_column(
@@ -21,8 +46,8 @@ def decode_column(
 ) -> DataFrame:
     """One row per record that `decoder` yields for a value of `column`; the other columns come along.
 
-    Records leave in bounded Arrow batches however many one file holds. Spark can neither prune columns
-    nor push filters into Python, so select and filter the files first.
+    Records leave in Arrow batches of bounded number and size, however many one file holds. Spark can neither
+    prune columns nor push filters into Python, so select and filter the files first.
     """
     record_fields = StructType.fromDDL(record_schema).fields
     record_types = [to_arrow_type(field.dataType) for field in record_fields]
@@ -35,7 +60,7 @@ def decode_column(
             records = (
                 (index, *record) for index, value in enumerate(batch[column]) for record in decoder(value.as_py())
             )
-            while chunk := list(islice(records, _RECORDS_PER_BATCH)):
+            for chunk in _in_batches(records):
                 indices, *fields = map(pa.array, zip(*chunk), [pa.int64(), *record_types])
                 yield pa.record_batch([values.take(indices) for values in carried] + fields, names=names)
 

@@ -31,4 +31,4 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     if cores <= splits <= 2 * cores:
         # Splits are cut by bytes, so with few row groups some are empty. Counting them reads only footers.
         splits = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores, "_metadata.row_index") if splits < cores else scan
+    return scan.repartition(cores, "_metadata.file_path", "_metadata.row_index") if splits < cores else scan

@@ -47,6 +47,11 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder."""
+        if not self._fs.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"Could not rename {self.uri()} to {name}")
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder in `parent`, which is removed at the latest when the application ends."""
