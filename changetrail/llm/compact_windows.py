@@ -33,6 +33,24 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tupl
     return left, centre, right
 
 
+class _Sets:
+    """Set operations on arrays of codes below `n_codes`, in time linear in the arrays."""
+
+    def __init__(self, n_codes: int):
+        self._marks = np.zeros(n_codes, np.int64)
+
+    def among(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The places of the codes that occur in `others`."""
+        self._marks[codes] = 0
+        self._marks[others] = 1
+        return np.flatnonzero(self._marks[codes])
+
+    def size(self, codes: np.ndarray) -> int:
+        places = np.arange(len(codes))
+        self._marks[codes] = places
+        return np.count_nonzero(self._marks[codes] == places)
+
+
 def _densest(places: np.ndarray, reach: float) -> tuple[int, int]:
     """The span of at most `reach` that holds the most of the ascending `places`, trimmed to them."""
     ends = np.searchsorted(places, places + int(reach))
@@ -57,6 +75,7 @@ def similar_spans(
     np.minimum.at(their_first, theirs, np.arange(len(theirs)))
     np.maximum.at(their_end, theirs, np.arange(len(theirs)) + 1)
 
+    sets = _Sets(len(kinds))
     waiting = [(0, len(ours))] if len(ours) >= width else []
     while waiting:
         start, end = waiting.pop()
@@ -64,13 +83,14 @@ def similar_spans(
         low, high = their_first[span].min(), their_end[span].max()
         if high - low < width:
             continue
-        low, high = _densest(low + np.flatnonzero(np.isin(theirs[low:high], span, kind="table")), len(span) / threshold)
-        shared = start + np.flatnonzero(np.isin(span, theirs[low:high], kind="table"))
+        low, high = _densest(low + sets.among(theirs[low:high], span), len(span) / threshold)
+        shared = start + sets.among(span, theirs[low:high])
         cuts = shared[0], shared[-1] + 1
         if cuts == (start, end):
             gaps = np.diff(shared, append=end) - 1
             widest = np.argmax(gaps)
-            similarity = len(np.unique(ours[shared])) / len(np.union1d(span, theirs[low:high]))
+            n_shared = sets.size(ours[shared])
+            similarity = n_shared / (sets.size(span) + sets.size(theirs[low:high]) - n_shared)
             if similarity >= threshold and high - low >= width and gaps[widest] < width:
                 yield start, end, low, high, similarity
                 continue

@@ -31,6 +31,8 @@ from changetrail.llm.words import Words
 from changetrail.operators.joins import join_on
 
 _SOURCE = [f"source_{name}" for name in KEY]
+_ACROSS_DOCUMENTS = "doc_key != source_doc_key OR text_key != source_text_key"
+_WINDOW = ["start", "last_start", "end"]
 _MATCHES = "array<struct<start long, end long, source_start long, source_end long, words long, similarity double>>"
 
 
@@ -120,11 +122,11 @@ def _verify(stretches: pa.Array, sources: pa.Array, matching: PassageMatching) -
 
 
 def _linked(rows: DataFrame) -> DataFrame:
-    """Each row with the earliest row of its `key` in columns `source_*`, if that is in another document."""
+    """Each row but the earliest of its `key`, with that earliest one in columns `source_*`."""
     names = [*KEY, *(name for name in rows.columns if name not in ("key", *KEY))]
     earliest = rows.groupBy("key").agg(F.min(F.struct(*names)).alias("source"))
     earliest = earliest.select("key", *(F.col("source")[name].alias(f"source_{name}") for name in names))
-    return join_on(rows, earliest, ["key"]).where("doc_key != source_doc_key OR text_key != source_text_key")
+    return join_on(rows, earliest, ["key"]).where(f"{_ACROSS_DOCUMENTS} OR start != source_start")
 
 
 def _overlaps(depth: int, side: str = "") -> Column:
@@ -133,14 +135,14 @@ def _overlaps(depth: int, side: str = "") -> Column:
     With the starts and the last starts each sorted, `depth` intervals overlap wherever a last start is no smaller
     than the start that comes `depth - 1` places later. The windows of one hash function never overlap.
     """
-    starts, lasts, ends = (F.sort_array(F.collect_list(side + name)) for name in ("start", "last_start", "end"))
+    starts, lasts, ends = (F.sort_array(F.collect_list(side + name)) for name in _WINDOW)
     spans = F.arrays_zip(F.slice(starts, depth, F.size(starts)).alias("start"), lasts.alias("last"), ends.alias("end"))
     return F.filter(spans, lambda span: span["start"] <= span["last"])
 
 
-def _agreeing_stretches(windows: DataFrame, min_agreeing: int) -> DataFrame:
+def _agreeing_stretches(links: DataFrame, min_agreeing: int) -> DataFrame:
     """For two linked documents, the stretch of each that holds all the passages on which enough windows agree."""
-    pairs = _linked(windows).groupBy(*KEY, *_SOURCE)
+    pairs = links.where(_ACROSS_DOCUMENTS).repartition(*KEY).groupBy(*KEY, *_SOURCE)
     overlaps = pairs.agg(_overlaps(min_agreeing).alias("ours"), _overlaps(min_agreeing, "source_").alias("theirs"))
     return overlaps.where("size(ours) > 0 AND size(theirs) > 0").select(
         *KEY,
@@ -152,18 +154,26 @@ def _agreeing_stretches(windows: DataFrame, min_agreeing: int) -> DataFrame:
     )
 
 
-def _verbatim_stretches(
-    windows: DataFrame, passages: DataFrame, texts: DataFrame, matching: PassageMatching
-) -> DataFrame:
-    """Stretches outside the `passages` that still repeat an earlier document word for word."""
-    suspect = windows.repartition(*KEY).groupBy(*KEY).agg(_overlaps(matching.n_hashes).alias("suspect"))
-    settled = passages.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("settled"))
-    open_texts = texts.join(suspect.where("size(suspect) > 0").join(settled, KEY, "left"), KEY)
-    runs_of_words = partial(_leftovers, size=matching.min_words)
-    leftovers = staged(recurring(open_texts, KEY, runs_of_words, ["word", "start", "end"]))
+def _suspects(links: DataFrame, passages: DataFrame, n_hashes: int) -> DataFrame:
+    """Per document, the spans that its passages have `settled`, and those still `suspect` of a verbatim repeat.
 
+    Both copies of such a repeat lie in an unsettled window, or the source of one, under every hash function.
+    """
+    settled = passages.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("settled"))
+    is_settled = F.exists("settled", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
+    unsettled = links.join(settled, KEY, "left").where(~is_settled.eqNullSafe(True))
+    ends = [F.struct(*(F.col(side + name).alias(name) for name in KEY + _WINDOW)) for side in ("", "source_")]
+    windows = unsettled.select("key", F.inline(F.array(*ends))).distinct()
+    suspects = windows.groupBy(*KEY).agg(_overlaps(n_hashes).alias("suspect")).where("size(suspect) > 0")
+    return staged(suspects.join(settled, KEY, "left"))
+
+
+def _verbatim_stretches(suspects: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The unsettled stretches that repeat an earlier document word for word."""
+    runs_of_words = partial(_leftovers, size=min_words)
+    leftovers = staged(recurring(texts.join(suspects, KEY), KEY, runs_of_words, ["word", "start", "end"]))
     diagonal = [*KEY, *_SOURCE, "shift"]
-    links = _linked(leftovers).withColumn("shift", F.col("word") - F.col("source_word"))
+    links = _linked(leftovers).where(_ACROSS_DOCUMENTS).withColumn("shift", F.col("word") - F.col("source_word"))
     run = F.col("word") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("word"))
     extents = [F.min(name).alias(name) for name in ("start", "source_start")]
     extents += [F.max(name).alias(name) for name in ("end", "source_end")]
@@ -177,9 +187,9 @@ def _verified(stretches: DataFrame, texts: DataFrame, matching: PassageMatching)
         start, end = F.col(f"{side}start").cast("int"), F.col(f"{side}end").cast("int")
         return F.substring(F.col("text").cast("binary"), start + 1, end - start)
 
-    stretches = staged(stretches)
-    sourced = join_on(stretches, texts.toDF(*_SOURCE, "text"), _SOURCE).withColumn("source", excerpt("source_"))
-    paired = texts.join(sourced.drop("text").repartition(*KEY).dropDuplicates(stretches.columns), KEY)
+    # Both joins read one shuffle of the texts.
+    sourced = staged(stretches).join(texts.toDF(*_SOURCE, "text"), _SOURCE).withColumn("source", excerpt("source_"))
+    paired = sourced.drop("text").repartition(*KEY).dropDuplicates(stretches.columns).join(texts, KEY)
     matches = text_function(_verify, _MATCHES, matching=matching)(excerpt(""), "source")
     shifted = [
         (F.col(f"{side}start") + F.col("match")[side + edge]).alias(side + edge)
@@ -204,9 +214,10 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     tied ids, other columns and empty tables follow the rules of the package.
     """
     texts = keyed_texts(docs)
-    windows = staged(recurring(texts, KEY, partial(_windows, matching=matching), ["start", "last_start", "end"]))
-    near = _verified(_agreeing_stretches(windows, matching.min_agreeing), texts, matching)
-    verbatim = _verified(_verbatim_stretches(windows, near, texts, matching), texts, matching)
+    links = staged(_linked(staged(recurring(texts, KEY, partial(_windows, matching=matching), _WINDOW))))
+    near = _verified(_agreeing_stretches(links, matching.min_agreeing), texts, matching)
+    suspects = _suspects(links, near, matching.n_hashes)
+    verbatim = _verified(_verbatim_stretches(suspects, texts, matching.min_words), texts, matching)
     passage = F.struct(*near.drop(*KEY).columns)
     found = staged(near.unionByName(verbatim).groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages")))
     return unpacked(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changetrail.llm.arrays import changes, runs
 from changetrail.llm.batches import text_blocks
 
 _ROWS_PER_TALLY = 400_000
@@ -19,42 +22,54 @@ Occurrences = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
 def _tallied(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """The same rows with `spare` set on all but two of each key."""
-    table = pa.Table.from_batches(batches)
+    """The same rows, with `spare` set on those of all but the first and last `text_number` of each key."""
+    table = pa.Table.from_batches(batches).combine_chunks()
     keys = table["key"].to_numpy()
     order = np.argsort(keys)
-    spare = np.zeros(len(keys), bool)
-    spare[order[2:]] = keys[order[2:]] == keys[order[:-2]]
-    return table.append_column("spare", pa.array(spare)).combine_chunks().to_batches(_ROWS_PER_BATCH)
+    (starts, counts), texts = runs(changes(keys[order])), table["text_number"].to_numpy()[order]
+    first, last = (np.repeat(extreme.reduceat(texts, starts), counts) for extreme in (np.minimum, np.maximum))
+    spare = np.empty(len(keys), bool)
+    spare[order] = (first < texts) & (texts < last)
+    return table.drop_columns("text_number").append_column("spare", pa.array(spare)).to_batches(_ROWS_PER_BATCH)
 
 
 def recurring(
-    texts: DataFrame, carried: Sequence[str], extract: Callable[..., Iterable[Occurrences]], fields: Sequence[str] = ()
+    texts: DataFrame,
+    carried: Sequence[str],
+    extract: Callable[..., Iterable[Occurrences]],
+    fields: Sequence[str] = (),
+    within_texts: bool = False,
 ) -> DataFrame:
-    """Every occurrence of each key that occurs more than once, with the `carried` columns of its text.
+    """Every occurrence of each key that several texts hold, or with `within_texts` also one text several times.
 
-    `extract` takes a block of the other columns. It yields row numbers in that block, each with an unsigned
-    64-bit `key` and the integer `fields`.
+    The `carried` columns tell texts apart and come along. `extract` takes a block of the other columns. It yields row
+    numbers in that block, each with an unsigned 64-bit `key` and the integer `fields` that place it in its text.
+    The keys of a row that is given many times may pass as well.
 
-    This takes one shuffle. Two occurrences prove that a key recurs, so only two of each key in a large batch
-    travel to the key's partition. The spare ones are spread at random, and a hot key burdens no task.
+    This takes one shuffle. Two texts prove that a key recurs, so of all texts in a large batch only two send a key
+    to its partition. The spare occurrences are spread evenly, and a hot key burdens no task.
     """
     numbers = ["key", *fields]
     added = StructType.fromDDL("".join(f"`{name}` long, " for name in numbers) + "spare boolean")
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
+        waiting, n_texts = [], 0
         for block in (batch[rows] for batch in batches for rows in text_blocks(batch.columns)):
             for rows, values in extract(*block.drop_columns(carried).columns):
                 columns = block.select(carried).take(rows).columns + [values[name].astype(np.int64) for name in numbers]
-                waiting.append(pa.record_batch(columns, names=[*carried, *numbers]))
+                waiting.append(pa.record_batch([*columns, n_texts + rows], names=[*carried, *numbers, "text_number"]))
                 if sum(map(len, waiting)) >= _ROWS_PER_TALLY:
                     yield from _tallied(waiting)
                     waiting = []
+            n_texts += len(block)
         if waiting:
             yield from _tallied(waiting)
 
     found = texts.mapInArrow(occurrences, StructType(texts.select(*carried).schema.fields + added.fields))
     meeting = Window.partitionBy("key", F.when(F.col("spare"), F.hash(*carried, *fields)))
-    recurs = F.col("spare") | (F.count("*").over(meeting) > 1)
+    if within_texts:
+        proofs = [F.count("*").over(meeting) > 1]
+    else:
+        proofs = [F.min(name).over(meeting) != F.max(name).over(meeting) for name in carried]
+    recurs = reduce(operator.or_, proofs, F.col("spare"))
     return found.withColumn("recurs", recurs).where("recurs").select(*carried, *numbers)

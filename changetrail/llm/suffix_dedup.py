@@ -153,7 +153,8 @@ def _sort_pieces(pieces: DataFrame, keys: DataFrame, min_bytes: int, pieces_per_
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, pieces_per_group: int) -> DataFrame:
-    keys = staged(recurring(texts, KEY, partial(_anchored_pieces, min_bytes=min_bytes), ["start", "end"]))
+    anchored = partial(_anchored_pieces, min_bytes=min_bytes)
+    keys = staged(recurring(texts, KEY, anchored, ["start", "end"], within_texts=True))
     wanted = keys.repartition(*KEY).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "key")).alias("wanted"))
     pieces = texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(_fetch_pieces, f"{_PIECE}, key long")
     repeats = []
