@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators.joins import join_on
-from changetrail.storage.scratch import checkpoint, cut_lineage
+from changetrail.storage.scratch import checkpoint, cut_lineage, materialize
 
 
 def _relabel(edges: DataFrame, labels: DataFrame, end: str) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into the first
     of its neighbourhood and drops the edges that vanish, so the passes shrink geometrically. The first
     pass goes by least node, which folds a star around its least member at once. Later ones go by a new
-    hash each, so that no numbering of a long path can hold the contraction back.
+    hash each, so that no numbering of a long path can hold the contraction back. Every pass is written as
+    a table, whose known size spares the small late passes their shuffles.
     """
     edges = edges.toDF("a", "b")
     both_ways = F.array(F.expr("struct(a AS node, b AS other)"), F.expr("struct(b AS node, a AS other)"))
@@ -31,9 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             for end in ("node", "other")
         )
         first = F.min(F.least(node, other))["id"]
-        merge = checkpoint(edges.select(F.inline(both_ways)).groupBy("node").agg(first.alias("label")))
+        merge = materialize(edges.select(F.inline(both_ways)).groupBy("node").agg(first.alias("label")))
         contracted = _relabel(_relabel(edges, merge, "a"), merge, "b").where("a != b")
-        edges = cut_lineage(contracted.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct(), step)
+        edges = materialize(contracted.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
         merges.append(merge)
 
     labels = merges.pop()
