@@ -29,6 +29,8 @@ from changetrail.operators.joins import join_on
 
 _TEXT_OVERHEAD_SHINGLES = 200
 _ROUNDING = 1e-9
+# The join strategy for a side that holds a fixed share of the documents, and so is no candidate for a broadcast.
+_GROWS_WITH_CORPUS = "merge"
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ def _relabelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _merges(signed: DataFrame, texts: DataFrame, matching: Matching) -> Iterator[DataFrame]:
     """Tables of `node` and `label` which, applied in turn, give the texts of a class the same label."""
     members = _shared_buckets(signed)
-    candidates = staged(members.select("node").distinct())
+    candidates = members.select("node").distinct().hint(_GROWS_WITH_CORPUS)
     texts = staged(join_on(texts, candidates, ["node"], "left_semi").dropDuplicates(["node"]))
     followers = members.where("node != leader")
     links = _links_to_leaders(followers, texts, matching).where(F.col("similarity") >= matching.threshold)
@@ -180,7 +182,7 @@ def _grouped_documents(docs: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _judged(docs: DataFrame, matching: Matching) -> DataFrame:
-    rows = packed(docs, *key_columns()).join(_grouped_documents(docs, matching), KEY, "left")
+    rows = packed(docs, *key_columns()).join(_grouped_documents(docs, matching).hint(_GROWS_WITH_CORPUS), KEY, "left")
     first = F.coalesce("first", F.struct(*KEY))
     return rows.withColumns({"first": first, "is_first": first == F.struct(*KEY)})
 
