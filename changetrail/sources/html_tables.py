@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from html import unescape
-from itertools import compress
+from itertools import compress, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ _TABLE_SCHEMA = (
 )
 
 _CELL_TAGS = ("td", "th")
+# A row without its end tag holds all later rows, so keeping every cell of every row would take cubic space.
+_CELLS_PER_ROW = 3
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -80,7 +82,7 @@ class _Outline:
         self._texts += texts
         self.cells += [text for _, text in cells]
         self.header_of += [self._open_tables[-1] if kind == "h" else 0 for kind, _ in cells]
-        self.rows.append([text for kind, text in cells if kind == "d"])
+        self.rows.append([text for kind, text in cells if kind == "d"][:_CELLS_PER_ROW])
 
     def _open(self, tag: str) -> None:
         self._open_tags.append(tag)
@@ -99,7 +101,8 @@ class _Outline:
         if tag in _CELL_TAGS:
             self.cells[cell] = "".join(self._texts[text:])
         elif tag == "tr":
-            self.rows[row] = [data for data, table in zip(self.cells[cell:], self.header_of[cell:]) if not table]
+            data_cells = (self.cells[index] for index in range(cell, len(self.cells)) if not self.header_of[index])
+            self.rows[row] = list(islice(data_cells, _CELLS_PER_ROW))
         elif tag == "table":
             contents = slice(cell, len(self.cells)), slice(row, len(self.rows)), self._last_table_no()
             self.tables[self._open_tables.pop()] = contents
@@ -136,7 +139,7 @@ def decode_pages(files: DataFrame) -> DataFrame:
     - `table_no` counts tables by start tag; those up to `last_nested_no` lie inside this one.
     - `row_count` and `cells` cover all descendants.
     - `header_of` has for each cell the `table_no` of the innermost table around a `th`, and 0 for a `td`.
-    - `nested_headers` and `nested_rows` are the `th` texts and the `td` texts by row of the first nested table.
+    - `nested_headers` has the `th` texts of the first nested table, and `nested_rows` three `td` texts of each row.
 
     Every page also gets a row with `table_no` 0, which keeps pages without tables in sight and gives the
     `dropped_bytes` that were not valid UTF-8. Comments, scripts and styles hold neither tags nor text.
