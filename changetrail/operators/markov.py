@@ -5,69 +5,42 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators.joins import join_on
-from changetrail.storage.scratch import checkpoint, cut_lineage
+from changetrail.storage.scratch import materialize
 
-MAX_DENSE_STATES = 500
-_NEGLIGIBLE = 1e-14
-_CHANCE_SCHEMA = pa.schema({"state": pa.string(), "target": pa.string(), "chance": pa.float64()})
 
+def _shares(moves: DataFrame) -> DataFrame:
+    """Each move to another state with its `share` of those. Staying put only delays a walk."""
+    moves = moves.where("state != via AND weight > 0").groupBy("state", "via").agg(F.sum("weight").alias("weight"))
+    totals = moves.groupBy("state").agg(F.sum("weight").alias("total"))
+    return materialize(join_on(moves, totals, ["state"]).selectExpr("state", "via", "weight / total AS share"))
 
-def _solve_densely(moves: pa.Table, targets: Sequence[str]) -> pa.Table:
-    """Solve for the states that can reach each target; including a closed loop would make the system singular."""
-    sources, destinations, weights = (column.to_pylist() for column in moves.columns)
-    states = sorted({*sources, *destinations})
-    index = {state: i for i, state in enumerate(states)}
-    matrix = np.zeros((len(states), len(states)))
-    for source, destination, weight in zip(sources, destinations, weights):
-        matrix[index[source], index[destination]] = weight
-
-    chances = []
-    for target in set(targets) & set(states):
-        direct = matrix[:, index[target]]
-        leads_there = direct > 0
-        while (wider := leads_there | (matrix @ leads_there > 0)).sum() > leads_there.sum():
-            leads_there = wider
-        live = np.flatnonzero(leads_there)
-        system = np.diag(matrix[live].sum(axis=1)) - matrix[np.ix_(live, live)]
-        solution = np.linalg.solve(system, direct[live])
-        chances += [{"state": states[i], "target": target, "chance": p} for i, p in zip(live, solution)]
-    return pa.Table.from_pylist(chances, _CHANCE_SCHEMA)
 
+def _turn(state: str, step: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(step), state).alias("draw"), F.col(state).alias("state"))
 
-def _sum_paths(moves: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Add up the chances of arriving in one, two, three... moves until the next term is negligible."""
-    totals = moves.groupBy("state").agg(F.sum("weight").alias("total"))
-    moves = checkpoint(join_on(moves, totals, ["state"]).selectExpr("state", "via", "weight / total AS share"))
-    arriving = moves.where(F.col("via").isin(*targets))
-    paths = arriving.selectExpr("state", "via AS target", "share AS chance", "share AS latest")
-    for step in count():
-        paths = cut_lineage(paths, step)
-        if paths.where(f"latest > chance * {_NEGLIGIBLE}").isEmpty():
-            return paths.drop("latest")
-        longer = join_on(moves, paths.selectExpr("state AS via", "target", "latest"), ["via"])
-        paths = (
-            longer.selectExpr("state", "target", "share * latest AS chance", "share * latest AS latest")
-            .unionByName(paths.withColumn("latest", F.lit(0.0)))
-            .groupBy("state", "target")
-            .agg(F.sum("chance").alias("chance"), F.sum("latest").alias("latest"))
-        )
 
-
-def reach_probabilities(
-    moves: DataFrame, targets: Sequence[str], max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def reach_probabilities(moves: DataFrame, targets: Sequence[str]) -> DataFrame:
     """`state`, `target` and `chance` for each other state from which one of `targets` can be reached.
 
-    `moves` has one row of (state, next state, weight) per kind of move. A target ends the walk. A chain
-    with few states is solved as one linear system; a larger one is summed path by path in Spark.
+    `moves` has one row of (state, next state, weight) per kind of move. A target ends the walk.
+
+    The method is state elimination. A move into a state is replaced by moves to wherever that state leads, until
+    all moves end in final states. Each pass eliminates states that have no move between them, which is a third of
+    a path. The result is exact however long the walks are, and nothing is ever subtracted.
     """
-    moves = moves.toDF("state", "via", "weight").where("state != via").where(~F.col("state").isin(*targets))
-    if moves.select(F.explode(F.array("state", "via"))).distinct().count() > max_dense_states:
-        return _sum_paths(moves, targets)
-    return moves.sparkSession.createDataFrame(_solve_densely(moves.toArrow(), targets))
+    moves = _shares(moves.toDF("state", "via", "weight").where(~F.col("state").isin(*targets)))
+    for step in count():
+        onward = join_on(moves, moves.selectExpr("via AS state"), ["state"], "semi")
+        if onward.isEmpty():
+            return moves.where(F.col("via").isin(*targets)).toDF("state", "target", "chance")
+        between = join_on(onward, moves.selectExpr("state AS via"), ["via"], "semi")
+        waiting = between.select(F.greatest(_turn("state", step), _turn("via", step))["state"].alias("state"))
+        eliminated = join_on(onward, waiting, ["state"], "anti").toDF("via", "beyond", "onward_share")
+        bypassed = join_on(moves, eliminated, ["via"], "left").selectExpr(
+            "state", "coalesce(beyond, via) AS via", "share * coalesce(onward_share, 1) AS weight"
+        )
+        moves = _shares(bypassed)

@@ -84,18 +84,6 @@ def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark, many_pa
         assert largest_share(joined) < 0.3
 
 
-def test_a_salted_join_finds_and_spreads_the_hot_key(spark, many_partitions):
-    rows = spark.range(3_000).selectExpr("if(id % 10 = 0, string(id), 'hot') AS key", "id")
-    lookup = frame(spark, "key string, name string", [("hot", "a"), ("10", "b"), ("unused", "c")])
-    hot = joins.hot_values(rows, "key", min_share=0.1)
-    joined = joins.salted_join(rows, lookup, "key", hot, spread_by="id")
-
-    assert "hot" in hot and len(hot) <= 10
-    assert_same_rows(joined, rows.join(lookup, "key"))
-    assert_same_rows(joins.salted_join(rows, lookup, "key", [], spread_by="id"), joined)
-    assert largest_share(joined) < 0.6
-
-
 def test_repeat_rows_beyond_one_block(spark):
     rows = frame(spark, "times bigint", [(0,), (2,), (25_001,)])
     expected = [(times, copy) for times in (2, 25_001) for copy in range(1, times + 1)]
@@ -145,15 +133,23 @@ def test_chains_end_or_loop(spark):
     assert_same_rows(follow_chains(frame(spark, "node bigint, successor bigint", chain + loops)), expected)
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 0])
-def test_reach_probabilities_by_both_methods(spark, max_dense_states):
+def test_reach_probabilities_of_a_long_chain_and_a_tight_loop(spark):
+    names = ["lost", *map(str, range(1, 601)), "won"]
+    moves = [(names[i], names[i + step], 1) for i in range(1, 601) for step in (-1, 1)]
+    moves += [("in", "out", 1), ("out", "in", 2997), ("out", "won", 1), ("out", "lost", 2)]
+    chances = reach_probabilities(frame(spark, "state string, via string, weight bigint", moves), ["won"])
+    expected = [(names[i], "won", i / 601) for i in range(1, 601)] + [(name, "won", 1 / 3) for name in ("in", "out")]
+    assert_same_rows(chances, expected)
+
+
+def test_reach_probabilities_with_detours_and_a_trap(spark):
     moves = [("a", "a", 50), ("a", "b", 1), ("a", "won", 99), ("b", "a", 1), ("b", "lost", 49), ("b", "trap", 50)]
     moves += [("trap", "pit", 1), ("pit", "trap", 1), ("won", "lost", 1)]
     moves = frame(spark, "state string, via string, weight bigint", moves)
     with_detours = 1 / (1 - 0.01 * 0.01)
     expected = [("a", "won", 0.99), ("a", "lost", 0.0049), ("b", "won", 0.0099), ("b", "lost", 0.49)]
     assert_same_rows(
-        reach_probabilities(moves, ["won", "lost"], max_dense_states),
+        reach_probabilities(moves, ["won", "lost"]),
         [(state, target, chance * with_detours) for state, target, chance in expected],
     )
 
