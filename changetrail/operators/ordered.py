@@ -1,8 +1,8 @@
 """Window functions for keys that may hold a large share of all rows.
 
 An ordinary window sends all rows of a key to one task. Here Spark's range partitioner first cuts the
-sorted rows into even slices, so a hot key spans many of them. Each function works inside the slices and
-then lets only the few rows at their edges meet, to carry what is needed across the cuts.
+sorted rows into even slices, so a hot key spans many of them. Each function works inside the slices, and
+only the few rows at their edges share a task with other slices, to carry what is needed across the cuts.
 
     rows of one key:  a b c d | e f g h | i j k
     inside a slice:   each row sees its neighbours, except across a cut
@@ -19,6 +19,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from changetrail.operators.joins import join_on
+from changetrail.storage.scratch import materialize
+
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
@@ -77,17 +80,17 @@ def _accumulate(
     value: Column,
     aggregate: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add `_local`, the aggregate up to each row in its slice, and `_earlier`, that of the slices before."""
-    inside, across = _windows(keys, order)
+    """Add `_local`, the aggregate up to each row in its slice, and `_earlier`, that of the slices before.
+
+    The slices are saved. At most one key crosses each cut, so what is joined back has at most a row per slice.
+    """
+    inside, _ = _windows(keys, order)
     local = aggregate(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    earlier = aggregate(F.col("_local")).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        _sliced(rows, keys, order)
-        .withColumns({"_local": local, "_edge": _is_last(inside)})
-        .withColumn("_earlier", F.when(F.col("_edge"), earlier))
-        .withColumn("_earlier", F.max("_earlier").over(Window.partitionBy(*keys, "_slice")))
-        .drop("_slice", "_edge")
-    )
+    sliced = materialize(_sliced(rows, keys, order).withColumns({"_local": local, "_edge": _is_last(inside)}))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.where("_edge").select(*keys, "_slice", aggregate(F.col("_local")).over(before).alias("_earlier"))
+    carried = materialize(carried.where("_earlier IS NOT NULL"))
+    return join_on(sliced, carried, [*keys, "_slice"], "left").drop("_slice", "_edge")
 
 
 def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
