@@ -52,7 +52,7 @@ def frequent_changes(raw_changes: DataFrame, min_share: float = 0.002) -> DataFr
 
 
 def daily_counts(raw_changes: DataFrame, late_after_hours: int = 24) -> DataFrame:
-    """The rows per action day and field, noise included, and how many were received late. Also runs on a stream."""
+    """The rows per action day and field, noise included, and how many were received late."""
     is_late = F.col("received_at") - F.col("action_ts") > F.make_dt_interval(hours=F.lit(late_after_hours))
     return (
         cleaning.clean_feed(raw_changes)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetrail.functions.text import file_stem
-from changetrail.operators.joins import join_on
+from changetrail.operators.joins import join_on, narrow_down
 from changetrail.operators.pages import ACTION, COPY, PAGE_EDIT, classify_tables, newest_copies, parse_pages
 from changetrail.operators.snapshots import Snapshots
 from changetrail.schemas import CLOSED_STATUSES, QUOTE_COLUMNS, QUOTE_KEY
@@ -15,36 +15,36 @@ from changetrail.storage.scratch import materialize
 
 
 def _closed_quotes(snapshots: Snapshots) -> DataFrame:
-    """The quote versions last known as closed, with when each was first seen closed and last seen open."""
-    states = snapshots.states("status").where("status IS NOT NULL")
-    is_closed = F.col("status").isin(*CLOSED_STATUSES)
+    """The quote versions last known as closed, with `closed_at`: since when they have had that very status."""
+    previous = F.lag("status").over(Window.partitionBy(*QUOTE_KEY).orderBy("snapshot_no"))
+    states = snapshots.states("status").where("status IS NOT NULL").withColumn("previous", previous)
     return (
-        snapshots.annotate(states, "snapshot_no", captured_at="captured_at")
+        snapshots.annotate(states.where("status IS DISTINCT FROM previous"), "snapshot_no", closed_at="captured_at")
         .groupBy(*QUOTE_KEY)
-        .agg(
-            F.max_by(is_closed, "snapshot_no").alias("is_closed"),
-            F.min(F.when(is_closed, F.col("captured_at"))).alias("closed_at"),
-            F.max(F.when(~is_closed, F.col("captured_at"))).alias("open_at"),
-        )
-        .where("is_closed")
+        .agg(*(F.max_by(name, "snapshot_no").alias(name) for name in ("status", "closed_at")))
+        .where(F.col("status").isin(*CLOSED_STATUSES))
     )
 
 
-def fetch_list(lookup: DataFrame, pages: DataFrame, raw_changes: DataFrame, snapshots: Snapshots) -> DataFrame:
+def fetch_list(lookup: DataFrame, copies: DataFrame, raw_changes: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The Sales transactions outside the audit feed whose page should be fetched, with the `reason`.
 
+    Each page is judged by the newest of its `copies`, saved or refetched.
+
     - 'never_saved': there is no page.
     - 'no_history': no saved page shows a single action, as with an empty file or a sign-in page.
-    - 'may_have_changed': the page was saved before the snapshots showed the quote closed for good.
+    - 'may_have_changed': the page was saved before the snapshots showed the quote in its last, closed status.
 
-    The page of a quote that was closed when it was saved, and has stayed so, is final.
+    The page of a quote that was closed when it was saved, and has kept that status, is final.
     """
     saved = (
-        classify_tables(pages.select("file_name", "saved_at", "content"))
+        classify_tables(copies.select(*COPY, "content"))
+        .groupBy("file_name")
+        .agg(F.max(F.struct("saved_at", "fetch_id", (F.col("kind") == ACTION).alias("has_actions"))).alias("newest"))
         .groupBy(file_stem(F.col("file_name")).alias("transaction_id"))
-        .agg(F.lit(True).alias("is_saved"), F.max(F.when(F.col("kind") == ACTION, F.col("saved_at"))).alias("saved_at"))
+        .agg(F.expr("true AS is_saved"), F.expr("max(newest.saved_at) FILTER (WHERE newest.has_actions) AS saved_at"))
     )
-    is_final = F.col("saved_at") >= F.greatest("closed_at", "open_at")
+    is_final = F.col("saved_at") >= F.col("closed_at")
     reason = (
         F.when(F.col("is_saved").isNull(), "never_saved")
         .when(F.col("saved_at").isNull(), "no_history")
@@ -65,8 +65,8 @@ def lost_edits(saved_pages: DataFrame, refetches: DataFrame) -> DataFrame:
     `last_shown_at` and `missing_at` are the times at which those two copies were saved.
     """
     refetches = only_pages(refetches)
-    refetched = saved_pages.join(materialize(refetches.select("file_name").distinct()), "file_name", "semi")
-    copies = refetches.dropDuplicates(["fetch_id"]).unionByName(refetched, allowMissingColumns=True)
+    refetched = narrow_down(saved_pages, F.col("file_name"), materialize(refetches.select("file_name").distinct()))
+    copies = refetches.unionByName(refetched, allowMissingColumns=True)
     copy = F.struct("saved_at", "fetch_id")
     shown = parse_pages(copies, page=COPY).groupBy(*PAGE_EDIT).agg(F.max(copy).alias("last_shown"))
     return join_on(shown, newest_copies(copies), ["file_name"], also=F.col("last_shown") < copy).select(

@@ -67,10 +67,14 @@ def pair_summary(snapshots: Snapshots) -> DataFrame:
     )
 
 
+def line_value() -> Column:
+    """A line's value before discount; null if its quantity or price is unknown."""
+    return F.col("quantity") * finite_or_null(F.col("unit_price"))
+
+
 def value_bridge(snapshots: Snapshots) -> DataFrame:
     """How total quoted value, before discounts, moved in each comparison: quotes gone, kept and new."""
-    value = F.col("quantity") * finite_or_null(F.col("unit_price"))
-    lines = snapshots.distinct_lines(value.alias("value"))
+    lines = snapshots.distinct_lines(line_value().alias("value"))
     quotes = lines.groupBy(*snapshots.key, "snapshot_no").agg(F.sum("value").alias("value"))
     return _per_pair(
         snapshots,
@@ -125,24 +129,26 @@ def continuing_changes(snapshots: Snapshots) -> DataFrame:
     """The changelog of each quote version against its own previous appearance, however long ago.
 
     New quotes, quotes that have left the exports, and quotes that one export missed add no rows here.
+    A status is compared with the last appearance in an export that had the column.
     """
     key = snapshots.key
     states = snapshots.states("status")
     sightings = snapshots.annotate(states, "snapshot_no", ts2="snapshot_id", has_status="has_status")
-    sighting = F.struct("snapshot_no", "ts2", "status", "has_status")
-    steps = materialize(
-        sightings.withColumn("old", F.lag(sighting).over(Window.partitionBy(key).orderBy("snapshot_no")))
-        .where("old IS NOT NULL")
-        .selectExpr(
-            "old.ts2 AS ts1",
-            "ts2",
-            *key,
-            "old.status AS old_status",
-            "status AS new_status",
-            "has_status AND old.has_status AND status IS DISTINCT FROM old.status AS status_changed",
-            "array_distinct(array(old.snapshot_no + 1, snapshot_no)) AS logged_in",
-        )
-    )
+    sighting = F.struct("snapshot_no", "ts2", "status")
+    order = Window.partitionBy(key).orderBy("snapshot_no")
+    with_status = F.last(F.when(F.col("has_status"), sighting), ignorenulls=True)
+    earlier = {
+        "last_seen": F.lag(sighting).over(order),
+        "last_status": with_status.over(order.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    linked = materialize(sightings.withColumns(earlier).where("last_seen IS NOT NULL"))
+
+    def since(old: str, extra: str) -> DataFrame:
+        sides = f"{old}.ts2 AS ts1", "ts2", f"{old}.status AS old_status", "status AS new_status"
+        return linked.where(f"{old} IS NOT NULL").selectExpr(*key, *sides, extra)
+
+    steps = since("last_seen", "array_distinct(array(last_seen.snapshot_no + 1, snapshot_no)) AS logged_in")
+    statuses = since("last_status", "has_status AND status IS DISTINCT FROM last_status.status AS status_changed")
     # A part that outlasts a gap is logged as removed at its start and as added at its end; the two cancel.
     ends = steps.withColumn("snapshot_no", F.explode("logged_in"))
     parts = (
@@ -152,7 +158,7 @@ def continuing_changes(snapshots: Snapshots) -> DataFrame:
         .where("balance != 0")
         .withColumn("change_type", F.when(F.col("balance") > 0, ADDED).otherwise(REMOVED))
     )
-    return as_changelog(parts, steps, snapshots.series)
+    return as_changelog(parts, statuses, snapshots)
 
 
 def field_changes(snapshots: Snapshots, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:

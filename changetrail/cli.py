@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
@@ -12,11 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.errors import ChangeTrailError
-from changetrail.jobs import archive, comparison, history, landing, page_export
+from changetrail.jobs import archive, comparison, history, landing, page_export, restating
+from changetrail.operators.history_layouts import TYPED
 from changetrail.operators.pages import parse_pages
 from changetrail.plans.catalog import named_queries
 from changetrail.plans.inputs import Inputs
 from changetrail.session import build_session
+from changetrail.settings import Cleaning, Headers
 from changetrail.sources.files import read_named_files, read_pages, read_site_files
 from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage.store import Store
@@ -26,6 +29,7 @@ SHOWN_ROWS = 20
 _LOCATIONS = {
     "pages": "a folder of saved .htm and .html pages, or a .parquet table of them",
     "key_tables": "the folder with key_reports.parquet and key_report_rows.parquet",
+    "feed_tables": "the folder with raw_changes.parquet",
     "downloads": "a folder with one download folder per site, or a .parquet table of the files",
     "workbooks": "a folder with one archive folder per site, or a .parquet table of the files",
     "zip_files": "zip files, or download folders that hold some",
@@ -33,19 +37,30 @@ _LOCATIONS = {
 }
 
 
-def _history(store: Store, pages: str, key_tables: str) -> None:
-    """Write the change history of saved pages as CSV."""
-    history.write_page_history(read_pages(store.spark, pages), Inputs(store.spark, key_tables).lookup(), store)
+def _history(store: Store, pages: str, key_tables: str, cleaning: Cleaning = Cleaning(), layout: str = TYPED) -> None:
+    """Write the change history of saved pages as CSV, in the layout 'typed' or 'classic'."""
+    lookup = Inputs(store.spark, key_tables, cleaning).lookup()
+    history.write_page_history(read_pages(store.spark, pages), lookup, store, cleaning, layout)
 
 
-def _site_histories(store: Store, pages: str, downloads: str) -> None:
+def _site_histories(
+    store: Store, pages: str, downloads: str, cleaning: Cleaning = Cleaning(), layout: str = TYPED
+) -> None:
     """Write each site's change history as CSV, by the key workbook it downloaded last."""
-    history.write_site_histories(read_site_files(store.spark, downloads), read_pages(store.spark, pages), store)
+    files = read_site_files(store.spark, downloads)
+    history.write_site_histories(files, read_pages(store.spark, pages), store, cleaning, layout)
 
 
-def _parse_pages(store: Store, pages: str) -> None:
+def _reclean(store: Store, pages: str, feed_tables: str, key_tables: str, cleaning: Cleaning = Cleaning()) -> None:
+    """Write the histories under new cleaning settings, and their differences from those under the usual ones."""
+    reports = map(Inputs(store.spark, key_tables).table, ["key_reports", "key_report_rows"])
+    feed = Inputs(store.spark, feed_tables).feed()
+    restating.reclean(read_pages(store.spark, pages), feed, *reports, store, cleaning)
+
+
+def _parse_pages(store: Store, pages: str, cleaning: Cleaning = Cleaning()) -> None:
     """Write the edits of saved pages as one table, noise included."""
-    store.replace("changes", parse_pages(read_pages(store.spark, pages)))
+    store.replace("changes", parse_pages(read_pages(store.spark, pages), cleaning=cleaning))
 
 
 def _export_pages(store: Store, pages: str) -> None:
@@ -53,10 +68,10 @@ def _export_pages(store: Store, pages: str) -> None:
     page_export.export_pages(read_pages(store.spark, pages), store)
 
 
-def _compare_workbooks(store: Store, workbooks: str) -> None:
+def _compare_workbooks(store: Store, workbooks: str, headers: Headers = Headers()) -> None:
     """Write the collapsed snapshots and the changelog of each site's archive as CSV."""
     decoded = decode_workbooks(read_site_files(store.spark, workbooks))
-    comparison.write_site_changelogs(decoded, store, file_format="csv")
+    comparison.write_site_changelogs(decoded, store, "csv", headers)
 
 
 def _check_workbooks(store: Store, workbooks: str) -> None:
@@ -84,15 +99,16 @@ def _archive_downloads(store: Store, downloads: str) -> None:
     archive.archive_downloads(read_site_files(store.spark, downloads), store)
 
 
-def _compare_archived(store: Store, archived: str) -> None:
+def _compare_archived(store: Store, archived: str, headers: Headers = Headers()) -> None:
     """Write the collapsed snapshots and the changelog of the archived downloads as CSV."""
     decoded = archive.read_archived_workbooks(Store(store.spark, archived))
-    comparison.write_site_changelogs(decoded, store, file_format="csv")
+    comparison.write_site_changelogs(decoded, store, "csv", headers)
 
 
 _JOBS: dict[str, Callable[..., None]] = {
     "history": _history,
     "site-histories": _site_histories,
+    "reclean": _reclean,
     "parse-pages": _parse_pages,
     "export-pages": _export_pages,
     "compare-workbooks": _compare_workbooks,
@@ -109,35 +125,52 @@ def _option(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
-    command.add_argument("--data-dir", required=True, help="the folder with the input tables")
-    command.add_argument("--output", help="the folder to publish to; without it the first rows are shown")
-    for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
-        default = parameter.default
-        if isinstance(default, tuple):
-            command.add_argument(_option(name), nargs="+", default=default, help="default: %(default)s")
-        elif name != "output":
+def _defaults(function: Callable) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty and p.name != "output"}
+
+
+def _add_options(command: argparse.ArgumentParser, defaults: dict[str, object]) -> None:
+    """An option for each value. A group of settings gives one for each of its fields."""
+    for name, default in defaults.items():
+        if dataclasses.is_dataclass(default):
+            _add_options(command, dataclasses.asdict(default))
+        elif isinstance(default, tuple):
+            shown = f"repeatable; default: {default}".replace("%", "%%")
+            command.add_argument(_option(name), nargs="+", action="extend", default=argparse.SUPPRESS, help=shown)
+        else:
             kind = str if default is None else type(default)
             command.add_argument(_option(name), type=kind, default=default, help="default: %(default)s")
 
 
+def _gather_settings(function: Callable, arguments: dict[str, object]) -> None:
+    """Put the options that stand for fields back together into their groups of settings."""
+    for name, default in _defaults(function).items():
+        if dataclasses.is_dataclass(default):
+            given = {field: arguments.pop(field) for field in dataclasses.asdict(default) if field in arguments}
+            arguments[name] = dataclasses.replace(default, **given)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands, whose options are the parameters of the functions that they call."""
     parser = argparse.ArgumentParser(prog="changetrail", description="What changed on a sales quote, and when.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for location in list(inspect.signature(job).parameters)[1:]:
+        for location in filter(_LOCATIONS.get, inspect.signature(job).parameters):
             count = "+" if location == "zip_files" else None
             command.add_argument(_option(location), required=True, nargs=count, help=_LOCATIONS[location])
         command.add_argument("--output", required=True, help="the folder to publish to")
+        _add_options(command, _defaults(job))
         command.set_defaults(job=job)
 
     run = commands.add_parser("run", help="Run a named query on a folder of tables.")
     queries = run.add_subparsers(required=True, metavar="QUERY")
     for name, query in named_queries().items():
         command = queries.add_parser(name, help=query.__doc__, description=query.__doc__)
-        _add_query_options(command, query)
+        command.add_argument("--data-dir", required=True, help="the folder with the input tables")
+        command.add_argument("--output", help="the folder to publish to; without it the first rows are shown")
+        _add_options(command, _defaults(query))
         command.set_defaults(query=query)
     return parser
 
@@ -159,6 +192,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     output = arguments.pop("output")
     try:
+        _gather_settings(arguments.get("job") or arguments["query"], arguments)
         if job := arguments.pop("job", None):
             job(Store(spark, output), **arguments)
         else:

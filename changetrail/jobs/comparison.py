@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changetrail.errors import NoValidSnapshotError
 from changetrail.jobs.reporting import LOGGED_PROBLEMS, logger, report_problems
 from changetrail.operators import sheets
 from changetrail.operators.changelog import build_changelog, sort_changelog
 from changetrail.operators.snapshots import Snapshots, check_headers, clean_lines
+from changetrail.settings import Headers
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
@@ -23,25 +25,33 @@ def _write_collapsed(snapshots: Snapshots, skipped: DataFrame, store: Store, fil
         raise NoValidSnapshotError(f"No valid snapshot; among those skipped are {skipped.take(LOGGED_PROBLEMS)}")
     report_problems(store, "skipped", skipped)
     collapsed = snapshots.collapse()
-    store.replace("collapsed", collapsed.drop("parts") if file_format == "csv" else collapsed, file_format=file_format)
+    if file_format == "csv":
+        as_json = {name: F.to_json(name) for name in collapsed.columns if name == "other_cells"}
+        collapsed = collapsed.drop("parts").withColumns(as_json)
+    store.replace("collapsed", collapsed, file_format=file_format)
 
 
-def _write_comparison(snapshots: Snapshots, skipped: DataFrame, store: Store, file_format: str) -> DataFrame:
+def _write_comparison(
+    snapshots: Snapshots, skipped: DataFrame, store: Store, file_format: str, member_column: str = "part_number"
+) -> DataFrame:
     with store.transaction():
         _write_collapsed(snapshots, skipped, store, file_format)
-        changelog = materialize(build_changelog(snapshots))
-        if changelog.isEmpty():
-            logger.info("The snapshots do not differ, so no changelog is written")
+        numbered = store.read("collapsed").select(*snapshots.key, "snapshot_id", "status")
+        place = [*snapshots.series, "snapshot_id"]
+        states = numbered.join(snapshots.timeline.select(*place, "snapshot_no"), place).drop("snapshot_id")
+        changelog = sort_changelog(build_changelog(snapshots, states), snapshots.series, snapshots.quote_key)
+        store.replace("changelog", changelog.withColumnRenamed("part_number", member_column), file_format=file_format)
+        written = store.read("changelog")
+        if written.isEmpty():
+            logger.info("The snapshots do not differ, so no changelog is published")
             store.drop("changelog")
-            return changelog
-        store.replace("changelog", sort_changelog(changelog, snapshots.series), file_format=file_format)
-        return store.read("changelog")
+        return written
 
 
 def write_collapsed(lines: DataFrame, exports: DataFrame, store: Store, file_format: str = "parquet") -> None:
     """Store one row per valid snapshot and quote version as `collapsed`, and the invalid exports as `skipped`.
 
-    CSV has no arrays, so there the parts appear only as `parts_text`.
+    CSV has no arrays, so there the parts appear only as `parts_text`, and a map of cells as JSON.
     """
     with store.transaction():
         _write_collapsed(Snapshots.from_exports(lines, exports), invalid_exports(exports), store, file_format)
@@ -52,12 +62,21 @@ def write_changelog(lines: DataFrame, exports: DataFrame, store: Store, file_for
     return _write_comparison(Snapshots.from_exports(lines, exports), invalid_exports(exports), store, file_format)
 
 
-def write_site_changelogs(decoded_workbooks: DataFrame, store: Store, file_format: str = "parquet") -> DataFrame:
-    """`write_changelog` for decoded workbooks. Each site is its own archive, ordered by file name."""
+def write_site_changelogs(
+    decoded_workbooks: DataFrame, store: Store, file_format: str = "parquet", headers: Headers = Headers()
+) -> DataFrame:
+    """`write_changelog` for decoded workbooks with the given `headers`. Each site is its own archive, by file name.
+
+    All other columns are carried into `collapsed` in the map `other_cells`, however many there are; see
+    `sheets.widen_site`. The valid workbooks that lack the status header are listed in `without_status`.
+    """
     decoded = materialize(decoded_workbooks)
-    manifest = sheets.workbook_manifest(decoded)
-    lines = sheets.quote_lines(decoded).withColumnRenamed("file_name", "snapshot_id")
-    lines = clean_lines(sheets.unite_columns(lines, manifest))
+    manifest = sheets.workbook_manifest(decoded, headers.required, headers.status_header)
+    lines = clean_lines(sheets.quote_lines(decoded, headers).withColumnRenamed("file_name", "snapshot_id"))
     workbooks = manifest.selectExpr("site", "file_name AS snapshot_id", "is_valid", "has_status")
-    snapshots = Snapshots.from_manifest(lines, workbooks, series=["site"])
-    return _write_comparison(snapshots, sheets.unusable_workbooks(manifest), store, file_format)
+    snapshots = Snapshots.from_manifest(lines, workbooks, ["site"], list(headers.key))
+    with store.transaction():
+        skipped = sheets.unusable_workbooks(manifest)
+        changelog = _write_comparison(snapshots, skipped, store, file_format, headers.member_column)
+        report_problems(store, "without_status", manifest.where("is_valid AND NOT has_status").select(*sheets.FILE_KEY))
+        return changelog

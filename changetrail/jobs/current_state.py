@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.functions.aggregates import first_non_null, part_set
+from changetrail.jobs.key_archive import archive_key_reports
 from changetrail.operators.joins import join_on
-from changetrail.operators.keys import build_lookup
 from changetrail.operators.snapshots import check_headers, clean_lines
 from changetrail.schemas import QUOTE_COLUMNS, QUOTE_KEY
 from changetrail.storage.scratch import materialize
@@ -66,8 +66,8 @@ def merge_snapshots(exports: DataFrame, lines: DataFrame, store: Store) -> None:
         store.notes["merged_snapshots"] = sorted(merged)
 
 
-def _merge_report(report_rows: DataFrame, name: str, known: DataFrame | None) -> DataFrame:
-    listed = build_lookup(report_rows.where(F.col("report_name") == name)).withColumns(
+def _merge_report(store: Store, name: str, known: DataFrame | None) -> DataFrame:
+    listed = store.read("lookups", [name]).drop("report_name").withColumns(
         {
             "first_report": F.lit(name),
             "last_report": F.lit(name),
@@ -93,21 +93,17 @@ def _merge_report(report_rows: DataFrame, name: str, known: DataFrame | None) ->
 
 
 def merge_key_reports(reports: DataFrame, report_rows: DataFrame, store: Store) -> None:
-    """Merge the key reports not merged before into `quote_keys`, oldest first and one commit each.
+    """Merge the key reports not merged before into `quote_keys`, oldest first and all in one commit.
 
     Transactions that have left the reports stay, with `is_current` false. `change_count` depends on the
-    order of the reports, so one that is older than the last merged makes the table start over; the rows
-    of the earlier reports must then still be in `report_rows`.
+    order of the reports, so one that is older than the last merged has the table rebuilt from the stored
+    lookups. A run needs the rows of its new reports only.
     """
-    merged = [tuple(report) for report in store.notes.get("merged_reports", [])]
-    listed = reports.select(F.col("created_at").cast("string"), "report_name").collect()
-    in_order = sorted({*merged, *map(tuple, listed)})
-    if not in_order:
-        store.replace("quote_keys", _merge_report(report_rows.limit(0), "", None))
-
-    start = len(merged) if in_order[: len(merged)] == merged else 0
-    for position, (_, name) in enumerate(in_order[start:], start):
-        known = store.read("quote_keys") if position else None
-        with store.transaction():
-            store.replace("quote_keys", _merge_report(report_rows, name, known))
-            store.notes["merged_reports"] = in_order[: position + 1]
+    with store.transaction():
+        names, new = archive_key_reports(reports, report_rows, store)
+        if not names:
+            store.replace("quote_keys", _merge_report(store, "", None))
+        merged = len(names) - len(new)
+        start = 0 if new.intersection(names[:merged]) else merged
+        for position, name in enumerate(names[start:], start):
+            store.replace("quote_keys", _merge_report(store, name, store.read("quote_keys") if position else None))

@@ -7,33 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changetrail.analytics import feed_quality
-from changetrail.functions.values import NOISE_WORDS
 from changetrail.jobs.reporting import report_problems
 from changetrail.operators import sheets
 from changetrail.operators.cleaning import build_history, clean_feed, sort_history
+from changetrail.operators.history_layouts import TYPED, in_layout
 from changetrail.operators.keys import build_lookup, skip_unkeyed_pages
 from changetrail.operators.pages import parse_pages
 from changetrail.schemas import KEY_HEADERS
+from changetrail.settings import Cleaning
 from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
 
-def _page_history(pages: DataFrame, lookup: DataFrame, per: Sequence[str], noise_words: Sequence[str]) -> DataFrame:
+def page_history(pages: DataFrame, lookup: DataFrame, cleaning: Cleaning, per: Sequence[str] = ()) -> DataFrame:
+    """The unsorted change history of saved pages."""
     lookup = materialize(lookup)
-    changes = parse_pages(skip_unkeyed_pages(pages, lookup))
-    return sort_history(build_history(changes, lookup, per, noise_words), per)
+    return build_history(parse_pages(skip_unkeyed_pages(pages, lookup), cleaning=cleaning), lookup, per, cleaning)
+
+
+def feed_history(raw_changes: DataFrame, lookup: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """The unsorted change history of already extracted audit rows."""
+    return build_history(clean_feed(raw_changes, cleaning), lookup, cleaning=cleaning)
 
 
 def write_page_history(
-    pages: DataFrame, lookup: DataFrame, store: Store, noise_words: Sequence[str] = NOISE_WORDS
+    pages: DataFrame, lookup: DataFrame, store: Store, cleaning: Cleaning = Cleaning(), layout: str = TYPED
 ) -> None:
-    """Parse, enrich and clean the pages into the CSV table `history`, in time order."""
-    store.replace("history", _page_history(pages, lookup, [], noise_words), file_format="csv")
+    """Parse, enrich and clean the pages into the CSV table `history`, in time order and the given `layout`."""
+    store.replace("history", in_layout(sort_history(page_history(pages, lookup, cleaning)), layout), file_format="csv")
 
 
 def write_site_histories(
-    downloads: DataFrame, pages: DataFrame, store: Store, noise_words: Sequence[str] = NOISE_WORDS
+    downloads: DataFrame, pages: DataFrame, store: Store, cleaning: Cleaning = Cleaning(), layout: str = TYPED
 ) -> None:
     """Like `write_page_history` for every site, by its newest key workbook, with one folder per site.
 
@@ -43,23 +49,22 @@ def write_site_histories(
     newest = materialize(sheets.newest_workbooks(downloads))
     decoded = materialize(decode_workbooks(downloads.join(newest, list(sheets.FILE_KEY), "semi")))
     required = list(KEY_HEADERS.values())
-    lookup = build_lookup(sheets.key_rows(sheets.with_headers(decoded, required), "site"), per=["site"])
+    lookup = build_lookup(sheets.key_rows(sheets.with_headers(decoded, required), "site"), ["site"], cleaning)
     with store.transaction():
         report_problems(store, "unusable_sites", sheets.unusable_workbooks(sheets.workbook_manifest(decoded, required)))
-        histories = _page_history(pages, lookup, ["site"], noise_words)
-        store.replace("history", histories, partition_by="site", file_format="csv")
+        histories = sort_history(page_history(pages, lookup, cleaning, ["site"]), ["site"])
+        store.replace("history", in_layout(histories, layout), partition_by="site", file_format="csv")
 
 
 def write_feed_history(
     raw_changes: DataFrame,
     lookup: DataFrame,
     store: Store,
-    noise_words: Sequence[str] = NOISE_WORDS,
+    cleaning: Cleaning = Cleaning(),
     file_format: str = "parquet",
 ) -> None:
     """Clean and enrich already extracted audit rows into the table `history`, in time order."""
-    history = build_history(clean_feed(raw_changes), lookup, noise_words=noise_words)
-    store.replace("history", sort_history(history), file_format=file_format)
+    store.replace("history", sort_history(feed_history(raw_changes, lookup, cleaning)), file_format=file_format)
 
 
 def write_quarantine(raw_changes: DataFrame, store: Store) -> None:

@@ -10,49 +10,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.operators import cleaning
-from changetrail.operators.joins import join_on
+from changetrail.operators.cleaning import EDIT_IDENTITY, meaningful_edits, merge_equal_edits, sort_history
+from changetrail.operators.joins import join_on, narrow_down
 from changetrail.operators.keys import enrich
 from changetrail.operators.pages import COPY, newest_copies, parse_pages
+from changetrail.settings import Cleaning
 from changetrail.sources.html_tables import only_pages
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
 
-def _current_edits(store: Store) -> DataFrame:
+def current_edits(store: Store) -> DataFrame:
+    """The stored edits of each page's newest copy."""
     return join_on(store.read("edits"), newest_copies(store.read("copies")), COPY, "semi")
 
 
-def _add_copies(pages: DataFrame, store: Store) -> None:
-    edits = cleaning.meaningful_edits(parse_pages(pages, page=COPY))
+def _edits_of(pages: DataFrame, cleaning: Cleaning) -> DataFrame:
+    return meaningful_edits(parse_pages(pages, page=COPY, cleaning=cleaning), cleaning)
+
+
+def _add_copies(copies: DataFrame, edits: DataFrame, store: Store) -> None:
     with store.transaction():
-        store.append("edits", edits.select(*COPY, "transaction_id", *cleaning.EDIT_IDENTITY))
-        store.append("copies", pages.select(*COPY))
+        store.append("edits", edits.select(*COPY, "transaction_id", *EDIT_IDENTITY))
+        store.append("copies", copies.select(*COPY))
         if store.is_fragmented("edits"):
-            store.replace("edits", _current_edits(store))
+            store.replace("edits", current_edits(store))
             store.replace("copies", newest_copies(store.read("copies")))
 
 
-def load_pages(pages: DataFrame, store: Store) -> None:
+def load_pages(pages: DataFrame, store: Store, cleaning: Cleaning = Cleaning()) -> None:
     """Parse the saved pages into an empty store. A store that is loaded already stays as it is."""
     if "copies" not in store:
-        _add_copies(only_pages(pages).withColumn("fetch_id", F.lit(None).cast("bigint")), store)
+        pages = only_pages(pages).withColumn("fetch_id", F.lit(None).cast("bigint"))
+        _add_copies(pages, _edits_of(pages, cleaning), store)
 
 
-def apply_refetches(refetches: DataFrame, store: Store) -> None:
+def apply_refetches(refetches: DataFrame, store: Store, cleaning: Cleaning = Cleaning()) -> None:
     """Let each refetched page replace its stored copy if it is newer, even if it yields no edits.
 
-    The copies are compared by name and time alone; only the winners are parsed.
+    The copies are compared by name and time alone; only the pages with a winner are parsed, and no HTML is shuffled.
     """
     refetches = only_pages(refetches)
     arrived = materialize(newest_copies(refetches))
     stored = store.read("copies").join(arrived, "file_name", "semi")
     winners = materialize(join_on(newest_copies(arrived.unionByName(stored)), stored, COPY, "anti"))
     if not winners.isEmpty():
-        _add_copies(refetches.join(winners, list(COPY), "semi").dropDuplicates(list(COPY)), store)
+        pages = narrow_down(refetches, F.col("file_name"), winners.select("file_name"))
+        _add_copies(winners, _edits_of(pages, cleaning).join(winners, list(COPY), "semi"), store)
 
 
 def publish_history(lookup: DataFrame, store: Store, file_format: str = "parquet") -> None:
     """Write the table `history` from the stored edits of each page's newest copy, in time order."""
-    history = cleaning.merge_equal_edits(enrich(_current_edits(store), lookup))
-    store.replace("history", cleaning.sort_history(history), file_format=file_format)
+    history = merge_equal_edits(enrich(current_edits(store), lookup))
+    store.replace("history", sort_history(history), file_format=file_format)

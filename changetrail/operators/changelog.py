@@ -23,9 +23,6 @@ from changetrail.storage.scratch import materialize
 # The kinds of event in the changelog.
 ADDED, REMOVED, STATUS_CHANGED = "Added", "Removed", "Status Changed"
 
-CHANGELOG_ORDER = ("ts2", *QUOTE_KEY, "change_type", "part_number")
-CHANGELOG_COLUMNS = ("ts1", *CHANGELOG_ORDER, "details", "old_status", "new_status")
-
 
 def part_presence(snapshots: Snapshots) -> DataFrame:
     """Each part of each quote version with `held_in`, the sorted numbers of the snapshots that hold it."""
@@ -76,15 +73,17 @@ def align(states: DataFrame, key: Sequence[str]) -> DataFrame:
     return linked.select(*key, F.inline(F.when(F.col("stays"), F.array(present)).otherwise(F.array(present, gone))))
 
 
-def status_steps(snapshots: Snapshots) -> DataFrame:
+def status_steps(snapshots: Snapshots, states: DataFrame | None = None) -> DataFrame:
     """One row per pair of neighbours and quote version in either, with its presence and status in both.
 
-    `status_changed` is false wherever one of the two exports has no status column at all.
+    `status_changed` is false wherever one of the two exports has no status column at all. A caller that has
+    the `states` of the status at hand spares a scan of the lines.
     """
+    states = snapshots.states("status") if states is None else states
     has_status = (F.col("has_status") & F.col("previous.has_status")).alias("has_status")
     old_status, new_status = F.col("old.status"), F.col("new.status")
     return (
-        snapshots.with_pair(align(snapshots.states("status"), snapshots.key), has_status)
+        snapshots.with_pair(align(states, snapshots.key), has_status)
         .withColumns(
             {
                 "in_old": F.col("old").isNotNull(),
@@ -98,18 +97,20 @@ def status_steps(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def as_changelog(part_changes: DataFrame, steps: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+def as_changelog(part_changes: DataFrame, steps: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The part changes, and the steps in which the status changed, together in the changelog's columns."""
     label = F.lit(STATUS_CHANGED)
     status_changes = steps.where("status_changed").withColumns({"change_type": label, "details": label})
-    return part_changes.unionByName(status_changes, allowMissingColumns=True).select(*series, *CHANGELOG_COLUMNS)
+    event = "change_type", "part_number", "details", "old_status", "new_status"
+    changes = part_changes.unionByName(status_changes, allowMissingColumns=True)
+    return changes.select(*snapshots.series, "ts1", "ts2", *snapshots.quote_key, *event)
 
 
-def build_changelog(snapshots: Snapshots) -> DataFrame:
+def build_changelog(snapshots: Snapshots, states: DataFrame | None = None) -> DataFrame:
     """One row per part added, part removed and status changed, each with the quote's status on both sides."""
-    steps = status_steps(snapshots)
+    steps = status_steps(snapshots, states)
     part_changes = join_on(part_events(snapshots).where("snapshot_no > 1"), steps, [*snapshots.key, "snapshot_no"])
-    return as_changelog(part_changes, steps, snapshots.series)
+    return as_changelog(part_changes, steps, snapshots)
 
 
 def counted_steps(snapshots: Snapshots) -> DataFrame:
@@ -146,6 +147,6 @@ def match_parts(lines: DataFrame, comparisons: DataFrame, same: Sequence[str], *
     )
 
 
-def sort_changelog(changelog: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+def sort_changelog(changelog: DataFrame, series: Sequence[str] = (), key: Sequence[str] = QUOTE_KEY) -> DataFrame:
     """By newer snapshot, quote, kind of change and part, with nulls last."""
-    return changelog.orderBy(*series, *map(F.asc_nulls_last, CHANGELOG_ORDER))
+    return changelog.orderBy(*series, *map(F.asc_nulls_last, ["ts2", *key, "change_type", "part_number"]))

@@ -17,6 +17,7 @@ from changetrail.functions.values import NOISE_WORDS, contains_word, is_noise, i
 from changetrail.operators.keys import enrich
 from changetrail.operators.rows import compute_once
 from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS, VALUE_COLUMNS
+from changetrail.settings import Cleaning
 
 RAW_VALUES = ("original_value", "new_value")
 CHANGE_CELLS = ("attribute", *RAW_VALUES)
@@ -28,10 +29,10 @@ ROW_KEY = ("transaction_id", "row_seq")
 EDIT_IDENTITY = ("attribute", "strict_ts", "unparsed_date", *VALUE_COLUMNS)
 
 
-def clean_cells(rows: DataFrame, columns: Sequence[str] = FEED_CELLS) -> DataFrame:
+def clean_cells(rows: DataFrame, columns: Sequence[str] = FEED_CELLS, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Collapse white space, unescape markup and turn placeholders into null."""
     tidy = rows.withColumns({name: unescape_markup(collapse_whitespace(F.col(name))) for name in columns})
-    cleaned = tidy.withColumns({name: nullify_placeholders(F.col(name)) for name in columns})
+    cleaned = tidy.withColumns({name: nullify_placeholders(F.col(name), cleaning.placeholders) for name in columns})
     return compute_once(cleaned, *CHANGE_CELLS)
 
 
@@ -50,17 +51,17 @@ def is_nothing_to_zero() -> Column:
     return contains_word(F.col("original_value"), ["nothing"]) & is_zero(F.col("new_value"))
 
 
-def shorten_values(rows: DataFrame) -> DataFrame:
+def shorten_values(rows: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Cut over-long values; the attribute stays whole."""
-    return rows.withColumns({name: shorten(F.col(name)) for name in RAW_VALUES})
+    return rows.withColumns({name: shorten(F.col(name), cleaning.cut_length) for name in RAW_VALUES})
 
 
-def clean_feed(raw_changes: DataFrame) -> DataFrame:
+def clean_feed(raw_changes: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """The audit feed as the page parser would give it: cleaned, shortened and without empty rows.
 
     Redelivered rows are still there, because most callers merge them in an aggregation of their own.
     """
-    return shorten_values(clean_cells(raw_changes).where(~is_empty_change()))
+    return shorten_values(clean_cells(raw_changes, FEED_CELLS, cleaning).where(~is_empty_change()), cleaning)
 
 
 def split_values(changes: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ def split_values(changes: DataFrame) -> DataFrame:
     return numbers.withColumns({f"{side}_text": value_text(v, F.col(f"{side}_num")) for side, v in sides.items()})
 
 
-def meaningful_edits(changes: DataFrame, noise_words: Sequence[str] = NOISE_WORDS) -> DataFrame:
+def meaningful_edits(changes: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Cleaned changes without the noise, with the `EDIT_IDENTITY` columns in place of their texts."""
-    kept = changes.where(~is_noise_change(noise_words) & ~is_nothing_to_zero())
+    kept = changes.where(~is_noise_change(cleaning.noise_words) & ~is_nothing_to_zero())
     dated = (
         split_values(kept)
         .withColumn("strict_ts", strict_timestamp(F.col("action_date_raw")))
@@ -86,10 +87,10 @@ def with_action_time(edits: DataFrame) -> DataFrame:
     return edits.withColumn("action_ts", F.coalesce("strict_ts", fallback_timestamp(F.col("unparsed_date"))))
 
 
-def edit_log(raw_changes: DataFrame, noise_words: Sequence[str] = NOISE_WORDS) -> DataFrame:
+def edit_log(raw_changes: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Each distinct edit of each transaction once, with the position, save and user of its first row."""
     edits = (
-        meaningful_edits(clean_feed(raw_changes), noise_words)
+        meaningful_edits(clean_feed(raw_changes, cleaning), cleaning)
         .groupBy("transaction_id", *EDIT_IDENTITY)
         .agg(
             F.min_by("action_seq", "row_seq").alias("action_seq"),
@@ -112,10 +113,10 @@ def merge_equal_edits(enriched_edits: DataFrame, per: Sequence[str] = ()) -> Dat
 
 
 def build_history(
-    changes: DataFrame, lookup: DataFrame, per: Sequence[str] = (), noise_words: Sequence[str] = NOISE_WORDS
+    changes: DataFrame, lookup: DataFrame, per: Sequence[str] = (), cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
     """The change history of parsed pages or the cleaned feed, separately for each `per` of the lookup."""
-    return merge_equal_edits(enrich(meaningful_edits(changes, noise_words), lookup), per)
+    return merge_equal_edits(enrich(meaningful_edits(changes, cleaning), lookup), per)
 
 
 def sort_history(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ROW = 32
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
@@ -24,19 +27,12 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def hot_values(rows: DataFrame, key: str, min_share: float = 0.002) -> list:
-    """At most 1/`min_share` values of `key`, among them every one that holds that share of the rows."""
-    (values,) = rows.freqItems([key], min_share).first()
-    return values
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
-    """An inner join that spreads the rows of the `hot` keys over all partitions by the column `spread_by`.
+def narrow_down(files: DataFrame, name: Column, wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The files whose `name` is in the one text column of `wanted`, if that is small enough to broadcast.
 
-    This is for streams that keep state, where there is no adaptive execution to split a hot partition.
+    Otherwise all files go on, and the caller must cope with the surplus: shuffling their content would cost more
+    than decoding it.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(*hot), partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    wanted = wanted.toDF("_wanted")
+    (size,) = wanted.select(F.sum(F.octet_length("_wanted") + _BYTES_PER_ROW)).first()
+    return files.join(F.broadcast(wanted), name == F.col("_wanted"), "semi") if (size or 0) <= max_bytes else files

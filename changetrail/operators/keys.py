@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.functions.text import clean_identifier, file_stem
-from changetrail.operators.joins import join_on
+from changetrail.operators.joins import MAX_BROADCAST_BYTES, join_on, narrow_down
 from changetrail.schemas import QUOTE_COLUMNS
+from changetrail.settings import Cleaning
 from changetrail.sources.html_tables import only_pages
 
-# The classification of the quotes whose history is tracked.
-SALES = "Sales"
 
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ROW = 32
-
-
-def sales_rows(report_rows: DataFrame, classification: str = SALES) -> DataFrame:
-    """The rows with exactly this classification; case and white space count."""
-    return report_rows.where(F.col("classification") == classification)
+def sales_rows(report_rows: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
+    """The rows with exactly one of the tracked classifications; case and white space count."""
+    return report_rows.where(F.col("classification").isin(list(cleaning.classifications)))
 
 
 def with_clean_ids(report_rows: DataFrame) -> DataFrame:
@@ -30,20 +25,20 @@ def with_clean_ids(report_rows: DataFrame) -> DataFrame:
     return cleaned.where(F.col("transaction_id").isNotNull())
 
 
-def build_lookup(report_rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def build_lookup(report_rows: DataFrame, per: Sequence[str] = (), cleaning: Cleaning = Cleaning()) -> DataFrame:
     """One row per Sales transaction in each report named by `per`. Its last row wins whole, nulls included."""
     return (
-        with_clean_ids(sales_rows(report_rows))
+        with_clean_ids(sales_rows(report_rows, cleaning))
         .groupBy(*per, "transaction_id")
         .agg(F.max_by(F.struct(*QUOTE_COLUMNS), "row_seq").alias("quote"))
         .select(*per, "transaction_id", "quote.*")
     )
 
 
-def newest_lookup(report_rows: DataFrame, reports: DataFrame) -> DataFrame:
+def newest_lookup(report_rows: DataFrame, reports: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """The lookup of the report created last, even if that one has no rows. Only its rows are scanned."""
     newest = reports.select(F.max_by("report_name", F.struct("created_at", "report_name"))).scalar()
-    return build_lookup(report_rows.where(F.col("report_name") == newest))
+    return build_lookup(report_rows.where(F.col("report_name") == newest), cleaning=cleaning)
 
 
 def enrich(changes: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -57,10 +52,5 @@ def keyed_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def skip_unkeyed_pages(pages: DataFrame, lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Spare the parser the pages that `enrich` would drop, if the ids are few enough to broadcast.
-
-    With more ids all pages go on: shuffling their HTML would cost more than parsing the few surplus ones.
-    """
-    ids = lookup.select("transaction_id")
-    (size,) = ids.select(F.sum(F.octet_length("transaction_id") + _BYTES_PER_ROW)).first()
-    return keyed_pages(pages, F.broadcast(ids)) if (size or 0) <= max_bytes else pages
+    """Spare the parser the pages that `enrich` would drop, if the ids are few enough to broadcast."""
+    return narrow_down(pages, file_stem(F.col("file_name")), lookup.select("transaction_id"), max_bytes)

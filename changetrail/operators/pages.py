@@ -6,7 +6,7 @@ that the save changed. The windows here span one page, which is never more than
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,7 @@ from changetrail.functions.dates import strict_timestamp
 from changetrail.functions.text import ESCAPED_BRACKETS, ESCAPED_ENTITIES, clean_cell_array, file_stem, has_names
 from changetrail.operators.cleaning import CHANGE_CELLS, shorten_values
 from changetrail.operators.rows import compute_once
+from changetrail.settings import Cleaning
 from changetrail.sources.html_tables import decode_pages
 
 # The labels of an action table and the headers of a change grid, as the portal prints them.
@@ -71,14 +72,14 @@ def _shows_both_labels(cells: Column) -> Column:
     return text.contains(USER_LABEL) & text.contains(DATE_LABEL)
 
 
-def _grid_edits(rows: Column, escaped: Sequence[str]) -> Column:
+def _grid_edits(rows: Column, cleaned: Callable[[Column], Column]) -> Column:
     """The non-empty rows below a grid's first, as structs of their first three cells."""
-    body = F.transform(F.slice(rows, 2, F.array_size(rows)), lambda row: clean_cell_array(row, escaped))
+    body = F.transform(F.slice(rows, 2, F.array_size(rows)), cleaned)
     edits = F.transform(body, lambda row: F.struct(*[F.get(row, i).alias(name) for i, name in enumerate(CHANGE_CELLS)]))
     return F.filter(edits, lambda edit: F.coalesce(*[edit[name] for name in CHANGE_CELLS]).isNotNull())
 
 
-def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES) -> DataFrame:
+def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """The rows of `decode_pages` with the meaning of each table.
 
     - `kind` is 'action' for a table with both labels anywhere in it, 'changes' for one whose first nested
@@ -86,19 +87,22 @@ def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES) -> DataF
     - `date_text`, `user_text` and `has_date_label` describe an action table.
     - `edits` holds a changes table's rows, read by position, and `edit_count` their number.
     """
-    escaped = rules.escaped_markup
+
+    def cleaned(cells: Column) -> Column:
+        return clean_cell_array(cells, rules.escaped_markup, cleaning.placeholders)
+
     kind, labelled_cells, data_cells = F.col("kind"), F.col("labelled_cells"), F.col("data_cells")
     # Cleaning cannot create the user label, so only the tables that show it need all their cells cleaned.
     shows_user = F.array_join("cells", " ").contains(USER_LABEL)
     filled_data_cells = F.filter(labelled_cells, lambda cell, i: cell.isNotNull() & (F.col("header_of")[i] == 0))
     return (
         decode_pages(pages)
-        .withColumn("labelled_cells", F.when(shows_user, clean_cell_array(F.col("cells"), escaped)))
+        .withColumn("labelled_cells", F.when(shows_user, cleaned(F.col("cells"))))
         .withColumn(
             "kind",
             F.when(F.col("row_count") == 0, OTHER)
             .when(_shows_both_labels(labelled_cells), ACTION)
-            .when(has_names(clean_cell_array(F.col("nested_headers"), escaped), GRID_HEADERS), CHANGES)
+            .when(has_names(cleaned(F.col("nested_headers")), GRID_HEADERS), CHANGES)
             .otherwise(OTHER),
         )
         .transform(compute_once, "kind")
@@ -108,7 +112,7 @@ def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES) -> DataF
                 "date_text": _text_after(data_cells, DATE_LABEL),
                 "user_text": F.nullif(_text_after(data_cells, USER_LABEL), F.lit(DATE_LABEL)),
                 "has_date_label": F.array_contains(data_cells, DATE_LABEL),
-                "edits": F.when(kind == CHANGES, _grid_edits(F.col("nested_rows"), escaped)),
+                "edits": F.when(kind == CHANGES, _grid_edits(F.col("nested_rows"), cleaned)),
             }
         )
         .withColumn("edit_count", F.zeroifnull(F.array_size("edits")))
@@ -134,11 +138,14 @@ def action_date_in_force(page: Sequence[str] = ("file_name",), rules: PageRules
 
 
 def parse_pages(
-    pages: DataFrame, rules: PageRules = HISTORY_RULES, page: Sequence[str] = ("file_name",)
+    pages: DataFrame,
+    rules: PageRules = HISTORY_RULES,
+    page: Sequence[str] = ("file_name",),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """One dated row per edit shown on a page, numbered from 1 as `row_seq`. The `page` columns tell pages apart."""
     tables = (
-        classify_tables(pages.select(*page, "content"), rules)
+        classify_tables(pages.select(*page, "content"), rules, cleaning)
         .where(F.col("kind") != OTHER)
         .select(
             *page,
@@ -162,4 +169,4 @@ def parse_pages(
         "action_ts",
         "edit.*",
     )
-    return shorten_values(edits) if rules.shorten_values else edits
+    return shorten_values(edits, cleaning) if rules.shorten_values else edits

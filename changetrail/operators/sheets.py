@@ -7,16 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.errors import ChangeTrailError
 from changetrail.functions.text import has_names
-from changetrail.operators.snapshots import DERIVED_COLUMNS, check_headers
-from changetrail.schemas import KEY_HEADERS, LINE_HEADERS, QUOTE_KEY, REQUIRED_LINE_HEADERS
+from changetrail.operators.snapshots import check_headers
+from changetrail.schemas import KEY_HEADERS, LINE_HEADERS, REQUIRED_LINE_HEADERS
+from changetrail.settings import Headers, unused_name
 from changetrail.sources.workbooks import only_workbooks
 
 FILE_KEY = ("site", "file_name")
-MAX_UNITED_COLUMNS = 2_000
-
-_CORE_HEADERS = {name: LINE_HEADERS[name] for name in (*QUOTE_KEY, "part_number", "status")}
 
 
 def cell_under(header: str | Column) -> Column:
@@ -27,7 +24,8 @@ def cell_under(header: str | Column) -> Column:
 def typed_cells(headers: Mapping[str, str]) -> list[Column]:
     """The cells under `headers`, each named by its key. A `version` is a number if it is all digits."""
     cells = {name: cell_under(header) for name, header in headers.items()}
-    cells["version"] = F.regexp_extract(cells["version"], r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
+    if "version" in cells:
+        cells["version"] = F.regexp_extract(cells["version"], r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
     return [cell.alias(name) for name, cell in cells.items()]
 
 
@@ -40,9 +38,11 @@ def summaries(decoded: DataFrame) -> DataFrame:
     )
 
 
-def workbook_manifest(decoded: DataFrame, required: Sequence[str] = REQUIRED_LINE_HEADERS) -> DataFrame:
+def workbook_manifest(
+    decoded: DataFrame, required: Sequence[str] = REQUIRED_LINE_HEADERS, status: str = LINE_HEADERS["status"]
+) -> DataFrame:
     """One row per workbook that says whether it can be read and has the `required` headers."""
-    return check_headers(summaries(decoded), required)
+    return check_headers(summaries(decoded), required, status)
 
 
 def unusable_workbooks(manifest: DataFrame) -> DataFrame:
@@ -68,31 +68,31 @@ def key_rows(decoded: DataFrame, *columns: str | Column) -> DataFrame:
     return decoded.where("row_seq > 0").select(*columns, "row_seq", *typed_cells(KEY_HEADERS))
 
 
-def quote_lines(decoded: DataFrame) -> DataFrame:
-    """The data rows of the valid snapshot workbooks. The map `other_cells` keeps the unknown columns."""
-    other_headers = F.array_except(F.array_compact("header"), F.lit(list(_CORE_HEADERS.values())))
+def quote_lines(decoded: DataFrame, headers: Headers = Headers()) -> DataFrame:
+    """The data rows of the valid snapshot workbooks. The map `other_cells` keeps all other columns by header."""
+    core = {**headers.key, "part_number": headers.member_header, "status": headers.status_header}
+    other_headers = F.array_except(F.array_compact("header"), F.lit(list(core.values())))
     entries = F.transform(other_headers, lambda header: F.struct(header, cell_under(header)))
     other_cells = F.map_filter(F.map_from_entries(entries), lambda _, cell: cell.isNotNull())
-    rows = with_headers(decoded, REQUIRED_LINE_HEADERS).where("row_seq > 0")
-    return rows.select(*FILE_KEY, "row_seq", *typed_cells(_CORE_HEADERS), other_cells.alias("other_cells"))
+    rows = with_headers(decoded, headers.required).where("row_seq > 0")
+    return rows.select(*FILE_KEY, "row_seq", *typed_cells(core), other_cells.alias("other_cells"))
 
 
-def unite_columns(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Turn `other_cells` into one column per header found in any valid workbook, null where a file lacks it.
+def widen(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Move these headers out of `other_cells` into columns of their own, null where a row lacks one.
 
-    Spark ignores case in column names, so a header that would clash with an earlier name gets a '_' added.
+    A header that would clash with an earlier name gets a '_' added.
     """
-    headers = manifest.where("is_valid").select(F.explode("header").alias("name")).distinct()
-    found = headers.where(~F.col("name").isin(*_CORE_HEADERS.values())).orderBy("name").take(MAX_UNITED_COLUMNS + 1)
-    if len(found) > MAX_UNITED_COLUMNS:
-        raise ChangeTrailError(f"The workbooks have over {MAX_UNITED_COLUMNS} different headers")
-
-    taken = {name.lower() for name in (*lines.columns, *DERIVED_COLUMNS)}
-    columns = []
-    for (header,) in found:
-        name = header
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns.append(F.try_element_at("other_cells", F.lit(header)).alias(name))
-    return lines.select("*", *columns).drop("other_cells")
+    names = rows.columns
+    for header in headers:
+        names = [*names, unused_name(header, names)]
+    cells = [F.try_element_at("other_cells", F.lit(header)) for header in headers]
+    rest = F.map_filter("other_cells", lambda header, _: ~header.isin(list(headers)))
+    return rows.select("*", *cells).toDF(*names).withColumn("other_cells", rest)
+
+
+def widen_site(rows: DataFrame, site: str) -> DataFrame:
+    """One site's rows with a column for each header under which that site has a cell."""
+    rows = rows.where(F.col("site") == site)
+    headers = rows.select(F.explode(F.map_keys("other_cells"))).distinct().collect()
+    return widen(rows, sorted(header for (header,) in headers)).drop("other_cells")

@@ -17,18 +17,17 @@ from changetrail.operators.ordered import with_position
 from changetrail.schemas import LINE_HEADERS, QUOTE_KEY, REQUIRED_LINE_HEADERS
 from changetrail.storage.scratch import materialize
 
-# The columns that `Snapshots` adds to those of the lines.
-DERIVED_COLUMNS = ("snapshot_no", "parts", "parts_text")
 
-
-def check_headers(exports: DataFrame, required: Sequence[str] = REQUIRED_LINE_HEADERS) -> DataFrame:
+def check_headers(
+    exports: DataFrame, required: Sequence[str] = REQUIRED_LINE_HEADERS, status: str = LINE_HEADERS["status"]
+) -> DataFrame:
     """The manifest of the exports: their `missing_columns`, and the flags `is_valid` and `has_status`."""
     header = F.col("header")
     return exports.withColumns(
         {
             "missing_columns": missing_names(header, required),
             "is_valid": has_names(header, required),
-            "has_status": has_names(header, [LINE_HEADERS["status"]]),
+            "has_status": has_names(header, [status]),
         }
     )
 
@@ -77,13 +76,16 @@ class Snapshots:
     timeline: DataFrame
     lines: DataFrame
     series: tuple[str, ...] = ()
+    quote_key: tuple[str, ...] = QUOTE_KEY
 
     @classmethod
-    def from_manifest(cls, lines: DataFrame, manifest: DataFrame, series: Sequence[str] = ()) -> Snapshots:
+    def from_manifest(
+        cls, lines: DataFrame, manifest: DataFrame, series: Sequence[str] = (), quote_key: Sequence[str] = QUOTE_KEY
+    ) -> Snapshots:
         """Arrange clean lines by a manifest with `snapshot_id`, `is_valid` and `has_status`."""
         timeline = _timelines(manifest, series) if series else _timeline(manifest)
         numbers = timeline.select(*series, "snapshot_id", "snapshot_no")
-        return cls(timeline, lines.join(numbers, [*series, "snapshot_id"]), tuple(series))
+        return cls(timeline, lines.join(numbers, [*series, "snapshot_id"]), tuple(series), tuple(quote_key))
 
     @classmethod
     def from_exports(cls, lines: DataFrame, exports: DataFrame) -> Snapshots:
@@ -93,7 +95,7 @@ class Snapshots:
     @property
     def key(self) -> list[str]:
         """The columns that identify a quote version."""
-        return [*self.series, *QUOTE_KEY]
+        return [*self.series, *self.quote_key]
 
     def only(self, condition: Column) -> Snapshots:
         """The snapshots whose timeline row meets the condition, renumbered so that they are neighbours.
@@ -105,7 +107,7 @@ class Snapshots:
         if not self.series:
             labels = [row.snapshot_id for row in manifest.where("is_valid").select("snapshot_id").collect()]
             lines = lines.where(F.col("snapshot_id").isin(labels))
-        return self.from_manifest(lines, manifest, self.series)
+        return self.from_manifest(lines, manifest, self.series, self.quote_key)
 
     def pairs(self, *columns: Column) -> DataFrame:
         """Each snapshot `ts2` with its `snapshot_no` and its predecessor `ts1`, whose row is `previous`."""
@@ -151,10 +153,22 @@ class Snapshots:
     def collapse(self) -> DataFrame:
         """Like `states` for all columns of the lines, known or not, plus the quote's set of parts.
 
-        This needs all parts of a quote in a single row, so comparisons do not use it.
+        A map of `other_cells` is collapsed header by header, at the cost of the cells that exist. The result needs
+        all parts of a quote in a single row, so parts are not compared by it.
         """
-        group = [*self.series, "snapshot_id", *QUOTE_KEY]
-        fields = [name for name in self.lines.columns if name not in (*group, "snapshot_no", "row_seq", "part_number")]
-        return self.lines.groupBy(*group).agg(
+        group = [*self.series, "snapshot_id", *self.quote_key]
+        fields = self.lines.drop(*group, "snapshot_no", "row_seq", "part_number", "other_cells").columns
+        collapsed = self.lines.groupBy(*group).agg(
             part_set().alias("parts"), format_part_set(part_set()).alias("parts_text"), *map(first_non_null, fields)
         )
+        if "other_cells" not in self.lines.columns:
+            return collapsed
+        entries = F.sort_array(F.collect_list(F.struct("_header", "_cell")))
+        others = (
+            self.lines.select(*group, "row_seq", F.explode("other_cells").alias("_header", "_cell"))
+            .groupBy(*group, "_header")
+            .agg(first_non_null("_cell"))
+            .groupBy(*group)
+            .agg(F.map_from_entries(entries).alias("other_cells"))
+        )
+        return join_on(collapsed, others, group, "left")

@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.analytics import date_recovery, feed_quality, noise_discovery
-from changetrail.functions.values import NOISE_WORDS
-from changetrail.jobs import history
+from changetrail.jobs import history, restating
 from changetrail.operators.cleaning import FEED_CELLS
 from changetrail.plans.inputs import Inputs, open_store
+from changetrail.settings import Cleaning
+
+# The usual settings, widened to service quotes, two more placeholders, recalculations and longer values.
+WIDER_CLEANING = Cleaning(
+    classifications=(*Cleaning.classifications, "Service"),
+    placeholders=(*Cleaning.placeholders, "NULL", "-"),
+    noise_words=(*Cleaning.noise_words, "recalc"),
+    cut_length=80,
+)
 
 
 def clean_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, noise_words: Sequence[str] = NOISE_WORDS
+    spark: SparkSession, data_dir: str, output: str | None = None, cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
     """Turn the feed into a change history: enriched, free of noise and duplicates, and in time order."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    history.write_feed_history(inputs.feed(), inputs.lookup(), store, noise_words)
+    inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
+    history.write_feed_history(inputs.feed(), inputs.lookup(), store, cleaning)
     return store.read("history")
 
 
+def reclean_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, cleaning: Cleaning = WIDER_CLEANING
+) -> DataFrame:
+    """Rebuild the histories of pages and feed under other cleaning settings, and list the rows that come or go."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
+    reports = inputs.table("key_reports"), inputs.table("key_report_rows")
+    restating.reclean(inputs.pages(), inputs.feed(), *reports, store, cleaning)
+    return store.read("differences")
+
+
 def clean_cell_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the feed's cells: white space, escaped markup, placeholders, empty rows and long values."""
     return feed_quality.distinct_cells(Inputs(spark, data_dir).feed(), "action_seq", *FEED_CELLS)

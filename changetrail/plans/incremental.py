@@ -8,22 +8,30 @@ arrival, through the landing folder `<output>/_landing`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetrail.jobs import archive, current_state, page_refresh
-from changetrail.operators.joins import hot_values
+from changetrail.jobs import archive, current_state, page_refresh, restating
+from changetrail.operators.cleaning import ROW_KEY
+from changetrail.operators.sheets import FILE_KEY
 from changetrail.plans.inputs import Inputs, open_store
-from changetrail.storage.filesystem import existing_uri
+from changetrail.settings import Cleaning
 from changetrail.streaming import audit_feed, page_feed, snapshot_feed
 from changetrail.streaming.runner import Stream
 
+# For each kind of arrival, the columns that identify a row and the one that says when it came.
+_EXPORTS = ["snapshot_id"], "arrived_at"
+_FETCHES = ["fetch_id"], "fetch_id"
+_FEED_ROWS = ROW_KEY, "received_at"
+_WORKBOOKS = FILE_KEY, "created_at"
 
-def _run(stream: Stream, landing: str | None, read_stored: Callable[[], DataFrame], arrival: str) -> None:
+
+def _run(stream: Stream, landing: str | None, read_stored: Callable[[], DataFrame], arrivals: tuple) -> None:
     if landing:
         stream.catch_up(landing)
     else:
-        stream.backfill(read_stored(), arrival, f"{stream.store.root}/_landing")
+        stream.backfill(read_stored(), *arrivals, f"{stream.store.root}/_landing")
 
 
 def archive_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,12 +48,23 @@ def upsert_quote_keys(spark: SparkSession, data_dir: str, output: str | None = N
     return store.read("quote_keys")
 
 
+def restate_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
+    """Correct the stored change history with each new key report, and count the rows inserted and withdrawn."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
+    page_refresh.load_pages(inputs.pages(), store, cleaning)
+    restating.apply_key_reports(inputs.table("key_reports"), inputs.table("key_report_rows"), store, cleaning)
+    return store.read("restatements")
+
+
 def incremental_changelog(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Keep the changelog current as exports arrive, including late and replayed ones."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(snapshot_feed.changelog_stream(inputs.lines, store), landing, inputs.exports, "arrived_at")
+    # A run takes in only the exports that were finished when it began, so it lists the lines just once.
+    _run(snapshot_feed.changelog_stream(cache(inputs.lines), store), landing, inputs.exports, _EXPORTS)
     return store.read("changelog")
 
 
@@ -55,17 +74,21 @@ def merge_current_quotes(
     """Merge arriving exports into the last known state of every quote version, marking those gone."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     stream = snapshot_feed.current_quotes_stream(lambda: inputs.table("snapshot_lines"), store)
-    _run(stream, landing, inputs.exports, "arrived_at")
+    _run(stream, landing, inputs.exports, _EXPORTS)
     return store.read("current_quotes")
 
 
 def refresh_change_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    landing: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Update a stored change history from refetched pages without parsing the others again."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    page_refresh.load_pages(inputs.pages(), store)
-    _run(page_feed.refetch_stream(store), landing, inputs.refetches, "fetch_id")
+    inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
+    page_refresh.load_pages(inputs.pages(), store, cleaning)
+    _run(page_feed.refetch_stream(store, cleaning), landing, inputs.refetches, _FETCHES)
     page_refresh.publish_history(inputs.lookup(), store)
     return store.read("history")
 
@@ -75,30 +98,33 @@ def stream_new_page_changes(
 ) -> DataFrame:
     """Publish each edit on a refetched page once, when it first shows up."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(page_feed.new_edits_stream(inputs.table("history_pages"), store), landing, inputs.refetches, "fetch_id")
+    _run(page_feed.new_edits_stream(inputs.table("history_pages"), store), landing, inputs.refetches, _FETCHES)
     return store.read("new_edits")
 
 
 def stream_change_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    landing: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Enrich, filter and de-duplicate audit rows as they arrive."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    if landing:
-        arrived = spark.read.schema("transaction_id string").parquet(existing_uri(spark, landing))
-    else:
-        arrived = inputs.table("raw_changes")
-    stream = audit_feed.history_stream(inputs.lookup(), store, hot_values(arrived, "transaction_id"))
-    _run(stream, landing, inputs.feed, "received_at")
+    inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
+    _run(audit_feed.history_stream(inputs.lookup(), store, cleaning), landing, inputs.feed, _FEED_ROWS)
     return store.read("history")
 
 
 def stream_current_values(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    landing: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Keep the latest value of every field of every transaction current from the audit feed."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(audit_feed.current_values_stream(store), landing, inputs.feed, "received_at")
+    inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
+    _run(audit_feed.current_values_stream(store, cleaning), landing, inputs.feed, _FEED_ROWS)
     return audit_feed.read_current_values(store)
 
 
@@ -107,7 +133,7 @@ def stream_daily_edit_counts(
 ) -> DataFrame:
     """Monitor the audit feed: rows per action day and field, and how many of them arrived late."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(audit_feed.daily_counts_stream(store, late_hours), landing, inputs.feed, "received_at")
+    _run(audit_feed.daily_counts_stream(store, late_hours), landing, inputs.feed, _FEED_ROWS)
     return store.read("daily_counts")
 
 
@@ -116,5 +142,5 @@ def stream_workbook_headers(
 ) -> DataFrame:
     """Watch arriving workbooks and report the columns that appear or disappear between exports."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    _run(snapshot_feed.workbook_stream(store), landing, inputs.archive_files, "created_at")
+    _run(snapshot_feed.workbook_stream(store), landing, inputs.archive_files, _WORKBOOKS)
     return snapshot_feed.read_header_changes(store)

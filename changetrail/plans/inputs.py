@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetrail.operators import cleaning
+from changetrail.jobs import history
+from changetrail.operators.cleaning import edit_log
 from changetrail.operators.keys import newest_lookup
 from changetrail.operators.snapshots import Snapshots
+from changetrail.settings import Cleaning
 from changetrail.sources.files import read_pages, read_site_files
 from changetrail.sources.tables import read_table, use_all_cores
 from changetrail.storage.scratch import scratch_folder
@@ -21,6 +23,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    cleaning: Cleaning = Cleaning()
 
     def table(self, name: str, all_columns: bool = False) -> DataFrame:
         """One input table as it is stored."""
@@ -46,7 +49,7 @@ class Inputs:
 
     def lookup(self) -> DataFrame:
         """The quote of each Sales transaction, by the newest key report."""
-        return newest_lookup(self.table("key_report_rows"), self.table("key_reports"))
+        return newest_lookup(self.table("key_report_rows"), self.table("key_reports"), self.cleaning)
 
     def feed(self) -> DataFrame:
         """The uncleaned audit rows."""
@@ -54,11 +57,15 @@ class Inputs:
 
     def edits(self) -> DataFrame:
         """The feed's distinct edits per transaction."""
-        return cleaning.edit_log(self.feed())
+        return edit_log(self.feed(), self.cleaning)
 
     def feed_history(self) -> DataFrame:
         """The feed's change history, unsorted."""
-        return cleaning.build_history(cleaning.clean_feed(self.feed()), self.lookup())
+        return history.feed_history(self.feed(), self.lookup(), self.cleaning)
+
+    def page_history(self) -> DataFrame:
+        """The saved pages' change history, unsorted."""
+        return history.page_history(self.pages(), self.lookup(), self.cleaning)
 
     def lines(self) -> DataFrame:
         """The snapshot lines with every column they have, also those this package knows nothing about."""

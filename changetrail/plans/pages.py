@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.analytics import page_quality, refetching
-from changetrail.functions.values import NOISE_WORDS
 from changetrail.jobs import history, page_export
+from changetrail.operators.cleaning import CHANGE_CELLS
+from changetrail.operators.history_layouts import CLASSIC
 from changetrail.operators.pages import parse_pages
 from changetrail.plans.inputs import Inputs, open_store
+from changetrail.schemas import QUOTE_COLUMNS
+from changetrail.settings import Cleaning
 
 
 def change_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, noise_words: Sequence[str] = NOISE_WORDS
+    spark: SparkSession, data_dir: str, output: str | None = None, cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
     """Turn the saved pages and the newest key report into one clean, chronological history in CSV."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    history.write_page_history(inputs.pages(required=True), inputs.lookup(), store, noise_words)
+    inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
+    history.write_page_history(inputs.pages(required=True), inputs.lookup(), store, cleaning)
     return store.read("history")
 
 
 def change_history_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, noise_words: Sequence[str] = NOISE_WORDS
+    spark: SparkSession, data_dir: str, output: str | None = None, cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
     """Write each site's change history in CSV, keyed by the newest workbook that the site downloaded."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    history.write_site_histories(inputs.downloads(), inputs.pages(required=True), store, noise_words)
+    inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
+    history.write_site_histories(inputs.downloads(), inputs.pages(required=True), store, cleaning)
     return store.read("history")
 
 
+def publish_history_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
+    """Write the pages' change history as CSV with one Original Value and one New Value column, as on the pages."""
+    inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
+    history.write_page_history(inputs.pages(required=True), inputs.lookup(), store, cleaning, CLASSIC)
+    return store.read("history").toDF("timestamp_text", *CHANGE_CELLS, *QUOTE_COLUMNS)
+
+
 def parse_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the dated field edits of every page, before any noise is removed."""
     return parse_pages(Inputs(spark, data_dir).pages(required=True))
@@ -66,10 +76,11 @@ def page_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the Sales transactions whose page is worth fetching now, so that not all have to be fetched."""
     inputs = Inputs(spark, data_dir)
-    return refetching.fetch_list(inputs.lookup(), inputs.pages(), inputs.table("raw_changes"), inputs.snapshots())
+    copies = inputs.pages().unionByName(inputs.refetches(), allowMissingColumns=True)
+    return refetching.fetch_list(inputs.lookup(), copies, inputs.table("raw_changes"), inputs.snapshots())
 
 
 def lost_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the edits that an earlier copy of a page showed and the newest lacks, which a refresh would drop."""
     inputs = Inputs(spark, data_dir)
-    return refetching.lost_edits(inputs.pages(), inputs.table("page_refetches"))
+    return refetching.lost_edits(inputs.pages(), inputs.refetches())

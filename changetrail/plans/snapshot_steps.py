@@ -10,9 +10,8 @@ from changetrail.jobs import archive, comparison
 from changetrail.operators import changelog, sheets
 from changetrail.operators.snapshots import without_nan
 from changetrail.plans.inputs import Inputs, open_store
-from changetrail.schemas import LINE_HEADERS, QUOTE_KEY
+from changetrail.schemas import LINE_HEADERS, LINE_HEADERS, QUOTE_KEY
 from changetrail.sources.workbooks import decode_workbooks
-from changetrail.storage.scratch import materialize
 
 _LINE_KEY = ("snapshot_id", "row_seq")
 _STEP = ("ts1", "ts2", *QUOTE_KEY)
@@ -47,9 +46,9 @@ def previous_snapshot(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the valid archived workbooks by column name, with null where a workbook lacks a column."""
-    decoded = materialize(decode_workbooks(Inputs(spark, data_dir).archive_files()))
-    return sheets.unite_columns(sheets.quote_lines(decoded), sheets.workbook_manifest(decoded))
+    """Stack the valid archived workbooks by column name. Headers that the portal does not print stay in a map."""
+    lines = sheets.quote_lines(decode_workbooks(Inputs(spark, data_dir).archive_files()))
+    return sheets.widen(lines, sorted(header for name, header in LINE_HEADERS.items() if name not in lines.columns))
 
 
 def clean_part_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changetrail.analytics import snapshot_changes, snapshot_quality
+from changetrail.analytics import lifecycle, snapshot_changes, snapshot_quality
 from changetrail.functions.parts import format_part_set, parse_part_set
 from changetrail.jobs import comparison
 from changetrail.operators.changelog import build_changelog
@@ -107,3 +107,11 @@ def parse_part_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def part_list_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the changelog of an older archive that holds part sets only as text."""
     return build_changelog(snapshot_changes.part_list_snapshots(Inputs(spark, data_dir).table("part_lists")))
+
+
+def quote_lifecycle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell for each quote version how it began, how much it changed and how it ended."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
+    history = inputs.page_history().unionByName(inputs.feed_history())
+    store.replace("lifecycles", lifecycle.quote_lifecycles(inputs.snapshots(), history))
+    return store.read("lifecycles")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.jobs import archive, comparison, landing
 from changetrail.plans.inputs import Inputs, open_store
+from changetrail.settings import Headers
 from changetrail.sources.workbooks import decode_workbooks
 
+QUOTES_PER_OPPORTUNITY = Headers(("Opportunity Number",), member_header="Quote Number", status_header="Discount %")
+
 
 def validate_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the manifest that says which archived workbooks can be read and compared."""
@@ -44,7 +47,16 @@ def archive_downloads(spark: SparkSession, data_dir: str, output: str | None = N
     return archive.download_log(store)
 
 
-def snapshot_changelog_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshot_changelog_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, headers: Headers = Headers()
+) -> DataFrame:
     """Validate, collapse and compare the workbooks in every site's archive."""
     workbooks = decode_workbooks(Inputs(spark, data_dir).archive_files())
-    return comparison.write_site_changelogs(workbooks, open_store(spark, output))
+    return comparison.write_site_changelogs(workbooks, open_store(spark, output), headers=headers)
+
+
+def configured_changelog(
+    spark: SparkSession, data_dir: str, output: str | None = None, headers: Headers = QUOTES_PER_OPPORTUNITY
+) -> DataFrame:
+    """Compare the archives under other headers: which quotes join or leave each opportunity, and its discount."""
+    return snapshot_changelog_from_files(spark, data_dir, output, headers)

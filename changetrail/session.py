@@ -34,11 +34,17 @@ _settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit is used."""
+    """Start or join a session. Without `master`, the one given to spark-submit is used.
+
+    On one machine, shuffles get one partition per core rather than Spark's 200, unless a number is set.
+    """
     conf = SparkConf().setAppName("changetrail").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

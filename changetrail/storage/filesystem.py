@@ -37,7 +37,11 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make a new file that appears whole or not at all."""
+        """Make a new file that appears whole or not at all.
+
+        Of two writers at once, only HDFS and file systems like it are sure to refuse one. A local disk or an
+        object store may let the second replace the first, so there the caller must see to a single writer.
+        """
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:

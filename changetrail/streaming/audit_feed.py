@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.analytics.feed_quality import daily_counts
 from changetrail.analytics.field_history import EDIT_ORDER, FIELD, dated_edits
-from changetrail.operators import cleaning
-from changetrail.operators.joins import salted_join
-from changetrail.schemas import TABLE_SCHEMAS
+from changetrail.operators.cleaning import EDIT_IDENTITY, ROW_KEY, clean_feed, meaningful_edits, with_action_time
+from changetrail.operators.keys import enrich
+from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS, TABLE_SCHEMAS
+from changetrail.settings import Cleaning
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
+from changetrail.streaming.ledger import admit_unseen, month_shelf
 from changetrail.streaming.runner import Stream
 
 _FEED_SCHEMA = TABLE_SCHEMAS["raw_changes"]
 
 
-def history_stream(lookup: DataFrame, store: Store, busy_transactions: Sequence[str] = ()) -> Stream:
-    """Clean and enrich the feed, and append each edit to `history` the first time that it arrives.
-
-    The edits seen so far are stream state, so the history is never read back. Where the lookup is too
-    large to broadcast, naming the `busy_transactions` keeps each from filling one task of the join.
-    """
-    lookup = materialize(lookup)
+def history_stream(lookup: DataFrame, store: Store, cleaning: Cleaning = Cleaning()) -> Stream:
+    """Clean and enrich the feed, and append each edit to `history` the first time that it arrives."""
+    lookup, identity = materialize(lookup), [*EDIT_IDENTITY, *QUOTE_COLUMNS]
 
-    def new_edits(feed: DataFrame) -> DataFrame:
-        edits = cleaning.meaningful_edits(cleaning.clean_feed(feed))
-        return cleaning.merge_equal_edits(salted_join(edits, lookup, "transaction_id", busy_transactions, "row_seq"))
+    def publish(feed: DataFrame) -> None:
+        edits = enrich(meaningful_edits(clean_feed(feed, cleaning), cleaning), lookup).select(identity)
+        new = admit_unseen(store, "seen_edits", edits, identity, month_shelf("strict_ts"))
+        store.append("history", with_action_time(new).select(*HISTORY_COLUMNS))
 
-    return Stream(store, _FEED_SCHEMA, prepare=new_edits, publish=lambda edits: store.append("history", edits))
+    return Stream(store, _FEED_SCHEMA, publish)
 
 
 def daily_counts_stream(store: Store, late_after_hours: int = 24) -> Stream:
     """Keep the small table `daily_counts` current. A late row raises the counts of its own day, however old."""
-    return Stream(
-        store,
-        _FEED_SCHEMA,
-        prepare=lambda feed: daily_counts(feed, late_after_hours),
-        publish=lambda counts: store.replace("daily_counts", counts),
-        output_mode="complete",
-    )
+
+    def publish(feed: DataFrame) -> None:
+        new = admit_unseen(store, "seen_rows", feed, ROW_KEY, month_shelf("received_at"))
+        counts = daily_counts(new, late_after_hours)
+        if "daily_counts" in store:
+            counts = counts.unionByName(store.read("daily_counts"))
+        merges = {"row_count": F.sum, "late_count": F.sum, "last_received_at": F.max}
+        merged = counts.groupBy("day", "attribute").agg(*(merge(name).alias(name) for name, merge in merges.items()))
+        store.replace("daily_counts", merged)
+
+    return Stream(store, _FEED_SCHEMA, publish)
 
 
 def _latest_per_field(values: DataFrame) -> DataFrame:
@@ -50,23 +51,21 @@ def _latest_per_field(values: DataFrame) -> DataFrame:
     return values.groupBy(*FIELD).agg(latest).select(*FIELD, "latest.*")
 
 
-def current_values_stream(store: Store) -> Stream:
+def current_values_stream(store: Store, cleaning: Cleaning = Cleaning()) -> Stream:
     """Upsert each field's latest value into `current_values`; read it with `read_current_values`.
 
     A batch touches few of the stored fields, so it writes only its own rows, and the latest edit of a
     field wins when the table is read. Now and then the table is rewritten without the losers.
     """
 
-    def field_values(feed: DataFrame) -> DataFrame:
-        edits = dated_edits(cleaning.with_action_time(cleaning.meaningful_edits(cleaning.clean_feed(feed))))
-        return edits.selectExpr(*FIELD, "new_num AS value_num", "new_text AS value_text", *EDIT_ORDER, "action_user")
-
-    def upsert(values: DataFrame) -> None:
+    def upsert(feed: DataFrame) -> None:
+        edits = dated_edits(with_action_time(meaningful_edits(clean_feed(feed, cleaning), cleaning)))
+        values = edits.selectExpr(*FIELD, "new_num AS value_num", "new_text AS value_text", *EDIT_ORDER, "action_user")
         store.append("current_values", _latest_per_field(values))
         if store.is_fragmented("current_values"):
             store.replace("current_values", read_current_values(store))
 
-    return Stream(store, _FEED_SCHEMA, prepare=field_values, publish=upsert)
+    return Stream(store, _FEED_SCHEMA, upsert)
 
 
 def read_current_values(store: Store) -> DataFrame:

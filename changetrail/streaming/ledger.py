@@ -1,24 +1,43 @@
-"""Appending to a stored table only what it does not hold yet."""
+"""Telling which rows of a batch are new, by a stored table of the keys seen so far.
+
+Nothing may be dropped for being late, so keys are never forgotten. Unlike stream state, a table of them is not tied
+to a number of partitions, and a batch reads only the part that its own keys can be in.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from changetrail.operators.joins import join_on
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
+_HASHED_SHELVES = 16
+
+
+def month_shelf(time: str) -> Column:
+    """A shelf for each month. Most batches hold recent rows only, however long the history is."""
+    return F.coalesce(F.trunc(F.col(time).cast("date"), "month").cast("string"), F.lit("undated"))
+
+
+def hashed_shelf(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(_HASHED_SHELVES)).cast("string")
+
 
-def append_unseen(store: Store, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append those of the distinct `rows` whose `keys` the table lacks.
+def admit_unseen(store: Store, ledger: str, rows: DataFrame, keys: Sequence[str], shelf: Column) -> DataFrame:
+    """One row for each value of `keys` that the table `ledger` lacks. Those values are entered in it.
 
-    The table is narrowed to the batch's keys first, so that a batch small enough to broadcast only scans
-    the table's key columns and shuffles none of them.
+    The ledger is partitioned by `shelf`, which must be the same for equal keys. The batch's shelves are narrowed to
+    the batch's keys first, so that a batch small enough to broadcast shuffles nothing that is stored. Call this in
+    the transaction that publishes the rows.
     """
-    if name in store:
-        rows = materialize(rows)
-        seen = join_on(store.read(name).select(*keys), rows.select(*keys), keys, "semi")
-        rows = join_on(rows, seen, keys, "anti")
-    store.append(name, rows)
+    rows = materialize(rows.dropDuplicates(list(keys)).withColumn("shelf", shelf))
+    if ledger in store:
+        shelves = {row.shelf for row in rows.select("shelf").distinct().collect()}
+        seen = join_on(store.read(ledger, shelves).select(*keys), rows.select(*keys), keys, "semi")
+        rows = materialize(join_on(rows, seen, keys, "anti"))
+    store.append(ledger, rows.select(*keys, "shelf").hint("rebalance", "shelf"), partition_by="shelf")
+    return rows.drop("shelf")

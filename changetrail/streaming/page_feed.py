@@ -8,43 +8,33 @@ from pyspark.sql import functions as F
 from changetrail.jobs.page_refresh import apply_refetches
 from changetrail.operators.pages import COPY, PAGE_EDIT, parse_pages
 from changetrail.schemas import TABLE_SCHEMAS
-from changetrail.sources.html_tables import only_pages
-from changetrail.storage.scratch import materialize
+from changetrail.settings import Cleaning
 from changetrail.storage.store import Store
-from changetrail.streaming.ledger import append_unseen
+from changetrail.streaming.ledger import admit_unseen, hashed_shelf
 from changetrail.streaming.runner import Stream
 
 
-def refetch_stream(store: Store) -> Stream:
+def refetch_stream(store: Store, cleaning: Cleaning = Cleaning()) -> Stream:
     """Apply arriving fetches to a store that `changetrail.jobs.page_refresh.load_pages` has filled."""
-    return Stream(store, TABLE_SCHEMAS["page_refetches"], lambda fetches: apply_refetches(fetches, store))
-
-
-def _edits_since_saved(fetches: DataFrame, saved_pages: DataFrame) -> DataFrame:
-    """The edits that the fetches show and the saved pages do not. Only the refetched of those are parsed."""
-    fetches = only_pages(fetches)
-    saved = saved_pages.join(materialize(fetches.select("file_name").distinct()), "file_name", "semi")
-    copies = fetches.dropDuplicates(["fetch_id"]).unionByName(saved, allowMissingColumns=True)
-    return (
-        parse_pages(copies, page=COPY)
-        .groupBy(*PAGE_EDIT)
-        .agg(
-            F.min("fetch_id").alias("first_fetch_id"),
-            F.min_by("saved_at", "fetch_id").alias("saved_at"),
-            F.bool_or(F.col("fetch_id").isNull()).alias("on_saved_page"),
-        )
-        .where("NOT on_saved_page")
-        .drop("on_saved_page")
-    )
+    return Stream(store, TABLE_SCHEMAS["page_refetches"], lambda fetches: apply_refetches(fetches, store, cleaning))
+
+
+def _unseen_edits(edits: DataFrame, store: Store) -> DataFrame:
+    return admit_unseen(store, "seen_edits", edits, PAGE_EDIT, hashed_shelf("file_name"))
 
 
 def new_edits_stream(saved_pages: DataFrame, store: Store) -> Stream:
     """Append to `new_edits` what a fetch shows and neither the saved page nor an earlier fetch did.
 
-    Fetches must arrive in order of `fetch_id`, since a published edit keeps its `first_fetch_id`.
+    The saved pages are parsed once, with the first batch. Fetches must arrive in order of `fetch_id`, since a
+    published edit keeps its `first_fetch_id`.
     """
 
     def publish(fetches: DataFrame) -> None:
-        append_unseen(store, "new_edits", _edits_since_saved(fetches, saved_pages), PAGE_EDIT)
+        if "seen_edits" not in store:
+            _unseen_edits(parse_pages(saved_pages).select(*PAGE_EDIT), store)
+        first_shown = F.min("fetch_id").alias("first_fetch_id"), F.min_by("saved_at", "fetch_id").alias("saved_at")
+        shown = parse_pages(fetches, page=COPY).groupBy(*PAGE_EDIT).agg(*first_shown)
+        store.append("new_edits", _unseen_edits(shown, store))
 
     return Stream(store, TABLE_SCHEMAS["page_refetches"], publish)

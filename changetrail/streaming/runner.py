@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,29 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
 from changetrail.functions.dates import epoch_seconds
-from changetrail.session import is_local, temporary_settings
-from changetrail.storage.filesystem import existing_uri
-from changetrail.storage.scratch import scratch_scope
+from changetrail.storage.filesystem import Location, existing_uri
+from changetrail.storage.scratch import materialize, scratch_scope
 from changetrail.storage.store import Store
 
 LAST_BATCH = "last_batch"
 
-# State that never expires has to live on disk, and a batch should upload only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """State partitions are never merged, so on one machine there is one per core rather than Spark's 200."""
-    if is_local(spark):
-        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _STATE_SETTINGS
-
 
 def _split_in_order(rows: DataFrame, column: str, pieces: int) -> list[DataFrame]:
     """The rows in at most `pieces` about even ranges of a number or time that is never null."""
@@ -48,17 +31,15 @@ def _split_in_order(rows: DataFrame, column: str, pieces: int) -> list[DataFrame
 
 @dataclass(frozen=True)
 class Stream:
-    """Rows of `schema` go through `prepare`, which may keep state, and then batch by batch to `publish`.
+    """Rows of `schema` go batch by batch to `publish`, which keeps whatever it must remember in the store.
 
-    The stream saves its position and state in the store's folder and resumes from there, so a store
-    belongs to one stream and one landing folder.
+    The stream saves its position in the store's folder and resumes from there, so a store belongs to one
+    stream and one landing folder.
     """
 
     store: Store
     schema: str
     publish: Callable[[DataFrame], object]
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    output_mode: str = "append"
 
     def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Take in the new files of `landing`, oldest first. With `every`, such as '5 minutes', keep looking."""
@@ -67,37 +48,39 @@ class Stream:
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (
-            self.prepare(reader.parquet(existing_uri(spark, landing)))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_progress")
-            .foreachBatch(self._publish_once)
-        )
+        writer = reader.parquet(existing_uri(spark, landing)).writeStream.foreachBatch(self._publish_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with temporary_settings(spark, _stream_settings(spark)):
-            return writer.start()
+        return writer.option("checkpointLocation", f"{self.store.root}/_progress").start()
 
     def catch_up(self, landing: str) -> None:
         """Take in what has arrived and stop. The tables exist afterwards even if nothing ever has."""
         self.start(landing).awaitTermination()
         if not self.store.version:
-            self.publish(self.prepare(self.store.spark.createDataFrame([], self.schema)))
+            with self.store.transaction():
+                self.publish(self.store.spark.createDataFrame([], self.schema))
 
-    def backfill(self, rows: DataFrame, arrival: str, landing: str, deliveries: int = 3) -> None:
+    def backfill(self, rows: DataFrame, key: Sequence[str], arrival: str, landing: str, deliveries: int = 3) -> None:
         """Take in a stored table of what arrived before the stream existed, in order of the column `arrival`.
 
-        The rows are copied to `landing` unchanged, in about even deliveries that each become visible in turn.
-        A table whose files are already in that order needs no copy: its folder can be the landing folder.
+        The rows whose `key` is not in `landing` yet are copied there unchanged, in about even deliveries that each
+        become visible in turn. A table whose files are already in that order needs no copy: its folder can be the
+        landing folder.
         """
+        spark = self.store.spark
+        if Location(spark, landing).exists():
+            self.catch_up(landing)
+            delivered = spark.read.schema(self.schema).parquet(landing)
+            missing = materialize(rows.select(*key).join(delivered, list(key), "anti"))
+            if missing.isEmpty():
+                return
+            rows = rows.join(missing, list(key), "semi")
         for delivery in _split_in_order(rows, arrival, deliveries):
             delivery.write.mode("append").parquet(landing)
             self.catch_up(landing)
 
     def _publish_once(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no == self.store.notes.get(LAST_BATCH):
-            # Published just before a stop. Spark still has to run the batch to bring its state up to date.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(), self.store.transaction():
-            self.publish(batch)
-            self.store.notes[LAST_BATCH] = batch_no
+        """A batch that was published just before a stop is delivered again, and is then passed over."""
+        if batch_no != self.store.notes.get(LAST_BATCH):
+            with scratch_scope(), self.store.transaction():
+                self.publish(batch)
+                self.store.notes[LAST_BATCH] = batch_no

@@ -7,6 +7,7 @@ an export as finished, and its lines are then fetched with `read_lines`, anew fo
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from changetrail.jobs.reporting import report_problems
 from changetrail.operators.changelog import build_changelog
 from changetrail.operators.ordered import with_previous
 from changetrail.operators.sheets import FILE_KEY, workbook_manifest
-from changetrail.operators.snapshots import Snapshots
+from changetrail.operators.snapshots import Snapshots, check_headers
 from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage.store import Store
-from changetrail.streaming.ledger import append_unseen
+from changetrail.streaming.ledger import admit_unseen, hashed_shelf
 from changetrail.streaming.runner import Stream
 
 
@@ -37,12 +38,13 @@ def update_changelog(exports: DataFrame, lines: DataFrame, store: Store) -> None
         if not new_ids and "changelog" in store:
             return
         archived = store.read("exports")
-        report_problems(store, "skipped", invalid_exports(archived))
+        is_valid = dict(check_headers(archived).select("snapshot_id", "is_valid").collect())
+        if "skipped" not in store or not all(map(is_valid.get, new_ids)):
+            report_problems(store, "skipped", invalid_exports(archived))
 
-        pairs = Snapshots.from_exports(lines, archived).pairs()
-        affected = pairs.where(F.col("ts1").isin(new_ids) | F.col("ts2").isin(new_ids)).collect()
-        rewritten = {pair.ts2 for pair in affected}
-        neighbours = store.read("lines", rewritten | {pair.ts1 for pair in affected})
+        affected = [pair for pair in pairwise(sorted(filter(is_valid.get, is_valid))) if set(pair) & set(new_ids)]
+        rewritten = {ts2 for _, ts2 in affected}
+        neighbours = store.read("lines", rewritten | {ts1 for ts1, _ in affected})
         changes = build_changelog(Snapshots.from_exports(neighbours, archived)).where(F.col("ts2").isin(rewritten))
         store.append("changelog", changes.hint("rebalance", "ts2"), partition_by="ts2", replacing=rewritten)
 
@@ -59,12 +61,12 @@ def current_quotes_stream(read_lines: Callable[[], DataFrame], store: Store) ->
 
 def workbook_stream(store: Store) -> Stream:
     """Add each arriving workbook, readable or not, to `manifest`."""
-    return Stream(
-        store,
-        TABLE_SCHEMAS["archive_files"],
-        prepare=lambda files: workbook_manifest(decode_workbooks(files.select(*FILE_KEY, "content"), with_rows=False)),
-        publish=lambda entries: append_unseen(store, "manifest", entries.dropDuplicates(list(FILE_KEY)), FILE_KEY),
-    )
+
+    def publish(files: DataFrame) -> None:
+        entries = workbook_manifest(decode_workbooks(files.select(*FILE_KEY, "content"), with_rows=False))
+        store.append("manifest", admit_unseen(store, "seen_files", entries, FILE_KEY, hashed_shelf("file_name")))
+
+    return Stream(store, TABLE_SCHEMAS["archive_files"], publish)
 
 
 def read_header_changes(store: Store) -> DataFrame:

@@ -67,11 +67,11 @@ class Sheet:
             version = record.get("Version Number") or ""
             yield seq, {**record, "Version Number": int(version) if re.fullmatch("[0-9]{1,18}", version) else None}
 
-    def quotes(self) -> dict[tuple, tuple[set, str | None]]:
+    def quotes(self, headers: list[str]) -> dict[tuple, tuple[set, str | None]]:
         """Each quote key's parts and status."""
         quotes = defaultdict(lambda: (set(), None))
         for _, record in self.records():
-            *key, part, status = map(record.get, CORE)
+            *key, part, status = map(record.get, headers)
             parts, earlier = quotes[tuple(key)]
             quotes[tuple(key)] = (parts | {(part or "").strip()} - {"", "nan"}, earlier or status)
         return quotes
@@ -102,6 +102,19 @@ def _neighbours(sheets: Iterable[Sheet]) -> list[tuple[Sheet, Sheet]]:
     return [(older, newer) for older, newer in pairwise(sheets) if older.site == newer.site]
 
 
+def _changelog(sheets: Iterable[Sheet], headers: list[str]) -> list[tuple]:
+    rows = []
+    for older, newer in _neighbours(sheets):
+        before, after = older.quotes(headers), newer.quotes(headers)
+        for key in {*before, *after}:
+            (had, was), (has, now) = before[key], after[key]
+            events = [("Added" if part in has else "Removed", part, None) for part in had ^ has]
+            if was != now and headers[-1] in older.header and headers[-1] in newer.header:
+                events.append(("Status Changed", None, "Status Changed"))
+            rows += [(older.site, older.name, newer.name, *key, *event, was, now) for event in events]
+    return rows
+
+
 class FileResults:
     """Each method gives the rows of the query of its name."""
 
@@ -128,20 +141,23 @@ class FileResults:
         return [(s.site, s.name, seq, *map(row.get, CORE), others(row)) for s in self.valid for seq, row in s.records()]
 
     def union_snapshots(self) -> list[tuple]:
-        names = CORE + sorted({name for sheet in self.valid for name in sheet.names()} - set(CORE))
-        return [(s.site, s.name, seq, *map(row.get, names)) for s in self.valid for seq, row in s.records()]
+        usual = ["Customer", "Discount %", "Line Note", "Owner", "Quantity", "Unit Price"]
+
+        def others(row: dict) -> list[tuple]:
+            return [entry for entry in row.items() if None not in entry and entry[0] not in CORE + usual]
+
+        return [
+            (s.site, s.name, seq, *map(row.get, CORE), others({n: row[n] for n in s.names()}), *map(row.get, usual))
+            for s in self.valid
+            for seq, row in s.records()
+        ]
+
+    def configured_changelog(self) -> list[tuple]:
+        valid = [sheet for sheet in self.archived if sheet.missing(["Opportunity Number", "Quote Number"]) == []]
+        return _changelog(valid, ["Opportunity Number", "Quote Number", "Discount %"])
 
     def snapshot_changelog_from_files(self) -> list[tuple]:
-        rows = []
-        for older, newer in _neighbours(self.valid):
-            before, after = older.quotes(), newer.quotes()
-            for key in {*before, *after}:
-                (had, was), (has, now) = before[key], after[key]
-                events = [("Added" if part in has else "Removed", part, None) for part in had ^ has]
-                if was != now and "Status" in older.header and "Status" in newer.header:
-                    events.append(("Status Changed", None, "Status Changed"))
-                rows += [(older.site, older.name, newer.name, *key, *event, was, now) for event in events]
-        return rows
+        return _changelog(self.valid, CORE)
 
     def stream_workbook_headers(self) -> list[tuple]:
         rows = []

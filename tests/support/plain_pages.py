@@ -250,23 +250,26 @@ class PageResults:
 
     def pages_to_refetch(self) -> list[tuple]:
         fed = {row[0] for row in read_rows(self.data_dir, "raw_changes")}
-        with_actions = {name for name, _, _ in self._tables("action")}
+        by_time = sorted([*self.saved, *(fetch[1:] for fetch in self.fetches)], key=lambda copy: copy[1])
+        newest = {copy[0]: copy for copy in by_time}.values()
+        with_actions = {name for name, _, html in newest for table, _ in dated_tables(html) if table.kind == "action"}
         captured = {row[0]: row[1] for row in read_rows(self.data_dir, "snapshot_files")}
         seen = defaultdict(list)
         for row in sorted(sql_rows(self.data_dir, "first_non_null"), key=lambda row: row[0]):
             if row[4] is not None:
-                seen[row[1:4]].append((captured[row[0]], row[4] in ("Won", "Lost", "Expired", "Superseded")))
+                seen[row[1:4]].append((captured[row[0]], row[4]))
 
         rows = []
         for transaction in self.lookup.keys() - fed:
             number, _, opportunity, version = quote = self.lookup[transaction]
-            copies = [(name, at) for name, at, _ in self.saved if name.rpartition(".")[0] == transaction]
+            copies = [(name, at) for name, at, _ in newest if name.rpartition(".")[0] == transaction]
             saved_at = max((at for name, at in copies if name in with_actions), default=None)
             if saved_at is None:
                 rows.append((transaction, *quote, "no_history" if copies else "never_saved", None))
                 continue
             sightings = seen[number, opportunity, version]
-            was_closed = any(closed for at, closed in sightings if at <= saved_at)
-            if not (was_closed and sightings[-1][1] and all(closed for at, closed in sightings if at > saved_at)):
+            then = next((status for at, status in reversed(sightings) if at <= saved_at), None)
+            since = {status for at, status in sightings if at > saved_at}
+            if then not in ("Won", "Lost", "Expired", "Superseded") or since - {then}:
                 rows.append((transaction, *quote, "may_have_changed", saved_at))
         return rows

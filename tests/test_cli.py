@@ -30,7 +30,9 @@ COMMANDS = [
     ("site-histories --pages {}/pages --downloads {}/downloads", "history", "quote_number", ["Q7"]),
     ("parse-pages --pages {}/pages", "changes", "attribute", ["Price", "Tax"]),
     ("export-pages --pages {}/pages", "run000001_pages", "row_count", [2]),
-    ("compare-workbooks --workbooks {}/archive", "collapsed", "Colour", ["red", None]),
+    ("compare-workbooks --workbooks {}/archive", "collapsed", "other_cells", ['{"Colour":"red"}', None]),
+    ("compare-workbooks --workbooks {}/archive --status-header Colour", "collapsed", "status", ["red", None]),
+    ("history --pages {}/pages --key-tables {}/tables --layout classic", "history", "Attribute", ["Price"]),
     ("check-workbooks --workbooks {}/archive", "manifest", "is_valid", [True, True]),
     ("land-workbooks --workbooks {}/archive", "lines", "other_cells", [["Colour=red"], []]),
     ("land-key-reports --downloads {}/downloads", "key_rows", "quote_number", ["Q7"]),

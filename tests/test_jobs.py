@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from changetrail.errors import MissingInputError, NoValidSnapshotError
 from changetrail.jobs import archive, comparison, current_state, history, landing, page_export, page_refresh
 from changetrail.operators.keys import build_lookup
+from changetrail.operators.sheets import widen_site
 from changetrail.schemas import HISTORY_COLUMNS, KEY_HEADERS
 from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage import store as store_module
@@ -133,6 +134,17 @@ class TestComparison:
         assert comparison.write_changelog(lines, frame(spark, "snapshot_files", EXPORTS[:1]), store).isEmpty()
         assert list(store) == ["skipped", "collapsed"]
 
+    def test_every_site_may_have_a_header_of_its_own(self, spark, store):
+        files = [
+            (f"site{n}", f"{part}.xlsx", NOON, workbook([*FULL_HEADER[:4], f"Own {n}"], ["Q", "O", 1, part, part * 2]))
+            for n in range(2_500)
+            for part in "ab"
+        ]
+        changelog = comparison.write_site_changelogs(decode_workbooks(frame(spark, "archive_files", files)), store)
+        assert_same_rows(changelog.groupBy("site").count().groupBy("count").agg(F.count("*")), [(2, 2_500)])
+        assert store.read("collapsed").select(F.explode("other_cells")).distinct().count() == 5_000
+        assert_same_rows(widen_site(store.read("collapsed"), "site7").select("Own 7"), [("aa",), ("bb",)])
+
     def test_nothing_is_written_without_a_valid_snapshot(self, spark, lines, store):
         invalid = frame(spark, "snapshot_files", [export(1, without="Quote Number")])
         for job in (comparison.write_collapsed, comparison.write_changelog):
@@ -221,7 +233,8 @@ class TestKeyMerge:
 
     def merge(self, store, *positions):
         reports = frame(store.spark, "key_reports", [self.REPORTS[position] for position in positions])
-        current_state.merge_key_reports(reports, frame(store.spark, "key_report_rows", self.ROWS), store)
+        own_rows = [row for row in self.ROWS for position in positions if row[0] == self.REPORTS[position][0]]
+        current_state.merge_key_reports(reports, frame(store.spark, "key_report_rows", own_rows), store)
         return store.read("quote_keys").drop("quote_number", "opportunity_number", "version")
 
     def test_stopped_and_repeated_merges_change_nothing(self, store, stop_at_commit):

@@ -30,15 +30,20 @@ INEXACT = {
     "suggest_parts",
 }
 
+# Their results follow from those of other queries, and are compared with them in tests of their own.
+DERIVED = {"publish_history_csv", "quote_lifecycle", "reclean_history", "restate_history"}
+
 # They stop rather than replace a good output with an empty one.
 NEED_INPUT = {
     "change_history": MissingInputError,
     "change_history_from_files": MissingInputError,
     "export_page_changes": MissingInputError,
     "parse_change_history": MissingInputError,
+    "publish_history_csv": MissingInputError,
     "scan_html_pages": MissingInputError,
     "write_per_source": MissingInputError,
     "collapse_snapshots": NoValidSnapshotError,
+    "configured_changelog": NoValidSnapshotError,
     "snapshot_changelog": NoValidSnapshotError,
     "snapshot_changelog_from_files": NoValidSnapshotError,
     "write_changelog": NoValidSnapshotError,
@@ -66,7 +71,7 @@ def results(request, spark):
 
 
 def test_no_query_is_left_unchecked():
-    assert set(QUERIES) - set(EXACT) == INEXACT
+    assert set(QUERIES) - set(EXACT) == INEXACT | DERIVED
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])

@@ -88,7 +88,7 @@ def test_unknown_columns_are_united_by_name(spark):
         "b.xlsx": workbook(["Size", *REQUIRED, "Colour"], ["big", "Q1", "O1", "1", "B", "blue"]),
     }
     decoded = decode_workbooks(files_of(spark, books))
-    lines = sheets.unite_columns(sheets.quote_lines(decoded), sheets.workbook_manifest(decoded))
+    lines = sheets.widen(sheets.quote_lines(decoded), ["Colour", "STATUS", "Size"])
     assert_same_rows(
         lines.select("part_number", "version", "status", "Colour", "Size", "STATUS_"),
         [("A", 1, None, "red", None, "odd"), ("B", 1, None, "blue", "big", None)],

@@ -133,6 +133,7 @@ def test_a_backfill_can_be_repeated_and_then_continued(spark, tmp_path):
     output = tmp_path / "output"
     for _ in range(2):
         assert rows_of(incremental.stream_change_history(spark, data_dir, str(output)), "attribute") == [("Price",)]
+    assert spark.read.parquet(f"{output}/_landing").count() == 1
 
     deliver(output / "_landing", "raw_changes", [first, second])
     history = incremental.stream_change_history(spark, data_dir, str(output), f"{output}/_landing")
