@@ -127,11 +127,10 @@ def plan_mix(
     schedule, and null or negative weights count as 0. A text without words has no readings. Repeated rows each
     count as a document. Null and tied ids, other columns and empty tables follow the rules of the package.
     """
-    return unpacked(
-        _readings(docs, schedules, budget, max_epochs, seed),
-        **{name: F.col(name) for name in ("size", "source_size", "target", "readings")},
-        taken=F.aggregate("readings.words", F.lit(0).cast("long"), lambda total, words: total + words),
-    )
+    results = {name: F.col(name) for name in ("size", "source_size", "target", "readings")}
+    plan = unpacked(_readings(docs, schedules, budget, max_epochs, seed), **results)
+    taken = F.aggregate("readings.words", F.lit(0).cast("long"), lambda total, words: total + words)
+    return plan.withColumn("taken", taken)
 
 
 def mix_documents(
