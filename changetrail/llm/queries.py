@@ -86,9 +86,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending sentences. A third of the labels is held out, to measure the model."""
+    """Each document's toxicity and offending sentences. A third is held out, to measure the model."""
     docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
-    model = toxicity.train_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    model = toxicity.train_toxicity(docs.where(~held_out), corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "offending"
