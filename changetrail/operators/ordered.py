@@ -52,7 +52,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
 
 def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, until: str) -> DataFrame:
     """The first row of each run of equal `value`, and as `until` the next run's first `order` column."""
-    inside, across = _windows(keys, order)
+    inside, _ = _windows(keys, order)
+    # As a column of its own, the meeting place lets both steps across the slices share one shuffle.
+    across = Window.partitionBy(*keys, "_meeting").orderBy(*order)
     boxed = F.struct(value)
 
     def repeats(window: WindowSpec) -> Column:
@@ -66,10 +68,11 @@ def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
         .withColumn("_repeat", repeats(inside))
         .where("NOT _repeat")
         .withColumns({until: F.lead(order[0]).over(inside), **marks})
+        .withColumn("_meeting", F.when(~F.col("_edge"), F.col("_slice")))
         .withColumn("_repeat", F.col("_first") & repeats(across))
         .where("NOT _repeat")
         .withColumn(until, F.coalesce(until, F.lead(order[0]).over(across)))
-        .drop("_slice", "_repeat", *marks)
+        .drop("_slice", "_meeting", "_repeat", *marks)
     )
 
 

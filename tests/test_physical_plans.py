@@ -7,7 +7,9 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from changetrail.operators.ordered import carry_forward, run_starts
 from changetrail.plans.catalog import named_queries
 from changetrail.session import temporary_settings
 from changetrail.sources.tables import use_all_cores
@@ -70,3 +72,22 @@ def test_a_file_is_shuffled_only_if_its_row_groups_leave_cores_idle(spark, tmp_p
     with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
         scan = spark.read.parquet(str(tmp_path))
         assert (use_all_cores(scan) is not scan) == is_spread
+
+
+def test_one_row_files_stay_spread(spark, tmp_path):
+    for number in range(20):
+        pq.write_table(pa.table({"number": [number]}), tmp_path / f"{number}.parquet")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        spread = use_all_cores(spark.read.parquet(str(tmp_path)))
+        assert spread.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_saved_slices_get_their_carry_without_another_shuffle(spark, capsys):
+    carry_forward(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], F.col("id"), "last").explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_runs_cross_the_slices_in_one_shuffle(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id")
+    run_starts(rows, ["key"], ["id"], F.col("id") > 9, "until").explain("formatted")
+    assert count_nodes(capsys.readouterr().out, "Exchange") == 3
