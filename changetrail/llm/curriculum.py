@@ -79,7 +79,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
 
 
 def _readings(docs: DataFrame, schedules: DataFrame, budget: float, max_epochs: float, seed: int) -> DataFrame:
-    """Each document as `row`, with its `size`, its source's `source_size` and `target`, and its `readings`."""
+    """Each `packed` document with its `size`, its source's `source_size` and `target`, and its `readings`."""
     if budget < 0 or max_epochs <= 0:
         raise ValueError("budget must not be negative and max_epochs must be positive")
     draw = F.xxhash64(F.lit(seed), *key_columns())
@@ -142,5 +142,5 @@ def mix_documents(
     Documents stay whole: a reading that stops short counts if it takes at least half of its document.
     """
     planned = _readings(docs, schedules, budget, max_epochs, seed)
-    readings = planned.select("row", "source_key", "size", F.inline_outer("readings")).where("2 * words >= size")
+    readings = planned.select("*", F.inline_outer("readings")).where("2 * words >= size")
     return unpacked(readings.orderBy("position", "source_key"))

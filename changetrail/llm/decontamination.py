@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changetrail.llm.arrays import changes, covered, greatest, offsets_of, owners_of, ranges, runs
 from changetrail.llm.batches import flat_spans, list_array, struct_array, text_function
-from changetrail.llm.documents import packed, staged, text_or_empty, unpacked
+from changetrail.llm.documents import carried_text, packed, staged, text_or_empty, unpacked
 from changetrail.llm.prefix_hashes import PrefixHashes
 from changetrail.llm.prefix_sums import PrefixSums
 from changetrail.llm.words import Words
@@ -166,17 +166,17 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBa
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Each document as `row`, with what was `found` in it. Every block of the benchmark takes a pass."""
+    """Each `packed` document with what was `found` in it. Every block of the benchmark takes a pass."""
     if window < 1:
         raise ValueError("window must be at least 1")
     rows = packed(docs, F.lit(None).cast(_FINDINGS).alias("found"))
     for index, items in enumerate(_item_blocks(benchmark, block_bytes)):
         search = text_function(_search_shard, _FINDINGS, _SHARD_BYTES, items=items, window=window)
-        rows = (staged(rows) if index else rows).withColumn("new", search(text_or_empty("row.text"), "found.hit_spans"))
+        rows = (staged(rows) if index else rows).withColumn("new", search(carried_text(), "found.hit_spans"))
         item_ids = F.array_union("new.item_ids", F.coalesce("found.item_ids", F.array()))
         merged = F.col("new").withField("item_ids", F.sort_array(F.array_compact(item_ids)))
         merged = merged.withField("longest_match", F.greatest("new.longest_match", "found.longest_match"))
-        rows = rows.select("row", merged.alias("found"))
+        rows = rows.withColumn("found", merged).drop("new")
     return rows
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.functions.text import column_named
 from changetrail.session import temporary_settings
 from changetrail.storage.scratch import materialize
 
 KEY = ["doc_key", "text_key"]
 
 _NO_ID = 2**63 - 1
+_CARRIED = "carried_"
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -34,15 +36,28 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def packed(docs: DataFrame, *working: Column) -> DataFrame:
-    """Each input row as the struct `row`, so that no name in it can clash with the `working` columns."""
-    return docs.select(F.struct("*").alias("row"), *working)
+    """The input columns under names that cannot clash with the `working` columns, which follow them.
+
+    They stay separate columns, so one that the caller never reads is pruned before any shuffle. Spark would not
+    prune the fields of a struct through a window.
+    """
+    return docs.select(*(column_named(name).alias(_CARRIED + name) for name in docs.columns), *working)
+
+
+def _carried(rows: DataFrame) -> dict[str, Column]:
+    """The input columns of `packed` rows, by their own names."""
+    return {name.removeprefix(_CARRIED): column_named(name) for name in rows.columns if name.startswith(_CARRIED)}
+
+
+def carried_text() -> Column:
+    """The text of `packed` rows, never null."""
+    return text_or_empty(f"{_CARRIED}text")
 
 
 def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
-    """The columns in `row` followed by the `results`, which replace any of the same name."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    carried = [F.col("row").getField(name).alias(name) for name in names]
-    return rows.select(*carried, *(column.alias(name) for name, column in results.items()))
+    """The input columns of `packed` rows followed by the `results`, which replace any of the same name."""
+    kept = {name: column for name, column in _carried(rows).items() if name.lower() not in results}
+    return rows.select(*(column.alias(name) for name, column in (kept | results).items()))
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:

@@ -208,4 +208,4 @@ def find_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each class of `find_near_duplicates`: its earliest document, once, with just its own columns."""
-    return unpacked(_judged(docs, matching).where("is_first").select(*KEY, "row").dropDuplicates(KEY))
+    return unpacked(_judged(docs, matching).where("is_first").dropDuplicates(KEY))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from changetrail.llm.arrays import offsets_of, owners_of, ranges, salted, span_hashes
 from changetrail.llm.batches import flat_spans, list_array, struct_array, text_function
 from changetrail.llm.compact_windows import compact_windows, similar_spans
-from changetrail.llm.documents import KEY, id_of, key_columns, keyed_texts, packed, staged, text_or_empty, unpacked
+from changetrail.llm.documents import KEY, carried_text, id_of, key_columns, keyed_texts, packed, staged, unpacked
 from changetrail.llm.recurring import Occurrences, recurring
 from changetrail.llm.spans import without_spans
 from changetrail.llm.words import Words
@@ -223,5 +223,5 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     return unpacked(
         packed(docs, *key_columns()).join(found, KEY, "left"),
         passages=F.coalesce("passages", F.array()),
-        kept_text=without_spans(text_or_empty("row.text"), F.col("passages")).cast("string"),
+        kept_text=without_spans(carried_text(), F.col("passages")).cast("string"),
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from changetrail.llm.arrays import blocks, changes, offsets_of, owners_of, ranges, runs, span_hashes
 from changetrail.llm.batches import binary_array, flat_spans, utf8
-from changetrail.llm.documents import KEY, key_columns, keyed_texts, packed, staged, text_or_empty, unpacked
+from changetrail.llm.documents import KEY, carried_text, key_columns, keyed_texts, packed, staged, unpacked
 from changetrail.llm.recurring import Occurrences, recurring
 from changetrail.llm.spans import merge_spans, without_spans
 from changetrail.llm.suffix_sort import Suffixes
@@ -184,7 +184,7 @@ def remove_repeated_strings(
     spans = _repeated_spans(keyed_texts(docs), min_bytes, pieces_per_group)
     rows = packed(docs, *key_columns()).join(spans, KEY, "left")
     return unpacked(
-        rows.withColumn("kept", without_spans(text_or_empty("row.text"), F.col("spans"))),
+        rows.withColumn("kept", without_spans(carried_text(), F.col("spans"))),
         removed_spans=F.coalesce("spans", F.array()),
         kept_bytes=F.col("kept"),
         kept_text=F.make_valid_utf8(F.col("kept").cast("string")),

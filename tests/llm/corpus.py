@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,3 +53,11 @@ def records(result: DataFrame, replaced: Sequence[str] = ()) -> list[dict]:
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     assert all(row[name] == name for row in rows for name in CLASHING if name not in replaced)
     return rows
+
+
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of all columns that enter a shuffle in the plan of `result`."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue(), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
