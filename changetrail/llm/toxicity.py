@@ -34,7 +34,7 @@ _MIN_LIFT = 12.0
 _STEPS = 300
 _RATE = 0.3
 _FIRST_WEIGHT = 0.5
-_L2_PENALTY = 0.2
+_L2_PENALTY = 1.0
 _BIAS = -4.0
 _SURE_SCORE = 0.9
 # The hazard of toxicity that no sentence explains.
@@ -162,13 +162,13 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0)
     return ToxicityModel(candidates[used[weights > 0]], weights[weights > 0])
 
 
-def refit_toxicity(
-    texts: pa.Array, toxic: np.ndarray, unlabelled: pa.Array, clean_weight: float = 1.0
-) -> ToxicityModel:
+def refit_toxicity(texts: pa.Array, toxic: np.ndarray, unlabelled: pa.Array) -> ToxicityModel:
     """`fit_toxicity`, and then once more with the `unlabelled` texts added that the first model is sure of.
 
     Insults come in company, so the texts caught by known ones teach the rarer ones that no labelled text holds.
+    The labelled classes weigh the same, or else a few harmless uses among the many clean texts would acquit those.
     """
+    clean_weight = max(1, toxic.sum()) / max(1, (~toxic).sum())
     first = fit_toxicity(texts, toxic, clean_weight)
     scores = [first.score(unlabelled[rows], 1.0).field("score").to_numpy() for rows in text_blocks([unlabelled])]
     caught = unlabelled.filter(np.concatenate([np.zeros(0), *scores]) >= _SURE_SCORE)
@@ -182,13 +182,12 @@ def train_toxicity(
     """Learn from the documents that `labels` (`doc_id` and `toxic`, 0 or 1) covers.
 
     The model is fitted on a sample of at most `max_documents` ids and `max_bytes` of whole texts, half of either for
-    each class, and weighted back to the classes' shares of all labels. Half as much again of the unlabelled
-    documents serves `refit_toxicity`. Labels with a null are ignored, and an id labelled both ways is toxic.
-    Without toxic examples, the model finds nothing toxic.
+    each class. Half as much again of the unlabelled documents serves `refit_toxicity`. Scores assume even odds
+    beforehand, whatever share of the labels is toxic. Labels with a null are ignored, and an id labelled both ways
+    is toxic. Without toxic examples, the model finds nothing toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).dropna()
     labels = staged(labels.groupBy("doc_id").agg(F.max("label").alias("label")))
-    n_toxic, n_clean = labels.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
 
     def texts_of(ids: DataFrame) -> DataFrame:
         chosen = ids.orderBy(F.xxhash64("doc_id")).limit(max_documents // 2)
@@ -197,9 +196,7 @@ def train_toxicity(
     examples = texts_of(labels.where("label")).union(texts_of(labels.where("NOT label")))
     others = texts_of(docs.select("doc_id").join(labels, "doc_id", "anti")).withColumn("label", F.lit("none"))
     sample, unlabelled = balanced_sample(staged(examples), max_bytes), balanced_sample(staged(others), max_bytes // 2)
-    toxic = sample["label"].to_numpy(zero_copy_only=False)
-    clean_weight = n_clean / max(1, n_toxic) * max(1, toxic.sum()) / max(1, (~toxic).sum())
-    return refit_toxicity(sample["text"], toxic, unlabelled["text"], clean_weight)
+    return refit_toxicity(sample["text"], sample["label"].to_numpy(zero_copy_only=False), unlabelled["text"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:

@@ -57,18 +57,9 @@ def test_the_training_sample_is_bounded_and_balanced(spark):
     assert sum(row["label"] == "rare" for row in sample) == 5
 
 
-@pytest.fixture(scope="module")
-def held_out(spark, large_sample_dir):
+def test_held_out_accuracy(spark, large_sample_dir, record_property):
     scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
     judged = scores.join(queries.corpus_table(spark, large_sample_dir, "labels"), "doc_id")
-    counts = "sum(predicted * toxic) AS caught", "sum(predicted) AS flagged", "sum(toxic) AS toxic"
-    return judged.selectExpr(*counts).first()
-
-
-def test_held_out_accuracy(held_out):
-    assert held_out.caught >= 0.85 * held_out.toxic and held_out.caught >= 0.95 * held_out.flagged
-
-
-@pytest.mark.xfail(reason="the model catches 125 of the 144 toxic documents, short of this aim")
-def test_nine_in_ten_toxic_documents_are_caught(held_out):
-    assert held_out.caught >= 0.9 * held_out.toxic
+    caught, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    record_property("accuracy", f"caught {caught} of {toxic}, flagged {flagged}")
+    assert caught >= 0.9 * toxic and caught >= 0.95 * flagged
