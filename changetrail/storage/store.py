@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
@@ -41,6 +43,8 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 MAX_APPENDS = 32
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Ends a folder's name once for each time that its rows were merged.
+_MERGED = "-merged"
 
 
 def _partition_value(folder: str) -> str:
@@ -84,15 +88,10 @@ class Store:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of the partitions appended to it; the others are not even listed."""
-        folders, table = self.folders(name), self._tables[name]
+        folders = self.folders(name)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_value(folder) in partitions]
-        schema = StructType.fromJson({"fields": table.fields})
-        reader = self.spark.read.format(table.file_format).schema(schema).options(**_READ_OPTIONS[table.file_format])
-        rows = reader.option("basePath", f"{self.root}/{name}").load(folders)
-        if table.partition_by:
-            rows = rows.withColumn(table.partition_by, F.coalesce(table.partition_by, F.lit("")))
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self._read(name, folders)
 
     def is_fragmented(self, name: str) -> bool:
         """Whether so many appends have piled up that rewriting the table pays off."""
@@ -135,17 +134,33 @@ class Store:
         self, name: str, rows: DataFrame, partition_by: str | None = None, replacing: Collection[str] = ()
     ) -> None:
         """Add rows, and any new columns, to a Parquet table. The partitions in `replacing` lose their earlier rows."""
-        table = self._write(name, rows, partition_by, "parquet")
-        if partition_by:
-            (write,) = table.folders
-            partitions = [entry for entry in self._list(f"{name}/{write}") if entry.startswith(f"{partition_by}=")]
-            table.folders = [f"{write}/{partition}" for partition in partitions]
+        table = self._write_addition(name, rows, partition_by)
         if earlier := self._tables.get(name):
             table.folders += [folder for folder in earlier.folders if _partition_value(folder) not in replacing]
             table.fields += [column for column in earlier.fields if column["name"] not in rows.columns]
         with self.transaction():
             self._tables[name] = table
 
+    def compact(self, name: str) -> None:
+        """Merge the folders that appends have piled up in a table, or in any partition of it.
+
+        Only folders that were merged equally often are merged again, so that each row is rewritten a logarithmic
+        number of times however long the table grows.
+        """
+        table = self._tables[name]
+        for merges in count():
+            places = {folder: folder.partition("/") for folder in table.folders}
+            peers = {folder: inner for folder, (write, _, inner) in places.items() if write.count(_MERGED) == merges}
+            piles = Counter(peers.values())
+            crowded = {folder for folder, inner in peers.items() if piles[inner] > MAX_APPENDS}
+            if not crowded:
+                return
+            rows = self._read(name, [f"{self.root}/{name}/{folder}" for folder in crowded])
+            rows = rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
+            merged = self._write_addition(name, rows, table.partition_by, _MERGED * (merges + 1))
+            with self.transaction():
+                table.folders = merged.folders + [folder for folder in table.folders if folder not in crowded]
+
     def save(self, name: str, write_to: Callable[[str], object]) -> None:
         """Let `write_to` fill a fresh folder that takes the place of `name`, for instance with a model."""
         folder = self._fresh_folder()
@@ -158,12 +173,30 @@ class Store:
         with self.transaction():
             self._tables.pop(name, None)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str) -> _Table:
-        folder = self._fresh_folder()
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        table = self._tables[name]
+        schema = StructType.fromJson({"fields": table.fields})
+        reader = self.spark.read.format(table.file_format).schema(schema).options(**_READ_OPTIONS[table.file_format])
+        rows = reader.option("basePath", f"{self.root}/{name}").load(folders)
+        if table.partition_by:
+            rows = rows.withColumn(table.partition_by, F.coalesce(table.partition_by, F.lit("")))
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str, mark: str = "") -> _Table:
+        folder = self._fresh_folder() + mark
         writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
         writer.save(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
         return _Table([folder], rows.schema.jsonValue()["fields"], file_format, partition_by)
 
+    def _write_addition(self, name: str, rows: DataFrame, partition_by: str | None, mark: str = "") -> _Table:
+        """Write Parquet and list each partition as a folder of its own, so that it can be read or replaced alone."""
+        table = self._write(name, rows, partition_by, "parquet", mark)
+        if partition_by:
+            (write,) = table.folders
+            partitions = [entry for entry in self._list(f"{name}/{write}") if entry.startswith(f"{partition_by}=")]
+            table.folders = [f"{write}/{partition}" for partition in partitions]
+        return table
+
     def _fresh_folder(self) -> str:
         return f"write={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 

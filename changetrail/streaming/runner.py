@@ -83,4 +83,6 @@ class Stream:
         if batch_no != self.store.notes.get(LAST_BATCH):
             with scratch_scope(), self.store.transaction():
                 self.publish(batch)
+                for table in self.store:
+                    self.store.compact(table)
                 self.store.notes[LAST_BATCH] = batch_no

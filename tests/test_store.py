@@ -11,6 +11,7 @@ import pytest
 
 from changetrail.errors import ChangeTrailError, MissingInputError
 from changetrail.storage import scratch
+from changetrail.storage import store as store_module
 from changetrail.storage.store import Store
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -73,6 +74,36 @@ def test_a_later_append_may_bring_new_columns(spark, store):
     assert_same_rows(store.read("table").select("id", "old", "new"), [(1, "a", None), (2, None, "b")])
 
 
+@pytest.mark.parametrize("partition_by", [None, "label"])
+def test_compacting_keeps_the_rows_and_leaves_larger_folders_alone(spark, store, monkeypatch, partition_by):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 1)
+    rows, folders = [("a/b-merged", number) for number in (1, 1, 2, 3)], []
+    for row in rows:
+        store.append("table", frame(spark, "label string, number bigint", [row]), partition_by)
+        store.compact("table")
+        folders.append(set(store.folders("table")))
+
+    assert list(map(len, folders)) == [1, 1, 2, 1] and folders[1] < folders[2]
+    assert_same_rows(Store(spark, store.root).read("table"), rows)
+
+
+def test_compacting_spares_quiet_partitions_and_survives_a_stop(spark, store, monkeypatch, stop_at_commit):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 1)
+    rows = [("quiet", 1), ("", 2), ("", 3)]
+    for batch in (rows[:2], rows[2:]):
+        store.append("table", frame(spark, "label string, number bigint", batch), "label")
+    before = set(store.folders("table"))
+    with stop_at_commit():
+        store.compact("table")
+    assert set(store.folders("table")) == before
+
+    store.compact("table")
+    (spared,) = before & set(store.folders("table"))
+    assert spared.endswith("label=quiet")
+    assert_same_rows(store.read("table"), rows)
+    assert_same_rows(store.read("table", {""}), rows[1:])
+
+
 def test_csv_keeps_every_value(spark, store):
     awkward = [None, "", " padded ", 'say "hi"', "a,b", "C:\\new\\", "two\nlines", "two\r\nlines", "#1", "null", "📦"]
     awkward += ["\0", "a\0b", "\r", "a\rb", "\n", "\ufeffa", '"', '""', '\\"', " ", "a\x85b", "x" * 100_000]

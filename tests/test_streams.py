@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -138,3 +139,13 @@ def test_a_backfill_can_be_repeated_and_then_continued(spark, tmp_path):
     deliver(output / "_landing", "raw_changes", [first, second])
     history = incremental.stream_change_history(spark, data_dir, str(output), f"{output}/_landing")
     assert_same_rows(history.select("attribute"), [("Price",), ("Tax",)])
+
+
+def test_a_stream_compacts_its_output_and_its_seen_keys(spark, store, messy_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 2)
+    history = incremental.stream_change_history(spark, messy_dir, store.root)
+    assert_same_rows(history, expected_rows(messy_dir, "stream_change_history"))
+
+    published = store_module.Store(spark, store.root)
+    shelves = Counter(folder.rpartition("/")[2] for folder in published.folders("seen_edits"))
+    assert len(published.folders("history")) == 1 and max(shelves.values()) <= 2
