@@ -6,7 +6,7 @@ A location ending in '.parquet' is a table with one row per file. Any other is a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -19,48 +19,59 @@ from changetrail.sources.decoding import decode_column
 from changetrail.sources.html_tables import only_pages
 from changetrail.sources.tables import use_all_cores
 from changetrail.storage.filesystem import existing_uri
+from changetrail.storage.scratch import materialize
 
 _TABLE_ENDING = ".parquet"
 _FOLDER_SCHEMA = "uri string, is_hidden boolean"
-_FILE_SCHEMA = "path string, modificationTime timestamp, content binary"
+_FILE_SCHEMA = "path string, modificationTime timestamp"
 _HIDDEN_PREFIXES = ("_", ".")
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
-def _entries(uri: str) -> Iterator[tuple[str, fs.FileSystem, fs.FileInfo]]:
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+
+
+def _entries(uri: str) -> Iterator[tuple[str, fs.FileInfo]]:
     """What a folder holds, or the file itself, each with its URI."""
-    file_system, path = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+    file_system, path = _resolve(uri)
     info = file_system.get_file_info(path)
     if info.is_file:
-        yield uri, file_system, info
+        yield uri, info
     else:
         for entry in file_system.get_file_info(fs.FileSelector(path)):
-            yield f"{uri}/{entry.base_name}", file_system, entry
+            yield f"{uri}/{entry.base_name}", entry
 
 
 def _with_subfolders(uri: str) -> Iterator[tuple]:
     """The folder and its subfolders, each with whether Spark takes it for hidden."""
     yield uri, False
-    for path, _, entry in _entries(uri):
+    for path, entry in _entries(uri):
         if not entry.is_file:
             yield path, entry.base_name.startswith(_HIDDEN_PREFIXES)
 
 
 def _overlooked_files(folder: dict) -> Iterator[tuple]:
     """The files that Spark's file source passes over: empty ones, and those that it takes for hidden."""
-    for path, file_system, entry in _entries(folder["uri"]):
+    for path, entry in _entries(folder["uri"]):
         if entry.is_file and (entry.size == 0 or folder["is_hidden"] or entry.base_name.startswith(_HIDDEN_PREFIXES)):
-            with file_system.open_input_file(entry.path) as stream:
-                yield path, entry.mtime, stream.read()
+            yield path, entry.mtime
+
 
+def _content(uri: str) -> Iterator[tuple]:
+    file_system, path = _resolve(uri)
+    with file_system.open_input_file(path) as stream:
+        yield (stream.read(),)
 
-def _scan_overlooked(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> DataFrame:
-    """The files that `_scan` misses, found on the executors. A failed download is often an empty file."""
+
+def _list_overlooked(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> DataFrame:
+    """The names that `_scan` misses, listed once and on the executors. A failed download is often an empty file."""
     folders = spark.createDataFrame([(uri, False) for uri in uris], _FOLDER_SCHEMA)
     if with_subfolders:
         folders = decode_column(folders.select("uri"), "uri", _with_subfolders, _FOLDER_SCHEMA)
         folders = folders.repartition(spark.sparkContext.defaultParallelism, "uri")
-    return decode_column(folders.select(F.struct("*").alias("folder")), "folder", _overlooked_files, _FILE_SCHEMA)
+    folders = folders.select(F.struct("*").alias("folder"))
+    return materialize(decode_column(folders, "folder", _overlooked_files, _FILE_SCHEMA))
 
 
 def _scan(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> DataFrame:
@@ -71,18 +82,30 @@ def _scan(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> Da
     return files.where(F.arrays_overlap(ancestors, F.lit(list(uris))) & (F.col("length") > 0)).drop("length")
 
 
-def _read_files(spark: SparkSession, uris: Sequence[str], with_subfolders: bool = False) -> DataFrame:
-    """The files at or directly in `uris`, and if asked those one folder deeper. `site` is a file's folder."""
-    files = _scan(spark, uris, with_subfolders).unionByName(_scan_overlooked(spark, uris, with_subfolders))
+def _described(files: DataFrame, column: str) -> DataFrame:
+    """Each file's `site`, which is its folder, its `file_name` and `created_at`, and one more of its columns."""
     steps = F.split("path", "/")
     return files.select(
         F.element_at(steps, -2).alias("site"),
         F.element_at(steps, -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("created_at"),
-        "content",
+        column,
     )
 
 
+def _read_files(
+    spark: SparkSession,
+    uris: Sequence[str],
+    with_subfolders: bool = False,
+    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> DataFrame:
+    """The files at or directly in `uris`, and if asked those one folder deeper. Only the chosen names are opened."""
+    overlooked = choose(_described(_list_overlooked(spark, uris, with_subfolders), "path"))
+    overlooked = overlooked.repartition(spark.sparkContext.defaultParallelism, "path")
+    scanned = choose(_described(_scan(spark, uris, with_subfolders), "content"))
+    return scanned.unionByName(decode_column(overlooked, "path", _content, "content binary"))
+
+
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
     """`file_name`, `saved_at` and `content` of the pages in one folder, without its subfolders.
 
@@ -91,10 +114,9 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     uri = existing_uri(spark, location)
     is_table = uri.endswith(_TABLE_ENDING)
     if is_table:
-        files = spark.read.schema(TABLE_SCHEMAS["history_pages"]).parquet(uri)
+        pages = only_pages(spark.read.schema(TABLE_SCHEMAS["history_pages"]).parquet(uri))
     else:
-        files = _read_files(spark, [uri]).select("file_name", F.col("created_at").alias("saved_at"), "content")
-    pages = only_pages(files)
+        pages = _read_files(spark, [uri], choose=only_pages).drop("site").withColumnRenamed("created_at", "saved_at")
     if pages.isEmpty():
         raise MissingInputError(f"No .htm or .html page in {location}")
     return use_all_cores(pages) if is_table else pages

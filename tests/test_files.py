@@ -6,6 +6,7 @@ import os
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from changetrail.errors import MissingInputError
 from changetrail.sources.files import read_named_files, read_pages, read_site_files
@@ -20,6 +21,16 @@ def test_all_pages_of_a_folder_and_nothing_else(spark, tmp_path):
     assert_same_rows(read_pages(spark, folder + "/").select("file_name", "content"), pages.items())
 
 
+def test_hidden_pages_are_read_by_many_tasks_and_hidden_strays_by_none(spark, tmp_path):
+    pages = {f"_{number}.htm": b"a" for number in range(40)}
+    folder = write_files(tmp_path, pages | {".cache": b""})
+    # A sparse file that is too large for any row.
+    os.truncate(f"{folder}/.cache", 3 << 30)
+    found = rows_of(read_pages(spark, folder).select("file_name", F.spark_partition_id()))
+    assert sorted(name for name, _ in found) == sorted(pages)
+    assert len({task for _, task in found}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_no_pages_is_an_error(spark, tmp_path):
     without_pages = write_files(tmp_path / "strays", {"notes.txt": b"x", "older/1.htm": b"x"})
     empty_table = write_tables(tmp_path / "tables", {}) + "/history_pages.parquet"
