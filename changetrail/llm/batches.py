@@ -19,6 +19,9 @@ from changetrail.llm.arrays import blocks, offsets_of, owners_of
 
 BLOCK_BYTES = 1 << 20
 
+_TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
+_LIST_ITEM_BYTES = 32
+
 # The code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -55,11 +58,18 @@ def flat_spans(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return values.field("start").to_numpy() + shifts, values.field("end").to_numpy() + shifts
 
 
+def _row_bytes(column: pa.Array) -> np.ndarray:
+    """The size of each text, or roughly that of each list. Values of other types count as nothing."""
+    if column.type in _TEXT_TYPES:
+        return pc.binary_length(column).fill_null(0).to_numpy()
+    if pa.types.is_list(column.type):
+        return column.value_lengths().fill_null(0).to_numpy().astype(np.int64) * _LIST_ITEM_BYTES
+    return np.zeros(len(column), np.int64)
+
+
 def text_blocks(columns: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Row ranges in which the string and binary `columns` together hold about `block_bytes`."""
-    kinds = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
-    sizes = [pc.binary_length(column).fill_null(0).to_numpy() for column in columns if column.type in kinds]
-    return blocks(np.sum(sizes, axis=0, dtype=np.int64), block_bytes)
+    """Row ranges in which the texts and lists among the `columns` together hold about `block_bytes`."""
+    return blocks(np.sum([_row_bytes(column) for column in columns], axis=0, dtype=np.int64), block_bytes)
 
 
 def text_function(

@@ -3,11 +3,14 @@
 1. Under each of several hash functions, the compact windows of a text's shingles (see `compact_windows`) group its
    passages by min-hash. Only windows whose min-hash recurs are kept.
 2. Each window is linked to the earliest with its min-hash, so a passage in a million documents gives a million
-   links and no more. An interval join over the links of two documents finds where enough hash functions agree.
-3. Those stretches are verified on the texts.
-
-The earliest holder of a common min-hash can be a stranger to the passage, and hide its true source. So what remains
-of the stretches that recur under all hash functions is linked once more, by the hash of each whole passage.
+   links and no more.
+3. In a large corpus the earliest holder of one phrase is often a stranger to the passage, and hides its true source.
+   So where two windows overlap and lead to different documents, their overlap is linked to the earliest with both
+   min-hashes. Every passage thus meets the first holder of each two of its min-hashes.
+4. An interval join over the links of two documents finds where enough hash functions agree. Those stretches are
+   verified on the texts.
+5. What remains of the stretches that recur under all hash functions is linked once more, by the hash of each whole
+   passage, so that no verbatim repeat is left to chance.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from changetrail.operators.joins import join_on
 
 _SOURCE = [f"source_{name}" for name in KEY]
 _ACROSS_DOCUMENTS = "doc_key != source_doc_key OR text_key != source_text_key"
+_IS_LINK = f"{_ACROSS_DOCUMENTS} OR start != source_start"
 _WINDOW = ["start", "last_start", "end"]
 _MATCHES = "array<struct<start long, end long, source_start long, source_end long, words long, similarity double>>"
 
@@ -77,6 +81,21 @@ def _windows(texts: pa.Array, matching: PassageMatching) -> Iterator[Occurrences
         yield rows, {"key": hashes[centre], "last_start": words.starts[last] - words.text_offsets[rows], **spans}
 
 
+def _diverging_overlaps(windows: pa.ListArray) -> Iterator[Occurrences]:
+    """The overlap of each two of a text's sorted `windows` that differ in `source`, keyed by both min-hashes.
+
+    A window begins inside at most one window of each other hash function, so overlaps are linear in windows.
+    """
+    rows, values = owners_of(windows.value_lengths().to_numpy()), windows.flatten()
+    start, last_start, end, key, source = (values.field(name).to_numpy() for name in (*_WINDOW, "key", "source"))
+    following = np.arange(len(rows)) + 1
+    counts = np.searchsorted(rows << 32 | start, rows << 32 | last_start, "right") - following
+    pairs = np.stack([owners_of(counts), ranges(following, counts)])
+    pairs = pairs[:, source[pairs[0]] != source[pairs[1]]]
+    overlaps = {"start": start[pairs[1]], "last_start": last_start[pairs].min(axis=0), "end": end[pairs].min(axis=0)}
+    yield rows[pairs[0]], {"key": key[pairs].sum(axis=0), **overlaps}
+
+
 def _within(spans: pa.ListArray, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """Which stretches of words lie wholly in one of their text's `spans`, which are sorted."""
     starts, ends = flat_spans(spans, words.text_offsets)
@@ -121,12 +140,22 @@ def _verify(stretches: pa.Array, sources: pa.Array, matching: PassageMatching) -
     return list_array(matches, rows, len(stretches))
 
 
-def _linked(rows: DataFrame) -> DataFrame:
-    """Each row but the earliest of its `key`, with that earliest one in columns `source_*`."""
+def _with_source(rows: DataFrame) -> DataFrame:
+    """Each row with the earliest of its `key`, which may be itself, in columns `source_*`."""
+    rows = staged(rows)
     names = [*KEY, *(name for name in rows.columns if name not in ("key", *KEY))]
     earliest = rows.groupBy("key").agg(F.min(F.struct(*names)).alias("source"))
     earliest = earliest.select("key", *(F.col("source")[name].alias(f"source_{name}") for name in names))
-    return join_on(rows, earliest, ["key"]).where(f"{_ACROSS_DOCUMENTS} OR start != source_start")
+    return join_on(rows, earliest, ["key"])
+
+
+def _overlap_links(windows: DataFrame) -> DataFrame:
+    """The links of the overlaps of windows with different sources. Each comes twice, as it stands for two hashes."""
+    window = F.struct(*_WINDOW, "key", F.xxhash64(*_SOURCE).alias("source"))
+    by_document = windows.select(*KEY, window.alias("window")).repartition(*KEY).groupBy(*KEY)
+    listed = by_document.agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    links = staged(_with_source(recurring(listed, KEY, _diverging_overlaps, _WINDOW)).where(_ACROSS_DOCUMENTS))
+    return links.unionByName(links)
 
 
 def _overlaps(depth: int, side: str = "") -> Column:
@@ -171,9 +200,9 @@ def _suspects(links: DataFrame, passages: DataFrame, n_hashes: int) -> DataFrame
 def _verbatim_stretches(suspects: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     """The unsettled stretches that repeat an earlier document word for word."""
     runs_of_words = partial(_leftovers, size=min_words)
-    leftovers = staged(recurring(texts.join(suspects, KEY), KEY, runs_of_words, ["word", "start", "end"]))
+    leftovers = recurring(texts.join(suspects, KEY), KEY, runs_of_words, ["word", "start", "end"])
     diagonal = [*KEY, *_SOURCE, "shift"]
-    links = _linked(leftovers).where(_ACROSS_DOCUMENTS).withColumn("shift", F.col("word") - F.col("source_word"))
+    links = _with_source(leftovers).where(_ACROSS_DOCUMENTS).withColumn("shift", F.col("word") - F.col("source_word"))
     run = F.col("word") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("word"))
     extents = [F.min(name).alias(name) for name in ("start", "source_start")]
     extents += [F.max(name).alias(name) for name in ("end", "source_end")]
@@ -205,8 +234,9 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     """Remove the passages that resemble one in a document with a smaller id, and so keep each first occurrence.
 
     Both passages have at least `min_words` words, and the Jaccard similarity of their shingle sets reaches the
-    threshold. Near repeats are found with high probability. Verbatim ones are certain: no run of `min_words` words
-    of the input is left whole in two documents. Repeats within one document stay.
+    threshold. Near repeats are found with high probability, even where each of their phrases occurs earlier in some
+    unrelated text. Verbatim ones are certain: no run of `min_words` words of the input is left whole in two
+    documents. Repeats within one document stay.
 
     Adds `passages`, each with its `start` and `end` in the UTF-8 bytes, the same for its source, `source_id`, `words`
     and `similarity`; those from different sources may overlap. Adds `kept_text`, the text without them. A shorter
@@ -214,8 +244,10 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     tied ids, other columns and empty tables follow the rules of the package.
     """
     texts = keyed_texts(docs)
-    links = staged(_linked(staged(recurring(texts, KEY, partial(_windows, matching=matching), _WINDOW))))
-    near = _verified(_agreeing_stretches(links, matching.min_agreeing), texts, matching)
+    windows = staged(_with_source(recurring(texts, KEY, partial(_windows, matching=matching), _WINDOW)))
+    links = windows.where(_IS_LINK)
+    stretches = _agreeing_stretches(links.unionByName(_overlap_links(windows)), matching.min_agreeing)
+    near = _verified(stretches, texts, matching)
     suspects = _suspects(links, near, matching.n_hashes)
     verbatim = _verified(_verbatim_stretches(suspects, texts, matching.min_words), texts, matching)
     passage = F.struct(*near.drop(*KEY).columns)
