@@ -134,9 +134,9 @@ def _sort_block(pieces: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBat
         yield report(rows[part], starts[part], sizes[part], content)
 
 
-def _sort_pieces(pieces: DataFrame, keys: DataFrame, min_bytes: int, pieces_per_group: int) -> DataFrame:
-    """Sort the suffixes of the pieces of each `key`. `keys` has the same keys as `pieces` and is cheaper to read."""
-    splits = keys.groupBy("key").agg(F.ceil(F.count("*") / pieces_per_group).alias("splits")).where("splits > 1")
+def _sort_pieces(pieces: DataFrame, min_bytes: int, pieces_per_group: int) -> DataFrame:
+    """Sort the suffixes of the pieces of each `key`."""
+    splits = pieces.groupBy("key").agg(F.ceil(F.count("*") / pieces_per_group).alias("splits")).where("splits > 1")
     grouped = join_on(pieces, staged(splits), ["key"], "left").select(
         F.xxhash64("key", F.pmod(F.xxhash64(*KEY, "start"), "splits")).alias("group"),
         F.col("splits").isNotNull().alias("crowded"),
@@ -152,16 +152,24 @@ def _sort_pieces(pieces: DataFrame, keys: DataFrame, min_bytes: int, pieces_per_
     return grouped.repartition("group").sortWithinPartitions("group", *KEY, "start").mapInArrow(sort_suffixes, _PIECE)
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, pieces_per_group: int) -> DataFrame:
+def _recurring_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The pieces whose anchor recurs, saved so that the shuffles of the texts and of the pieces never share the disk.
+
+    They are saved in the order of their texts, where neighbours overlap and so compress to a fraction.
+    """
     anchored = partial(_anchored_pieces, min_bytes=min_bytes)
     keys = staged(recurring(texts, KEY, anchored, ["start", "end"], within_texts=True))
-    wanted = keys.repartition(*KEY).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "key")).alias("wanted"))
-    pieces = texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(_fetch_pieces, f"{_PIECE}, key long")
-    repeats = []
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "key")))
+    wanted = keys.repartition(*KEY).groupBy(*KEY).agg(in_order.alias("wanted"))
+    return staged(texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(_fetch_pieces, f"{_PIECE}, key long"))
+
+
+def _repeated_spans(texts: DataFrame, min_bytes: int, pieces_per_group: int) -> DataFrame:
+    pieces, repeats = _recurring_pieces(texts, min_bytes), []
     for attempt in count():
-        outcome = staged(_sort_pieces(pieces, keys, min_bytes, pieces_per_group))
+        outcome = staged(_sort_pieces(pieces, min_bytes, pieces_per_group))
         repeats.append(outcome.where(F.col("piece").isNull()).drop("piece"))
-        keys = pieces = outcome.where(F.col("piece").isNotNull()).withColumn("key", F.xxhash64(F.lit(attempt), "piece"))
+        pieces = outcome.where(F.col("piece").isNotNull()).withColumn("key", F.xxhash64(F.lit(attempt), "piece"))
         if pieces.isEmpty():
             return staged(merge_spans(reduce(DataFrame.unionByName, repeats)))
 
