@@ -66,18 +66,23 @@ def _anchored_pieces(texts: pa.Array, min_bytes: int) -> Iterator[Occurrences]:
         yield rows, {"key": hashes[anchors[firsts]], "start": starts, "end": starts + counts + min_bytes - 1}
 
 
-def _fetch_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row with its bytes for each of a document's `wanted` pieces."""
+def _fetch_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A row with its bytes for each of a document's `wanted` pieces, in the order of the text.
+
+    Two deliveries of one row may be cut in different places, so each piece ends before the next one's first string.
+    """
     for batch in batches:
         data, offsets = utf8(batch["text"])
         starts, ends = flat_spans(batch["wanted"], offsets)
-        wanted, owners = batch["wanted"].flatten(), batch["wanted"].value_parent_indices()
+        starts, chosen = np.unique(starts, return_index=True)
+        ends = np.minimum(ends[chosen], np.append(starts[1:], len(data)) + min_bytes - 1)
+        keys, owners = batch["wanted"].flatten().field("key"), np.searchsorted(offsets, starts, "right") - 1
         for part in blocks(ends - starts, _SORT_BYTES):
-            lengths = ends[part] - starts[part]
+            lengths, shifts = ends[part] - starts[part], offsets[owners[part]]
             columns = {name: batch[name].take(owners[part]) for name in KEY}
-            columns |= {name: wanted[part].field(name) for name in ("start", "end")}
+            columns |= {"start": starts[part] - shifts, "end": ends[part] - shifts}
             piece = binary_array(data[ranges(starts[part], lengths)], lengths)
-            yield pa.record_batch(columns | {"piece": piece, "key": wanted[part].field("key")})
+            yield pa.record_batch(columns | {"piece": piece, "key": keys.take(chosen[part])})
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,9 +164,9 @@ def _recurring_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     """
     anchored = partial(_anchored_pieces, min_bytes=min_bytes)
     keys = staged(recurring(texts, KEY, anchored, ["start", "end"], within_texts=True))
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "key")))
-    wanted = keys.repartition(*KEY).groupBy(*KEY).agg(in_order.alias("wanted"))
-    return staged(texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(_fetch_pieces, f"{_PIECE}, key long"))
+    wanted = keys.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "key")).alias("wanted"))
+    fetch = partial(_fetch_pieces, min_bytes=min_bytes)
+    return staged(texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(fetch, f"{_PIECE}, key long"))
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, pieces_per_group: int) -> DataFrame:

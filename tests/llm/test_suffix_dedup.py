@@ -87,6 +87,11 @@ def test_odd_rows_and_edges(spark):
     assert [row["kept_text"] for row in found if row["doc_id"] == 13] == ["�."]
 
 
+def test_a_long_row_delivered_many_times_is_no_repeat_of_itself(spark):
+    found = assert_exact(spark, [(1, prose(1, 20_000))] * 7)
+    assert not any(row["removed_spans"] for row in found)
+
+
 def test_crowded_anchors_are_split_and_still_exact(spark, many_partitions):
     generator = random.Random(1)
     rows = [(i, "".join(generator.choices("ab", k=generator.randint(0, 60)))) for i in range(150)]
