@@ -3,12 +3,11 @@
 1. Under each of several hash functions, the compact windows of a text's shingles (see `compact_windows`) group its
    passages by min-hash. Only windows whose min-hash recurs are kept.
 2. Each window is linked to the earliest with its min-hash, so a passage in a million documents gives a million
-   links and no more.
+   links and no more. An interval join over the links of two documents finds where enough hash functions agree.
 3. In a large corpus the earliest holder of one phrase is often a stranger to the passage, and hides its true source.
    So where two windows overlap and lead to different documents, their overlap is linked to the earliest with both
    min-hashes. Every passage thus meets the first holder of each two of its min-hashes.
-4. An interval join over the links of two documents finds where enough hash functions agree. Those stretches are
-   verified on the texts.
+4. The stretches found in either way are verified on the texts.
 5. What remains of the stretches that recur under all hash functions is linked once more, by the hash of each whole
    passage, so that no verbatim repeat is left to chance.
 """
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changetrail.llm.arrays import offsets_of, owners_of, ranges, salted, span_hashes
+from changetrail.llm.arrays import changes, offsets_of, owners_of, ranges, salted, span_hashes
 from changetrail.llm.batches import flat_spans, list_array, struct_array, text_function
 from changetrail.llm.compact_windows import compact_windows, similar_spans
 from changetrail.llm.documents import KEY, carried_text, id_of, key_columns, keyed_texts, packed, staged, unpacked
@@ -82,11 +81,16 @@ def _windows(texts: pa.Array, matching: PassageMatching) -> Iterator[Occurrences
 
 
 def _diverging_overlaps(windows: pa.ListArray) -> Iterator[Occurrences]:
-    """The overlap of each two of a text's sorted `windows` that differ in `source`, keyed by both min-hashes.
+    """The overlap of each two of a text's `windows` that differ in `source`, keyed by both min-hashes.
 
     A window begins inside at most one window of each other hash function, so overlaps are linear in windows.
     """
     rows, values = owners_of(windows.value_lengths().to_numpy()), windows.flatten()
+    identity = np.stack([values.field("key").to_numpy(), rows << 32 | values.field("start").to_numpy()])
+    order = np.lexsort(identity)
+    distinct = order[changes(*identity[:, order])]
+    rows, values = rows[distinct], values.take(distinct)
+
     start, last_start, end, key, source = (values.field(name).to_numpy() for name in (*_WINDOW, "key", "source"))
     following = np.arange(len(rows)) + 1
     counts = np.searchsorted(rows << 32 | start, rows << 32 | last_start, "right") - following
@@ -150,12 +154,18 @@ def _with_source(rows: DataFrame) -> DataFrame:
 
 
 def _overlap_links(windows: DataFrame) -> DataFrame:
-    """The links of the overlaps of windows with different sources. Each comes twice, as it stands for two hashes."""
+    """Each overlap of two windows with different sources, linked to the earliest document with both min-hashes."""
     window = F.struct(*_WINDOW, "key", F.xxhash64(*_SOURCE).alias("source"))
     by_document = windows.select(*KEY, window.alias("window")).repartition(*KEY).groupBy(*KEY)
-    listed = by_document.agg(F.sort_array(F.collect_set("window")).alias("windows"))
-    links = staged(_with_source(recurring(listed, KEY, _diverging_overlaps, _WINDOW)).where(_ACROSS_DOCUMENTS))
-    return links.unionByName(links)
+    listed = by_document.agg(F.collect_list("window").alias("windows"))
+    return _with_source(recurring(listed, KEY, _diverging_overlaps, _WINDOW)).where(_ACROSS_DOCUMENTS)
+
+
+def _hulls(links: DataFrame, *apart_by: str) -> DataFrame:
+    """For two linked documents, the stretch of each that holds all of their links which agree in `apart_by`."""
+    extents = [F.min(name).alias(name) for name in ("start", "source_start")]
+    extents += [F.max(name).alias(name) for name in ("end", "source_end")]
+    return links.groupBy(*KEY, *_SOURCE, *apart_by).agg(*extents).drop(*apart_by)
 
 
 def _overlaps(depth: int, side: str = "") -> Column:
@@ -201,12 +211,9 @@ def _verbatim_stretches(suspects: DataFrame, texts: DataFrame, min_words: int) -
     """The unsettled stretches that repeat an earlier document word for word."""
     runs_of_words = partial(_leftovers, size=min_words)
     leftovers = recurring(texts.join(suspects, KEY), KEY, runs_of_words, ["word", "start", "end"])
-    diagonal = [*KEY, *_SOURCE, "shift"]
     links = _with_source(leftovers).where(_ACROSS_DOCUMENTS).withColumn("shift", F.col("word") - F.col("source_word"))
-    run = F.col("word") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("word"))
-    extents = [F.min(name).alias(name) for name in ("start", "source_start")]
-    extents += [F.max(name).alias(name) for name in ("end", "source_end")]
-    return links.withColumn("run", run).groupBy(*diagonal, "run").agg(*extents).drop("shift", "run")
+    run = F.col("word") - F.dense_rank().over(Window.partitionBy(*KEY, *_SOURCE, "shift").orderBy("word"))
+    return _hulls(links.withColumn("run", run), "shift", "run")
 
 
 def _verified(stretches: DataFrame, texts: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -246,8 +253,8 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     texts = keyed_texts(docs)
     windows = staged(_with_source(recurring(texts, KEY, partial(_windows, matching=matching), _WINDOW)))
     links = windows.where(_IS_LINK)
-    stretches = _agreeing_stretches(links.unionByName(_overlap_links(windows)), matching.min_agreeing)
-    near = _verified(stretches, texts, matching)
+    agreeing = _agreeing_stretches(links, matching.min_agreeing)
+    near = _verified(_hulls(agreeing.union(_overlap_links(windows).select(agreeing.columns))), texts, matching)
     suspects = _suspects(links, near, matching.n_hashes)
     verbatim = _verified(_verbatim_stretches(suspects, texts, matching.min_words), texts, matching)
     passage = F.struct(*near.drop(*KEY).columns)
