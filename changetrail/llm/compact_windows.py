@@ -70,6 +70,9 @@ def similar_spans(
         yield 0, len(ours), 0, len(theirs), 1.0
         return
     kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    # In a span that passes, the tokens that are shared or repeated make up at least the threshold's share.
+    if len(codes) - len(kinds) < int(threshold * width):
+        return
     ours, theirs = codes[: len(ours)], codes[len(ours) :]
     their_first, their_end = np.full(len(kinds), len(theirs)), np.zeros(len(kinds), np.int64)
     np.minimum.at(their_first, theirs, np.arange(len(theirs)))

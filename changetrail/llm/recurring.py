@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,23 @@ def _tallied(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return table.drop_columns("text_number").append_column("spare", pa.array(spare)).to_batches(_ROWS_PER_BATCH)
 
 
+def _proven(batches: Iterator[pa.RecordBatch], carried: Sequence[str], within_texts: bool) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by `key`, those whose key recurs. Only a key that is still in doubt waits for the next batch."""
+    waiting, proven_key = [], None
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        keys = rows["key"].to_numpy()
+        opens = changes(keys)
+        differences = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in carried]
+        proofs = rows["spare"].to_numpy(zero_copy_only=False)
+        proofs[0] |= keys[0] == proven_key
+        proofs[1:] |= ~opens[1:] & (np.logical_or.reduce(differences) | within_texts)
+        starts, counts = runs(opens)
+        recurs = np.repeat(np.logical_or.reduceat(proofs, starts), counts)
+        yield rows.drop_columns(["spare"]).filter(recurs)
+        waiting, proven_key = ([], keys[-1]) if recurs[-1] else ([rows[starts[-1] :]], None)
+
+
 def recurring(
     texts: DataFrame,
     carried: Sequence[str],
@@ -66,10 +83,5 @@ def recurring(
             yield from _tallied(waiting)
 
     found = texts.mapInArrow(occurrences, StructType(texts.select(*carried).schema.fields + added.fields))
-    meeting = Window.partitionBy("key", F.when(F.col("spare"), F.hash(*carried, *fields)))
-    if within_texts:
-        proofs = [F.count("*").over(meeting) > 1]
-    else:
-        proofs = [F.min(name).over(meeting) != F.max(name).over(meeting) for name in carried]
-    recurs = reduce(operator.or_, proofs, F.col("spare"))
-    return found.withColumn("recurs", recurs).where("recurs").select(*carried, *numbers)
+    met = found.repartition("key", F.when(F.col("spare"), F.hash(*carried, *fields))).sortWithinPartitions("key")
+    return met.mapInArrow(partial(_proven, carried=carried, within_texts=within_texts), found.drop("spare").schema)
