@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.llm.arrays import covered, offsets_of
-from changetrail.llm.batches import binary_array, flat_spans, text_function, utf8
+from changetrail.llm.batches import binary_array, flat_spans, list_array, struct_array, text_function, utf8
 from changetrail.llm.documents import KEY
 
+_BEYOND_ANY_TEXT = 1 << 32
+
+
+def _maximal_runs(spans: pa.ListArray) -> pa.ListArray:
+    """With starts and ends each sorted, a run closes wherever an end is less than the start one place later."""
+    starts, ends = map(np.sort, flat_spans(spans, np.arange(len(spans)) * _BEYOND_ANY_TEXT))
+    gaps = starts[1:] > ends[:-1]
+    rows, starts = np.divmod(starts[np.append(True, gaps)], _BEYOND_ANY_TEXT)
+    return list_array(struct_array(start=starts, end=ends[np.append(gaps, True)] % _BEYOND_ANY_TEXT), rows, len(spans))
+
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Per document, `spans`: the maximal runs that its spans cover, in order."""
-    earlier = Window.partitionBy(*KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.col("start") > F.coalesce(F.max("end").over(earlier), F.lit(-1))
-    run = F.count_if("opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = spans.withColumn("opens", opens).withColumn("run", run)
-    merged = numbered.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    listed = spans.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return listed.withColumn("spans", text_function(_maximal_runs, "array<struct<start long, end long>>")("spans"))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:

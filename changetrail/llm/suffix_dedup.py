@@ -34,7 +34,7 @@ from changetrail.operators.joins import join_on
 PIECES_PER_GROUP = 1_000
 
 _SCAN_BYTES = 1 << 15
-_SORT_BYTES = 1 << 19
+_SORT_BYTES = 1 << 21
 _PIECE = "doc_key long, text_key long, start long, end long, piece binary"
 
 
@@ -106,37 +106,49 @@ def _repeated(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, groups:
     return repeated
 
 
+def _group_numbers(pieces: pa.RecordBatch) -> np.ndarray:
+    return np.cumsum(changes(pieces["group"].to_numpy()))
+
+
+def _spans(
+    pieces: pa.RecordBatch, rows: np.ndarray, skip: np.ndarray | int, sizes: np.ndarray, content: pa.Array | None = None
+) -> pa.RecordBatch:
+    """The spans of their documents that begin `skip` bytes into these `rows` of pieces."""
+    starts = pieces["start"].to_numpy()[rows] + skip
+    columns = {name: pieces[name].take(rows) for name in KEY} | {"start": starts, "end": starts + sizes}
+    return pa.record_batch(columns | {"piece": pa.nulls(len(rows), pa.binary()) if content is None else content})
+
+
+def _sort_strings(pieces: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The outcome of `_sort_block` for pieces whose strings must be sorted one by one."""
+    data, offsets = utf8(pieces["piece"])
+    counts = np.diff(offsets) - min_bytes + 1
+    rows, skips = owners_of(counts), ranges(0, counts)
+    starts, sizes = offsets[rows] + skips, np.full(len(rows), min_bytes)
+    repeated = _repeated(data, starts, sizes, _group_numbers(pieces)[rows])
+    firsts, strings = runs(changes(rows, repeated))
+    firsts, strings = firsts[repeated[firsts]], strings[repeated[firsts]]
+    yield _spans(pieces, rows[firsts], skips[firsts], strings + min_bytes - 1)
+
+    undecided = np.flatnonzero(pieces["crowded"].to_numpy(zero_copy_only=False)[rows] & ~repeated)
+    for part in (undecided[part] for part in blocks(sizes[undecided], _SORT_BYTES)):
+        content = binary_array(data[ranges(starts[part], sizes[part])], sizes[part])
+        yield _spans(pieces, rows[part], skips[part], sizes[part], content)
+
+
 def _sort_block(pieces: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Spans that repeat, with a null `piece`; and the first copies in `crowded` groups, which remain undecided."""
     data, offsets = utf8(pieces["piece"])
-    lengths = np.diff(offsets)
-    groups = np.cumsum(changes(pieces["group"].to_numpy()))
-    crowded = pieces["crowded"].to_numpy(zero_copy_only=False)
-    shifts = pieces["start"].to_numpy() - offsets[:-1]
-
-    def report(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, content: pa.Array | None = None):
-        columns = {name: pieces[name].take(rows) for name in KEY}
-        columns |= {"start": starts + shifts[rows], "end": starts + sizes + shifts[rows]}
-        return pa.record_batch(columns | {"piece": pa.nulls(len(rows), pa.binary()) if content is None else content})
+    lengths, groups = np.diff(offsets), _group_numbers(pieces)
 
     # Sorting only the first suffix of each piece settles all suffixes of the pieces that repeat as a whole.
     copies = _repeated(data, offsets[:-1], lengths, groups)
-    yield report(np.flatnonzero(copies), offsets[:-1][copies], lengths[copies])
+    yield _spans(pieces, np.flatnonzero(copies), 0, lengths[copies])
 
     # The strings of one piece hold the anchor in different places, so a piece without a rival has no repeats.
     rivals = np.bincount(groups[~copies])[groups] > 1
-    counts = np.where(~copies & (rivals | crowded), lengths - min_bytes + 1, 0)
-    rows, starts = owners_of(counts), ranges(offsets[:-1], counts)
-    sizes = np.full(len(starts), min_bytes)
-    repeated = _repeated(data, starts, sizes, groups[rows])
-    firsts, strings = runs(changes(rows, repeated))
-    firsts, strings = firsts[repeated[firsts]], strings[repeated[firsts]]
-    yield report(rows[firsts], starts[firsts], strings + min_bytes - 1)
-
-    undecided = np.flatnonzero(crowded[rows] & ~repeated)
-    for part in (undecided[part] for part in blocks(sizes[undecided], _SORT_BYTES)):
-        content = binary_array(data[ranges(starts[part], sizes[part])], sizes[part])
-        yield report(rows[part], starts[part], sizes[part], content)
+    crowded = pieces["crowded"].to_numpy(zero_copy_only=False)
+    yield from _sort_strings(pieces.filter(~copies & (rivals | crowded)), min_bytes)
 
 
 def _sort_pieces(pieces: DataFrame, min_bytes: int, pieces_per_group: int) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from changetrail.llm.arrays import changes, greatest, runs
+from changetrail.llm.arrays import changes, greatest, ranges, runs
 from changetrail.llm.prefix_hashes import PRIME, PrefixHashes
 
 _RADIX_BYTES = 4
@@ -23,17 +23,25 @@ _ATTEMPTS = 32
 def _merge_sort(
     items: np.ndarray, opens_bucket: np.ndarray, precedes: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Sort every bucket of `items` stably. All merges of one width are made side by side."""
+    """Sort every bucket of `items` stably. All merges of one width are made side by side.
+
+    Two runs that are in order at their seam need no merge, so a bucket of copies takes one comparison for each.
+    """
     starts, sizes = runs(opens_bucket)
-    bucket_start, bucket_size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-    items, slots, width = items.copy(), np.arange(len(items)), 1
-    while len(slots := slots[bucket_size[slots] > width]):
-        depth = slots - bucket_start[slots]
-        on_right = (depth & width) > 0
-        right = slots[on_right]
-        left_start = right - width - depth[on_right] % width
-        moving, staying = items[right], items[slots[~on_right]]
-        passed = greatest(np.full(len(right), width), lambda n: ~precedes(moving, items[left_start + n - 1]))
+    items, width = items.copy(), 1
+    while (unfinished := sizes > width).any():
+        starts, sizes = starts[unfinished], sizes[unfinished]
+        n_seams = (sizes + width - 1) // (2 * width)
+        seams = np.repeat(starts, n_seams) + (2 * ranges(0, n_seams) + 1) * width
+        n_right = np.minimum(np.repeat(starts + sizes, n_seams) - seams, width)
+        disordered = precedes(items[seams], items[seams - 1])
+        seams, n_right = seams[disordered], n_right[disordered]
+
+        slots, right = ranges(seams - width, width + n_right), ranges(seams, n_right)
+        left_start = np.repeat(seams - width, n_right)
+        moving, staying = items[right], items[ranges(seams - width, np.full(len(seams), width))]
+        passable = width - (right == left_start + width)
+        passed = greatest(passable, lambda n: ~precedes(moving, items[left_start + n - 1]))
         # Collisions can make comparisons contradict each other. No item may be lost even then.
         targets = right - width + np.maximum.accumulate(left_start + passed) - left_start
         free = np.ones(len(items), bool)
