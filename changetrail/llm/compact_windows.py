@@ -11,10 +11,18 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from changetrail.llm.arrays import changes, mix, span_hashes
+
 # An odd multiplier near 2^32 over the golden ratio, and its inverse. They scatter positions and bring them back.
 _SCATTER = np.uint32(2654435769)
 _GATHER = np.uint32(pow(2654435769, -1, 2**32))
 
+ROUNDING = 1e-9
+_TILE_WINDOWS = 256
+
+# The start and exclusive end of our span and of theirs, and their Jaccard similarity.
+Match = tuple[int, int, int, int, float]
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """`left`, `centre` and exclusive `right` of the wide nodes of the trees of the sequences at `offsets`.
@@ -33,6 +41,18 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tupl
     return left, centre, right
 
 
+def distinct_counts(tokens: np.ndarray, width: int, *masks: np.ndarray) -> list[np.ndarray]:
+    """For the `width` tokens from each place on: how many are distinct, and how many of those each mask marks."""
+    places, order = np.arange(len(tokens)), np.argsort(tokens, kind="stable")
+    previous = np.empty(len(tokens), np.int64)
+    previous[order] = np.where(changes(tokens[order]), -1, np.roll(order, 1))
+    counts_from = np.maximum(previous, places - width) + 1
+    return [
+        np.cumsum(np.bincount(counts_from[mask], minlength=len(tokens)) - mask) + mask
+        for mask in (np.ones(len(tokens), bool), *masks)
+    ]
+
+
 class _Sets:
     """Set operations on arrays of codes below `n_codes`, in time linear in the arrays."""
 
@@ -50,6 +70,10 @@ class _Sets:
         self._marks[codes] = places
         return np.count_nonzero(self._marks[codes] == places)
 
+    def similarity(self, codes: np.ndarray, others: np.ndarray) -> float:
+        n_shared = self.size(codes[self.among(codes, others)])
+        return n_shared / (self.size(codes) + self.size(others) - n_shared)
+
 
 def _densest(places: np.ndarray, reach: float) -> tuple[int, int]:
     """The span of at most `reach` that holds the most of the ascending `places`, trimmed to them."""
@@ -58,27 +82,16 @@ def _densest(places: np.ndarray, reach: float) -> tuple[int, int]:
     return places[best], places[ends[best] - 1] + 1
 
 
-def similar_spans(
-    ours: np.ndarray, theirs: np.ndarray, width: int, threshold: float
-) -> Iterator[tuple[int, int, int, int, float]]:
-    """Disjoint spans of our tokens that resemble a span of theirs: both spans and their exact Jaccard similarity.
+def _split_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: int, threshold: float) -> Iterator[Match]:
+    """Disjoint matches that begin and end with shared tokens, which is all that a plain copy needs.
 
-    Both spans are at least `width` long and begin and end with shared tokens. Ours never bridges `width` tokens of
-    its own. A span that fails is split around its longest stretch of own tokens, and the parts are tried in turn.
+    A span that fails is split around its longest stretch of own tokens, and the parts are tried in turn.
     """
-    if len(ours) >= width and np.array_equal(ours, theirs):
-        yield 0, len(ours), 0, len(theirs), 1.0
-        return
-    kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
-    # In a span that passes, the tokens that are shared or repeated make up at least the threshold's share.
-    if len(codes) - len(kinds) < int(threshold * width):
-        return
-    ours, theirs = codes[: len(ours)], codes[len(ours) :]
-    their_first, their_end = np.full(len(kinds), len(theirs)), np.zeros(len(kinds), np.int64)
+    their_first, their_end = np.full(n_codes, len(theirs)), np.zeros(n_codes, np.int64)
     np.minimum.at(their_first, theirs, np.arange(len(theirs)))
     np.maximum.at(their_end, theirs, np.arange(len(theirs)) + 1)
 
-    sets = _Sets(len(kinds))
+    sets = _Sets(n_codes)
     waiting = [(0, len(ours))] if len(ours) >= width else []
     while waiting:
         start, end = waiting.pop()
@@ -101,3 +114,129 @@ def similar_spans(
                 continue
             cuts = shared[widest] + 1, shared[widest + 1]
         waiting += [part for part in zip((start, *cuts), (*cuts, end)) if part[1] - part[0] >= width]
+
+
+def _aligned_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: int, threshold: float) -> np.ndarray:
+    """Rows of our span and theirs: from each shared run, as far as the shared tokens make up for the edits between."""
+    counts, places = np.bincount(theirs, minlength=n_codes), np.zeros(n_codes, np.int64)
+    places[theirs] = np.arange(len(theirs))
+    here = np.flatnonzero(counts[ours])
+    there, sure = places[ours[here]], np.flatnonzero(counts[ours[here]] == 1)
+    if 0 < len(sure) < len(here):
+        # A token that they hold several times keeps in line with a neighbour that they hold once.
+        following = np.searchsorted(sure, np.arange(len(here)))
+        for neighbour in (following, following - 1):
+            in_line = np.clip(here + (there - here)[sure.take(neighbour, mode="clip")], 0, len(theirs) - 1)
+            there = np.where(theirs[in_line] == ours[here], in_line, there)
+    our_steps, their_steps = np.diff(here, prepend=-2), np.diff(there, prepend=0)
+    lengths = np.where(our_steps > width, 2 * len(ours) / threshold, our_steps + np.abs(their_steps))
+    surplus = np.arange(len(here)) * (1 + threshold) - threshold * np.cumsum(lengths)
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    first = np.flatnonzero((our_steps != 1) | (their_steps != 1))
+    last = np.searchsorted(-best_ahead, 1 - threshold - surplus[first] + ROUNDING * len(ours), "right") - 1
+    spans = np.column_stack([here[first], here[last] + 1, there[first], there[last] + 1])
+    return spans[(spans[:, 1::2] - spans[:, ::2] >= width).all(axis=1)]
+
+
+def _hopeful_starts(tokens: np.ndarray, others: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """The starts of the runs of `width` tokens of which enough occur in `others` to resemble a part of them."""
+    sizes, shared = distinct_counts(tokens, width, np.isin(tokens, others, kind="table"))
+    return np.flatnonzero((shared >= threshold * sizes - ROUNDING)[: len(tokens) - width + 1])
+
+
+def _tiles(starts: np.ndarray) -> Iterator[np.ndarray]:
+    return (starts[low : low + _TILE_WINDOWS] for low in range(0, len(starts), _TILE_WINDOWS))
+
+
+def _similar_runs(
+    ours: np.ndarray, theirs: np.ndarray, done: np.ndarray, width: int, threshold: float
+) -> Iterator[np.ndarray]:
+    """Compare each of our runs of `width` tokens that is not `done` with each of theirs, a tile at a time.
+
+    Yields rows for the similar ones: our first shared token, the end of our last, our start and their start.
+    """
+    along, left_over = np.arange(width), np.append(0, np.cumsum(~done))
+    starts = _hopeful_starts(ours, theirs, width, threshold)
+    shared = np.flatnonzero(np.isin(ours, theirs, kind="table"))
+    first, last = shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, starts + width) - 1]
+    starts = starts[left_over[last + 1] > left_over[first]]
+    if not len(starts):
+        return
+    sources = _hopeful_starts(theirs, ours, width, threshold)
+    wordings = span_hashes(mix(theirs.astype(np.uint64) + 1), sources, sources + width)
+    sources = sources[np.sort(np.unique(wordings, return_index=True)[1])]
+    (their_sizes,) = distinct_counts(theirs, width)
+    for rows in _tiles(starts):
+        kinds, codes = np.unique(ours[rows[:, None] + along], return_inverse=True)
+        codes = codes.reshape(-1, width)
+        our_sets = np.zeros((len(rows), len(kinds) + 1), np.float32)
+        np.put_along_axis(our_sets, codes, 1, axis=1)
+        known = np.isin(theirs, kinds, kind="table")
+        their_codes, n_known = np.where(known, np.searchsorted(kinds, theirs), len(kinds)), np.append(0, known.cumsum())
+        for columns in _tiles(sources[n_known[sources + width] > n_known[sources]]):
+            their_sets = np.zeros((len(columns), len(kinds) + 1), np.float32)
+            np.put_along_axis(their_sets, their_codes[columns[:, None] + along], 1, axis=1)
+            both = (our_sets @ their_sets.T).astype(np.int64)
+            either = np.count_nonzero(our_sets, axis=1)[:, None] + their_sizes[columns] - both
+            row, column = np.nonzero(both / either >= threshold)
+            held, start = their_sets[column[:, None], codes[row]], rows[row]
+            first, end = start + held.argmax(axis=1), start + width - held[:, ::-1].argmax(axis=1)
+            distinct = np.unique(first << 32 | end, return_index=True)[1]
+            yield np.column_stack([first, end, start, columns[column]])[distinct]
+
+
+def _covering_runs(similar: np.ndarray, done: np.ndarray) -> np.ndarray:
+    """Our start and theirs for a few of the `_similar_runs`, which cover all that those share and is not `done`."""
+    first, end = (similar := similar[np.argsort(similar[:, 0], kind="stable")])[:, :2].T
+    reach, places = np.maximum.accumulate(np.append(0, end)), np.flatnonzero(~done)
+    reached = reach[np.searchsorted(first, places, "right")]
+    places, reached = places[reached > places], reached[reached > places]
+    chosen, index = [], 0
+    while index < len(places):
+        chosen.append(np.searchsorted(reach, reached[index]) - 1)
+        index = np.searchsorted(places, reached[index])
+    return similar[chosen, 2:]
+
+
+def similar_spans(ours: np.ndarray, theirs: np.ndarray, width: int, threshold: float) -> Iterator[Match]:
+    """Spans of our tokens that resemble a span of theirs: both spans and their exact Jaccard similarity.
+
+    Both spans are at least `width` long. Ours may overlap, and none bridges `width` tokens of its own. Any run of
+    `width` tokens that resembles such a run of theirs is covered from its first shared token to its last.
+    """
+    if min(len(ours), len(theirs)) < width:
+        return
+    if np.array_equal(ours, theirs):
+        yield 0, len(ours), 0, len(theirs), 1.0
+        return
+    kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    # In a span that passes, the tokens that are shared or repeated make up at least the threshold's share.
+    if len(codes) - len(kinds) < int(threshold * width):
+        return
+    ours, theirs = codes[: len(ours)], codes[len(ours) :]
+    sets, done = _Sets(len(kinds)), np.zeros(len(ours), bool)
+    for match in _split_spans(ours, theirs, len(kinds), width, threshold):
+        done[match[0] : match[1]] = True
+        yield match
+    shared = sets.among(ours, theirs)
+    if not len(shared) or done[shared[0] : shared[-1] + 1].all():
+        return
+
+    for start, end, low, high in _aligned_spans(ours, theirs, len(kinds), width, threshold):
+        if done[start:end].all():
+            continue
+        if (similarity := sets.similarity(ours[start:end], theirs[low:high])) >= threshold:
+            done[start:end] = True
+            yield start, end, low, high, similarity
+
+    similar = np.concatenate([np.zeros((0, 4), np.int64), *_similar_runs(ours, theirs, done, width, threshold)])
+    chosen = _covering_runs(similar, done)
+    # Runs that touch are merged, unless their union falls below the threshold.
+    waiting = np.split(chosen, np.flatnonzero(np.diff(chosen[:, 0]) > width) + 1) if len(chosen) else []
+    while waiting:
+        group = waiting.pop()
+        (start, low), (end, high) = group.min(axis=0), group.max(axis=0) + width
+        if (similarity := sets.similarity(ours[start:end], theirs[low:high])) >= threshold:
+            yield start, end, low, high, similarity
+        elif len(group) > 1:
+            waiting += np.array_split(group, 2)
