@@ -10,6 +10,9 @@
 4. The stretches found in either way are verified on the texts.
 5. What remains of the stretches that recur under all hash functions is linked once more, by the hash of each whole
    passage, so that no verbatim repeat is left to chance.
+6. A window that is still unsettled meets the rest of its bucket, where a later wording may be its source. Listing
+   the pairs of a bucket would be quadratic, so two exact filters come first. A passage drops out if too many of its
+   shingles are its own. The others meet all earlier holders of their rarest shingles, one of which any match holds.
 """
 
 from __future__ import annotations
@@ -20,15 +23,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changetrail.llm.arrays import changes, offsets_of, owners_of, ranges, salted, span_hashes
+from changetrail.llm.arrays import changes, covered, offsets_of, owners_of, ranges, salted, span_hashes
 from changetrail.llm.batches import flat_spans, list_array, struct_array, text_function
-from changetrail.llm.compact_windows import compact_windows, similar_spans
+from changetrail.llm.compact_windows import ROUNDING, compact_windows, distinct_counts, similar_spans
 from changetrail.llm.documents import KEY, carried_text, id_of, key_columns, keyed_texts, packed, staged, unpacked
 from changetrail.llm.recurring import Occurrences, recurring
-from changetrail.llm.spans import without_spans
+from changetrail.llm.spans import merge_spans, without_spans
 from changetrail.llm.words import Words
 from changetrail.operators.joins import join_on
 
@@ -37,6 +41,8 @@ _ACROSS_DOCUMENTS = "doc_key != source_doc_key OR text_key != source_text_key"
 _IS_LINK = f"{_ACROSS_DOCUMENTS} OR start != source_start"
 _WINDOW = ["start", "last_start", "end"]
 _MATCHES = "array<struct<start long, end long, source_start long, source_end long, words long, similarity double>>"
+_ENTRIES = "array<struct<key long, start long, end long, seeks boolean>>"
+_PASSAGES_PER_STEP = 10_000
 
 
 @dataclass(frozen=True)
@@ -118,6 +124,87 @@ def _leftovers(texts: pa.Array, suspect: pa.ListArray, settled: pa.ListArray, si
     yield rows, {"key": keys, "word": firsts - words.offsets[rows], **words.byte_spans(rows, firsts, firsts + size - 1)}
 
 
+def _least_of_next(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of the `width` values from each place on. No value is above `width`."""
+    return sliding_window_view(np.append(values, np.full(width, width)), len(values))[:width].min(axis=0)
+
+
+class _Contested:
+    """The shingles in each text's `spans`: their `keys`, `rows` and `firsts` words, and which of them `opens` a
+    passage of the least length that lies in the span too.
+    """
+
+    def __init__(self, texts: pa.Array, spans: pa.ListArray, matching: PassageMatching):
+        self.words = words = Words(texts)
+        size, width = matching.shingle_words, matching.min_shingles
+        low, high = (np.searchsorted(words.starts, edges) for edges in flat_spans(spans, words.text_offsets))
+        counts = np.maximum(high - low - size + 1, 0)
+        self.firsts = ranges(low, counts)
+        self.rows = np.repeat(owners_of(spans.value_lengths().to_numpy()), counts)
+        self.keys = span_hashes(words.hashes(), self.firsts, self.firsts + size)
+        self.opens = ranges(0, counts) + width <= np.repeat(counts, counts)
+
+
+def _contested_shingles(texts: pa.Array, spans: pa.ListArray, matching: PassageMatching) -> Iterator[Occurrences]:
+    """Each shingle in the `spans`, with its first `word` and the `fewest` distinct shingles of a passage around it."""
+    shingles, width = _Contested(texts, spans, matching), matching.min_shingles
+    (sizes,) = distinct_counts(shingles.keys, width)
+    fewest = _least_of_next(np.where(shingles.opens, sizes, width)[::-1], width)[::-1]
+    word = shingles.firsts - shingles.words.offsets[shingles.rows]
+    yield shingles.rows, {"key": shingles.keys, "word": word, "fewest": fewest}
+
+
+def _telling(keys: np.ndarray, holders: np.ndarray, settled: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """In each row of a passage's shingles, some with few `holders` of which any match that adds to it has one.
+
+    A match lacks at most `spare` of them, so it has one of any `spare + 1`. Where the `settled` shingles are one
+    stretch, it also has one of the others or adds nothing.
+    """
+    order = np.lexsort((keys, holders))
+    ranked = np.take_along_axis(keys, order, axis=1)
+    rarest = np.empty(keys.shape, bool)
+    ranks = np.cumsum(np.diff(ranked, prepend=ranked[:, :1]) != 0, axis=1)
+    np.put_along_axis(rarest, order, ranks <= spare[:, None], axis=1)
+    one_stretch = (np.diff(settled, prepend=False) & settled).sum(axis=1) == 1
+    cheaper = (holders * ~settled).sum(axis=1) < (holders * rarest).sum(axis=1)
+    return np.where((one_stretch & cheaper)[:, None], ~settled, rarest) & (holders > 0)
+
+
+def _entries(
+    texts: pa.Array, spans: pa.ListArray, settled: pa.ListArray, shared: pa.ListArray, matching: PassageMatching
+) -> pa.ListArray:
+    """The `shared` shingles of the passages that have enough of them for a match, each with the stretch around it.
+
+    Those by which an unsettled passage `seeks` its source are marked.
+    """
+    shingles, width, threshold = _Contested(texts, spans, matching), matching.min_shingles, matching.threshold
+    words, firsts, keys, facts = shingles.words, shingles.firsts, shingles.keys, shared.flatten()
+    owners = owners_of(shared.value_lengths().to_numpy())
+    places = np.searchsorted(firsts, words.offsets[owners] + facts.field("word").to_numpy())
+    recurs, holders, fewest = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64), np.full(len(keys), width)
+    recurs[places] = True
+    holders[places], fewest[places] = facts.field("holders").to_numpy(), facts.field("fewest").to_numpy()
+
+    sizes, n_recurring, n_earlier = distinct_counts(keys, width, recurs, holders > 0)
+    smallest_match = np.maximum(_least_of_next(fewest, width), threshold * sizes)
+    needed = np.ceil((sizes + smallest_match) * threshold / (1 + threshold) - ROUNDING)
+    unsettled = ~_within(settled, words, firsts, np.minimum(firsts + matching.min_words, len(words.ends)) - 1)
+    seekers = np.flatnonzero(shingles.opens & unsettled & (n_earlier >= needed))
+    done, seeks = _within(settled, words, firsts, firsts + matching.shingle_words - 1), np.zeros(len(keys), bool)
+    for low in range(0, len(seekers), _PASSAGES_PER_STEP):
+        starts = seekers[low : low + _PASSAGES_PER_STEP]
+        held = starts[:, None] + np.arange(width)
+        seeks[held[_telling(keys[held], holders[held], done[held], sizes[starts] - needed[starts])]] = True
+
+    hopeful = np.flatnonzero(shingles.opens & (n_recurring >= needed))
+    listed = np.flatnonzero(recurs & covered(hopeful, hopeful + width, len(keys)))
+    first = firsts[hopeful[np.searchsorted(hopeful, listed - width, "right")]]
+    last = firsts[hopeful[np.searchsorted(hopeful, listed, "right") - 1]] + matching.min_words - 1
+    rows = shingles.rows[listed]
+    found = struct_array(key=keys[listed].view(np.int64), **words.byte_spans(rows, first, last), seeks=seeks[listed])
+    return list_array(found, rows, len(texts))
+
+
 def _verify(stretches: pa.Array, sources: pa.Array, matching: PassageMatching) -> pa.ListArray:
     """The passages of each stretch that resemble one of its source."""
     sides = Words(stretches), Words(sources)
@@ -193,16 +280,23 @@ def _agreeing_stretches(links: DataFrame, min_agreeing: int) -> DataFrame:
     )
 
 
+def _settled(passages: DataFrame) -> DataFrame:
+    return passages.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("settled"))
+
+
+def _unsettled(links: DataFrame, settled: DataFrame) -> DataFrame:
+    is_settled = F.exists("settled", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
+    return links.join(settled, KEY, "left").where(~is_settled.eqNullSafe(True))
+
+
 def _suspects(links: DataFrame, passages: DataFrame, n_hashes: int) -> DataFrame:
     """Per document, the spans that its passages have `settled`, and those still `suspect` of a verbatim repeat.
 
     Both copies of such a repeat lie in an unsettled window, or the source of one, under every hash function.
     """
-    settled = passages.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("settled"))
-    is_settled = F.exists("settled", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
-    unsettled = links.join(settled, KEY, "left").where(~is_settled.eqNullSafe(True))
+    settled = _settled(passages)
     ends = [F.struct(*(F.col(side + name).alias(name) for name in KEY + _WINDOW)) for side in ("", "source_")]
-    windows = unsettled.select("key", F.inline(F.array(*ends))).distinct()
+    windows = _unsettled(links, settled).select("key", F.inline(F.array(*ends))).distinct()
     suspects = windows.groupBy(*KEY).agg(_overlaps(n_hashes).alias("suspect")).where("size(suspect) > 0")
     return staged(suspects.join(settled, KEY, "left"))
 
@@ -216,6 +310,41 @@ def _verbatim_stretches(suspects: DataFrame, texts: DataFrame, min_words: int) -
     return _hulls(links.withColumn("run", run), "shift", "run")
 
 
+def _contested_spans(windows: DataFrame, settled: DataFrame, min_agreeing: int) -> DataFrame:
+    """Per document, the `spans` of the passages that share enough buckets with unsettled windows of it or later ones.
+
+    Settled passages count too, since a revision may resemble only the revision before it.
+    """
+    unsettled = _unsettled(windows.where(_ACROSS_DOCUMENTS), settled)
+    buckets = unsettled.groupBy("key").agg(F.max("doc_key").alias("latest"))
+    members = join_on(windows.select(*KEY, "key", *_WINDOW), buckets, ["key"]).where("doc_key <= latest")
+    overlaps = members.repartition(*KEY).groupBy(*KEY).agg(_overlaps(min_agreeing).alias("spans"))
+    return staged(merge_spans(overlaps.select(*KEY, F.inline("spans"))))
+
+
+def _revised_stretches(
+    windows: DataFrame, passages: DataFrame, texts: DataFrame, matching: PassageMatching
+) -> DataFrame:
+    """The stretches that the `passages` leave unsettled, each with every earlier one that it may still resemble."""
+    settled = _settled(passages)
+    contested = texts.join(_contested_spans(windows, settled, matching.min_agreeing), KEY)
+    shingles = staged(recurring(contested, KEY, partial(_contested_shingles, matching=matching), ["word", "fewest"]))
+    tallies = shingles.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min(F.struct(*KEY)).alias("earliest"), F.min("fewest").alias("fewest")
+    )
+    # No source of its earliest holder has a shingle.
+    holders = F.when(F.struct(*KEY) == F.col("earliest"), 0).otherwise(F.col("holders")).alias("holders")
+    facts = join_on(shingles.drop("fewest"), tallies, ["key"]).select(*KEY, "word", holders, "fewest")
+    fact = F.struct("word", "holders", "fewest")
+    shared = staged(facts.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(fact).alias("shared")))
+
+    listed = text_function(_entries, _ENTRIES, matching=matching)("text", "spans", "settled", "shared")
+    known = contested.join(shared.hint("merge"), KEY).join(settled, KEY, "left")
+    entries = staged(known.select(*KEY, F.inline_outer(listed))).where("key IS NOT NULL")
+    sources = entries.drop("seeks").toDF(*_SOURCE, "key", "source_start", "source_end")
+    return _hulls(join_on(entries.where("seeks"), sources, ["key"], also=F.struct(*_SOURCE) < F.struct(*KEY)))
+
+
 def _verified(stretches: DataFrame, texts: DataFrame, matching: PassageMatching) -> DataFrame:
     """The similar passages within each stretch and its source."""
 
@@ -242,11 +371,11 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
 
     Both passages have at least `min_words` words, and the Jaccard similarity of their shingle sets reaches the
     threshold. Near repeats are found with high probability, even where each of their phrases occurs earlier in some
-    unrelated text. Verbatim ones are certain: no run of `min_words` words of the input is left whole in two
-    documents. Repeats within one document stay.
+    unrelated text or an older wording. Verbatim ones are certain: no run of `min_words` words of the input is left
+    whole in two documents. Repeats within one document stay.
 
     Adds `passages`, each with its `start` and `end` in the UTF-8 bytes, the same for its source, `source_id`, `words`
-    and `similarity`; those from different sources may overlap. Adds `kept_text`, the text without them. A shorter
+    and `similarity`; they may overlap. Adds `kept_text`, the text without them. A shorter
     text is kept whole, and a null text gives an empty one. A row delivered twice is no repeat of itself. Null and
     tied ids, other columns and empty tables follow the rules of the package.
     """
@@ -257,8 +386,10 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     near = _verified(_hulls(agreeing.union(_overlap_links(windows).select(agreeing.columns))), texts, matching)
     suspects = _suspects(links, near, matching.n_hashes)
     verbatim = _verified(_verbatim_stretches(suspects, texts, matching.min_words), texts, matching)
+    passages = near.unionByName(verbatim)
+    passages = passages.unionByName(_verified(_revised_stretches(windows, passages, texts, matching), texts, matching))
     passage = F.struct(*near.drop(*KEY).columns)
-    found = staged(near.unionByName(verbatim).groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages")))
+    found = staged(passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages")))
     return unpacked(
         packed(docs, *key_columns()).join(found, KEY, "left"),
         passages=F.coalesce("passages", F.array()),
