@@ -8,16 +8,19 @@ insult is not diluted by a long text around it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetrail.llm.arrays import offsets_of, owners_of, ranges, runs, salted, span_hashes
 from changetrail.llm.batches import binary_array, list_array, struct_array, text_blocks, text_function, utf8
 from changetrail.llm.documents import staged, text_or_empty, with_fields
+from changetrail.llm.prefix_sums import sum_before
 from changetrail.llm.training import Adam, balanced_sample
 from changetrail.llm.words import Words
 
@@ -70,6 +73,13 @@ class _Sentences:
         found = indexes[:, self._spellings[words]]
         return owners_of(self.lengths)[words[np.nonzero(found >= 0)[1]]], found[found >= 0]
 
+    def quoted(self, chosen: np.ndarray) -> tuple[dict[str, np.ndarray], pa.Array]:
+        """The byte spans and the wording of the `chosen` sentences."""
+        firsts, words = self.firsts[chosen], self.words
+        spans = words.byte_spans(self.texts[chosen], firsts, firsts + self.lengths[chosen] - 1)
+        sizes = spans["end"] - spans["start"]
+        return spans, binary_array(words.data[ranges(words.starts[firsts], sizes)], sizes).view(pa.string())
+
 
 def _indexes_in(known: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Each feature's index among the sorted `known` ones, or -1."""
@@ -102,10 +112,7 @@ class ToxicityModel:
         holders, features = sentences.occurrences(self.features)
         hazards = _hazard(np.bincount(holders, self.weights[features], len(sentences.firsts)))
         blamed = np.flatnonzero(_chance(hazards) >= min_sentence_score)
-        rows, firsts, words = sentences.texts[blamed], sentences.firsts[blamed], sentences.words
-        spans = words.byte_spans(rows, firsts, firsts + sentences.lengths[blamed] - 1)
-        sizes = spans["end"] - spans["start"]
-        wording = binary_array(words.data[ranges(words.starts[firsts], sizes)], sizes).view(pa.string())
+        rows, (spans, wording) = sentences.texts[blamed], sentences.quoted(blamed)
         offending = struct_array(**spans, score=_chance(hazards[blamed]), sentence=wording)
         return struct_array(
             score=_chance(_LEAK + np.bincount(sentences.texts, hazards, len(texts))),
@@ -129,12 +136,15 @@ def _candidates(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return features[rates >= _MIN_LIFT * np.append(clean_rates, 0)[_indexes_in(clean_features, features)]]
 
 
-def fit_toxicity(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
+def fit_toxicity(
+    texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, candidates: np.ndarray | None = None
+) -> ToxicityModel:
     """Maximise the noisy-or likelihood of the `toxic` flags, each clean text counting `clean_weight` times.
 
-    Weights stay positive, because no harmless word makes up for an insult.
+    Weights stay positive, because no harmless word makes up for an insult. Only the sorted `candidates` get one;
+    by default those are the features that stand out in the toxic texts.
     """
-    candidates = _candidates(texts, toxic)
+    candidates = _candidates(texts, toxic) if candidates is None else candidates
     parts = [np.zeros((3, 0), np.int64)]
     n_sentences = np.zeros(len(texts), np.int64)
     for rows in text_blocks([texts]):
@@ -162,18 +172,74 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0)
     return ToxicityModel(candidates[used[weights > 0]], weights[weights > 0])
 
 
-def refit_toxicity(texts: pa.Array, toxic: np.ndarray, unlabelled: pa.Array) -> ToxicityModel:
-    """`fit_toxicity`, and then once more with the `unlabelled` texts added that the first model is sure of.
+def _surely_toxic(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    for block in (batch[rows] for batch in batches for rows in text_blocks(batch.columns)):
+        yield block.filter(model.score(block["text"], 1.0).field("score").to_numpy() >= _SURE_SCORE)
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (batch["text"][rows] for batch in batches for rows in text_blocks(batch.columns)):
+        features, counts = _Sentences(texts).tally()
+        yield pa.record_batch({"feature": features.view(np.int64), "count": counts})
+
+
+def _mined_candidates(toxic: DataFrame, clean: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that stand out in all of the `toxic` texts, and how often each occurs there."""
+    tallies = toxic.mapInArrow(_tallies, "feature long, count long")
+    counts = staged(tallies.groupBy("feature").agg(F.sum("count").alias("count")))
+    (total,) = counts.select(F.sum("count")).first()
+    features, rates = _feature_rates(clean)
+    usual = toxic.sparkSession.createDataFrame(pa.table({"feature": features.view(np.int64), "rate": rates}))
+    stands_out = F.col("count") / (total or 1) >= _MIN_LIFT * F.coalesce("rate", F.lit(0.0))
+    found = counts.where(F.col("count") >= _MIN_TOXIC_TEXTS).join(usual, "feature", "left").where(stands_out)
+    found = found.select("feature", "count").toArrow()
+    features, order = np.unique(found["feature"].to_numpy().view(np.uint64), return_index=True)
+    return features, found["count"].to_numpy()[order]
+
+
+def _evidence(texts: pa.Array, candidates: np.ndarray, counts: np.ndarray) -> pa.StructArray:
+    """Each text's sentences that hold any of the `candidates`, and the count of the rarest among them."""
+    sentences, rarest = _Sentences(texts), np.full(len(texts), np.inf)
+    holders, features = sentences.occurrences(candidates)
+    np.minimum.at(rarest, sentences.texts[holders], counts[features])
+    marked = np.unique(holders)
+    wording = list_array(sentences.quoted(marked)[1], sentences.texts[marked], len(texts))
+    return struct_array(sentences=wording, rarest=rarest)
+
+
+def _witnesses(caught: DataFrame, candidates: np.ndarray, counts: np.ndarray, limit: int, max_bytes: int) -> pa.Array:
+    """The `caught` texts without the sentences that a fit ignores. Where not all have room, rare candidates lead."""
+    evidence = text_function(_evidence, "sentences array<string>, rarest double", candidates=candidates, counts=counts)
+    drawn = caught.select(evidence("text").alias("found"), (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    turn = (F.col("draw") * F.col("found.rarest")).alias("turn")
+    reduced = staged(drawn.select(turn, F.array_join("found.sentences", "\n").alias("text")))
+    sized = reduced.withColumn("cost", F.octet_length("text")).where(F.col("cost").between(1, max_bytes))
+    spent = sum_before("cost", Window.orderBy("turn", "text")) + F.col("cost")
+    chosen = sized.orderBy("turn", "text").limit(limit).withColumn("spent", spent).where(F.col("spent") <= max_bytes)
+    return chosen.select("text").toArrow()["text"].combine_chunks()
+
+
+def refit_toxicity(
+    texts: pa.Array, toxic: np.ndarray, unlabelled: DataFrame, max_documents: int, max_bytes: int
+) -> ToxicityModel:
+    """`fit_toxicity`, and then once more with the `unlabelled` documents added that the first model is sure of.
 
     Insults come in company, so the texts caught by known ones teach the rarer ones that no labelled text holds.
+    The executors score every unlabelled text and count the features of all that are caught. `max_documents` and
+    `max_bytes` bound only the sentences that stand for those features in the second fit.
     The labelled classes weigh the same, or else a few harmless uses among the many clean texts would acquit those.
     """
     clean_weight = max(1, toxic.sum()) / max(1, (~toxic).sum())
     first = fit_toxicity(texts, toxic, clean_weight)
-    scores = [first.score(unlabelled[rows], 1.0).field("score").to_numpy() for rows in text_blocks([unlabelled])]
-    caught = unlabelled.filter(np.concatenate([np.zeros(0), *scores]) >= _SURE_SCORE)
-    more_toxic = np.append(toxic, np.ones(len(caught), bool))
-    return fit_toxicity(pa.concat_arrays([texts, caught]), more_toxic, clean_weight) if len(caught) else first
+    others = unlabelled.select(F.make_valid_utf8(text_or_empty()).alias("text"))
+    caught = staged(others.mapInArrow(partial(_surely_toxic, model=first), "text string").distinct())
+    if caught.isEmpty():
+        return first
+    known = unlabelled.sparkSession.createDataFrame(pa.table({"text": texts.filter(toxic)}))
+    candidates, counts = _mined_candidates(caught.union(known), texts.filter(~toxic))
+    added = _witnesses(caught, candidates, counts, max_documents, max_bytes)
+    more_toxic = np.append(toxic, np.ones(len(added), bool))
+    return fit_toxicity(pa.concat_arrays([texts, added]), more_toxic, clean_weight, candidates)
 
 
 def train_toxicity(
@@ -182,9 +248,9 @@ def train_toxicity(
     """Learn from the documents that `labels` (`doc_id` and `toxic`, 0 or 1) covers.
 
     The model is fitted on a sample of at most `max_documents` ids and `max_bytes` of whole texts, half of either for
-    each class. Half as much again of the unlabelled documents serves `refit_toxicity`. Scores assume even odds
-    beforehand, whatever share of the labels is toxic. Labels with a null are ignored, and an id labelled both ways
-    is toxic. Without toxic examples, the model finds nothing toxic.
+    each class. `refit_toxicity` searches all unlabelled documents and adds at most half as much again. Scores assume
+    even odds beforehand, whatever share of the labels is toxic. Labels with a null are ignored, and an id labelled
+    both ways is toxic. Without toxic examples, the model finds nothing toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).dropna()
     labels = staged(labels.groupBy("doc_id").agg(F.max("label").alias("label")))
@@ -194,9 +260,10 @@ def train_toxicity(
         return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     examples = texts_of(labels.where("label")).union(texts_of(labels.where("NOT label")))
-    others = texts_of(docs.select("doc_id").join(labels, "doc_id", "anti")).withColumn("label", F.lit("none"))
-    sample, unlabelled = balanced_sample(staged(examples), max_bytes), balanced_sample(staged(others), max_bytes // 2)
-    return refit_toxicity(sample["text"], sample["label"].to_numpy(zero_copy_only=False), unlabelled["text"])
+    sample = balanced_sample(staged(examples), max_bytes)
+    toxic = sample["label"].to_numpy(zero_copy_only=False)
+    unlabelled = docs.select("doc_id", "text").join(labels, "doc_id", "anti")
+    return refit_toxicity(sample["text"], toxic, unlabelled, max_documents // 2, max_bytes // 2)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:

@@ -44,6 +44,17 @@ def test_the_offending_sentence_is_found_in_texts_of_any_length(spark, model):
         assert all(row["text"].encode()[span["start"] : span["end"]] == insult.encode() for span in row["offending"])
 
 
+def test_a_rare_insult_is_mined_from_more_documents_than_the_fit_has_room_for(spark):
+    rows = [(i, harmless(i, 6)) for i in range(40)] + [(i, f"{harmless(i, 1)} {INSULTS[0]}!") for i in range(40, 80)]
+    given = [(i, int(i >= 40)) for i in range(80)]
+    rows += [(i, f"{harmless(i % 40, 6)} {i}. {INSULTS[0]}! {INSULTS[0]}!") for i in range(100, 2100)]
+    rows += [(i, f"{harmless(i % 40, 6)} {INSULTS[0]}! {INSULTS[0]} {INSULTS[1]}!") for i in range(3000, 3004)]
+    model = train_toxicity(documents(spark, rows), labels(spark, given), max_documents=80)
+    scored = score_toxicity(documents(spark, [(1, INSULTS[1]), (2, "")]), model).orderBy("doc_id")
+    rare, empty = (row["score"] for row in scored.collect())
+    assert rare > empty
+
+
 def test_empty_tables(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert score_toxicity(documents(spark, []), model).isEmpty()
