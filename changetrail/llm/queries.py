@@ -11,9 +11,13 @@ from changetrail.llm import (
     language_id,
     near_duplicates,
     passage_dedup,
+    periodic_runs,
     sharding,
+    simhash,
     suffix_dedup,
+    token_alignment,
     toxicity,
+    vocabularies,
     warc,
 )
 from changetrail.llm.documents import text_or_empty
@@ -142,3 +146,38 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all runs and of the words that stay.
+
+    Of equally long runs the earliest counts, then the one with the least period.
+    """
+    runs, longest = F.col("runs"), F.col("longest")
+    ranked = F.transform(runs, lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run")))
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    collapsed = F.trim(F.regexp_replace("kept_text", r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *("longest.start", "longest.length", "longest.period"),
+        F.call_function("div", longest["length"] * 1000, longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(collapsed, 256).alias("collapsed_sha256"),
+    )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the component of those within two bits of one another."""
+    return simhash.find_simhash_duplicates(_documents(spark, data_dir)).drop("text")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under a byte-level BPE line up with those under a SentencePiece model."""
+    a = vocabularies.byte_level_bpe(vocabularies.tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    b = vocabularies.sentence_piece(vocabularies.tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    aligned = token_alignment.align_tokenizers(_documents(spark, data_dir), a, b).documents
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return aligned.select(F.col("doc_id").cast("long"), *counts, digest.alias("groups_sha256"))
