@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changetrail.functions.dates import lenient_timestamp
-from changetrail.operators.pages import (
-    ACTION,
-    CHANGES,
-    EXPORT_RULES,
-    action_date_in_force,
-    classify_tables,
-    is_grid,
-    number_tables,
-    page_order,
-)
+from changetrail.operators.pages import ACTION, CHANGES, EXPORT_RULES, classify_tables, page_order
 
 
 def table_inventory(pages: DataFrame) -> DataFrame:
     """Every table with a row in it, what kind it is, and an action table's date text."""
-    tables = number_tables(classify_tables(pages.select("file_name", "content")))
+    tables = classify_tables(pages.select("file_name", "content")).where("row_count > 0")
     return tables.select("file_name", "table_seq", "row_count", "kind", "date_text")
 
 
@@ -35,7 +26,8 @@ def actions(pages: DataFrame) -> DataFrame:
     is_action = is_labelled & F.coalesce(next_labelled > F.col("last_nested_no"), F.lit(True))
     action = F.when(F.col("is_action"), F.struct("table_seq", "user_text", "date_text"))
     return (
-        number_tables(classify_tables(pages.select("file_name", "content")))
+        classify_tables(pages.select("file_name", "content"))
+        .where("row_count > 0")
         .withColumn("is_action", is_action)
         .withColumn("action", F.last(action, ignorenulls=True).over(page_order()))
         .where("action IS NOT NULL")
@@ -70,8 +62,7 @@ def extraction_losses(pages: DataFrame) -> DataFrame:
     is_undated = (F.col("edit_count") > 0) & lenient_timestamp(F.col("action_date_raw")).isNull()
     return (
         classify_tables(pages.select("file_name", "content"))
-        .withColumn("is_grid", is_grid())
-        .withColumns({"is_unread": F.col("is_grid") & ~is_read, "action_date_raw": action_date_in_force()})
+        .withColumn("is_unread", F.col("is_grid") & ~is_read)
         .groupBy("file_name")
         .agg(
             F.sum("dropped_bytes").alias("dropped_bytes"),

@@ -49,14 +49,6 @@ def nullify_placeholders(text: Column, placeholders: Sequence[str] = PLACEHOLDER
     return F.when(~text.isin("", *placeholders), text)
 
 
-def clean_cell_array(
-    texts: Column, escaped: Sequence[str] = ESCAPED_ENTITIES, placeholders: Sequence[str] = PLACEHOLDERS
-) -> Column:
-    """The values that an array of audit cells shows: white space collapsed, unescaped, placeholders null."""
-    tidy = F.transform(texts, lambda text: unescape_markup(collapse_whitespace(text), escaped))
-    return F.transform(tidy, lambda text: nullify_placeholders(text, placeholders))
-
-
 def shorten(text: Column, max_length: int = MAX_VALUE_LENGTH, marker: str = TRUNCATION_MARKER) -> Column:
     """Cut a text of over `max_length` code points down to that length, `marker` included."""
     cut = F.concat(F.substring(text, 1, max_length - len(marker)), F.lit(marker))

@@ -23,12 +23,13 @@ def export_pages(pages: DataFrame, store: Store) -> str:
     is zero. The note named after the run has the totals.
 
     A file per page would swamp any file system at scale. Pages are instead hashed into bucket folders
-    and sorted by name, so fetching one reads one row group of one bucket. The buckets match the parser's
-    shuffle partitions, which gives one file per bucket without another shuffle.
+    and sorted by name, so fetching one reads one row group of one bucket. The buckets match the
+    shuffle's partitions, which gives one file per bucket.
     """
     run = f"run{store.version + 1:06d}"
     buckets = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    changes = parse_pages(pages, EXPORT_RULES).withColumn("bucket", _bucket(F.col("file_name"), buckets))
+    changes = parse_pages(pages, EXPORT_RULES).repartition(buckets, "file_name")
+    changes = changes.withColumn("bucket", _bucket(F.col("file_name"), buckets))
     with store.transaction():
         store.replace(f"{run}_changes", changes.sortWithinPartitions("bucket", "file_name", "row_seq"), "bucket")
         counts = read_run(store, run).groupBy("file_name").agg(F.count("*").alias("row_count"))

@@ -1,23 +1,33 @@
 """From saved history pages to dated field edits.
 
 A page repeats an action table, which says who saved and when, and a wrapper around a grid of the fields
-that the save changed. The windows here span one page, which is never more than one file's worth of rows.
+that the save changed. All that a table needs to know of the others is worked out on the arrays of the page's outline,
+so nothing is shuffled. A cell's full text is cut out of the page only for the result row that shows it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from changetrail.functions.arrays import count_below, indexes, let, running_last, running_sum
 from changetrail.functions.dates import strict_timestamp
-from changetrail.functions.text import ESCAPED_BRACKETS, ESCAPED_ENTITIES, clean_cell_array, file_stem, has_names
+from changetrail.functions.text import (
+    ESCAPED_BRACKETS,
+    ESCAPED_ENTITIES,
+    file_stem,
+    has_names,
+    nullify_placeholders,
+    unescape_markup,
+)
 from changetrail.operators.cleaning import CHANGE_CELLS, shorten_values
 from changetrail.operators.rows import compute_once
 from changetrail.settings import Cleaning
-from changetrail.sources.html_tables import decode_pages
+from changetrail.sources.html_tables import CELLS_PER_ROW, decode_pages
 
 # The labels of an action table and the headers of a change grid, as the portal prints them.
 USER_LABEL = "User:"
@@ -50,9 +60,9 @@ EXPORT_RULES = PageRules(
 )
 
 
-def page_order(page: Sequence[str] = ("file_name",)) -> WindowSpec:
+def page_order() -> WindowSpec:
     """The window over one page's tables, by start tag."""
-    return Window.partitionBy(*page).orderBy("table_no")
+    return Window.partitionBy("file_name").orderBy("table_no")
 
 
 def newest_copies(copies: DataFrame) -> DataFrame:
@@ -61,112 +71,205 @@ def newest_copies(copies: DataFrame) -> DataFrame:
     return copies.groupBy("file_name").agg(newest).select("file_name", "copy.*")
 
 
-def _text_after(cells: Column, label: str) -> Column:
-    """The element after the first one equal to `label`."""
-    position = F.array_position(cells, label)
-    return F.when(position > 0, F.get(cells, position.cast("int")))
+def _bytes_between(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, start + 1, end - start).cast("string")
 
 
-def _shows_both_labels(cells: Column) -> Column:
-    text = F.array_join(cells, " ", null_replacement="")
-    return text.contains(USER_LABEL) & text.contains(DATE_LABEL)
+def _raw_text(text: Column, cell: Column, max_bytes: int | None = None) -> Column:
+    start, end = F.get("cell_starts", cell), F.get("cell_ends", cell)
+    size = end - start if max_bytes is None else F.least(end - start, F.lit(max_bytes)).cast("int")
+    return F.trim(F.substring(text, start + 1, size).cast("string"))
 
 
-def _grid_edits(rows: Column, cleaned: Callable[[Column], Column]) -> Column:
-    """The non-empty rows below a grid's first, as structs of their first three cells."""
-    body = F.transform(F.slice(rows, 2, F.array_size(rows)), cleaned)
-    edits = F.transform(body, lambda row: F.struct(*[F.get(row, i).alias(name) for i, name in enumerate(CHANGE_CELLS)]))
-    return F.filter(edits, lambda edit: F.coalesce(*[edit[name] for name in CHANGE_CELLS]).isNotNull())
+def _cell_text(cell: Column, rules: PageRules, max_bytes: int | None = None) -> Column:
+    """The cleaned text of a cell, by its number."""
+    tidy = unescape_markup(_raw_text(F.col("text"), cell, max_bytes), rules.escaped_markup)
+    return F.when(_brief_of(cell).isNotNull(), tidy)
 
 
-def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES, cleaning: Cleaning = Cleaning()) -> DataFrame:
-    """The rows of `decode_pages` with the meaning of each table.
+def _briefs(rules: PageRules, placeholders: Sequence[str]) -> Column:
+    """Every cell's cleaned text. One too long to be a label or placeholder has a line break in place of its middle."""
+    edge = 2 + max(len(text.encode()) for text in (USER_LABEL, DATE_LABEL, *GRID_HEADERS, *placeholders))
 
-    - `kind` is 'action' for a table with both labels anywhere in it, 'changes' for one whose first nested
-      table has the grid headers, and 'other' for the rest and for any table without rows.
-    - `date_text`, `user_text` and `has_date_label` describe an action table.
-    - `edits` holds a changes table's rows, read by position, and `edit_count` their number.
-    """
+    def brief(text: Column, start: Column, end: Column) -> Column:
+        ends = F.concat_ws("\n", _bytes_between(text, start, start + edge), _bytes_between(text, end - edge, end))
+        kept = F.when(end - start > 2 * edge, ends).otherwise(_bytes_between(text, start, end))
+        return unescape_markup(F.trim(kept), rules.escaped_markup)
+
+    tidy = let(F.col("text"), lambda text: F.zip_with("cell_starts", "cell_ends", lambda a, b: brief(text, a, b)))
+    return F.transform(tidy, lambda text: nullify_placeholders(text, placeholders))
+
+
+def _brief_of(cell: Column) -> Column:
+    return F.get("briefs", cell)
+
+
+def _cells_of(table: Column) -> Column:
+    return indexes(table["first_cell"], table["end_cell"])
+
+
+def _cells_in_row(row: Column) -> list[Column]:
+    return [F.get("row_cells", row * CELLS_PER_ROW + place) for place in range(CELLS_PER_ROW)]
 
-    def cleaned(cells: Column) -> Column:
-        return clean_cell_array(cells, rules.escaped_markup, cleaning.placeholders)
 
-    kind, labelled_cells, data_cells = F.col("kind"), F.col("labelled_cells"), F.col("data_cells")
-    # Cleaning cannot create the user label, so only the tables that show it need all their cells cleaned.
-    shows_user = F.array_join("cells", " ").contains(USER_LABEL)
-    filled_data_cells = F.filter(labelled_cells, lambda cell, i: cell.isNotNull() & (F.col("header_of")[i] == 0))
+def _shows_both_labels(text: Column, table: Column) -> Column:
+    """A label in the middle of a nested cell is also in the cell around it, so only the outermost are read in full."""
+
+    def shown(cell: Column) -> Column:
+        is_needed = _brief_of(cell).contains("\n") & (F.get("cell_parents", cell) < table["first_cell"])
+        return F.when(is_needed, _raw_text(text, cell)).otherwise(_brief_of(cell))
+
+    joined = F.array_join(F.transform(_cells_of(table), shown), " ", null_replacement="")
+    return let(joined, lambda cells: cells.contains(USER_LABEL) & cells.contains(DATE_LABEL))
+
+
+def _has_grid_headers(table: Column, counts: Callable[[Column], Column]) -> Column:
+    """Whether the grid headers are among the cells of a table whose `header_of` `counts`."""
+    headers = F.filter(_cells_of(table), lambda cell: counts(F.get("header_of", cell)))
+    return has_names(F.transform(headers, _brief_of), GRID_HEADERS)
+
+
+def _kind(text: Column, table: Column, number: Column) -> Column:
+    wraps_grid = (table["last_nested_no"] > number) & _has_grid_headers(F.get("tables", number + 1), lambda of: of > 0)
     return (
-        decode_pages(pages)
-        .withColumn("labelled_cells", F.when(shows_user, cleaned(F.col("cells"))))
-        .withColumn(
-            "kind",
-            F.when(F.col("row_count") == 0, OTHER)
-            .when(_shows_both_labels(labelled_cells), ACTION)
-            .when(has_names(cleaned(F.col("nested_headers")), GRID_HEADERS), CHANGES)
-            .otherwise(OTHER),
-        )
-        .transform(compute_once, "kind")
-        .withColumn("data_cells", F.when(kind == ACTION, filled_data_cells))
-        .withColumns(
-            {
-                "date_text": _text_after(data_cells, DATE_LABEL),
-                "user_text": F.nullif(_text_after(data_cells, USER_LABEL), F.lit(DATE_LABEL)),
-                "has_date_label": F.array_contains(data_cells, DATE_LABEL),
-                "edits": F.when(kind == CHANGES, _grid_edits(F.col("nested_rows"), cleaned)),
-            }
-        )
-        .withColumn("edit_count", F.zeroifnull(F.array_size("edits")))
-        .drop("labelled_cells", "data_cells")
+        F.when(table["end_row"] == table["first_row"], OTHER)
+        .when(_shows_both_labels(text, table), ACTION)
+        .when(wraps_grid, CHANGES)
+        .otherwise(OTHER)
     )
 
 
-def is_grid() -> Column:
-    """Whether a decoded table has the grid headers itself, rather than in a nested table."""
-    own_headers = F.filter("cells", lambda _, i: F.col("header_of")[i] == F.col("table_no"))
-    return has_names(clean_cell_array(own_headers), GRID_HEADERS)
+def _action(table: Column, kind: Column) -> Column:
+    """For an action table, its `date` and `user`: null without the label, else the filled `cell` after it, if any."""
 
+    def after(cells: Column, label: str) -> Column:
+        place = F.array_position(F.transform(cells, _brief_of), label).cast("int")
+        return let(place, lambda found: F.when(found > 0, F.struct(F.get(cells, found).alias("cell"))))
 
-def number_tables(tables: DataFrame) -> DataFrame:
-    """The tables that contain a row, counted from 1 per page as `table_seq`."""
-    return tables.where("row_count > 0").withColumn("table_seq", F.row_number().over(page_order()).cast("bigint"))
+    def labelled(cells: Column) -> Column:
+        return F.struct(after(cells, DATE_LABEL).alias("date"), after(cells, USER_LABEL).alias("user"))
 
+    filled = F.filter(_cells_of(table), lambda cell: (F.get("header_of", cell) == 0) & _brief_of(cell).isNotNull())
+    return F.when(kind == ACTION, let(filled, labelled))
 
-def action_date_in_force(page: Sequence[str] = ("file_name",), rules: PageRules = HISTORY_RULES) -> Column:
-    """The date text of the page's last action table up to each classified table."""
-    sets_date = F.col("has_date_label") if rules.blank_date_resets else F.col("date_text").isNotNull()
-    return F.last(F.when(sets_date, F.struct("date_text")), ignorenulls=True).over(page_order(page))["date_text"]
 
+def _edit_range(kind: Column, number: Column) -> Column:
+    """For a changes table, the two ends of the range of `filled_rows` that lies in its grid, below the first row."""
+    grid = F.get("tables", number + 1)
+    rows = F.array(F.least(grid["first_row"] + 1, grid["end_row"]), grid["end_row"])
+    return F.when(kind == CHANGES, F.transform(rows, lambda row: count_below(F.col("filled_rows"), row)))
 
-def parse_pages(
-    pages: DataFrame,
+
+def _edit_count(edit_range: Column) -> Column:
+    return F.coalesce(edit_range[1] - edit_range[0], F.lit(0))
+
+
+@cache
+def _page_arrays(rules: PageRules, placeholders: tuple[str, ...]) -> list[dict[str, Column]]:
+    """The arrays that are worked out for a page, in steps of which each builds on those before."""
+
+    def sets_date(action: Column) -> Column:
+        return action["date"] if rules.blank_date_resets else F.when(action["date"]["cell"].isNotNull(), action["date"])
+
+    def is_filled(row: Column) -> Column:
+        return F.coalesce(*map(_brief_of, _cells_in_row(row))).isNotNull()
+
+    all_rows = indexes(F.lit(0), (F.array_size("row_cells") / CELLS_PER_ROW).cast("int"))
+    has_rows = F.transform("tables", lambda table: (table["end_row"] > table["first_row"]).cast("int"))
+    by_cells = {
+        "kinds": let(F.col("text"), lambda text: F.transform("tables", lambda table, no: _kind(text, table, no))),
+        "grids": F.transform("tables", lambda table, no: _has_grid_headers(table, lambda of: of == no)),
+        "filled_rows": F.filter(all_rows, is_filled),
+    }
+    by_kind = {"actions": F.zip_with("tables", "kinds", _action), "edit_ranges": F.transform("kinds", _edit_range)}
+    by_earlier_tables = {
+        "table_seqs": running_sum(has_rows),
+        "dates_in_force": running_last(F.transform("actions", sets_date)),
+        "edit_totals": running_sum(F.transform("edit_ranges", _edit_count)),
+    }
+    return [{"briefs": _briefs(rules, placeholders)}, by_cells, by_kind, by_earlier_tables]
+
+
+def _one_row_per_table(outlines: DataFrame, rules: PageRules, cleaning: Cleaning) -> DataFrame:
+    """The outlines with their `_page_arrays`, once for every `table_no`.
+
+    Generated code passes a page on to its tables without copying it, so narrow the rows down before anything else.
+    """
+    for arrays in _page_arrays(rules, tuple(cleaning.placeholders)):
+        outlines = outlines.withColumns(arrays)
+    return outlines.select("*", F.posexplode_outer("kinds").alias("table_no", "kind"))
+
+
+def _own(array: str) -> Column:
+    return F.get(array, F.col("table_no"))
+
+
+def classify_tables(pages: DataFrame, rules: PageRules = HISTORY_RULES, cleaning: Cleaning = Cleaning()) -> DataFrame:
+    """One row per `<table>` of every page, with the page's columns other than `content`.
+
+    - `table_no` counts tables by start tag; those up to `last_nested_no` lie inside this one. Every page also has an
+      empty table 0, which gives its `dropped_bytes`. `table_seq` counts only the tables with a `row_count` above 0.
+    - `kind` is 'action' for a table with both labels anywhere in it, 'changes' for one whose first nested
+      table has the grid headers, and 'other' for the rest and for any table without rows.
+    - `is_grid` marks a table that has the grid headers itself, rather than in a nested table.
+    - `date_text` and `user_text` describe an action table. `action_date_raw` is the date of the last one so far.
+    - `edit_count` is the number of a changes table's edits.
+    """
+    table, action = _own("tables"), _own("actions")
+    described = {
+        "table_no": F.col("table_no"),
+        "last_nested_no": table["last_nested_no"],
+        "dropped_bytes": F.when(F.col("table_no") == 0, F.col("dropped_bytes")).otherwise(0),
+        "table_seq": _own("table_seqs").cast("bigint"),
+        "row_count": (table["end_row"] - table["first_row"]).cast("bigint"),
+        "kind": F.col("kind"),
+        "is_grid": _own("grids"),
+        "date_text": _cell_text(action["date"]["cell"], rules),
+        "user_text": F.nullif(_cell_text(action["user"]["cell"], rules), F.lit(DATE_LABEL)),
+        "action_date_raw": _cell_text(_own("dates_in_force")["cell"], rules),
+        "edit_count": _edit_count(_own("edit_ranges")),
+    }
+    tables = _one_row_per_table(decode_pages(pages), rules, cleaning)
+    return tables.select(*pages.drop("content").columns, *(column.alias(name) for name, column in described.items()))
+
+
+def read_edits(
+    outlines: DataFrame,
     rules: PageRules = HISTORY_RULES,
     page: Sequence[str] = ("file_name",),
     cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
-    """One dated row per edit shown on a page, numbered from 1 as `row_seq`. The `page` columns tell pages apart."""
+    """`parse_pages` for pages that are decoded already, with the `table_seq` of the table that shows each edit."""
+    edit_range = _own("edit_ranges")
     tables = (
-        classify_tables(pages.select(*page, "content"), rules, cleaning)
-        .where(F.col("kind") != OTHER)
-        .select(
-            *page,
-            "edits",
-            action_date_in_force(page, rules).alias("action_date_raw"),
-            (F.sum("edit_count").over(page_order(page)) - F.col("edit_count")).alias("earlier_edits"),
-        )
-        .where(F.array_size("edits") > 0)
-        .withColumns(
-            {
-                "transaction_id": file_stem(F.col("file_name")),
-                "action_ts": strict_timestamp(F.col("action_date_raw"), rules.slashed_date_needs_seconds),
-            }
-        )
+        _one_row_per_table(outlines, rules, cleaning)
+        .where(_edit_count(edit_range) > 0)
+        .withColumn("action_date_raw", _cell_text(_own("dates_in_force")["cell"], rules))
     )
-    edits = tables.select("*", F.posexplode("edits").alias("position", "edit")).select(
+    action_ts = strict_timestamp(F.col("action_date_raw"), rules.slashed_date_needs_seconds)
+    dated = tables.withColumns({"transaction_id": file_stem(F.col("file_name")), "action_ts": action_ts})
+    # A character takes at most four bytes, or two with a backslash, so this much tells that a value must be shortened.
+    value_bytes = 4 * (cleaning.cut_length + 4) if rules.shorten_values else None
+    attribute, *values = _cells_in_row(F.get("filled_rows", F.col("edit_no")))
+    texts = _cell_text(attribute, rules), *(_cell_text(value, rules, value_bytes) for value in values)
+    edits = dated.withColumn("edit_no", F.explode(F.sequence(edit_range[0], edit_range[1] - 1))).select(
         *page,
         "transaction_id",
-        (F.col("earlier_edits") + F.col("position") + 1).alias("row_seq"),
+        _own("table_seqs").cast("bigint").alias("table_seq"),
+        (_own("edit_totals") - edit_range[1] + F.col("edit_no") + 1).cast("bigint").alias("row_seq"),
         "action_date_raw",
         "action_ts",
-        "edit.*",
+        *(text.alias(name) for name, text in zip(CHANGE_CELLS, texts)),
     )
+    edits = compute_once(edits, *CHANGE_CELLS)
     return shorten_values(edits, cleaning) if rules.shorten_values else edits
+
+
+def parse_pages(
+    pages: DataFrame,
+    rules: PageRules = HISTORY_RULES,
+    page: Sequence[str] = ("file_name",),
+    cleaning: Cleaning = Cleaning(),
+) -> DataFrame:
+    """One dated row per edit shown on a page, numbered from 1 as `row_seq`, with the `page` columns."""
+    return read_edits(decode_pages(pages.select(*page, "content")), rules, page, cleaning).drop("table_seq")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,7 @@ def _clean_cells(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def _tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    saved = Inputs(spark, data_dir).pages().select("file_name", "content")
-    return pages.number_tables(pages.classify_tables(saved))
+    return pages.classify_tables(Inputs(spark, data_dir).pages().select("file_name", "content"))
 
 
 def scan_xlsx_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,8 @@ def select_keyed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every page as UTF-8, counting its tables and the invalid bytes that are dropped."""
-    tables = decode_pages(Inputs(spark, data_dir).pages(required=True).select("file_name", "content"))
-    return tables.groupBy("file_name").agg(
-        F.max("table_no").alias("table_count"), F.sum("dropped_bytes").alias("dropped_bytes")
-    )
+    outlines = decode_pages(Inputs(spark, data_dir).pages(required=True).select("file_name", "content"))
+    return outlines.selectExpr("file_name", "array_size(tables) - 1L AS table_count", "dropped_bytes")
 
 
 def extract_action_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +96,15 @@ def detect_change_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_action_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each change table the last action date shown before it on its page."""
-    dated = _tables(spark, data_dir).withColumn("action_date_raw", pages.action_date_in_force())
-    return dated.where(F.col("kind") == pages.CHANGES).select("file_name", "table_seq", "action_date_raw")
+    changes = _tables(spark, data_dir).where(F.col("kind") == pages.CHANGES)
+    return changes.select("file_name", "table_seq", "action_date_raw")
 
 
 def explode_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each change table into its edits, reading the cells by position."""
-    return _tables(spark, data_dir).select("file_name", "table_seq", F.inline("edits"))
+    outlines = decode_pages(Inputs(spark, data_dir).pages().select("file_name", "content"))
+    edits = pages.read_edits(outlines, replace(pages.HISTORY_RULES, shorten_values=False))
+    return edits.select("file_name", "table_seq", *CHANGE_CELLS)
 
 
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

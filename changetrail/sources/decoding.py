@@ -6,22 +6,26 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 _RECORDS_PER_BATCH = 1_000
 _CHARACTERS_PER_BATCH = 8 << 20
 
 
 def _text_length(values: Iterable) -> int:
-    """The length of all strings and bytes in a record, however deeply they are nested."""
+    """The length of all strings, bytes and arrays in a record, however deeply they are nested."""
     total = 0
     for value in values:
         if isinstance(value, (str, bytes)):
             total += len(value)
+        elif isinstance(value, np.ndarray):
+            total += value.nbytes
         elif isinstance(value, (list, tuple)):
             total += _text_length(value)
         elif isinstance(value, dict):
@@ -41,6 +45,12 @@ def _in_batches(records: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield batch
 
 
+def _send_along(function: Callable) -> None:
+    """Let a function's code travel with the tasks, so that executors need not have this package installed."""
+    for module in (__name__, function.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def decode_column(
     files: DataFrame, column: str, decoder: Callable[[Any], Iterable[tuple]], record_schema: str
 ) -> DataFrame:
@@ -64,7 +74,21 @@ def decode_column(
                 indices, *fields = map(pa.array, zip(*chunk), [pa.int64(), *record_types])
                 yield pa.record_batch([values.take(indices) for values in carried] + fields, names=names)
 
-    # The code travels with the task, so executors need not have this package installed.
-    for module in (__name__, decoder.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    _send_along(decoder)
     return files.mapInArrow(decode, schema)
+
+
+def fetched(fetch: Callable[[str], Any], path: Column, kind: DataType) -> Column:
+    """What `fetch` gives for each path, in batches of bounded size.
+
+    Being an expression, it is not evaluated for rows that a later filter or semi-join drops, or if nothing reads it.
+    """
+    arrow_type = to_arrow_type(kind)
+
+    def fetch_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for chunk in _in_batches((fetch(path),) for path in paths.to_pylist()):
+                yield pa.array([value for (value,) in chunk], arrow_type)
+
+    _send_along(fetch)
+    return F.arrow_udf(fetch_all, kind)(path)

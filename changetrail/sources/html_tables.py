@@ -1,29 +1,37 @@
-"""HTML pages as rows of tables.
+"""HTML pages as outlines: a page's text once, and where in it each table, row and cell lies.
 
 Python only finds where elements begin and end. What the cells mean is decided in Spark, by
-`changetrail.operators.pages`.
+`changetrail.operators.pages`. Cells are offsets rather than texts because they nest: on a page without end tags,
+every cell holds all that follows it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
-from itertools import compress, islice
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.sources.decoding import decode_column
 
-_TABLE_SCHEMA = (
-    "table_no bigint, last_nested_no bigint, row_count bigint, cells array<string>, header_of array<bigint>, "
-    "nested_headers array<string>, nested_rows array<array<string>>, dropped_bytes bigint"
-)
-
+OUTLINE_COLUMNS = {
+    "text": "binary",
+    "cell_starts": "array<int>",
+    "cell_ends": "array<int>",
+    "cell_parents": "array<int>",
+    "header_of": "array<int>",
+    "row_cells": "array<int>",
+    "tables": "array<struct<first_cell: int, end_cell: int, first_row: int, end_row: int, last_nested_no: int>>",
+    "dropped_bytes": "bigint",
+}
+CELLS_PER_ROW = 3
+
+_NO_CELL = -1
 _CELL_TAGS = ("td", "th")
-# A row without its end tag holds all later rows, so keeping every cell of every row would take cubic space.
-_CELLS_PER_ROW = 3
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -34,8 +42,8 @@ def _closed_element(tags: Sequence[str], content: str) -> str:
 # Most rows are well formed and hold one text per cell. Such a row is read as one token instead of a dozen.
 _PLAIN_TEXT = _closed_element(("a", "b", "span"), "[^<]*+") + "|[^<]*+"
 _PLAIN_ROW = _closed_element(["tr"], rf"(?:{_closed_element(_CELL_TAGS, _PLAIN_TEXT)}|\s++)*+")
-_PLAIN_CELL = re.compile(r"<t([dh])[^>]*+>(?:<[a-z][^>]*+>)?([^<]*+)")
-_PLAIN_TAGS = re.compile(r"(?:<[^>]*+>)++")
+_PLAIN_CELL = re.compile(r"(\s*+)<t([dh])[^>]*+>(?:<[a-z][^>]*+>)?([^<]*+)")
+_WHITE_SPACE = re.compile(r"\s+")
 
 _ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)|/(?!>))*+"""
 _TAG = rf"<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*+){_ATTRIBUTES}(?P<ending>/?>|\Z)"
@@ -45,86 +53,103 @@ _TOKEN = re.compile(rf"(?P<row>{_PLAIN_ROW})|{_SCRIPT}|{_TAG}|{_COMMENT}|(?P<tex
 
 
 class _Outline:
-    """A page's tables, rows and cells, each listed by start tag, so that an element's descendants are a slice.
+    """A page's tables, rows and cells, each listed by start tag, so that an element's descendants are a range.
 
     An element ends only with its own or an ancestor's end tag, or with the page.
     """
 
     def __init__(self, html: str):
-        self.cells: list[str] = []
+        self.text = bytearray()
+        self.cell_starts: list[int] = []
+        self.cell_ends: list[int] = []
+        self.cell_parents: list[int] = []
         self.header_of: list[int] = []
-        self.rows: list[list[str]] = []
-        self.tables: dict[int, tuple[slice, slice, int]] = {}
-        self._texts: list[str] = []
-        self._open_tags: list[str] = []
-        self._open_since: list[tuple[int, int, int]] = []
+        self.row_cells: list[int] = []
+        self.tables = [(0, 0, 0, 0, 0)]
+        self._data_cells: list[int] = []
+        self._open_elements: list[tuple[str, int, int, int]] = []
+        self._open_tags: Counter[str] = Counter()
+        self._open_cells = [_NO_CELL]
         self._open_tables = [0]
 
         for row, _, slash, name, ending, text in _TOKEN.findall(html):
             if row:
                 self._add_plain_row(row)
             elif text:
-                self._texts.append(unescape(text))
+                self._add_text(text)
             elif ending:
                 name = name.lower()
                 if not slash and name not in _VOID_TAGS:
                     self._open(name)
-                if (slash or ending == "/>") and name in reversed(self._open_tags):
+                if (slash or ending == "/>") and self._open_tags[name]:
                     while self._close_innermost() != name:
                         pass
-        while self._open_tags:
+        while self._open_elements:
             self._close_innermost()
 
+    def _add_text(self, text: str) -> None:
+        if "&" in text or "  " in text or not text.isprintable():
+            text = _WHITE_SPACE.sub(" ", unescape(text))
+        self.text += (text.removeprefix(" ") if self.text.endswith(b" ") else text).encode()
+
+    def _start_cell(self, is_header: bool) -> None:
+        if not is_header:
+            self._data_cells.append(len(self.cell_starts))
+        self.cell_starts.append(len(self.text))
+        self.cell_parents.append(self._open_cells[-1])
+        self.header_of.append(self._open_tables[-1] if is_header else 0)
+
+    def _first_data_cells(self, since: int) -> list[int]:
+        cells = self._data_cells[since : since + CELLS_PER_ROW]
+        return cells + [_NO_CELL] * (CELLS_PER_ROW - len(cells))
+
     def _add_plain_row(self, row: str) -> None:
-        cells, texts = _PLAIN_CELL.findall(row), _PLAIN_TAGS.split(row)
-        if "&" in row:
-            cells, texts = [(kind, unescape(text)) for kind, text in cells], map(unescape, texts)
-        self._texts += texts
-        self.cells += [text for _, text in cells]
-        self.header_of += [self._open_tables[-1] if kind == "h" else 0 for kind, _ in cells]
-        self.rows.append([text for kind, text in cells if kind == "d"][:_CELLS_PER_ROW])
+        since = len(self._data_cells)
+        for gap, kind, text in _PLAIN_CELL.findall(row):
+            if gap:
+                self._add_text(" ")
+            self._start_cell(kind == "h")
+            self._add_text(text)
+            self.cell_ends.append(len(self.text))
+        if not row.endswith("></tr>"):
+            self._add_text(" ")
+        self.row_cells += self._first_data_cells(since)
+
+    def _row_count(self) -> int:
+        return len(self.row_cells) // CELLS_PER_ROW
 
     def _open(self, tag: str) -> None:
-        self._open_tags.append(tag)
-        self._open_since.append((len(self.cells), len(self.rows), len(self._texts)))
+        self._open_tags[tag] += 1
+        self._open_elements.append((tag, len(self.cell_starts), self._row_count(), len(self._data_cells)))
         if tag in _CELL_TAGS:
-            self.cells.append("")
-            self.header_of.append(self._open_tables[-1] if tag == "th" else 0)
+            self._start_cell(tag == "th")
+            self._open_cells.append(len(self.cell_ends))
+            self.cell_ends.append(0)
         elif tag == "tr":
-            self.rows.append([])
+            self.row_cells += [_NO_CELL] * CELLS_PER_ROW
         elif tag == "table":
-            self._open_tables.append(self._last_table_no() + 1)
+            self._open_tables.append(len(self.tables))
+            self.tables.append(self.tables[0])
 
     def _close_innermost(self) -> str:
-        tag = self._open_tags.pop()
-        cell, row, text = self._open_since.pop()
+        tag, cell, row, data_cell = self._open_elements.pop()
+        self._open_tags[tag] -= 1
         if tag in _CELL_TAGS:
-            self.cells[cell] = "".join(self._texts[text:])
+            self.cell_ends[self._open_cells.pop()] = len(self.text)
         elif tag == "tr":
-            data_cells = (self.cells[index] for index in range(cell, len(self.cells)) if not self.header_of[index])
-            self.rows[row] = list(islice(data_cells, _CELLS_PER_ROW))
+            self.row_cells[row * CELLS_PER_ROW : (row + 1) * CELLS_PER_ROW] = self._first_data_cells(data_cell)
         elif tag == "table":
-            contents = slice(cell, len(self.cells)), slice(row, len(self.rows)), self._last_table_no()
+            contents = cell, len(self.cell_starts), row, self._row_count(), len(self.tables) - 1
             self.tables[self._open_tables.pop()] = contents
         return tag
 
-    def _last_table_no(self) -> int:
-        return len(self.tables) + len(self._open_tables) - 1
-
 
-def _page_records(content: bytes) -> Iterator[tuple]:
+def _outline_record(content: bytes) -> Iterator[tuple]:
     html = content.decode("utf-8", errors="ignore")
-    yield 0, 0, 0, [], [], [], [], len(content) - len(html.encode())
-
     page = _Outline(html)
-    for number, (cells, rows, last_nested) in page.tables.items():
-        nested_headers, nested_rows = [], []
-        if last_nested > number:
-            inner_cells, inner_rows, _ = page.tables[number + 1]
-            nested_headers = list(compress(page.cells[inner_cells], page.header_of[inner_cells]))
-            nested_rows = page.rows[inner_rows]
-        row_count = rows.stop - rows.start
-        yield number, last_nested, row_count, page.cells[cells], page.header_of[cells], nested_headers, nested_rows, 0
+    numbers = page.cell_starts, page.cell_ends, page.cell_parents, page.header_of, page.row_cells
+    dropped_bytes = len(content) - len(html.encode())
+    yield bytes(page.text), *(np.array(values, np.int32) for values in numbers), page.tables, dropped_bytes
 
 
 def only_pages(files: DataFrame) -> DataFrame:
@@ -134,14 +159,17 @@ def only_pages(files: DataFrame) -> DataFrame:
 
 
 def decode_pages(files: DataFrame) -> DataFrame:
-    """One row per `<table>` in the `content` of every page among `files`, with the file's other columns.
+    """Every page among `files`, with the `OUTLINE_COLUMNS` in place of its `content`. None outgrows the page.
 
-    - `table_no` counts tables by start tag; those up to `last_nested_no` lie inside this one.
-    - `row_count` and `cells` cover all descendants.
-    - `header_of` has for each cell the `table_no` of the innermost table around a `th`, and 0 for a `td`.
-    - `nested_headers` has the `th` texts of the first nested table, and `nested_rows` three `td` texts of each row.
+    - `text` is all of its text in UTF-8, with entities decoded and one space for each run of white space.
+    - Cells are numbered from 0 by start tag. Each has its byte offsets in `cell_starts` and `cell_ends`, the innermost
+      cell around it or -1 in `cell_parents`, and in `header_of` the innermost table around a `th`, or 0 for a `td`.
+    - `row_cells` has three entries for each row: the first `td` cells among its descendants, or -1.
+    - `tables` has the ranges of cells and rows inside each table, and the number of the last table inside it. Tables
+      count from 1; entry 0 is an empty one, which keeps pages without tables in sight.
+    - `dropped_bytes` counts the bytes that were not valid UTF-8.
 
-    Every page also gets a row with `table_no` 0, which keeps pages without tables in sight and gives the
-    `dropped_bytes` that were not valid UTF-8. Comments, scripts and styles hold neither tags nor text.
+    Comments, scripts and styles hold neither tags nor text. An outline depends on no setting.
     """
-    return decode_column(only_pages(files), "content", _page_records, _TABLE_SCHEMA)
+    schema = ", ".join(f"{name} {kind}" for name, kind in OUTLINE_COLUMNS.items())
+    return decode_column(only_pages(files), "content", _outline_record, schema)

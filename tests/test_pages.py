@@ -8,10 +8,11 @@ from random import Random
 import pytest
 
 from changetrail.operators.pages import EXPORT_RULES, HISTORY_RULES, parse_pages
+from changetrail.settings import Cleaning
 from changetrail.sources.html_tables import decode_pages
 from tests.support.builders import GRID_HEADER, NOON, action_table, frame, grid, html_row, page, wrapped
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plain_pages import below, document
+from tests.support.plain_pages import below, document, page_rows
 
 DATE = "2024-01-05 09:03:07"
 EDIT, OTHER_EDIT = ("Discount", "5", "7.5"), ("Owner", "ann", "bo")
@@ -81,16 +82,57 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     assert_same_rows(rows, [(number, str(number)) for number in range(1, saves + 1)])
 
 
-def test_random_tag_soup_decodes_like_a_document_tree(spark):
+def soups_of(pieces, seed):
     tags = [f"<{slash}{tag}>" for tag in ("table", "tr", "td", "th", "b", "div") for slash in ("", "/")]
-    pieces = [*tags, "<table>", "<br>", "<td/>", "x", " ", "&amp;", "<!-- <td> -->", html_row(["a<", ""]), CHANGES]
-    random = Random(7)
-    soups = {str(number): "".join(random.choices(pieces, k=25)) for number in range(500)}
+    random = Random(seed)
+    return {str(number): "".join(random.choices([*tags, *pieces], k=25)) for number in range(500)}
+
+
+def test_random_tag_soup_decodes_like_a_document_tree(spark):
+    pieces = ["<table>", "<br>", "<td/>", "x", " ", "&amp;", "<!-- <td> -->", html_row(["a<", ""]), CHANGES]
+    soups = soups_of([*pieces, "é\u2003\n", "&nbsp;", "<tr> <td> a  b </td>\n<th></th> </tr>"], seed=7)
 
-    expected = []
+    expected, found = [], []
     for name, html in soups.items():
         for number, table in enumerate(below(document(html.encode()), "table"), start=1):
-            texts = ["".join(cell.itertext()) for cell in below(table, "td", "th")]
+            texts = [" ".join("".join(cell.itertext()).split()) for cell in below(table, "td", "th")]
             expected.append((f"{name}.htm", number, len(below(table, "tr")), texts))
-    tables = decode_pages(pages_of(spark, soups)).where("table_no > 0")
-    assert_same_rows(tables.select("file_name", "table_no", "row_count", "cells"), expected)
+    for outline in decode_pages(pages_of(spark, soups)).collect():
+        cells = [outline.text[a:b].decode().strip(" ") for a, b in zip(outline.cell_starts, outline.cell_ends)]
+        for number, (first_cell, end_cell, first_row, end_row, _) in enumerate(outline.tables[1:], start=1):
+            found.append((outline.file_name, number, end_row - first_row, cells[first_cell:end_cell]))
+    assert_same_rows(found, expected)
+
+
+def test_soup_with_labels_in_long_and_nested_cells_gives_the_edits_of_a_document_tree(spark):
+    labels = ["User:", "<td>Action Date:</td>", "Action", "<td>Date:", "Action Date:", html_row(GRID_HEADER, "th")]
+    texts = ["é" * 25, "- nothing -", r"\&amp;lt;", " "]
+    soups = soups_of([*labels, *texts, "<table><tr><td>", "<tr><td>", ACTION, CHANGES], seed=8)
+    for rules in (HISTORY_RULES, EXPORT_RULES):
+        parsed = [page_rows(f"{name}.htm", html.encode(), rules is EXPORT_RULES) for name, html in soups.items()]
+        assert_same_rows(parse_pages(pages_of(spark, soups), rules), [row for rows in parsed for row in rows])
+
+
+def unclosed_grid(rows):
+    body = "".join(f"<tr><td>Field {number:04d}<td>old<td>new" for number in range(rows))
+    return ACTION + wrapped(f"<table>{html_row(GRID_HEADER, 'th')}{body}</table>")
+
+
+def test_no_outline_outgrows_its_page(spark):
+    shapes = {"cells": unclosed_grid(8_000), "tables": "<table><tr><td>text" * 8_000, "heads": "<tr><th></p>" * 8_000}
+    for name, html in shapes.items():
+        assert decode_pages(pages_of(spark, {name: html})).toArrow().nbytes < 3 * len(html)
+
+
+def test_a_page_whose_cells_each_hold_all_later_ones_is_read_in_full(spark):
+    rows, row_text = 8_000, len("Field 0000oldnew")
+    edits = parse_pages(pages_of(spark, {"1": unclosed_grid(rows)}))
+    found = edits.selectExpr("row_seq", "action_date_raw", "left(attribute, 10)", "octet_length(attribute)")
+    assert_same_rows(found, [(n + 1, DATE, f"Field {n:04d}", (rows - n) * row_text) for n in range(rows)])
+
+
+def test_a_placeholder_may_be_longer_than_any_label(spark):
+    placeholder = "nothing was entered in this field " * 3 + "at all"
+    pages = pages_of(spark, {"1": page([placeholder] * 3, [placeholder + "!", placeholder])})
+    edits = parse_pages(pages, cleaning=Cleaning(placeholders=[placeholder]))
+    assert rows_of(edits, "row_seq", "attribute", "original_value") == [(1, placeholder + "!", None)]

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from changetrail.analytics.page_quality import table_inventory
 from changetrail.operators.ordered import carry_forward, run_starts
+from changetrail.operators.pages import parse_pages
 from changetrail.plans.catalog import named_queries
 from changetrail.session import temporary_settings
-from changetrail.sources.tables import use_all_cores
+from changetrail.sources.tables import read_table, use_all_cores
 
 
 @pytest.fixture
@@ -41,6 +43,12 @@ def test_pages_are_decoded_once_and_strays_never(plan_of):
     assert re.search(r"PushedFilters: .*StringEndsWith\(file_name,\.htm\)", plan)
 
 
+@pytest.mark.parametrize("operator", [parse_pages, table_inventory])
+def test_reading_pages_needs_no_shuffle(spark, messy_dir, operator, capsys):
+    operator(read_table(spark, messy_dir, "history_pages")).explain("formatted")
+    assert count_nodes(capsys.readouterr().out, "(Exchange|Window|Sort)") == 0
+
+
 def test_the_changelog_reads_only_the_columns_that_it_compares(plan_of):
     schemas = re.findall("ReadSchema: (.*)", plan_of("sort_changelog"))
     read = {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
