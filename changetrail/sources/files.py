@@ -1,40 +1,78 @@
-"""Saved pages and downloads, read from folders of files or from a table of files.
+"""Saved pages and downloads, read from folders of files, from a manifest of files or from a table of files.
 
-A location ending in '.parquet' is a table with one row per file. Any other is a folder.
+A location ending in '.parquet' is a table with one row per file. One ending in '.manifest' is a text file, or a folder
+of text files, with the path of one file on each line. Any other is a folder.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from math import ceil
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
 from changetrail.errors import MissingInputError
 from changetrail.schemas import TABLE_SCHEMAS
-from changetrail.sources.decoding import decode_column
+from changetrail.sources.decoding import decode_column, fetched
 from changetrail.sources.html_tables import only_pages
 from changetrail.sources.tables import use_all_cores
 from changetrail.storage.filesystem import existing_uri
 from changetrail.storage.scratch import materialize
 
 _TABLE_ENDING = ".parquet"
+_MANIFEST_ENDING = ".manifest"
+_FILES_PER_TASK = 2_000
+_URI_ROOT = re.compile(r"[a-zA-Z][\w+.-]*:(?://[^/]*)?(?=/)")
 _FOLDER_SCHEMA = "uri string, is_hidden boolean"
 _FILE_SCHEMA = "path string, modificationTime timestamp"
 _HIDDEN_PREFIXES = ("_", ".")
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
 
 
+def _written_at(file: fs.FileInfo) -> datetime:
+    """To the millisecond, as Spark's file source gives it."""
+    return file.mtime.replace(microsecond=file.mtime.microsecond // 1000 * 1000)
+
+
+class _Files:
+    """Opens files by their URIs, with one connection for each file system."""
+
+    def __init__(self) -> None:
+        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def content(self, uri: str) -> bytes:
+        file_system, path = self._resolve(uri)
+        with file_system.open_input_file(path) as stream:
+            return stream.read()
+
+    def written_at(self, uri: str) -> datetime:
+        file_system, path = self._resolve(uri)
+        info = file_system.get_file_info(path)
+        if not info.is_file:
+            raise FileNotFoundError(f"No such file: {uri}")
+        return _written_at(info)
+
+    def _resolve(self, uri: str) -> tuple[fs.FileSystem, str]:
+        root = _URI_ROOT.match(uri).group()
+        if root not in self._roots:
+            self._roots[root] = _connect(f"{root}/")
+        file_system, top = self._roots[root]
+        return file_system, top.rstrip("/") + uri.removeprefix(root)
+
+
 def _entries(uri: str) -> Iterator[tuple[str, fs.FileInfo]]:
     """What a folder holds, or the file itself, each with its URI."""
-    file_system, path = _resolve(uri)
+    file_system, path = _connect(uri)
     info = file_system.get_file_info(path)
     if info.is_file:
         yield uri, info
@@ -55,13 +93,12 @@ def _overlooked_files(folder: dict) -> Iterator[tuple]:
     """The files that Spark's file source passes over: empty ones, and those that it takes for hidden."""
     for path, entry in _entries(folder["uri"]):
         if entry.is_file and (entry.size == 0 or folder["is_hidden"] or entry.base_name.startswith(_HIDDEN_PREFIXES)):
-            yield path, entry.mtime
+            yield path, _written_at(entry)
 
 
-def _content(uri: str) -> Iterator[tuple]:
-    file_system, path = _resolve(uri)
-    with file_system.open_input_file(path) as stream:
-        yield (stream.read(),)
+def _with_content(files: DataFrame) -> DataFrame:
+    """The files with their `content` in place of their `path`. A file is opened only if its content is used."""
+    return files.withColumn("content", fetched(_Files().content, F.col("path"), BinaryType())).drop("path")
 
 
 def _list_overlooked(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> DataFrame:
@@ -74,11 +111,14 @@ def _list_overlooked(spark: SparkSession, uris: Sequence[str], with_subfolders:
     return materialize(decode_column(folders, "folder", _overlooked_files, _FILE_SCHEMA))
 
 
+def _literal(uri: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", uri)
+
+
 def _scan(spark: SparkSession, uris: Sequence[str], with_subfolders: bool) -> DataFrame:
     depths = range(3 if with_subfolders else 2)
     ancestors = F.array(*[F.regexp_replace("path", rf"(/[^/]+){{{depth}}}\z", "") for depth in depths])
-    literal_uris = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in uris]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_uris)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(_literal, uris)))
     return files.where(F.arrays_overlap(ancestors, F.lit(list(uris))) & (F.col("length") > 0)).drop("length")
 
 
@@ -103,11 +143,30 @@ def _read_files(
     overlooked = choose(_described(_list_overlooked(spark, uris, with_subfolders), "path"))
     overlooked = overlooked.repartition(spark.sparkContext.defaultParallelism, "path")
     scanned = choose(_described(_scan(spark, uris, with_subfolders), "content"))
-    return scanned.unionByName(decode_column(overlooked, "path", _content, "content binary"))
+    return scanned.unionByName(_with_content(overlooked))
+
+
+def _read_listed_files(spark: SparkSession, manifest: str) -> DataFrame:
+    """The files that a manifest names, each once. No folder is listed, and many tasks open the files.
+
+    A path is a URI, or else is taken to be on the manifest's file system and, unless it begins with '/', relative to
+    the folder that holds the manifest. A listed file that is missing stops the job when it is needed.
+    """
+    line = F.col("value")
+    path = (
+        F.when(line.rlike(rf"\A{_URI_ROOT.pattern}"), line)
+        .when(line.startswith("/"), F.concat(F.lit(_URI_ROOT.match(manifest).group()), line))
+        .otherwise(F.concat(F.lit(manifest.rpartition("/")[0] + "/"), F.regexp_replace(line, r"\A\./", "")))
+    )
+    paths = spark.read.text(_literal(manifest)).where(F.trim(line) != "").select(path.alias("path"))
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(paths.count() / _FILES_PER_TASK))
+    written_at = fetched(_Files().written_at, F.col("path"), TimestampType())
+    files = paths.repartition(tasks, "path").distinct().withColumn("modificationTime", written_at)
+    return _with_content(_described(files, "path"))
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
-    """`file_name`, `saved_at` and `content` of the pages in one folder, without its subfolders.
+    """`file_name`, `saved_at` and `content` of the pages at a location. A folder's subfolders are left out.
 
     Finding no page is an error, or a failed download would replace a good history with an empty one.
     """
@@ -116,7 +175,9 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     if is_table:
         pages = only_pages(spark.read.schema(TABLE_SCHEMAS["history_pages"]).parquet(uri))
     else:
-        pages = _read_files(spark, [uri], choose=only_pages).drop("site").withColumnRenamed("created_at", "saved_at")
+        is_listed = uri.endswith(_MANIFEST_ENDING)
+        files = _read_listed_files(spark, uri) if is_listed else _read_files(spark, [uri], choose=only_pages)
+        pages = only_pages(files).drop("site").withColumnRenamed("created_at", "saved_at")
     if pages.isEmpty():
         raise MissingInputError(f"No .htm or .html page in {location}")
     return use_all_cores(pages) if is_table else pages
@@ -130,6 +191,8 @@ def read_site_files(spark: SparkSession, location: str) -> DataFrame:
     uri = existing_uri(spark, location)
     if uri.endswith(_TABLE_ENDING):
         return use_all_cores(spark.read.schema(TABLE_SCHEMAS["archive_files"]).parquet(uri))
+    if uri.endswith(_MANIFEST_ENDING):
+        return _read_listed_files(spark, uri)
     return _read_files(spark, [uri], with_subfolders=True)
 
 
