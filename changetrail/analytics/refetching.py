@@ -65,7 +65,7 @@ def lost_edits(saved_pages: DataFrame, refetches: DataFrame) -> DataFrame:
     `last_shown_at` and `missing_at` are the times at which those two copies were saved.
     """
     refetches = only_pages(refetches)
-    refetched = narrow_down(saved_pages, F.col("file_name"), materialize(refetches.select("file_name").distinct()))
+    refetched = narrow_down(saved_pages, ["file_name"], materialize(refetches.select("file_name").distinct()))
     copies = refetches.unionByName(refetched, allowMissingColumns=True)
     copy = F.struct("saved_at", "fetch_id")
     shown = parse_pages(copies, page=COPY).groupBy(*PAGE_EDIT).agg(F.max(copy).alias("last_shown"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.operators.bloom import BLOCK_BYTES, BloomFilter
+
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 32
 
@@ -27,12 +29,27 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def narrow_down(files: DataFrame, name: Column, wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The files whose `name` is in the one text column of `wanted`, if that is small enough to broadcast.
+def membership(
+    wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame, Sequence[Column | str]], DataFrame]:
+    """A function that keeps the rows whose keys equal a row of `wanted`, and few others, without shuffling any.
 
-    Otherwise all files go on, and the caller must cope with the surplus: shuffling their content would cost more
-    than decoding it.
+    At most `max_bytes` are broadcast: the hashes of the wanted rows if they fit, and otherwise a Bloom filter of them.
+    The default holds 2 million hashes. As a filter it stops 98% of the unwanted rows with 45 million keys, and 80% with
+    125 million. Keys must have the types of `wanted`, and null equals null.
     """
-    wanted = wanted.toDF("_wanted")
-    (size,) = wanted.select(F.sum(F.octet_length("_wanted") + _BYTES_PER_ROW)).first()
-    return files.join(F.broadcast(wanted), name == F.col("_wanted"), "semi") if (size or 0) <= max_bytes else files
+    if max_bytes < BLOCK_BYTES:
+        return lambda rows, keys: rows
+    hashes, count = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")), wanted.count()
+    if count * _BYTES_PER_ROW <= max_bytes:
+        return lambda rows, keys: rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+    bloom = BloomFilter.sized(count, max_bytes)
+    blocks = bloom.build(hashes)
+    return lambda rows, keys: bloom.keep(rows, F.xxhash64(*keys), blocks)
+
+
+def narrow_down(
+    rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows that pass the `membership` test. The caller must cope with a surplus, usually by an exact join."""
+    return membership(wanted, max_bytes)(rows, keys)

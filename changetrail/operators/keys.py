@@ -52,5 +52,5 @@ def keyed_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def skip_unkeyed_pages(pages: DataFrame, lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Spare the parser the pages that `enrich` would drop, if the ids are few enough to broadcast."""
-    return narrow_down(pages, file_stem(F.col("file_name")), lookup.select("transaction_id"), max_bytes)
+    """Spare the parser all or, with very many ids, most of the pages that `enrich` would drop. None is shuffled."""
+    return narrow_down(pages, [file_stem(F.col("file_name"))], lookup.select("transaction_id"), max_bytes)

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from changetrail.errors import MissingInputError
+from changetrail.operators.keys import skip_unkeyed_pages
+from changetrail.sources import files as files_module
 from changetrail.sources.files import read_named_files, read_pages, read_site_files
-from tests.support.builders import write_files, write_tables
+from tests.support.builders import frame, write_files, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -64,3 +66,33 @@ def test_named_files_must_all_exist(spark, tmp_path):
     assert_same_rows(named.select("file_name", "content"), [("a.zip", b"a"), ("empty.zip", b""), ("_c.zip", b"c")])
     with pytest.raises(MissingInputError, match="gone.zip"):
         read_named_files(spark, [f"{folder}/a.zip", f"{folder}/gone.zip"])
+
+
+def test_a_manifest_names_the_pages_and_no_folder_is_listed(spark, tmp_path, monkeypatch):
+    pages = {f"{number}.htm": b"a" for number in range(40)} | {"empty.htm": b"", "_a b%41 [1].html": b"b"}
+    root = tmp_path / "saved (1) [a]%20"
+    folder = write_files(root / "pages", pages | {"notes.txt": b"x"})
+    listed = rows_of(read_pages(spark, folder))
+
+    lines = [f"pages/{name}" for name in [*pages, "notes.txt"]] + ["", "./pages/1.htm", f"{folder}/2.htm"]
+    write_files(root, {"all.manifest": "\r\n".join([*lines, f"file:{folder}/3.htm"]).encode(), "pages/other.htm": b"x"})
+    for lister in ("_scan", "_list_overlooked"):
+        monkeypatch.delattr(files_module, lister)
+    found = rows_of(read_pages(spark, f"{root}/all.manifest").withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in found], listed)
+    assert len({row[-1] for row in found}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 1 << 10], ids=["exact", "bloom"])
+def test_of_a_manifest_only_the_wanted_pages_are_opened(spark, tmp_path, max_bytes):
+    pages = read_pages(spark, write_files(tmp_path, {"1.htm": b"a", "a.manifest": b"1.htm\ngone.htm"}) + "/a.manifest")
+    lookup = frame(spark, "transaction_id string", [(str(number),) for number in range(50)])
+    assert rows_of(skip_unkeyed_pages(pages, lookup, max_bytes), "content") == [(b"a",)]
+
+
+def test_a_file_that_a_manifest_names_must_exist(spark, tmp_path):
+    write_files(tmp_path, {"north/a.xlsx": b"a", "x.manifest/1": b"north/a.xlsx", "x.manifest/2": b"south/gone.xlsx"})
+    files = read_site_files(spark, f"{tmp_path}/x.manifest")
+    assert rows_of(files.where("site = 'north'"), "file_name", "content") == [("a.xlsx", b"a")]
+    with pytest.raises(Exception, match="gone.xlsx"):
+        files.collect()
