@@ -158,7 +158,7 @@ def continuing_changes(snapshots: Snapshots) -> DataFrame:
         .where("balance != 0")
         .withColumn("change_type", F.when(F.col("balance") > 0, ADDED).otherwise(REMOVED))
     )
-    return as_changelog(parts, statuses, snapshots)
+    return as_changelog(parts, statuses, snapshots.series, snapshots.quote_key)
 
 
 def field_changes(snapshots: Snapshots, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:

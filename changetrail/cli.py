@@ -12,12 +12,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changetrail.analytics.broken_exports import MAX_MISSING_SHARE
 from changetrail.errors import ChangeTrailError
-from changetrail.jobs import archive, comparison, history, landing, page_export, restating
+from changetrail.jobs import (
+    archive,
+    audit_runs,
+    collapsed_sheets,
+    comparison,
+    history,
+    landing,
+    page_export,
+    restating,
+    site_archive,
+)
 from changetrail.operators.history_layouts import TYPED
 from changetrail.operators.pages import parse_pages
+from changetrail.operators.rows import local_table
 from changetrail.plans.catalog import named_queries
 from changetrail.plans.inputs import Inputs
+from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.session import build_session
 from changetrail.settings import Cleaning, Headers
 from changetrail.sources.files import read_named_files, read_pages, read_site_files
@@ -27,11 +40,12 @@ from changetrail.storage.store import Store
 SHOWN_ROWS = 20
 
 _LOCATIONS = {
-    "pages": "a folder of saved .htm and .html pages, or a .parquet table of them",
+    "pages": "a folder of saved .htm and .html pages, or a .manifest or .parquet table of them",
+    "refetch_tables": "the folder with page_refetches.parquet",
     "key_tables": "the folder with key_reports.parquet and key_report_rows.parquet",
     "feed_tables": "the folder with raw_changes.parquet",
-    "downloads": "a folder with one download folder per site, or a .parquet table of the files",
-    "workbooks": "a folder with one archive folder per site, or a .parquet table of the files",
+    "downloads": "a folder with one download folder per site, or a .manifest or .parquet table of the files",
+    "workbooks": "a folder with one archive folder per site, or a .manifest or .parquet table of the files",
     "zip_files": "zip files, or download folders that hold some",
     "archived": "the output folder of archive-downloads",
 }
@@ -51,8 +65,27 @@ def _site_histories(
     history.write_site_histories(files, read_pages(store.spark, pages), store, cleaning, layout)
 
 
+def _audit(
+    store: Store,
+    pages: str | None = None,
+    refetch_tables: str | None = None,
+    key_tables: str | None = None,
+    cleaning: Cleaning = Cleaning(),
+) -> None:
+    """Update the stored change history with any new pages, key reports and settings, and record what changed."""
+
+    def table(folder: str | None, name: str) -> DataFrame:
+        return Inputs(store.spark, folder).table(name) if folder else local_table(store.spark, [], TABLE_SCHEMAS[name])
+
+    copies = table(refetch_tables, "page_refetches")
+    if pages:
+        copies = copies.unionByName(read_pages(store.spark, pages), allowMissingColumns=True)
+    reports = table(key_tables, "key_reports"), table(key_tables, "key_report_rows")
+    audit_runs.run_audit(*reports, copies, store, cleaning)
+
+
 def _reclean(store: Store, pages: str, feed_tables: str, key_tables: str, cleaning: Cleaning = Cleaning()) -> None:
-    """Write the histories under new cleaning settings, and their differences from those under the usual ones."""
+    """Write the histories under new cleaning settings, and their differences from those under the settings before."""
     reports = map(Inputs(store.spark, key_tables).table, ["key_reports", "key_report_rows"])
     feed = Inputs(store.spark, feed_tables).feed()
     restating.reclean(read_pages(store.spark, pages), feed, *reports, store, cleaning)
@@ -74,6 +107,21 @@ def _compare_workbooks(store: Store, workbooks: str, headers: Headers = Headers(
     comparison.write_site_changelogs(decoded, store, "csv", headers)
 
 
+def _collapsed_sheets(store: Store, workbooks: str, headers: Headers = Headers()) -> None:
+    """Write each site's collapsed snapshots as one CSV sheet with a column per header."""
+    collapsed_sheets.write_collapsed_sheets(decode_workbooks(read_site_files(store.spark, workbooks)), store, headers)
+
+
+def _store_workbooks(store: Store, workbooks: str, headers: Headers = Headers()) -> None:
+    """Store each site's archive and its changelog in a form that withdraw-exports can mend."""
+    site_archive.store_site_archives(decode_workbooks(read_site_files(store.spark, workbooks)), store, headers)
+
+
+def _withdraw_exports(store: Store, max_missing_share: float = MAX_MISSING_SHARE) -> None:
+    """Take empty and half-filled exports out of the output of store-workbooks, and mend its changelog."""
+    site_archive.withdraw_broken_exports(store, max_missing_share)
+
+
 def _check_workbooks(store: Store, workbooks: str) -> None:
     """Write the manifest of archived workbooks."""
     landing.write_workbook_manifest(read_site_files(store.spark, workbooks), store)
@@ -108,10 +156,14 @@ def _compare_archived(store: Store, archived: str, headers: Headers = Headers())
 _JOBS: dict[str, Callable[..., None]] = {
     "history": _history,
     "site-histories": _site_histories,
+    "audit": _audit,
     "reclean": _reclean,
     "parse-pages": _parse_pages,
     "export-pages": _export_pages,
     "compare-workbooks": _compare_workbooks,
+    "collapsed-sheets": _collapsed_sheets,
+    "store-workbooks": _store_workbooks,
+    "withdraw-exports": _withdraw_exports,
     "check-workbooks": _check_workbooks,
     "land-workbooks": _land_workbooks,
     "land-key-reports": _land_key_reports,
@@ -127,7 +179,7 @@ def _option(name: str) -> str:
 
 def _defaults(function: Callable) -> dict[str, object]:
     parameters = inspect.signature(function).parameters.values()
-    return {p.name: p.default for p in parameters if p.default is not p.empty and p.name != "output"}
+    return {p.name: p.default for p in parameters if p.default is not p.empty and p.name not in ("output", *_LOCATIONS)}
 
 
 def _add_options(command: argparse.ArgumentParser, defaults: dict[str, object]) -> None:
@@ -157,9 +209,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for location in filter(_LOCATIONS.get, inspect.signature(job).parameters):
-            count = "+" if location == "zip_files" else None
-            command.add_argument(_option(location), required=True, nargs=count, help=_LOCATIONS[location])
+        for location, parameter in inspect.signature(job).parameters.items():
+            if location in _LOCATIONS:
+                count, is_required = "+" if location == "zip_files" else None, parameter.default is parameter.empty
+                command.add_argument(_option(location), required=is_required, nargs=count, help=_LOCATIONS[location])
         command.add_argument("--output", required=True, help="the folder to publish to")
         _add_options(command, _defaults(job))
         command.set_defaults(job=job)
@@ -167,7 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="Run a named query on a folder of tables.")
     queries = run.add_subparsers(required=True, metavar="QUERY")
     for name, query in named_queries().items():
-        command = queries.add_parser(name, help=query.__doc__, description=query.__doc__)
+        command = queries.add_parser(name, help=query.__doc__.partition("\n")[0], description=query.__doc__)
         command.add_argument("--data-dir", required=True, help="the folder with the input tables")
         command.add_argument("--output", help="the folder to publish to; without it the first rows are shown")
         _add_options(command, _defaults(query))

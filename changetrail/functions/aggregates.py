@@ -19,6 +19,14 @@ def part_set() -> Column:
     return F.sort_array(F.collect_set("part_number"))
 
 
+def bag_digest(value: Column) -> Column:
+    """The aggregate that sums the 64-bit hashes of the non-null values; null if there are none.
+
+    The same values give the same digest in any order and partitioning, and others do so about once in 2^64 times.
+    """
+    return F.sum(F.when(value.isNotNull(), F.xxhash64(value)).cast("decimal(28, 0)"))
+
+
 def row_block() -> Column:
     """The block of 64 positions that a row's `row_seq` falls in. Group by it to use `distinct_rows`."""
     return F.shiftright("row_seq", 6).alias("row_block")

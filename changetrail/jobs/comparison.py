@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.errors import NoValidSnapshotError
-from changetrail.jobs.reporting import LOGGED_PROBLEMS, logger, report_problems
+from changetrail.jobs.reporting import logger, report_problems, require_valid_snapshot
 from changetrail.operators import sheets
 from changetrail.operators.changelog import build_changelog, sort_changelog
 from changetrail.operators.snapshots import Snapshots, check_headers, clean_lines
@@ -21,9 +20,7 @@ def invalid_exports(exports: DataFrame) -> DataFrame:
 
 
 def _write_collapsed(snapshots: Snapshots, skipped: DataFrame, store: Store, file_format: str) -> None:
-    if snapshots.timeline.isEmpty():
-        raise NoValidSnapshotError(f"No valid snapshot; among those skipped are {skipped.take(LOGGED_PROBLEMS)}")
-    report_problems(store, "skipped", skipped)
+    require_valid_snapshot(store, snapshots.timeline, skipped)
     collapsed = snapshots.collapse()
     if file_format == "csv":
         as_json = {name: F.to_json(name) for name in collapsed.columns if name == "other_cells"}

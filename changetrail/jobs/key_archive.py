@@ -1,4 +1,4 @@
-"""Key reports kept in reduced form, so that a late one can take its place without the others being sent again."""
+"""Key reports, kept so that a late one can take its place, or other settings apply, without any being sent again."""
 
 from __future__ import annotations
 
@@ -7,22 +7,34 @@ from pyspark.sql import functions as F
 
 from changetrail.operators.keys import build_lookup
 from changetrail.settings import Cleaning
+from changetrail.storage.derived import Derivation
 from changetrail.storage.store import Store
 
 
 def archive_key_reports(
     reports: DataFrame, report_rows: DataFrame, store: Store, cleaning: Cleaning = Cleaning()
 ) -> tuple[list[str], set[str]]:
-    """Store the lookup of each listed report not stored before, as a partition of `lookups`.
+    """Store the rows of each listed report not stored before, and its lookup as a partition of `lookups`.
 
-    Returns the names of all stored reports from oldest to newest, and those of them that are new.
+    Other classifications than before apply to the stored reports too. Returns the names of all stored reports from
+    oldest to newest, and those of them that are new.
     """
+
+    def publish(rows: DataFrame) -> None:
+        store.append("lookups", build_lookup(rows, ["report_name"], cleaning), partition_by="report_name")
+
+    derivation = Derivation(store, "report_rows", ["lookups"], cleaning.key_rules, publish)
     created = store.notes.get("archived_reports", {})
     listed = dict(reports.select("report_name", F.col("created_at").cast("string")).collect())
     new, created = listed.keys() - created.keys(), listed | created
-    if new or "lookups" not in store:
-        lookups = build_lookup(report_rows.where(F.col("report_name").isin(new)), ["report_name"], cleaning)
-        with store.transaction():
-            store.append("lookups", lookups, partition_by="report_name")
+    with store.transaction():
+        derivation.adopt_settings()
+        if new or "lookups" not in store:
+            derivation.add(report_rows.where(F.col("report_name").isin(new)))
             store.notes["archived_reports"] = created
     return sorted(created, key=lambda name: (created[name], name)), new
+
+
+def archived_lookup(store: Store, names: list[str]) -> DataFrame:
+    """The lookup of the last of these stored reports; empty if there is none."""
+    return store.read("lookups", names[-1:]).drop("report_name")

@@ -1,6 +1,9 @@
 """A change history that is updated from refetched pages without parsing the others again.
 
-The store keeps the cleaned `edits` per copy of a page, and in `copies` which copies have been parsed.
+The store lists in `copies` which copies of the pages it holds, and with which load each came. It keeps their
+`outlines`, which depend on no setting, and the `edits` that the current settings leave of those. New settings
+therefore reach old pages although no HTML is kept or parsed again.
+
 Equal edits of different pages merge only in the published `history`, so an edit that two pages share
 stays for as long as either holds it.
 """
@@ -10,56 +13,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.operators.cleaning import EDIT_IDENTITY, meaningful_edits, merge_equal_edits, sort_history
-from changetrail.operators.joins import join_on, narrow_down
-from changetrail.operators.keys import enrich
-from changetrail.operators.pages import COPY, newest_copies, parse_pages
+from changetrail.functions.text import file_stem
+from changetrail.operators.cleaning import EDIT_IDENTITY, meaningful_edits
+from changetrail.operators.joins import join_on, membership, narrow_down
+from changetrail.operators.pages import COPY, newest_copies, read_edits
 from changetrail.settings import Cleaning
-from changetrail.sources.html_tables import only_pages
+from changetrail.sources.html_tables import decode_pages, only_pages
+from changetrail.storage.derived import Derivation
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
+LOADS_NOTE = "page_loads"
 
-def current_edits(store: Store) -> DataFrame:
-    """The stored edits of each page's newest copy."""
-    return join_on(store.read("edits"), newest_copies(store.read("copies")), COPY, "semi")
 
+def _derivation(store: Store, cleaning: Cleaning) -> Derivation:
+    def publish(outlines: DataFrame) -> None:
+        edits = meaningful_edits(read_edits(outlines, page=COPY, cleaning=cleaning), cleaning)
+        store.append("edits", edits.select(*COPY, "transaction_id", *EDIT_IDENTITY))
 
-def _edits_of(pages: DataFrame, cleaning: Cleaning) -> DataFrame:
-    return meaningful_edits(parse_pages(pages, page=COPY, cleaning=cleaning), cleaning)
+    return Derivation(store, "outlines", ["edits"], cleaning.cell_rules, publish)
 
 
-def _add_copies(copies: DataFrame, edits: DataFrame, store: Store) -> None:
-    with store.transaction():
-        store.append("edits", edits.select(*COPY, "transaction_id", *EDIT_IDENTITY))
-        store.append("copies", copies.select(*COPY))
-        if store.is_fragmented("edits"):
-            store.replace("edits", current_edits(store))
-            store.replace("copies", newest_copies(store.read("copies")))
+def apply_cleaning(store: Store, cleaning: Cleaning) -> None:
+    """Clean the stored pages anew, unless their edits were made under the same rules."""
+    _derivation(store, cleaning).adopt_settings()
+
+
+def _of_newest_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    return join_on(rows, newest_copies(copies), COPY, "semi")
+
+
+def current_edits(store: Store, transactions: DataFrame | None = None) -> DataFrame:
+    """The stored edits of each page's newest copy.
+
+    Given a table with a `transaction_id`, nearly all edits of other transactions are left out before any shuffle.
+    """
+    edits, copies = store.read("edits"), store.read("copies")
+    if transactions is not None:
+        narrow = membership(transactions.select("transaction_id"))
+        edits, copies = narrow(edits, ["transaction_id"]), narrow(copies, [file_stem(F.col("file_name"))])
+    return _of_newest_copies(edits, copies)
+
+
+def transactions_loaded_after(store: Store, load_no: int) -> DataFrame:
+    """The `transaction_id` of every page that was added or replaced after the load of this number."""
+    later = store.read("copies").where(F.col("load_no") > load_no)
+    return later.select(file_stem(F.col("file_name")).alias("transaction_id"))
 
 
 def load_pages(pages: DataFrame, store: Store, cleaning: Cleaning = Cleaning()) -> None:
-    """Parse the saved pages into an empty store. A store that is loaded already stays as it is."""
-    if "copies" not in store:
-        pages = only_pages(pages).withColumn("fetch_id", F.lit(None).cast("bigint"))
-        _add_copies(pages, _edits_of(pages, cleaning), store)
+    """`apply_refetches` for saved pages, which have no `fetch_id`. Those that the store holds already are not read."""
+    apply_refetches(pages.withColumn("fetch_id", F.lit(None).cast("bigint")), store, cleaning)
 
 
 def apply_refetches(refetches: DataFrame, store: Store, cleaning: Cleaning = Cleaning()) -> None:
-    """Let each refetched page replace its stored copy if it is newer, even if it yields no edits.
+    """Add each new page, let each newer copy replace the stored one even if it yields no edits, and adopt `cleaning`.
 
-    The copies are compared by name and time alone; only the pages with a winner are parsed, and no HTML is shuffled.
+    The copies are compared by name and time alone; only the winners are parsed, and no HTML is shuffled.
     """
     refetches = only_pages(refetches)
-    arrived = materialize(newest_copies(refetches))
-    stored = store.read("copies").join(arrived, "file_name", "semi")
-    winners = materialize(join_on(newest_copies(arrived.unionByName(stored)), stored, COPY, "anti"))
-    if not winners.isEmpty():
-        pages = narrow_down(refetches, F.col("file_name"), winners.select("file_name"))
-        _add_copies(winners, _edits_of(pages, cleaning).join(winners, list(COPY), "semi"), store)
-
-
-def publish_history(lookup: DataFrame, store: Store, file_format: str = "parquet") -> None:
-    """Write the table `history` from the stored edits of each page's newest copy, in time order."""
-    history = merge_equal_edits(enrich(current_edits(store), lookup))
-    store.replace("history", sort_history(history), file_format=file_format)
+    winners = materialize(newest_copies(refetches))
+    with store.transaction():
+        apply_cleaning(store, cleaning)
+        if "copies" in store:
+            stored = store.read("copies").select(*COPY).join(winners, "file_name", "semi")
+            winners = materialize(join_on(newest_copies(winners.unionByName(stored)), stored, COPY, "anti"))
+            if winners.isEmpty():
+                return
+        load_no = store.notes[LOADS_NOTE] = store.notes.get(LOADS_NOTE, 0) + 1
+        _derivation(store, cleaning).add(decode_pages(narrow_down(refetches, COPY, winners).select(*COPY, "content")))
+        store.append("copies", winners.withColumn("load_no", F.lit(load_no)))
+        if store.is_fragmented("copies"):
+            for table in ("outlines", "edits", "copies"):
+                store.replace(table, _of_newest_copies(store.read(table), store.read("copies")))

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from changetrail.errors import NoValidSnapshotError
 from changetrail.storage.store import Store
 
 logger = logging.getLogger("changetrail")
@@ -18,3 +19,10 @@ def report_problems(store: Store, name: str, problems: DataFrame) -> None:
     store.replace(name, problems)
     if examples := store.read(name).take(LOGGED_PROBLEMS):
         logger.warning("%s, all listed in %s: %s", name, store.folders(name)[0], [row.asDict() for row in examples])
+
+
+def require_valid_snapshot(store: Store, valid: DataFrame, skipped: DataFrame) -> None:
+    """Report the `skipped` snapshots, or stop the job if none is `valid`."""
+    if valid.isEmpty():
+        raise NoValidSnapshotError(f"No valid snapshot; among those skipped are {skipped.take(LOGGED_PROBLEMS)}")
+    report_problems(store, "skipped", skipped)

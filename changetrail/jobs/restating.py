@@ -2,35 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.jobs import history, page_refresh
-from changetrail.jobs.key_archive import archive_key_reports
+from changetrail.jobs import history
+from changetrail.jobs.key_archive import archive_key_reports, archived_lookup
+from changetrail.jobs.page_refresh import apply_cleaning, current_edits
+from changetrail.jobs.stored_history import Basis, publish_history
 from changetrail.operators.cleaning import merge_equal_edits, sort_history
+from changetrail.operators.deltas import both_sides, count_copies, regrouped_quotes
+from changetrail.operators.joins import join_on
 from changetrail.operators.keys import enrich, newest_lookup
-from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
+from changetrail.operators.rows import local_table
+from changetrail.schemas import QUOTE_COLUMNS
 from changetrail.settings import Cleaning
+from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
-
-def _copies(histories: DataFrame, per: str) -> DataFrame:
-    """Each distinct history row with its `old_count` and `new_count`, from rows that are flagged `is_new`."""
-    is_new = F.col("is_new")
-    counts = F.count_if(~is_new).alias("old_count"), F.count_if(is_new).alias("new_count")
-    return histories.groupBy(per, *HISTORY_COLUMNS).agg(*counts)
+# What a row of the account is about.
+_ENTRY = ("report_name", *QUOTE_COLUMNS)
 
 
-def _restatements(store: Store, predecessors: dict[str, str | None]) -> DataFrame:
-    """For each of these reports and each quote, the history rows gained and lost against its predecessor."""
+def _paired_lookups(store: Store, predecessors: Mapping[str, str | None]) -> DataFrame:
+    """Under the name of each of these reports, its own lookup flagged `is_new`, and its predecessor's."""
     sides = [(name, name, True) for name in predecessors] + [(old, name, False) for name, old in predecessors.items()]
-    lookups = store.read("lookups", [side[0] for side in sides]).join(
-        store.spark.createDataFrame(sides, "report_name string, restated string, is_new boolean"), "report_name"
-    )
-    histories = merge_equal_edits(enrich(page_refresh.current_edits(store), lookups), ["restated", "is_new"])
+    lookups = store.read("lookups", [side[0] for side in sides]).withColumnRenamed("report_name", "side")
+    return lookups.join(local_table(store.spark, sides, "side string, report_name string, is_new boolean"), "side")
+
+
+def _account(store: Store, lookups: DataFrame) -> DataFrame:
+    """The history rows gained and lost between paired lookups. Only the quotes in which they differ are compared."""
+    members = materialize(join_on(lookups, regrouped_quotes(lookups, ["report_name"]).distinct(), _ENTRY, "semi"))
+    histories = merge_equal_edits(enrich(current_edits(store, members), members), ["report_name", "is_new"])
     return (
-        _copies(histories, "restated")
-        .groupBy(F.col("restated").alias("report_name"), *QUOTE_COLUMNS)
+        count_copies(histories, ["report_name"])
+        .groupBy(*_ENTRY)
         .agg(
             F.expr("sum(greatest(new_count - old_count, 0))").alias("inserted_rows"),
             F.expr("sum(greatest(old_count - new_count, 0))").alias("withdrawn_rows"),
@@ -40,20 +48,38 @@ def _restatements(store: Store, predecessors: dict[str, str | None]) -> DataFram
     )
 
 
+def _update_account(store: Store, names: list[str], new: set[str]) -> None:
+    """Account for the reports that are new or follow a new one, and in the others for the quotes with new pages."""
+    basis, predecessors = Basis(store, "restatements"), dict(zip(names, [None, *names]))
+    unaccounted = {name: old for name, old in predecessors.items() if basis.is_void() or new & {old, name}}
+    accounted = {name: old for name, old in predecessors.items() if name not in unaccounted}
+    if unaccounted or basis.is_void():
+        store.append("restatements", _account(store, _paired_lookups(store, unaccounted)), "report_name", unaccounted)
+    if accounted and (transactions := basis.new_transactions()) is not None:
+        lookups = _paired_lookups(store, accounted)
+        stale = materialize(lookups.join(transactions, "transaction_id", "semi").select(*_ENTRY).distinct())
+        if not stale.isEmpty():
+            kept = join_on(store.read("restatements", accounted), stale, _ENTRY, "anti")
+            mended = _account(store, join_on(lookups, stale, _ENTRY, "semi"))
+            store.append("restatements", kept.unionByName(mended), "report_name", accounted)
+    basis.record()
+
+
 def apply_key_reports(
     reports: DataFrame, report_rows: DataFrame, store: Store, cleaning: Cleaning = Cleaning()
 ) -> None:
     """Bring `history` in line with the newest key report, and log in `restatements` what each report changed.
 
-    The store must hold the pages' edits (`page_refresh.load_pages`); no page is parsed here. A report that was
-    applied before changes nothing, and a late one also corrects the account of the report that follows it.
+    The store must hold the pages (`page_refresh.load_pages`); none is parsed here. A report that was applied before
+    changes nothing, and a late one also corrects the account of the report that follows it. Pages loaded since the last
+    run, and other settings than then, count as if they had always been there. So the result does not depend on how the
+    input was spread over runs, and all inserted minus all withdrawn rows are the rows of the history.
     """
     with store.transaction():
+        apply_cleaning(store, cleaning)
         names, new = archive_key_reports(reports, report_rows, store, cleaning)
-        affected = {name: old for old, name in zip([None, *names], names) if new & {old, name}}
-        if affected or "history" not in store:
-            store.append("restatements", _restatements(store, affected), "report_name", replacing=affected)
-            page_refresh.publish_history(store.read("lookups", names[-1:]), store)
+        _update_account(store, names, new)
+        publish_history(archived_lookup(store, names), store)
 
 
 def reclean(
@@ -63,17 +89,23 @@ def reclean(
     report_rows: DataFrame,
     store: Store,
     new: Cleaning,
-    old: Cleaning = Cleaning(),
+    old: Cleaning | None = None,
 ) -> None:
-    """Write `pages_history` and `feed_history` under `new` settings, and the `differences` from the `old`."""
+    """Write `pages_history` and `feed_history` under `new` settings, and the `differences` from the `old`.
+
+    By default those are the last other settings that this store was cleaned with, or else the usual ones.
+    """
+    if old is None:
+        earlier = [rules for rules in store.notes.get("recleaned", []) if rules != new.rules]
+        old = Cleaning(**earlier[-1]) if earlier else Cleaning()
     sources = {"pages": (history.page_history, pages), "feed": (history.feed_history, raw_changes)}
     old_lookup, new_lookup = (newest_lookup(report_rows, reports, cleaning) for cleaning in (old, new))
     compared = []
     with store.transaction():
         for source, (build, rows) in sources.items():
             store.replace(f"{source}_history", sort_history(build(rows, new_lookup, new)))
-            before = build(rows, old_lookup, old).withColumn("is_new", F.lit(False))
-            after = store.read(f"{source}_history").withColumn("is_new", F.lit(True))
-            compared.append(before.unionByName(after).withColumn("source", F.lit(source)))
-        copies = _copies(DataFrame.unionByName(*compared), "source")
+            sides = both_sides(build(rows, old_lookup, old), store.read(f"{source}_history"))
+            compared.append(sides.withColumn("source", F.lit(source)))
+        copies = count_copies(DataFrame.unionByName(*compared), ["source"])
         store.replace("differences", copies.where("old_count != new_count"))
+        store.notes["recleaned"] = [old.rules, new.rules]

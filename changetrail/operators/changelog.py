@@ -97,20 +97,22 @@ def status_steps(snapshots: Snapshots, states: DataFrame | None = None) -> DataF
     )
 
 
-def as_changelog(part_changes: DataFrame, steps: DataFrame, snapshots: Snapshots) -> DataFrame:
+def as_changelog(
+    part_changes: DataFrame, steps: DataFrame, series: Sequence[str], quote_key: Sequence[str]
+) -> DataFrame:
     """The part changes, and the steps in which the status changed, together in the changelog's columns."""
     label = F.lit(STATUS_CHANGED)
     status_changes = steps.where("status_changed").withColumns({"change_type": label, "details": label})
     event = "change_type", "part_number", "details", "old_status", "new_status"
     changes = part_changes.unionByName(status_changes, allowMissingColumns=True)
-    return changes.select(*snapshots.series, "ts1", "ts2", *snapshots.quote_key, *event)
+    return changes.select(*series, "ts1", "ts2", *quote_key, *event)
 
 
 def build_changelog(snapshots: Snapshots, states: DataFrame | None = None) -> DataFrame:
     """One row per part added, part removed and status changed, each with the quote's status on both sides."""
     steps = status_steps(snapshots, states)
     part_changes = join_on(part_events(snapshots).where("snapshot_no > 1"), steps, [*snapshots.key, "snapshot_no"])
-    return as_changelog(part_changes, steps, snapshots)
+    return as_changelog(part_changes, steps, snapshots.series, snapshots.quote_key)
 
 
 def counted_steps(snapshots: Snapshots) -> DataFrame:

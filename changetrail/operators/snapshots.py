@@ -43,6 +43,29 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return without_nan(lines).withColumn("part_number", clean_part_number(F.col("part_number")))
 
 
+def collapse_lines(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per `group` of clean lines, with its set of parts and the first non-null value of every other column.
+
+    A map of `other_cells` is collapsed header by header, at the cost of the cells that exist. The result needs
+    all parts of a quote in a single row, so parts are not compared by it.
+    """
+    fields = lines.drop(*group, "snapshot_no", "row_seq", "part_number", "other_cells").columns
+    collapsed = lines.groupBy(*group).agg(
+        part_set().alias("parts"), format_part_set(part_set()).alias("parts_text"), *map(first_non_null, fields)
+    )
+    if "other_cells" not in lines.columns:
+        return collapsed
+    entries = F.sort_array(F.collect_list(F.struct("_header", "_cell")))
+    others = (
+        lines.select(*group, "row_seq", F.explode("other_cells").alias("_header", "_cell"))
+        .groupBy(*group, "_header")
+        .agg(first_non_null("_cell"))
+        .groupBy(*group)
+        .agg(F.map_from_entries(entries).alias("other_cells"))
+    )
+    return join_on(collapsed, others, group, "left")
+
+
 def _timeline(manifest: DataFrame) -> DataFrame:
     """The valid snapshots of one archive with their `snapshot_no`, the `previous` one's row and `is_newest`."""
     order = Window.partitionBy("is_valid").orderBy("snapshot_id")
@@ -151,24 +174,5 @@ class Snapshots:
         return self.lines.groupBy(*self.key, "snapshot_no").agg(*map(first_non_null, fields))
 
     def collapse(self) -> DataFrame:
-        """Like `states` for all columns of the lines, known or not, plus the quote's set of parts.
-
-        A map of `other_cells` is collapsed header by header, at the cost of the cells that exist. The result needs
-        all parts of a quote in a single row, so parts are not compared by it.
-        """
-        group = [*self.series, "snapshot_id", *self.quote_key]
-        fields = self.lines.drop(*group, "snapshot_no", "row_seq", "part_number", "other_cells").columns
-        collapsed = self.lines.groupBy(*group).agg(
-            part_set().alias("parts"), format_part_set(part_set()).alias("parts_text"), *map(first_non_null, fields)
-        )
-        if "other_cells" not in self.lines.columns:
-            return collapsed
-        entries = F.sort_array(F.collect_list(F.struct("_header", "_cell")))
-        others = (
-            self.lines.select(*group, "row_seq", F.explode("other_cells").alias("_header", "_cell"))
-            .groupBy(*group, "_header")
-            .agg(first_non_null("_cell"))
-            .groupBy(*group)
-            .agg(F.map_from_entries(entries).alias("other_cells"))
-        )
-        return join_on(collapsed, others, group, "left")
+        """Like `states` for all columns of the lines, known or not, plus the quote's set of parts."""
+        return collapse_lines(self.lines, [*self.series, "snapshot_id", *self.quote_key])

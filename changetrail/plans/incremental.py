@@ -7,14 +7,17 @@ arrival, through the landing folder `<output>/_landing`.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changetrail.jobs import archive, current_state, page_refresh, restating
+from changetrail.jobs import archive, audit_runs, current_state, page_refresh, restating, stored_history
 from changetrail.operators.cleaning import ROW_KEY
 from changetrail.operators.sheets import FILE_KEY
+from changetrail.plans.feed import WIDER_CLEANING
 from changetrail.plans.inputs import Inputs, open_store
 from changetrail.settings import Cleaning
 from changetrail.streaming import audit_feed, page_feed, snapshot_feed
@@ -26,6 +29,9 @@ _FETCHES = ["fetch_id"], "fetch_id"
 _FEED_ROWS = ROW_KEY, "received_at"
 _WORKBOOKS = FILE_KEY, "created_at"
 
+# When the audit was run before the newest downloads were made.
+EARLIER_AUDIT_RUNS = ("2024-06-04 00:00:00", "2024-06-18 00:00:00")
+
 
 def _run(stream: Stream, landing: str | None, read_stored: Callable[[], DataFrame], arrivals: tuple) -> None:
     if landing:
@@ -53,11 +59,41 @@ def restate_history(
 ) -> DataFrame:
     """Correct the stored change history with each new key report, and count the rows inserted and withdrawn."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    page_refresh.load_pages(inputs.pages(), store, cleaning)
-    restating.apply_key_reports(inputs.table("key_reports"), inputs.table("key_report_rows"), store, cleaning)
+    with store.transaction():
+        page_refresh.load_pages(inputs.pages(), store, cleaning)
+        restating.apply_key_reports(inputs.table("key_reports"), inputs.table("key_report_rows"), store, cleaning)
     return store.read("restatements")
 
 
+def _between(time: str, start: str | None, end: str | None) -> Column:
+    """Whether a time is from `start` up to but not including `end`; either may be open."""
+    since, until = (F.lit(limit).cast("timestamp_ntz") for limit in (start, end))
+    return (since.isNull() | (F.col(time) >= since)) & (until.isNull() | (F.col(time) < until))
+
+
+def recurring_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    earlier_runs: Sequence[str] = EARLIER_AUDIT_RUNS,
+    cleaning: Cleaning = WIDER_CLEANING,
+) -> DataFrame:
+    """Keep one history right over audit runs with new reports, pages and settings, and list which runs held each row.
+
+    There is a run at each of the times `earlier_runs` and a last one now, each given only what came since the one
+    before. The first cleans with the usual settings. Earlier runs that `output` already holds are not made again.
+    """
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
+    reports, report_rows = inputs.table("key_reports"), inputs.table("key_report_rows")
+    copies = inputs.pages().unionByName(inputs.refetches(), allowMissingColumns=True)
+    done = min(len(store.notes.get(audit_runs.RUNS_NOTE, [])), len(earlier_runs))
+    for period in list(pairwise([None, *earlier_runs, None]))[done:]:
+        new_reports = reports.where(_between("created_at", *period))
+        new_copies = copies.where(_between("saved_at", *period))
+        audit_runs.run_audit(new_reports, report_rows, new_copies, store, cleaning if period[0] else Cleaning())
+    return audit_runs.read_stretches(store)
+
+
 def incremental_changelog(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
@@ -89,7 +125,7 @@ def refresh_change_history(
     inputs, store = Inputs(spark, data_dir, cleaning), open_store(spark, output)
     page_refresh.load_pages(inputs.pages(), store, cleaning)
     _run(page_feed.refetch_stream(store, cleaning), landing, inputs.refetches, _FETCHES)
-    page_refresh.publish_history(inputs.lookup(), store)
+    stored_history.publish_history(inputs.lookup(), store)
     return store.read("history")
 
 

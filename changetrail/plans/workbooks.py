@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetrail.jobs import archive, comparison, landing
+from changetrail.analytics.broken_exports import MAX_MISSING_SHARE
+from changetrail.jobs import archive, collapsed_sheets, comparison, landing, site_archive
 from changetrail.plans.inputs import Inputs, open_store
 from changetrail.settings import Headers
 from changetrail.sources.workbooks import decode_workbooks
@@ -60,3 +61,23 @@ def configured_changelog(
 ) -> DataFrame:
     """Compare the archives under other headers: which quotes join or leave each opportunity, and its discount."""
     return snapshot_changelog_from_files(spark, data_dir, output, headers)
+
+
+def publish_collapsed_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None, headers: Headers = Headers()
+) -> DataFrame:
+    """Write each site's collapsed workbooks as one CSV sheet with a column per header, and return it as read back."""
+    store = open_store(spark, output)
+    collapsed_sheets.write_collapsed_sheets(decode_workbooks(Inputs(spark, data_dir).archive_files()), store, headers)
+    return collapsed_sheets.read_collapsed_sheets(store)
+
+
+def withdraw_broken_exports(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_missing_share: float = MAX_MISSING_SHARE
+) -> DataFrame:
+    """Store the sites' archives, take out the empty and half-filled exports, and list the changelog's corrections."""
+    store = open_store(spark, output)
+    with store.transaction():
+        site_archive.store_site_archives(decode_workbooks(Inputs(spark, data_dir).archive_files()), store)
+        site_archive.withdraw_broken_exports(store, max_missing_share)
+    return store.read("corrections")

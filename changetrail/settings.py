@@ -18,7 +18,7 @@ SALES = "Sales"
 _OWN_COLUMNS = frozenset(
     "site file_name row_seq part_number member status other_cells snapshot_id snapshot_no parts parts_text held_in "
     "following from_no until_no stay_length stays old new has_status in_old in_new status_changed ts1 ts2 "
-    "change_type details old_status new_status".split()
+    "change_type details old_status new_status is_new parts_digest digests_differ correction".split()
 )
 
 
@@ -34,7 +34,7 @@ def unused_name(name: str, taken: Collection[str]) -> str:
 class Cleaning:
     """Which quotes a change history covers, which cell texts mean nothing, and how long a value may be.
 
-    A job that keeps a stored result current must be given the same settings in every run.
+    A job that keeps a stored result current records its settings, and applies other ones to all that it has stored.
     """
 
     classifications: Sequence[str] = (SALES,)
@@ -46,6 +46,22 @@ class Cleaning:
         if self.cut_length < len(TRUNCATION_MARKER):
             raise ChangeTrailError(f"The cut length must leave room for {TRUNCATION_MARKER!r}")
 
+    @property
+    def key_rules(self) -> dict:
+        """What a lookup depends on, as JSON values that are equal for settings with the same entries."""
+        return {"classifications": sorted(set(self.classifications))}
+
+    @property
+    def cell_rules(self) -> dict:
+        """Like `key_rules`, what cleaned edits depend on."""
+        words = {"placeholders": sorted(set(self.placeholders)), "noise_words": sorted(set(self.noise_words))}
+        return {**words, "cut_length": self.cut_length}
+
+    @property
+    def rules(self) -> dict:
+        """Both kinds of rules, from which the settings can be made again."""
+        return self.key_rules | self.cell_rules
+
 
 @dataclass(frozen=True)
 class Headers:

@@ -47,14 +47,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a Parquet table in a scratch folder.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once, as a Parquet table in this `scratch_folder` or else in a new one.
 
     This cuts the lineage, lets each reader prune columns, and shows the planner the true size: a join
     broadcasts the table only if its files are under the broadcast threshold, and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

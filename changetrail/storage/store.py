@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
@@ -40,11 +39,14 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # With a null token that never occurs, only a bare empty field reads as null and "" stays the empty text.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex}}
 
+# Small row groups and pages, each readable without a dictionary, so that a lookup in a sorted table reads little.
+_SKIPPABLE = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 1_000, "parquet.enable.dictionary": False}
+
 MAX_APPENDS = 32
+# A folder of this size is no fragment, and is never rewritten.
+FULL_FOLDER_BYTES = 1 << 30
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Ends a folder's name once for each time that its rows were merged.
-_MERGED = "-merged"
 
 
 def _partition_value(folder: str) -> str:
@@ -60,6 +62,7 @@ class _Table:
     fields: list[dict] = field(default_factory=list)
     file_format: str = "parquet"
     partition_by: str | None = None
+    sorted_by: list[str] = field(default_factory=list)
 
 
 class Store:
@@ -93,6 +96,14 @@ class Store:
             folders = [folder for folder in folders if _partition_value(folder) in partitions]
         return self._read(name, folders)
 
+    def read_last_append(self, name: str) -> DataFrame:
+        """The rows that were added last to a table without partitions."""
+        return self._read(name, self.folders(name)[:1])
+
+    def has_changes(self) -> bool:
+        """Whether the running transaction has changed any table or note."""
+        return self._state() != self._committed
+
     def is_fragmented(self, name: str) -> bool:
         """Whether so many appends have piled up that rewriting the table pays off."""
         return len(self.folders(name)) > MAX_APPENDS
@@ -116,7 +127,8 @@ class Store:
         self._in_transaction = True
         try:
             yield
-            self._commit()
+            if self.has_changes():
+                self._commit()
         except BaseException:
             self._load()
             raise
@@ -131,10 +143,18 @@ class Store:
             self._tables[name] = self._write(name, rows, partition_by, file_format)
 
     def append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, replacing: Collection[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        replacing: Collection[str] = (),
+        sorted_by: Sequence[str] = (),
     ) -> None:
-        """Add rows, and any new columns, to a Parquet table. The partitions in `replacing` lose their earlier rows."""
-        table = self._write_addition(name, rows, partition_by)
+        """Add rows, and any new columns, to a Parquet table. The partitions in `replacing` lose their earlier rows.
+
+        With `sorted_by`, the new files are laid out so that a filter on the first of those columns reads little.
+        """
+        table = self._write_addition(name, rows, partition_by, sorted_by)
         if earlier := self._tables.get(name):
             table.folders += [folder for folder in earlier.folders if _partition_value(folder) not in replacing]
             table.fields += [column for column in earlier.fields if column["name"] not in rows.columns]
@@ -142,24 +162,18 @@ class Store:
             self._tables[name] = table
 
     def compact(self, name: str) -> None:
-        """Merge the folders that appends have piled up in a table, or in any partition of it.
-
-        Only folders that were merged equally often are merged again, so that each row is rewritten a logarithmic
-        number of times however long the table grows.
-        """
-        table = self._tables[name]
-        for merges in count():
-            places = {folder: folder.partition("/") for folder in table.folders}
-            peers = {folder: inner for folder, (write, _, inner) in places.items() if write.count(_MERGED) == merges}
-            piles = Counter(peers.values())
-            crowded = {folder for folder, inner in peers.items() if piles[inner] > MAX_APPENDS}
-            if not crowded:
-                return
-            rows = self._read(name, [f"{self.root}/{name}/{folder}" for folder in crowded])
-            rows = rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
-            merged = self._write_addition(name, rows, table.partition_by, _MERGED * (merges + 1))
+        """Rewrite as one the small folders of a table, or of any partition, that has too many of them."""
+        table, partitions = self._tables[name], defaultdict(list)
+        for folder in table.folders:
+            partitions[folder.partition("/")[2]].append(folder)
+        fragments = [folder for folders in partitions.values() for folder in self._fragments(name, folders)]
+        if fragments:
+            rows = self._read(name, [f"{self.root}/{name}/{folder}" for folder in fragments])
+            if not table.sorted_by:
+                rows = rows.hint("rebalance", *filter(None, [table.partition_by]))
+            merged = self._write_addition(name, rows, table.partition_by, table.sorted_by)
             with self.transaction():
-                table.folders = merged.folders + [folder for folder in table.folders if folder not in crowded]
+                table.folders = merged.folders + [folder for folder in table.folders if folder not in fragments]
 
     def save(self, name: str, write_to: Callable[[str], object]) -> None:
         """Let `write_to` fill a fresh folder that takes the place of `name`, for instance with a model."""
@@ -182,15 +196,25 @@ class Store:
             rows = rows.withColumn(table.partition_by, F.coalesce(table.partition_by, F.lit("")))
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str, mark: str = "") -> _Table:
-        folder = self._fresh_folder() + mark
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    def _fragments(self, name: str, folders: list[str]) -> list[str]:
+        if len(folders) > MAX_APPENDS:
+            sizes = {folder: Location(self.spark, f"{self.root}/{name}/{folder}").size() for folder in folders}
+            folders = [folder for folder in folders if sizes[folder] < FULL_FOLDER_BYTES]
+        return folders if len(folders) > MAX_APPENDS else []
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str, **options: Any) -> _Table:
+        folder = self._fresh_folder()
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options)
         writer.save(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
         return _Table([folder], rows.schema.jsonValue()["fields"], file_format, partition_by)
 
-    def _write_addition(self, name: str, rows: DataFrame, partition_by: str | None, mark: str = "") -> _Table:
+    def _write_addition(self, name: str, rows: DataFrame, partition_by: str | None, sorted_by: Sequence[str]) -> _Table:
         """Write Parquet and list each partition as a folder of its own, so that it can be read or replaced alone."""
-        table = self._write(name, rows, partition_by, "parquet", mark)
+        if sorted_by:
+            table = self._write(name, rows.orderBy(*sorted_by), partition_by, "parquet", **_SKIPPABLE)
+        else:
+            table = self._write(name, rows, partition_by, "parquet")
+        table.sorted_by = list(sorted_by)
         if partition_by:
             (write,) = table.folders
             partitions = [entry for entry in self._list(f"{name}/{write}") if entry.startswith(f"{partition_by}=")]
@@ -209,9 +233,13 @@ class Store:
         self.version: int = newest.get("version", 0)
         self.notes: dict[str, Any] = newest.get("notes", {})
         self._tables = {name: _Table(**entry) for name, entry in newest.get("tables", {}).items()}
+        self._committed = self._state()
+
+    def _state(self) -> str:
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        return json.dumps({"version": self.version, "notes": self.notes, "tables": tables}, indent=1)
 
     def _commit(self) -> None:
         self.version += 1
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        commit = json.dumps({"version": self.version, "notes": self.notes, "tables": tables}, indent=1)
-        Location(self.spark, f"{self.root}/_commits/{self.version:010d}.json").create_text(commit)
+        self._committed = self._state()
+        Location(self.spark, f"{self.root}/_commits/{self.version:010d}.json").create_text(self._committed)

@@ -7,35 +7,44 @@ from pyspark.sql import functions as F
 
 from changetrail.analytics.feed_quality import daily_counts
 from changetrail.analytics.field_history import EDIT_ORDER, FIELD, dated_edits
+from changetrail.functions.aggregates import bag_digest
 from changetrail.operators.cleaning import EDIT_IDENTITY, ROW_KEY, clean_feed, meaningful_edits, with_action_time
 from changetrail.operators.keys import enrich
 from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS, TABLE_SCHEMAS
 from changetrail.settings import Cleaning
+from changetrail.storage.derived import Derivation
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
-from changetrail.streaming.ledger import admit_unseen, month_shelf
+from changetrail.streaming.ledger import admit_unseen, time_locator
 from changetrail.streaming.runner import Stream
 
 _FEED_SCHEMA = TABLE_SCHEMAS["raw_changes"]
 
 
 def history_stream(lookup: DataFrame, store: Store, cleaning: Cleaning = Cleaning()) -> Stream:
-    """Clean and enrich the feed, and append each edit to `history` the first time that it arrives."""
+    """Clean and enrich the feed, and append each edit to `history` the first time that it arrives.
+
+    What arrives is kept in `feed`. A start with other settings or another lookup first makes the history anew from it.
+    """
     lookup, identity = materialize(lookup), [*EDIT_IDENTITY, *QUOTE_COLUMNS]
+    (digest,) = lookup.select(bag_digest(F.to_json(F.struct("transaction_id", *QUOTE_COLUMNS))).cast("string")).first()
 
     def publish(feed: DataFrame) -> None:
         edits = enrich(meaningful_edits(clean_feed(feed, cleaning), cleaning), lookup).select(identity)
-        new = admit_unseen(store, "seen_edits", edits, identity, month_shelf("strict_ts"))
-        store.append("history", with_action_time(new).select(*HISTORY_COLUMNS))
+        locator = time_locator(F.col("action_ts"), undated=F.col("quote_number"))
+        new = admit_unseen(store, "seen_edits", with_action_time(edits), identity, locator)
+        store.append("history", new.select(*HISTORY_COLUMNS))
 
-    return Stream(store, _FEED_SCHEMA, publish)
+    settings = {**cleaning.rules, "lookup_digest": digest}
+    return Stream.deriving(Derivation(store, "feed", ["history", "seen_edits"], settings, publish), _FEED_SCHEMA)
 
 
 def daily_counts_stream(store: Store, late_after_hours: int = 24) -> Stream:
     """Keep the small table `daily_counts` current. A late row raises the counts of its own day, however old."""
 
     def publish(feed: DataFrame) -> None:
-        new = admit_unseen(store, "seen_rows", feed, ROW_KEY, month_shelf("received_at"))
+        locator = time_locator(F.col("received_at"), undated=F.col("transaction_id"))
+        new = admit_unseen(store, "seen_rows", feed, ROW_KEY, locator)
         counts = daily_counts(new, late_after_hours)
         if "daily_counts" in store:
             counts = counts.unionByName(store.read("daily_counts"))
@@ -55,7 +64,8 @@ def current_values_stream(store: Store, cleaning: Cleaning = Cleaning()) -> Stre
     """Upsert each field's latest value into `current_values`; read it with `read_current_values`.
 
     A batch touches few of the stored fields, so it writes only its own rows, and the latest edit of a
-    field wins when the table is read. Now and then the table is rewritten without the losers.
+    field wins when the table is read. Now and then the table is rewritten without the losers. What arrives is
+    kept in `feed`, from which a start with other settings makes the table anew.
     """
 
     def upsert(feed: DataFrame) -> None:
@@ -65,7 +75,7 @@ def current_values_stream(store: Store, cleaning: Cleaning = Cleaning()) -> Stre
         if store.is_fragmented("current_values"):
             store.replace("current_values", read_current_values(store))
 
-    return Stream(store, _FEED_SCHEMA, upsert)
+    return Stream.deriving(Derivation(store, "feed", ["current_values"], cleaning.cell_rules, upsert), _FEED_SCHEMA)
 
 
 def read_current_values(store: Store) -> DataFrame:

@@ -10,7 +10,7 @@ from changetrail.operators.pages import COPY, PAGE_EDIT, parse_pages
 from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.settings import Cleaning
 from changetrail.storage.store import Store
-from changetrail.streaming.ledger import admit_unseen, hashed_shelf
+from changetrail.streaming.ledger import admit_unseen
 from changetrail.streaming.runner import Stream
 
 
@@ -20,7 +20,7 @@ def refetch_stream(store: Store, cleaning: Cleaning = Cleaning()) -> Stream:
 
 
 def _unseen_edits(edits: DataFrame, store: Store) -> DataFrame:
-    return admit_unseen(store, "seen_edits", edits, PAGE_EDIT, hashed_shelf("file_name"))
+    return admit_unseen(store, "seen_edits", edits, PAGE_EDIT, F.col("file_name"))
 
 
 def new_edits_stream(saved_pages: DataFrame, store: Store) -> Stream:

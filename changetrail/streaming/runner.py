@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
 from changetrail.functions.dates import epoch_seconds
+from changetrail.storage.derived import Derivation
 from changetrail.storage.filesystem import Location, existing_uri
 from changetrail.storage.scratch import materialize, scratch_scope
 from changetrail.storage.store import Store
@@ -34,21 +35,30 @@ class Stream:
     """Rows of `schema` go batch by batch to `publish`, which keeps whatever it must remember in the store.
 
     The stream saves its position in the store's folder and resumes from there, so a store belongs to one
-    stream and one landing folder.
+    stream and one landing folder. `prepare` runs at every start, whether or not anything has arrived.
     """
 
     store: Store
     schema: str
     publish: Callable[[DataFrame], object]
+    prepare: Callable[[], object] | None = None
+
+    @classmethod
+    def deriving(cls, derivation: Derivation, schema: str) -> Stream:
+        """A stream that keeps what arrives, and replays it when it is started under other settings."""
+        return cls(derivation.store, schema, derivation.add, derivation.adopt_settings)
 
     def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Take in the new files of `landing`, oldest first. With `every`, such as '5 minutes', keep looking."""
-        spark = self.store.spark
+        spark, landing = self.store.spark, existing_uri(self.store.spark, landing)
+        if self.prepare:
+            with scratch_scope():
+                self.prepare()
         # By default Spark passes over a new file whose modification time is a week behind the newest.
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.parquet(existing_uri(spark, landing)).writeStream.foreachBatch(self._publish_once)
+        writer = reader.parquet(landing).writeStream.foreachBatch(self._publish_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.store.root}/_progress").start()
 

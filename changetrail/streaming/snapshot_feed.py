@@ -16,14 +16,15 @@ from changetrail.jobs.archive import archive_exports
 from changetrail.jobs.comparison import invalid_exports
 from changetrail.jobs.current_state import merge_snapshots
 from changetrail.jobs.reporting import report_problems
-from changetrail.operators.changelog import build_changelog
 from changetrail.operators.ordered import with_previous
+from changetrail.operators.pair_changes import compare_pairs, quote_states
+from changetrail.operators.rows import local_table
 from changetrail.operators.sheets import FILE_KEY, workbook_manifest
-from changetrail.operators.snapshots import Snapshots, check_headers
+from changetrail.operators.snapshots import check_headers, clean_lines
 from changetrail.schemas import TABLE_SCHEMAS
 from changetrail.sources.workbooks import decode_workbooks
 from changetrail.storage.store import Store
-from changetrail.streaming.ledger import admit_unseen, hashed_shelf
+from changetrail.streaming.ledger import admit_unseen
 from changetrail.streaming.runner import Stream
 
 
@@ -31,21 +32,29 @@ def update_changelog(exports: DataFrame, lines: DataFrame, store: Store) -> None
     """Archive a batch of finished exports and bring `changelog`, stored by `ts2`, up to date.
 
     Only the pairs that a new snapshot is part of are compared, and only their folders are read. A late
-    snapshot thereby replaces the changes of its successor, even with none.
+    snapshot thereby replaces the changes of its successor, even with none. Each valid snapshot is reduced once to
+    its `states`, by whose digests the lines of unchanged quotes are passed over.
     """
     with store.transaction():
-        new_ids = archive_exports(exports, lines, store)
+        new_ids = set(archive_exports(exports, lines, store))
         if not new_ids and "changelog" in store:
             return
         archived = store.read("exports")
-        is_valid = dict(check_headers(archived).select("snapshot_id", "is_valid").collect())
-        if "skipped" not in store or not all(map(is_valid.get, new_ids)):
+        valid = check_headers(archived).where("is_valid")
+        has_status = dict(valid.select("snapshot_id", "has_status").collect())
+        if "skipped" not in store or not has_status.keys() >= new_ids:
             report_problems(store, "skipped", invalid_exports(archived))
-
-        affected = [pair for pair in pairwise(sorted(filter(is_valid.get, is_valid))) if set(pair) & set(new_ids)]
-        rewritten = {ts2 for _, ts2 in affected}
-        neighbours = store.read("lines", rewritten | {ts1 for ts1, _ in affected})
-        changes = build_changelog(Snapshots.from_exports(neighbours, archived)).where(F.col("ts2").isin(rewritten))
+        new_states = quote_states(clean_lines(store.read("lines", new_ids & has_status.keys())))
+        store.append("states", new_states.hint("rebalance", "snapshot_id"), partition_by="snapshot_id")
+
+        affected = [pair for pair in pairwise(sorted(has_status)) if new_ids.intersection(pair)]
+        rewritten, needed = {ts2 for _, ts2 in affected}, {label for pair in affected for label in pair}
+        pairs = [(ts1, ts2, has_status[ts1] and has_status[ts2]) for ts1, ts2 in affected]
+        changes = compare_pairs(
+            local_table(store.spark, pairs, "ts1 string, ts2 string, has_status boolean"),
+            store.read("states", needed),
+            clean_lines(store.read("lines", needed)),
+        )
         store.append("changelog", changes.hint("rebalance", "ts2"), partition_by="ts2", replacing=rewritten)
 
 
@@ -64,7 +73,7 @@ def workbook_stream(store: Store) -> Stream:
 
     def publish(files: DataFrame) -> None:
         entries = workbook_manifest(decode_workbooks(files.select(*FILE_KEY, "content"), with_rows=False))
-        store.append("manifest", admit_unseen(store, "seen_files", entries, FILE_KEY, hashed_shelf("file_name")))
+        store.append("manifest", admit_unseen(store, "seen_files", entries, FILE_KEY, F.col("file_name")))
 
     return Stream(store, TABLE_SCHEMAS["archive_files"], publish)
 

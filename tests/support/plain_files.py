@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
+from itertools import groupby, pairwise
 from xml.dom import minidom
 
 from changetrail.schemas import KEY_HEADERS
@@ -159,6 +159,30 @@ class FileResults:
     def snapshot_changelog_from_files(self) -> list[tuple]:
         return _changelog(self.valid, CORE)
 
+    def publish_collapsed_sheets(self) -> list[tuple]:
+        rows = []
+        for site, sheets in groupby(self.valid, lambda sheet: sheet.site):
+            sheets = list(sheets)
+            header = list(dict.fromkeys(REQUIRED + [name for sheet in sheets for name in sheet.names()]))
+            lines = [header]
+            for sheet in sheets:
+                quotes = sheet.quotes(CORE)
+                further = [sheet.quotes([*REQUIRED, name]) for name in header[len(REQUIRED) :]]
+                for key in sorted(quotes, key=lambda key: [(value is None, value) for value in key]):
+                    cells = *key, "{%s}" % ", ".join(sorted(quotes[key][0])), *(column[key][1] for column in further)
+                    lines.append(["" if cell is None else str(cell) for cell in cells])
+            rows += [(site, seq, cells) for seq, cells in enumerate(lines)]
+        return rows
+
+    def withdraw_broken_exports(self) -> list[tuple]:
+        filled, broken = [sheet for sheet in self.valid if sheet.rows], []
+        for before, sheet, after in zip(filled, filled[1:], filled[2:]):
+            shared = before.quotes(CORE).keys() & after.quotes(CORE).keys()
+            if before.site == after.site and 2 * len(shared - sheet.quotes(CORE).keys()) > len(shared):
+                broken.append(sheet)
+        old, mended = (set(_changelog(sheets, CORE)) for sheets in (self.valid, [s for s in filled if s not in broken]))
+        return [(*row, "withdrawn" if row in old else "inserted") for row in old ^ mended]
+
     def stream_workbook_headers(self) -> list[tuple]:
         rows = []
         for older, newer in _neighbours(sheet for sheet in self.archived if sheet.header is not None):

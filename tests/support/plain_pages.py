@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, cached_property
 from html.parser import HTMLParser
+from itertools import groupby
 from xml.etree.ElementTree import Element, SubElement
 
 from tests.support.builders import GRID_HEADER, read_rows
@@ -71,15 +72,16 @@ class Table:
         return following.get(label) if self.kind == "action" else None
 
 
-def _texts(cells: Iterable[Element], for_export: bool = False) -> list[str | None]:
+def _texts(cells: Iterable[Element], for_export: bool = False, wider: bool = False) -> list[str | None]:
     backslash = r"\\(?=[<>])" if for_export else r"\\(?=&[lg]t;)"
     texts = [re.sub(backslash, "", re.sub(r"\s+", " ", "".join(cell.itertext())).strip()) for cell in cells]
-    return [None if re.fullmatch("|_-nothing-_|- nothing -|—|–", text) else text for text in texts]
+    placeholders = "|_-nothing-_|- nothing -|—|–" + "|NULL|-" * wider
+    return [None if re.fullmatch(placeholders, text) else text for text in texts]
 
 
-def tables_of(root: Element, for_export: bool = False) -> Iterator[Table]:
+def tables_of(root: Element, for_export: bool = False, wider: bool = False) -> Iterator[Table]:
     for seq, element in enumerate((table for table in below(root, "table") if below(table, "tr")), start=1):
-        joined = " ".join(text or "" for text in _texts(below(element, "td", "th"), for_export))
+        joined = " ".join(text or "" for text in _texts(below(element, "td", "th"), for_export, wider))
         inner = (*below(element, "table"), Element(""))[0]
         kinds = {
             "action": all(label in joined for label in ("User:", "Action Date:")),
@@ -87,14 +89,14 @@ def tables_of(root: Element, for_export: bool = False) -> Iterator[Table]:
             "other": True,
         }
         kind = next(name for name, applies in kinds.items() if applies)
-        rows = [(*_texts(below(row, "td"), for_export), None, None, None)[:3] for row in below(inner, "tr")]
+        rows = [(*_texts(below(row, "td"), for_export, wider), None, None, None)[:3] for row in below(inner, "tr")]
         edits = list(filter(any, rows[1:])) if kind == "changes" else []
-        yield Table(element, seq, kind, list(filter(None, _texts(below(element, "td"), for_export))), edits)
+        yield Table(element, seq, kind, list(filter(None, _texts(below(element, "td"), for_export, wider))), edits)
 
 
-def dated_tables(content: bytes, for_export: bool = False) -> Iterator[tuple[Table, str | None]]:
+def dated_tables(content: bytes, for_export: bool = False, wider: bool = False) -> Iterator[tuple[Table, str | None]]:
     dates = [None]
-    for table in tables_of(document(content), for_export):
+    for table in tables_of(document(content), for_export, wider):
         resets = for_export and table.kind == "action" and "Action Date:" in table.data_texts
         if resets or table.after("Action Date:"):
             dates.append(table.after("Action Date:"))
@@ -102,19 +104,20 @@ def dated_tables(content: bytes, for_export: bool = False) -> Iterator[tuple[Tab
 
 
 @cache
-def page_rows(name: str, content: bytes, for_export: bool = False) -> list[tuple]:
+def page_rows(name: str, content: bytes, for_export: bool = False, wider: bool = False) -> list[tuple]:
     def shown(value: str | None) -> str | None:
-        return value if for_export or len(value or "") <= 50 else f"{value:.38}…[TRUNCATED]"
+        longest, kept = (80, 68) if wider else (50, 38)
+        return value if for_export or len(value or "") <= longest else f"{value[:kept]}…[TRUNCATED]"
 
     forms = STRICT_FORMS[:3] if for_export else STRICT_FORMS
-    edits = [(date, *edit) for table, date in dated_tables(content, for_export) for edit in table.edits]
+    edits = [(date, *edit) for table, date in dated_tables(content, for_export, wider) for edit in table.edits]
     return [
         (name, name.rpartition(".")[0], seq, date, read_time(date, forms), attribute, shown(old), shown(new))
         for seq, (date, attribute, old, new) in enumerate(edits, start=1)
     ]
 
 
-def history_of(changes: Iterable[tuple], lookup: dict[str, tuple]) -> list[tuple]:
+def history_of(changes: Iterable[tuple], lookup: dict[str, tuple], wider: bool = False) -> list[tuple]:
     """The change history of (transaction, date text, attribute, original value, new value) rows."""
 
     def has(pattern: str, value: str | None) -> bool:
@@ -123,9 +126,9 @@ def history_of(changes: Iterable[tuple], lookup: dict[str, tuple]) -> list[tuple
     def split(value: str | None) -> tuple:
         return (float(value) + 0.0, None) if has(r"^-?\d+(\.\d+)?$", value) else (None, value)
 
-    edits = set()
+    edits, noise = set(), "^$|-nothing-|leaveValueUnchanged|revertToDefault" + "|recalc" * wider
     for transaction, date, attribute, old, new in changes:
-        is_noise = all(has("^$|-nothing-|leaveValueUnchanged|revertToDefault", value) for value in (old, new))
+        is_noise = all(has(noise, value) for value in (old, new))
         is_default = has("nothing", old) and has(r"^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$", new) and not float(new)
         if transaction in lookup and not is_noise and not is_default:
             when = read_time(date, STRICT_FORMS) or date
@@ -133,8 +136,9 @@ def history_of(changes: Iterable[tuple], lookup: dict[str, tuple]) -> list[tuple
     return [(date if isinstance(date, datetime) else read_time(date, OTHER_FORMS), *rest) for date, *rest in edits]
 
 
-def page_changes(pages: dict[str, bytes]) -> list[tuple]:
-    return [(row[1], row[3], *row[5:]) for name, content in pages.items() for row in page_rows(name, content)]
+def page_changes(pages: dict[str, bytes], wider: bool = False) -> list[tuple]:
+    rows = (row for name, content in pages.items() for row in page_rows(name, content, False, wider))
+    return [(row[1], row[3], *row[5:]) for row in rows]
 
 
 def _is_page(name: str) -> bool:
@@ -232,6 +236,27 @@ class PageResults:
         copies = sorted(self.saved + [fetch[1:] for fetch in self.fetches], key=lambda copy: copy[1])
         return history_of(page_changes({name: content for name, _, content in copies}), self.lookup)
 
+    def _history_known_before(self, moment: datetime, wider: bool) -> list[tuple]:
+        reports = sorted((at, name) for name, at in read_rows(self.data_dir, "key_reports") if at < moment)
+        rows = [row for row in read_rows(self.data_dir, "key_report_rows") if reports and row[0] == reports[-1][1]]
+        tracked = [row for row in rows if row[2] in (("Sales", "Service") if wider else ("Sales",))]
+        lookup = {(row[3] or "").strip(): row[4:] for row in sorted(tracked, key=lambda row: row[1])}
+        lookup.pop("", None)
+        copies = sorted(self.saved + [fetch[1:] for fetch in self.fetches], key=lambda copy: copy[1])
+        pages = {name: content for name, saved_at, content in copies if saved_at < moment}
+        return history_of(page_changes(pages, wider), lookup, wider)
+
+    def recurring_audit(self, earlier_runs: tuple = (datetime(2024, 6, 4), datetime(2024, 6, 18))) -> list[tuple]:
+        moments = [*earlier_runs, datetime.max]
+        histories = {run: Counter(self._history_known_before(at, run > 1)) for run, at in enumerate(moments, start=1)}
+        rows = []
+        for row in set().union(*histories.values()):
+            for copies, runs in groupby(histories, lambda run: histories[run][row]):
+                runs = list(runs)
+                if copies:
+                    rows.append((*row, copies, runs[0], runs[-1] + 1 if runs[-1] < len(moments) else None))
+        return rows
+
     def stream_new_page_changes(self) -> list[tuple]:
         first_shown = {(row[0], row[3], *row[5:]): None for row in self.parse_change_history()}
         for fetch_id, name, saved_at, content in self.fetches:

@@ -18,6 +18,7 @@ from tests.support.compare import assert_same_rows
 
 FILES = {
     "pages/1.htm": page(["Price", "1", "2"], ["Tax", "-nothing-", "0"]),
+    "pages.manifest": b"pages/1.htm\n",
     "downloads/north/keys.xlsx": workbook(list(KEY_HEADERS.values()), ["Sales", 1, "Q7", "ann", "O1", 1]),
     "downloads/north/keys.zip": zipped({"keys.csv": "Quote Number\nQ8\n"}),
     "archive/1.xlsx": workbook([*FULL_HEADER[:4], "Colour"], ["Q1", "O1", 1, "A", "red"]),
@@ -28,6 +29,8 @@ FILES = {
 COMMANDS = [
     ("history --pages {}/pages --key-tables {}/tables", "history", "attribute", ["Price"]),
     ("site-histories --pages {}/pages --downloads {}/downloads", "history", "quote_number", ["Q7"]),
+    ("history --pages {}/pages.manifest --key-tables {}/tables", "history", "attribute", ["Price"]),
+    ("collapsed-sheets --workbooks {}/archive", "skipped", "file_name", []),
     ("parse-pages --pages {}/pages", "changes", "attribute", ["Price", "Tax"]),
     ("export-pages --pages {}/pages", "run000001_pages", "row_count", [2]),
     ("compare-workbooks --workbooks {}/archive", "collapsed", "other_cells", ['{"Colour":"red"}', None]),
@@ -71,6 +74,18 @@ def test_a_download_that_is_overwritten_week_by_week_becomes_a_changelog(spark,
     assert_same_rows(changelog.select("change_type", "part_number"), [("Added", "B"), ("Removed", "A")])
 
 
+def test_an_audit_takes_pages_and_reports_in_separate_runs(spark, folder, tmp_path):
+    for arguments in (["--pages", f"{folder}/pages"], ["--key-tables", f"{folder}/tables"]):
+        assert main(["audit", *arguments, "--output", str(tmp_path)]) == 0
+    assert [run["gained"] for run in Store(spark, str(tmp_path)).notes["runs"]] == [0, 1]
+
+
+def test_a_stored_archive_without_broken_exports_needs_no_correction(spark, folder, tmp_path):
+    assert main(["store-workbooks", "--workbooks", f"{folder}/archive", "--output", str(tmp_path)]) == 0
+    assert main(["withdraw-exports", "--max-missing-share", "0.25", "--output", str(tmp_path)]) == 0
+    assert [Store(spark, str(tmp_path)).read(table).count() for table in ("corrections", "changelog")] == [0, 2]
+
+
 def test_a_query_without_output_shows_its_rows(spark, folder, capsys):
     assert main(["run", "most_edited_quotes", "--data-dir", f"{folder}/tables", "--per-owner", "1"]) == 0
     assert "|ann  |1   |Q1 " in capsys.readouterr().out

@@ -14,7 +14,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from changetrail.errors import MissingInputError, NoValidSnapshotError
-from changetrail.jobs import archive, comparison, current_state, history, landing, page_export, page_refresh
+from changetrail.jobs import (
+    archive,
+    comparison,
+    current_state,
+    history,
+    landing,
+    page_export,
+    page_refresh,
+    stored_history,
+)
 from changetrail.operators.keys import build_lookup
 from changetrail.operators.sheets import widen_site
 from changetrail.schemas import HISTORY_COLUMNS, KEY_HEADERS
@@ -258,7 +267,7 @@ class TestPageRefresh:
 
         def refresh(*fetches):
             page_refresh.apply_refetches(frame(spark, "page_refetches", fetches), store)
-            page_refresh.publish_history(lookup, store)
+            stored_history.publish_history(lookup, store)
             return sorted(attribute for (attribute,) in rows_of(store.read("history"), "attribute"))
 
         monkeypatch.setattr(store_module, "MAX_APPENDS", max_appends)

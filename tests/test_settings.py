@@ -38,6 +38,51 @@ def test_batch_refresh_and_stream_agree_under_other_settings(spark, tmp_path):
             assert_same_rows(result_of(job), expected)
 
 
+def test_stored_results_adopt_other_settings_and_return_to_the_usual_ones(spark, tmp_path):
+    both = tables("Service")
+    both["key_report_rows"].insert(0, ("report", 0, "Sales", "1", "Q0"))
+    data_dir = write_tables(tmp_path / "in", both)
+    jobs = [incremental.refresh_change_history, incremental.stream_change_history, incremental.restate_history]
+    usual = [(*edit, "Q0") for edit in EDITS]
+    other = [("Price", "a", "b", "Q1"), ("Tax", None, "c", "Q1"), ("Note", "d", "ee…[TRUNCATED]", "Q1")]
+
+    def run(job):
+        output, histories = f"{tmp_path}/{job.__name__}", []
+        for cleaning in (Cleaning(), CLEANING, Cleaning()):
+            job(spark, data_dir, output, cleaning=cleaning)
+            histories.append(rows_of(Store(spark, output).read("history"), *SHOWN, "quote_number"))
+        return histories
+
+    with side_by_side(run, {(job,): (job,) for job in jobs}) as result_of:
+        for job in jobs:
+            for history, expected in zip(result_of(job), (usual, other, usual), strict=True):
+                assert_same_rows(history, expected)
+
+
+def test_a_stopped_replay_leaves_a_stream_as_it_was_and_later_batches_follow_the_new_rules(
+    spark, tmp_path, stop_at_commit
+):
+    given, output = tables("Sales"), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", given)
+    before = rows_of(incremental.stream_change_history(spark, data_dir, output))
+    with stop_at_commit():
+        incremental.stream_change_history(spark, data_dir, output, cleaning=CLEANING)
+    assert_same_rows(Store(spark, output).read("history"), before)
+
+    given["raw_changes"] += [feed_row(8, "Note", "d", "ee" + "f" * 30), feed_row(9, "Terms", "NULL", "net")]
+    given["key_report_rows"] = [("report", 1, "Sales", "1", "Q2")]
+    later_dir = write_tables(tmp_path / "later", given)
+    streamed = incremental.stream_change_history(spark, later_dir, output, cleaning=CLEANING)
+    assert_same_rows(streamed, feed.clean_changes(spark, later_dir, cleaning=CLEANING))
+
+
+def test_current_values_adopt_other_settings(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in", tables("Sales")), str(tmp_path / "out")
+    incremental.stream_current_values(spark, data_dir, output)
+    values = incremental.stream_current_values(spark, data_dir, output, cleaning=CLEANING)
+    assert dict(rows_of(values, "attribute", "value_text")) == {"Price": "b", "Tax": "c", "Note": "ee…[TRUNCATED]"}
+
+
 def test_recleaning_lists_the_rows_that_come_and_go(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "in", tables("Sales")), str(tmp_path / "out")
     gone = [("Total", "Recalc 1", "recalc 2"), ("Tax", "NULL", "c"), ("Note", "d", "e" * 30)]
@@ -49,6 +94,9 @@ def test_recleaning_lists_the_rows_that_come_and_go(spark, tmp_path):
     )
     assert_same_rows(Store(spark, output).read("feed_history").select(*SHOWN), [*new, ("Price", "a", "b")])
 
+    back = feed.reclean_history(spark, data_dir, output, Cleaning()).where("source = 'feed'")
+    assert_same_rows(back.select(*SHOWN, "new_count", "old_count"), changes)
+
 
 def test_a_status_under_another_header_gives_events_and_its_absence_a_warning(spark, tmp_path, caplog):
     books = {"1.xlsx": ("Quote Status", "Draft"), "2.xlsx": ("Quote Status", "Won"), "3.xlsx": ("Status", "Lost")}

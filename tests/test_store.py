@@ -75,16 +75,24 @@ def test_a_later_append_may_bring_new_columns(spark, store):
 
 
 @pytest.mark.parametrize("partition_by", [None, "label"])
-def test_compacting_keeps_the_rows_and_leaves_larger_folders_alone(spark, store, monkeypatch, partition_by):
+def test_compacting_keeps_the_rows_and_leaves_full_folders_alone(spark, store, monkeypatch, partition_by):
     monkeypatch.setattr(store_module, "MAX_APPENDS", 1)
-    rows, folders = [("a/b-merged", number) for number in (1, 1, 2, 3)], []
-    for row in rows:
-        store.append("table", frame(spark, "label string, number bigint", [row]), partition_by)
+    monkeypatch.setattr(store_module, "FULL_FOLDER_BYTES", 20_000)
+    batches, folders = [[("a/b", number) for number in numbers] for numbers in (range(10_000), [1], [1], [2])], []
+    for batch in batches:
+        store.append("table", frame(spark, "label string, number bigint", batch), partition_by)
         store.compact("table")
         folders.append(set(store.folders("table")))
 
-    assert list(map(len, folders)) == [1, 1, 2, 1] and folders[1] < folders[2]
-    assert_same_rows(Store(spark, store.root).read("table"), rows)
+    assert list(map(len, folders)) == [1, 2, 2, 2] and folders[0] < folders[3]
+    assert_same_rows(Store(spark, store.root).read("table"), sum(batches, []))
+
+
+def test_a_transaction_without_changes_makes_no_commit(spark, store):
+    store.replace("table", texts(spark, "a"))
+    with store.transaction():
+        store.drop("another")
+    assert store.version == Store(spark, store.root).version == 1
 
 
 def test_compacting_spares_quiet_partitions_and_survives_a_stop(spark, store, monkeypatch, stop_at_commit):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import time
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -147,5 +146,4 @@ def test_a_stream_compacts_its_output_and_its_seen_keys(spark, store, messy_dir,
     assert_same_rows(history, expected_rows(messy_dir, "stream_change_history"))
 
     published = store_module.Store(spark, store.root)
-    shelves = Counter(folder.rpartition("/")[2] for folder in published.folders("seen_edits"))
-    assert len(published.folders("history")) == 1 and max(shelves.values()) <= 2
+    assert [len(published.folders(table)) for table in ("history", "seen_edits", "feed")] == [1, 1, 1]
