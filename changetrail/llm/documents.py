@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changetrail.functions.text import column_named
 from changetrail.session import temporary_settings
-from changetrail.storage.scratch import materialize
+from changetrail.storage.scratch import materialize, scratch_folder, scratch_scope
 
 KEY = ["doc_key", "text_key"]
 
@@ -66,10 +68,17 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpacked(rows, **{name: F.col("result")[name] for name in rows.schema["result"].dataType.names})
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files that led to them.
 
-    A job made of such steps needs the disk of its largest step only, and a lost executor costs it one step.
+    A lost executor costs a job made of such steps only one of them.
     """
     with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        return materialize(rows, folder)
+
+
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and remove the tables that it staged on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return staged(build(), folder)

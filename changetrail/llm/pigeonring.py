@@ -19,8 +19,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changetrail.llm.documents import staged
+from changetrail.llm.documents import staged, staged_result
 from changetrail.llm.lookups import salted_lookup
+from changetrail.operators.rows import local_table
 
 BITS = 64
 
@@ -65,10 +66,10 @@ def _signed(bits: int) -> int:
 
 def _chain_table(spark: SparkSession, ring: Ring, agreed_masks: Collection[int]) -> DataFrame:
     """The chains for each mask, numbered. Their number follows from the ring alone, whatever the data."""
-    key_length = ring.budgets.count(0)
-    chains = [(agreed, masks[key_length - 1], masks) for agreed in agreed_masks for masks in ring.chains(agreed)]
-    rows = [(number, *chain) for number, chain in enumerate(chains)]
-    return F.broadcast(spark.createDataFrame(rows, "chain int, agreed long, key_mask long, masks array<long>"))
+    key = ring.budgets.count(0) - 1
+    chains = [(agreed, *chain) for agreed in agreed_masks for chain in enumerate(ring.chains(agreed))]
+    rows = [(number, agreed, start, masks[key], masks) for number, (agreed, start, masks) in enumerate(chains)]
+    return F.broadcast(local_table(spark, rows, "chain int, agreed long, start int, key_mask long, masks array<long>"))
 
 
 def _within_budgets(ring: Ring) -> Column:
@@ -88,7 +89,8 @@ def _links_by_depth(fingerprints: DataFrame, ring: Ring) -> Iterator[DataFrame]:
     while agreed_masks:
         chains = _chain_table(members.sparkSession, ring, agreed_masks)
         key = F.col("fingerprint").bitwiseAND(F.col("key_mask")).alias("key")
-        dealt = members.join(chains, "agreed").select("fingerprint", "chain", key)
+        starts = members.withColumn("start", F.explode(F.lit(list(range(ring.size)))))
+        dealt = starts.join(chains, ["agreed", "start"]).select("fingerprint", "chain", key)
         shared = staged(dealt.groupBy(*bucket).count().where("count > 1"))
         sized = staged(salted_lookup(dealt, shared, bucket, F.col("fingerprint"))).join(chains, "chain")
 
@@ -103,4 +105,5 @@ def _links_by_depth(fingerprints: DataFrame, ring: Ring) -> Iterator[DataFrame]:
 
 def hamming_links(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:
     """Every pair `fingerprint` < `other` within the ring's distance, once, from one column of distinct longs."""
-    return staged(reduce(DataFrame.union, _links_by_depth(fingerprints.toDF("fingerprint"), ring)).distinct())
+    by_depth = _links_by_depth(fingerprints.toDF("fingerprint"), ring)
+    return staged_result(fingerprints.sparkSession, lambda: reduce(DataFrame.union, by_depth).distinct())
