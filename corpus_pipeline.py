@@ -2,15 +2,18 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. Its
 result is written as Parquet and read again, so a lost executor never sets the job back further than one stage.
+The tables that a stage writes on its way are removed when it ends.
 The operators' docstrings say what becomes of nulls, empty texts, ties and repeated rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changetrail.llm import curriculum, decontamination, language_id, near_duplicates, sharding
-from changetrail.llm.documents import staged
+from changetrail.llm.documents import staged_result
 from changetrail.llm.queries import SOURCE_SCHEDULES, corpus_table
 from changetrail.sources.tables import use_all_cores
 
@@ -53,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training rows made from the `documents` table. Reading them by `shard` and `slot` follows the curriculum."""
     docs = use_all_cores(corpus_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
