@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changetrail.llm.arrays import offsets_of, ranges
+from changetrail.functions.arrays import let
+from changetrail.llm.arrays import mix, offsets_of, ranges
 from changetrail.llm.batches import binary_array, text_function, utf8
 from changetrail.llm.documents import text_or_empty, with_fields
 from changetrail.llm.prefix_hashes import BASES, PrefixHashes
@@ -22,45 +23,72 @@ from changetrail.llm.prefix_sums import binary_search
 # The prefix lengths that a fingerprint records: 1 to 8, then four for each doubling.
 LADDER = sorted({step << shift for step in range(1, 8) for shift in range(29)})
 
+# The sketch of a text has this many bins, into which its spans of this length are hashed.
+SKETCH_BINS = 64
+SPAN_LENGTH = 16
+
 _DIGITS = 8
-_HEAD_FIELDS = 1 + len(BASES)
+_WHOLE_FIELDS = 1 + len(BASES)
+_HEAD_FIELDS = _WHOLE_FIELDS + SKETCH_BINS
+_EMPTY_BIN = 2**32 - 1
 
 
 def _readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _indexed(texts: pa.Array) -> tuple[PrefixHashes, np.ndarray, np.ndarray]:
-    """The prefix hashes of texts laid end to end, and each text's start and length."""
-    code_points = np.frombuffer(str(utf8(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts laid end to end, and each text's start and length."""
     lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-    return PrefixHashes(code_points), offsets_of(lengths)[:-1], lengths
+    return np.frombuffer(str(utf8(texts)[0], "utf-8").encode("utf-32-le"), "<u4"), offsets_of(lengths)[:-1], lengths
+
+
+def _sketches(hashes: PrefixHashes, code_points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each text and bin, the least hash of a span that falls into it.
+
+    Spans start wherever a code point is no greater than both its neighbours. That depends only on the content, so an
+    edit changes the spans that touch it and no others, however it shifts the text.
+    """
+    inner = code_points[1:-1]
+    starts = np.flatnonzero((inner <= code_points[:-2]) & (inner <= code_points[2:])) + 1
+    owners = np.searchsorted(ends, starts - 1, "right")
+    fits = starts + SPAN_LENGTH <= ends[owners]
+    high, low = hashes.of(starts[fits], SPAN_LENGTH)
+    values = (mix((high << 32 | low).view(np.uint64)) >> 1).view(np.int64)
+    sketches = np.full(len(ends) * SKETCH_BINS, _EMPTY_BIN)
+    np.minimum.at(sketches, owners[fits] * SKETCH_BINS + values % SKETCH_BINS, values >> 32)
+    return sketches
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    hashes, starts, lengths = _indexed(texts)
+    code_points, starts, lengths = _code_points(texts)
+    hashes = PrefixHashes(code_points)
     rungs = np.searchsorted(LADDER, lengths, "right")
     heads = offsets_of(_HEAD_FIELDS + rungs)
     fields = np.empty(heads[-1], ">u4")
     for index, values in enumerate([lengths, *hashes.of(starts, lengths)]):
         fields[heads[:-1] + index] = values
+    bins = heads[:-1, None] + _WHOLE_FIELDS + np.arange(SKETCH_BINS)
+    fields[bins.ravel()] = _sketches(hashes, code_points, starts + lengths)
     prefixes, *_ = hashes.of(np.repeat(starts, rungs), np.take(LADDER, ranges(0, rungs)))
     fields[ranges(heads[:-1] + _HEAD_FIELDS, rungs)] = prefixes
     return binary_array(fields.tobytes().hex().encode(), np.diff(heads) * _DIGITS).view(pa.string())
 
 
 def fingerprint(text: Column) -> Column:
-    """A hexadecimal string of the text's length, its hash, and the hashes of its prefixes of the `LADDER` lengths.
+    """A hexadecimal string of the text's length, its hash, a sketch of its spans, and its prefixes' hashes.
 
-    Equal texts have equal fingerprints. A fingerprint grows by 32 digits each time the text doubles.
+    Equal texts have equal fingerprints. The prefixes have the `LADDER` lengths, so a fingerprint grows by 32 digits
+    each time the text doubles.
     """
     return text_function(_fingerprints, "string")(_readable(text))
 
 
 def likeness(left: str, right: str) -> Column:
-    """From two columns of fingerprints, the share of the longer text with which both texts are known to begin.
+    """From two columns of fingerprints, the share of their texts that both have in common. It is 1 only if all is.
 
-    It is 1 for equal texts only. The ladder understates the common beginning by less than a fifth.
+    The sketches estimate the share of common spans wherever they lie, to about 0.06. Short texts have few spans, so
+    the result is at least the share of the longer text with which both are known to begin.
     """
 
     def field(column: str, index: Column) -> Column:
@@ -71,16 +99,27 @@ def likeness(left: str, right: str) -> Column:
 
     rungs = binary_search(len(LADDER), agree)
     longer = F.conv(F.greatest(field(left, F.lit(0)), field(right, F.lit(0))), 16, 10).cast("long")
-    share = F.try_divide(F.get(F.lit([0, *LADDER]), rungs), longer)
+    by_prefix = F.try_divide(F.get(F.lit([0, *LADDER]), rungs), longer)
+
+    def sketch(column: str) -> Column:
+        digits = F.substring(column, _WHOLE_FIELDS * _DIGITS + 1, SKETCH_BINS * _DIGITS)
+        return F.regexp_extract_all(digits, F.lit(f".{{{_DIGITS}}}"), 0)
+
+    def common_share(agreements: Column) -> Column:
+        common = F.array_size(F.array_remove(agreements, False))
+        return F.try_divide(2 * common, F.array_size(agreements) + common)
+
+    in_use = F.zip_with(sketch(left), sketch(right), lambda a, b: F.when(F.least(a, b) != f"{_EMPTY_BIN:x}", a == b))
+    share = F.least(F.greatest(by_prefix, let(F.array_compact(in_use), common_share)), longer / (longer + 1))
     return F.when(F.col(left) == F.col(right), 1.0).when(F.col(left) != F.col(right), share)
 
 
 def _aligned(left: pa.Array, left_at: pa.Array, right: pa.Array, right_at: pa.Array) -> tuple:
     """Prefix hashes, both places in them, and how many code points follow both; -1 if a place is outside its text."""
-    hashes, starts, lengths = _indexed(pa.concat_arrays([left, right]))
+    code_points, starts, lengths = _code_points(pa.concat_arrays([left, right]))
     at = pa.concat_arrays([left_at, right_at]).fill_null(-1).to_numpy()
     room = np.where((at >= 0) & (at <= lengths), lengths - at, -1).reshape(2, -1).min(axis=0)
-    return hashes, *(starts + np.clip(at, 0, lengths)).reshape(2, -1), room
+    return PrefixHashes(code_points), *(starts + np.clip(at, 0, lengths)).reshape(2, -1), room
 
 
 def _common_extensions(*places: pa.Array) -> pa.Array:

@@ -46,15 +46,28 @@ def test_fingerprints_are_equal_for_equal_texts_only(spark):
     assert len(pairs) == len(dict(pairs)) == len({fingerprint for _, fingerprint in pairs})
 
 
-def test_likeness_follows_the_common_beginning(spark):
-    text = prose(2, 400)
-    pairs = [(text, text[:n] + "#" * 50) for n in (0, 1, 7, 100, 1999, len(text))] + [("ab", "abc"), ("", "x")]
-    pairs += [(text, text), (None, "")]
+def likenesses(spark, pairs):
     frame = spark.createDataFrame(pairs, "a string, b string")
     frame = frame.withColumns({f"of_{name}": fingerprints.fingerprint(F.col(name)) for name in "ab"})
-    for a, b, likeness in rows_of(frame.select("a", "b", fingerprints.likeness("of_a", "of_b"))):
+    return rows_of(frame.select("a", "b", fingerprints.likeness("of_a", "of_b")))
+
+
+def test_likeness_follows_the_common_beginning(spark):
+    text = prose(2, 400)
+    pairs = [(text, text[:n] + "#" * (len(text) - n)) for n in (0, 1, 7, 100)] + [("ab", "abc"), ("", "x")]
+    pairs += [(text, (text[:1999] + prose(3, 400))[: len(text)]), (text, text + "#" * 50), (text, text), (None, "")]
+    for a, b, likeness in likenesses(spark, pairs):
         share = 1.0 if (a or "") == b else len(commonprefix([a, b])) / max(len(a), len(b))
-        assert 0.8 * share <= likeness <= share and (likeness == 1) == (share == 1)
+        assert 0.8 * share <= likeness <= share + 0.12 and (likeness == 1) == (share == 1)
+
+
+def test_likeness_covers_the_whole_text(spark):
+    text, other = prose(2, 1_500), prose(3, 1_500)
+    half = len(text) // 2
+    close = [f"#{text[1:]}", f"{text[:half]}#{text[half:]}", text[:-1] + "#", text[half:] + text[:half]]
+    pairs = [(text, changed) for changed in [*close, other[:half] + text[half:], other]]
+    *near, partly, unrelated = (row[2] for row in likenesses(spark, pairs))
+    assert all(0.9 < likeness < 1 for likeness in near) and 0.35 < partly < 0.65 and unrelated < 0.05
 
 
 def test_spans_of_two_texts(spark):
