@@ -2,7 +2,8 @@
 
 The corpus is cut into shards of a few megabytes where it lies, and each shard gets a suffix array of its words.
 Every suffix of every benchmark item is looked up in it by binary search. The corpus is never shuffled, so copies
-and hot passages cost no more than other text. The benchmark goes to the executors in blocks of bounded size.
+and hot passages cost no more than other text. A shard's array is built once, and the benchmark is run past it in
+blocks. One too large to be sent to the executors at once takes several passes, between which only findings are kept.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.llm.arrays import changes, covered, greatest, offsets_of, owners_of, ranges, runs
-from changetrail.llm.batches import flat_spans, list_array, struct_array, text_function
+from changetrail.llm.batches import flat_spans, list_array, struct_array, text_blocks, text_function
 from changetrail.llm.documents import carried_text, packed, staged, text_or_empty, unpacked
 from changetrail.llm.prefix_hashes import PrefixHashes
 from changetrail.llm.prefix_sums import PrefixSums
 from changetrail.llm.words import Words
 
 BENCHMARK_BLOCK_BYTES = 4 << 20
+BENCHMARK_PASS_BYTES = 64 << 20
 
 _SHARD_BYTES = 2 << 20
 _ITEM_OVERHEAD_BYTES = 16
@@ -54,15 +56,20 @@ class _Shard:
     match past its end. `offsets` says where each begins.
     """
 
-    def __init__(self, documents: Words, items: Words):
+    def __init__(self, documents: Words):
         encoded = documents.values().dictionary_encode()
-        unknown = len(encoded.dictionary)
-        item_tokens = pc.index_in(items.values(), encoded.dictionary).fill_null(unknown)
-        counts = np.concatenate([documents.counts, items.counts])
-        words = np.concatenate([encoded.indices.to_numpy(), item_tokens.to_numpy()])
-        self.tokens = np.insert(words, np.cumsum(counts), unknown + 1 + np.arange(len(counts)))
+        self._vocabulary, self._words, self._counts = encoded.dictionary, encoded.indices.to_numpy(), documents.counts
+        self._lay_out(self._words, self._counts)
+        self.suffixes = suffix_array(self.tokens)
+
+    def load(self, items: Words) -> None:
+        """Put these items after the documents, in place of any others."""
+        tokens = pc.index_in(items.values(), self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
+        self._lay_out(np.concatenate([self._words, tokens]), np.concatenate([self._counts, items.counts]))
+
+    def _lay_out(self, words: np.ndarray, counts: np.ndarray) -> None:
+        self.tokens = np.insert(words, np.cumsum(counts), len(self._vocabulary) + 1 + np.arange(len(counts)))
         self.offsets = offsets_of(counts + 1)
-        self.suffixes = suffix_array(self.tokens[: self.offsets[len(documents.counts)]])
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
@@ -108,12 +115,12 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(np.unique(left << 32 | right), 1 << 32)
 
 
-def _search_shard(texts: pa.Array, known_spans: pa.ListArray, items: pa.RecordBatch, window: int) -> pa.StructArray:
-    """The findings in each text. Its `known_spans`, which are hits of other items, are counted among its hits."""
-    words, item_words = Words(texts), Words(items["text"])
-    shard = _Shard(words, item_words)
+def _search_block(shard: _Shard, items: pa.Array, window: int, hit: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """The numbers of each text and item that it quotes, as two rows. Marks the words `hit` and each text's `best`."""
+    n_texts, item_words = len(best), Words(items)
+    shard.load(item_words)
     n_windows = np.maximum(item_words.counts - window + 1, item_words.counts > 0)
-    starts = ranges(shard.offsets[len(texts) : -1], n_windows)
+    starts = ranges(shard.offsets[n_texts:-1], n_windows)
     lengths = np.repeat(np.minimum(item_words.counts, window), n_windows)
     first, found = shard.find(starts, lengths)
     starts, lengths, first, found = (values[found > 0] for values in (starts, lengths, first, found))
@@ -123,27 +130,34 @@ def _search_shard(texts: pa.Array, known_spans: pa.ListArray, items: pa.RecordBa
     slots, slot_kinds = ranges(first[examples], found[examples]), owners_of(found[examples])
     places = shard.suffixes[slots]
     rows = shard.text_of(places)
+    hit |= covered(places, places + lengths[examples][slot_kinds], len(hit))
+    if len(slots):
+        longest = shard.longest_matches(starts, first, found, slots)
+        longest = np.where(longest >= window, longest, lengths[examples][slot_kinds])
+        np.maximum.at(best, rows, longest << 32 | places - shard.offsets[rows])
+
+    kinds, kind_items = _distinct_pairs(kinds, shard.text_of(starts) - n_texts)
+    kind_starts, kind_sizes = runs(changes(kinds))
+    quoting, quoted = _distinct_pairs(rows, slot_kinds)
+    quoted_items = kind_items[ranges(kind_starts[quoted], kind_sizes[quoted])]
+    return np.stack(_distinct_pairs(np.repeat(quoting, kind_sizes[quoted]), quoted_items))
+
+
+def _search_shard(
+    texts: pa.Array, known_spans: pa.ListArray, items: pa.RecordBatch, window: int, items_bytes: int
+) -> pa.StructArray:
+    """The findings in each text. Its `known_spans`, which are hits of other items, are counted among its hits."""
+    words = Words(texts)
+    shard, best, quotes = _Shard(words), np.zeros(len(texts), np.int64), [np.zeros((2, 0), np.int64)]
+    hit = covered(*flat_spans(known_spans, shard.offsets), len(shard.suffixes))
+    for block in text_blocks(items.columns, items_bytes):
+        quotes.append(_search_block(shard, items["text"][block], window, hit, best) + [[0], [block.start]])
+    item_rows, item_numbers = _distinct_pairs(*np.concatenate(quotes, axis=1))
 
-    size = len(shard.suffixes)
-    hit = covered(places, places + lengths[examples][slot_kinds], size)
-    hit |= covered(*flat_spans(known_spans, shard.offsets), size)
     span_starts, span_words = runs(changes(hit))
     span_starts, span_words = span_starts[hit[span_starts]], span_words[hit[span_starts]]
     span_rows = shard.text_of(span_starts)
     span_starts -= shard.offsets[span_rows]
-
-    kinds, kind_items = _distinct_pairs(kinds, shard.text_of(starts) - len(texts))
-    kind_starts, kind_sizes = runs(changes(kinds))
-    quoting, quoted = _distinct_pairs(rows, slot_kinds)
-    item_rows, item_numbers = _distinct_pairs(
-        np.repeat(quoting, kind_sizes[quoted]), kind_items[ranges(kind_starts[quoted], kind_sizes[quoted])]
-    )
-
-    best = np.zeros(len(texts), np.int64)
-    if len(slots):
-        longest = shard.longest_matches(starts, first, found, slots)
-        longest = np.where(longest >= window, longest, lengths[examples][slot_kinds])
-        np.maximum.at(best, rows, longest << 32 | places - shard.offsets[rows])
     return struct_array(
         n_words=words.counts,
         n_hit=np.bincount(span_rows, span_words, len(texts)).astype(np.int64),
@@ -165,14 +179,19 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({name: block[name].combine_chunks() for name in ("item_id", "text")})
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Each `packed` document with what was `found` in it. Every block of the benchmark takes a pass."""
+def _findings(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, pass_bytes: int) -> DataFrame:
+    """Each `packed` document with what was `found` in it. Earlier passes' findings are joined by a digest of the text."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    rows = packed(docs, F.lit(None).cast(_FINDINGS).alias("found"))
-    for index, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        search = text_function(_search_shard, _FINDINGS, _SHARD_BYTES, items=items, window=window)
-        rows = (staged(rows) if index else rows).withColumn("new", search(carried_text(), "found.hit_spans"))
+    texts = packed(docs, F.sha2(text_or_empty(), 256).alias("digest"))
+    rows = texts.withColumn("found", F.lit(None).cast(_FINDINGS))
+    for index, items in enumerate(_item_blocks(benchmark, pass_bytes)):
+        if index:
+            known = staged(rows.select("digest", "found")).where(_is_contaminated()).dropDuplicates(["digest"])
+            rows = texts.join(staged(known), "digest", "left")
+        settings = {"items": items, "window": window, "items_bytes": block_bytes}
+        search = text_function(_search_shard, _FINDINGS, _SHARD_BYTES, **settings)
+        rows = rows.withColumn("new", search(carried_text(), "found.hit_spans"))
         item_ids = F.array_union("new.item_ids", F.coalesce("found.item_ids", F.array()))
         merged = F.col("new").withField("item_ids", F.sort_array(F.array_compact(item_ids)))
         merged = merged.withField("longest_match", F.greatest("new.longest_match", "found.longest_match"))
@@ -185,7 +204,11 @@ def _is_contaminated() -> Column:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BENCHMARK_BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    pass_bytes: int = BENCHMARK_PASS_BYTES,
 ) -> DataFrame:
     """Find where documents repeat `window` consecutive words of a `benchmark` item (`item_id` and `text`).
 
@@ -198,9 +221,10 @@ def find_contamination(
     - `contaminated`, whether any word is hit.
 
     Document ids play no part, so null ids, ties and repeated rows change nothing. Other columns and empty tables
-    follow the rules of the package, and with an empty benchmark every document is clean.
+    follow the rules of the package, and with an empty benchmark every document is clean. `block_bytes` and
+    `pass_bytes`, how much of the benchmark is searched and how much is broadcast at once, affect only the plan.
     """
-    rows = _findings(docs, benchmark, window, block_bytes)
+    rows = _findings(docs, benchmark, window, block_bytes, pass_bytes)
     return unpacked(
         rows,
         **{name: F.col("found")[name] for name in ("n_words", "n_hit", "hit_spans", "item_ids")},
@@ -210,7 +234,11 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BENCHMARK_BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    pass_bytes: int = BENCHMARK_PASS_BYTES,
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with just their own columns."""
-    return unpacked(_findings(docs, benchmark, window, block_bytes).where(~_is_contaminated()))
+    return unpacked(_findings(docs, benchmark, window, block_bytes, pass_bytes).where(~_is_contaminated()))

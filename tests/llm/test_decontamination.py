@@ -86,11 +86,19 @@ def test_contaminated_rows_go(spark):
     assert kept.columns == docs.columns and sorted(row["doc_id"] for row in records(kept)) == [2, 3, 4, 5, 6]
 
 
-@pytest.mark.parametrize("block_bytes", [10_000, 300])
-def test_repetitive_texts_in_one_and_in_several_blocks(spark, block_bytes):
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 60}, {"block_bytes": 100, "pass_bytes": 300}], ids=str)
+def test_repetitive_texts_in_one_and_in_several_blocks(spark, sizes):
     generator = random.Random(0)
     texts = [" ".join(generator.choices("aaab", k=generator.randint(0, 40))) for _ in range(215)]
-    assert_exact(spark, list(enumerate(texts[15:])), list(enumerate(texts[:15])), window=8, block_bytes=block_bytes)
+    assert_exact(spark, list(enumerate(texts[15:])), list(enumerate(texts[:15])), window=8, **sizes)
+
+
+def test_many_blocks_take_one_pass_over_the_original_texts(spark, tmp_path, capsys):
+    documents(spark, ROWS[:5]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = find_contamination(docs, benchmark(spark, [(n, prose(n, 20)) for n in range(10)]), block_bytes=100)
+    found.explain()
+    assert set(found.inputFiles()) == set(docs.inputFiles()) and capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("rows, items", [([], ITEMS), (ROWS[:3], [])])
