@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changetrail.jobs.reporting import logger
 from changetrail.llm.documents import staged, text_or_empty
 from changetrail.llm.prefix_sums import sum_before
 from changetrail.operators.joins import join_on
@@ -20,17 +21,21 @@ _OVERDRAW = 2
 def balanced_sample(examples: DataFrame, max_bytes: int) -> pa.RecordBatch:
     """Whole, distinct texts of at most `max_bytes` in all, from rows of `text` and `label`.
 
-    Each label but null has an equal share. The texts are chosen by their hash, whatever the order of the rows.
+    Each label but null has an equal share. The texts are chosen by their hash, whatever the order of the rows. A
+    label of which no drawn text fits its share is left out, with a warning.
     """
     text = F.make_valid_utf8(text_or_empty())
     examples = examples.where(F.col("label").isNotNull()).select("label", text.alias("text"))
     examples = examples.withColumn("cost", F.octet_length("text") + _ROW_OVERHEAD_BYTES)
     totals = staged(examples.groupBy("label").agg(F.sum("cost").alias("total")))
-    share = max_bytes // max(1, totals.count())
+    labels = {label for label, _ in totals.collect()}
+    share = max_bytes // max(1, len(labels))
     drawn = join_on(examples, totals, ["label"]).withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     drawn = drawn.where((F.col("cost") <= share) & (F.col("draw") * F.col("total") <= _OVERDRAW * share)).distinct()
     spent = sum_before("cost", Window.partitionBy("label").orderBy("draw")) + F.col("cost")
     sample = drawn.withColumn("spent", spent).where(F.col("spent") <= share).select("label", "draw", "text").toArrow()
+    if unlearned := labels - set(sample["label"].to_pylist()):
+        logger.warning("No text labelled %s fits a share of %s bytes, so none is learned", sorted(unlearned), share)
     sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
     return pa.record_batch({name: sample[name].combine_chunks() for name in ("label", "text")})
 
