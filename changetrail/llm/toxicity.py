@@ -8,19 +8,18 @@ insult is not diluted by a long text around it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.llm.arrays import offsets_of, owners_of, ranges, runs, salted, span_hashes
 from changetrail.llm.batches import binary_array, list_array, struct_array, text_blocks, text_function, utf8
 from changetrail.llm.documents import staged, text_or_empty, with_fields
-from changetrail.llm.prefix_sums import sum_before
 from changetrail.llm.training import Adam, balanced_sample
 from changetrail.llm.words import Words
 
@@ -29,12 +28,15 @@ MAX_TRAINING_BYTES = 24 << 20
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 _STEM_BYTES = (4, 5, 6, 7)
+# Features are hashed into this many slots, which bounds a model at 64 MB however large the corpus is.
+_FEATURE_SLOTS = 1 << 22
 
 # A feature is a candidate if it is in this many toxic texts, and this many times as frequent there as in clean ones.
 _MIN_TOXIC_TEXTS = 3
 _MIN_LIFT = 12.0
 
 _STEPS = 300
+_CORPUS_PASSES = 3
 _RATE = 0.3
 _FIRST_WEIGHT = 0.5
 _L2_PENALTY = 1.0
@@ -60,7 +62,8 @@ class _Sentences:
         vocabulary, self._spellings = words.vocabulary()
         letters, bounds = utf8(vocabulary)
         ends = np.stack([bounds[1:], *(np.minimum(bounds[:-1] + size, bounds[1:]) for size in _STEM_BYTES)])
-        self._features = salted(span_hashes(letters, bounds[:-1], ends), np.arange(len(ends))[:, None])
+        hashes = salted(span_hashes(letters, bounds[:-1], ends), np.arange(len(ends))[:, None])
+        self._features = (hashes % np.uint64(_FEATURE_SLOTS)).astype(np.int64)
 
     def tally(self) -> tuple[np.ndarray, np.ndarray]:
         """Features, not all distinct, and how often each occurs."""
@@ -84,7 +87,7 @@ class _Sentences:
 def _indexes_in(known: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Each feature's index among the sorted `known` ones, or -1."""
     indexes = np.searchsorted(known, features)
-    return np.where((indexes < len(known)) & (np.append(known, np.uint64(0))[indexes] == features), indexes, -1)
+    return np.where((indexes < len(known)) & (np.append(known, 0)[indexes] == features), indexes, -1)
 
 
 def _chance(hazard: np.ndarray) -> np.ndarray:
@@ -122,7 +125,7 @@ class ToxicityModel:
 
 def _feature_rates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features of some texts, and each one's share of all their occurrences."""
-    features, counts = np.zeros(0, np.uint64), np.zeros(0)
+    features, counts = np.zeros(0, np.int64), np.zeros(0)
     for rows in text_blocks([texts]):
         more_features, more_counts = _Sentences(texts[rows]).tally()
         features, places = np.unique(np.concatenate([features, more_features]), return_inverse=True)
@@ -136,40 +139,73 @@ def _candidates(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return features[rates >= _MIN_LIFT * np.append(clean_rates, 0)[_indexes_in(clean_features, features)]]
 
 
-def fit_toxicity(
-    texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, candidates: np.ndarray | None = None
-) -> ToxicityModel:
-    """Maximise the noisy-or likelihood of the `toxic` flags, each clean text counting `clean_weight` times.
-
-    Weights stay positive, because no harmless word makes up for an insult. Only the sorted `candidates` get one;
-    by default those are the features that stand out in the toxic texts.
+class Examples:
+    """Texts as the occurrences of some sorted `features` in their sentences. Other sentences are left out."""
+
+    def __init__(self, texts: pa.Array, features: np.ndarray):
+        parts = [np.zeros((2, 0), np.int64)]
+        n_sentences = np.zeros(len(texts), np.int64)
+        for rows in text_blocks([texts]):
+            sentences = _Sentences(texts[rows])
+            holders, found = sentences.occurrences(features)
+            parts.append(np.stack([holders + n_sentences.sum(), found]))
+            n_sentences[rows] = np.bincount(sentences.texts, minlength=rows.stop - rows.start)
+        holders, self._found = np.concatenate(parts, axis=1)
+        marked, self._holders = np.unique(holders, return_inverse=True)
+        self._owners = np.searchsorted(offsets_of(n_sentences), marked, "right") - 1
+        self.features, self.n_texts = features, len(texts)
+
+    def holding_texts(self, counted: np.ndarray) -> np.ndarray:
+        """For each feature, how many of the texts flagged in `counted` hold it."""
+        owners = self._owners[self._holders]
+        return np.bincount(np.unique((self._found << 32 | owners)[counted[owners]]) >> 32, minlength=len(self.features))
+
+    def gradient(self, weights: np.ndarray, toxic: np.ndarray, clean_weight: float) -> np.ndarray:
+        """That of the negative log-likelihood of the `toxic` flags, each clean text counting `clean_weight` times."""
+        odds_of_clean, slopes = self._state(weights)
+        return self._by_feature(np.where(toxic, -odds_of_clean, clean_weight)[self._owners] * slopes)
+
+    def pull(self, weights: np.ndarray) -> np.ndarray:
+        """If all texts are toxic: minus the `gradient`, and how fast that fades as all weights grow together."""
+        odds_of_clean, slopes = self._state(weights)
+        growth = np.bincount(self._owners, slopes * np.bincount(self._holders), self.n_texts)
+        by_text = odds_of_clean, odds_of_clean * (1 + odds_of_clean) * growth
+        return np.stack([self._by_feature(values[self._owners] * slopes) for values in by_text])
+
+    def _state(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's odds of being clean, and the slope of each sentence's hazard."""
+        evidence = np.bincount(self._holders, weights[self._found], len(self._owners))
+        totals = _LEAK + np.bincount(self._owners, _hazard(evidence), self.n_texts)
+        return np.exp(-totals) / _chance(totals), 1 / (1 + np.exp(-_BIAS - evidence))
+
+    def _by_feature(self, by_sentence: np.ndarray) -> np.ndarray:
+        return np.bincount(self._found, by_sentence[self._holders], len(self.features))
+
+
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], is_free: np.ndarray) -> np.ndarray:
+    """The weights that minimise a loss plus the penalty. Those that are not free stay 0.
+
+    None is negative, because no harmless word makes up for an insult.
     """
-    candidates = _candidates(texts, toxic) if candidates is None else candidates
-    parts = [np.zeros((3, 0), np.int64)]
-    n_sentences = np.zeros(len(texts), np.int64)
-    for rows in text_blocks([texts]):
-        sentences = _Sentences(texts[rows])
-        holders, features = sentences.occurrences(candidates)
-        parts.append(np.stack([sentences.texts[holders] + rows.start, holders + n_sentences.sum(), features]))
-        n_sentences[rows] = np.bincount(sentences.texts, minlength=rows.stop - rows.start)
-    owners, holders, features = np.concatenate(parts, axis=1)
-    toxic_texts = np.bincount(np.unique((features << 32 | owners)[toxic[owners]]) >> 32, minlength=len(candidates))
-    common = toxic_texts[features] >= _MIN_TOXIC_TEXTS
-    used, features = np.unique(features[common], return_inverse=True)
-    marked, holders = np.unique(holders[common], return_inverse=True)
-    owners = np.searchsorted(offsets_of(n_sentences), marked, "right") - 1
-
-    weights = np.full(len(used), _FIRST_WEIGHT)
+    weights = _FIRST_WEIGHT * is_free
     optimiser = Adam(weights)
     for step in range(_STEPS):
-        evidence = np.bincount(holders, weights[features], len(marked))
-        totals = _LEAK + np.bincount(owners, _hazard(evidence), len(texts))
-        by_text = np.where(toxic, -np.exp(-totals) / _chance(totals), clean_weight)
-        by_sentence = by_text[owners] / (1 + np.exp(-_BIAS - evidence))
-        by_weight = np.bincount(features, by_sentence[holders], len(used))
-        optimiser.descend(by_weight + _L2_PENALTY * weights, _RATE * (1 - step / _STEPS))
+        optimiser.descend((gradient(weights) + _L2_PENALTY * weights) * is_free, _RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(candidates[used[weights > 0]], weights[weights > 0])
+    return weights
+
+
+def _model(features: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
+
+
+def fit_toxicity(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
+    """Maximise the noisy-or likelihood of the `toxic` flags over the features that stand out in the toxic texts."""
+    candidates = _candidates(texts, toxic)
+    is_common = Examples(texts.filter(toxic), candidates).holding_texts(toxic[toxic]) >= _MIN_TOXIC_TEXTS
+    examples = Examples(texts, candidates[is_common])
+    gradient = partial(examples.gradient, toxic=toxic, clean_weight=clean_weight)
+    return _model(examples.features, _descend(gradient, is_common[is_common]))
 
 
 def _surely_toxic(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
@@ -177,69 +213,65 @@ def _surely_toxic(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> It
         yield block.filter(model.score(block["text"], 1.0).field("score").to_numpy() >= _SURE_SCORE)
 
 
+def _blocks_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (batch["text"][rows] for batch in batches for rows in text_blocks(batch.columns))
+
+
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][rows] for batch in batches for rows in text_blocks(batch.columns)):
+    for texts in _blocks_of_text(batches):
         features, counts = _Sentences(texts).tally()
-        yield pa.record_batch({"feature": features.view(np.int64), "count": counts})
+        yield pa.record_batch({"feature": features, "count": counts})
 
 
-def _mined_candidates(toxic: DataFrame, clean: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that stand out in all of the `toxic` texts, and how often each occurs there."""
+def _mined_candidates(toxic: DataFrame, clean: pa.Array) -> np.ndarray:
+    """The sorted features that stand out in all of the `toxic` texts."""
     tallies = toxic.mapInArrow(_tallies, "feature long, count long")
     counts = staged(tallies.groupBy("feature").agg(F.sum("count").alias("count")))
     (total,) = counts.select(F.sum("count")).first()
-    features, rates = _feature_rates(clean)
-    usual = toxic.sparkSession.createDataFrame(pa.table({"feature": features.view(np.int64), "rate": rates}))
-    stands_out = F.col("count") / (total or 1) >= _MIN_LIFT * F.coalesce("rate", F.lit(0.0))
-    found = counts.where(F.col("count") >= _MIN_TOXIC_TEXTS).join(usual, "feature", "left").where(stands_out)
-    found = found.select("feature", "count").toArrow()
-    features, order = np.unique(found["feature"].to_numpy().view(np.uint64), return_index=True)
-    return features, found["count"].to_numpy()[order]
-
-
-def _evidence(texts: pa.Array, candidates: np.ndarray, counts: np.ndarray) -> pa.StructArray:
-    """Each text's sentences that hold any of the `candidates`, and the count of the rarest among them."""
-    sentences, rarest = _Sentences(texts), np.full(len(texts), np.inf)
-    holders, features = sentences.occurrences(candidates)
-    np.minimum.at(rarest, sentences.texts[holders], counts[features])
-    marked = np.unique(holders)
-    wording = list_array(sentences.quoted(marked)[1], sentences.texts[marked], len(texts))
-    return struct_array(sentences=wording, rarest=rarest)
-
-
-def _witnesses(caught: DataFrame, candidates: np.ndarray, counts: np.ndarray, limit: int, max_bytes: int) -> pa.Array:
-    """The `caught` texts without the sentences that a fit ignores. Where not all have room, rare candidates lead."""
-    evidence = text_function(_evidence, "sentences array<string>, rarest double", candidates=candidates, counts=counts)
-    drawn = caught.select(evidence("text").alias("found"), (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
-    turn = (F.col("draw") * F.col("found.rarest")).alias("turn")
-    reduced = staged(drawn.select(turn, F.array_join("found.sentences", "\n").alias("text")))
-    sized = reduced.withColumn("cost", F.octet_length("text")).where(F.col("cost").between(1, max_bytes))
-    spent = sum_before("cost", Window.orderBy("turn", "text")) + F.col("cost")
-    chosen = sized.orderBy("turn", "text").limit(limit).withColumn("spent", spent).where(F.col("spent") <= max_bytes)
-    return chosen.select("text").toArrow()["text"].combine_chunks()
-
-
-def refit_toxicity(
-    texts: pa.Array, toxic: np.ndarray, unlabelled: DataFrame, max_documents: int, max_bytes: int
-) -> ToxicityModel:
-    """`fit_toxicity`, and then once more with the `unlabelled` documents added that the first model is sure of.
+    frequent = counts.where(F.col("count") >= _MIN_TOXIC_TEXTS).toArrow().sort_by("feature")
+    features, (clean_features, clean_rates) = frequent["feature"].to_numpy(), _feature_rates(clean)
+    usual_rates = np.append(clean_rates, 0)[_indexes_in(clean_features, features)]
+    return features[frequent["count"].to_numpy() / (total or 1) >= _MIN_LIFT * usual_rates]
+
+
+def _summed(
+    texts: DataFrame, features: np.ndarray, measure: Callable[[Examples], np.ndarray], n_measures: int
+) -> np.ndarray:
+    """The rows that `measure` gives, with a column per feature, summed over all `texts` on the executors."""
 
-    Insults come in company, so the texts caught by known ones teach the rarer ones that no labelled text holds.
-    The executors score every unlabelled text and count the features of all that are caught. `max_documents` and
-    `max_bytes` bound only the sentences that stand for those features in the second fit.
-    The labelled classes weigh the same, or else a few harmless uses among the many clean texts would acquit those.
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_measures * len(features))
+        for block in _blocks_of_text(batches):
+            sums += measure(Examples(block, features)).ravel()
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    found = texts.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value").toArrow()
+    totals = np.zeros((n_measures, len(features)))
+    totals.put(*(column.to_numpy() for column in found.columns))
+    return totals
+
+
+def _refit(texts: pa.Array, toxic: np.ndarray, clean_weight: float, caught: DataFrame) -> ToxicityModel:
+    """Fit the labelled texts together with all `caught` ones, which count as toxic and stay on the executors.
+
+    Each pass over the caught texts sums their gradient. In between, the labelled texts are fitted against a stand-in
+    for it that is exact at the last weights and fades exponentially from there, as in iterative scaling.
     """
-    clean_weight = max(1, toxic.sum()) / max(1, (~toxic).sum())
-    first = fit_toxicity(texts, toxic, clean_weight)
-    others = unlabelled.select(F.make_valid_utf8(text_or_empty()).alias("text"))
-    caught = staged(others.mapInArrow(partial(_surely_toxic, model=first), "text string").distinct())
-    if caught.isEmpty():
-        return first
-    known = unlabelled.sparkSession.createDataFrame(pa.table({"text": texts.filter(toxic)}))
-    candidates, counts = _mined_candidates(caught.union(known), texts.filter(~toxic))
-    added = _witnesses(caught, candidates, counts, max_documents, max_bytes)
-    more_toxic = np.append(toxic, np.ones(len(added), bool))
-    return fit_toxicity(pa.concat_arrays([texts, added]), more_toxic, clean_weight, candidates)
+    known = caught.sparkSession.createDataFrame(pa.table({"text": texts.filter(toxic)}))
+    labelled = Examples(texts, _mined_candidates(caught.union(known), texts.filter(~toxic)))
+    (holding,) = _summed(caught, labelled.features, lambda some: some.holding_texts(np.ones(some.n_texts, bool)), 1)
+    is_common = holding + labelled.holding_texts(toxic) >= _MIN_TOXIC_TEXTS
+    gradient = partial(labelled.gradient, toxic=toxic, clean_weight=clean_weight)
+
+    def improved(last: np.ndarray) -> np.ndarray:
+        pull, fading = _summed(caught, labelled.features, lambda some: some.pull(last), 2)
+        rate = np.divide(fading, pull, out=np.zeros_like(pull), where=pull > 0)
+        return _descend(lambda new: gradient(new) - pull * np.exp(np.minimum(rate * (last - new), 3)), is_common)
+
+    weights = _descend(gradient, is_common)
+    for _ in range(_CORPUS_PASSES):
+        weights = improved(weights)
+    return _model(labelled.features, weights)
 
 
 def train_toxicity(
@@ -247,10 +279,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id` and `toxic`, 0 or 1) covers.
 
-    The model is fitted on a sample of at most `max_documents` ids and `max_bytes` of whole texts, half of either for
-    each class. `refit_toxicity` searches all unlabelled documents and adds at most half as much again. Scores assume
-    even odds beforehand, whatever share of the labels is toxic. Labels with a null are ignored, and an id labelled
-    both ways is toxic. Without toxic examples, the model finds nothing toxic.
+    The labelled texts are a sample of at most `max_documents` ids and `max_bytes` of whole texts, half of either for
+    each class. Insults come in company, so the unlabelled texts that a first model is sure of teach the rarer ones
+    that few labelled texts hold. All unlabelled documents are searched, and all distinct ones caught join a second fit.
+
+    The labelled classes weigh the same, or else a few harmless uses among the many clean texts would acquit a rare
+    insult; scores thus assume even odds beforehand. Labels with a null are ignored, and an id labelled both ways is
+    toxic. Without toxic examples, the model finds nothing toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).dropna()
     labels = staged(labels.groupBy("doc_id").agg(F.max("label").alias("label")))
@@ -261,9 +296,14 @@ def train_toxicity(
 
     examples = texts_of(labels.where("label")).union(texts_of(labels.where("NOT label")))
     sample = balanced_sample(staged(examples), max_bytes)
-    toxic = sample["label"].to_numpy(zero_copy_only=False)
-    unlabelled = docs.select("doc_id", "text").join(labels, "doc_id", "anti")
-    return refit_toxicity(sample["text"], toxic, unlabelled, max_documents // 2, max_bytes // 2)
+    texts, toxic = sample["text"], sample["label"].to_numpy(zero_copy_only=False)
+    clean_weight = max(1, toxic.sum()) / max(1, (~toxic).sum())
+    first = fit_toxicity(texts, toxic, clean_weight)
+
+    readable = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    sure = staged(readable.mapInArrow(partial(_surely_toxic, model=first), readable.schema))
+    caught = staged(sure.join(labels, "doc_id", "anti").select("text").distinct())
+    return first if caught.isEmpty() else _refit(texts, toxic, clean_weight, caught)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import re
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from changetrail.llm import queries
-from changetrail.llm.toxicity import score_toxicity, train_toxicity
+from changetrail.llm.toxicity import Examples, ToxicityModel, score_toxicity, train_toxicity
 from changetrail.llm.training import balanced_sample
 from tests.llm.corpus import documents, prose, records
 
@@ -44,15 +49,46 @@ def test_the_offending_sentence_is_found_in_texts_of_any_length(spark, model):
         assert all(row["text"].encode()[span["start"] : span["end"]] == insult.encode() for span in row["offending"])
 
 
-def test_a_rare_insult_is_mined_from_more_documents_than_the_fit_has_room_for(spark):
+def scores(model, texts):
+    return model.score(pa.array(texts), 1.0).field("score").to_numpy()
+
+
+def test_a_score_is_the_noisy_or_of_logistic_sentences(model):
+    def spared(evidence):
+        """The chance that a sentence is harmless, relative to one without any evidence."""
+        return (1 + math.exp(-4)) / (1 + math.exp(evidence - 4))
+
+    text, unexplained = f"{INSULTS[0]} {INSULTS[1]}. Kalo\n{INSULTS[2]}? {harmless(1, 3)}", math.exp(-0.002)
+    words = re.findall(r"\w+", text)
+    alone = dict(zip(words, (1 - scores(model, words)) / unexplained))
+    weights = {word: 4 + math.log((1 + math.exp(-4)) / chance - 1) for word, chance in alone.items()}
+    sentences = [sum(map(weights.get, sentence.split())) for sentence in re.split("[.?\n]", text)]
+    assert 1 - scores(model, [text])[0] == pytest.approx(unexplained * math.prod(map(spared, sentences)), rel=1e-4)
+
+
+def test_the_gradient_matches_finite_differences(model):
+    texts = [f"{INSULTS[i % 3]} {INSULTS[i % 2]}. {harmless(i, 2)} {INSULTS[0]}" for i in range(6)] + [""]
+    toxic, weights = np.arange(7) % 2 == 0, np.random.default_rng(0).uniform(0.1, 0.6, len(model.features))
+
+    def loss(weights):
+        chances = scores(ToxicityModel(model.features, weights), texts)
+        return -np.log(chances[toxic]).sum() - 0.3 * np.log(1 - chances[~toxic]).sum()
+
+    examples = Examples(pa.array(texts), model.features)
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert examples.gradient(weights, toxic, 0.3) == pytest.approx(slopes, abs=1e-6)
+    assert examples.pull(weights)[0] == pytest.approx(-examples.gradient(weights, np.ones(7, bool), 1))
+
+
+def test_every_rare_insult_is_mined_however_few_labelled_documents_are_taken(spark):
+    rare = [f"{number:02d}xyzzy" for number in range(60)]
     rows = [(i, harmless(i, 6)) for i in range(40)] + [(i, f"{harmless(i, 1)} {INSULTS[0]}!") for i in range(40, 80)]
     given = [(i, int(i >= 40)) for i in range(80)]
     rows += [(i, f"{harmless(i % 40, 6)} {i}. {INSULTS[0]}! {INSULTS[0]}!") for i in range(100, 2100)]
-    rows += [(i, f"{harmless(i % 40, 6)} {INSULTS[0]}! {INSULTS[0]} {INSULTS[1]}!") for i in range(3000, 3004)]
+    rows += [(3000 + i, f"{harmless(i // 60, 6)} {INSULTS[0]} {rare[i % 60]}!") for i in range(240)]
     model = train_toxicity(documents(spark, rows), labels(spark, given), max_documents=80)
-    scored = score_toxicity(documents(spark, [(1, INSULTS[1]), (2, "")]), model).orderBy("doc_id")
-    rare, empty = (row["score"] for row in scored.collect())
-    assert rare > empty
+    empty, *mined = scores(model, ["", *rare])
+    assert min(mined) > 1.5 * empty
 
 
 def test_empty_tables(spark):
@@ -68,9 +104,14 @@ def test_the_training_sample_is_bounded_and_balanced(spark):
     assert sum(row["label"] == "rare" for row in sample) == 5
 
 
-def test_held_out_accuracy(spark, large_sample_dir, record_property):
+def test_a_label_with_only_oversized_texts_gives_a_warning(spark, caplog):
+    rows = [("short", prose(1, 20)), ("wordy", prose(2, 2_000))]
+    assert len(balanced_sample(spark.createDataFrame(rows, "label string, text string"), 10_000)) == 1
+    assert "wordy" in caplog.text
+
+
+def test_held_out_accuracy(spark, large_sample_dir):
     scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
     judged = scores.join(queries.corpus_table(spark, large_sample_dir, "labels"), "doc_id")
     caught, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
-    record_property("accuracy", f"caught {caught} of {toxic}, flagged {flagged}")
-    assert caught >= 0.9 * toxic and caught >= 0.95 * flagged
+    assert caught >= 0.9 * toxic and caught >= 0.95 * flagged, f"caught {caught} of {toxic}, flagged {flagged}"
