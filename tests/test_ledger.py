@@ -79,5 +79,4 @@ def test_a_batch_reads_about_as_much_of_a_tenfold_ledger(spark, tmp_path, monkey
     # Files are sized by their bytes, as they are once there are more of them than cores.
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
         (small, read_of_small), (large, read_of_large) = measure(100_000), measure(1_000_000)
-    print(small, read_of_small, large, read_of_large)
     assert large > 9 * small and read_of_small < small / 4 and read_of_large < 1.5 * read_of_small

@@ -44,8 +44,10 @@ NEED_INPUT = {
     "write_per_source": MissingInputError,
     "collapse_snapshots": NoValidSnapshotError,
     "configured_changelog": NoValidSnapshotError,
+    "publish_collapsed_sheets": NoValidSnapshotError,
     "snapshot_changelog": NoValidSnapshotError,
     "snapshot_changelog_from_files": NoValidSnapshotError,
+    "withdraw_broken_exports": NoValidSnapshotError,
     "write_changelog": NoValidSnapshotError,
     "write_collapsed": NoValidSnapshotError,
 }
