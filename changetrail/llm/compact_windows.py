@@ -7,11 +7,11 @@ Each node is a compact window. Only those at least `width` tokens wide are kept,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from changetrail.llm.arrays import changes, mix, span_hashes
+from changetrail.llm.arrays import changes, mix, offsets_of, span_hashes
 
 # An odd multiplier near 2^32 over the golden ratio, and its inverse. They scatter positions and bring them back.
 _SCATTER = np.uint32(2654435769)
@@ -82,7 +82,14 @@ def _densest(places: np.ndarray, reach: float) -> tuple[int, int]:
     return places[best], places[ends[best] - 1] + 1
 
 
-def _split_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: int, threshold: float) -> Iterator[Match]:
+def _has_dense_part(surplus: np.ndarray, width: int) -> bool:
+    """Whether any `width` or more consecutive tokens keep a running `surplus` from falling."""
+    return len(surplus) > width and (surplus[width:] - np.minimum.accumulate(surplus[:-width])).max() >= 0
+
+
+def _split_spans(
+    ours: np.ndarray, theirs: np.ndarray, surplus: np.ndarray, n_codes: int, width: int, threshold: float
+) -> Iterator[Match]:
     """Disjoint matches that begin and end with shared tokens, which is all that a plain copy needs.
 
     A span that fails is split around its longest stretch of own tokens, and the parts are tried in turn.
@@ -92,7 +99,7 @@ def _split_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: int,
     np.maximum.at(their_end, theirs, np.arange(len(theirs)) + 1)
 
     sets = _Sets(n_codes)
-    waiting = [(0, len(ours))] if len(ours) >= width else []
+    waiting = [(0, len(ours))]
     while waiting:
         start, end = waiting.pop()
         span = ours[start:end]
@@ -103,7 +110,7 @@ def _split_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: int,
         shared = start + sets.among(span, theirs[low:high])
         cuts = shared[0], shared[-1] + 1
         if cuts == (start, end):
-            gaps = np.diff(shared, append=end) - 1
+            gaps = np.concatenate([shared[1:], [end]]) - shared - 1
             widest = np.argmax(gaps)
             n_shared = sets.size(ours[shared])
             similarity = n_shared / (sets.size(span) + sets.size(theirs[low:high]) - n_shared)
@@ -113,7 +120,7 @@ def _split_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: int,
             if not gaps[widest]:
                 continue
             cuts = shared[widest] + 1, shared[widest + 1]
-        waiting += [part for part in zip((start, *cuts), (*cuts, end)) if part[1] - part[0] >= width]
+        waiting += [(a, b) for a, b in zip((start, *cuts), (*cuts, end)) if _has_dense_part(surplus[a : b + 1], width)]
 
 
 def _aligned_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: int, threshold: float) -> np.ndarray:
@@ -128,7 +135,7 @@ def _aligned_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: in
         for neighbour in (following, following - 1):
             in_line = np.clip(here + (there - here)[sure.take(neighbour, mode="clip")], 0, len(theirs) - 1)
             there = np.where(theirs[in_line] == ours[here], in_line, there)
-    our_steps, their_steps = np.diff(here, prepend=-2), np.diff(there, prepend=0)
+    our_steps, their_steps = here - np.concatenate([[-2], here[:-1]]), there - np.concatenate([[0], there[:-1]])
     lengths = np.where(our_steps > width, 2 * len(ours) / threshold, our_steps + np.abs(their_steps))
     surplus = np.arange(len(here)) * (1 + threshold) - threshold * np.cumsum(lengths)
     best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
@@ -138,10 +145,12 @@ def _aligned_spans(ours: np.ndarray, theirs: np.ndarray, n_codes: int, width: in
     return spans[(spans[:, 1::2] - spans[:, ::2] >= width).all(axis=1)]
 
 
-def _hopeful_starts(tokens: np.ndarray, others: np.ndarray, width: int, threshold: float) -> np.ndarray:
-    """The starts of the runs of `width` tokens of which enough occur in `others` to resemble a part of them."""
-    sizes, shared = distinct_counts(tokens, width, np.isin(tokens, others, kind="table"))
-    return np.flatnonzero((shared >= threshold * sizes - ROUNDING)[: len(tokens) - width + 1])
+def _hopeful_starts(tokens: np.ndarray, other_counts: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """The starts of the runs of `width` tokens of which enough occur on the other side to resemble such a run of it."""
+    sizes, shared = distinct_counts(tokens, width, other_counts[tokens] > 0)
+    smallest_match = np.maximum(width - other_counts.sum() + np.count_nonzero(other_counts), threshold * sizes)
+    needed = (sizes + smallest_match) * (threshold / (1 + threshold))
+    return np.flatnonzero((shared >= needed - ROUNDING)[: len(tokens) - width + 1])
 
 
 def _tiles(starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -149,20 +158,21 @@ def _tiles(starts: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _similar_runs(
-    ours: np.ndarray, theirs: np.ndarray, done: np.ndarray, width: int, threshold: float
+    ours: np.ndarray, theirs: np.ndarray, counts: Sequence[np.ndarray], done: np.ndarray, width: int, threshold: float
 ) -> Iterator[np.ndarray]:
     """Compare each of our runs of `width` tokens that is not `done` with each of theirs, a tile at a time.
 
-    Yields rows for the similar ones: our first shared token, the end of our last, our start and their start.
+    `counts` says how often each side holds each token. Yields rows for the similar runs: our first shared token, the
+    end of our last, our start and their start.
     """
     along, left_over = np.arange(width), np.append(0, np.cumsum(~done))
-    starts = _hopeful_starts(ours, theirs, width, threshold)
-    shared = np.flatnonzero(np.isin(ours, theirs, kind="table"))
+    starts = _hopeful_starts(ours, counts[1], width, threshold)
+    shared = np.flatnonzero(counts[1][ours])
     first, last = shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, starts + width) - 1]
     starts = starts[left_over[last + 1] > left_over[first]]
     if not len(starts):
         return
-    sources = _hopeful_starts(theirs, ours, width, threshold)
+    sources = _hopeful_starts(theirs, counts[0], width, threshold)
     wordings = span_hashes(mix(theirs.astype(np.uint64) + 1), sources, sources + width)
     sources = sources[np.sort(np.unique(wordings, return_index=True)[1])]
     (their_sizes,) = distinct_counts(theirs, width)
@@ -214,8 +224,12 @@ def similar_spans(ours: np.ndarray, theirs: np.ndarray, width: int, threshold: f
     if len(codes) - len(kinds) < int(threshold * width):
         return
     ours, theirs = codes[: len(ours)], codes[len(ours) :]
+    counts = [np.bincount(side, minlength=len(kinds)) for side in (ours, theirs)]
+    surplus = offsets_of((counts[0] + counts[1])[ours] > 1) - np.arange(len(ours) + 1) * (threshold - ROUNDING)
+    if not _has_dense_part(surplus, width):
+        return
     sets, done = _Sets(len(kinds)), np.zeros(len(ours), bool)
-    for match in _split_spans(ours, theirs, len(kinds), width, threshold):
+    for match in _split_spans(ours, theirs, surplus, len(kinds), width, threshold):
         done[match[0] : match[1]] = True
         yield match
     shared = sets.among(ours, theirs)
@@ -229,8 +243,9 @@ def similar_spans(ours: np.ndarray, theirs: np.ndarray, width: int, threshold: f
             done[start:end] = True
             yield start, end, low, high, similarity
 
-    similar = np.concatenate([np.zeros((0, 4), np.int64), *_similar_runs(ours, theirs, done, width, threshold)])
-    chosen = _covering_runs(similar, done)
+    if not (similar := list(_similar_runs(ours, theirs, counts, done, width, threshold))):
+        return
+    chosen = _covering_runs(np.concatenate(similar), done)
     # Runs that touch are merged, unless their union falls below the threshold.
     waiting = np.split(chosen, np.flatnonzero(np.diff(chosen[:, 0]) > width) + 1) if len(chosen) else []
     while waiting:

@@ -1,5 +1,7 @@
 """Removing passages that nearly repeat a passage of an earlier document.
 
+A copy of an earlier text goes whole, and takes no part in the search.
+
 1. Under each of several hash functions, the compact windows of a text's shingles (see `compact_windows`) group its
    passages by min-hash. Only windows whose min-hash recurs are kept.
 2. Each window is linked to the earliest with its min-hash, so a passage in a million documents gives a million
@@ -13,13 +15,15 @@
 6. A window that is still unsettled meets the rest of its bucket, where a later wording may be its source. Listing
    the pairs of a bucket would be quadratic, so two exact filters come first. A passage drops out if too many of its
    shingles are its own. The others meet all earlier holders of their rarest shingles, one of which any match holds.
+   Where even those are common, as in filled-in forms, they meet only on long runs of shingles (see `_run_lengths`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +34,34 @@ from pyspark.sql import functions as F
 from changetrail.llm.arrays import changes, covered, offsets_of, owners_of, ranges, salted, span_hashes
 from changetrail.llm.batches import flat_spans, list_array, struct_array, text_function
 from changetrail.llm.compact_windows import ROUNDING, compact_windows, distinct_counts, similar_spans
-from changetrail.llm.documents import KEY, carried_text, id_of, key_columns, keyed_texts, packed, staged, unpacked
+from changetrail.llm.documents import (
+    KEY,
+    carried_text,
+    id_of,
+    key_columns,
+    keyed_texts,
+    packed,
+    staged,
+    staged_result,
+    unpacked,
+)
+from changetrail.llm.lookups import salted_lookup
 from changetrail.llm.recurring import Occurrences, recurring
 from changetrail.llm.spans import merge_spans, without_spans
 from changetrail.llm.words import Words
-from changetrail.operators.joins import join_on
+from changetrail.operators.joins import join_on, narrow_down
 
 _SOURCE = [f"source_{name}" for name in KEY]
 _ACROSS_DOCUMENTS = "doc_key != source_doc_key OR text_key != source_text_key"
 _IS_LINK = f"{_ACROSS_DOCUMENTS} OR start != source_start"
 _WINDOW = ["start", "last_start", "end"]
 _MATCHES = "array<struct<start long, end long, source_start long, source_end long, words long, similarity double>>"
-_ENTRIES = "array<struct<key long, start long, end long, seeks boolean>>"
+_ENTRIES = "array<struct<key long, start long, end long, seeks boolean, offers boolean>>"
 _PASSAGES_PER_STEP = 10_000
+# A shingle with more holders is too common to pair documents by. This affects only the plan.
+_CROWD = 16
+_FACT_BITS = 15
+_FACT_MASK = 2**_FACT_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -141,8 +160,33 @@ class _Contested:
         counts = np.maximum(high - low - size + 1, 0)
         self.firsts = ranges(low, counts)
         self.rows = np.repeat(owners_of(spans.value_lengths().to_numpy()), counts)
-        self.keys = span_hashes(words.hashes(), self.firsts, self.firsts + size)
+        self._word_hashes = words.hashes()
+        self.keys = self.phrases(self.firsts, size)
         self.opens = ranges(0, counts) + width <= np.repeat(counts, counts)
+        self._matching = matching
+
+    def phrases(self, firsts: np.ndarray, n_words: int) -> np.ndarray:
+        return span_hashes(self._word_hashes[: firsts.max(initial=0) + n_words], firsts, firsts + n_words)
+
+    def repeat_no_phrase(self, starts: np.ndarray, n_words: int) -> np.ndarray:
+        """Which of the passages that open at these shingles hold no phrase of `n_words` twice."""
+        n_phrases, firsts = self._matching.min_words - n_words + 1, self.firsts[starts]
+        needed = np.flatnonzero(covered(firsts, firsts + n_phrases, len(self._word_hashes)))
+        (counts,) = distinct_counts(self.phrases(needed, n_words), n_phrases)
+        return counts[np.searchsorted(needed, firsts)] == n_phrases
+
+    def entries(self, starts: np.ndarray, usable: np.ndarray, length: int, salt: int) -> dict[str, np.ndarray]:
+        """Each run of `length` shingles, all `usable`, in the passages at the ascending `starts`.
+
+        It comes with its `key`, its first shingle as `place`, and the stretch of those passages around it.
+        """
+        slack, unusable = self._matching.min_shingles - length, offsets_of(~usable)
+        places = np.flatnonzero(covered(starts, starts + slack + 1, len(self.keys)))
+        places = places[unusable[places + length] == unusable[places]]
+        first = self.firsts[starts[np.searchsorted(starts, places - slack)]]
+        last = self.firsts[starts[np.searchsorted(starts, places, "right") - 1]] + self._matching.min_words - 1
+        keys = salted(self.phrases(self.firsts[places], length + self._matching.shingle_words - 1), salt)
+        return {"key": keys.view(np.int64), **self.words.byte_spans(self.rows[places], first, last), "place": places}
 
 
 def _contested_shingles(texts: pa.Array, spans: pa.ListArray, matching: PassageMatching) -> Iterator[Occurrences]:
@@ -170,39 +214,84 @@ def _telling(keys: np.ndarray, holders: np.ndarray, settled: np.ndarray, spare:
     return np.where((one_stretch & cheaper)[:, None], ~settled, rarest) & (holders > 0)
 
 
+def _run_lengths(matching: PassageMatching) -> dict[int, int]:
+    """By n, how many shingles in a row a match must share with a source that holds no phrase of n words twice.
+
+    Two shared shingles that overlap by n words then lie the same way in the source, so the shingles between them are
+    shared too. Every gap in a match thus takes several shingles, and a passage without repeats can afford few gaps.
+    """
+    size, width = matching.shingle_words, matching.min_shingles
+    needed = ceil(2 * width * matching.threshold / (1 + matching.threshold) - ROUNDING)
+    spare = width - needed
+    return {n: ceil(needed / (1 + spare // (size - n))) for n in range(2, size - 1) if needed > spare}
+
+
+def _crowded_entries(
+    shingles: _Contested, seekers: np.ndarray, sources: np.ndarray, recurs: np.ndarray, telling: np.ndarray, runs: dict
+) -> Iterator[dict[str, np.ndarray]]:
+    """Each source offers the longest `runs` that it allows, or else single shingles. A seeker asks for all kinds."""
+
+    def sides(offering: np.ndarray, sought: np.ndarray, length: int, salt: int) -> Iterator[dict[str, np.ndarray]]:
+        for starts, usable, seeks in ((seekers, sought, True), (offering, recurs, False)):
+            found = shingles.entries(starts, usable, length, salt)
+            yield found | {"seeks": np.full(len(found["key"]), seeks), "offers": np.full(len(found["key"]), not seeks)}
+
+    for n_words, length in runs.items():
+        allows = shingles.repeat_no_phrase(sources, n_words)
+        yield from sides(sources[allows], recurs, length, salt=n_words)
+        sources = sources[~allows]
+    yield from sides(sources, telling, 1, salt=1)
+
+
 def _entries(
     texts: pa.Array, spans: pa.ListArray, settled: pa.ListArray, shared: pa.ListArray, matching: PassageMatching
 ) -> pa.ListArray:
     """The `shared` shingles of the passages that have enough of them for a match, each with the stretch around it.
 
-    Those by which an unsettled passage `seeks` its source are marked.
+    An entry `seeks` the source of an unsettled passage, `offers` its stretch as one, or both.
     """
     shingles, width, threshold = _Contested(texts, spans, matching), matching.min_shingles, matching.threshold
-    words, firsts, keys, facts = shingles.words, shingles.firsts, shingles.keys, shared.flatten()
+    words, firsts, keys, facts = shingles.words, shingles.firsts, shingles.keys, shared.flatten().to_numpy()
     owners = owners_of(shared.value_lengths().to_numpy())
-    places = np.searchsorted(firsts, words.offsets[owners] + facts.field("word").to_numpy())
+    places = np.searchsorted(firsts, words.offsets[owners] + (facts >> 2 * _FACT_BITS + 1))
     recurs, holders, fewest = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64), np.full(len(keys), width)
     recurs[places] = True
-    holders[places], fewest[places] = facts.field("holders").to_numpy(), facts.field("fewest").to_numpy()
+    holders[places], fewest[places] = facts & _FACT_MASK, facts >> _FACT_BITS & _FACT_MASK
+    n_common = offsets_of(holders > _CROWD)
+    # No source of its earliest holder has a shingle.
+    holders[places] *= facts >> 2 * _FACT_BITS & 1
 
     sizes, n_recurring, n_earlier = distinct_counts(keys, width, recurs, holders > 0)
     smallest_match = np.maximum(_least_of_next(fewest, width), threshold * sizes)
     needed = np.ceil((sizes + smallest_match) * threshold / (1 + threshold) - ROUNDING)
     unsettled = ~_within(settled, words, firsts, np.minimum(firsts + matching.min_words, len(words.ends)) - 1)
     seekers = np.flatnonzero(shingles.opens & unsettled & (n_earlier >= needed))
-    done, seeks = _within(settled, words, firsts, firsts + matching.shingle_words - 1), np.zeros(len(keys), bool)
+    done, runs = _within(settled, words, firsts, firsts + matching.shingle_words - 1), _run_lengths(matching)
+    seeks, seeks_in_crowd, is_crowded = np.zeros((3, len(keys)), bool)
     for low in range(0, len(seekers), _PASSAGES_PER_STEP):
         starts = seekers[low : low + _PASSAGES_PER_STEP]
-        held = starts[:, None] + np.arange(width)
-        seeks[held[_telling(keys[held], holders[held], done[held], sizes[starts] - needed[starts])]] = True
+        held, spare = starts[:, None] + np.arange(width), sizes[starts] - needed[starts]
+        telling = _telling(keys[held], holders[held], done[held], spare)
+        # Any match of such a passage holds a common shingle, by which it knows to offer its runs.
+        has_runs = (sizes[starts] == width) & (n_common[starts + width] - n_common[starts] > spare) & bool(runs)
+        is_crowded[starts] = crowded = has_runs & ((holders[held] * telling).max(axis=1) > _CROWD)
+        seeks[held[telling & ~crowded[:, None]]] = seeks_in_crowd[held[telling & crowded[:, None]]] = True
 
     hopeful = np.flatnonzero(shingles.opens & (n_recurring >= needed))
-    listed = np.flatnonzero(recurs & covered(hopeful, hopeful + width, len(keys)))
-    first = firsts[hopeful[np.searchsorted(hopeful, listed - width, "right")]]
-    last = firsts[hopeful[np.searchsorted(hopeful, listed, "right") - 1]] + matching.min_words - 1
-    rows = shingles.rows[listed]
-    found = struct_array(key=keys[listed].view(np.int64), **words.byte_spans(rows, first, last), seeks=seeks[listed])
-    return list_array(found, rows, len(texts))
+    singles = shingles.entries(hopeful, recurs, 1, salt=0)
+    parts = [singles | {"seeks": seeks[singles["place"]], "offers": np.ones(len(singles["key"]), bool)}]
+    in_crowd = hopeful[n_common[hopeful + width] > n_common[hopeful]]
+    parts += _crowded_entries(shingles, np.flatnonzero(is_crowded), in_crowd, recurs, seeks_in_crowd, runs)
+    found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    rows = shingles.rows[found.pop("place")]
+    return list_array(struct_array(**found).take(np.argsort(rows, kind="stable")), rows, len(texts))
+
+
+def _extent(texts: pa.Array) -> pa.StructArray:
+    """Each text's number of `words`, and the `start` of its first and `end` of its last if it has any."""
+    words = Words(texts)
+    starts, ends = np.append(words.starts, 0)[words.offsets[:-1]], np.append(0, words.ends)[words.offsets[1:]]
+    return struct_array(start=starts - words.text_offsets[:-1], end=ends - words.text_offsets[:-1], words=words.counts)
 
 
 def _verify(stretches: pa.Array, sources: pa.Array, matching: PassageMatching) -> pa.ListArray:
@@ -231,6 +320,27 @@ def _verify(stretches: pa.Array, sources: pa.Array, matching: PassageMatching) -
     return list_array(matches, rows, len(stretches))
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """The documents whose text an earlier one has too, with the `source_id` of the earliest."""
+    digests = staged(texts.select(*KEY, F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("doc_key").alias("first"), F.max("doc_key").alias("last"))
+    copies = salted_lookup(digests, firsts.where("first < last"), ["digest"], F.col("doc_key"))
+    return copies.where("doc_key > first").select(*KEY, id_of("first").alias("source_id")).distinct()
+
+
+def _texts_of(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """At least the texts of these staged documents. Few of the others are left to enter a shuffle."""
+    return narrow_down(texts, KEY, documents.select(KEY))
+
+
+def _whole_copies(copies: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The one passage of each copy that is long enough."""
+    extent = text_function(_extent, "start long, end long, words long")("text").alias("extent")
+    measured = staged(_texts_of(texts, copies).select(*KEY, extent).select(*KEY, "extent.*"))
+    passages = measured.where(F.col("words") >= min_words).join(copies, KEY)
+    return passages.selectExpr("*", "start AS source_start", "end AS source_end", "1d AS similarity")
+
+
 def _with_source(rows: DataFrame) -> DataFrame:
     """Each row with the earliest of its `key`, which may be itself, in columns `source_*`."""
     rows = staged(rows)
@@ -286,63 +396,73 @@ def _settled(passages: DataFrame) -> DataFrame:
 
 def _unsettled(links: DataFrame, settled: DataFrame) -> DataFrame:
     is_settled = F.exists("settled", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
-    return links.join(settled, KEY, "left").where(~is_settled.eqNullSafe(True))
+    return links.join(settled, KEY, "left").where(~is_settled.eqNullSafe(True)).drop("settled")
 
 
-def _suspects(links: DataFrame, passages: DataFrame, n_hashes: int) -> DataFrame:
+def _suspects(unsettled: DataFrame, passages: DataFrame, n_hashes: int) -> DataFrame:
     """Per document, the spans that its passages have `settled`, and those still `suspect` of a verbatim repeat.
 
     Both copies of such a repeat lie in an unsettled window, or the source of one, under every hash function.
     """
-    settled = _settled(passages)
     ends = [F.struct(*(F.col(side + name).alias(name) for name in KEY + _WINDOW)) for side in ("", "source_")]
-    windows = _unsettled(links, settled).select("key", F.inline(F.array(*ends))).distinct()
+    windows = unsettled.select("key", F.inline(F.array(*ends))).distinct()
     suspects = windows.groupBy(*KEY).agg(_overlaps(n_hashes).alias("suspect")).where("size(suspect) > 0")
-    return staged(suspects.join(settled, KEY, "left"))
+    return staged(suspects.join(_settled(passages), KEY, "left"))
 
 
 def _verbatim_stretches(suspects: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     """The unsettled stretches that repeat an earlier document word for word."""
     runs_of_words = partial(_leftovers, size=min_words)
-    leftovers = recurring(texts.join(suspects, KEY), KEY, runs_of_words, ["word", "start", "end"])
+    leftovers = recurring(_texts_of(texts, suspects).join(suspects, KEY), KEY, runs_of_words, ["word", "start", "end"])
     links = _with_source(leftovers).where(_ACROSS_DOCUMENTS).withColumn("shift", F.col("word") - F.col("source_word"))
     run = F.col("word") - F.dense_rank().over(Window.partitionBy(*KEY, *_SOURCE, "shift").orderBy("word"))
     return _hulls(links.withColumn("run", run), "shift", "run")
 
 
-def _contested_spans(windows: DataFrame, settled: DataFrame, min_agreeing: int) -> DataFrame:
+def _contested_spans(windows: DataFrame, unsettled: DataFrame, min_agreeing: int) -> DataFrame:
     """Per document, the `spans` of the passages that share enough buckets with unsettled windows of it or later ones.
 
     Settled passages count too, since a revision may resemble only the revision before it.
     """
-    unsettled = _unsettled(windows.where(_ACROSS_DOCUMENTS), settled)
     buckets = unsettled.groupBy("key").agg(F.max("doc_key").alias("latest"))
     members = join_on(windows.select(*KEY, "key", *_WINDOW), buckets, ["key"]).where("doc_key <= latest")
     overlaps = members.repartition(*KEY).groupBy(*KEY).agg(_overlaps(min_agreeing).alias("spans"))
     return staged(merge_spans(overlaps.select(*KEY, F.inline("spans"))))
 
 
+def _shared_shingles(spans: DataFrame, texts: DataFrame, matching: PassageMatching) -> DataFrame:
+    """The facts on the `shared` shingles in each document's `spans`, unless it has too few of them for any match.
+
+    A fact is one number. From its high bits down, it holds the shingle's first word, whether an earlier document has
+    the shingle, the fewest distinct shingles of any passage with it, and its number of holders.
+    """
+    contested = _texts_of(texts, spans).join(spans, KEY)
+    shingles = staged(recurring(contested, KEY, partial(_contested_shingles, matching=matching), ["word", "fewest"]))
+    holders, fewest = (F.least(value, F.lit(_FACT_MASK)) for value in (F.count("*"), F.min("fewest")))
+    tally = (F.shiftleft(fewest, _FACT_BITS) + holders).alias("tally")
+    tallies = shingles.groupBy("key").agg(tally, F.min(F.struct(*KEY)).alias("earliest"))
+    is_later = (F.struct(*KEY) > F.col("earliest")).cast("long")
+    fact = F.shiftleft(2 * F.col("word") + is_later, 2 * _FACT_BITS) + F.col("tally")
+    facts = join_on(shingles.drop("fewest"), tallies, ["key"]).select(*KEY, fact.alias("fact"))
+    smallest_passage = F.min(F.shiftright("fact", _FACT_BITS).bitwiseAND(_FACT_MASK)).alias("fewest")
+    shared = facts.repartition(*KEY).groupBy(*KEY).agg(F.collect_list("fact").alias("shared"), smallest_passage)
+    return shared.where(F.size("shared") >= F.col("fewest") * matching.threshold - ROUNDING).drop("fewest")
+
+
 def _revised_stretches(
-    windows: DataFrame, passages: DataFrame, texts: DataFrame, matching: PassageMatching
+    windows: DataFrame, links: DataFrame, passages: DataFrame, texts: DataFrame, matching: PassageMatching
 ) -> DataFrame:
-    """The stretches that the `passages` leave unsettled, each with every earlier one that it may still resemble."""
+    """The stretches of `links` that `passages` leave unsettled, each with every earlier one that it may resemble."""
     settled = _settled(passages)
-    contested = texts.join(_contested_spans(windows, settled, matching.min_agreeing), KEY)
-    shingles = staged(recurring(contested, KEY, partial(_contested_shingles, matching=matching), ["word", "fewest"]))
-    tallies = shingles.groupBy("key").agg(
-        F.count("*").alias("holders"), F.min(F.struct(*KEY)).alias("earliest"), F.min("fewest").alias("fewest")
-    )
-    # No source of its earliest holder has a shingle.
-    holders = F.when(F.struct(*KEY) == F.col("earliest"), 0).otherwise(F.col("holders")).alias("holders")
-    facts = join_on(shingles.drop("fewest"), tallies, ["key"]).select(*KEY, "word", holders, "fewest")
-    fact = F.struct("word", "holders", "fewest")
-    shared = staged(facts.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(fact).alias("shared")))
+    spans = _contested_spans(windows, _unsettled(links.where(_ACROSS_DOCUMENTS), settled), matching.min_agreeing)
+    shared = staged_result(texts.sparkSession, lambda: _shared_shingles(spans, texts, matching))
 
     listed = text_function(_entries, _ENTRIES, matching=matching)("text", "spans", "settled", "shared")
-    known = contested.join(shared.hint("merge"), KEY).join(settled, KEY, "left")
-    entries = staged(known.select(*KEY, F.inline_outer(listed))).where("key IS NOT NULL")
-    sources = entries.drop("seeks").toDF(*_SOURCE, "key", "source_start", "source_end")
-    return _hulls(join_on(entries.where("seeks"), sources, ["key"], also=F.struct(*_SOURCE) < F.struct(*KEY)))
+    known = _texts_of(texts, shared).join(spans, KEY).join(shared.hint("merge"), KEY).join(settled, KEY, "left")
+    entries = staged(known.select(*KEY, F.inline_outer(listed)))
+    seeking, offered = (entries.where(role).drop("seeks", "offers") for role in ("seeks", "offers"))
+    sources = narrow_down(offered, ["key"], seeking.select("key")).toDF(*_SOURCE, "key", "source_start", "source_end")
+    return _hulls(join_on(seeking, sources, ["key"], also=F.struct(*_SOURCE) < F.struct(*KEY)))
 
 
 def _verified(stretches: DataFrame, texts: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -352,8 +472,10 @@ def _verified(stretches: DataFrame, texts: DataFrame, matching: PassageMatching)
         start, end = F.col(f"{side}start").cast("int"), F.col(f"{side}end").cast("int")
         return F.substring(F.col("text").cast("binary"), start + 1, end - start)
 
+    stretches = staged(stretches)
     # Both joins read one shuffle of the texts.
-    sourced = staged(stretches).join(texts.toDF(*_SOURCE, "text"), _SOURCE).withColumn("source", excerpt("source_"))
+    texts = _texts_of(texts, stretches.select(KEY).union(stretches.select(_SOURCE)))
+    sourced = stretches.join(texts.toDF(*_SOURCE, "text"), _SOURCE).withColumn("source", excerpt("source_"))
     paired = sourced.drop("text").repartition(*KEY).dropDuplicates(stretches.columns).join(texts, KEY)
     matches = text_function(_verify, _MATCHES, matching=matching)(excerpt(""), "source")
     shifted = [
@@ -366,6 +488,32 @@ def _verified(stretches: DataFrame, texts: DataFrame, matching: PassageMatching)
     return staged(found).where(F.col("similarity").isNotNull())
 
 
+def _passages(texts: DataFrame, matching: PassageMatching) -> DataFrame:
+    """The `passages` of each document that has any."""
+    step = partial(staged_result, texts.sparkSession)
+
+    def verified(stretches: Callable[[], DataFrame]) -> DataFrame:
+        return step(lambda: _verified(stretches(), texts, matching))
+
+    def near_stretches() -> DataFrame:
+        agreeing = _agreeing_stretches(links, matching.min_agreeing)
+        return _hulls(agreeing.union(_overlap_links(windows).select(agreeing.columns)))
+
+    def verbatim_stretches() -> DataFrame:
+        return _verbatim_stretches(_suspects(unsettled, near, matching.n_hashes), texts, matching.min_words)
+
+    copies = step(lambda: _copies(texts))
+    originals = texts.join(copies, KEY, "anti")
+    windows = step(lambda: _with_source(recurring(originals, KEY, partial(_windows, matching=matching), _WINDOW)))
+    links = windows.where(_IS_LINK)
+    near = verified(near_stretches)
+    unsettled = staged(_unsettled(links, _settled(near)))
+    settled = near.unionByName(verified(verbatim_stretches))
+    revised = verified(lambda: _revised_stretches(windows, unsettled, settled, texts, matching))
+    passages = settled.unionByName(revised).unionByName(_whole_copies(copies, texts, matching.min_words))
+    return passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct(*near.drop(*KEY).columns))).alias("passages"))
+
+
 def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
     """Remove the passages that resemble one in a document with a smaller id, and so keep each first occurrence.
 
@@ -379,17 +527,7 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     text is kept whole, and a null text gives an empty one. A row delivered twice is no repeat of itself. Null and
     tied ids, other columns and empty tables follow the rules of the package.
     """
-    texts = keyed_texts(docs)
-    windows = staged(_with_source(recurring(texts, KEY, partial(_windows, matching=matching), _WINDOW)))
-    links = windows.where(_IS_LINK)
-    agreeing = _agreeing_stretches(links, matching.min_agreeing)
-    near = _verified(_hulls(agreeing.union(_overlap_links(windows).select(agreeing.columns))), texts, matching)
-    suspects = _suspects(links, near, matching.n_hashes)
-    verbatim = _verified(_verbatim_stretches(suspects, texts, matching.min_words), texts, matching)
-    passages = near.unionByName(verbatim)
-    passages = passages.unionByName(_verified(_revised_stretches(windows, passages, texts, matching), texts, matching))
-    passage = F.struct(*near.drop(*KEY).columns)
-    found = staged(passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages")))
+    found = staged_result(docs.sparkSession, lambda: _passages(keyed_texts(docs), matching))
     return unpacked(
         packed(docs, *key_columns()).join(found, KEY, "left"),
         passages=F.coalesce("passages", F.array()),

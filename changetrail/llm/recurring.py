@@ -22,14 +22,16 @@ Occurrences = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
 def _tallied(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """The same rows, with `spare` set on those of all but the first and last `text_number` of each key."""
+    """The same rows, with `spare` set on all but two of each key that three or more `text_number`s hold."""
     table = pa.Table.from_batches(batches).combine_chunks()
     keys = table["key"].to_numpy()
     order = np.argsort(keys)
     (starts, counts), texts = runs(changes(keys[order])), table["text_number"].to_numpy()[order]
     first, last = (np.repeat(extreme.reduceat(texts, starts), counts) for extreme in (np.minimum, np.maximum))
-    spare = np.empty(len(keys), bool)
-    spare[order] = (first < texts) & (texts < last)
+    spare, places = np.empty(len(keys), bool), np.arange(len(keys))
+    spare[order] = np.repeat(np.logical_or.reduceat((first < texts) & (texts < last), starts), counts)
+    for witness in (first, last):
+        spare[order[np.maximum.reduceat(places * (texts == witness), starts)]] = False
     return table.drop_columns("text_number").append_column("spare", pa.array(spare)).to_batches(_ROWS_PER_BATCH)
 
 
@@ -64,7 +66,7 @@ def recurring(
     The keys of a row that is given many times may pass as well.
 
     This takes one shuffle. Two texts prove that a key recurs, so of all texts in a large batch only two send a key
-    to its partition. The spare occurrences are spread evenly, and a hot key burdens no task.
+    to its partition, once each. The spare occurrences are spread evenly, and a hot key burdens no task.
     """
     numbers = ["key", *fields]
     added = StructType.fromDDL("".join(f"`{name}` long, " for name in numbers) + "spare boolean")
