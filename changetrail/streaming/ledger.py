@@ -36,7 +36,8 @@ def covering_ranges(locators: DataFrame, max_ranges: int = MAX_RANGES) -> list[t
     """
     lengths = F.explode(F.sequence(F.lit(0), F.lit(_LOCATOR_LENGTH))).alias("length")
     prefixed = locators.select("locator").distinct().select("locator", lengths)
-    spans = prefixed.groupBy("length", F.left("locator", "length")).agg(F.expr("array(min(locator), max(locator)) ends"))
+    extremes = F.array(F.min("locator"), F.max("locator")).alias("ends")
+    spans = prefixed.groupBy("length", F.left("locator", "length")).agg(extremes)
     ends = spans.select("length", F.posexplode("ends").alias("side", "locator"))
     cuts = ends.groupBy("side", "locator").agg(F.min("length").alias("length"))
     chosen = top_rows(cuts, ["side"], ["length", "locator"], max_ranges).collect()

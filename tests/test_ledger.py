@@ -42,7 +42,8 @@ def test_ranges_are_few_and_hold_every_locator(spark, max_ranges):
 
 
 def test_a_late_row_does_not_stretch_a_range_over_the_months_between(spark):
-    times = [("2023-10-02 08:00",)] + [(f"2024-06-01 {hour:02d}:{minute:02d}",) for hour in (8, 9) for minute in range(60)]
+    times = [("2023-10-02 08:00",)]
+    times += [(f"2024-06-01 {hour:02d}:{minute:02d}",) for hour in (8, 9) for minute in range(60)]
     assert covering_ranges(frame(spark, "locator string", times), 4)[0] == ("2023-10-02 08:00",) * 2
 
 

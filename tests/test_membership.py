@@ -45,7 +45,8 @@ def test_no_page_is_shuffled(spark, many_partitions, capsys):
 
 def test_keys_may_have_several_columns_and_nulls(spark):
     rows, schema = [("a", 1), ("a", None), (None, None), ("b", 1)], "name string, version bigint"
-    assert_same_rows(narrow_down(frame(spark, schema, rows), ["name", "version"], frame(spark, schema, rows[1:3])), rows[1:3])
+    kept = narrow_down(frame(spark, schema, rows), ["name", "version"], frame(spark, schema, rows[1:3]))
+    assert_same_rows(kept, rows[1:3])
 
 
 def test_the_history_is_exact_behind_a_filter_that_lets_strays_through(spark, sample_dir, monkeypatch):

@@ -26,7 +26,8 @@ def test_a_digest_depends_on_the_parts_and_not_on_their_order(spark):
 def test_a_part_that_is_listed_more_often_is_no_change(spark):
     older = [(1, "twice", "AB", None), (1, None, "A", None), (1, "filled", "", None)]
     lines = lines_of(spark, *older, (2, "twice", "ABA", None), (2, None, "B", None), (2, "filled", "C", None))
-    assert_same_rows(changes(spark, lines, lines), [(None, "Removed", "A"), (None, "Added", "B"), ("filled", "Added", "C")])
+    expected = [(None, "Removed", "A"), (None, "Added", "B"), ("filled", "Added", "C")]
+    assert_same_rows(changes(spark, lines, lines), expected)
 
 
 def test_the_parts_of_a_quote_with_equal_digests_are_never_compared(spark):

@@ -71,7 +71,8 @@ class TestWithdrawal:
             return {name[0]: reason for name, reason in rows_of(store.read("quarantine"), "snapshot_id", "reason")}
 
         def events(table, *columns):
-            return sorted(rows_of(store.read(table).selectExpr("left(ts1, 1) || left(ts2, 1)", "part_number", *columns)))
+            pair = "left(ts1, 1) || left(ts2, 1)"
+            return sorted(rows_of(store.read(table).selectExpr(pair, "part_number", *columns)))
 
         site_archive.store_site_archives(decoded(spark, self.files()), store)
         old = events("changelog")
