@@ -180,7 +180,7 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBa
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, pass_bytes: int) -> DataFrame:
-    """Each `packed` document with what was `found` in it. Earlier passes' findings are joined by a digest of the text."""
+    """Each `packed` document with what was `found` in it. Earlier findings are joined by a digest of the text."""
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = packed(docs, F.sha2(text_or_empty(), 256).alias("digest"))

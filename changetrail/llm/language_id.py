@@ -199,7 +199,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that score `min_score` in one of `languages`, by default any that was learned. `und` never stays."""
+    """The rows that score `min_score` in one of `languages`, by default any that was learned. `und` never stays.
+
+    So null and empty texts go. Each row is judged by its text alone, so repeated rows and tied or null ids all stay or
+    all go with it. The columns are those of the input, also for an empty table.
+    """
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     rows = packed(docs, _identified(model).alias("found"))
     return unpacked(rows.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)))

@@ -79,6 +79,10 @@ def shard_as_stored(docs: DataFrame, n_shards: int = 8) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder `shard=<n>` of Parquet files per shard, whose rows are in slot order when taken by file name."""
+    """Write a folder `shard=<n>` of Parquet files per shard, whose rows are in slot order when taken by file name.
+
+    Every row is written as it is, also a repeated one or one with nulls. Rows that tie in their slot keep no set order.
+    An empty shard gets no folder, so an empty table leaves `path` without any.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -34,7 +34,7 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # How a SentencePiece vocabulary prints a space.
 _PIECE_SPACE = "▁"
 # The characters that a tokenizer may join to a space after them.
-_BLANKS = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["᠎", _PIECE_SPACE]
+_BLANKS = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", _PIECE_SPACE]
 
 _QUICK_WORD_LENGTH = 100
 _REMEMBERED_BYTES = 64 << 20

@@ -28,7 +28,7 @@ from tests.llm.corpus import documents, prose, records
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 ODD_TEXTS = [
-    *(None, "", " ", "  ", "a ", "a  b \n c  d　 ", "it's  'll", "<|endoftext|> <s> </s> <unk> <0x41>"),
+    *(None, "", " ", "  ", "a ", "a  b \n c\u00a0 d\u3000 ", "it's  'll", "<|endoftext|> <s> </s> <unk> <0x41>"),
     *("under ▁ score", "▁", "日本語のテキスト 🙂🦩", "\x00\x1c \x85 \r\n", "x" * 5_000, " " * 300 + "y"),
 ]
 
@@ -105,7 +105,8 @@ def test_coalescing_finds_the_groups_and_all_overlaps(a_cuts, b_cuts):
 @pytest.mark.parametrize("cuts_at_spaces", [True, False])
 def test_encoding_word_by_word_equals_encoding_whole_texts(plain, pair, cuts_at_spaces, monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_BYTES", 100_000)
-    pieces = [*"    \n\t\r\x1c\x85   　àą…'.-07é語🙂", "the", "'s", "ing", "<s>", "᠎", "﻿"]
+    pieces = [*"    \n\t\r\x1c\x85\u00a0\u2003\u2028\u3000àą…'.-07é語🙂"]
+    pieces += ["the", "'s", "ing", "<s>", "\u180e", "\ufeff"]
     generator = random.Random(1)
     encoder = WordwiseEncoder([pair[0], replace(pair[1], cuts_at_spaces=cuts_at_spaces)])
     for _ in range(10):
