@@ -15,7 +15,8 @@ A copy of an earlier text goes whole, and takes no part in the search.
 6. A window that is still unsettled meets the rest of its bucket, where a later wording may be its source. Listing
    the pairs of a bucket would be quadratic, so two exact filters come first. A passage drops out if too many of its
    shingles are its own. The others meet all earlier holders of their rarest shingles, one of which any match holds.
-   Where even those are common, as in filled-in forms, they meet only on long runs of shingles (see `_run_lengths`).
+   Where even those are common, as in filled-in forms, long runs of shingles serve as well (see `_run_lengths`), and
+   each document goes the way on which it meets fewer.
 """
 
 from __future__ import annotations
@@ -50,16 +51,21 @@ from changetrail.llm.recurring import Occurrences, recurring
 from changetrail.llm.spans import merge_spans, without_spans
 from changetrail.llm.words import Words
 from changetrail.operators.joins import join_on, narrow_down
+from changetrail.session import temporary_settings
 
 _SOURCE = [f"source_{name}" for name in KEY]
 _ACROSS_DOCUMENTS = "doc_key != source_doc_key OR text_key != source_text_key"
 _IS_LINK = f"{_ACROSS_DOCUMENTS} OR start != source_start"
 _WINDOW = ["start", "last_start", "end"]
 _MATCHES = "array<struct<start long, end long, source_start long, source_end long, words long, similarity double>>"
-_ENTRIES = "array<struct<key long, start long, end long, seeks boolean, offers boolean>>"
+_ENTRIES = "array<struct<key long, start long, end long, role byte>>"
 _PASSAGES_PER_STEP = 10_000
 # A shingle with more holders is too common to pair documents by. This affects only the plan.
 _CROWD = 16
+# An entry offers its stretch as a source, or seeks one. A crowded passage seeks in two ways, of which either is enough.
+_OFFERS, _SEEKS, _BY_SHINGLES, _BY_RUNS = range(4)
+# Smaller batches than Spark's 64 MB keep the buffers of both the JVM and the Python workers small.
+_ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 _FACT_BITS = 15
 _FACT_MASK = 2**_FACT_BITS - 1
 
@@ -175,10 +181,10 @@ class _Contested:
         (counts,) = distinct_counts(self.phrases(needed, n_words), n_phrases)
         return counts[np.searchsorted(needed, firsts)] == n_phrases
 
-    def entries(self, starts: np.ndarray, usable: np.ndarray, length: int, salt: int) -> dict[str, np.ndarray]:
+    def entries(self, starts: np.ndarray, usable: np.ndarray, length: int, salt: int, role: int) -> dict:
         """Each run of `length` shingles, all `usable`, in the passages at the ascending `starts`.
 
-        It comes with its `key`, its first shingle as `place`, and the stretch of those passages around it.
+        It comes with its `key` and `role`, its first shingle as `place`, and the stretch of those passages around it.
         """
         slack, unusable = self._matching.min_shingles - length, offsets_of(~usable)
         places = np.flatnonzero(covered(starts, starts + slack + 1, len(self.keys)))
@@ -186,7 +192,8 @@ class _Contested:
         first = self.firsts[starts[np.searchsorted(starts, places - slack)]]
         last = self.firsts[starts[np.searchsorted(starts, places, "right") - 1]] + self._matching.min_words - 1
         keys = salted(self.phrases(self.firsts[places], length + self._matching.shingle_words - 1), salt)
-        return {"key": keys.view(np.int64), **self.words.byte_spans(self.rows[places], first, last), "place": places}
+        spans = self.words.byte_spans(self.rows[places], first, last)
+        return {"key": keys.view(np.int64), **spans, "role": np.full(len(places), role, np.int8), "place": places}
 
 
 def _contested_shingles(texts: pa.Array, spans: pa.ListArray, matching: PassageMatching) -> Iterator[Occurrences]:
@@ -232,9 +239,8 @@ def _crowded_entries(
     """Each source offers the longest `runs` that it allows, or else single shingles. A seeker asks for all kinds."""
 
     def sides(offering: np.ndarray, sought: np.ndarray, length: int, salt: int) -> Iterator[dict[str, np.ndarray]]:
-        for starts, usable, seeks in ((seekers, sought, True), (offering, recurs, False)):
-            found = shingles.entries(starts, usable, length, salt)
-            yield found | {"seeks": np.full(len(found["key"]), seeks), "offers": np.full(len(found["key"]), not seeks)}
+        for starts, usable, role in ((seekers, sought, _BY_RUNS), (offering, recurs, _OFFERS)):
+            yield shingles.entries(starts, usable, length, salt, role)
 
     for n_words, length in runs.items():
         allows = shingles.repeat_no_phrase(sources, n_words)
@@ -246,10 +252,7 @@ def _crowded_entries(
 def _entries(
     texts: pa.Array, spans: pa.ListArray, settled: pa.ListArray, shared: pa.ListArray, matching: PassageMatching
 ) -> pa.ListArray:
-    """The `shared` shingles of the passages that have enough of them for a match, each with the stretch around it.
-
-    An entry `seeks` the source of an unsettled passage, `offers` its stretch as one, or both.
-    """
+    """The `shared` shingles of the passages that have enough of them for a match, each with the stretch around it."""
     shingles, width, threshold = _Contested(texts, spans, matching), matching.min_shingles, matching.threshold
     words, firsts, keys, facts = shingles.words, shingles.firsts, shingles.keys, shared.flatten().to_numpy()
     owners = owners_of(shared.value_lengths().to_numpy())
@@ -278,8 +281,8 @@ def _entries(
         seeks[held[telling & ~crowded[:, None]]] = seeks_in_crowd[held[telling & crowded[:, None]]] = True
 
     hopeful = np.flatnonzero(shingles.opens & (n_recurring >= needed))
-    singles = shingles.entries(hopeful, recurs, 1, salt=0)
-    parts = [singles | {"seeks": seeks[singles["place"]], "offers": np.ones(len(singles["key"]), bool)}]
+    singles = {_OFFERS: recurs, _SEEKS: seeks, _BY_SHINGLES: seeks_in_crowd & ~seeks}
+    parts = [shingles.entries(hopeful, usable, 1, 0, role) for role, usable in singles.items()]
     in_crowd = hopeful[n_common[hopeful + width] > n_common[hopeful]]
     parts += _crowded_entries(shingles, np.flatnonzero(is_crowded), in_crowd, recurs, seeks_in_crowd, runs)
     found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
@@ -449,6 +452,17 @@ def _shared_shingles(spans: DataFrame, texts: DataFrame, matching: PassageMatchi
     return shared.where(F.size("shared") >= F.col("fewest") * matching.threshold - ROUNDING).drop("fewest")
 
 
+def _cheaper_way(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """The `seeking` entries without those of the way on which their document would meet more offers."""
+
+    def meetings(role: int) -> Column:
+        return F.sum(F.when(F.col("role") == role, F.col("count")).otherwise(0)).over(Window.partitionBy(*KEY))
+
+    dearer = F.when(meetings(_BY_RUNS) < meetings(_BY_SHINGLES), _BY_SHINGLES).otherwise(_BY_RUNS)
+    priced = join_on(seeking, offered.groupBy("key").count(), ["key"]).withColumn("dearer", dearer)
+    return priced.where("role != dearer").select(*KEY, "key", "start", "end")
+
+
 def _revised_stretches(
     windows: DataFrame, links: DataFrame, passages: DataFrame, texts: DataFrame, matching: PassageMatching
 ) -> DataFrame:
@@ -460,8 +474,10 @@ def _revised_stretches(
     listed = text_function(_entries, _ENTRIES, matching=matching)("text", "spans", "settled", "shared")
     known = _texts_of(texts, shared).join(spans, KEY).join(shared.hint("merge"), KEY).join(settled, KEY, "left")
     entries = staged(known.select(*KEY, F.inline_outer(listed)))
-    seeking, offered = (entries.where(role).drop("seeks", "offers") for role in ("seeks", "offers"))
-    sources = narrow_down(offered, ["key"], seeking.select("key")).toDF(*_SOURCE, "key", "source_start", "source_end")
+    seeking, offered = entries.where(F.col("role") != _OFFERS), entries.where(F.col("role") == _OFFERS).drop("role")
+    offered = staged(narrow_down(offered, ["key"], seeking.select("key")))
+    sources = offered.toDF(*_SOURCE, "key", "source_start", "source_end")
+    seeking = staged(_cheaper_way(seeking, offered))
     return _hulls(join_on(seeking, sources, ["key"], also=F.struct(*_SOURCE) < F.struct(*KEY)))
 
 
@@ -527,7 +543,8 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     text is kept whole, and a null text gives an empty one. A row delivered twice is no repeat of itself. Null and
     tied ids, other columns and empty tables follow the rules of the package.
     """
-    found = staged_result(docs.sparkSession, lambda: _passages(keyed_texts(docs), matching))
+    with temporary_settings(docs.sparkSession, _ARROW_SETTINGS):
+        found = staged_result(docs.sparkSession, lambda: _passages(keyed_texts(docs), matching))
     return unpacked(
         packed(docs, *key_columns()).join(found, KEY, "left"),
         passages=F.coalesce("passages", F.array()),
