@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -42,6 +44,15 @@ def test_small_groups_stay_together_and_a_hot_one_is_split(spark, many_partition
     assert [text for text in shards if len(shards[text]) > 1] == [hot]
 
 
+def test_cuts_fall_where_plain_prefix_sums_come_nearest_to_equal_targets(spark, tmp_path):
+    texts = [prose(i, 1 + i * 7 % 90) for i in range(300)]
+    documents(spark, list(enumerate(texts))).orderBy("doc_id").write.parquet(str(tmp_path / "in"))
+    sums = list(accumulate((len(text.encode()) + 1 for text in texts), initial=0))
+    cuts = [min(range(len(sums)), key=lambda row: abs(sums[row] - sums[-1] * shard / 7)) for shard in range(1, 7)]
+    found = records(shard_as_stored(spark.read.parquet(str(tmp_path / "in")), 7), replaced=["Size"])
+    assert {row["doc_id"]: row["shard"] for row in found} == {row: bisect(cuts, row) for row in range(len(texts))}
+
+
 def test_the_stored_order_is_kept_through_sharding_and_writing(spark, tmp_path, many_partitions):
     docs = documents(spark, [(i, prose(i, 1 + i % 40)) for i in range(500)])
     docs.orderBy("text").write.parquet(str(tmp_path / "in"))
