@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from changetrail.llm.arrays import changes, covered, offsets_of, owners_of, runs
+from changetrail.llm.arrays import changes, covered, offsets_of, runs
 from changetrail.llm.batches import binary_array, list_array, struct_array, text_function, utf8
 from changetrail.llm.documents import text_or_empty, with_fields
 

@@ -95,7 +95,8 @@ def test_one_document_of_each_component_stays(spark):
 
 
 def test_a_single_shingle_hashes_as_in_spark(spark):
-    assert spark.range(1).select(simhash(F.lit("Größe\nDES Hauses")) == F.xxhash64(F.lit("größe des hauses"))).first()[0]
+    agrees = simhash(F.lit("Größe\nDES Hauses")) == F.xxhash64(F.lit("größe des hauses"))
+    assert spark.range(1).select(agrees).first()[0]
 
 
 def test_empty_table_and_no_shuffled_text(spark, many_partitions):
