@@ -1,22 +1,24 @@
 """Keeping the published change history in line with the stored pages and a lookup, quote by quote.
 
 The store remembers what its `history` was made from: the lookup, the last load of pages, and the cleaning rules. An
-update joins and merges the edits of only those quotes for which one of these has changed since. The rows of all
-other quotes are carried over as they are.
+update joins and merges the edits of only those quotes for which one of these has changed since. The history is kept in a
+folder for each month, and only the months in which those quotes gain or lose a row are sorted and written again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from changetrail.jobs.page_refresh import LOADS_NOTE, current_edits, transactions_loaded_after
 from changetrail.operators.cleaning import merge_equal_edits, sort_history
 from changetrail.operators.deltas import both_sides, count_copies, regrouped_quotes
 from changetrail.operators.joins import join_on
 from changetrail.operators.keys import enrich
-from changetrail.schemas import QUOTE_COLUMNS
+from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
 from changetrail.storage.derived import SETTINGS_NOTE
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
@@ -58,29 +60,53 @@ def _stale_quotes(store: Store, lookup: DataFrame, basis: Basis) -> DataFrame:
     return materialize(quotes.distinct())
 
 
+def _month() -> Column:
+    """An edit's month as 'yyyy-MM', or else 'undated', so that the labels sort as the history does."""
+    return F.coalesce(F.substring(F.col("action_ts").cast("string"), 1, 7), F.lit("undated"))
+
+
+def _write_months(store: Store, history: DataFrame, replacing: Collection[str] = ()) -> None:
+    store.append("history", sort_history(history.withColumn("month", _month()), ["month"]), "month", replacing)
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    return count_copies(both_sides(old, new)).where("old_count != new_count")
+
+
+def read_history(store: Store, months: Collection[str] | None = None) -> DataFrame:
+    """The rows of the published history, or of some `months` such as '2024-01'. Other months are not even listed."""
+    return store.read("history", months).select(*HISTORY_COLUMNS)
+
+
+def _rebuild(store: Store) -> DataFrame:
+    history = merge_equal_edits(enrich(current_edits(store), store.read("history_lookup")))
+    old = read_history(store) if "history" in store else history.limit(0)
+    store.drop("history")
+    _write_months(store, history)
+    return _differences(old, read_history(store))
+
+
+def _mend(store: Store, quotes: DataFrame) -> DataFrame:
+    members = materialize(join_on(store.read("history_lookup"), quotes, QUOTE_COLUMNS, "semi"))
+    new = materialize(merge_equal_edits(enrich(current_edits(store, members), members)))
+    differences = materialize(_differences(join_on(read_history(store), quotes, QUOTE_COLUMNS, "semi"), new))
+    if months := {month for (month,) in differences.select(_month()).distinct().collect()}:
+        kept = join_on(read_history(store, months), quotes, QUOTE_COLUMNS, "anti")
+        _write_months(store, kept.unionByName(new.where(_month().isin(months))), months)
+    return differences
+
+
 def publish_history(lookup: DataFrame, store: Store) -> DataFrame | None:
-    """Make `history`, in time order, the change history of the stored pages under this lookup.
+    """Make `history` the change history of the stored pages under this lookup, in time order by `month` and file name.
 
-    Returns the distinct rows whose number of copies changed, with their `old_count` and `new_count`; they are computed
-    only if they are read. If no quote can have changed, nothing is written and the result is None.
+    Returns the distinct rows whose number of copies changed, with their `old_count` and `new_count`. If no quote can
+    have changed, nothing is written and the result is None.
     """
     basis, lookup = Basis(store, "history"), lookup.select("transaction_id", *QUOTE_COLUMNS)
     with store.transaction():
-        if basis.is_void():
-            old = store.read("history") if "history" in store else None
-            store.replace("history_lookup", lookup)
-            history = merge_equal_edits(enrich(current_edits(store), store.read("history_lookup")))
-            store.replace("history", sort_history(history))
-            new = store.read("history")
-        else:
-            quotes = _stale_quotes(store, lookup, basis)
-            if quotes.isEmpty():
-                basis.record()
-                return None
-            store.replace("history_lookup", lookup)
-            members = materialize(join_on(store.read("history_lookup"), quotes, QUOTE_COLUMNS, "semi"))
-            new = materialize(merge_equal_edits(enrich(current_edits(store, members), members)))
-            old, kept = (join_on(store.read("history"), quotes, QUOTE_COLUMNS, how) for how in ("semi", "anti"))
-            store.replace("history", sort_history(kept.unionByName(new)))
+        quotes = None if basis.is_void() else _stale_quotes(store, lookup, basis)
         basis.record()
-    return count_copies(both_sides(new.limit(0) if old is None else old, new)).where("old_count != new_count")
+        if quotes is not None and quotes.isEmpty():
+            return None
+        store.replace("history_lookup", lookup)
+        return _rebuild(store) if quotes is None else _mend(store, quotes)

@@ -126,7 +126,7 @@ def refresh_change_history(
     page_refresh.load_pages(inputs.pages(), store, cleaning)
     _run(page_feed.refetch_stream(store, cleaning), landing, inputs.refetches, _FETCHES)
     stored_history.publish_history(inputs.lookup(), store)
-    return store.read("history")
+    return stored_history.read_history(store)
 
 
 def stream_new_page_changes(

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
 
-from changetrail.jobs import page_refresh, restating
+from changetrail.jobs import page_refresh, restating, stored_history
 from changetrail.operators.pages import parse_pages
 from changetrail.plans import incremental, pages, snapshots
 from changetrail.schemas import CLOSED_STATUSES
@@ -68,7 +68,7 @@ def test_restatements_add_up_to_the_history(spark, messy_dir, tmp_path):
     account = incremental.restate_history(spark, messy_dir, str(tmp_path))
     history = expected_rows(messy_dir, "change_history")
     assert account.selectExpr("sum(inserted_rows - withdrawn_rows)").first()[0] == len(history)
-    assert_same_rows(Store(spark, str(tmp_path)).read("history"), history)
+    assert_same_rows(stored_history.read_history(Store(spark, str(tmp_path))), history)
 
 
 def test_reports_may_come_late_twice_and_each_on_its_own(spark, store, stop_at_commit):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
-from changetrail.jobs import audit_runs, page_refresh, restating
+import pyarrow.parquet as pq
+
+from changetrail.jobs import audit_runs, page_refresh, restating, stored_history
 from changetrail.plans import incremental
 from changetrail.settings import Cleaning
 from changetrail.storage.derived import Derivation
 from changetrail.storage.store import Store
-from tests.support.builders import NOON, frame, page
+from tests.support.builders import NOON, action_table, frame, grid, page, wrapped
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.messy import START
 from tests.support.plain_pages import PageResults
@@ -20,6 +23,16 @@ def showing(*attributes):
     return page(*[[attribute, "a", "b"] for attribute in attributes])
 
 
+def dated(**dates):
+    """A page with one save for each attribute, on the date given."""
+    saves = [action_table(date) + wrapped(grid([attribute, "a", "b"])) for attribute, date in dates.items()]
+    return "".join(saves).encode()
+
+
+def month_folders(store):
+    return {folder.rpartition("=")[2]: folder for folder in store.folders("history")}
+
+
 def reports(spark, **owners_by_report):
     """Reports named 'day<n>', in which the owner at each place of a string has the transaction of that number."""
     names = [(name, NOON + timedelta(int(name[3:]))) for name in owners_by_report]
@@ -86,6 +99,25 @@ def test_only_the_quotes_whose_lookup_rows_changed_are_compared(spark, store, ma
     assert store.folders("history") == written and len(account(store)) == 4
 
 
+def test_only_the_months_that_gain_or_lose_a_row_are_written_again(spark, store, many_partitions):
+    def rewritten(copies=(), **new_reports):
+        before = month_folders(store) if "history" in store else {}
+        audit_runs.run_audit(*reports(spark, **new_reports), frame(spark, "page_refetches", copies), store)
+        return sorted(month for month, folder in month_folders(store).items() if before.get(month) != folder)
+
+    first = {"Q": "2024-02-01 00:00", "P": "2024-01-31 23:59"}
+    second = {"T": "some day", "S": "2024-03-10 02:30", "R": "2024-02-20 09:00"}
+    saved = [(None, "1.htm", NOON, dated(**first)), (None, "2.htm", NOON, dated(**second))]
+    assert rewritten(saved, day1="ab") == ["2024-01", "2024-02", "2024-03", "undated"]
+    assert rewritten([(1, "1.htm", NOON, dated(**first, U="2024-03-01 08:00"))]) == ["2024-03"]
+    files = [file for _, folder in sorted(month_folders(store).items()) for file in sorted(Path(folder).glob("part-*"))]
+    assert [name for file in files for name in pq.ParquetFile(file).read()["attribute"].to_pylist()] == list("PQRUST")
+    assert sorted(rows_of(stored_history.read_history(store, ["2024-02"]), "attribute")) == [("Q",), ("R",)]
+
+    assert rewritten(day2="-b") == ["2024-02", "2024-03"] and "2024-01" not in month_folders(store)
+    assert history(Store(spark, store.root)) == ["bR", "bS", "bT"]
+
+
 def test_audit_runs_report_their_gains_and_can_be_stopped_and_repeated(spark, store, stop_at_commit):
     def run(copies=(), cleaning=Cleaning(), **new_reports):
         inputs = *reports(spark, **new_reports), frame(spark, "page_refetches", copies)
