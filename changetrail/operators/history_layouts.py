@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +13,34 @@ from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
 TYPED, CLASSIC = "typed", "classic"
 
 
-def _shown_value(side: str) -> Column:
-    """A value's text, or its number in the fewest digits that read back exactly, such as '12345678.0' or '1e+16'.
+def short_decimal(number: Column) -> Column:
+    """`shortest_decimal` in built-in functions for everyday amounts and whole numbers, and null for all others.
+
+    No two decimals of up to 15 digits read as the same double, so a cast that gives so few has found the fewest.
+    """
+    text = number.cast("string")
+    is_whole = (F.abs(number) < 1e15) & (number == F.rint(number))
+    whole_text = F.concat(number.try_cast("long").cast("string"), F.lit(".0"))
+    return F.when(text.rlike(r"\A-?[0-9.]{3,16}\z"), text).when(is_whole, whole_text)
+
 
-    Spark's own cast has other rules for exponents, and on some Java versions gives needless digits.
+def shortest_decimal(number: Column) -> Column:
+    """A number in the fewest digits that read back exactly, such as '12345678.0' or '1e+16'.
+
+    Spark's own cast has other rules for exponents, and on some Java versions gives needless digits. Python formats
+    just the numbers that this could affect.
     """
 
-    def shortest_decimals(numbers: pa.Array) -> pa.Array:
-        return pa.array([None if number is None else repr(number) for number in numbers.to_pylist()], pa.string())
+    def format_others(numbers: pa.Array) -> pa.Array:
+        texts = pa.array(map(repr, numbers.drop_null().to_pylist()), pa.string())
+        return pc.replace_with_mask(pa.nulls(len(numbers), pa.string()), numbers.is_valid(), texts)
+
+    short = short_decimal(number)
+    return F.coalesce(short, F.arrow_udf(format_others, "string")(F.when(short.isNull(), number)))
 
-    return F.coalesce(f"{side}_text", F.arrow_udf(shortest_decimals, "string")(f"{side}_num"))
+
+def _shown_value(side: str) -> Column:
+    return F.coalesce(f"{side}_text", shortest_decimal(F.col(f"{side}_num")))
 
 
 def in_layout(history: DataFrame, layout: str) -> DataFrame:

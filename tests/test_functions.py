@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import struct
 import sys
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
@@ -10,6 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from changetrail.functions import dates, parts, text, values
+from changetrail.operators.history_layouts import short_decimal, shortest_decimal
 from tests.support.builders import frame
 from tests.support.compare import rows_of
 
@@ -114,3 +117,18 @@ def test_part_sets_from_and_to_text(spark):
     cases = {"{B, A, , A}": ["A", "B"], " {9,10} ": ["10", "9"], "A, B": ["A, B"], "{": ["{"], "{}": [], None: []}
     assert_maps(spark, parts.parse_part_set, cases)
     assert_maps(spark, lambda c: parts.format_part_set(parts.parse_part_set(c)), {"{B,A}": "{A, B}", None: "{}"})
+
+
+def test_numbers_are_shown_in_their_fewest_digits(spark):
+    generator = random.Random(0)
+    numbers = [None, 0.0, -0.0, 0.1 + 0.2, 2e23, 5e-324, float("inf"), float("nan"), 1e15 - 1]
+    numbers += [sign * base**power for sign in (1, -1) for base in (2.0, 10.0) for power in range(-60, 61)]
+    numbers += struct.unpack("5000d", generator.randbytes(40_000))
+    numbers += [float(f"{generator.uniform(-9, 9):.{count % 17}f}e{count % 23 - 6}") for count in range(50_000)]
+    shown = frame(spark, "number double", [(number,) for number in numbers]).select(shortest_decimal(F.col("number")))
+    assert rows_of(shown) == [(None if number is None else repr(number),) for number in numbers]
+
+
+def test_everyday_numbers_are_shown_by_built_in_functions(spark):
+    cases = {0.0: "0.0", -1.5: "-1.5", 0.002: "0.002", 1234567.89: "1234567.89", 12345678.0: "12345678.0"}
+    assert_maps(spark, short_decimal, cases | dict.fromkeys([0.1 + 0.2, 1.5e-5, 1e16, None]), "double")
