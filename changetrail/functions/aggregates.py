@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from changetrail.functions.text import column_named
 
+# The positions of a `row_block`: one for each bit of a long.
+BLOCK_ROWS = 64
+
 
 def first_non_null(name: str) -> Column:
     """The aggregate that picks a column's non-null value with the least `row_seq`."""
@@ -32,13 +35,17 @@ def row_block() -> Column:
     return F.shiftright("row_seq", 6).alias("row_block")
 
 
+def row_bit() -> Column:
+    """The bit that stands for a row's position within its `row_block`."""
+    return F.expr("shiftleft(1L, int(row_seq & 63))")
+
+
 def distinct_rows(where: Column | None = None) -> Column:
     """The aggregate that counts the rows of one `row_block`, each once however often it was loaded.
 
     Every position is one bit of a number, so a block is shuffled where `count_distinct` shuffles each row.
     """
-    bit = F.expr("shiftleft(1L, int(row_seq & 63))")
-    return F.bit_count(F.bit_or(bit if where is None else F.when(where, bit).otherwise(0)))
+    return F.bit_count(F.bit_or(row_bit() if where is None else F.when(where, row_bit()).otherwise(0)))
 
 
 def most_frequent(value: str, count: str) -> Column:

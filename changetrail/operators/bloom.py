@@ -47,11 +47,10 @@ class BloomFilter:
         dense = F.transform(F.lit(list(range(_BLOCK_WORDS))), lambda word: F.coalesce(F.col("set")[word], F.lit(0)))
         return blocks.select("_block", dense.alias("_words"))
 
-    def keep(self, rows: DataFrame, key_hash: Column, blocks: DataFrame) -> DataFrame:
-        """The rows whose hash may be among those that `blocks` were built from. The rows are not shuffled."""
+    def matches(self, key_hash: Column) -> Column:
+        """The condition on which a hash joins one of the blocks if it may be among those that they were built from."""
         block, word, bits = self._place(key_hash)
-        is_set = F.get("_words", word).bitwiseAND(bits) == bits
-        return rows.join(F.broadcast(blocks), (block == F.col("_block")) & is_set, "semi")
+        return (block == F.col("_block")) & (F.get("_words", word).bitwiseAND(bits) == bits)
 
     def _place(self, key_hash: Column) -> tuple[Column, Column, Column]:
         word, *places = (

@@ -29,23 +29,27 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def membership(
-    wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
-) -> Callable[[DataFrame, Sequence[Column | str]], DataFrame]:
+def membership(wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[..., DataFrame]:
     """A function that keeps the rows whose keys equal a row of `wanted`, and few others, without shuffling any.
 
     At most `max_bytes` are broadcast: the hashes of the wanted rows if they fit, and otherwise a Bloom filter of them.
     The default holds 2 million hashes. As a filter it stops 98% of the unwanted rows with 45 million keys, and 80% with
-    125 million. Keys must have the types of `wanted`, and null equals null.
+    125 million. Keys must have the types of `wanted`, and null equals null. With `passing=False` the function gives
+    exactly the rows that it would otherwise drop.
     """
     if max_bytes < BLOCK_BYTES:
-        return lambda rows, keys: rows
+        return lambda rows, keys, passing=True: rows if passing else rows.limit(0)
     hashes, count = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")), wanted.count()
     if count * _BYTES_PER_ROW <= max_bytes:
-        return lambda rows, keys: rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
-    bloom = BloomFilter.sized(count, max_bytes)
-    blocks = bloom.build(hashes)
-    return lambda rows, keys: bloom.keep(rows, F.xxhash64(*keys), blocks)
+        known, matches = hashes, lambda key_hash: key_hash == F.col("_wanted")
+    else:
+        bloom = BloomFilter.sized(count, max_bytes)
+        known, matches = bloom.build(hashes), bloom.matches
+
+    def sift(rows: DataFrame, keys: Sequence[Column | str], passing: bool = True) -> DataFrame:
+        return rows.join(F.broadcast(known), matches(F.xxhash64(*keys)), "semi" if passing else "anti")
+
+    return sift
 
 
 def narrow_down(
