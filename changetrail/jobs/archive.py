@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changetrail.functions.dates import second_stamp
 from changetrail.jobs.reporting import report_problems
+from changetrail.operators.copies import without_copies
 from changetrail.operators.joins import join_on
 from changetrail.operators.ordered import with_previous
 from changetrail.sources.workbooks import WORKBOOK_ENDING, decode_workbooks, only_workbooks
@@ -26,7 +27,7 @@ def archive_exports(exports: DataFrame, lines: DataFrame, store: Store) -> list[
         exports = exports.join(store.read("exports"), "snapshot_id", "anti")
     new_ids = sorted({row.snapshot_id for row in exports.select("snapshot_id").collect()})
     if new_ids or "exports" not in store:
-        new_lines = lines.where(F.col("snapshot_id").isin(new_ids)).dropDuplicates(["row_seq", "snapshot_id"])
+        new_lines = without_copies(lines.where(F.col("snapshot_id").isin(new_ids)), ["snapshot_id"])
         with store.transaction():
             store.append("lines", new_lines, partition_by="snapshot_id")
             counts = store.read("lines", new_ids).groupBy("snapshot_id").agg(F.count("*").alias("line_count"))
