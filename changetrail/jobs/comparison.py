@@ -28,14 +28,24 @@ def _write_collapsed(snapshots: Snapshots, skipped: DataFrame, store: Store, fil
     store.replace("collapsed", collapsed, file_format=file_format)
 
 
+def _statuses(snapshots: Snapshots, store: Store, file_format: str) -> DataFrame:
+    """The `states` of the status. Collapsed Parquet gives just those columns, which spares a scan of the lines.
+
+    CSV with line breaks in its cells can be neither pruned nor split, so it is never read back for this.
+    """
+    if file_format != "parquet":
+        return snapshots.states("status")
+    place = [*snapshots.series, "snapshot_id"]
+    statuses = store.read("collapsed").select(*snapshots.key, "snapshot_id", "status")
+    return statuses.join(snapshots.timeline.select(*place, "snapshot_no"), place).drop("snapshot_id")
+
+
 def _write_comparison(
     snapshots: Snapshots, skipped: DataFrame, store: Store, file_format: str, member_column: str = "part_number"
 ) -> DataFrame:
     with store.transaction():
         _write_collapsed(snapshots, skipped, store, file_format)
-        numbered = store.read("collapsed").select(*snapshots.key, "snapshot_id", "status")
-        place = [*snapshots.series, "snapshot_id"]
-        states = numbered.join(snapshots.timeline.select(*place, "snapshot_no"), place).drop("snapshot_id")
+        states = _statuses(snapshots, store, file_format)
         changelog = sort_changelog(build_changelog(snapshots, states), snapshots.series, snapshots.quote_key)
         store.replace("changelog", changelog.withColumnRenamed("part_number", member_column), file_format=file_format)
         written = store.read("changelog")
