@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from changetrail.llm import queries
+from changetrail.llm.arrays import GOLDEN, mix, salted
 from changetrail.llm.chain_crf import Posterior
 from changetrail.llm.language_id import identify_languages, keep_languages, train_languages
-from tests.llm.corpus import documents, made_up_words, records
+from tests.llm.corpus import documents, made_up_words, plain_words, records
 
 SYLLABLES = {"aa": "ka lo mi pu ra si".split(), "bb": "sch ung ter wök eis".split(), "cc": "да ни ко же лу".split()}
 
@@ -49,6 +50,52 @@ def test_evidence_travels_along_a_long_sequence():
     assert np.allclose(marginals[0], (1 + np.tanh(stay / 2) ** np.arange(1000)) / 2)
 
 
+def plain_features(word, lexicons):
+    """The columns of the weights that a word uses, from its affixes, its byte n-grams and the lexicons that list it."""
+
+    def column(value, kind):
+        return int(salted(value, kind)[0]) >> 47
+
+    def hashed(affix):
+        return mix(np.uint64([sum(byte * GOLDEN**place for place, byte in enumerate(affix)) % 2**64]))
+
+    data = word.encode()
+    affixes = [data[:size] for size in range(2, 6)] + [data[-size:] for size in range(2, 6)]
+    ngrams = [data[start : start + size] for size in (1, 2, 3) for start in range(len(data) - size + 1)]
+    return [
+        *(column(hashed(affix), kind) for kind, affix in enumerate(affixes)),
+        *(column(np.uint64([int.from_bytes(ngram)]), len(ngram) - 1) for ngram in ngrams),
+        *(2**17 + number for number, lexicon in enumerate(lexicons) if word in lexicon),
+    ]
+
+
+def plain_identification(text, model):
+    """The language and score of a text by forward-backward, one word at a time."""
+    lexicons, steps = [set(lexicon.to_pylist()) for lexicon in model.lexicons], np.exp(model.transitions)
+    words = [word.lower() for word in plain_words(text) if any(map(str.isalpha, word))]
+    if not words:
+        return "und", 0.0
+    evidence = [np.exp(model.weights[:, plain_features(word, lexicons)].sum(axis=1, dtype=float)) for word in words]
+    forward, backward = [evidence[0]], [np.ones(len(steps))]
+    for ahead, behind in zip(evidence[1:], reversed(evidence)):
+        forward.append(forward[-1] / forward[-1].sum() @ steps * ahead)
+        backward.insert(0, steps @ (behind * backward[0] / backward[0].sum()))
+    shares = np.mean([before * after / (before @ after) for before, after in zip(forward, backward)], axis=0)
+    return model.languages[shares.argmax()], shares.max()
+
+
+def test_languages_and_scores_match_a_plain_version(spark, model):
+    every_syllable = [syllable for syllables in SYLLABLES.values() for syllable in syllables]
+    texts = [None, "", "12 — 34", "k", "OK", "é", "ok, 7 ok!", speech("cc", 5, 4).upper()]
+    texts += [" ".join(made_up_words(seed, 1 + seed % 9, every_syllable)) for seed in range(40)]
+    texts.append(" ".join(speech(language, 3, 100) for language in ("aa", "bb", "aa")))
+    found = records(identify_languages(documents(spark, list(enumerate(texts))), model), replaced=["score"])
+    assert len(found) == len(texts) and sum(0 < row["score"] < 0.99 for row in found) > 10
+    for row in found:
+        language, score = plain_identification(row["text"], model)
+        assert (row["lang_pred"], row["score"]) == (language, pytest.approx(score, abs=2e-6))
+
+
 def test_switches_are_located(spark, model):
     parts = [(language, speech(language, "mixed", size)) for language, size in (("aa", 20), ("cc", 6), ("bb", 12))]
     text = " ".join(part for _, part in parts)
