@@ -2,8 +2,7 @@
 
 Nothing may be dropped for being late, so keys are never forgotten. Unlike stream state, a table of them is not tied
 to a number of partitions. Its files are sorted by a locator, a text such as a page's name or an edit's time that is
-the same for equal keys. A batch pushes the ranges of its own locators into the scan, and Parquet's statistics then
-skip the files, row groups and pages outside them.
+the same for equal keys. A batch reads only the keys near its own locators.
 """
 
 from __future__ import annotations
@@ -14,52 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetrail.operators.joins import join_on
-from changetrail.operators.rows import top_rows
+from changetrail.operators.skipping import PREFIX_LENGTH, rows_near
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
-MAX_RANGES = 128
-
-_LOCATOR_LENGTH = 24
-
 
 def time_locator(time: Column, undated: Column) -> Column:
     """The time to the second. Rows without one follow all others, in the order of `undated`."""
     return F.coalesce(F.left(time.cast("string"), F.lit(19)), F.concat(F.lit("~"), undated))
 
 
-def covering_ranges(locators: DataFrame, max_ranges: int = MAX_RANGES) -> list[tuple[str, str]]:
-    """At most `max_ranges` sorted, disjoint ranges that hold every `locator`; one for each if there are no more.
-
-    The sorted locators are cut where neighbours share the shortest prefix. Those are the places at which the locators
-    with some prefix begin or end, so they are found by aggregating over prefixes, without a global sort.
-    """
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(_LOCATOR_LENGTH))).alias("length")
-    prefixed = locators.select("locator").distinct().select("locator", lengths)
-    extremes = F.array(F.min("locator"), F.max("locator")).alias("ends")
-    spans = prefixed.groupBy("length", F.left("locator", "length")).agg(extremes)
-    ends = spans.select("length", F.posexplode("ends").alias("side", "locator"))
-    cuts = ends.groupBy("side", "locator").agg(F.min("length").alias("length"))
-    chosen = top_rows(cuts, ["side"], ["length", "locator"], max_ranges).collect()
-    return list(zip(*(sorted(row.locator for row in chosen if row.side == side) for side in (0, 1))))
-
-
-def _within(ranges: Sequence[tuple[str, str]]) -> str:
-    """A condition of plain comparisons, which Parquet can apply, that tests a row by binary search."""
-
-    def text(value: str) -> str:
-        return f"string(X'{value.encode().hex()}')"
-
-    def outside_gaps(part: Sequence[tuple[str, str]]) -> str:
-        if len(part) == 1:
-            return ""
-        low, high = part[: len(part) // 2], part[len(part) // 2 :]
-        below, above = f"locator <= {text(low[-1][1])}", f"locator >= {text(high[0][0])}"
-        return f" AND ({below}{outside_gaps(low)} OR {above}{outside_gaps(high)})"
-
-    return f"locator >= {text(ranges[0][0])} AND locator <= {text(ranges[-1][1])}{outside_gaps(ranges)}"
-
-
 def admit_unseen(store: Store, ledger: str, rows: DataFrame, keys: Sequence[str], locator: Column) -> DataFrame:
     """One row for each value of `keys` that the table `ledger` lacks. Those values are entered in it.
 
@@ -67,10 +30,10 @@ def admit_unseen(store: Store, ledger: str, rows: DataFrame, keys: Sequence[str]
     lets through is narrowed to the batch's keys first, so that a batch small enough to broadcast shuffles nothing that
     is stored. Call this in the transaction that publishes the rows.
     """
-    locator = F.left(F.make_valid_utf8(F.coalesce(locator, F.lit(""))), F.lit(_LOCATOR_LENGTH))
+    locator = F.left(F.make_valid_utf8(F.coalesce(locator, F.lit(""))), F.lit(PREFIX_LENGTH))
     rows = materialize(rows.dropDuplicates(list(keys)).withColumn("locator", locator))
-    if ledger in store and (ranges := covering_ranges(rows)):
-        nearby = store.read(ledger).where(_within(ranges)).select(*keys)
+    if ledger in store:
+        nearby = rows_near(store.read(ledger), rows.select("locator")).select(*keys)
         rows = materialize(join_on(rows, join_on(nearby, rows.select(*keys), keys, "semi"), keys, "anti"))
     store.append(ledger, rows.select("locator", *keys), sorted_by=["locator", *keys])
     return rows.drop("locator")
