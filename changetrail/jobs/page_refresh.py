@@ -6,6 +6,8 @@ therefore reach old pages although no HTML is kept or parsed again.
 
 Equal edits of different pages merge only in the published `history`, so an edit that two pages share
 stays for as long as either holds it.
+
+Copies are sorted by name and edits by transaction, so a few pages or quotes are found without reading the others.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from changetrail.functions.text import file_stem
 from changetrail.operators.cleaning import EDIT_IDENTITY, meaningful_edits
 from changetrail.operators.joins import join_on, membership, narrow_down
 from changetrail.operators.pages import COPY, newest_copies, read_edits
+from changetrail.operators.skipping import rows_near
 from changetrail.settings import Cleaning
 from changetrail.sources.html_tables import decode_pages, only_pages
 from changetrail.storage.derived import Derivation
@@ -24,12 +27,16 @@ from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
 LOADS_NOTE = "page_loads"
+# Replaced copies stay stored until they are this share of all, so that a load seldom rewrites the other pages.
+MAX_REPLACED_SHARE = 1 / 3
+
+_SORTED_BY = {"outlines": [], "edits": ["transaction_id", *EDIT_IDENTITY], "copies": ["file_name"]}
 
 
 def _derivation(store: Store, cleaning: Cleaning) -> Derivation:
     def publish(outlines: DataFrame) -> None:
         edits = meaningful_edits(read_edits(outlines, page=COPY, cleaning=cleaning), cleaning)
-        store.append("edits", edits.select(*COPY, "transaction_id", *EDIT_IDENTITY))
+        store.append("edits", edits.select(*COPY, "transaction_id", *EDIT_IDENTITY), sorted_by=_SORTED_BY["edits"])
 
     return Derivation(store, "outlines", ["edits"], cleaning.cell_rules, publish)
 
@@ -46,12 +53,15 @@ def _of_newest_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
 def current_edits(store: Store, transactions: DataFrame | None = None) -> DataFrame:
     """The stored edits of each page's newest copy.
 
-    Given a table with a `transaction_id`, nearly all edits of other transactions are left out before any shuffle.
+    Given a table with a `transaction_id`, only the edits near those ids are read, and nearly all that belong to other
+    transactions are left out before any shuffle.
     """
     edits, copies = store.read("edits"), store.read("copies")
     if transactions is not None:
-        narrow = membership(transactions.select("transaction_id"))
-        edits, copies = narrow(edits, ["transaction_id"]), narrow(copies, [file_stem(F.col("file_name"))])
+        ids = transactions.select("transaction_id")
+        narrow = membership(ids)
+        edits = narrow(rows_near(edits, ids), ["transaction_id"])
+        copies = narrow(copies, [file_stem(F.col("file_name"))])
     return _of_newest_copies(edits, copies)
 
 
@@ -61,6 +71,19 @@ def transactions_loaded_after(store: Store, load_no: int) -> DataFrame:
     return later.select(file_stem(F.col("file_name")).alias("transaction_id"))
 
 
+def _tidy(store: Store) -> None:
+    """Merge the small folders of the page tables, or rewrite them without the replaced copies once those are many."""
+    copies = store.read("copies")
+    is_wasteful = newest_copies(copies).count() < (1 - MAX_REPLACED_SHARE) * copies.count()
+    for table, order in _SORTED_BY.items():
+        if is_wasteful:
+            current = _of_newest_copies(store.read(table), copies)
+            store.drop(table)
+            store.append(table, current, sorted_by=order)
+        else:
+            store.compact(table)
+
+
 def load_pages(pages: DataFrame, store: Store, cleaning: Cleaning = Cleaning()) -> None:
     """`apply_refetches` for saved pages, which have no `fetch_id`. Those that the store holds already are not read."""
     apply_refetches(pages.withColumn("fetch_id", F.lit(None).cast("bigint")), store, cleaning)
@@ -76,13 +99,13 @@ def apply_refetches(refetches: DataFrame, store: Store, cleaning: Cleaning = Cle
     with store.transaction():
         apply_cleaning(store, cleaning)
         if "copies" in store:
-            stored = store.read("copies").select(*COPY).join(winners, "file_name", "semi")
+            names = winners.select("file_name")
+            stored = rows_near(store.read("copies"), names).select(*COPY).join(names, "file_name", "semi")
             winners = materialize(join_on(newest_copies(winners.unionByName(stored)), stored, COPY, "anti"))
             if winners.isEmpty():
                 return
         load_no = store.notes[LOADS_NOTE] = store.notes.get(LOADS_NOTE, 0) + 1
         _derivation(store, cleaning).add(decode_pages(narrow_down(refetches, COPY, winners).select(*COPY, "content")))
-        store.append("copies", winners.withColumn("load_no", F.lit(load_no)))
+        store.append("copies", winners.withColumn("load_no", F.lit(load_no)), sorted_by=_SORTED_BY["copies"])
         if store.is_fragmented("copies"):
-            for table in ("outlines", "edits", "copies"):
-                store.replace(table, _of_newest_copies(store.read(table), store.read("copies")))
+            _tidy(store)

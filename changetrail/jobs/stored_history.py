@@ -2,7 +2,8 @@
 
 The store remembers what its `history` was made from: the lookup, the last load of pages, and the cleaning rules. An
 update joins and merges the edits of only those quotes for which one of these has changed since. The history is kept in a
-folder for each month, and only the months in which those quotes gain or lose a row are sorted and written again.
+folder for each month, and `quote_months` tells which months hold rows of a quote. Only those are read, and only the
+months in which the quotes gain or lose a row are sorted and written again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from changetrail.jobs.page_refresh import LOADS_NOTE, current_edits, transactions_loaded_after
 from changetrail.operators.cleaning import merge_equal_edits, sort_history
 from changetrail.operators.deltas import both_sides, count_copies, regrouped_quotes
-from changetrail.operators.joins import join_on
+from changetrail.operators.joins import join_on, narrow_down
 from changetrail.operators.keys import enrich
 from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
 from changetrail.storage.derived import SETTINGS_NOTE
@@ -65,8 +66,23 @@ def _month() -> Column:
     return F.coalesce(F.substring(F.col("action_ts").cast("string"), 1, 7), F.lit("undated"))
 
 
-def _write_months(store: Store, history: DataFrame, replacing: Collection[str] = ()) -> None:
-    store.append("history", sort_history(history.withColumn("month", _month()), ["month"]), "month", replacing)
+def _quote_hash() -> Column:
+    """A stand-in for the quote columns. If two quotes share one, a month is at worst read in vain."""
+    return F.xxhash64(*QUOTE_COLUMNS).alias("quote_hash")
+
+
+def _distinct_months(rows: DataFrame, month: Column | str) -> set[str]:
+    return {label for (label,) in rows.select(month).distinct().collect()}
+
+
+def _write_months(store: Store, history: DataFrame, months: Collection[str] | None = None) -> None:
+    """Make these rows the history of some `months`, or else the whole history."""
+    if months is None:
+        store.drop("history")
+        store.drop("quote_months")
+    store.append("history", sort_history(history.withColumn("month", _month()), ["month"]), "month", months or ())
+    held = store.read("history", months).select(_quote_hash(), "month").distinct()
+    store.append("quote_months", held.hint("rebalance", "month"), "month", months or ())
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -78,10 +94,16 @@ def read_history(store: Store, months: Collection[str] | None = None) -> DataFra
     return store.read("history", months).select(*HISTORY_COLUMNS)
 
 
+def read_quotes(store: Store, quotes: DataFrame) -> DataFrame:
+    """The history rows under the `QUOTE_COLUMNS` of a saved table, from only the months that hold any."""
+    held = store.read("quote_months").join(quotes.select(_quote_hash()), "quote_hash", "semi")
+    rows = read_history(store, _distinct_months(held, "month"))
+    return join_on(narrow_down(rows, QUOTE_COLUMNS, quotes.select(*QUOTE_COLUMNS)), quotes, QUOTE_COLUMNS, "semi")
+
+
 def _rebuild(store: Store) -> DataFrame:
     history = merge_equal_edits(enrich(current_edits(store), store.read("history_lookup")))
     old = read_history(store) if "history" in store else history.limit(0)
-    store.drop("history")
     _write_months(store, history)
     return _differences(old, read_history(store))
 
@@ -89,8 +111,8 @@ def _rebuild(store: Store) -> DataFrame:
 def _mend(store: Store, quotes: DataFrame) -> DataFrame:
     members = materialize(join_on(store.read("history_lookup"), quotes, QUOTE_COLUMNS, "semi"))
     new = materialize(merge_equal_edits(enrich(current_edits(store, members), members)))
-    differences = materialize(_differences(join_on(read_history(store), quotes, QUOTE_COLUMNS, "semi"), new))
-    if months := {month for (month,) in differences.select(_month()).distinct().collect()}:
+    differences = materialize(_differences(read_quotes(store, quotes), new))
+    if months := _distinct_months(differences, _month()):
         kept = join_on(read_history(store, months), quotes, QUOTE_COLUMNS, "anti")
         _write_months(store, kept.unionByName(new.where(_month().isin(months))), months)
     return differences
@@ -104,7 +126,7 @@ def publish_history(lookup: DataFrame, store: Store) -> DataFrame | None:
     """
     basis, lookup = Basis(store, "history"), lookup.select("transaction_id", *QUOTE_COLUMNS)
     with store.transaction():
-        quotes = None if basis.is_void() else _stale_quotes(store, lookup, basis)
+        quotes = None if basis.is_void() or "quote_months" not in store else _stale_quotes(store, lookup, basis)
         basis.record()
         if quotes is not None and quotes.isEmpty():
             return None

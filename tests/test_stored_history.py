@@ -7,11 +7,14 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from changetrail.jobs import audit_runs, page_refresh, restating, stored_history
 from changetrail.plans import incremental
 from changetrail.settings import Cleaning
+from changetrail.storage import store as store_module
 from changetrail.storage.derived import Derivation
+from changetrail.storage.filesystem import Location
 from changetrail.storage.store import Store
 from tests.support.builders import NOON, action_table, frame, grid, page, wrapped
 from tests.support.compare import assert_same_rows, rows_of
@@ -118,6 +121,51 @@ def test_only_the_months_that_gain_or_lose_a_row_are_written_again(spark, store,
     assert history(Store(spark, store.root)) == ["bR", "bS", "bT"]
 
 
+def test_a_month_without_rows_of_the_changed_quotes_is_not_read(spark, store, many_partitions):
+    def run(copies=(), **new_reports):
+        report = audit_runs.run_audit(*reports(spark, **new_reports), frame(spark, "page_refetches", copies), store)
+        return report["gained"], report["lost"]
+
+    january, february, march = (f"2024-0{month}-15 12:00" for month in (1, 2, 3))
+    run([(None, "1.htm", NOON, dated(P=january, Q=february)), (None, "2.htm", NOON, dated(R=february))], day1="ab")
+    for file in Path(month_folders(store)["2024-01"]).glob("part-*"):
+        file.write_text("Damaged on purpose, so that reading this month fails.")
+
+    assert run([(1, "2.htm", NOON, dated(S=march))]) == (1, 1)
+    assert run(day2="ac") == (1, 1)
+    later = stored_history.read_history(store, ["2024-02", "2024-03"])
+    assert sorted(rows_of(later, "owner", "attribute")) == [("a", "Q"), ("c", "S")]
+    assert sorted(rows_of(store.read("quote_months"), "month")) == [("2024-01",), ("2024-02",), ("2024-03",)]
+
+
+def test_the_edits_of_a_few_transactions_are_found_without_reading_the_others(spark, store, bytes_read):
+    html = showing(*(f"{number} @" for number in range(20))).decode()
+    content = F.replace(F.lit(html), F.lit("@"), F.sha2(F.col("id").cast("string"), 512)).cast("binary")
+    name, saved_at = F.concat("id", F.lit(".htm")), F.lit(NOON).cast("timestamp_ntz")
+    pages = spark.range(5_000).select(name, saved_at, content).toDF("file_name", "saved_at", "content")
+    page_refresh.load_pages(pages, store)
+    (folder,) = store.folders("edits")
+
+    wanted, before = frame(spark, "transaction_id string", [("1",), ("2500",), ("999",)]), bytes_read()
+    edits = page_refresh.current_edits(store, wanted).collect()
+    assert Counter(edit.transaction_id for edit in edits) == {"1": 20, "2500": 20, "999": 20}
+    assert bytes_read() - before < Location(spark, folder).size() / 4
+
+
+def test_replaced_copies_are_purged_only_once_they_are_many(spark, store, monkeypatch):
+    def refetch(fetch_id, name, attribute):
+        copy = fetch_id, name, NOON, showing(attribute)
+        page_refresh.apply_refetches(frame(spark, "page_refetches", [copy]), store)
+        assert all(len(store.folders(table)) == 1 for table in store)
+        return "".join(sorted(attribute for (attribute,) in rows_of(store.read("edits"), "attribute")))
+
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 1)
+    load(store, t1="P", t2="Q", t3="R")
+    assert refetch(1, "1.htm", "S") == "PQRS"
+    assert refetch(2, "2.htm", "T") == "RST"
+    assert store.read("outlines").count() == store.read("copies").count() == 3
+
+
 def test_audit_runs_report_their_gains_and_can_be_stopped_and_repeated(spark, store, stop_at_commit):
     def run(copies=(), cleaning=Cleaning(), **new_reports):
         inputs = *reports(spark, **new_reports), frame(spark, "page_refetches", copies)
