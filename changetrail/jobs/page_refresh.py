@@ -23,7 +23,7 @@ from changetrail.operators.skipping import rows_near
 from changetrail.settings import Cleaning
 from changetrail.sources.html_tables import decode_pages, only_pages
 from changetrail.storage.derived import Derivation
-from changetrail.storage.scratch import materialize
+from changetrail.storage.scratch import materialize, scratch_scope
 from changetrail.storage.store import Store
 
 LOADS_NOTE = "page_loads"
@@ -36,7 +36,10 @@ _SORTED_BY = {"outlines": [], "edits": ["transaction_id", *EDIT_IDENTITY], "copi
 def _derivation(store: Store, cleaning: Cleaning) -> Derivation:
     def publish(outlines: DataFrame) -> None:
         edits = meaningful_edits(read_edits(outlines, page=COPY, cleaning=cleaning), cleaning)
-        store.append("edits", edits.select(*COPY, "transaction_id", *EDIT_IDENTITY), sorted_by=_SORTED_BY["edits"])
+        # A sort reads its input twice, first to choose its ranges. Saving the edits spares a second walk of the pages.
+        with scratch_scope():
+            saved = materialize(edits.select(*COPY, "transaction_id", *EDIT_IDENTITY))
+            store.append("edits", saved, sorted_by=_SORTED_BY["edits"])
 
     return Derivation(store, "outlines", ["edits"], cleaning.cell_rules, publish)
 
@@ -57,12 +60,14 @@ def current_edits(store: Store, transactions: DataFrame | None = None) -> DataFr
     transactions are left out before any shuffle.
     """
     edits, copies = store.read("edits"), store.read("copies")
-    if transactions is not None:
-        ids = transactions.select("transaction_id")
-        narrow = membership(ids)
-        edits = narrow(rows_near(edits, ids), ["transaction_id"])
-        copies = narrow(copies, [file_stem(F.col("file_name"))])
-    return _of_newest_copies(edits, copies)
+    if transactions is None:
+        # The replaced copies are a small part of all, so they can be broadcast long after the newest cannot.
+        replaced = materialize(join_on(copies.select(*COPY), newest_copies(copies), COPY, "anti"))
+        return join_on(edits, replaced, COPY, "anti")
+    ids = transactions.select("transaction_id")
+    narrow = membership(ids)
+    edits = narrow(rows_near(edits, ids), ["transaction_id"])
+    return _of_newest_copies(edits, narrow(copies, [file_stem(F.col("file_name"))]))
 
 
 def transactions_loaded_after(store: Store, load_no: int) -> DataFrame:

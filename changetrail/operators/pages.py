@@ -93,11 +93,14 @@ def _briefs(rules: PageRules, placeholders: Sequence[str]) -> Column:
 
     def brief(text: Column, start: Column, end: Column) -> Column:
         ends = F.concat_ws("\n", _bytes_between(text, start, start + edge), _bytes_between(text, end - edge, end))
-        kept = F.when(end - start > 2 * edge, ends).otherwise(_bytes_between(text, start, end))
-        return unescape_markup(F.trim(kept), rules.escaped_markup)
+        return F.trim(F.when(end - start > 2 * edge, ends).otherwise(_bytes_between(text, start, end)))
 
-    tidy = let(F.col("text"), lambda text: F.zip_with("cell_starts", "cell_ends", lambda a, b: brief(text, a, b)))
-    return F.transform(tidy, lambda text: nullify_placeholders(text, placeholders))
+    def unescaped(cells: Column) -> Column:
+        plain = F.transform(cells, lambda cell: unescape_markup(cell, rules.escaped_markup))
+        return F.when(F.col("text").cast("string").contains("\\"), plain).otherwise(cells)
+
+    cut = let(F.col("text"), lambda text: F.zip_with("cell_starts", "cell_ends", lambda a, b: brief(text, a, b)))
+    return F.transform(let(cut, unescaped), lambda text: nullify_placeholders(text, placeholders))
 
 
 def _brief_of(cell: Column) -> Column:
@@ -120,7 +123,10 @@ def _shows_both_labels(text: Column, table: Column) -> Column:
         return F.when(is_needed, _raw_text(text, cell)).otherwise(_brief_of(cell))
 
     joined = F.array_join(F.transform(_cells_of(table), shown), " ", null_replacement="")
-    return let(joined, lambda cells: cells.contains(USER_LABEL) & cells.contains(DATE_LABEL))
+    # One search of the text up to the next cell rules out most tables. A word never spans two cells.
+    start, end = (F.get("cell_starts", table[cell]) for cell in ("first_cell", "end_cell"))
+    may_show = _bytes_between(text, start, F.coalesce(end, F.length(text))).contains(USER_LABEL.split()[0])
+    return may_show & let(joined, lambda cells: cells.contains(USER_LABEL) & cells.contains(DATE_LABEL))
 
 
 def _has_grid_headers(table: Column, counts: Callable[[Column], Column]) -> Column:
@@ -155,9 +161,14 @@ def _action(table: Column, kind: Column) -> Column:
 
 def _edit_range(kind: Column, number: Column) -> Column:
     """For a changes table, the two ends of the range of `filled_rows` that lies in its grid, below the first row."""
+
+    def filled_above(row: Column) -> Column:
+        none_is_blank = F.get("filled_rows", row - 1) == row - 1
+        return F.when(none_is_blank, row).otherwise(count_below(F.col("filled_rows"), row))
+
     grid = F.get("tables", number + 1)
     rows = F.array(F.least(grid["first_row"] + 1, grid["end_row"]), grid["end_row"])
-    return F.when(kind == CHANGES, F.transform(rows, lambda row: count_below(F.col("filled_rows"), row)))
+    return F.when(kind == CHANGES, F.transform(rows, filled_above))
 
 
 def _edit_count(edit_range: Column) -> Column:

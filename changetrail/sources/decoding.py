@@ -22,6 +22,8 @@ def _text_length(values: Iterable) -> int:
     """The length of all strings, bytes and arrays in a record, however deeply they are nested."""
     total = 0
     for value in values:
+        if isinstance(value, int):
+            continue
         if isinstance(value, (str, bytes)):
             total += len(value)
         elif isinstance(value, np.ndarray):

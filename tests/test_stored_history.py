@@ -88,6 +88,20 @@ def test_new_pages_are_taken_in_and_old_ones_not_parsed_again(spark, store):
     assert account(store) == [("day1", "a", 1, 0, 1), ("day1", "c", 1, 0, 1), ("day2", "b", 2, 0, 2)]
 
 
+def test_a_load_and_new_settings_each_walk_an_outline_once(spark, store, many_partitions, monkeypatch):
+    walks, read_edits = spark.sparkContext.accumulator(0), page_refresh.read_edits
+    counted = F.udf(lambda _: walks.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        page_refresh, "read_edits", lambda outlines, **rest: read_edits(outlines.where(counted("file_name")), **rest)
+    )
+    load(store, t1="PQ", t2="R", t3="S")
+    assert walks.value == 3
+    page_refresh.apply_cleaning(store, Cleaning(placeholders=["a"]))
+    assert walks.value == 6
+    edits = page_refresh.current_edits(store).select("attribute", "original_text", "new_text")
+    assert_same_rows(edits, [(attribute, None, "b") for attribute in "PQRS"])
+
+
 def test_only_the_quotes_whose_lookup_rows_changed_are_compared(spark, store, many_partitions):
     load(store, t1="PQ", t2="QR", t3="S")
     restating.apply_key_reports(*reports(spark, day1="aac"), store)
