@@ -10,11 +10,27 @@ from changetrail.jobs.reporting import report_problems
 from changetrail.operators.copies import without_copies
 from changetrail.operators.joins import join_on
 from changetrail.operators.ordered import with_previous
+from changetrail.session import with_settings
 from changetrail.sources.workbooks import WORKBOOK_ENDING, decode_workbooks, only_workbooks
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
 DOWNLOAD_KEY = ("site", "file_name", "created_at")
+# The most files that a task has open at a time.
+SNAPSHOTS_PER_WRITE = 32
+
+
+def _append_lines(lines: DataFrame, snapshot_ids: list[str], store: Store) -> None:
+    """Stream the distinct lines of these snapshots into a folder each.
+
+    Left to itself, Spark sorts all that a task reads by folder first, and lines take some twenty times the memory of
+    their Parquet. It does not sort while it has a file open for each folder and may still open one more.
+    """
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(SNAPSHOTS_PER_WRITE + 1)}
+    for start in range(0, max(len(snapshot_ids), 1), SNAPSHOTS_PER_WRITE):
+        chosen = lines.where(F.col("snapshot_id").isin(snapshot_ids[start : start + SNAPSHOTS_PER_WRITE]))
+        distinct = without_copies(chosen, ["snapshot_id"])
+        store.append("lines", with_settings(distinct, open_files), partition_by="snapshot_id")
 
 
 def archive_exports(exports: DataFrame, lines: DataFrame, store: Store) -> list[str]:
@@ -27,9 +43,8 @@ def archive_exports(exports: DataFrame, lines: DataFrame, store: Store) -> list[
         exports = exports.join(store.read("exports"), "snapshot_id", "anti")
     new_ids = sorted({row.snapshot_id for row in exports.select("snapshot_id").collect()})
     if new_ids or "exports" not in store:
-        new_lines = without_copies(lines.where(F.col("snapshot_id").isin(new_ids)), ["snapshot_id"])
         with store.transaction():
-            store.append("lines", new_lines, partition_by="snapshot_id")
+            _append_lines(lines, new_ids, store)
             counts = store.read("lines", new_ids).groupBy("snapshot_id").agg(F.count("*").alias("line_count"))
             counted = exports.dropDuplicates(["snapshot_id"]).join(counts, "snapshot_id", "left")
             store.append("exports", counted.fillna({"line_count": 0}))

@@ -6,11 +6,12 @@ The library works on any session. Apart from the zone in which file times are re
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,3 +68,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with other settings, which no job on another thread gets to see."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
