@@ -23,9 +23,19 @@ def salted(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return mix(values + (np.atleast_1d(salt).astype(np.uint64) + 1) * np.uint64(GOLDEN))
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first `count` powers of `base` modulo 2^64. Doubling them is several times quicker than a running product."""
+    powers, known = np.empty(count, np.uint64), 1
+    powers[0] = base
+    while known < count:
+        np.multiply(powers[: min(known, count - known)], powers[known - 1], out=powers[known : 2 * known])
+        known *= 2
+    return powers
+
+
 def span_hashes(symbols: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A quick 64-bit hash of each span of unsigned `symbols`, the same wherever the span lies."""
-    rising, falling = (np.cumprod(np.full(len(symbols) + 1, pow(GOLDEN, sign, 2**64), np.uint64)) for sign in (1, -1))
+    rising, falling = (_powers(pow(GOLDEN, sign, 2**64), len(symbols) + 1) for sign in (1, -1))
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum(symbols * rising[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * falling[starts])

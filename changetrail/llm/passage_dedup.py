@@ -50,7 +50,7 @@ from changetrail.llm.lookups import salted_lookup
 from changetrail.llm.recurring import Occurrences, recurring
 from changetrail.llm.spans import merge_spans, without_spans
 from changetrail.llm.words import Words
-from changetrail.operators.joins import join_on, narrow_down
+from changetrail.operators.joins import narrow_down
 from changetrail.session import temporary_settings
 
 _SOURCE = [f"source_{name}" for name in KEY]
@@ -66,6 +66,8 @@ _CROWD = 16
 _OFFERS, _SEEKS, _BY_SHINGLES, _BY_RUNS = range(4)
 # Smaller batches than Spark's 64 MB keep the buffers of both the JVM and the Python workers small.
 _ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+# Staged tables hold mostly hashes and offsets, for which building a dictionary is time lost.
+_STAGING_SETTINGS = {"parquet.enable.dictionary": "false"}
 _FACT_BITS = 15
 _FACT_MASK = 2**_FACT_BITS - 1
 
@@ -344,13 +346,23 @@ def _whole_copies(copies: DataFrame, texts: DataFrame, min_words: int) -> DataFr
     return passages.selectExpr("*", "start AS source_start", "end AS source_end", "1d AS similarity")
 
 
+def _join_by_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    """An inner join on the hash `key`, which is never null but may be hot.
+
+    Comparing the complements shuffles even a side that was just aggregated by key, so that a skewed partition can be
+    split. A null-safe join does that too, but sorts by two values, where one number allows a radix sort.
+    """
+    is_same = F.bitwise_not("key") == F.bitwise_not("right_key")
+    return left.join(right.withColumnRenamed("key", "right_key"), is_same).drop("right_key")
+
+
 def _with_source(rows: DataFrame) -> DataFrame:
     """Each row with the earliest of its `key`, which may be itself, in columns `source_*`."""
     rows = staged(rows)
     names = [*KEY, *(name for name in rows.columns if name not in ("key", *KEY))]
     earliest = rows.groupBy("key").agg(F.min(F.struct(*names)).alias("source"))
     earliest = earliest.select("key", *(F.col("source")[name].alias(f"source_{name}") for name in names))
-    return join_on(rows, earliest, ["key"])
+    return _join_by_key(rows, earliest)
 
 
 def _overlap_links(windows: DataFrame) -> DataFrame:
@@ -428,7 +440,7 @@ def _contested_spans(windows: DataFrame, unsettled: DataFrame, min_agreeing: int
     Settled passages count too, since a revision may resemble only the revision before it.
     """
     buckets = unsettled.groupBy("key").agg(F.max("doc_key").alias("latest"))
-    members = join_on(windows.select(*KEY, "key", *_WINDOW), buckets, ["key"]).where("doc_key <= latest")
+    members = _join_by_key(windows.select(*KEY, "key", *_WINDOW), buckets).where("doc_key <= latest")
     overlaps = members.repartition(*KEY).groupBy(*KEY).agg(_overlaps(min_agreeing).alias("spans"))
     return staged(merge_spans(overlaps.select(*KEY, F.inline("spans"))))
 
@@ -446,7 +458,7 @@ def _shared_shingles(spans: DataFrame, texts: DataFrame, matching: PassageMatchi
     tallies = shingles.groupBy("key").agg(tally, F.min(F.struct(*KEY)).alias("earliest"))
     is_later = (F.struct(*KEY) > F.col("earliest")).cast("long")
     fact = F.shiftleft(2 * F.col("word") + is_later, 2 * _FACT_BITS) + F.col("tally")
-    facts = join_on(shingles.drop("fewest"), tallies, ["key"]).select(*KEY, fact.alias("fact"))
+    facts = _join_by_key(shingles.drop("fewest"), tallies).select(*KEY, fact.alias("fact"))
     smallest_passage = F.min(F.shiftright("fact", _FACT_BITS).bitwiseAND(_FACT_MASK)).alias("fewest")
     shared = facts.repartition(*KEY).groupBy(*KEY).agg(F.collect_list("fact").alias("shared"), smallest_passage)
     return shared.where(F.size("shared") >= F.col("fewest") * matching.threshold - ROUNDING).drop("fewest")
@@ -459,7 +471,7 @@ def _cheaper_way(seeking: DataFrame, offered: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("role") == role, F.col("count")).otherwise(0)).over(Window.partitionBy(*KEY))
 
     dearer = F.when(meetings(_BY_RUNS) < meetings(_BY_SHINGLES), _BY_SHINGLES).otherwise(_BY_RUNS)
-    priced = join_on(seeking, offered.groupBy("key").count(), ["key"]).withColumn("dearer", dearer)
+    priced = _join_by_key(seeking, offered.groupBy("key").count()).withColumn("dearer", dearer)
     return priced.where("role != dearer").select(*KEY, "key", "start", "end")
 
 
@@ -478,7 +490,7 @@ def _revised_stretches(
     offered = staged(narrow_down(offered, ["key"], seeking.select("key")))
     sources = offered.toDF(*_SOURCE, "key", "source_start", "source_end")
     seeking = staged(_cheaper_way(seeking, offered))
-    return _hulls(join_on(seeking, sources, ["key"], also=F.struct(*_SOURCE) < F.struct(*KEY)))
+    return _hulls(_join_by_key(seeking, sources).where(F.struct(*_SOURCE) < F.struct(*KEY)))
 
 
 def _verified(stretches: DataFrame, texts: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -543,7 +555,7 @@ def remove_repeated_passages(docs: DataFrame, matching: PassageMatching = Passag
     text is kept whole, and a null text gives an empty one. A row delivered twice is no repeat of itself. Null and
     tied ids, other columns and empty tables follow the rules of the package.
     """
-    with temporary_settings(docs.sparkSession, _ARROW_SETTINGS):
+    with temporary_settings(docs.sparkSession, _ARROW_SETTINGS | _STAGING_SETTINGS):
         found = staged_result(docs.sparkSession, lambda: _passages(keyed_texts(docs), matching))
     return unpacked(
         packed(docs, *key_columns()).join(found, KEY, "left"),

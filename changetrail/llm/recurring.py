@@ -9,47 +9,79 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from changetrail.llm.arrays import changes, runs
+from changetrail.llm.arrays import blocks, changes, offsets_of, runs, salted
 from changetrail.llm.batches import text_blocks
 
 _ROWS_PER_TALLY = 400_000
 _ROWS_PER_BATCH = 50_000
+# A worker holds a whole bucket at a time, so a bucket is a small part both of the input and of a partition.
+_MIN_BUCKETS = 4096
+_BUCKETS_PER_PARTITION = 8
 
 Occurrences = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
-def _tallied(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """The same rows, with `spare` set on all but two of each key that three or more `text_number`s hold."""
-    table = pa.Table.from_batches(batches).combine_chunks()
-    keys = table["key"].to_numpy()
+def _spare(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """True for all but two occurrences of each key that three or more `texts` hold."""
     order = np.argsort(keys)
-    (starts, counts), texts = runs(changes(keys[order])), table["text_number"].to_numpy()[order]
+    (_, counts), texts = runs(changes(keys[order])), texts[order]
+    many = np.repeat(counts > 2, counts)
+    order, texts, counts = order[many], texts[many], counts[counts > 2]
+    starts = offsets_of(counts)[:-1]
     first, last = (np.repeat(extreme.reduceat(texts, starts), counts) for extreme in (np.minimum, np.maximum))
-    spare, places = np.empty(len(keys), bool), np.arange(len(keys))
+    spare, places = np.zeros(len(keys), bool), np.arange(len(order))
     spare[order] = np.repeat(np.logical_or.reduceat((first < texts) & (texts < last), starts), counts)
     for witness in (first, last):
         spare[order[np.maximum.reduceat(places * (texts == witness), starts)]] = False
-    return table.drop_columns("text_number").append_column("spare", pa.array(spare)).to_batches(_ROWS_PER_BATCH)
-
-
-def _proven(batches: Iterator[pa.RecordBatch], carried: Sequence[str], within_texts: bool) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by `key`, those whose key recurs. Only a key that is still in doubt waits for the next batch."""
-    waiting, proven_key = [], None
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
+    return spare
+
+
+def _parcels(batches: list[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """One row for each `bucket`, with a list of each column of its occurrences and of whether they are `spare`."""
+    rows = pa.concat_batches(batches)
+    keys, texts = rows["key"].to_numpy(), rows["text_number"].to_numpy()
+    spare = _spare(keys, texts)
+    rows = rows.drop_columns(["text_number"]).append_column("spare", pa.array(spare))
+    buckets = (salted(keys.view(np.uint64), texts * spare) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    starts, counts = runs(changes(buckets[order]))
+    for block in blocks(counts, _ROWS_PER_BATCH):
+        offsets = offsets_of(counts[block]).astype(np.int32)
+        columns = rows.take(order[starts[block.start] :][: offsets[-1]]).columns
+        lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+        labels = buckets[order[starts[block]]].astype(np.int32)
+        yield pa.record_batch([*lists, labels], names=[*rows.schema.names, "bucket"])
+
+
+def _whole_buckets(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels that are sorted by `bucket`, cut anew into small batches that split no bucket."""
+    waiting, open_bucket = [], None
+    for block in (batch[rows] for batch in parcels for rows in text_blocks([batch["key"]])):
+        buckets = block["bucket"].to_numpy()
+        cut = np.searchsorted(buckets, buckets[-1])
+        if buckets[-1] != open_bucket and (waiting or cut):
+            yield pa.concat_batches([*waiting, block[:cut]])
+            waiting = []
+        waiting.append(block[cut:])
+        open_bucket = buckets[-1]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _proven(parcels: Iterator[pa.RecordBatch], carried: Sequence[str], within_texts: bool) -> Iterator[pa.RecordBatch]:
+    """Of the occurrences in parcels that are sorted by `bucket`, those whose key recurs."""
+    for batch in _whole_buckets(parcels):
+        rows = pa.record_batch({name: batch[name].flatten() for name in batch.schema.names[:-1]})
         keys = rows["key"].to_numpy()
-        opens = changes(keys)
+        order = np.argsort(keys)
+        rows, opens = rows.take(order), changes(keys[order])
         differences = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in carried]
         proofs = rows["spare"].to_numpy(zero_copy_only=False)
-        proofs[0] |= keys[0] == proven_key
         proofs[1:] |= ~opens[1:] & (np.logical_or.reduce(differences) | within_texts)
         starts, counts = runs(opens)
-        recurs = np.repeat(np.logical_or.reduceat(proofs, starts), counts)
-        yield rows.drop_columns(["spare"]).filter(recurs)
-        waiting, proven_key = ([], keys[-1]) if recurs[-1] else ([rows[starts[-1] :]], None)
+        yield rows.drop_columns(["spare"]).filter(np.repeat(np.logical_or.reduceat(proofs, starts), counts))
 
 
 def recurring(
@@ -67,9 +99,15 @@ def recurring(
 
     This takes one shuffle. Two texts prove that a key recurs, so of all texts in a large batch only two send a key
     to its partition, once each. The spare occurrences are spread evenly, and a hot key burdens no task.
+
+    Keys are hashed into buckets, and a batch's occurrences in one bucket travel as one row of arrays, since shuffling
+    and sorting them as rows of their own costs more than finding them.
     """
     numbers = ["key", *fields]
     added = StructType.fromDDL("".join(f"`{name}` long, " for name in numbers) + "spare boolean")
+    found = texts.select(*carried).schema.fields + added.fields
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(_MIN_BUCKETS, _BUCKETS_PER_PARTITION * n_partitions)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_texts = [], 0
@@ -78,12 +116,13 @@ def recurring(
                 columns = block.select(carried).take(rows).columns + [values[name].astype(np.int64) for name in numbers]
                 waiting.append(pa.record_batch([*columns, n_texts + rows], names=[*carried, *numbers, "text_number"]))
                 if sum(map(len, waiting)) >= _ROWS_PER_TALLY:
-                    yield from _tallied(waiting)
+                    yield from _parcels(waiting, n_buckets)
                     waiting = []
             n_texts += len(block)
         if waiting:
-            yield from _tallied(waiting)
+            yield from _parcels(waiting, n_buckets)
 
-    found = texts.mapInArrow(occurrences, StructType(texts.select(*carried).schema.fields + added.fields))
-    met = found.repartition("key", F.when(F.col("spare"), F.hash(*carried, *fields))).sortWithinPartitions("key")
-    return met.mapInArrow(partial(_proven, carried=carried, within_texts=within_texts), found.drop("spare").schema)
+    lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in found])
+    parcels = texts.mapInArrow(occurrences, lists.add("bucket", "integer"))
+    met = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    return met.mapInArrow(partial(_proven, carried=carried, within_texts=within_texts), StructType(found[:-1]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -27,3 +28,19 @@ def test_exactly_the_occurrences_of_recurring_keys_pass(spark, within_texts):
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = recurring(rows, ["number"], listed_keys, within_texts=within_texts)
         assert_same_rows(found, [(number, key) for number, key in occurrences if counts[key] > 1])
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_many_occurrences_are_shuffled_as_few_rows(spark, capsys, batch_rows):
+    def listed_keys(keys):
+        yield keys.value_parent_indices().to_numpy(), {"key": keys.flatten().to_numpy()}
+
+    # Each text ends with the key that the next one begins with.
+    rows = spark.range(200, numPartitions=2).selectExpr("id AS number", "sequence(id * 1000, id * 1000 + 1000) AS keys")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = recurring(rows, ["number"], listed_keys)
+        passed = sorted(map(tuple, found.collect()))
+    assert passed == [(number - back, number * 1000) for number in range(1, 200) for back in (1, 0)]
+    found.explain("formatted")
+    (shuffled,) = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert float(shuffled) < 10_000
