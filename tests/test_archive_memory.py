@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from changetrail.jobs import archive
+from changetrail.plans import snapshot_steps
+from changetrail.plans.inputs import Inputs
 from changetrail.session import temporary_settings, with_settings
 from tests.support.builders import NOON, frame
 from tests.support.compare import assert_same_rows
@@ -40,6 +42,15 @@ def test_every_snapshot_is_being_written_before_its_last_line_is_read(spark, sto
     assert_same_rows(found, [(label, LINE_COUNT // 3, 1) for label in ("s00", "s01", "s02")])
 
 
+def test_the_previous_snapshot_is_streamed_too_when_exports_need_several_writes(spark, store, monkeypatch):
+    monkeypatch.setattr(archive, "SNAPSHOTS_PER_WRITE", 2)
+    monkeypatch.setattr(Inputs, "exports", lambda _: exports(spark, 4))
+    monkeypatch.setattr(Inputs, "lines", lambda _: watching_lines(store, 4))
+    previous = snapshot_steps.previous_snapshot(spark, "unused", store.root)
+    found = previous.groupBy("snapshot_id").agg(F.count("*"), F.max("files"))
+    assert_same_rows(found, [("s02", LINE_COUNT // 4, 1)])
+
+
 def test_settings_for_one_write_leave_the_session_alone(spark):
     inherited, changed = "spark.sql.parquet.compression.codec", "spark.sql.files.maxRecordsPerFile"
     with temporary_settings(spark, {inherited: "gzip"}):
