@@ -16,20 +16,26 @@ from changetrail.functions.aggregates import BLOCK_ROWS, row_bit, row_block
 from changetrail.operators.joins import MAX_BROADCAST_BYTES, membership
 from changetrail.storage.scratch import materialize
 
+# The most copies of one row that are sent straight to one task.
+_MAX_COPIES = 100_000
+_HASH = "_position_hash"
 
-def repeated_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def repeated_positions(rows: DataFrame, keys: Sequence[str], counted: bool = False) -> DataFrame:
     """The `keys` and `row_seq` that several rows share. One shared by over two brings in the rest of its block.
 
     The parity of each position tells which ones a block holds twice, and its number of rows whether that is all.
+    If `counted`, that number follows as `_block_size`.
     """
     bit = F.coalesce(row_bit(), F.lit(1))
     held, count = F.bit_or(bit), F.count("*")
     even = held.bitwiseXOR(F.bit_xor(bit))
     repeated = F.when(F.bit_count(held) + F.bit_count(even) == count, even).otherwise(held)
-    blocks = rows.groupBy(*keys, row_block()).agg(repeated.alias("_repeated")).where("_repeated != 0")
+    blocks = rows.groupBy(*keys, row_block()).agg(repeated.alias("_repeated"), count.alias("_block_size"))
     places = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_ROWS - 1)), lambda place: F.bit_get("_repeated", place) == 1)
     positions = F.transform(places, lambda place: F.col("row_block") * BLOCK_ROWS + place)
-    return blocks.select(*keys, F.explode(positions).alias("row_seq"))
+    found = blocks.where("_repeated != 0").select(*keys, F.explode(positions).alias("row_seq"), "_block_size")
+    return found if counted else found.drop("_block_size")
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -37,7 +43,17 @@ def without_copies(rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BR
 
     At most `max_bytes` are broadcast. Where more positions repeat than fit, a growing share of the other rows is
     shuffled as well, and the result stays the same. The rows are read more than once, so they should come from a scan.
+
+    Left to itself, `dropDuplicates` sorts before it shuffles, so a task that reads exports loaded twice would hold all
+    that it reads. Shuffled first, the rows are sorted one shuffle partition at a time.
     """
     position = [*keys, "row_seq"]
-    repeats = membership(materialize(repeated_positions(rows, keys)), max_bytes)
-    return repeats(rows, position, passing=False).unionByName(repeats(rows, position).dropDuplicates(position))
+    repeated = materialize(repeated_positions(rows, keys, counted=True))
+    repeats = membership(repeated.select(*position), max_bytes)
+    is_crowded = not repeated.where(F.col("_block_size") > _MAX_COPIES).isEmpty()
+    # Spark drops a constant key from a grouping, and would shuffle again rows that were spread by the keys themselves.
+    copies = repeats(rows, position).withColumn(_HASH, F.hash(*position))
+    # At the price of a second shuffle, each task's copies of a hot row are reduced to one before they all meet.
+    spread = copies.repartition(_HASH, F.spark_partition_id()) if is_crowded else copies.repartition(_HASH)
+    once = spread.dropDuplicates([*position, _HASH]).drop(_HASH)
+    return repeats(rows, position, passing=False).unionByName(once)

@@ -46,3 +46,24 @@ def test_rows_without_a_copy_are_not_shuffled(spark, many_partitions, capsys):
     without_copies(loaded, ["export"]).explain()
     plan = capsys.readouterr().out
     assert re.findall(r"LeftAnti|LeftSemi|Exchange hash", plan) == ["LeftAnti", "Exchange hash", "LeftSemi"]
+
+
+def steps_after_reading(rows, capsys):
+    """The sorts and shuffles of the repeated rows, in the order in which they run."""
+    rows.explain()
+    return re.findall(r"Sort(?= \[)|Exchange(?= hash)", capsys.readouterr().out)[::-1]
+
+
+def test_an_export_loaded_twice_is_not_sorted_by_the_task_that_reads_it(spark, many_partitions, capsys):
+    export = lines("a", range(1_000))
+    distinct = without_copies(frame(spark, SCHEMA, export * 2), ["export"])
+    assert steps_after_reading(distinct, capsys) == ["Exchange", "Sort"]
+    assert_same_rows(distinct, export)
+
+
+def test_countless_copies_of_one_row_are_thinned_out_before_they_meet(spark, many_partitions, capsys):
+    export = lines("a", [None, *range(1_000)])
+    flood = spark.range(200_000, numPartitions=8).selectExpr("'a'", "id * 0", "'part 0'")
+    distinct = without_copies(frame(spark, SCHEMA, export * 2).union(flood), ["export"])
+    assert steps_after_reading(distinct, capsys) == ["Exchange", "Sort", "Exchange", "Sort"]
+    assert_same_rows(distinct, export)
