Sum only the lines at a quote's start and finish in quote_lifecycle

Symptom: quote_lifecycle shuffled 684 MB for 0.07 GB of input.
Evidence: 316 MB of that went into dropping copies from all 3.8 million lines and summing them per quote and snapshot, though only two snapshots of each quote reach the result.
Fix: Find each quote's start and finish from the statuses that the part changelog needs anyway, and keep only their lines by a semi join that forces no broadcast and can be split on a hot quote.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1566 -> 1231 s, shuffle 7.28 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.08 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 705 -> 575 MB; at 6 GB of input CPU 7304 -> 4983 s, shuffle 47.10 -> 35.35 GB, spill 7.45 -> 3.07 GB, read 6.00 -> 6.48 GB, longest task 108 -> 67 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1991 -> 1445 s, shuffle 11.16 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.34 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 705 -> 654 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,18 @@ from changetrail.schemas import CLOSED_STATUSES, QUOTE_KEY
 from changetrail.storage.scratch import materialize
 
 
+def _at_both_ends(snapshots: Snapshots, statuses: DataFrame) -> Snapshots:
+    """The snapshots with only the lines that each quote version has where it starts and where it finishes."""
+    number = F.col("snapshot_no")
+    closing = F.min(F.when(F.col("status").isin(*CLOSED_STATUSES), number))
+    ends = (
+        statuses.groupBy(*QUOTE_KEY)
+        .agg(F.array(F.min(number), F.coalesce(closing, F.max(number))).alias("ends"))
+        .select(*QUOTE_KEY, F.explode("ends").alias("snapshot_no"))
+    )
+    return replace(snapshots, lines=join_on(snapshots.lines, ends, [*QUOTE_KEY, "snapshot_no"], "semi"))
+
+
 def _starts_and_ends(snapshots: Snapshots) -> DataFrame:
     """Each quote version's state at its `start`, at its first `closing` if any, and at its `finish`."""
     states = (
@@ -36,10 +50,12 @@ def quote_lifecycles(snapshots: Snapshots, history: DataFrame) -> DataFrame:
     A quote finishes in the first snapshot that shows it closed, or else in the last that holds it. Its parts added
     and removed are counted up to there, bridging gaps in the exports. All its rows in `history` count as edits.
     """
-    quotes = materialize(_starts_and_ends(snapshots))
+    statuses = materialize(snapshots.states("status"))
+    # Summing a line once, however often it was loaded, takes two shuffles. Only the lines at the ends need them.
+    quotes = materialize(_starts_and_ends(_at_both_ends(snapshots, statuses)))
     finishes = quotes.select(*QUOTE_KEY, "finish.snapshot_id")
     kind = F.col("change_type")
-    changes = continuing_changes(snapshots).where(kind.isin(ADDED, REMOVED))
+    changes = continuing_changes(snapshots, statuses).where(kind.isin(ADDED, REMOVED))
     parts = (
         join_on(changes, finishes, QUOTE_KEY, "semi", also=F.col("ts2") <= F.col("snapshot_id"))
         .groupBy(*QUOTE_KEY)

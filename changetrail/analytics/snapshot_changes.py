@@ -125,14 +125,15 @@ def price_changes(snapshots: Snapshots) -> DataFrame:
     return compared.where("old_price != new_price").withColumn("change", change)
 
 
-def continuing_changes(snapshots: Snapshots) -> DataFrame:
+def continuing_changes(snapshots: Snapshots, states: DataFrame | None = None) -> DataFrame:
     """The changelog of each quote version against its own previous appearance, however long ago.
 
     New quotes, quotes that have left the exports, and quotes that one export missed add no rows here.
-    A status is compared with the last appearance in an export that had the column.
+    A status is compared with the last appearance in an export that had the column. A caller that has
+    the `states` of the status at hand spares a scan of the lines.
     """
     key = snapshots.key
-    states = snapshots.states("status")
+    states = snapshots.states("status") if states is None else states
     sightings = snapshots.annotate(states, "snapshot_no", ts2="snapshot_id", has_status="has_status")
     sighting = F.struct("snapshot_no", "ts2", "status")
     order = Window.partitionBy(key).orderBy("snapshot_no")
