@@ -20,15 +20,18 @@ from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
 
 
-def page_history(pages: DataFrame, lookup: DataFrame, cleaning: Cleaning, per: Sequence[str] = ()) -> DataFrame:
-    """The unsorted change history of saved pages."""
+def page_history(
+    pages: DataFrame, lookup: DataFrame, cleaning: Cleaning, per: Sequence[str] = (), merge: bool = True
+) -> DataFrame:
+    """The unsorted change history of saved pages; see `build_history`."""
     lookup = materialize(lookup)
-    return build_history(parse_pages(skip_unkeyed_pages(pages, lookup), cleaning=cleaning), lookup, per, cleaning)
+    changes = parse_pages(skip_unkeyed_pages(pages, lookup), cleaning=cleaning)
+    return build_history(changes, lookup, per, cleaning, merge)
 
 
-def feed_history(raw_changes: DataFrame, lookup: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """The unsorted change history of already extracted audit rows."""
-    return build_history(clean_feed(raw_changes, cleaning), lookup, cleaning=cleaning)
+def feed_history(raw_changes: DataFrame, lookup: DataFrame, cleaning: Cleaning, merge: bool = True) -> DataFrame:
+    """The unsorted change history of already extracted audit rows; see `build_history`."""
+    return build_history(clean_feed(raw_changes, cleaning), lookup, cleaning=cleaning, merge=merge)
 
 
 def write_page_history(

@@ -16,7 +16,7 @@ from changetrail.operators.deltas import both_sides, count_copies, regrouped_quo
 from changetrail.operators.joins import join_on
 from changetrail.operators.keys import enrich, newest_lookup
 from changetrail.operators.rows import local_table
-from changetrail.schemas import QUOTE_COLUMNS
+from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
 from changetrail.settings import Cleaning
 from changetrail.storage.scratch import materialize
 from changetrail.storage.store import Store
@@ -103,9 +103,12 @@ def reclean(
     compared = []
     with store.transaction():
         for source, (build, rows) in sources.items():
-            store.replace(f"{source}_history", sort_history(build(rows, new_lookup, new)))
-            sides = both_sides(build(rows, old_lookup, old), store.read(f"{source}_history"))
-            compared.append(sides.withColumn("source", F.lit(source)))
-        copies = count_copies(DataFrame.unionByName(*compared), ["source"])
+            edits = both_sides(build(rows, old_lookup, old, merge=False), build(rows, new_lookup, new, merge=False))
+            # Most edits are the same under both settings, and from here on each of those is a single row.
+            edits = edits.withColumn("is_old", ~F.col("is_new"))
+            merged = materialize(merge_equal_edits(edits, flags=["is_old", "is_new"]))
+            store.replace(f"{source}_history", sort_history(merged.where("is_new").select(*HISTORY_COLUMNS)))
+            compared.append(merged.withColumn("source", F.lit(source)))
+        copies = count_copies(DataFrame.unionByName(*compared), ["source"], is_old="is_old")
         store.replace("differences", copies.where("old_count != new_count"))
         store.notes["recleaned"] = [old.rules, new.rules]

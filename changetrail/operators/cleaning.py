@@ -103,20 +103,29 @@ def edit_log(raw_changes: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFra
     )
 
 
-def merge_equal_edits(enriched_edits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def merge_equal_edits(enriched_edits: DataFrame, per: Sequence[str] = (), flags: Sequence[str] = ()) -> DataFrame:
     """The rows of the change history. Equal edits merge even across the transactions of one quote.
 
-    Edits whose date texts differ but fit only a fallback form stay apart, so output rows can repeat.
+    Edits whose date texts differ but fit only a fallback form stay apart, so output rows can repeat. Each of the
+    boolean columns `flags` is true for a row if it is for any of the edits merged into it.
     """
-    distinct = enriched_edits.select(*per, *EDIT_IDENTITY, *QUOTE_COLUMNS).distinct()
-    return with_action_time(distinct).select(*per, *HISTORY_COLUMNS)
+    identity = *per, *EDIT_IDENTITY, *QUOTE_COLUMNS
+    if flags:
+        distinct = enriched_edits.groupBy(*identity).agg(*[F.bool_or(flag).alias(flag) for flag in flags])
+    else:
+        distinct = enriched_edits.select(*identity).distinct()
+    return with_action_time(distinct).select(*per, *HISTORY_COLUMNS, *flags)
 
 
 def build_history(
-    changes: DataFrame, lookup: DataFrame, per: Sequence[str] = (), cleaning: Cleaning = Cleaning()
+    changes: DataFrame, lookup: DataFrame, per: Sequence[str] = (), cleaning: Cleaning = Cleaning(), merge: bool = True
 ) -> DataFrame:
-    """The change history of parsed pages or the cleaned feed, separately for each `per` of the lookup."""
-    return merge_equal_edits(enrich(meaningful_edits(changes, cleaning), lookup), per)
+    """The change history of parsed pages or the cleaned feed, separately for each `per` of the lookup.
+
+    `merge=False` leaves `merge_equal_edits` to the caller, so that several histories can share its shuffle.
+    """
+    edits = enrich(meaningful_edits(changes, cleaning), lookup)
+    return merge_equal_edits(edits, per) if merge else edits
 
 
 def sort_history(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:

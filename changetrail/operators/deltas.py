@@ -25,8 +25,11 @@ def regrouped_quotes(lookups: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return sides.where("count = 1").select(*per, *QUOTE_COLUMNS)
 
 
-def count_copies(histories: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each distinct history row with its `old_count` and `new_count`."""
+def count_copies(histories: DataFrame, per: Sequence[str] = (), is_old: str | None = None) -> DataFrame:
+    """Each distinct history row with its `old_count` and `new_count`.
+
+    If one row can stand for both states, `is_old` names the column that flags the old one.
+    """
     is_new = F.col("is_new")
-    counts = F.count_if(~is_new).alias("old_count"), F.count_if(is_new).alias("new_count")
+    counts = F.count_if(is_old or ~is_new).alias("old_count"), F.count_if(is_new).alias("new_count")
     return histories.groupBy(*per, *HISTORY_COLUMNS).agg(*counts)
