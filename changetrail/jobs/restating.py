@@ -109,6 +109,9 @@ def reclean(
             merged = materialize(merge_equal_edits(edits, flags=["is_old", "is_new"]))
             store.replace(f"{source}_history", sort_history(merged.where("is_new").select(*HISTORY_COLUMNS)))
             compared.append(merged.withColumn("source", F.lit(source)))
-        copies = count_copies(DataFrame.unionByName(*compared), ["source"], is_old="is_old")
+        histories = DataFrame.unionByName(*compared)
+        # A row's counts can differ only if one of its edits is kept under just one of the settings.
+        one_sided = materialize(histories.where("is_old != is_new"))
+        copies = count_copies(histories, ["source"], is_old="is_old", among=one_sided)
         store.replace("differences", copies.where("old_count != new_count"))
         store.notes["recleaned"] = [old.rules, new.rules]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetrail.operators.joins import narrow_down
 from changetrail.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
 
 
@@ -25,11 +26,17 @@ def regrouped_quotes(lookups: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return sides.where("count = 1").select(*per, *QUOTE_COLUMNS)
 
 
-def count_copies(histories: DataFrame, per: Sequence[str] = (), is_old: str | None = None) -> DataFrame:
+def count_copies(
+    histories: DataFrame, per: Sequence[str] = (), is_old: str | None = None, among: DataFrame | None = None
+) -> DataFrame:
     """Each distinct history row with its `old_count` and `new_count`.
 
-    If one row can stand for both states, `is_old` names the column that flags the old one.
+    If one row can stand for both states, `is_old` names the column that flags the old one. Given a saved table `among`
+    of the rows that matter, nearly all others are left out before the shuffle. A row that stays keeps all its copies.
     """
+    keys = [*per, *HISTORY_COLUMNS]
+    if among is not None:
+        histories = narrow_down(histories, keys, among.select(*keys))
     is_new = F.col("is_new")
     counts = F.count_if(is_old or ~is_new).alias("old_count"), F.count_if(is_new).alias("new_count")
-    return histories.groupBy(*per, *HISTORY_COLUMNS).agg(*counts)
+    return histories.groupBy(*keys).agg(*counts)

@@ -55,3 +55,22 @@ def test_copies_nulls_and_other_spellings_of_a_date_are_counted_on_each_side(rec
     history = store.read("feed_history").select("action_ts", "attribute")
     assert_same_rows(history, [(datetime(2024, 1, 5), "Price"), (None, None)] * 2)
     assert store.read("pages_history").isEmpty()
+
+
+def test_only_rows_with_an_edit_on_one_side_are_counted_and_those_with_all_their_copies(reclean, monkeypatch):
+    counted, count_copies = [], restating.count_copies
+
+    def watched(*arguments, **options):
+        copies = count_copies(*arguments, **options)
+        counted.extend(rows_of(copies, "source", "attribute"))
+        return copies
+
+    monkeypatch.setattr(restating, "count_copies", watched)
+    feed = [
+        *(feed_row(number, f"Field {number}", "a", "b") for number in range(1, 20)),
+        feed_row(20, None, None, "0", date="2024-01-05"),
+        feed_row(21, None, None, "-0.0", date="2024-01-05 00:00", transaction="2"),
+    ]
+    differences = reclean(feed * 2, [("1.htm", NOON, page(["Tax", "a", "b"]))])
+    assert_same_rows(differences, [("feed", None, None, 1, 2)])
+    assert counted == [("feed", None)]
