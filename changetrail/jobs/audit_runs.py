@@ -6,7 +6,7 @@ changed. That log only grows, by the size of each change, and every earlier hist
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from changetrail.jobs.key_archive import archive_key_reports, archived_lookup
@@ -22,13 +22,14 @@ RUNS_NOTE = "runs"
 
 
 def _log_changes(store: Store, changes: DataFrame | None, run: int) -> tuple[int, int]:
-    """Keep a run's changes, and return the numbers of rows gained and lost."""
+    """Keep a run's changes, and return the numbers of rows gained and lost, which are summed as they are written."""
     if changes is None:
         return 0, 0
-    store.append("run_changes", changes.withColumn("run", F.lit(run)))
-    gain = F.col("new_count") - F.col("old_count")
-    totals = (F.zeroifnull(F.sum(F.greatest(amount, F.lit(0)))) for amount in (gain, -gain))
-    return tuple(store.read_last_append("run_changes").select(*totals).first())
+    gain, totals = F.col("new_count") - F.col("old_count"), Observation()
+    gained, lost = (F.sum(F.greatest(amount, F.lit(0))) for amount in (gain, -gain))
+    logged = changes.withColumn("run", F.lit(run)).observe(totals, gained.alias("gained"), lost.alias("lost"))
+    store.append("run_changes", logged)
+    return totals.get["gained"] or 0, totals.get["lost"] or 0
 
 
 def run_audit(
